@@ -6,11 +6,13 @@ import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 JOBS_AT_ONCE = 8
@@ -40,3 +42,13 @@ def side_by_side(
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = JOBS_AT_ONCE,
+) -> list[Result]:
+    """`side_by_side` for one action on several items."""
+    return side_by_side(spark, [partial(action, item) for item in items], at_once)

@@ -1 +1,6 @@
-"""Column expressions: how values, times, JSON and ids are printed. All run inside the JVM."""
+"""How values, times, JSON and ids are printed, as Spark SQL expressions.
+
+The functions take the SQL of their operands and return SQL, for `selectExpr` or `F.expr`. A
+schema has thousands of columns, and text reaches the JVM in one call where a tree of `Column`
+objects needs several per node. Names and other outside text go through `functions.sql`.
+"""

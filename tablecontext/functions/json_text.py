@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecontext.functions.numbers import FLOATING_TYPES, number_text
-from tablecontext.functions.text import joined
+from tablecontext.functions.numbers import FLOATING_TYPES, is_finite, number_text
+from tablecontext.functions.sql import identifier, literal
 from tablecontext.functions.times import TEMPORAL_TYPES, iso_time
 
 INTERVAL_TYPES = (T.DayTimeIntervalType, T.YearMonthIntervalType)
@@ -19,46 +17,52 @@ NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
 
-def compact_json(value: Column, keep_nulls: bool = True) -> Column:
-    """`to_json` with lower-case hexadecimal escapes, for strings, integers and booleans."""
-    encoded = F.to_json(value, {"ignoreNullFields": str(not keep_nulls).lower()})
-    # JSON text holds no raw NUL, so it can hide escaped backslashes from the replacements.
-    lowered = F.replace(encoded, F.lit("\\\\"), F.lit("\0"))
-    for code in _LETTERED_CONTROLS:
-        lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
-    lowered = F.replace(lowered, F.lit("\0"), F.lit("\\\\"))
-    return F.when(encoded.contains("\\u00"), lowered).otherwise(encoded)
+def to_json(value: str, keep_nulls: bool = True) -> str:
+    """Spark's own JSON, independent of the session's setting for null fields."""
+    return f"to_json({value}, map('ignoreNullFields', '{str(not keep_nulls).lower()}'))"
 
 
-def minified_json(text: Column) -> Column:
+def lower_escapes(text: str) -> str:
+    """Respell the upper-case hexadecimal escapes that Spark writes into JSON text."""
+    # JSON text holds no raw NUL, so one can hide escaped backslashes from the replacements.
+    respellings = [(f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_CONTROLS]
+    lowered = text
+    for old, new in [("\\\\", "\0"), *respellings, ("\0", "\\\\")]:
+        lowered = f"replace({lowered}, {literal(old)}, {literal(new)})"
+    return rf"IF(contains({text}, r'\u00'), {lowered}, {text})"
+
+
+def minified_json(text: str) -> str:
     """JSON that arrives as text, without the white space between its tokens.
 
     A top-level string gives its plain value and a top-level `null` gives null. Members keep
     their order, which parsing into a variant would not.
     """
-    bare = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|\s++', "$1")
-    return F.when(bare.startswith('"'), F.get_json_object(bare, "$")).when(bare != "null", bare)
+    return rf"""CASE
+        WHEN {text} RLIKE r'\A\s*"' THEN get_json_object({text}, '$')
+        WHEN {text} NOT RLIKE r'\A\s*null'
+        THEN regexp_replace({text}, r'("(?:[^"\\]++|\\.)*+")|\s++', '$1') END"""
 
 
-def json_text(value: Column, data_type: T.DataType) -> Column:
+def json_text(value: str, data_type: T.DataType) -> str:
     """A value of any type as JSON; null for nulls, binary values, NaN and infinities."""
     if isinstance(data_type, NESTED_TYPES):
-        return compact_json(value) if _is_plain(data_type) else _nested_json(value, data_type)
+        return to_json(value) if _is_plain(data_type) else _nested_json(value, data_type)
     if isinstance(data_type, T.VariantType):
-        return compact_json(value)
+        return to_json(value)
     if isinstance(data_type, FLOATING_TYPES):
-        return F.when(F.abs(value) < float("inf"), number_text(value, data_type))
+        return f"CASE WHEN {is_finite(value)} THEN {number_text(value, data_type)} END"
     if isinstance(data_type, T.NumericType):
         return number_text(value, data_type)
     if isinstance(data_type, T.BooleanType):
-        return value.cast("string")
+        return f"CAST({value} AS string)"
     if isinstance(data_type, TEMPORAL_TYPES):
-        return joined('"', iso_time(value, data_type), '"')
+        return f"""concat('"', {iso_time(value, data_type)}, '"')"""
     if isinstance(data_type, INTERVAL_TYPES):
         return _interval_json(value, data_type)
     if isinstance(data_type, (T.BinaryType, T.NullType)):
-        return F.lit(None).cast("string")
-    return _string_json(value.cast("string"))
+        return literal(None)
+    return _string_json(value)
 
 
 def _is_plain(data_type: T.DataType) -> bool:
@@ -72,58 +76,50 @@ def _is_plain(data_type: T.DataType) -> bool:
     return isinstance(data_type, (T.StringType, T.IntegralType, T.BooleanType))
 
 
-def _nested_json(value: Column, data_type: T.DataType) -> Column:
+def _nested_json(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
-        elements = F.transform(value, lambda element: _member(element, data_type.elementType))
-        return joined("[", F.array_join(elements, ","), "]")
+        element = _member("_element", data_type.elementType)
+        return f"concat('[', array_join(transform({value}, _element -> {element}), ','), ']')"
     if isinstance(data_type, T.MapType):
-        entries = F.transform(
-            F.map_entries(value),
-            lambda entry: joined(
-                _string_json(entry["key"].cast("string")),
-                ":",
-                _member(entry["value"], data_type.valueType),
-            ),
-        )
-        return joined("{", F.array_join(entries, ","), "}")
-    members = {field.name: _member(value[field.name], field.dataType) for field in data_type}
-    return F.when(value.isNotNull(), _object(members))
+        key, member = _string_json("_entry.key"), _member("_entry.value", data_type.valueType)
+        entries = f"transform(map_entries({value}), _entry -> concat({key}, ':', {member}))"
+        return f"concat('{{', array_join({entries}, ','), '}}')"
+    members = {
+        field.name: _member(f"{value}.{identifier(field.name)}", field.dataType)
+        for field in data_type
+    }
+    return _object(value, members)
 
 
-def _member(value: Column, data_type: T.DataType) -> Column:
-    return F.coalesce(json_text(value, data_type), F.lit("null"))
+def _member(value: str, data_type: T.DataType) -> str:
+    return f"coalesce({json_text(value, data_type)}, 'null')"
 
 
-def _object(members: dict[str, Column]) -> Column:
-    """An object of members that are JSON text already; null members are left out."""
-    pairs = [
-        joined(json.dumps(name, ensure_ascii=False) + ":", text) for name, text in members.items()
-    ]
-    return joined("{", F.concat_ws(",", *pairs), "}")
+def _object(value: str, members: dict[str, str]) -> str:
+    """Unless the value is null, an object of the members that are not; they are JSON already."""
+    pairs = "".join(
+        f", {literal(json.dumps(name, ensure_ascii=False) + ':')} || {text}"
+        for name, text in members.items()
+    )
+    return f"CASE WHEN {value} IS NOT NULL THEN concat('{{', concat_ws(','{pairs}), '}}') END"
 
 
-def _string_json(text: Column) -> Column:
-    return F.when(text.isNotNull(), F.btrim(compact_json(F.array(text)), F.lit("[]")))
+def _string_json(value: str) -> str:
+    bracketed = to_json(f"array(CAST({value} AS string))")
+    return f"CASE WHEN {value} IS NOT NULL THEN btrim({bracketed}, '[]') END"
 
 
-def _interval_json(value: Column, data_type: T.DataType) -> Column:
+def _interval_json(value: str, data_type: T.DataType) -> str:
     """An object of the interval's non-zero parts, such as `{"days":2,"minutes":30}`."""
-
-    def part(unit: str) -> Column:
-        return F.extract(F.lit(unit), value)
-
     if isinstance(data_type, T.YearMonthIntervalType):
-        parts = {"years": part("YEAR"), "months": part("MONTH")}
+        units = ["year", "month"]
     else:
-        parts = {
-            "days": part("DAY"),
-            "hours": part("HOUR"),
-            "minutes": part("MINUTE"),
-            "seconds": part("SECOND").cast("int"),
-            "milliseconds": part("SECOND") % 1 * 1000,
-        }
-    members = {
-        name: F.when(amount != 0, number_text(amount.cast("double"), T.DoubleType()))
-        for name, amount in parts.items()
+        units = ["day", "hour", "minute", "second"]
+    parts = {
+        f"{unit}s": f"CAST(nullif(CAST(extract({unit} FROM {value}) AS int), 0) AS string)"
+        for unit in units
     }
-    return F.when(value.isNotNull(), _object(members))
+    if "second" in units:
+        millis = f"CAST(nullif(extract(second FROM {value}) % 1 * 1000, 0) AS string)"
+        parts["milliseconds"] = rf"regexp_replace({millis}, r'\.?0*\z', '')"
+    return _object(value, parts)

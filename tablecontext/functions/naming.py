@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
-from tablecontext.functions.text import joined
 
+def record_key(values: Iterable[str]) -> str:
+    """Printed key values joined by hyphens, with the word `null` for a value without text."""
+    return "(" + " || '-' || ".join(f"coalesce({value}, 'null')" for value in values) + ")"
 
-def definition_id(qualified_name: Column | str) -> Column:
-    return joined("pg::", qualified_name, "::table")
 
+def definition_id(qualified_name: str) -> str:
+    return f"concat('pg::', {qualified_name}, '::table')"
 
-def document_id(qualified_name: Column | str, part: str, index: Column) -> Column:
+
+def document_id(qualified_name: str, part: str, index: str) -> str:
     """The index has at least five digits, and more when it needs them."""
-    return joined("pg::", qualified_name, f"::{part}::", F.format_string("%05d", index))
+    return f"concat('pg::', {qualified_name}, '::', {part}, format_string('::%05d', {index}))"
 
 
-def memory_id(qualified_name: Column | str, record_key: Column) -> Column:
-    return joined("pg::", qualified_name, "::memory::", record_key)
+def memory_id(qualified_name: str, key: str) -> str:
+    return f"concat('pg::', {qualified_name}, '::memory::', {key})"
 
 
-def entity_collection(table_name: Column | str, record_key: Column | str) -> Column:
-    return joined(table_name, ":", record_key)
+def entity_collection(table_name: str, key: str) -> str:
+    return f"concat({table_name}, ':', {key})"

@@ -2,53 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
 
 
-def number_text(value: Column, data_type: T.NumericType) -> Column:
+def number_text(value: str, data_type: T.NumericType) -> str:
     """Integers print as digits, decimals keep their scale, floats use the fewest digits."""
     if isinstance(data_type, T.DoubleType):
         return _double_text(value)
     if isinstance(data_type, T.FloatType):
         # Widening directly would turn 0.1 into 0.10000000149011612.
-        return _double_text(value.cast("string").cast("double"))
+        return _double_text(f"CAST(CAST({value} AS string) AS double)")
     if isinstance(data_type, T.DecimalType) and data_type.scale > 6:
         # Without ANSI mode a cast prints small values of such a type with an exponent.
-        return F.call_function("format_number", value, F.lit("0." + "0" * data_type.scale))
-    return value.cast("string")
+        return f"format_number({value}, '0.{'0' * data_type.scale}')"
+    return f"CAST({value} AS string)"
 
 
-def _double_text(value: Column) -> Column:
-    """ECMAScript's notation, which has an exponent only below 1e-6 and from 1e21 on."""
-    size = F.abs(value)
-    whole = value.cast("bigint")
-    everyday = F.when(value == F.rint(value), whole.cast("string")).otherwise(value.cast("string"))
-    scientific = _shortest_scientific(value)
-    return (
-        F.when(((size >= 1e-3) & (size < 1e7)) | (size == 0), everyday)
-        .when(size >= float("inf"), value.cast("string"))
-        .when((size < 1e-6) | (size >= 1e21), F.regexp_replace(scientific, r"\.?0*e(.)0?", "e$1"))
-        .when(size < 1e15, _trim_fraction(F.format_string("%.22f", value)))
-        .when(size.isNotNull(), _trim_fraction(scientific.cast("decimal(23,2)").cast("string")))
-    )
+def is_finite(value: str) -> str:
+    """False for infinities and for NaN, which Spark orders above them."""
+    return f"(abs({value}) < CAST('Infinity' AS double))"
 
 
-def _trim_fraction(digits: Column) -> Column:
-    return F.regexp_replace(digits, r"\.?0*\z", "")
+def _double_text(value: str) -> str:
+    """ECMAScript's notation, which has an exponent only below 1e-6 and from 1e21 on."""
+    size, scientific = f"abs({value})", _shortest_scientific(value)
+    positional = f"""IF({size} < 1e15, format_string('%.22f', {value}),
+                        CAST(CAST({scientific} AS decimal(23, 2)) AS string))"""
+    return rf"""CASE
+        WHEN {size} < 1e15 AND {value} = rint({value}) THEN CAST(CAST({value} AS bigint) AS string)
+        WHEN {size} >= 1e-3 AND {size} < 1e7 OR NOT {is_finite(value)} THEN CAST({value} AS string)
+        WHEN {size} >= 1e-6 AND {size} < 1e21 THEN regexp_replace({positional}, r'\.?0*\z', '')
+        WHEN {value} IS NOT NULL THEN regexp_replace({scientific}, r'\.?0*e(.)0?', 'e$1') END"""
 
 
-def _shortest_scientific(value: Column) -> Column:
+def _shortest_scientific(value: str) -> str:
     """Scientific notation with 1, 15, 16 or 17 digits, whichever first reads back as the value.
 
     Before Java 19 a cast may print more digits than needed: 2e23 as 1.9999999999999998E23.
     """
-
-    def reads_back(pattern: str) -> Column:
-        return F.format_string(pattern, value).cast("double") == value
-
-    fitting = [F.when(reads_back(pattern), pattern) for pattern in ("%.0e", "%.14e", "%.15e")]
-    return F.printf(F.coalesce(*fitting, F.lit("%.16e")), value)
+    fitting = " ".join(
+        f"WHEN CAST(format_string('{pattern}', {value}) AS double) THEN '{pattern}'"
+        for pattern in ("%.0e", "%.14e", "%.15e")
+    )
+    return f"format_string(CASE {value} {fitting} ELSE '%.16e' END, {value})"

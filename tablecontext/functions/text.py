@@ -5,9 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from tablecontext.functions.sql import literal
 from tablecontext.options import MAX_VALUE_CHARS
 
 SNIPPET_CHARS = 140
@@ -17,59 +15,51 @@ _SPACE = r"[\s\p{Z}\x{FEFF}]"
 _SINGLY_SPACED_ASCII = r"\A(?:[!-~]++ ?+)*+\z"
 
 
-def collapse_spaces(text: Column) -> Column:
+def collapse_spaces(text: str) -> str:
     """Replace each run of white space by one space."""
     # Most values need no change, and recognising that is several times cheaper than replacing.
-    collapsed = F.regexp_replace(text, f"{_SPACE}+", " ")
-    return F.when(text.rlike(_SINGLY_SPACED_ASCII), text).otherwise(collapsed)
+    collapsed = f"regexp_replace({text}, r'{_SPACE}+', ' ')"
+    return f"IF({text} RLIKE r'{_SINGLY_SPACED_ASCII}', {text}, {collapsed})"
 
 
-def normalise_spaces(text: Column) -> Column:
+def normalise_spaces(text: str) -> str:
     """Collapse white space and remove it from both ends."""
-    return F.trim(collapse_spaces(text))
+    return f"trim({collapse_spaces(text)})"
 
 
-def strip_spaces(text: Column) -> Column:
+def strip_spaces(text: str) -> str:
     """Remove white space from both ends and leave the inner untouched."""
-    return F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
+    return rf"regexp_replace({text}, r'\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z', '')"
 
 
-def cap_length(text: Column, max_chars: int = MAX_VALUE_CHARS) -> Column:
+def cap_length(text: str, max_chars: int = MAX_VALUE_CHARS) -> str:
     """Cut text after `max_chars` code points, marking the cut with `...`; empty becomes null."""
-    ending = F.when(F.length(text) > max_chars, "...").when(text != "", "")
-    return F.concat(F.substring(text, 1, max_chars), ending)
-
-
-def clean_text(text: Column, max_chars: int = MAX_VALUE_CHARS) -> Column:
-    """Make text fit on one bounded line; null if nothing but white space is there."""
-    return cap_length(normalise_spaces(text), max_chars)
+    too_long = f"octet_length({text}) > {max_chars} AND length({text}) > {max_chars}"
+    return f"""CASE WHEN {too_long} THEN substr({text}, 1, {max_chars}) || '...'
+                    WHEN {text} != '' THEN {text} END"""
 
 
-def snippet(text: Column, chars: int = SNIPPET_CHARS) -> Column:
+def snippet(text: str) -> str:
     """The opening of a text on one line, for showing a hit to a person."""
-    return F.substring(collapse_spaces(text), 1, chars)
+    return f"substr({collapse_spaces(text)}, 1, {SNIPPET_CHARS})"
 
 
-def terms(text: Column) -> Column:
+def terms(text: str) -> str:
     """The lower-cased runs of Unicode letters and numbers in a text, with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{N}}]+', 0)"
 
 
-def is_one_of(name: Column, words: Iterable[str]) -> Column:
+def is_one_of(name: str, words: Iterable[str]) -> str:
     """Whether the whole name is one of the ASCII `words`, ignoring case."""
-    return name.rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, words))})\z")
+    pattern = rf"(?i)\A(?:{'|'.join(map(re.escape, words))})\z"
+    return f"({name} RLIKE {literal(pattern)})"
 
 
-def has_text(text: Column) -> Column:
+def has_text(text: str) -> str:
     """True unless the text is null or empty. Never null."""
-    return F.coalesce(text, F.lit("")) != ""
-
-
-def joined(*parts: Column | str) -> Column:
-    """Concatenate columns and literal strings; null if any column is null."""
-    return F.concat(*[F.lit(part) if isinstance(part, str) else part for part in parts])
+    return f"(coalesce({text}, '') != '')"
 
 
-def optional(*parts: Column | str) -> Column:
-    """Like `joined`, but empty if any column is null: a clause that may be left out."""
-    return F.coalesce(joined(*parts), F.lit(""))
+def optional(clause: str) -> str:
+    """A clause that is left out, rather than voiding its sentence, if any part of it is null."""
+    return f"coalesce({clause}, '')"

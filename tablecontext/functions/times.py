@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecontext.functions.text import joined, normalise_spaces
-
 TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 _MILLIS_PER_DAY = 86_400_000
@@ -16,63 +12,45 @@ _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _TYPED_TIME = rf"\A(\d{{4}}-\d\d-\d\d)(?:[T ]({_CLOCK})({_ZONE})?)?\z"
 
 
-def parse_time(text: Column) -> Column:
-    """Read an ISO date with an optional clock and zone; null for anything else.
+def parse_time(text: str) -> str:
+    """Read an ISO date with an optional clock and zone as a timestamp; null for anything else.
 
-    Spark's own cast also takes words such as `now` and partial dates, and it assumes the
-    session's zone. So the text is matched first and then cast in its fully spelled form.
+    Spark's own cast also takes partial dates, and it assumes the session's zone. So the text is
+    matched first and then cast in its fully spelled form.
     """
-    typed = normalise_spaces(text)
-    day, clock, zone = (F.regexp_extract(typed, _TYPED_TIME, group) for group in (1, 2, 3))
-    rest_of_clock = F.substr(F.lit("00:00:00"), F.length(clock) + 1)
-    default_zone = F.substr(F.lit("Z"), F.length(zone) + 1)
-    spelled = joined(F.when(day != "", day), "T", clock, rest_of_clock, zone, default_zone)
-    return spelled.try_cast("timestamp")
+    day, clock, zone = (f"regexp_extract({text}, r'{_TYPED_TIME}', {part})" for part in (1, 2, 3))
+    spelled = f"{day} || 'T' || overlay('00:00:00', {clock}, 1) || overlay('Z', {zone}, 1)"
+    return f"CASE WHEN {text} RLIKE r'{_TYPED_TIME}' THEN try_cast({spelled} AS timestamp_ltz) END"
 
 
-def iso_time(value: Column, data_type: T.DataType) -> Column:
+def iso_time(value: str, data_type: T.DataType) -> str:
     """Print an instant like `2025-03-04T09:15:07.179Z`, cutting the fraction to milliseconds.
 
-    Dates print as their midnight and zoneless timestamps count as UTC. Values of any other
-    type go through `parse_time` first.
+    Dates print as their midnight and zoneless timestamps count as UTC. `date_format` would pass
+    through the session's zone and shift its daylight-saving gaps, so the clock is computed.
     """
     if isinstance(data_type, T.DateType):
-        return joined(value.cast("string"), "T00:00:00.000Z")
-    # `date_format` would pass through the session's zone, so day and clock are computed.
+        return f"(CAST({value} AS string) || 'T00:00:00.000Z')"
     if isinstance(data_type, T.TimestampNTZType):
-        day = value.cast("date")
-        return _day_and_clock(day, ((value - day.cast("timestamp_ntz")) * 1000).cast("bigint"))
-    if not isinstance(data_type, T.TimestampType):
-        value = parse_time(value.cast("string"))
-    millis = F.unix_millis(value)
-    day = F.date_from_unix_date(F.floor(millis / _MILLIS_PER_DAY).cast("int"))
-    return _day_and_clock(day, F.pmod(millis, F.lit(_MILLIS_PER_DAY)))
-
-
-def readable_time(iso: Column) -> Column:
+        day = f"CAST({value} AS date)"
+        millis = f"CAST(({value} - CAST({day} AS timestamp_ntz)) * 1000 AS bigint)"
+    else:
+        day = f"date_from_unix_date(CAST(floor(unix_millis({value}) / {_MILLIS_PER_DAY}) AS int))"
+        millis = f"pmod(unix_millis({value}), {_MILLIS_PER_DAY})"
+    return f"""concat(
+        CAST({day} AS string),
+        'T', lpad(CAST({millis} div 3600000 AS string), 2, '0'),
+        ':', lpad(CAST({millis} div 60000 % 60 AS string), 2, '0'),
+        ':', lpad(CAST({millis} div 1000 % 60 AS string), 2, '0'),
+        '.', lpad(CAST({millis} % 1000 AS string), 3, '0'),
+        'Z')"""
+
+
+def readable_time(iso: str) -> str:
     """Turn the result of `iso_time` into the form used in sentences: `2025-03-04 09:15:07Z`."""
-    return joined(F.replace(F.substring_index(iso, ".", 1), F.lit("T"), F.lit(" ")), "Z")
+    return f"(replace(substring_index({iso}, '.', 1), 'T', ' ') || 'Z')"
 
 
-def utc_hour(instant: Column) -> Column:
+def utc_hour(instant: str) -> str:
     """The start of the UTC hour that holds an instant."""
-    seconds = F.unix_seconds(instant)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
-
-
-def _day_and_clock(day: Column, millis_of_day: Column) -> Column:
-    def digits(amount: Column, width: int) -> Column:
-        return F.lpad(amount.cast("int").cast("string"), width, "0")
-
-    return joined(
-        day.cast("string"),
-        "T",
-        digits(millis_of_day / 3_600_000, 2),
-        ":",
-        digits(millis_of_day % 3_600_000 / 60_000, 2),
-        ":",
-        digits(millis_of_day % 60_000 / 1000, 2),
-        ".",
-        digits(millis_of_day % 1000, 3),
-        "Z",
-    )
+    return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), 3600))"

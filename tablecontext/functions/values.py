@@ -1,45 +1,68 @@
-"""The text of a typed value, as it appears in every rendered line."""
+"""The text of a typed value, as it appears in every rendered line.
+
+Printing is a list of steps, each of which may mention its operand several times. Applying them
+in successive projections, as `operators.printing` does, computes every step only once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import types as T
 
-from tablecontext.functions.json_text import INTERVAL_TYPES, NESTED_TYPES, json_text
+from tablecontext.functions.json_text import INTERVAL_TYPES, NESTED_TYPES, json_text, lower_escapes
 from tablecontext.functions.numbers import number_text
+from tablecontext.functions.sql import literal
 from tablecontext.functions.text import cap_length, normalise_spaces
-from tablecontext.functions.times import TEMPORAL_TYPES, iso_time
+from tablecontext.functions.times import TEMPORAL_TYPES, iso_time, parse_time
 from tablecontext.options import MAX_VALUE_CHARS
 
+Step = Callable[[str], str]
+
 _SHORT_TYPES = (T.NumericType, T.BooleanType, T.BinaryType, *TEMPORAL_TYPES)
 # The longest text of a short type: a decimal of 38 digits with sign, leading zero and point.
 _LONGEST_SHORT_TEXT = 41
 
 
-def column_named(name: str) -> Column:
-    """The top-level column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def uncut_text(value: Column, data_type: T.DataType) -> Column:
-    """A value's whole text with normalised white space. Binary values have no text."""
+def uncut_steps(data_type: T.DataType) -> list[Step]:
+    """From a value to its whole text with normalised white space. Binary values have no text."""
     if isinstance(data_type, T.BinaryType):
-        return F.lit(None).cast("string")
+        return [lambda value: literal(None)]
     if isinstance(data_type, T.NumericType):
-        return number_text(value, data_type)
+        return [partial(number_text, data_type=data_type)]
     if isinstance(data_type, T.BooleanType):
-        return value.cast("string")
+        return [_as_string]
     if isinstance(data_type, TEMPORAL_TYPES):
-        return iso_time(value, data_type)
+        return [partial(iso_time, data_type=data_type)]
     if isinstance(data_type, NESTED_TYPES + INTERVAL_TYPES):
-        return normalise_spaces(json_text(value, data_type))
-    return normalise_spaces(value.cast("string"))
+        return [partial(json_text, data_type=data_type), lower_escapes, normalise_spaces]
+    return [lambda value: normalise_spaces(_as_string(value))]
+
+
+def value_steps(data_type: T.DataType, max_chars: int = MAX_VALUE_CHARS) -> list[Step]:
+    """From a value to its text within the length cap; null if there is nothing to print."""
+    if always_fits(data_type, max_chars):
+        return uncut_steps(data_type)
+    return [*uncut_steps(data_type), partial(cap_length, max_chars=max_chars)]
+
+
+def time_steps(data_type: T.DataType) -> list[Step]:
+    """From a date, a timestamp or a typed time to its ISO text; null for what is no time."""
+    if isinstance(data_type, TEMPORAL_TYPES):
+        return uncut_steps(data_type)
+    return [*uncut_steps(data_type), parse_time, *uncut_steps(T.TimestampType())]
+
+
+def always_fits(data_type: T.DataType, max_chars: int) -> bool:
+    """Whether no value of the type is ever cut."""
+    return isinstance(data_type, _SHORT_TYPES) and max_chars >= _LONGEST_SHORT_TEXT
+
+
+def in_one_expression(value: str, steps: Sequence[Step]) -> str:
+    """All steps nested into one expression. This suits simple values, such as keys."""
+    return reduce(lambda operand, step: step(operand), steps, value)
 
 
-def value_text(value: Column, data_type: T.DataType, max_chars: int = MAX_VALUE_CHARS) -> Column:
-    """A value's text within the length cap; null if there is nothing to print."""
-    text = uncut_text(value, data_type)
-    if isinstance(data_type, _SHORT_TYPES) and max_chars >= _LONGEST_SHORT_TEXT:
-        return text
-    return cap_length(text, max_chars)
+def _as_string(value: str) -> str:
+    return f"CAST({value} AS string)"

@@ -10,7 +10,6 @@ from tablecontext.jobs.shop import shop_source, shop_tables
 from tablecontext.operators.ordering import number_within_groups
 from tablecontext.options import Options
 from tablecontext.plans import catalog, relations, routing
-from tablecontext.scratch import materialize
 from tablecontext.sources.declared import column_inventory
 
 WITHOUT_WORKING_TABLES = Options(skip_tables=["scratch", "import_rows", "users"])
@@ -40,29 +39,27 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's columns, numbered without gaps, with nullability and a readable default."""
-    columns = warehouse_shapes(spark, data_dir).select(
-        "rel_id", F.posexplode("columns").alias("at", "column")
-    )
-    return columns.select(
+    columns = warehouse_shapes(spark, data_dir).selectExpr("rel_id", "posexplode(columns) AS (at, c)")
+    return columns.selectExpr(
         "rel_id",
-        (F.col("at") + 1).alias("column_no"),
-        F.col("column.name").alias("column_name"),
-        "column.data_type",
-        "column.nullable",
-        catalog.default_text(F.col("column.default")).alias("default_text"),
+        "at + 1 AS column_no",
+        "c.name AS column_name",
+        "c.data_type",
+        "c.nullable",
+        f"{catalog.default_text('c.column_default')} AS default_text",
     )
 
 
 def catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every primary and unique key with its column names in declared order."""
-    keys = warehouse_shapes(spark, data_dir).select("rel_id", F.inline_outer("keys"))
-    return keys.where(F.col("constraint_id").isNotNull()).select(
+    keys = warehouse_shapes(spark, data_dir).selectExpr("rel_id", "inline_outer(keys)")
+    return keys.where("constraint_id IS NOT NULL").select(
         "constraint_id",
         "rel_id",
         "constraint_name",
         "contype",
-        F.array_join("columns", ",").alias("key_columns"),
-        (F.size("columns") > 1).alias("composite"),
+        listed("key_columns"),
+        F.expr("size(key_columns) > 1 AS composite"),
     )
 
 
@@ -90,7 +87,7 @@ def catalog_from_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selected table's columns, keys and view text in one row."""
-    selected = catalog.is_selected(F.col("table_name"), WITHOUT_WORKING_TABLES)
+    selected = catalog.is_selected("table_name", WITHOUT_WORKING_TABLES)
     unique_keys = F.transform("unique_keys", lambda names: F.array_join(names, ","))
     return (
         warehouse_shapes(spark, data_dir)
@@ -110,21 +107,21 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_time_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column that best dates each table's rows, and how many candidates there were."""
-    return warehouse_shapes(spark, data_dir).select(
+    return warehouse_shapes(spark, data_dir).selectExpr(
         "rel_id",
-        routing.best_time_column().alias("time_column"),
-        F.size(routing.temporal_columns()).alias("temporal_columns"),
+        f"{routing.best_time_column()} AS time_column",
+        f"size({routing.TEMPORAL_COLUMNS}) AS temporal_columns",
     )
 
 
 def detect_person_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the tables whose rows are people, by the table's name or by its columns."""
-    flags = warehouse_shapes(spark, data_dir).select(
+    flags = warehouse_shapes(spark, data_dir).selectExpr(
         "rel_id",
-        routing.has_person_name().alias("by_name"),
-        routing.has_person_column().alias("by_column"),
+        f"{routing.HAS_PERSON_NAME} AS by_name",
+        f"{routing.HAS_PERSON_COLUMN} AS by_column",
     )
-    return flags.withColumn("person_like", F.col("by_name") | F.col("by_column"))
+    return flags.selectExpr("*", "by_name OR by_column AS person_like")
 
 
 def classify_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -137,14 +134,14 @@ def classify_tables(spark: SparkSession, data_dir: str, output: str | None = Non
 def classify_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route tables by explicit lists, and show where that departs from automatic routing."""
     routed = routing.with_routing(warehouse_shapes(spark, data_dir), HAND_ROUTED)
-    both = routed.select("rel_id", "layer", "time_column", routing.layer().alias("automatic_layer"))
-    return both.withColumn("differs", F.col("layer") != F.col("automatic_layer"))
+    both = routed.selectExpr("rel_id", "layer", "time_column", f"{routing.layer()} AS automatic_layer")
+    return both.selectExpr("*", "layer != automatic_layer AS differs")
 
 
 def one_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's incoming foreign keys from its own schema, as one-to-many relations."""
     ends = relations.key_ends(relations.foreign_keys(warehouse_shapes(spark, data_dir)))
-    incoming = materialize(ends).where("incoming")
+    incoming = ends.where("incoming")
     return number_within_groups(incoming, ["rel_id"], relations.END_ORDER, "child_no").select(
         "constraint_id",
         "rel_id",
@@ -165,7 +162,7 @@ def junction_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many-to-many relations that each junction table carries."""
-    pairs = F.posexplode(relations.junction_pairs()).alias("at", "pair")
+    pairs = F.posexplode(F.expr(relations.JUNCTION_PAIRS)).alias("at", "pair")
     return (
         _with_own_keys(spark, data_dir)
         .select("rel_id", "qualified_name", pairs)
@@ -192,4 +189,4 @@ def related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_own_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = warehouse_shapes(spark, data_dir)
     ends = relations.key_ends(relations.foreign_keys(shapes))
-    return relations.with_relations(shapes, ends.where(~F.col("incoming")))
+    return relations.with_relations(shapes, ends.where("NOT incoming"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablecontext.jobs.catalog import listed, warehouse_shapes
 from tablecontext.jobs.outputs import output_store
 from tablecontext.operators import definitions
+from tablecontext.operators.corpus import DEFINITIONS
 from tablecontext.pipelines.storing import store_definitions
 from tablecontext.plans.catalog import with_table_order
 from tablecontext.plans.describe import describe_tables
@@ -18,21 +19,21 @@ from tablecontext.sinks.store import DOCUMENTS
 def definition_column_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sentence for every column and unique key."""
     shapes = warehouse_shapes(spark, data_dir)
-    own_keys = key_ends(foreign_keys(shapes)).where(~F.col("incoming"))
-    lines = F.posexplode(definitions.column_lines()).alias("at", "line")
-    numbered = with_relations(shapes, own_keys).select("rel_id", lines)
-    return numbered.select("rel_id", (F.col("at") + 1).alias("line_no"), "line")
+    own_keys = key_ends(foreign_keys(shapes)).where("NOT incoming")
+    lines = f"posexplode({definitions.COLUMN_LINES}) AS (at, line)"
+    numbered = with_relations(shapes, own_keys).selectExpr("rel_id", lines)
+    return numbered.selectExpr("rel_id", "at + 1 AS line_no", "line")
 
 
 def definition_relationship_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sentence for every relationship of every table."""
     shapes = warehouse_shapes(spark, data_dir)
-    return definitions.numbered_relationship_lines(shapes, key_ends(foreign_keys(shapes)))
+    return definitions.relationship_lines(shapes, key_ends(foreign_keys(shapes)))
 
 
 def definition_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Markdown definition of every table and view, with the catalog's row estimate."""
-    text = definitions.definition_markdown(F.col("row_estimate"))
+    text = F.expr(definitions.definition_markdown("row_estimate"))
     return describe_tables(warehouse_shapes(spark, data_dir)).select("rel_id", text.alias("text"))
 
 
@@ -44,7 +45,7 @@ def definition_documents(spark: SparkSession, data_dir: str, output: str | None
     store_definitions(store, definitions.table_definitions(described))
     tables = shapes.selectExpr("rel_id", "schema_name AS pg_schema", "table_name AS pg_table")
     return (
-        store.read(DOCUMENTS, definitions.DEFINITIONS)
+        store.read(DOCUMENTS, DEFINITIONS)
         .join(tables, ["pg_schema", "pg_table"])
         .select(
             "rel_id",

@@ -21,10 +21,8 @@ CONTEXT_HOPS = 3
 def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each category its root and full path, or tell why it has none."""
     categories = shop_table(spark, data_dir, shop.CATEGORIES)
-    nodes = categories.rows.select(
-        "id", F.col("parent_id").alias("parent"), row_label(categories).alias("label")
-    )
-    return graph.paths_to_root(nodes)
+    nodes = ["id", "parent_id AS parent", f"{row_label(categories)} AS label"]
+    return graph.paths_to_root(categories.rows.selectExpr(*nodes))
 
 
 def linked_table_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,9 +129,8 @@ def quarantine_memory_collisions(
     by_email = dataclasses.replace(shop.CUSTOMERS, primary_key=["email"])
     customers = shop_table(spark, data_dir, by_email)
     stored = _store_and_read(customers, MEMORIES, output).selectExpr("id AS memory_id", "text")
-    wanted = [F.col("id").alias("customer_id"), row_memory_id(customers).alias("memory_id")]
     return (
-        customers.rows.select(*wanted)
+        customers.rows.selectExpr("id AS customer_id", f"{row_memory_id(customers)} AS memory_id")
         .join(stored, "memory_id", "left")
         .select("customer_id", "memory_id", F.col("text").isNotNull().alias("accepted"), "text")
     )

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablecontext.concurrency import side_by_side
-from tablecontext.functions.text import clean_text
-from tablecontext.functions.times import iso_time, parse_time, readable_time
+from tablecontext.concurrency import for_each
+from tablecontext.functions.times import readable_time
+from tablecontext.functions.values import time_steps
 from tablecontext.jobs import shop
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_table, shop_tables
 from tablecontext.operators.audits import all_links
 from tablecontext.operators.frames import union_all
 from tablecontext.operators.packing import line_assignments, row_places
-from tablecontext.operators.render import printed_values, render
+from tablecontext.operators.printing import printed, select_stepwise
+from tablecontext.operators.render import render
 from tablecontext.options import DEFAULT_OPTIONS, MAX_VALUE_CHARS, Options
-from tablecontext.plans.table import ForeignKey, Table, TablePlan
+from tablecontext.plans.table import ForeignKey, TablePlan
 
 FREE_TEXT_COLUMNS = {"customers": "notes", "products": "description", "shop_orders": "note"}
 TYPED_COLUMNS = {
@@ -38,40 +37,37 @@ SMALL_DOCUMENTS = Options(batch_size=250, target_bytes=512)
 
 def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's free-text columns with white space normalised and length capped."""
-    texts = union_all(
-        shop_rows(spark, data_dir, table).select(
-            F.lit(table).alias("table_name"), "id", clean_text(F.col(column)).alias("cleaned")
-        )
-        for table, column in FREE_TEXT_COLUMNS.items()
-    )
-    was_cut = F.coalesce(F.length("cleaned") > MAX_VALUE_CHARS, F.lit(False))
-    return texts.withColumn("truncated", was_cut)
+
+    def cleaned(table: str, column: str) -> DataFrame:
+        texts = _printed_columns(spark, data_dir, table, [column]).toDF("table_name", "id", "cleaned")
+        return texts.selectExpr("*", f"(length(cleaned) > {MAX_VALUE_CHARS}) IS TRUE AS truncated")
+
+    return union_all(cleaned(table, column) for table, column in FREE_TEXT_COLUMNS.items())
 
 
 def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of many types as the text that rendered lines use, one row per value."""
 
-    def printed(table: str, columns: Sequence[str]) -> DataFrame:
-        rows = shop_rows(spark, data_dir, table)
-        texts = rows.withColumns({"table_name": F.lit(table), **printed_values(rows, columns)})
-        return texts.unpivot(["table_name", "id"], list(columns), "column_name", "value_text")
+    def one_per_row(table: str, columns: list[str]) -> DataFrame:
+        texts = _printed_columns(spark, data_dir, table, columns)
+        return texts.unpivot(["table_name", "id"], columns, "column_name", "value_text")
 
-    return union_all(printed(table, columns) for table, columns in TYPED_COLUMNS.items())
+    return union_all(one_per_row(table, columns) for table, columns in TYPED_COLUMNS.items())
 
 
 def render_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products' array and object columns as compact JSON within the length cap."""
-    products = shop_rows(spark, data_dir, "products")
-    texts = printed_values(products, ["keywords", "specs", "embedding"])
-    return products.select("id", *[text.alias(f"{name}_text") for name, text in texts.items()])
+    nested = ["keywords", "specs", "embedding"]
+    texts = _printed_columns(spark, data_dir, "products", nested)
+    return texts.selectExpr("id", *[f"{name} AS {name}_text" for name in nested])
 
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders' hand-typed delivery dates as UTC times, with null for what is no time."""
     orders = shop_rows(spark, data_dir, "shop_orders")
-    parsed = orders.select("id", parse_time(F.col("promised_for")).alias("instant"))
-    printed = parsed.select("id", iso_time(F.col("instant"), T.TimestampType()).alias("iso_time"))
-    return printed.withColumn("readable_time", readable_time(F.col("iso_time")))
+    steps = time_steps(orders.schema["promised_for"].dataType)
+    times = select_stepwise(orders, {"iso_time": ("promised_for", steps)}, keep=["id"])
+    return times.selectExpr("*", f"{readable_time('iso_time')} AS readable_time")
 
 
 def row_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +89,7 @@ def render_keyless_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order as one dated sentence."""
     orders = shop_table(spark, data_dir, shop.SHOP_ORDERS)
-    return render(orders, keep={"id": F.col("id")}).select("id", "event_time", "line")
+    return render(orders, keep={"id": "id"}).select("id", "event_time", "line")
 
 
 def render_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +105,23 @@ def row_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = row_places(shop_table(spark, data_dir, plan))
         return rows.select(F.lit(plan.name).alias("table_name"), "*")
 
-    plans = [shop.SHOP_ORDERS, shop.ORDER_ITEMS]
-    return union_all(side_by_side(spark, [partial(places, plan) for plan in plans]))
+    return union_all(for_each(spark, places, [shop.SHOP_ORDERS, shop.ORDER_ITEMS]))
 
 
 def pack_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document and line of each order, under the default and a much smaller byte budget."""
+    orders = shop_table(spark, data_dir, shop.SHOP_ORDERS)
 
-    def assignments(orders: Table, options: Options) -> DataFrame:
-        rows = line_assignments(orders, {"id": F.col("id")}, options)
-        return rows.select(F.lit(options.target_bytes).alias("target_bytes"), "*")
+    def assignments(options: Options) -> DataFrame:
+        rows = line_assignments(orders, {"id": "id"}, options)
+        return rows.selectExpr(f"{options.target_bytes} AS target_bytes", "*")
 
-    orders = shop_table(spark, data_dir, shop.SHOP_ORDERS)
-    packings = [partial(assignments, orders, each) for each in (DEFAULT_OPTIONS, SMALL_DOCUMENTS)]
-    return union_all(side_by_side(spark, packings))
+    return union_all(for_each(spark, assignments, [DEFAULT_OPTIONS, SMALL_DOCUMENTS]))
+
+
+def _printed_columns(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]
+) -> DataFrame:
+    rows = shop_rows(spark, data_dir, table).withColumn("table_name", F.lit(table))
+    recipes = {name: printed(rows, name) for name in columns}
+    return select_stepwise(rows, recipes, keep=["table_name", "id"])

@@ -143,11 +143,11 @@ def verification_probes(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_all_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask about every table among its schema's definitions, to see whether each can be found."""
     tables = materialize(
-        describe_tables(warehouse_shapes(spark, data_dir)).select(
-            F.col("schema_name").alias("corpus"),
-            F.col("rel_id").alias("id"),
-            definition_markdown(F.col("row_estimate")).alias("text"),
-            verification.relation_question().alias("question"),
+        describe_tables(warehouse_shapes(spark, data_dir)).selectExpr(
+            "schema_name AS corpus",
+            "rel_id AS id",
+            f"{definition_markdown('row_estimate')} AS text",
+            f"{verification.RELATION_QUESTION} AS question",
         )
     )
     hits = keyword_search(tables, tables.withColumnRenamed("id", "question_id"))
@@ -175,7 +175,7 @@ def _document_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def _product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = render(shop_table(spark, data_dir, shop.PRODUCTS), keep={"id": F.col("id")})
+    lines = render(shop_table(spark, data_dir, shop.PRODUCTS), keep={"id": "id"})
     return lines.selectExpr("id", "line AS text")
 
 

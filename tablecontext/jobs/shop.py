@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.concurrency import side_by_side
+from tablecontext.concurrency import for_each
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.pipelines.migration import Migration
 from tablecontext.plans.table import EPISODE, MEMORY, ForeignKey, Table, TablePlan
@@ -57,7 +57,7 @@ def shop_table(spark: SparkSession, data_dir: str, plan: TablePlan) -> Table:
 def shop_tables(
     spark: SparkSession, data_dir: str, plans: Iterable[TablePlan] = TABLES
 ) -> list[Table]:
-    return side_by_side(spark, [partial(shop_table, spark, data_dir, plan) for plan in plans])
+    return for_each(spark, partial(shop_table, spark, data_dir), plans)
 
 
 def shop_migration(

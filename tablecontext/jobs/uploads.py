@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.concurrency import side_by_side
+from tablecontext.concurrency import for_each
 from tablecontext.jobs import shop
 from tablecontext.jobs.outputs import output_path, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_source, shop_table
@@ -62,12 +61,12 @@ def metadata_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of product and order documents, for stores with and without a schema."""
     source, plans = shop_source(spark, data_dir), _catalog_plans(spark, data_dir)
     tables = [open_table(source, plans[plan.name]) for plan in (shop.PRODUCTS, shop.SHOP_ORDERS)]
-    documents = side_by_side(spark, [partial(table_documents, table) for table in tables])
-    forms = [
-        F.struct(F.lit(form).alias("declared"), payloads.document_envelope(form).alias("envelope"))
-        for form in (True, False)
-    ]
-    return union_all(documents).select("id", F.inline(F.array(*forms)))
+    forms = ", ".join(
+        f"struct({declared} AS declared, {payloads.document_envelope(declared)} AS envelope)"
+        for declared in (True, False)
+    )
+    documents = union_all(for_each(spark, table_documents, tables))
+    return documents.selectExpr("id", f"inline(array({forms}))")
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

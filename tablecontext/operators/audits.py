@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecontext.functions.naming import definition_id
-from tablecontext.functions.values import column_named, uncut_text
+from tablecontext.functions.sql import identifier, literal
+from tablecontext.functions.values import always_fits, uncut_steps
 from tablecontext.operators.documents import document_lines
 from tablecontext.operators.frames import lookup_join, union_all
-from tablecontext.operators.render import key_of, record_links, row_label
-from tablecontext.operators.replies import accepts_document
+from tablecontext.operators.printing import key_of, select_stepwise
+from tablecontext.operators.render import record_links, row_label
+from tablecontext.operators.replies import ACCEPTS_DOCUMENT
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import Table
 
@@ -59,7 +62,7 @@ def link_targets(tables: Sequence[Table], options: Options = DEFAULT_OPTIONS) ->
     named = {key.target for table in tables for key in table.plan.foreign_keys}
     linked = [table for table in tables if table.plan.name in named] or tables[:1]
     labels = union_all(
-        table.rows.select(row_label(table, options).alias("target_label")) for table in linked
+        table.rows.selectExpr(f"{row_label(table, options)} AS target_label") for table in linked
     )
     targets = all_links(tables, options).groupBy("table_name", "column_name", "target_label")
     return (
@@ -83,20 +86,20 @@ def count_dangling(targets: DataFrame) -> DataFrame:
 
 def edge_resolution(tables: DataFrame, neighbours: DataFrame, replies: DataFrame) -> DataFrame:
     """For each table whose definition the store accepted, its edges that lead to another such."""
-    accepted = replies.where(accepts_document()).select(F.col("item_id").alias("id"))
-    present = tables.select("rel_id", definition_id(F.col("qualified_name")).alias("id")).join(
-        accepted.where(F.col("id").like("pg::%::table")).distinct(), "id", "left_semi"
+    accepted = replies.where(f"{ACCEPTS_DOCUMENT} AND item_id LIKE {definition_id(literal('%'))}")
+    present = tables.selectExpr("rel_id", f"{definition_id('qualified_name')} AS id").join(
+        accepted.selectExpr("item_id AS id").distinct(), "id", "left_semi"
     )
-    found = present.select(F.col("rel_id").alias("related_rel_id"), F.col("id").alias("found"))
-    absent = F.when(F.col("found").isNull(), F.struct("first_end", "related_table"))
+    first_absent = "min(IF(found IS NULL, struct(first_end, related_table), NULL)).related_table"
+    found = present.selectExpr("rel_id AS related_rel_id", "id AS found")
     counts = (
         lookup_join(neighbours, found, "related_rel_id", "left")
         .groupBy("rel_id")
         .agg(
             F.count("*").alias("edges"),
             F.count("found").alias("resolved"),
-            F.count(absent).alias("dangling"),
-            definition_id(F.min(absent)["related_table"]).alias("first_missing"),
+            F.expr("count_if(found IS NULL) AS dangling"),
+            F.expr(f"{definition_id(first_absent)} AS first_missing"),
         )
     )
     return present.join(counts, "rel_id", "left").fillna(0, ["edges", "resolved", "dangling"])
@@ -107,11 +110,11 @@ def key_collisions(
 ) -> DataFrame:
     """The record keys that several rows would share if `candidate` were the primary key."""
     return (
-        rows.groupBy(key_of(rows, candidate, options).alias("record_key"))
+        rows.groupBy(F.expr(f"{key_of(rows, candidate, options)} AS record_key"))
         .agg(
             F.count("*").alias("row_count"),
-            F.min(column_named(row_id)).alias("first_id"),
-            F.max(column_named(row_id)).alias("last_id"),
+            F.min(identifier(row_id)).alias("first_id"),
+            F.max(identifier(row_id)).alias("last_id"),
         )
         .where(F.col("row_count") > 1)
     )
@@ -119,31 +122,25 @@ def key_collisions(
 
 def value_losses(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """Per column, how many values are null, omitted, cut or printed whole, in a single scan."""
-    cap, fields = options.max_value_chars, table.rows.schema.fields
-
-    def length(name: str) -> Column:
-        value = column_named(name)
-        text = uncut_text(value, table.rows.schema[name].dataType)
-        return F.when(value.isNotNull(), F.coalesce(F.length(text), F.lit(0)))
-
-    def classes(length: str) -> Column:
-        return F.expr(f"""struct(
+    cap = options.max_value_chars
+    lengths, classes = {}, []
+    for at, field in enumerate(table.rows.schema):
+        value, length = identifier(field.name), f"_length_{at}"
+        if always_fits(field.dataType, cap):
+            # Such a value need not be printed: only whether it has any text matters.
+            has_text = int(not isinstance(field.dataType, T.BinaryType))
+            lengths[length] = f"IF({value} IS NULL, NULL, {has_text})", []
+        else:
+            lengths[length] = value, [*uncut_steps(field.dataType), "length({})".format]
+        classes.append(f"""struct(
+            {literal(field.name)} AS column_name,
             count_if({length} IS NULL) AS null_values,
             count_if({length} = 0) AS omitted_values,
             count_if({length} > {cap}) AS cut_values,
             count_if({length} > 0 AND {length} <= {cap}) AS whole_values,
             coalesce(sum(greatest({length} - {cap}, 0)), 0) AS lost_chars)""")
-
-    lengths = table.rows.select(*[length(f.name).alias(f"c{at}") for at, f in enumerate(fields)])
-    per_column = [
-        F.struct(F.lit(field.name).alias("column_name"), classes(f"c{at}").alias("counts"))
-        for at, field in enumerate(fields)
-    ]
-    return (
-        lengths.agg(F.array(*per_column).alias("columns"))
-        .select(F.inline_outer("columns"))
-        .select(F.lit(table.plan.name).alias("table_name"), "column_name", "counts.*")
-    )
+    totals = select_stepwise(table.rows, lengths).selectExpr(f"array({', '.join(classes)}) AS parts")
+    return totals.selectExpr(f"{literal(table.plan.name)} AS table_name", "inline_outer(parts)")
 
 
 def own_label(line: Column) -> Column:

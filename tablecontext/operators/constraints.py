@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.values import column_named
+from tablecontext.functions.sql import identifier, literal
 from tablecontext.operators.frames import lookup_join, small_frame, union_all
-from tablecontext.operators.render import key_of
+from tablecontext.operators.printing import key_of
 from tablecontext.plans.table import Table
 
 _RULE_COLUMNS = ["table_name", "rule_kind", "rule_name"]
@@ -40,12 +40,12 @@ class Rule:
 
 def declared_rules(described: DataFrame) -> list[Rule]:
     """The rules of one schema's tables, from rows of `describe_tables`. Views have none."""
-    tables = described.where(F.col("kind") == "table")
+    tables = described.where("kind = 'table'").select("table_name", "keys", "outgoing", "columns")
     rules = []
-    for name, keys, outgoing, columns in tables["table_name", "keys", "outgoing", "columns"].collect():
+    for name, keys, outgoing, columns in tables.collect():
         for key in keys:
             kind = "primary" if key.contype == "p" else "unique"
-            rules.append(Rule(name, kind, key.constraint_name, key.columns))
+            rules.append(Rule(name, kind, key.constraint_name, key.key_columns))
         for key in outgoing:
             target = (key.other_name if key.same_schema else None, key.target_columns)
             rules.append(Rule(name, "foreign", key.constraint_name, key.key_columns, *target))
@@ -60,13 +60,13 @@ def offending_rows(rules: Sequence[Rule], tables: Mapping[str, Table]) -> DataFr
     found = [small_frame(spark, [], f"{_RULE_SCHEMA}, record_key string")]
     for name, table in tables.items():
         own = [rule for rule in rules if rule.table == name and rule.can_be_checked(tables)]
-        key = key_of(table.rows, table.key_columns).alias("record_key")
+        key = key_of(table.rows, table.key_columns)
         required = [rule.name for rule in own if rule.kind == "required"]
         if required:
             found.append(_labelled(_null_values(table, required), name, "required", key))
         for rule in own:
             if rule.kind != "required":
-                rows = _breaking(rule, tables).withColumn("rule_name", F.lit(rule.name))
+                rows = _breaking(rule, tables).withColumn("_rule", F.lit(rule.name))
                 found.append(_labelled(rows, name, rule.kind, key))
     return union_all(found)
 
@@ -84,25 +84,26 @@ def count_violations(
     )
 
 
-def _labelled(rows: DataFrame, table: str, kind: str, key: Column) -> DataFrame:
-    origin = [F.lit(table).alias("table_name"), F.lit(kind).alias("rule_kind")]
-    return rows.select(*origin, "rule_name", key)
+def _labelled(rows: DataFrame, table: str, kind: str, key: str) -> DataFrame:
+    origin = [f"{literal(table)} AS table_name", f"{literal(kind)} AS rule_kind"]
+    return rows.selectExpr(*origin, "_rule AS rule_name", f"{key} AS record_key")
 
 
 def _null_values(table: Table, required: Sequence[str]) -> DataFrame:
-    nulls = [F.when(column_named(name).isNull(), name) for name in required]
-    incomplete = table.rows.where(F.coalesce(*nulls).isNotNull())
-    return incomplete.withColumn("rule_name", F.explode(F.array_compact(F.array(*nulls))))
+    lacking = {name: f"{identifier(name)} IS NULL" for name in required}
+    names = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in lacking.items())
+    incomplete = table.rows.where(" OR ".join(lacking.values()))
+    return incomplete.selectExpr("*", f"explode(array_compact(array({names}))) AS _rule")
 
 
 def _breaking(rule: Rule, tables: Mapping[str, Table]) -> DataFrame:
     """The source rows that break a key. Raw values are compared, not their cleaned text."""
     parts = [f"_part_{at}" for at in range(len(rule.columns))]
-    values = dict(zip(parts, map(column_named, rule.columns), strict=True))
-    rows = tables[rule.table].rows.withColumns(values)
+    values = [f"{identifier(name)} AS _part_{at}" for at, name in enumerate(rule.columns)]
+    rows = tables[rule.table].rows.selectExpr("*", *values)
     complete = rows.dropna(subset=parts)
     if rule.kind == "foreign":
-        targets = tables[rule.target].rows.select(*map(column_named, rule.target_columns))
+        targets = tables[rule.target].rows.select(*map(identifier, rule.target_columns))
         return lookup_join(complete, targets.toDF(*parts).distinct(), parts, "left_anti")
     repeated = complete.groupBy(*parts).count().where("count > 1")
     doubled = lookup_join(complete, repeated, parts, "left_semi")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tablecontext.operators.frames import array_literal
+from tablecontext.functions.sql import literal, string_array
 from tablecontext.options import Options
 from tablecontext.plans.table import TablePlan
 
@@ -64,36 +63,35 @@ class Corpus:
     def items(self) -> DataFrame:
         """Documents and memories in one table, with the unqualified `table_name` of each."""
         items = self.documents.unionByName(self.memories, allowMissingColumns=True)
-        return items.withColumn("table_name", F.col("pg_table"))
+        return items.selectExpr("*", "pg_table AS table_name")
 
 
 def edges_of(documents: DataFrame) -> DataFrame:
     """One row per link from a document to a table definition, numbered within the document."""
-    targets = documents.select("id", F.posexplode("relations").alias("at", "dst"))
-    return targets.select(F.col("id").alias("src"), "dst", (F.col("at") + 1).alias("edge_no"))
-
-
-def origin_of(plan: TablePlan, part: str, options: Options) -> dict[str, Column]:
-    """The metadata that every item made from the rows of one table carries."""
-    constants = {
-        "source_name": plan.qualified_name,
-        "pg_schema": plan.schema,
-        "pg_table": plan.name,
-        "pg_kind": plan.kind,
-        "pg_part": part,
-        "pg_database": options.database,
-        "source_layer": plan.layer,
+    targets = documents.selectExpr("id AS src", "posexplode(relations) AS (at, dst)")
+    return targets.selectExpr("src", "dst", "at + 1 AS edge_no")
+
+
+def origin_of(plan: TablePlan, part: str, options: Options) -> dict[str, str]:
+    """The metadata that every item made from the rows of one table carries, as expressions."""
+    return {
+        "source_name": literal(plan.qualified_name),
+        "pg_schema": literal(plan.schema),
+        "pg_table": literal(plan.name),
+        "pg_kind": literal(plan.kind),
+        "pg_part": literal(part),
+        "pg_database": literal(options.database),
+        "source_layer": literal(plan.layer),
+        "related_tables": string_array(plan.related_tables),
     }
-    columns = {name: F.lit(value) for name, value in constants.items()}
-    return {**columns, "related_tables": array_literal(plan.related_tables, "string")}
 
 
-def in_layout(layout: dict[str, str], **given: Column) -> list[Column]:
-    """The given columns in the order of a layout, with nulls for those that do not apply."""
-    return [
-        given[name].alias(name) if name in given else F.expr(f"CAST(NULL AS {kind}) AS {name}")
-        for name, kind in layout.items()
+def in_layout(rows: DataFrame, layout: dict[str, str], *keep: str, **given: str) -> DataFrame:
+    """Select the given expressions as the columns of a layout, with nulls for the others."""
+    columns = [
+        f"{given.get(name, f'CAST(NULL AS {kind})')} AS {name}" for name, kind in layout.items()
     ]
+    return rows.selectExpr(*columns, *keep)
 
 
 def schema_of(layout: dict[str, str]) -> str:

@@ -5,100 +5,87 @@ The expressions here apply to rows of `describe_tables`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablecontext.functions.naming import definition_id
-from tablecontext.functions.text import joined, optional
-from tablecontext.operators.corpus import (
-    DEFINITION_LAYER,
-    DEFINITIONS,
-    DOCUMENT_COLUMNS,
-    in_layout,
-)
+from tablecontext.functions.sql import literal
+from tablecontext.operators.corpus import DEFINITION_LAYER, DEFINITIONS, DOCUMENT_COLUMNS, in_layout
+from tablecontext.operators.frames import union_all
 from tablecontext.operators.ordering import number_within_groups
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.catalog import default_text
-from tablecontext.plans.relations import END_ORDER, junction_pairs, with_relations
+from tablecontext.plans.relations import END_ORDER, JUNCTION_PAIRS, with_relations
 from tablecontext.plans.table import EPISODE, MEMORY
 
-
-def column_lines() -> Column:
-    """An array with a sentence for each column and then for each unique key."""
-
-    def sentence(column: Column) -> Column:
-        name = column["name"]
-        targets = F.transform(
-            F.filter("outgoing", lambda key: F.array_contains(key["key_columns"], name)),
-            lambda key: joined("references ", _target_columns(key)),
-        )
-        roles = F.concat_ws(
-            ", ",
-            F.when(F.array_contains("primary_key", name), "primary key"),
-            F.get(targets, 0),
-            F.when(column["nullable"], "optional").otherwise("required"),
-            default_text(column["default"]),
-        )
-        return joined("- ", name, " (", column["data_type"], ") - ", roles, ".")
-
-    def unique(names: Column) -> Column:
-        return joined("- Unique constraint on ", F.array_join(names, " and "), ".")
-
-    return F.concat(F.transform("columns", sentence), F.transform("unique_keys", unique))
-
-
-def relationship_lines() -> Column:
-    """An array with a sentence for each of the table's relationships."""
-    ends = F.concat("outgoing", "incoming")
-    return F.concat(F.transform(ends, _key_sentence), _closing_sentences(F.size(ends) > 0))
-
-
-def numbered_relationship_lines(shapes: DataFrame, ends: DataFrame) -> DataFrame:
-    """`relationship_lines` as rows of `rel_id`, `line_no` and `line`.
+# An array with a sentence for each column and then for each unique key.
+COLUMN_LINES = f"""concat(
+    transform(columns, c -> concat('- ', c.name, ' (', c.data_type, ') - ', concat_ws(', ',
+        CASE WHEN array_contains(primary_key, c.name) THEN 'primary key' END,
+        get(transform(
+            filter(outgoing, e -> array_contains(e.key_columns, c.name)),
+            e -> concat('references ', e.other_table, '.', array_join(e.target_columns, ', '))), 0),
+        IF(c.nullable, 'optional', 'required'),
+        {default_text("c.column_default")}), '.')),
+    transform(unique_keys, k -> concat('- Unique constraint on ', array_join(k, ' and '), '.')))"""
+
+_KEY_SENTENCE = """IF(
+    e.incoming,
+    format_string('- Each %s row can have many %s rows, linked by %2$s.%s.',
+                  e.table_name, e.other_table, array_join(e.key_columns, ', ')),
+    format_string('- Each %s row belongs to one %s row, linked by %1$s.%s to %2$s.%s.',
+                  e.table_name, e.other_table, array_join(e.key_columns, ', '),
+                  array_join(e.target_columns, ', ')))"""
+
+_STRUCTURE = """struct(
+    primary_key, size(primary_key) > 1 AS composite_key,
+    transform(unique_keys, k -> array_join(k, ',')) AS unique_keys, columns.name AS column_names,
+    junction, self_referencing, row_count, layer AS rows_stored_as)"""
+
+
+def relationship_lines(shapes: DataFrame, ends: DataFrame) -> DataFrame:
+    """The relationship section of every definition as rows of `rel_id`, `line_no` and `line`.
 
     The children of a table are never gathered here, so it may have any number of them.
     """
-    linked = ends.select("rel_id", F.lit(True).alias("linked")).distinct()
+    linked = ends.selectExpr("rel_id", "true AS linked").distinct()
     closing = (
-        with_relations(shapes, ends.where(~F.col("incoming")))
+        with_relations(shapes, ends.where("NOT incoming"))
         .join(linked, "rel_id", "left")
-        .select(
-            "rel_id",
-            F.posexplode(_closing_sentences(F.col("linked").isNotNull())).alias("at", "line"),
-        )
+        .selectExpr("rel_id", f"posexplode({_closing_lines('linked IS NOT NULL')}) AS (at, line)")
     )
-    of_keys = ends.select("rel_id", *END_ORDER, _key_sentence(ends).alias("line"))
-    # Closing sentences have no key, so they sort last.
-    lines = of_keys.unionByName(closing, allowMissingColumns=True)
+    of_keys = ends.alias("e").selectExpr("rel_id", *END_ORDER, f"{_KEY_SENTENCE} AS line")
+    # Closing lines have no key, so they sort last.
+    lines = union_all([of_keys, closing])
     numbered = number_within_groups(lines, ["rel_id"], [*END_ORDER, "at"], "line_no")
-    return numbered.select("rel_id", F.col("line_no").cast("int"), "line")
-
-
-def definition_markdown(row_count: Column, options: Options = DEFAULT_OPTIONS) -> Column:
-    """The whole text of a table's definition."""
-    name, key = F.col("qualified_name"), F.col("primary_key")
-    composite = optional(F.when(F.size(key) > 1, "the composite key "))
-    identity = F.when(F.size(key) == 0, "Rows have no primary key.").otherwise(
-        joined("Each row is identified by ", composite, F.array_join(key, " and "), ".")
-    )
-    form = (
-        F.when(F.col("layer") == MEMORY, "memories, one per entity")
-        .when(F.col("layer") == EPISODE, "time-ordered episodes")
-        .otherwise("knowledge records")
-    )
-    size = joined(" holding ", F.coalesce(row_count, F.lit(0)), " rows. ")
-    return F.concat_ws(
-        "\n",
-        joined("# ", name, "\n"),
-        joined(name, f" is a {options.source_system} ", F.col("kind"), size, identity),
-        F.nullif("table_comment", F.lit("")),
-        joined(f"Its rows are stored in {options.store_name} as ", form, ".\n\n## Columns"),
-        column_lines(),
-        F.lit("\n## Relationships"),
-        relationship_lines(),
-        joined("\n## Definition\n", F.nullif("view_sql", F.lit(""))),
-        F.lit(""),
-    )
+    return numbered.selectExpr("rel_id", "CAST(line_no AS int) AS line_no", "line")
+
+
+def definition_markdown(row_count: str, options: Options = DEFAULT_OPTIONS) -> str:
+    """The expression for the whole text of a table's definition."""
+    identity = """IF(
+        size(primary_key) = 0,
+        'Rows have no primary key.',
+        concat('Each row is identified by ', IF(size(primary_key) > 1, 'the composite key ', ''),
+               array_join(primary_key, ' and '), '.'))"""
+    form = f"""CASE layer WHEN '{MEMORY}' THEN 'memories, one per entity'
+                          WHEN '{EPISODE}' THEN 'time-ordered episodes'
+                          ELSE 'knowledge records' END"""
+    return rf"""concat_ws('\n',
+        '# ' || qualified_name,
+        '',
+        concat(qualified_name, ' is a ', {literal(options.source_system)}, ' ', kind,
+               ' holding ', coalesce({row_count}, 0), ' rows. ', {identity}),
+        nullif(table_comment, ''),
+        concat('Its rows are stored in ', {literal(options.store_name)}, ' as ', {form}, '.'),
+        '',
+        '## Columns',
+        {COLUMN_LINES},
+        '',
+        '## Relationships',
+        transform(outgoing || incoming, e -> {_KEY_SENTENCE}),
+        {_closing_lines("size(outgoing) + size(incoming) > 0")},
+        '\n## Definition\n' || nullif(view_sql, ''),
+        '')"""
 
 
 def table_definitions(described: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
@@ -106,62 +93,34 @@ def table_definitions(described: DataFrame, options: Options = DEFAULT_OPTIONS)
 
     Besides the columns of `describe_tables` the input needs `row_count` and `table_order`.
     """
-    name = F.col("qualified_name")
-    structure = F.struct(
-        "primary_key",
-        (F.size("primary_key") > 1).alias("composite_key"),
-        F.transform("unique_keys", lambda names: F.array_join(names, ",")).alias("unique_keys"),
-        F.col("columns.name").alias("column_names"),
-        "junction",
-        "self_referencing",
-        "row_count",
-        F.col("layer").alias("rows_stored_as"),
-    )
-    columns = in_layout(
+    return in_layout(
+        described,
         DOCUMENT_COLUMNS,
-        id=definition_id(name),
-        filename=joined(name, " (table definition).md"),
-        collection=F.lit(options.collection).cast("string"),
-        text=definition_markdown(F.col("row_count"), options),
-        source_name=F.lit(DEFINITIONS),
-        pg_schema=F.col("schema_name"),
-        pg_table=F.col("table_name"),
-        pg_kind=F.col("kind"),
-        pg_part=F.lit(DEFINITION_LAYER),
-        pg_database=F.lit(options.database),
-        source_layer=F.lit(DEFINITION_LAYER),
-        related_tables=F.col("related_tables"),
-        relations=F.transform("related_tables", definition_id),
-        doc_index=F.col("table_order").cast("bigint") - 1,
-        place_in_batch=F.col("table_order") - 1,
-        definition=structure,
-    )
-    return described.select(*columns)
-
-
-def _target_columns(end: Column | DataFrame) -> Column:
-    return joined(end["other_table"], ".", F.array_join(end["target_columns"], ", "))
-
-
-def _key_sentence(end: Column | DataFrame) -> Column:
-    table, other = end["table_name"], end["other_table"]
-    columns = joined(".", F.array_join(end["key_columns"], ", "))
-    has_many = joined("can have many ", other, " rows, linked by ", other, columns)
-    belongs = joined(
-        "belongs to one ", other, " row, linked by ", table, columns, " to ", _target_columns(end)
+        id=definition_id("qualified_name"),
+        filename="qualified_name || ' (table definition).md'",
+        collection=literal(options.collection),
+        text=definition_markdown("row_count", options),
+        source_name=literal(DEFINITIONS),
+        pg_schema="schema_name",
+        pg_table="table_name",
+        pg_kind="kind",
+        pg_part=literal(DEFINITION_LAYER),
+        pg_database=literal(options.database),
+        source_layer=literal(DEFINITION_LAYER),
+        related_tables="related_tables",
+        relations=f"transform(related_tables, name -> {definition_id('name')})",
+        doc_index="table_order - 1L",
+        place_in_batch="table_order - 1",
+        definition=_STRUCTURE,
     )
-    predicate = F.when(end["incoming"], has_many).otherwise(belongs)
-    return joined("- Each ", table, " row ", predicate, ".")
 
 
-def _closing_sentences(has_keys: Column) -> Column:
-    subject = joined("- ", F.col("table_name"))
-    through = joined(" in a many-to-many relationship through ", F.col("qualified_name"), ".")
-    connections = F.transform(
-        junction_pairs(),
-        lambda pair: joined(subject, " connects to ", pair["target_table"], through),
-    )
-    remark = F.when(F.col("self_referencing"), " references itself, forming a hierarchy.").when(
-        ~has_keys, " has no foreign key relationships."
-    )
-    return F.concat(connections, F.array_compact(F.array(joined(subject, remark))))
+def _closing_lines(has_keys: str) -> str:
+    """What follows the sentences about single keys: many-to-many relations and a last remark."""
+    return f"""concat(
+        transform({JUNCTION_PAIRS}, pair -> format_string(
+            '- %s connects to %s in a many-to-many relationship through %s.',
+            table_name, pair.target_table, qualified_name)),
+        array_compact(array('- ' || table_name || CASE
+            WHEN self_referencing THEN ' references itself, forming a hierarchy.'
+            WHEN NOT ({has_keys}) THEN ' has no foreign key relationships.' END)))"""

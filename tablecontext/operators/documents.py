@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablecontext.functions.naming import definition_id, document_id
-from tablecontext.functions.text import joined
-from tablecontext.functions.values import column_named
+from tablecontext.functions.sql import identifier, literal
 from tablecontext.operators.corpus import DEFINITION_LAYER, DOCUMENT_COLUMNS, in_layout, origin_of
-from tablecontext.operators.ordering import ORDINAL, ascending
+from tablecontext.operators.ordering import ascending
 from tablecontext.operators.packing import pack, split_batches
 from tablecontext.operators.render import render
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import EPISODE, Table, TablePlan
 
+_CONTENTS = (
+    r"array_join(lines.line, '\n') AS body",
+    "array_min(lines.event_time) AS event_start",
+    "array_max(lines.event_time) AS event_end",
+)
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -37,33 +41,30 @@ def table_documents(
     Every row is in exactly one document, and the result does not depend on the order or the
     partitioning of the input.
     """
-    packed = pack(table, options, _contents).rows.withColumns(
-        {
-            "doc_index": F.col(ORDINAL) + (after.documents - 1),
-            "row_from": F.col("row_from") + after.rows,
-        }
+    packed = pack(table, options, _CONTENTS).selectExpr(
+        "* EXCEPT (doc_index, row_from)",
+        f"doc_index + {after.documents} AS doc_index",
+        f"row_from + {after.rows} AS row_from",
     )
     return _with_header(packed, table.plan, options)
 
 
 def first_document(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """The document of index 0, found from the first batch alone without sorting the table."""
-    order = {f"_order_{at}": column_named(name) for at, name in enumerate(table.order_columns)}
+    order = {f"_order_{at}": identifier(name) for at, name in enumerate(table.order_columns)}
     if table.plan.primary_key:
         first = table.rows.orderBy(*ascending(table.order_columns)).limit(options.batch_size)
         lines = render(table.with_rows(first), options, order)
     else:
         lines = render(table, options, order)
         lines = lines.orderBy(*ascending([*order, "line"])).limit(options.batch_size)
-    nulls_last = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
-    member = F.struct(*nulls_last, "line", "event_time")
-    batch = lines.agg(F.sort_array(F.collect_list(member)).alias("batch"))
-    one = F.lit(1).cast("bigint")
-    place = {"doc_index": one - 1, "row_from": one}
+    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in order)
+    batch = f"sort_array(collect_list(struct({nulls_last}, line, event_time))) AS batch"
+    place = ["0L AS doc_index", "1L AS row_from", "CAST(size(lines) AS bigint) AS row_count"]
     packed = (
-        split_batches(batch, options)
-        .where(F.col("place_in_batch") == 0)
-        .withColumns({**place, "row_count": one * F.size("lines"), **_contents(F.col("lines"))})
+        split_batches(lines.selectExpr(batch), options)
+        .where("place_in_batch = 0")
+        .selectExpr("place_in_batch", *place, *_CONTENTS)
     )
     return _with_header(packed, table.plan, options)
 
@@ -71,47 +72,34 @@ def first_document(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFram
 def document_lines(documents: DataFrame, *keep: str) -> DataFrame:
     """Unpack record documents: the columns `keep`, then `line_no` from 1, `row_no` and `line`."""
     # No line holds a newline and the text ends in one, so the lines are counted from the end.
-    count = F.col("row_count").cast("int")
-    lines = F.slice(F.split("text", "\n"), -count - 1, count)
+    lines = r"slice(split(text, '\n'), -CAST(row_count AS int) - 1, CAST(row_count AS int))"
     return (
-        documents.where(F.col("source_layer") != DEFINITION_LAYER)
-        .select(*keep, F.col("row_from").alias("_first"), F.posexplode(lines).alias("_at", "line"))
-        .select(
-            *keep,
-            (F.col("_at") + 1).alias("line_no"),
-            (F.col("_first") + F.col("_at")).alias("row_no"),
-            "line",
-        )
+        documents.where(f"source_layer != '{DEFINITION_LAYER}'")
+        .selectExpr(*keep, "row_from AS _first", f"posexplode({lines}) AS (_at, line)")
+        .selectExpr(*keep, "_at + 1 AS line_no", "_first + _at AS row_no", "line")
     )
 
 
-def _contents(lines: Column) -> dict[str, Column]:
-    return {
-        "body": F.array_join(lines["line"], "\n"),
-        "event_start": F.array_min(lines["event_time"]),
-        "event_end": F.array_max(lines["event_time"]),
-    }
-
-
 def _with_header(packed: DataFrame, plan: TablePlan, options: Options) -> DataFrame:
-    name, episodic = plan.qualified_name, plan.layer == EPISODE
-    part = "episodes" if episodic else "rows"
-    introduction = (
-        f"{'Time-ordered events' if episodic else 'Records'} from {name}, "
+    episodic = plan.layer == EPISODE
+    introduction = literal(
+        f"{'Time-ordered events' if episodic else 'Records'} from {plan.qualified_name}, "
         f"a {options.source_system} {plan.kind}. "
         f"Each line is one row identified by {' and '.join(plan.primary_key) or 'position'}."
     )
-    row_to = F.col("row_from") + F.col("row_count") - 1
-    span = joined(f"{part} ", F.col("row_from"), "-", row_to)
-    columns = in_layout(
+    name, part = literal(plan.qualified_name), literal("episodes" if episodic else "rows")
+    row_to = "row_from + row_count - 1"
+    span = f"{part}, ' ', row_from, '-', {row_to}"
+    definitions = [definition_id(each) for each in (name, *map(literal, plan.related_tables))]
+    return in_layout(
+        packed,
         DOCUMENT_COLUMNS,
-        id=document_id(name, part, F.col("doc_index")),
-        filename=joined(f"{name} (", span, ").md"),
-        collection=F.lit(options.collection).cast("string"),
-        text=joined(f"# {name} - ", span, f"\n\n{introduction}\n\n", F.col("body"), "\n"),
-        relations=F.array(*map(definition_id, [name, *plan.related_tables])),
+        id=document_id(name, part, "doc_index"),
+        filename=f"concat({name}, ' (', {span}, ').md')",
+        collection=literal(options.collection),
+        text=rf"concat('# ', {name}, ' - ', {span}, '\n\n', {introduction}, '\n\n', body, '\n')",
+        relations=f"array({', '.join(definitions)})",
         row_to=row_to,
         **origin_of(plan, "episode" if episodic else "rows", options),
-        **{column: F.col(column) for column in DOCUMENT_COLUMNS if column in packed.columns},
+        **{column: column for column in packed.columns},
     )
-    return packed.select(*columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -60,8 +59,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = to_arrow_schema(T.DataType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
-
-
-def array_literal(values: Sequence, element_type: str) -> Column:
-    """A constant array that is cheap to build however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablecontext.functions.naming import entity_collection, memory_id
+from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import MEMORY_COLUMNS, in_layout, origin_of
-from tablecontext.operators.render import key_of, render
+from tablecontext.operators.printing import key_of
+from tablecontext.operators.render import render
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import MEMORY, Table
 from tablecontext.scratch import materialize
@@ -25,24 +26,27 @@ class Screened:
 
 
 def table_memories(
-    table: Table, options: Options = DEFAULT_OPTIONS, keep: Mapping[str, Column] | None = None
+    table: Table, options: Options = DEFAULT_OPTIONS, keep: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One memory per row, in the layout `MEMORY_COLUMNS`, then carried and kept columns."""
-    plan, key = table.plan, F.col("record_key")
-    columns = in_layout(
+    plan = table.plan
+    return in_layout(
+        render(table, options, keep),
         MEMORY_COLUMNS,
-        id=memory_id(plan.qualified_name, key),
-        collection=entity_collection(plan.name, key),
-        entity=F.col("label"),
-        text=F.col("line"),
+        *table.carried,
+        *(keep or ()),
+        id=memory_id(literal(plan.qualified_name), "record_key"),
+        collection=entity_collection(literal(plan.name), "record_key"),
+        entity="label",
+        text="line",
         **origin_of(plan, MEMORY, options),
     )
-    return render(table, options, keep).select(*columns, *table.carried, *(keep or ()))
 
 
-def row_memory_id(table: Table, options: Options = DEFAULT_OPTIONS) -> Column:
-    """The id of the memory that each source row gives."""
-    return memory_id(table.plan.qualified_name, key_of(table.rows, table.key_columns, options))
+def row_memory_id(table: Table, options: Options = DEFAULT_OPTIONS) -> str:
+    """The expression for the id of the memory that each source row gives."""
+    key = key_of(table.rows, table.key_columns, options)
+    return memory_id(literal(table.plan.qualified_name), key)
 
 
 def screen_collisions(table: Table, options: Options = DEFAULT_OPTIONS) -> Screened:
@@ -50,8 +54,8 @@ def screen_collisions(table: Table, options: Options = DEFAULT_OPTIONS) -> Scree
 
     Distinct keys can print alike: cleaning removes white space and hyphens are not escaped.
     """
-    keyed = table.rows.withColumn("_memory_id", row_memory_id(table, options))
-    shared = keyed.groupBy("_memory_id").count().where(F.col("count") > 1)
+    keyed = table.rows.selectExpr("*", f"{row_memory_id(table, options)} AS _memory_id")
+    shared = keyed.groupBy("_memory_id").count().where("count > 1")
     if shared.isEmpty():
         return Screened(table, None)
     shared = materialize(shared)

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecontext.functions.values import column_named
-from tablecontext.operators.frames import array_literal
+from tablecontext.functions.sql import identifier, number_array
 from tablecontext.scratch import materialize
 
 ORDINAL = "_ordinal"
 
+_PARTITION = "spark_partition_id()"
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -26,7 +27,7 @@ class Numbered:
 
 def ascending(names: Sequence[str]) -> list[Column]:
     """The canonical direction: ascending with nulls last."""
-    return [column_named(name).asc_nulls_last() for name in names]
+    return [F.asc_nulls_last(identifier(name)) for name in names]
 
 
 def range_sort(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -39,7 +40,7 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     return number_sorted(range_sort(rows, ascending(order)))
 
 
-def number_sorted(rows: DataFrame, block: Column | None = None) -> Numbered:
+def number_sorted(rows: DataFrame, block: str = _PARTITION) -> Numbered:
     """Number rows that already lie in order, in consecutive blocks counted from 0.
 
     By default each partition is a block. Every row is written once with its position in its
@@ -55,8 +56,8 @@ def number_sorted(rows: DataFrame, block: Column | None = None) -> Numbered:
             raise RuntimeError(f"block {extent['_block']} does not lie in one partition")
         shifts[extent["_block"]] = count + 1 - extent["_first"]
         count += extent["_size"]
-    ordinal = F.col("_position") + array_literal(shifts, "bigint")[F.col("_block")]
-    numbered = staged.withColumn(ORDINAL, ordinal).drop("_block", "_position")
+    ordinal = f"_position + {number_array(shifts, 'bigint')}[_block] AS {ORDINAL}"
+    numbered = staged.selectExpr("* EXCEPT (_block, _position)", ordinal)
     return Numbered(numbered, count, len(extents))
 
 
@@ -76,15 +77,11 @@ def number_within_groups(
     return staged.join(shifts, [*group, "_block"]).select(*rows.columns, place.alias(name))
 
 
-def _stage(rows: DataFrame, block: Column | None = None) -> DataFrame:
-    block = F.spark_partition_id() if block is None else block
-    position = F.monotonically_increasing_id()
-    return materialize(rows.withColumns({"_block": block, "_position": position}))
+def _stage(rows: DataFrame, block: str = _PARTITION) -> DataFrame:
+    position = "monotonically_increasing_id() AS _position"
+    return materialize(rows.selectExpr("*", f"{block} AS _block", position))
 
 
 def _extents(staged: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    return staged.groupBy("_block", *group).agg(
-        F.min("_position").alias("_first"),
-        F.max("_position").alias("_last"),
-        F.count("*").alias("_size"),
-    )
+    measures = ["min(_position) AS _first", "max(_position) AS _last", "count(*) AS _size"]
+    return staged.groupBy("_block", *group).agg(*map(F.expr, measures))

@@ -8,12 +8,12 @@ packs there. For a table with a primary key only source rows are shuffled, never
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.values import column_named
+from tablecontext.functions.sql import identifier
 from tablecontext.operators.ordering import (
     ORDINAL,
     Numbered,
@@ -22,115 +22,118 @@ from tablecontext.operators.ordering import (
     number_sorted,
     range_sort,
 )
-from tablecontext.operators.render import key_of, render
+from tablecontext.operators.printing import key_of
+from tablecontext.operators.render import render
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import Table
 
-_MIN_ROWS_PER_TASK = 2000
-_MAX_TIES_PER_TASK = 50_000
+# Most tables of a schema are small. Up to this size one run holds all rows, which then need
+# no offsets and hence no scratch tables.
+SINGLE_RUN_ROWS = 15_000
+# So many rows of a keyless table may share a first value before their text must divide them.
+MAX_TIES_PER_TASK = 50_000
 
+_MIN_ROWS_PER_RUN = 2_000
 
-def line_bytes(line: Column) -> Column:
-    """What a line costs in a document: its UTF-8 length and the newline after it."""
-    return F.octet_length(line) + 1
+# Folds the sizes of a batch's lines into the positions at which its documents begin and end.
+# `used` starts out full, so that the first line opens a document like any that does not fit.
+_CUTS = """aggregate(
+    transform(batch, member -> octet_length(member.line) + 1L),
+    named_struct('seen', 0, 'used', {budget}L, 'cuts', CAST(array() AS array<int>)),
+    (so_far, size) -> IF(
+        so_far.used + size > {budget},
+        struct(so_far.seen + 1 AS seen, size AS used, so_far.cuts || array(so_far.seen) AS cuts),
+        struct(so_far.seen + 1 AS seen, so_far.used + size AS used, so_far.cuts AS cuts)),
+    done -> done.cuts || array(done.seen))"""
+_PIECES = """transform(
+    slice(cuts, 2, size(cuts)), (upto, at) -> slice(batch, cuts[at] + 1, upto - cuts[at]))"""
 
 
-def batch_of(ordinal: Column, options: Options) -> Column:
-    """The batch, counted from 0, of the row at this place."""
-    return F.call_function("div", ordinal - 1, F.lit(options.batch_size))
+def line_bytes(line: str) -> str:
+    """The expression for what a line costs in a document: its UTF-8 length and a newline."""
+    return f"(octet_length({line}) + 1)"
 
 
 def row_places(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """Each row's `record_key`, its `ordinal` in the canonical order, and its `batch_no`."""
     order = list(dict.fromkeys(table.order_columns))
-    keys = table.rows.select(*map(column_named, order))
+    keys = table.rows.select(*map(identifier, order))
     if not table.plan.primary_key:
         keys, order = keys.withColumn("_copy", F.monotonically_increasing_id()), [*order, "_copy"]
-    return number_rows(keys, order).rows.select(
-        key_of(keys, table.key_columns, options).alias("record_key"),
-        F.col(ORDINAL).alias("ordinal"),
-        batch_of(F.col(ORDINAL), options).alias("batch_no"),
+    return number_rows(keys, order).rows.selectExpr(
+        f"{key_of(keys, table.key_columns, options)} AS record_key",
+        f"{ORDINAL} AS ordinal",
+        f"{_batch_no(options)} AS batch_no",
     )
 
 
 def pack(
-    table: Table,
-    options: Options,
-    summarise: Callable[[Column], Mapping[str, Column]],
-    keep: Mapping[str, Column] | None = None,
-) -> Numbered:
-    """One numbered row per document, with `row_from`, `row_count` and the caller's columns.
+    table: Table, options: Options, summary: Sequence[str], keep: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per document: `doc_index`, `place_in_batch`, `row_from`, `row_count` and a summary.
 
     Args:
-        summarise: Gives the further columns from a document's lines, an array of structs with
-            `line`, `event_time` and the columns of `keep`.
+        summary: Named expressions over `lines`, the document's array of structs with `line`,
+            `event_time` and the columns of `keep`.
     """
     keep = keep or {}
-    member = F.struct(ORDINAL, "line", "event_time", *keep)
+    single_run = table.row_count <= SINGLE_RUN_ROWS
+    lines = (_lines_in_one_run if single_run else _lines_in_runs)(table, options, keep)
+    member = ", ".join([ORDINAL, "line", "event_time", *keep])
     batches = (
-        _lines_in_runs(table, options, keep)
-        .groupBy("_run", batch_of(F.col(ORDINAL), options).alias("_batch"))
-        .agg(F.sort_array(F.collect_list(member)).alias("batch"))
+        lines.groupBy("_run", F.expr(f"{_batch_no(options)} AS _batch"))
+        .agg(F.expr(f"sort_array(collect_list(struct({member}))) AS batch"))
         .sortWithinPartitions("_batch")
     )
-    lines = F.col("lines")
-    documents = split_batches(batches, options).select(
+    documents = split_batches(batches, options).selectExpr(
         "_run",
         "place_in_batch",
-        lines[0][ORDINAL].alias("row_from"),
-        F.size(lines).cast("bigint").alias("row_count"),
-        *[column.alias(name) for name, column in summarise(lines).items()],
+        f"lines[0].{ORDINAL} AS row_from",
+        "CAST(size(lines) AS bigint) AS row_count",
+        *summary,
     )
-    return number_sorted(documents, block=F.col("_run"))
+    numbered = _count_up(documents) if single_run else number_sorted(documents, "_run").rows
+    return numbered.selectExpr(f"* EXCEPT (_run, {ORDINAL})", f"{ORDINAL} - 1 AS doc_index")
 
 
 def split_batches(batches: DataFrame, options: Options) -> DataFrame:
-    """Cut each `batch`, an ordered array of structs with a `line`, into one row per document.
+    """Cut each `batch`, an ordered array of structs with a `line`, into rows of `lines`.
 
     A line starts a new document if it would take the current one over the budget. So an exact
     fit joins, and a line that exceeds the budget by itself sits alone.
     """
-    batch, cuts = F.col("batch"), F.col("_cuts")
-
-    def state(seen: Column, used: Column, starts: Column) -> Column:
-        return F.struct(seen.alias("seen"), used.alias("used"), starts.alias("starts"))
-
-    def add(so_far: Column, size: Column) -> Column:
-        seen, used, starts = so_far["seen"], so_far["used"] + size, so_far["starts"]
-        started = state(seen + 1, size, F.concat(starts, F.array(seen)))
-        return F.when(used > options.target_bytes, started).otherwise(state(seen + 1, used, starts))
-
-    sizes = F.transform(batch, lambda member: line_bytes(member["line"]).cast("bigint"))
-    full = state(F.lit(0), F.lit(options.target_bytes).cast("bigint"), F.array().cast("array<int>"))
-    bounds = F.aggregate(sizes, full, add, lambda end: F.array_append(end["starts"], end["seen"]))
-    documents = F.transform(
-        F.slice(cuts, 2, F.size(cuts)), lambda end, at: F.slice(batch, cuts[at] + 1, end - cuts[at])
-    )
-    others = [name for name in batches.columns if name != "batch"]
-    return batches.withColumn("_cuts", bounds).select(
-        *others, F.posexplode(documents).alias("place_in_batch", "lines")
-    )
+    cut = batches.selectExpr("*", f"{_CUTS.format(budget=options.target_bytes)} AS cuts")
+    pieces = f"posexplode({_PIECES}) AS (place_in_batch, lines)"
+    return cut.selectExpr("* EXCEPT (batch, cuts)", pieces)
 
 
 def line_assignments(
-    table: Table, keep: Mapping[str, Column], options: Options = DEFAULT_OPTIONS
+    table: Table, keep: Mapping[str, str], options: Options = DEFAULT_OPTIONS
 ) -> DataFrame:
     """For each row, the columns of `keep` and its `doc_index`, `line_no` and `line_bytes`."""
+    kept = [f"member.{name} AS {name}" for name in keep]
+    sized = ", ".join([*kept, f"{line_bytes('member.line')} AS line_bytes"])
+    documents = pack(table, options, [f"transform(lines, member -> struct({sized})) AS sized"], keep)
+    members = documents.selectExpr("doc_index", "posexplode_outer(sized) AS (at, member)")
+    return members.selectExpr(*kept, "doc_index", "at + 1 AS line_no", "member.line_bytes")
 
-    def sized(member: Column) -> Column:
-        kept = [member[name].alias(name) for name in keep]
-        return F.struct(*kept, line_bytes(member["line"]).alias("line_bytes"))
 
-    documents = pack(table, options, lambda lines: {"members": F.transform(lines, sized)}, keep)
-    return documents.rows.select(ORDINAL, F.posexplode("members").alias("at", "member")).select(
-        *[F.col("member")[name].alias(name) for name in keep],
-        (F.col(ORDINAL) - 1).alias("doc_index"),
-        (F.col("at") + 1).alias("line_no"),
-        "member.line_bytes",
-    )
+def _batch_no(options: Options) -> str:
+    return f"({ORDINAL} - 1) div {options.batch_size}"
+
+
+def _count_up(rows: DataFrame) -> DataFrame:
+    """Number the rows of a single sorted partition."""
+    return rows.selectExpr("*", f"monotonically_increasing_id() + 1 AS {ORDINAL}")
+
+
+def _lines_in_one_run(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
+    order = {f"_order_{at}": identifier(name) for at, name in enumerate(table.order_columns)}
+    lines = render(table.with_rows(table.rows.repartition(1)), options, {**keep, **order, "_run": "0"})
+    return _count_up(lines.sortWithinPartitions(*ascending([*order, "line"])))
 
 
-def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, Column]) -> DataFrame:
+def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
     """The table's numbered lines, partitioned into runs of whole batches."""
     if not table.plan.primary_key:
         return _into_runs(number_sorted(_sorted_keyless_lines(table, options, keep)), options)
@@ -140,25 +143,24 @@ def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, Column]) -
 
 def _into_runs(numbered: Numbered, options: Options) -> DataFrame:
     tasks = max(numbered.blocks, numbered.rows.sparkSession.sparkContext.defaultParallelism)
-    share = max(numbered.count / tasks, _MIN_ROWS_PER_TASK)
+    share = max(numbered.count / tasks, _MIN_ROWS_PER_RUN)
     run_rows = math.ceil(share / options.batch_size) * options.batch_size
-    run = F.call_function("div", F.col(ORDINAL) - 1, F.lit(run_rows)).cast("int")
-    runs = max(1, math.ceil(numbered.count / run_rows))
-    return numbered.rows.withColumn("_run", run).repartitionById(runs, "_run")
+    placed = numbered.rows.selectExpr("*", f"CAST(({ORDINAL} - 1) div {run_rows} AS int) AS _run")
+    return placed.repartitionById(max(1, math.ceil(numbered.count / run_rows)), "_run")
 
 
-def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, Column]) -> DataFrame:
+def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
     """Lines ordered by the first column and then by their text, so that the order is total.
 
     Usually the first column alone spreads the rows well and they are rendered after the
     shuffle. If one value is frequent, the text and a counter join the range key, which lets
     even identical rows be divided among tasks.
     """
-    lead = column_named(table.key_columns[0])
+    lead = identifier(table.key_columns[0])
     keep = {**keep, "_lead": lead}
-    ties = table.rows.groupBy(lead.alias("_lead")).count()
-    if ties.where(F.col("count") > _MAX_TIES_PER_TASK).isEmpty():
-        ranged = table.with_rows(table.rows.repartitionByRange(lead.asc_nulls_last()))
+    ties = table.rows.groupBy(F.expr(f"{lead} AS _lead")).count()
+    if ties.where(f"count > {MAX_TIES_PER_TASK}").isEmpty():
+        ranged = table.with_rows(table.rows.repartitionByRange(*ascending(table.key_columns)))
         lines = render(ranged, options, keep).sortWithinPartitions(*ascending(["_lead", "line"]))
     else:
         copies = render(table, options, keep).withColumn("_copy", F.monotonically_increasing_id())

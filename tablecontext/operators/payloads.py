@@ -2,41 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.json_text import compact_json
+from tablecontext.functions.json_text import lower_escapes, to_json
+from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import DEFINITION_LAYER, MATCH_FIELDS
 from tablecontext.options import DEFAULT_OPTIONS, Options
 
+_RECORD_FIELDS = (
+    "source_layer, doc_index AS batch_index, row_from, row_to, row_count, related_tables, "
+    "event_start, event_end"
+)
+_DEFINITION_FIELDS = "source_layer, definition.*, related_tables"
+_MEMORY_FIELDS = "source_layer, entity, related_tables"
+
 
-def document_envelope(declared: bool) -> Column:
-    """A document's id, metadata and relations as JSON.
+def document_envelope(declared: bool) -> str:
+    """The expression for a document's id, metadata and relations as JSON.
 
     A store with a `declared` metadata schema takes the match fields apart from the additional
     ones; any other store takes them all as additional metadata.
     """
-    of_records = [
-        "source_layer",
-        F.col("doc_index").alias("batch_index"),
-        "row_from",
-        "row_to",
-        "row_count",
-        "related_tables",
-        "event_start",
-        "event_end",
-    ]
-    relations = F.struct(F.col("relations").alias("ids")).alias("relations")
 
-    def envelope(additional: Sequence[Column | str], keep_nulls: bool) -> Column:
-        metadata = [part.alias(name) for name, part in _metadata(additional, declared).items()]
-        return compact_json(F.struct("id", *metadata, relations), keep_nulls)
+    def envelope(additional: str, keep_nulls: bool) -> str:
+        metadata = [f"{part} AS {name}" for name, part in _metadata(additional, declared).items()]
+        members = ", ".join(["id", *metadata, "struct(relations AS ids) AS relations"])
+        return to_json(f"struct({members})", keep_nulls)
 
-    of_definition = envelope(["source_layer", "definition.*"], keep_nulls=True)
-    is_definition = F.col("source_layer") == DEFINITION_LAYER
-    return F.when(is_definition, of_definition).otherwise(envelope(of_records, keep_nulls=False))
+    return f"""IF(source_layer = '{DEFINITION_LAYER}',
+                  {envelope(_DEFINITION_FIELDS, keep_nulls=True)},
+                  {envelope(_RECORD_FIELDS, keep_nulls=False)})"""
 
 
 def document_requests(documents: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
@@ -45,25 +41,23 @@ def document_requests(documents: DataFrame, options: Options = DEFAULT_OPTIONS)
     Returns `source_name`, `pg_schema`, `first_index`, the ordered `ids`, `text_bytes` and the
     JSON `payload`. The definitions of a schema count as one batch.
     """
-    first_index = F.col("doc_index") - F.col("place_in_batch") % options.request_size
-    envelope = document_envelope(options.declare_metadata)
-    member = F.struct("doc_index", F.struct("id", "filename", "text").alias("file"), "envelope")
-    requests = (
-        documents.withColumn("envelope", envelope)
-        .groupBy("source_name", "pg_schema", first_index.alias("first_index"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("doc_index", "id")))["id"].alias("ids"),
-            F.sum(F.octet_length("text")).alias("text_bytes"),
-            F.sort_array(F.collect_list(member)).alias("members"),
-        )
+    members = documents.selectExpr(
+        "*",
+        f"doc_index - place_in_batch % {options.request_size} AS first_index",
+        "struct(id, filename, text) AS file",
+        f"{document_envelope(options.declare_metadata)} AS envelope",
     )
-    envelopes = F.concat(F.lit("["), F.array_join("members.envelope", ","), F.lit("]"))
-    payload = F.struct(
-        *_addressing("knowledge", F.lit(options.collection or None).cast("string"), options),
-        F.col("members.file").alias("documents"),
-        envelopes.alias("document_metadata"),
+    requests = members.groupBy("source_name", "pg_schema", "first_index").agg(
+        F.expr("sort_array(collect_list(struct(doc_index, id))).id AS ids"),
+        F.expr("sum(octet_length(text)) AS text_bytes"),
+        F.expr("sort_array(collect_list(struct(doc_index, file, envelope))) AS members"),
     )
-    return requests.withColumn("payload", _as_json(payload)).drop("members")
+    fields = [
+        *_addressing("knowledge", literal(options.collection or None), options),
+        "members.file AS documents",
+        "concat('[', array_join(members.envelope, ','), ']') AS document_metadata",
+    ]
+    return requests.selectExpr("* EXCEPT (members)", _payload(fields))
 
 
 def memory_requests(memories: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
@@ -71,32 +65,35 @@ def memory_requests(memories: DataFrame, options: Options = DEFAULT_OPTIONS) ->
 
     A request addresses one collection and each memory has its own, so they cannot be grouped.
     """
-    metadata = _metadata(["source_layer", "entity", "related_tables"], options.declare_metadata)
-    memory = F.struct("id", "text", F.lit(False).alias("infer"))
-    requests = memories.select(
+    encoded = {
+        **_metadata(_MEMORY_FIELDS, options.declare_metadata),
+        "memories": "array(struct(id, text, false AS infer))",
+    }
+    requests = memories.selectExpr(
         "source_name",
-        F.array("id").alias("ids"),
-        *_addressing("memory", F.col("collection"), options),
-        *[compact_json(part).alias(name) for name, part in metadata.items()],
-        compact_json(F.array(memory)).alias("memories"),
+        "array(id) AS ids",
+        *_addressing("memory", "collection", options),
+        *[f"{lower_escapes(to_json(value))} AS {name}" for name, value in encoded.items()],
     )
-    return requests.withColumn("payload", _as_json(F.struct(*requests.columns[2:])))
+    return requests.selectExpr("*", _payload(["type", "database", "collection", "upsert", *encoded]))
 
 
-def _metadata(additional: Sequence[Column | str], declared: bool) -> dict[str, Column]:
+def _metadata(additional: str, declared: bool) -> dict[str, str]:
+    matching = ", ".join(MATCH_FIELDS)
     if declared:
-        return {"metadata": F.struct(*MATCH_FIELDS), "additional_metadata": F.struct(*additional)}
-    return {"additional_metadata": F.struct(*MATCH_FIELDS, *additional)}
+        return {"metadata": f"struct({matching})", "additional_metadata": f"struct({additional})"}
+    return {"additional_metadata": f"struct({matching}, {additional})"}
 
 
-def _addressing(item_type: str, collection: Column, options: Options) -> list[Column]:
+def _addressing(item_type: str, collection: str, options: Options) -> list[str]:
     return [
-        F.lit(item_type).alias("type"),
-        F.lit(options.database).alias("database"),
-        collection.alias("collection"),
-        F.lit(True).alias("upsert"),
+        f"{literal(item_type)} AS type",
+        f"{literal(options.database)} AS database",
+        f"{collection} AS collection",
+        "true AS upsert",
     ]
 
 
-def _as_json(payload: Column) -> Column:
-    return F.to_json(payload, {"ignoreNullFields": "true"})
+def _payload(fields: list[str]) -> str:
+    request = f"struct({', '.join(fields)})"
+    return f"{to_json(request, keep_nulls=False)} AS payload"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecontext.functions.values import column_named
+from tablecontext.functions.sql import identifier
 from tablecontext.operators.corpus import DEFINITION_LAYER, Corpus
 from tablecontext.operators.packing import line_bytes
 from tablecontext.operators.render import render
@@ -68,7 +68,7 @@ def line_size_profile(lines: DataFrame, percents: Sequence[int] = (50, 90, 99))
 
     Values are capped, so a table has few distinct sizes and its histogram is small and exact.
     """
-    histogram = lines.groupBy("table_name", line_bytes(F.col("line")).alias("size")).count()
+    histogram = lines.groupBy("table_name", F.expr(f"{line_bytes('line')} AS size")).count()
     table = Window.partitionBy("table_name")
     percent = 100 * F.sum("count").over(table.orderBy("size")) / F.sum("count").over(table)
     return (
@@ -92,19 +92,18 @@ def size_forecast(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame
     The sample is a tenth of a large table at most, and it is drawn by a hash of the key, so it
     is the same in every run.
     """
-    row_count = table.rows.count()
+    row_count = table.row_count
     allowed = min(max(row_count // 10, _SMALLEST_SAMPLE), _LARGEST_SAMPLE)
     rows = table.rows
     if row_count > allowed:
         # Aiming a tenth below the allowance leaves more than seven standard deviations of room.
         share = 0.9 * allowed / row_count
         if table.plan.primary_key:
-            draw = F.xxhash64(*map(column_named, table.plan.primary_key)) / 2.0**64 + 0.5
+            draw = F.xxhash64(*map(identifier, table.plan.primary_key)) / 2.0**64 + 0.5
             rows = rows.where(draw < share)
         else:
             rows = rows.sample(share, seed=0)
-    size = line_bytes(F.col("line")).cast("bigint")
-    sample = render(table.with_rows(rows), options).select(size.alias("size"))
+    sample = render(table.with_rows(rows), options).selectExpr(f"{line_bytes('line')} AS size")
     moments = sample.agg(
         F.count("*").alias("sampled_rows"),
         F.avg("size").alias("mean"),

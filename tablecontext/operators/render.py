@@ -9,133 +9,118 @@ Each layer has its own sentence::
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tablecontext.functions.text import joined, optional
-from tablecontext.functions.times import iso_time, readable_time
-from tablecontext.functions.values import column_named, value_text
+from tablecontext.functions.naming import record_key
+from tablecontext.functions.sql import identifier, literal, string_array
+from tablecontext.functions.text import optional
+from tablecontext.functions.times import readable_time
+from tablecontext.functions.values import time_steps
+from tablecontext.operators.printing import key_of, printed, select_stepwise
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import EPISODE, MEMORY, ForeignKey, Table, TablePlan
 
 
 def render(
-    table: Table, options: Options = DEFAULT_OPTIONS, keep: Mapping[str, Column] | None = None
+    table: Table, options: Options = DEFAULT_OPTIONS, keep: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per source row: `record_key`, `label`, `event_time`, `line` and the carried.
+    """Per source row its `record_key`, `label`, `event_time`, `line` and carried columns.
 
     Args:
-        keep: Further result columns, by name, computed from the source row.
+        keep: Further result columns by name, each an expression over the source row.
     """
     plan = table.plan
-    keep = {**{name: F.col(name) for name in table.carried}, **(keep or {})}
+    keep = {**{name: name for name in table.carried}, **(keep or {})}
     not_fields = {*plan.primary_key, plan.time_column, *table.carried}
     field_names = [name for name in table.rows.columns if name not in not_fields]
-    linking = [name for key in plan.foreign_keys for name in key.columns]
-    texts = printed_values(table.rows, [*table.key_columns, *field_names, *linking], options)
-
-    # Values are named in one step and used in the next, so each is printed only once.
-    slots = {name: f"_value_{place}" for place, name in enumerate(texts)}
-    printed = table.rows.select(
-        *[value.alias(name) for name, value in keep.items()],
-        *[text.alias(slots[name]) for name, text in texts.items()],
-        _event_time(table).alias("event_time"),
-    )
-    values = {name: F.col(slot) for name, slot in slots.items()}
-    fields = [joined(f"{name}: ", values[name]) for name in field_names]
-    links = [_target_label(key, values) for key in plan.foreign_keys]
-    parts = printed.select(
+    rows, values = _print_values(table, field_names, options, keep)
+
+    fields = "".join(f", {literal(f'{name}: ')} || {values[name]}" for name in field_names)
+    links = "".join(f", {_target_label(key, values)}" for key in plan.foreign_keys)
+    parts = rows.selectExpr(
         *keep,
         "event_time",
-        record_key(values[name] for name in table.key_columns).alias("record_key"),
-        F.concat_ws("; ", *fields).alias("_fields"),
-        F.concat_ws(" and ", *links).alias("_links"),
+        f"{record_key(values[name] for name in table.key_columns)} AS record_key",
+        f"concat_ws('; '{fields}) AS _fields",
+        f"concat_ws(' and '{links}) AS _links",
+    )
+    label = _label(plan.name, "record_key")
+    return parts.selectExpr(
+        *keep, "record_key", f"{label} AS label", "event_time", f"{_sentence(plan, label)} AS line"
     )
-    label = joined(f"{plan.name}/", F.col("record_key"))
-    line = _sentence(plan, label, F.col("_fields"), F.col("_links"))
-    return parts.select(*keep, "record_key", label.alias("label"), "event_time", line.alias("line"))
 
 
 def record_links(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
-    """One row per link in the table's lines: `source_label`, `column_name`, `link_no` and
-    `target_label`. The columns of a composite key are joined by commas."""
+    """One row per link in the table's lines.
+
+    Returns `source_label`, `column_name` (the key's columns, joined by commas), `link_no` and
+    `target_label`.
+    """
     keys = table.plan.foreign_keys
-    linking = [name for key in keys for name in key.columns]
-    values = printed_values(table.rows, linking, options)
-    targets = F.array(*[_target_label(key, values) for key in keys]).cast("array<string>")
-    names = F.lit([",".join(key.columns) for key in keys]).cast("array<string>")
-    place = F.col("place")
+    rows, values = _print_values(table, [], options, {})
+    own_key = record_key(values[name] for name in table.key_columns)
+    targets = ", ".join(_target_label(key, values) for key in keys)
+    absent_before = "".join(
+        f" - IF(place > {at} AND targets[{at}] IS NULL, 1, 0)" for at in range(len(keys) - 1)
+    )
     return (
-        table.rows.select(row_label(table, options).alias("source_label"), targets.alias("targets"))
-        .select("*", F.posexplode_outer("targets").alias("place", "target_label"))
-        .where(F.col("target_label").isNotNull())
-        .select(
+        rows.selectExpr(
+            f"{_label(table.plan.name, own_key)} AS source_label",
+            f"CAST(array({targets}) AS array<string>) AS targets",
+        )
+        .selectExpr("*", "posexplode_outer(targets) AS (place, target_label)")
+        .where("target_label IS NOT NULL")
+        .selectExpr(
             "source_label",
-            F.get(names, place).alias("column_name"),
-            _present_up_to(F.col("targets"), place, len(keys)).alias("link_no"),
+            f"{string_array(','.join(key.columns) for key in keys)}[place] AS column_name",
+            f"place + 1{absent_before} AS link_no",
             "target_label",
         )
     )
 
 
-def printed_values(
-    rows: DataFrame, names: Iterable[str], options: Options = DEFAULT_OPTIONS
-) -> dict[str, Column]:
-    """The text of each named column."""
-    schema = rows.schema
-    return {
-        name: value_text(column_named(name), schema[name].dataType, options.max_value_chars)
-        for name in dict.fromkeys(names)
-    }
+def row_label(table: Table, options: Options = DEFAULT_OPTIONS) -> str:
+    """The expression for each source row's label, `{table}/{key}`."""
+    return _label(table.plan.name, key_of(table.rows, table.key_columns, options))
 
 
-def record_key(values: Iterable[Column]) -> Column:
-    """Printed key values joined by hyphens, with the word `null` for a value without text."""
-    return F.concat_ws("-", *[F.coalesce(value, F.lit("null")) for value in values])
+def _print_values(
+    table: Table, field_names: Sequence[str], options: Options, keep: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The texts of keys, links and fields beside `event_time`, and the column that holds each."""
+    rows, time_column = table.rows, table.plan.time_column
+    linking = [name for key in table.plan.foreign_keys for name in key.columns]
+    names = dict.fromkeys([*table.key_columns, *field_names, *linking])
+    slots = {name: f"_value_{place}" for place, name in enumerate(names)}
+    recipes = {name: (expression, []) for name, expression in keep.items()}
+    recipes |= {slot: printed(rows, name, options) for name, slot in slots.items()}
+    if time_column is None:
+        recipes["event_time"] = literal(None), []
+    else:
+        recipes["event_time"] = identifier(time_column), time_steps(rows.schema[time_column].dataType)
+    return select_stepwise(rows, recipes), slots
 
 
-def key_of(rows: DataFrame, names: Sequence[str], options: Options = DEFAULT_OPTIONS) -> Column:
-    """The record key that the named columns would give each row."""
-    values = printed_values(rows, names, options)
-    return record_key(values[name] for name in names)
+def _label(table_name: str, key: str) -> str:
+    return f"{literal(f'{table_name}/')} || {key}"
 
 
-def row_label(table: Table, options: Options = DEFAULT_OPTIONS) -> Column:
-    """Each row's label, `{table}/{key}`."""
-    return joined(f"{table.plan.name}/", key_of(table.rows, table.key_columns, options))
-
-
-def _event_time(table: Table) -> Column:
-    name = table.plan.time_column
-    if name is None:
-        return F.lit(None).cast("string")
-    return iso_time(column_named(name), table.rows.schema[name].dataType)
-
-
-def _target_label(key: ForeignKey, values: Mapping[str, Column]) -> Column:
+def _target_label(key: ForeignKey, values: Mapping[str, str]) -> str:
     """The label that a foreign key points at; null if any of its values has no text."""
-    parts = [part for name in key.columns for part in ("-", values[name])]
-    return joined(f"{key.target}/", *parts[1:])
+    return _label(key.target, " || '-' || ".join(values[name] for name in key.columns))
 
 
-def _present_up_to(targets: Column, place: Column, count: int) -> Column:
-    present = [((place >= at) & targets[at].isNotNull()).cast("int") for at in range(count)]
-    return sum(present, F.lit(0))
-
-
-def _sentence(plan: TablePlan, label: Column, fields: Column, links: Column) -> Column:
-    fields, links = F.when(fields != "", fields), F.when(links != "", links)
-    belongs = optional(" Belongs to ", links, ".")
+def _sentence(plan: TablePlan, label: str) -> str:
+    ending = "IF(_links = '', '', '. Belongs to ') || _links || '.'"
     if plan.layer == MEMORY:
-        lead = f" is a {plan.entity} in the {plan.schema} dataset. Known details: "
-        return joined(label, lead, F.coalesce(fields, F.lit("none recorded")), ".", belongs)
+        lead = literal(f" is a {plan.entity} in the {plan.schema} dataset. Known details: ")
+        return f"{label} || {lead} || IF(_fields = '', 'none recorded', _fields) || {ending}"
     if plan.layer == EPISODE:
-        dated = optional("On ", readable_time(F.col("event_time")), ", ")
-        return joined(dated, label, " was recorded", optional(" with ", fields), ".", belongs)
-    return F.coalesce(
-        joined(label, " - ", fields, ".", belongs),
-        joined(label, " links ", links, "."),
-        joined(label, " has no additional fields."),
-    )
+        dated = optional(f"'On ' || {readable_time('event_time')} || ', '")
+        verb = "IF(_fields = '', ' was recorded', ' was recorded with ')"
+        return f"{dated} || {label} || {verb} || _fields || {ending}"
+    return f"""CASE WHEN _fields != '' THEN {label} || ' - ' || _fields || {ending}
+                    WHEN _links != '' THEN {label} || ' links ' || _links || '.'
+                    ELSE {label} || ' has no additional fields.' END"""

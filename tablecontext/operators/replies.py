@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecontext.functions.sql import is_among
 from tablecontext.functions.text import has_text
 from tablecontext.operators.frames import lookup_join
 
@@ -20,49 +21,45 @@ MEMORY_CALL = "memory"
 STATUS_CALL = "status"
 
 FAILED_STATUSES = ("failed", "errored")
+INDEX_STATES = ("settled", "failed", "pending")
 
+_IS_DOCUMENT = f"call_kind = '{DOCUMENT_CALL}'"
+_HAS_RELATION_ERROR = f"({_IS_DOCUMENT} AND {has_text('relations_error')})"
+# A memory is sent alone, so a reply without an id can only mean that memory. For a document
+# such a reply acknowledges nothing.
+_OUTCOME = f"""CASE WHEN {has_text("error_text")} THEN 'failed'
+                    WHEN call_kind = '{MEMORY_CALL}' OR {has_text("item_id")} THEN 'accepted'
+                    ELSE 'unacknowledged' END"""
 
-def settled_statuses(require_graph: bool) -> tuple[str, ...]:
-    """A document can be searched while its graph is still being built."""
-    return ("completed",) if require_graph else ("completed", "graph_creation")
+# Whether a reply says that the store took the document `item_id`.
+ACCEPTS_DOCUMENT = f"({_IS_DOCUMENT} AND {_OUTCOME} = 'accepted')"
 
 
-def judged_ingests(replies: DataFrame) -> DataFrame:
-    """The ingest replies with their `outcome`: accepted, failed or unacknowledged.
+def final_statuses(require_graph: bool) -> tuple[str, ...]:
+    """The statuses that end the wait. A document can be searched while its graph is built."""
+    return (*FAILED_STATUSES, "completed", *(() if require_graph else ("graph_creation",)))
 
-    A memory is sent alone, so a reply without an id can only mean that memory. For a document
-    such a reply acknowledges nothing.
-    """
-    acknowledged = (F.col("call_kind") == MEMORY_CALL) | has_text(F.col("item_id"))
-    outcome = (
-        F.when(has_text(F.col("error_text")), "failed")
-        .when(acknowledged, "accepted")
-        .otherwise("unacknowledged")
-    )
-    ingests = replies.where(F.col("call_kind").isin(DOCUMENT_CALL, MEMORY_CALL))
-    return ingests.withColumn("outcome", outcome)
 
-
-def accepts_document() -> Column:
-    """Whether a reply says that the store took the document `item_id`."""
-    return _is_document() & ~has_text(F.col("error_text")) & has_text(F.col("item_id"))
+def judged_ingests(replies: DataFrame) -> DataFrame:
+    """The ingest replies with their `outcome`: accepted, failed or unacknowledged."""
+    ingests = replies.where(is_among("call_kind", [DOCUMENT_CALL, MEMORY_CALL]))
+    return ingests.selectExpr("*", f"{_OUTCOME} AS outcome")
 
 
 def tally_ingests(replies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts of outcomes, edges created and relation errors per group. Also works on a stream."""
-    facts = judged_ingests(replies).select(
+    facts = judged_ingests(replies).selectExpr(
         *dict.fromkeys(["reply_id", "run_id", *by]),
         "outcome",
-        F.coalesce(F.when(_is_document(), F.col("relations_created")), F.lit(0)).alias("edges"),
-        _has_relation_error().alias("relation_error"),
+        f"IF({_IS_DOCUMENT}, coalesce(relations_created, 0), 0) AS edges",
+        f"{_HAS_RELATION_ERROR} AS relation_error",
     )
-    outcomes = ("accepted", "failed", "unacknowledged")
     return (
         facts.distinct()
         .groupBy(*by)
         .agg(
             F.count("*").alias("replies"),
-            *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes],
+            *_counts_of("outcome", ["accepted", "failed", "unacknowledged"]),
             F.sum("edges").alias("edges"),
             F.count_if("relation_error").alias("relation_errors"),
         )
@@ -71,8 +68,8 @@ def tally_ingests(replies: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def ingest_problems(replies: DataFrame) -> DataFrame:
     """The distinct ingest replies that report an error about the item or its relations."""
-    troubled = (F.col("outcome") == "failed") | _has_relation_error()
-    return judged_ingests(replies).where(troubled).drop("indexing_status").distinct()
+    troubled = judged_ingests(replies).where(f"outcome = 'failed' OR {_HAS_RELATION_ERROR}")
+    return troubled.drop("indexing_status").distinct()
 
 
 def index_states(replies: DataFrame) -> DataFrame:
@@ -82,36 +79,32 @@ def index_states(replies: DataFrame) -> DataFrame:
     until then it is pending. `graph_state` is the same with the graph required. `message`
     explains a failure, and `accepted_at` is the time of the earliest acceptance.
     """
-    is_poll = F.col("call_kind") == STATUS_CALL
-    poll = F.struct("logged_at", "reply_id", "indexing_status", "error_text")
+    failure = is_among("indexing_status", FAILED_STATUSES)
+    poll = f"""struct(
+        logged_at, reply_id, IF({failure}, 'failed', 'settled') AS state,
+        CASE WHEN {failure} THEN coalesce(nullif(error_text, ''), 'unknown error') END AS message)"""
 
-    def decides(require_graph: bool) -> Column:
-        final = settled_statuses(require_graph) + FAILED_STATUSES
-        return is_poll & F.col("indexing_status").isin(*final)
+    def decides(require_graph: bool) -> str:
+        is_final = is_among("indexing_status", final_statuses(require_graph))
+        return f"(call_kind = '{STATUS_CALL}' AND {is_final})"
 
-    def state(deciding: Column) -> Column:
-        failed = deciding["indexing_status"].isin(*FAILED_STATUSES)
-        return F.when(deciding.isNull(), "pending").when(failed, "failed").otherwise("settled")
-
-    first, first_with_graph = F.col("first"), F.col("first_with_graph")
-    reason = F.when(has_text(first["error_text"]), first["error_text"]).otherwise("unknown error")
     return (
-        replies.where(has_text(F.col("item_id")) & (accepts_document() | decides(False)))
+        replies.where(f"item_id != '' AND ({ACCEPTS_DOCUMENT} OR {decides(False)})")
         .groupBy("run_id", "item_id")
         .agg(
-            F.min(F.when(accepts_document(), F.col("logged_at"))).alias("accepted_at"),
-            F.min(F.when(decides(False), poll)).alias("first"),
-            F.min(F.when(decides(True), poll)).alias("first_with_graph"),
+            F.expr(f"min(IF({ACCEPTS_DOCUMENT}, logged_at, NULL)) AS accepted_at"),
+            F.expr(f"min(IF({decides(False)}, {poll}, NULL)) AS deciding"),
+            F.expr(f"min(IF({decides(True)}, {poll}, NULL)) AS deciding_graph"),
         )
-        .where(F.col("accepted_at").isNotNull())
-        .select(
+        .where("accepted_at IS NOT NULL")
+        .selectExpr(
             "run_id",
             "item_id",
-            state(first).alias("state"),
-            state(first_with_graph).alias("graph_state"),
-            F.when(state(first) == "failed", reason).alias("message"),
+            "coalesce(deciding.state, 'pending') AS state",
+            "coalesce(deciding_graph.state, 'pending') AS graph_state",
+            "deciding.message",
             "accepted_at",
-            first["logged_at"].alias("decided_at"),
+            "deciding.logged_at AS decided_at",
         )
     )
 
@@ -119,13 +112,12 @@ def index_states(replies: DataFrame) -> DataFrame:
 def indexing_progress(states: DataFrame, slow_seconds: int = 300) -> DataFrame:
     """Per run, its documents counted by `index_states`, and how many took long to be decided."""
     waited = F.unix_micros("decided_at") - F.unix_micros("accepted_at")
-    names = ("settled", "failed", "pending")
     counts = states.groupBy("run_id").agg(
         F.count("*").alias("documents"),
-        *[F.count_if(F.col("state") == name).alias(name) for name in names],
+        *_counts_of("state", INDEX_STATES),
         F.count_if(waited > slow_seconds * 1_000_000).alias("slow"),
     )
-    return counts.withColumn("finished", F.col("pending") == 0)
+    return counts.selectExpr("*", "pending = 0 AS finished")
 
 
 def items_to_resend(replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -137,44 +129,36 @@ def items_to_resend(replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     details = ["logged_at", "reply_id", "run_id", *keep, "call_kind", "item_id", "outcome"]
     latest = (
         judged_ingests(replies)
-        .where(F.col("sent_id").isNotNull())
+        .where("sent_id IS NOT NULL")
         .select("sent_id", *details)
         .distinct()
         .groupBy("sent_id")
         .agg(F.max(F.struct(*details)).alias("latest"), F.count("*").alias("attempts"))
         .select("sent_id", "latest.*", "attempts")
-        .where(_is_document() | (F.col("outcome") != "accepted"))
+        .where(f"{_IS_DOCUMENT} OR outcome != 'accepted'")
     )
     states = index_states(replies).select("run_id", "item_id", "state")
-    reason = (
-        F.when(F.col("outcome") == "failed", "rejected")
-        .when(F.col("outcome") == "unacknowledged", "unacknowledged")
-        .when(F.col("state") == "failed", "index_failed")
-        .when(F.col("state") == "pending", "index_pending")
-    )
+    reason = """CASE WHEN outcome = 'failed' THEN 'rejected'
+                     WHEN outcome = 'unacknowledged' THEN outcome
+                     WHEN state != 'settled' THEN 'index_' || state END AS reason"""
     return (
         lookup_join(latest, states, ["run_id", "item_id"], "left")
-        .select("sent_id", "run_id", *keep, "call_kind", reason.alias("reason"), "attempts")
-        .where(F.col("reason").isNotNull())
+        .selectExpr("sent_id", "run_id", *keep, "call_kind", reason, "attempts")
+        .where("reason IS NOT NULL")
     )
 
 
 def delivery_report(replies: DataFrame) -> DataFrame:
-    """Per `source_name` and `call_kind`, the ingest tallies and how indexing ended."""
+    """Per run, `source_name` and `call_kind`, the ingest tallies and how indexing ended."""
     by = ["run_id", "source_name", "call_kind"]
-    names = ("settled", "failed", "pending")
-    accepted = replies.where(accepts_document()).select(*by, "item_id").distinct()
+    accepted = replies.where(ACCEPTS_DOCUMENT).select(*by, "item_id").distinct()
     indexing = (
         accepted.join(index_states(replies), ["run_id", "item_id"])
         .groupBy(*by)
-        .agg(*[F.count_if(F.col("state") == name).alias(f"index_{name}") for name in names])
+        .agg(*_counts_of("state", INDEX_STATES, prefix="index_"))
     )
     return tally_ingests(replies, by).join(indexing, by, "left").fillna(0)
 
 
-def _is_document() -> Column:
-    return F.col("call_kind") == DOCUMENT_CALL
-
-
-def _has_relation_error() -> Column:
-    return _is_document() & has_text(F.col("relations_error"))
+def _counts_of(column: str, values: Sequence[str], prefix: str = "") -> list[Column]:
+    return [F.expr(f"count_if({column} = '{value}') AS {prefix}{value}") for value in values]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.values import column_named
+from tablecontext.functions.sql import identifier
 from tablecontext.operators.documents import document_lines
 from tablecontext.operators.frames import top_per_group
 from tablecontext.operators.memories import table_memories
@@ -26,13 +28,14 @@ def entity_timelines(
     links = [key for key in episodes.plan.foreign_keys if key.target == entities.plan.name]
     if not links or episodes.plan.time_column is None:
         raise ValueError(f"{episodes.plan.name} holds no dated episodes of {entities.plan.name}")
-    owner = [f"_owner_{at}" for at in range(len(links[0].columns))]
+    linking = _owner_columns(links[0].columns)
+    owner = list(linking)
     target_columns = links[0].target_columns or entities.plan.primary_key
 
-    owned = episodes.rows.withColumns(dict(zip(owner, map(column_named, links[0].columns))))
+    owned = episodes.rows.withColumns({slot: F.col(name) for slot, name in linking.items()})
     counts = owned.groupBy(*owner).agg(F.count("*").alias("episode_count"))
-    newest_first = [column_named(name).desc() for name in episodes.order_columns]
-    dated = owned.where(column_named(episodes.plan.time_column).isNotNull())
+    newest_first = [F.desc(identifier(name)) for name in episodes.order_columns]
+    dated = owned.where(f"{identifier(episodes.plan.time_column)} IS NOT NULL")
     shown = top_per_group(dated, owner, newest_first, latest, "_age")
     entry = F.struct("_age", "line", "event_time")
     recent = (
@@ -40,7 +43,7 @@ def entity_timelines(
         .groupBy(*owner)
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("recent"))
     )
-    memories = table_memories(entities, options, dict(zip(owner, map(column_named, target_columns))))
+    memories = table_memories(entities, options, _owner_columns(target_columns))
     return (
         memories.join(counts, owner, "left")
         .join(recent, owner, "left")
@@ -70,5 +73,9 @@ def documents_by_day(documents: DataFrame) -> DataFrame:
     return days.join(counts, ["event_day", "id"], "left").fillna({"events": 0})
 
 
+def _owner_columns(names: Sequence[str]) -> dict[str, str]:
+    return {f"_owner_{at}": identifier(name) for at, name in enumerate(names)}
+
+
 def _day_of(time: Column, separator: str) -> Column:
     return F.substring_index(time, separator, 1).try_cast("date")

@@ -8,9 +8,9 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablecontext.concurrency import JOBS_AT_ONCE, side_by_side
+from tablecontext.concurrency import JOBS_AT_ONCE, for_each, side_by_side
+from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import MEMORY_COLUMNS, Corpus, edges_of, schema_of
 from tablecontext.operators.definitions import table_definitions
 from tablecontext.operators.documents import table_documents
@@ -66,12 +66,11 @@ class Migration:
         plans = collect_plans(self.described)
         if not plans:
             raise ValueError(f"no table is selected in schema {schema!r}")
-        opening = [partial(open_table, source, plan) for plan in plans]
-        self.tables = side_by_side(self.spark, opening)
+        self.tables = for_each(self.spark, partial(open_table, source), plans)
 
     def row_counts(self) -> DataFrame:
         """Each table's `table_name`, `table_order` and exact `row_count`."""
-        counts = side_by_side(self.spark, [table.rows.count for table in self.tables])
+        counts = for_each(self.spark, lambda table: table.row_count, self.tables)
         names = [table.plan.name for table in self.tables]
         rows = zip(names, range(1, len(names) + 1), counts, strict=True)
         return small_frame(self.spark, rows, "table_name string, table_order int, row_count bigint")
@@ -84,19 +83,16 @@ class Migration:
         """Every row of every table as in `render`, with its `table_name` and `layer`."""
 
         def lines_of(table: Table) -> DataFrame:
-            origin = {"table_name": F.lit(table.plan.name), "layer": F.lit(table.plan.layer)}
+            origin = {"table_name": literal(table.plan.name), "layer": literal(table.plan.layer)}
             return render(table, self.options, keep=origin)
 
         return union_all(map(lines_of, self.tables))
 
     def documents(self) -> DataFrame:
         """All definitions and record documents, without storing them."""
-        packing = [
-            partial(table_documents, table, self.options)
-            for table in self.tables
-            if not yields_memories(table.plan, self.options)
-        ]
-        return union_all(side_by_side(self.spark, [self.definitions, *packing]))
+        packed = [table for table in self.tables if not yields_memories(table.plan, self.options)]
+        packing = partial(table_documents, options=self.options)
+        return union_all([self.definitions(), *for_each(self.spark, packing, packed)])
 
     def memories(self) -> DataFrame:
         """All memories, without storing them."""
@@ -138,11 +134,11 @@ class Migration:
             log.info("stored %s as %s", table.plan.qualified_name, table.plan.layer)
 
         unfinished = [
-            partial(store_one, table)
+            table
             for table in self.tables
             if (last_run_of(store, table.plan.qualified_name) or 0) < state["first_run_id"]
         ]
-        side_by_side(self.spark, unfinished, tables_at_once)
+        for_each(self.spark, store_one, unfinished, tables_at_once)
         self._record(store, {**state, "defined": True, "complete": True})
         return run_id
 

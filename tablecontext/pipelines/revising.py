@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablecontext.concurrency import side_by_side
 from tablecontext.operators.documents import table_documents
@@ -55,7 +54,7 @@ def store_revised(
     strays = revisions.where(lacks_key(snapshot.plan.primary_key)).distinct()
     with store.change() as change:
         source = snapshot.plan.qualified_name
-        quarantine(change, source, strays, "revision without key", F.col("revision_id"))
+        quarantine(change, source, strays, "revision without key", "revision_id")
     with scratch_scope():
         current = revised_table(snapshot, revisions)
         store_table(store, current.with_rows(materialize(current.rows)), options, run_id, prune)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.values import column_named
+from tablecontext.functions.sql import identifier
 from tablecontext.operators.corpus import DEFINITIONS, edges_of
 from tablecontext.operators.documents import table_documents
 from tablecontext.operators.frames import union_all
@@ -19,6 +19,7 @@ from tablecontext.sinks.store import (
     MEMORIES,
     PRUNED_ITEMS,
     QUARANTINE,
+    STREAM_MERGES,
     Change,
     ContextStore,
     StoredTable,
@@ -79,18 +80,19 @@ def store_table(
         change.mark(f"finished {source}", run_id)
 
 
-def quarantine(
-    change: Change, source: str, rows: DataFrame, reason: str, item_id: Column | None = None
-) -> None:
-    """Keep source rows that cannot be migrated, as JSON, for someone to repair."""
-    whole_row = F.struct(*map(column_named, rows.columns))
+def quarantine(change: Change, source: str, rows: DataFrame, reason: str, item_id: str) -> None:
+    """Keep source rows that cannot be migrated, as JSON, for someone to repair.
+
+    They replace earlier entries for the same reason and `item_id`, an expression over the row.
+    """
+    whole_row = F.struct(*map(identifier, rows.columns))
     entries = rows.select(
         F.lit(source).alias("source_name"),
         F.lit(reason).alias("reason"),
-        F.lit(item_id).cast("string").alias("item_id"),
+        F.expr(item_id).cast("string").alias("item_id"),
         F.to_json(whole_row, EXACT_TIME_FORMATS).alias("source_row"),
     )
-    change.append(QUARANTINE, source, entries)
+    change.upsert(QUARANTINE, source, entries, merge_every=STREAM_MERGES)
 
 
 def _replace_items(

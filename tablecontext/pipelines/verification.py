@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontext.functions.naming import entity_collection
-from tablecontext.functions.text import joined
+from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import Corpus
 from tablecontext.operators.frames import union_all
 from tablecontext.plans.catalog import MIGRATION_ORDER
@@ -17,12 +17,10 @@ from tablecontext.scratch import materialize
 
 HITS_SHOWN = 3
 
-
-def relation_question() -> Column:
-    """For a row of `describe_tables`, a question that the table's definition should answer."""
-    related = F.col("related_tables")
-    others = F.when(F.size(related) > 0, F.array_join(related, " and ")).otherwise("other tables")
-    return joined("How does ", F.col("qualified_name"), " relate to ", others, "?")
+# For a row of `describe_tables`, a question that the table's definition should answer.
+RELATION_QUESTION = """concat(
+    'How does ', qualified_name, ' relate to ',
+    IF(size(related_tables) > 0, array_join(related_tables, ' and '), 'other tables'), '?')"""
 
 
 def schema_probes(described: DataFrame, entity_key: str = "1") -> DataFrame:
@@ -31,23 +29,17 @@ def schema_probes(described: DataFrame, entity_key: str = "1") -> DataFrame:
     The relation probe asks about the first table with a foreign key, or else the first table.
     The memory probe asks about the entity `entity_key` of the first memory table.
     """
-
-    def probe(name: str, question: Column, collection: Column) -> Column:
-        named = F.lit(name).alias("probe")
-        return F.struct(named, "rel_id", question.alias("question"), collection.alias("collection"))
-
-    relation = probe("relation", relation_question(), F.lit(None).cast("string"))
-    memory = probe(
-        "memory",
-        joined("What do we know about ", F.col("entity"), f" {entity_key}?"),
-        entity_collection(F.col("table_name"), entity_key),
-    )
-    firsts = F.array(
-        F.min_by(relation, F.struct(F.size("outgoing") == 0, *MIGRATION_ORDER)),
-        F.min_by(memory, F.when(F.col("layer") == MEMORY, F.struct(*MIGRATION_ORDER))),
+    key, order = literal(entity_key), ", ".join(MIGRATION_ORDER)
+    relation = f"""struct('relation' AS probe, rel_id, {RELATION_QUESTION} AS question,
+                          {literal(None)} AS collection)"""
+    memory = f"""struct('memory' AS probe, rel_id,
+                        concat('What do we know about ', entity, ' ', {key}, '?') AS question,
+                        {entity_collection("table_name", key)} AS collection)"""
+    chosen = described.groupBy("schema_name").agg(
+        F.expr(f"min_by({relation}, struct(size(outgoing) = 0, {order})) AS relation"),
+        F.expr(f"min_by({memory}, IF(layer = '{MEMORY}', struct({order}), NULL)) AS memory"),
     )
-    chosen = described.groupBy("schema_name").agg(firsts.alias("probes"))
-    return chosen.select("schema_name", F.inline(F.array_compact("probes")))
+    return chosen.selectExpr("schema_name", "inline(array_compact(array(relation, memory)))")
 
 
 def answer_probes(corpus: Corpus, probes: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.text import joined, strip_spaces
+from tablecontext.functions.sql import is_among
+from tablecontext.functions.text import strip_spaces
+from tablecontext.operators.frames import union_all
 from tablecontext.operators.ordering import number_within_groups
 from tablecontext.options import Options
 
@@ -31,6 +33,11 @@ CONSTRAINTS_SCHEMA = (
 # Within a schema: partitioned tables (p), ordinary tables (r), then views (v), each by name.
 MIGRATION_ORDER = ("relkind", "table_name", "rel_id")
 
+_COLUMN = """struct(ordinal, column_name AS name, data_type, is_nullable = 'YES' AS nullable,
+                    column_default) AS one_column"""
+_CONSTRAINT = """struct(constraint_name, constraint_id, contype, key_ordinals, target_rel_id,
+                        target_ordinals, delete_code) AS one_constraint"""
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -51,17 +58,15 @@ class Catalog:
 
 def listed_tables(catalog: Catalog) -> DataFrame:
     """The tables and views to migrate. Partitions are left out: their parent holds their rows."""
-    is_view = F.col("relkind") == "v"
-    listed = F.col("relkind").isin("p", "r", "v") & ~F.col("is_partition")
-    return catalog.relations.where(listed).select(
+    return catalog.relations.where("relkind IN ('p', 'r', 'v') AND NOT is_partition").selectExpr(
         "rel_id",
         "schema_name",
         "table_name",
-        F.concat_ws(".", "schema_name", "table_name").alias("qualified_name"),
+        "schema_name || '.' || table_name AS qualified_name",
         "relkind",
-        F.when(is_view, "view").otherwise("table").alias("kind"),
+        "IF(relkind = 'v', 'view', 'table') AS kind",
         "table_comment",
-        F.when(is_view, strip_spaces(F.col("view_sql"))).alias("view_sql"),
+        f"CASE relkind WHEN 'v' THEN {strip_spaces('view_sql')} END AS view_sql",
         "row_estimate",
     )
 
@@ -72,94 +77,61 @@ def with_table_order(tables: DataFrame) -> DataFrame:
     return numbered.withColumn("table_order", F.col("table_order").cast("int"))
 
 
-def is_selected(table_name: Column, options: Options) -> Column:
-    """Whether the allow and skip lists let a table through."""
-    allowed = table_name.isin(*options.tables) if options.tables else F.lit(True)
-    return allowed & ~table_name.isin(*options.skip_tables) if options.skip_tables else allowed
+def is_selected(table_name: str, options: Options) -> str:
+    """The expression for whether the allow and skip lists let a table through."""
+    allowed = is_among(table_name, options.tables) if options.tables else "true"
+    return f"({allowed} AND NOT {is_among(table_name, options.skip_tables)})"
 
 
 def table_shapes(catalog: Catalog) -> DataFrame:
     """`listed_tables` with each table's structure attached.
 
-    - `columns`: structs of ordinal, name, data_type, nullable and default, in table order.
-    - `keys`: structs of constraint_name, constraint_id, contype and columns, by name.
+    - `columns`: structs of ordinal, name, data_type, nullable and column_default, in order.
+    - `keys`: structs of constraint_name, constraint_id, contype and key_columns, by name.
     - `primary_key` and `unique_keys`: column names in declared order, empty if there are none.
-    - `references`: its foreign keys, with `columns` resolved and targets still as ordinals.
+    - `declared_links`: its foreign keys as the catalog has them, not yet resolved.
     """
-    column = F.struct(
-        "ordinal",
-        F.col("column_name").alias("name"),
-        "data_type",
-        (F.col("is_nullable") == "YES").alias("nullable"),
-        F.col("column_default").alias("default"),
-    )
-    constraint = F.struct(
-        "constraint_name",
-        "constraint_id",
-        "contype",
-        "key_ordinals",
-        "target_rel_id",
-        "target_ordinals",
-        "delete_code",
-    )
     # One shuffle brings the three catalog tables together, where joins would take three.
+    parts = [
+        listed_tables(catalog).selectExpr("rel_id", "struct(*) AS relation"),
+        catalog.columns.selectExpr("rel_id", _COLUMN),
+        catalog.constraints.selectExpr("rel_id", _CONSTRAINT),
+    ]
     gathered = (
-        listed_tables(catalog)
-        .select("rel_id", F.struct("*").alias("table"))
-        .unionByName(catalog.columns.select("rel_id", column.alias("column")), True)
-        .unionByName(catalog.constraints.select("rel_id", constraint.alias("constraint")), True)
+        union_all(parts)
         .groupBy("rel_id")
         .agg(
-            F.first("table", ignorenulls=True).alias("table"),
-            F.sort_array(F.collect_list("column")).alias("columns"),
-            F.sort_array(F.collect_list("constraint")).alias("constraints"),
+            F.expr("first(relation, true) AS relation"),
+            F.expr("sort_array(collect_list(one_column)) AS columns"),
+            F.expr("sort_array(collect_list(one_constraint)) AS constraints"),
         )
-        .where(F.col("table").isNotNull())
+        .where("relation IS NOT NULL")
     )
-    named = F.transform(
-        "constraints",
-        lambda key: key.withField("columns", names_at(key["key_ordinals"], F.col("columns"))),
+    keys = f"""transform(
+        filter(constraints, k -> k.contype IN ('p', 'u')),
+        k -> struct(k.constraint_name, k.constraint_id, k.contype,
+                    array_compact({names_at("k.key_ordinals", "columns")}) AS key_columns))"""
+    return gathered.selectExpr(
+        "relation.*",
+        "columns",
+        f"filter({keys}, k -> size(k.key_columns) > 0) AS keys",
+        "filter(constraints, k -> k.contype = 'f') AS declared_links",
+    ).selectExpr(
+        "*",
+        "coalesce(get(filter(keys, k -> k.contype = 'p'), 0).key_columns, array()) AS primary_key",
+        "filter(keys, k -> k.contype = 'u').key_columns AS unique_keys",
     )
-    keys = F.transform(
-        F.filter("constraints", lambda key: key["contype"].isin("p", "u")),
-        lambda key: F.struct(
-            *[key[name].alias(name) for name in ("constraint_name", "constraint_id", "contype")],
-            F.array_compact(key["columns"]).alias("columns"),
-        ),
-    )
-
-    def keys_of_type(contype: str) -> Column:
-        return F.filter("keys", lambda key: key["contype"] == contype)["columns"]
-
-    return (
-        gathered.withColumn("constraints", named)
-        .select(
-            "table.*",
-            "columns",
-            F.filter(keys, lambda key: F.size(key["columns"]) > 0).alias("keys"),
-            F.filter("constraints", lambda key: key["contype"] == "f").alias("references"),
-        )
-        .withColumns(
-            {
-                "primary_key": F.coalesce(F.get(keys_of_type("p"), 0), F.array()),
-                "unique_keys": keys_of_type("u"),
-            }
-        )
-    )
-
-
-def names_at(ordinals: Column, columns: Column) -> Column:
-    """The names of the columns at these ordinals, with null where there is no such column."""
 
-    def name_at(ordinal: Column) -> Column:
-        place = F.array_position(columns["ordinal"], ordinal).cast("int")
-        return F.get(columns, place - 1)["name"]
 
-    return F.transform(ordinals, name_at)
+def names_at(ordinals: str, columns: str) -> str:
+    """The expression for the column names at some ordinals, null where there is no column."""
+    place = f"CAST(array_position({columns}.ordinal, wanted) AS int)"
+    return f"transform({ordinals}, wanted -> get({columns}, {place} - 1).name)"
 
 
-def default_text(default: Column) -> Column:
-    """A column's default expression in words, without its casts and outer quotes."""
-    bare = F.regexp_replace(F.regexp_replace(default, "::[A-Za-z ]+", ""), r"\A'|'\z", "")
-    generated = F.when(default.contains("nextval("), "auto-generated")
-    return generated.when(default != "", joined("defaults to ", bare))
+def default_text(default: str) -> str:
+    """The expression for a column's default in words, without its casts and outer quotes."""
+    uncast = f"regexp_replace({default}, '::[A-Za-z ]+', '')"
+    bare = rf"regexp_replace({uncast}, r'\A\x27|\x27\z', '')"
+    return f"""CASE WHEN contains({default}, 'nextval(') THEN 'auto-generated'
+                    WHEN {default} != '' THEN 'defaults to ' || {bare} END"""

@@ -15,7 +15,7 @@ from tablecontext.scratch import checkpoint
 
 def describe_tables(shapes: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """The selected rows of `table_shapes`, with their relations and their routing."""
-    selected = shapes.where(is_selected(F.col("table_name"), options))
+    selected = shapes.where(is_selected("table_name", options))
     return with_routing(with_relations(selected, key_ends(foreign_keys(shapes)), options), options)
 
 
@@ -30,18 +30,13 @@ def collect_plans(described: DataFrame) -> list[TablePlan]:
 
     Each table needs a Spark query of its own, so its names, and nothing else, are fetched.
     """
-    key = F.transform(
-        "outgoing",
-        lambda end: F.struct(end["key_columns"], end["other_name"], end["target_columns"]),
-    )
-    rows = described.select(
+    rows = described.selectExpr(
         *MIGRATION_ORDER,
         "schema_name",
         "kind",
-        F.col("columns.name").alias("column_names"),
-        F.col("columns.data_type").alias("column_types"),
+        "transform(columns, c -> struct(c.name, c.data_type)) AS column_types",
         "primary_key",
-        key.alias("foreign_keys"),
+        "transform(outgoing, e -> struct(e.key_columns, e.other_name, e.target_columns)) AS links",
         "layer",
         "time_column",
         "related_tables",
@@ -50,13 +45,13 @@ def collect_plans(described: DataFrame) -> list[TablePlan]:
         TablePlan(
             name=row.table_name,
             primary_key=row.primary_key,
-            foreign_keys=[ForeignKey(*key) for key in row.foreign_keys],
+            foreign_keys=[ForeignKey(*key) for key in row.links],
             layer=row.layer,
             time_column=row.time_column,
             schema=row.schema_name,
             kind=row.kind,
             related_tables=row.related_tables,
-            columns=dict(zip(row.column_names, row.column_types, strict=True)),
+            columns=dict(row.column_types),
         )
         for row in sorted(rows, key=lambda row: row[: len(MIGRATION_ORDER)])
     ]

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.operators.frames import lookup_join
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.catalog import is_selected, names_at
 
@@ -15,6 +14,15 @@ DELETE_ACTIONS = {"r": "RESTRICT", "c": "CASCADE", "n": "SET NULL", "d": "SET DE
 # The order of a table's key ends: its own keys first, then those of its children.
 END_ORDER = ("incoming", "constraint_name", "child_name", "constraint_id")
 
+# For a row of `with_relations`, the many-to-many relations that the table carries: a junction
+# has one for each ordered pair of its own keys, and other tables have none.
+JUNCTION_PAIRS = """flatten(transform(
+    IF(junction, outgoing, array()),
+    a -> transform(
+        filter(outgoing, b -> b.constraint_id != a.constraint_id),
+        b -> struct(a.key_columns AS local_columns, b.other_table AS target_table,
+                    b.target_columns AS target_columns))))"""
+
 
 def foreign_keys(shapes: DataFrame) -> DataFrame:
     """One row per usable foreign key between the tables of `table_shapes`.
@@ -22,49 +30,36 @@ def foreign_keys(shapes: DataFrame) -> DataFrame:
     `key_columns` and `target_columns` pair up by position. If the key points at the target's
     primary key, the pairs take that key's order, so that a link reads like the target's label.
     """
-    declared = shapes.select(
-        "rel_id", "schema_name", "table_name", "qualified_name", F.inline_outer("references")
-    )
-    target = F.struct("schema_name", "table_name", "qualified_name", "columns", "primary_key")
-    targets = shapes.select(F.col("rel_id").alias("target_rel_id"), target.alias("target"))
-    own, theirs = F.col("columns"), F.col("target_names")
-    target_key = F.col("target.primary_key")
-
-    usable = (
-        (F.size(own) > 0)
-        & (F.size(own) == F.size("target_ordinals"))
-        & (F.size(F.array_compact(F.concat(own, theirs))) == 2 * F.size(own))
+    own = ["rel_id", "schema_name", "table_name", "qualified_name"]
+    declared = shapes.selectExpr(*own, "columns", "inline_outer(declared_links)").selectExpr(
+        "* EXCEPT (columns)", f"{names_at('key_ordinals', 'columns')} AS own"
     )
-    rearranged = F.sort_array(theirs) == F.sort_array(target_key)
-    pairs = F.transform(
-        theirs,
-        lambda name, at: F.struct(
-            F.when(rearranged, F.array_position(target_key, name)).alias("rank"),
-            at.alias("at"),
-            F.get(own, at).alias("own"),
-            name.alias("theirs"),
-        ),
+    targets = shapes.selectExpr(
+        "rel_id AS target_rel_id",
+        "struct(schema_name, table_name, qualified_name, columns, primary_key) AS target",
     )
-    actions = F.create_map(*[F.lit(text) for entry in DELETE_ACTIONS.items() for text in entry])
+    pairs = """sort_array(transform(theirs, (name, at) -> struct(
+        IF(sort_array(theirs) = sort_array(target.primary_key),
+           array_position(target.primary_key, name), 0) AS place_in_key,
+        at AS declared_at, get(own, at) AS own, name AS theirs)))"""
+    actions = " ".join(f"WHEN '{code}' THEN '{action}'" for code, action in DELETE_ACTIONS.items())
     return (
-        lookup_join(declared, targets, "target_rel_id")
-        .withColumn("target_names", names_at(F.col("target_ordinals"), F.col("target.columns")))
-        .where(usable)
-        .withColumn("pairs", F.sort_array(pairs))
-        .select(
+        declared.where("size(key_ordinals) > 0 AND size(key_ordinals) = size(target_ordinals)")
+        .join(targets, "target_rel_id")
+        .selectExpr("*", f"{names_at('target_ordinals', 'target.columns')} AS theirs")
+        .where("forall(own || theirs, name -> name IS NOT NULL)")
+        .selectExpr("*", f"{pairs} AS pairs")
+        .selectExpr(
             "constraint_id",
             "constraint_name",
-            "rel_id",
-            "schema_name",
-            "table_name",
-            "qualified_name",
-            F.col("pairs.own").alias("key_columns"),
+            *own,
+            "pairs.own AS key_columns",
             "target_rel_id",
-            F.col("target.schema_name").alias("target_schema"),
-            F.col("target.table_name").alias("target_name"),
-            F.col("target.qualified_name").alias("target_table"),
-            F.col("pairs.theirs").alias("target_columns"),
-            F.coalesce(actions[F.col("delete_code")], F.lit("NO ACTION")).alias("on_delete"),
+            "target.schema_name AS target_schema",
+            "target.table_name AS target_name",
+            "target.qualified_name AS target_table",
+            "pairs.theirs AS target_columns",
+            f"CASE delete_code {actions} ELSE 'NO ACTION' END AS on_delete",
         )
     )
 
@@ -75,24 +70,19 @@ def key_ends(keys: DataFrame) -> DataFrame:
     The referring table always sees its key. The target sees it as `incoming` only within one
     schema, because a migration covers one schema and knows no children elsewhere.
     """
-    local = F.col("schema_name") == F.col("target_schema")
-    sides = F.when(local, F.lit([False, True])).otherwise(F.lit([False]))
-
-    def seen(outgoing: str, incoming: str) -> Column:
-        return F.when(F.col("incoming"), F.col(incoming)).otherwise(F.col(outgoing))
-
-    return keys.select("*", F.explode(sides).alias("incoming")).select(
-        seen("rel_id", "target_rel_id").alias("rel_id"),
-        seen("table_name", "target_name").alias("table_name"),
+    sides = "explode(IF(schema_name = target_schema, array(false, true), array(false))) AS incoming"
+    return keys.selectExpr("*", sides).selectExpr(
+        "IF(incoming, target_rel_id, rel_id) AS rel_id",
+        "IF(incoming, target_name, table_name) AS table_name",
         "incoming",
         "constraint_name",
-        F.col("table_name").alias("child_name"),
+        "table_name AS child_name",
         "constraint_id",
-        seen("target_rel_id", "rel_id").alias("other_rel_id"),
-        seen("target_name", "table_name").alias("other_name"),
-        seen("target_table", "qualified_name").alias("other_table"),
-        local.alias("same_schema"),
-        (F.col("rel_id") == F.col("target_rel_id")).alias("to_itself"),
+        "IF(incoming, rel_id, target_rel_id) AS other_rel_id",
+        "IF(incoming, table_name, target_name) AS other_name",
+        "IF(incoming, qualified_name, target_table) AS other_table",
+        "schema_name = target_schema AS same_schema",
+        "rel_id = target_rel_id AS to_itself",
         "key_columns",
         "target_columns",
     )
@@ -101,13 +91,11 @@ def key_ends(keys: DataFrame) -> DataFrame:
 def neighbours(ends: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """One row per table and distinct related table. `first_end` sorts a table's neighbours."""
     return (
-        ends.where(_leads_to_neighbour(ends, options))
-        .groupBy(
-            "rel_id",
-            F.col("other_rel_id").alias("related_rel_id"),
-            F.col("other_table").alias("related_table"),
-        )
-        .agg(F.min(F.struct(*END_ORDER)).alias("first_end"))
+        ends.alias("e")
+        .where(_leads_to_neighbour("e", options))
+        .groupBy("rel_id", "other_rel_id", "other_table")
+        .agg(F.min(F.struct(*END_ORDER)))
+        .toDF("rel_id", "related_rel_id", "related_table", "first_end")
     )
 
 
@@ -120,48 +108,30 @@ def with_relations(
     and `self_referencing`. Pass incoming ends only where the result needs them all in one row,
     as a definition does; otherwise use them flat.
     """
-    end = F.struct(*END_ORDER, *[name for name in ends.columns if name not in END_ORDER])
-    gathered = ends.groupBy("rel_id").agg(F.sort_array(F.collect_list(end)).alias("ends"))
-    all_ends = F.coalesce("ends", F.array())
-    related = F.filter(all_ends, lambda end: _leads_to_neighbour(end, options))
-    outgoing, primary_key = F.col("outgoing"), F.col("primary_key")
-    unlinked = F.array_except(primary_key, F.flatten(outgoing["key_columns"]))
-    junction = (F.size(primary_key) > 1) & (F.size(outgoing) > 1) & (F.size(unlinked) == 0)
+    fields = ", ".join(dict.fromkeys([*END_ORDER, *ends.columns]))
+    gathered = ends.groupBy("rel_id").agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS ends"))
+
+    def ends_where(condition: str) -> str:
+        return f"filter(coalesce(ends, array()), e -> {condition})"
+
+    related = ends_where(_leads_to_neighbour("e", options))
     return (
         shapes.join(gathered, "rel_id", "left")
-        .withColumns(
-            {
-                "outgoing": F.filter(all_ends, lambda end: ~end["incoming"]),
-                "incoming": F.filter(all_ends, lambda end: end["incoming"]),
-                "related_tables": F.array_distinct(related["other_table"]),
-            }
+        .selectExpr(
+            "* EXCEPT (ends)",
+            f"{ends_where('NOT e.incoming')} AS outgoing",
+            f"{ends_where('e.incoming')} AS incoming",
+            f"array_distinct({related}.other_table) AS related_tables",
         )
-        .withColumns(
-            {"junction": junction, "self_referencing": F.array_contains(outgoing["to_itself"], True)}
+        .selectExpr(
+            "*",
+            """size(primary_key) > 1 AND size(outgoing) > 1
+               AND size(array_except(primary_key, flatten(outgoing.key_columns))) = 0 AS junction""",
+            "array_contains(outgoing.to_itself, true) AS self_referencing",
         )
-        .drop("ends")
     )
 
 
-def junction_pairs() -> Column:
-    """For a row of `with_relations`, the many-to-many relations that the table carries.
-
-    A junction has one for each ordered pair of its own keys; other tables have none.
-    """
-    keys = F.when(F.col("junction"), F.col("outgoing")).otherwise(F.array())
-
-    def starting_at(first: Column) -> Column:
-        return F.transform(
-            F.filter(keys, lambda key: key["constraint_id"] != first["constraint_id"]),
-            lambda second: F.struct(
-                first["key_columns"].alias("local_columns"),
-                second["other_table"].alias("target_table"),
-                second["target_columns"].alias("target_columns"),
-            ),
-        )
-
-    return F.flatten(F.transform(keys, starting_at))
-
-
-def _leads_to_neighbour(end: Column | DataFrame, options: Options) -> Column:
-    return end["same_schema"] & ~end["to_itself"] & is_selected(end["other_name"], options)
+def _leads_to_neighbour(end: str, options: Options) -> str:
+    selected = is_selected(f"{end}.other_name", options)
+    return f"{end}.same_schema AND NOT {end}.to_itself AND {selected}"

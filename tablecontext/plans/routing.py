@@ -5,9 +5,9 @@ All expressions here apply to rows of `table_shapes`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tablecontext.functions.sql import is_among
 from tablecontext.functions.text import is_one_of
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import EPISODE, KNOWLEDGE, MEMORY
@@ -48,53 +48,43 @@ PERSON_TABLE_NAMES = (
 # Names of columns that only a person has.
 PERSON_COLUMN_NAMES = ("email", "email_address", "username", "full_name")
 
+# The table's columns of a date or timestamp type, in table order.
+TEMPORAL_COLUMNS = f"filter(columns, c -> {is_one_of('c.data_type', TEMPORAL_TYPE_NAMES)})"
 
-def temporal_columns() -> Column:
-    """The table's columns of a date or timestamp type, in table order."""
-    return F.filter("columns", lambda column: is_one_of(column["data_type"], TEMPORAL_TYPE_NAMES))
+HAS_PERSON_NAME = is_one_of("table_name", PERSON_TABLE_NAMES)
+# A personal column only counts if a single key column identifies the person.
+HAS_PERSON_COLUMN = f"""(size(primary_key) = 1
+    AND exists(columns, c -> {is_one_of("c.name", PERSON_COLUMN_NAMES)}))"""
 
 
-def best_time_column() -> Column:
+def best_time_column() -> str:
     """The temporal column with the most telling name, else the first; null if there is none."""
-
-    def ranked(column: Column) -> Column:
-        name = column["name"]
-        ranks = [F.when(is_one_of(name, [known]), at) for at, known in enumerate(TIME_COLUMN_NAMES)]
-        rank = F.coalesce(*ranks, F.lit(len(ranks)))
-        return F.struct(rank.alias("rank"), column["ordinal"].alias("ordinal"), name.alias("name"))
-
-    return F.array_min(F.transform(temporal_columns(), ranked))["name"]
-
-
-def has_person_name() -> Column:
-    return is_one_of(F.col("table_name"), PERSON_TABLE_NAMES)
-
-
-def has_person_column() -> Column:
-    """A personal column only counts if a single key column identifies the person."""
-    personal = F.exists("columns", lambda column: is_one_of(column["name"], PERSON_COLUMN_NAMES))
-    return personal & (F.size("primary_key") == 1)
+    ranks = " ".join(
+        f"WHEN {is_one_of('c.name', [name])} THEN {rank}"
+        for rank, name in enumerate(TIME_COLUMN_NAMES)
+    )
+    ranked = f"struct(CASE {ranks} ELSE {len(TIME_COLUMN_NAMES)} END, c.ordinal, c.name AS name)"
+    return f"array_min(transform({TEMPORAL_COLUMNS}, c -> {ranked})).name"
 
 
-def layer(options: Options = DEFAULT_OPTIONS) -> Column:
+def layer(options: Options = DEFAULT_OPTIONS) -> str:
     """The table's layer. Without a primary key no row can be addressed, so it is knowledge."""
-    routed = F.when(F.size("primary_key") == 0, KNOWLEDGE)
     if options.memory_tables or options.episode_tables:
-        name = F.col("table_name")
-        routed = routed.when(name.isin(*options.memory_tables), MEMORY)
-        routed = routed.when(name.isin(*options.episode_tables), EPISODE)
+        is_memory = is_among("table_name", options.memory_tables)
+        is_episode = is_among("table_name", options.episode_tables)
     else:
-        routed = routed.when(F.col("kind") == "view", KNOWLEDGE)
-        routed = routed.when(has_person_name() | has_person_column(), MEMORY)
-        routed = routed.when(F.size(temporal_columns()) > 0, EPISODE)
-    return routed.otherwise(KNOWLEDGE)
+        is_memory = f"kind = 'table' AND ({HAS_PERSON_NAME} OR {HAS_PERSON_COLUMN})"
+        is_episode = f"kind = 'table' AND size({TEMPORAL_COLUMNS}) > 0"
+    return f"""CASE WHEN size(primary_key) = 0 THEN '{KNOWLEDGE}'
+                    WHEN {is_memory} THEN '{MEMORY}'
+                    WHEN {is_episode} THEN '{EPISODE}'
+                    ELSE '{KNOWLEDGE}' END"""
 
 
 def with_routing(shapes: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """Add each table's `layer`, the `time_column` of episodes, and the `entity` noun."""
-    return shapes.withColumn("layer", layer(options)).withColumns(
-        {
-            "time_column": F.when(F.col("layer") == EPISODE, best_time_column()),
-            "entity": F.regexp_replace("table_name", r"s\z", ""),
-        }
+    return shapes.selectExpr("*", f"{layer(options)} AS layer").selectExpr(
+        "*",
+        f"CASE layer WHEN '{EPISODE}' THEN {best_time_column()} END AS time_column",
+        r"regexp_replace(table_name, r's\z', '') AS entity",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -88,6 +89,10 @@ class Table:
         """The same table with other rows, which may bring further carried columns."""
         return Table(self.plan, rows, [*self.carried, *carried])
 
+    @cached_property
+    def row_count(self) -> int:
+        return self.rows.count()
+
     @property
     def key_columns(self) -> list[str]:
         """The columns that label a row. The first column stands in for a missing primary key."""

@@ -14,12 +14,12 @@ from tablecontext.scratch import materialize
 
 def general_questions(questions: DataFrame) -> DataFrame:
     """The questions that name no entity's collection."""
-    return questions.where(~has_text(F.col("collection")))
+    return questions.where(f"NOT {has_text('collection')}")
 
 
 def entity_answers(memories: DataFrame, questions: DataFrame) -> DataFrame:
     """The questions that name a `collection`, with that collection's memory or else nulls."""
-    asking = questions.where(has_text(F.col("collection")))
+    asking = questions.where(has_text("collection"))
     answers = memories.join(asking.select("collection").distinct(), "collection", "left_semi")
     answers = answers.select("collection", F.col("id").alias("memory_id"), "text")
     answered = lookup_join(asking, answers, "collection", "left")
@@ -33,7 +33,7 @@ def with_snippets(hits: DataFrame, items: DataFrame) -> DataFrame:
     shown = items.join(hits.select("id").distinct(), "id").select(
         "id",
         F.coalesce("filename", "id").alias("title"),
-        snippet(F.col("text")).alias("snippet"),
+        F.expr(snippet("text")).alias("snippet"),
         is_dirty(F.col("text")).alias("dirty"),
     )
     return lookup_join(hits, shown, "id")

@@ -93,7 +93,7 @@ class _Asked:
 
     @classmethod
     def of(cls, questions: DataFrame) -> _Asked:
-        distinct = F.explode(F.array_distinct(terms(F.col("question")))).alias("term")
+        distinct = F.expr(f"explode(array_distinct({terms('question')})) AS term")
         asked = questions.select("question_id", _corpus_of(questions), distinct)
         row_bytes = F.octet_length("term") + F.octet_length(F.col("corpus").cast("string")) + 64
         size, most = (
@@ -110,8 +110,7 @@ def _corpus_of(rows: DataFrame) -> Column:
 
 
 def _term_occurrences(documents: DataFrame) -> DataFrame:
-    found = terms(F.coalesce("text", F.lit("")))
-    split = documents.select(_corpus_of(documents), "id", found.alias("terms"))
+    split = documents.select(_corpus_of(documents), "id", F.expr(terms("text")).alias("terms"))
     measured = split.withColumn("length", F.size("terms"))
     term = F.explode(F.array_append("terms", "")).alias("term")
     return measured.select("corpus", "id", "length", term)

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecontext.operators.frames import array_literal, small_frame
+from tablecontext.functions.sql import number_array
+from tablecontext.operators.frames import small_frame
 from tablecontext.retrieval.ranking import FUSION_OFFSET, HITS, best_hits, reciprocal_rank
 
 FEATURES = ("keyword_place", "vector_place", "keyword_strength", "vector_strength")
@@ -88,8 +89,11 @@ def hit_rate(hits: DataFrame, opened: DataFrame) -> DataFrame:
 
 
 def _linear_score(weights: np.ndarray) -> Column:
-    of_fold = array_literal(weights.tolist(), "array<double>")[F.col("fold")]
-    return sum(of_fold[at] * F.col("features")[at] for at in range(len(FEATURES)))
+    products = [
+        f"{number_array(per_fold, 'double')}[fold] * features[{at}]"
+        for at, per_fold in enumerate(weights.T.tolist())
+    ]
+    return F.expr(" + ".join(products))
 
 
 def _derivatives(examples: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -20,11 +20,10 @@ from tablecontext.operators.corpus import DEFINITIONS, Corpus
 from tablecontext.operators.frames import union_all
 from tablecontext.operators.payloads import document_requests, memory_requests
 from tablecontext.operators.replies import (
+    ACCEPTS_DOCUMENT,
     DOCUMENT_CALL,
-    FAILED_STATUSES,
     MEMORY_CALL,
-    accepts_document,
-    settled_statuses,
+    final_statuses,
 )
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.scratch import save_table
@@ -98,13 +97,13 @@ class _Run:
 
     def await_indexing(self, ingests: DataFrame, step: str) -> DataFrame:
         connect, policy = self.connect, self.policy
-        final = settled_statuses(policy.require_graph) + FAILED_STATUSES
+        final = final_statuses(policy.require_graph)
 
         def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             groups = (dict(zip(*batch.to_pydict().values())) for batch in batches)
             return poll_until_decided(connect(), groups, final, policy)
 
-        accepted = ingests.where(accepts_document()).select("item_id", "source_name")
+        accepted = ingests.where(ACCEPTS_DOCUMENT).select("item_id", "source_name")
         return self._logged(accepted, replies, step)
 
     def _logged(self, work: DataFrame, replies: Callable, step: str) -> DataFrame:

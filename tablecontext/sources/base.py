@@ -5,9 +5,10 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecontext.functions.json_text import minified_json
-from tablecontext.functions.values import column_named
+from tablecontext.functions.sql import identifier
 from tablecontext.plans.catalog import Catalog
 from tablecontext.plans.table import Table, TablePlan, require_columns
 
@@ -31,8 +32,8 @@ def open_table(source: Source, plan: TablePlan) -> Table:
         return Table(plan, rows)
     require_columns(rows, list(plan.columns), plan.qualified_name)
     if rows.columns != list(plan.columns):
-        rows = rows.select(*map(column_named, plan.columns))
+        rows = rows.select(*map(identifier, plan.columns))
     for name, held_as in rows.dtypes:
         if held_as == "string" and plan.columns[name].lower() in ("json", "jsonb"):
-            rows = rows.withColumn(name, minified_json(column_named(name)))
+            rows = rows.withColumn(name, F.expr(minified_json(identifier(name))))
     return Table(plan, rows)

@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablecontext.functions.values import column_named
-from tablecontext.operators.frames import array_literal, small_frame, union_all
+from tablecontext.functions.sql import identifier, literal, string_array
+from tablecontext.operators.frames import small_frame, union_all
 from tablecontext.plans.catalog import COLUMNS_SCHEMA, CONSTRAINTS_SCHEMA, RELATIONS_SCHEMA, Catalog
 from tablecontext.plans.table import ForeignKey, TablePlan, require_columns
 
@@ -89,18 +88,17 @@ def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def inventory(name: str, rows: DataFrame) -> DataFrame:
         types = [field.dataType.simpleString().lower() for field in rows.schema]
-        filled = F.array(*[F.count(column_named(column)) for column in rows.columns])
-        at = F.col("at")
+        counts = ", ".join(f"count({identifier(column)})" for column in rows.columns)
         return (
-            rows.agg(F.count("*").alias("row_count"), filled.alias("counts"))
-            .select("row_count", F.posexplode_outer("counts").alias("at", "filled"))
-            .select(
-                F.lit(name).alias("table_name"),
-                (at + 1).alias("ordinal"),
-                array_literal(rows.columns, "string")[at].alias("column_name"),
-                array_literal(types, "string")[at].alias("data_type"),
+            rows.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
+            .selectExpr("row_count", "posexplode_outer(counts) AS (at, filled)")
+            .selectExpr(
+                f"{literal(name)} AS table_name",
+                "at + 1 AS ordinal",
+                f"{string_array(rows.columns)}[at] AS column_name",
+                f"{string_array(types)}[at] AS data_type",
                 "row_count",
-                (F.col("row_count") - F.col("filled")).alias("null_count"),
+                "row_count - filled AS null_count",
             )
         )
 

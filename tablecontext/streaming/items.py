@@ -12,7 +12,7 @@ from tablecontext.operators.corpus import edges_of
 from tablecontext.operators.documents import START, Progress, table_documents
 from tablecontext.operators.frames import latest_per_key
 from tablecontext.operators.memories import table_memories
-from tablecontext.operators.render import key_of
+from tablecontext.operators.printing import key_of
 from tablecontext.operators.revisions import REVISION_COLUMNS, REVISION_ORDER, lacks_key
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.pipelines.storing import quarantine
@@ -75,7 +75,7 @@ def start_memory_stream(
     source, keyless = plan.qualified_name, lacks_key(plan.primary_key)
     # A revision without a key is a group of its own, so it passes through the aggregation.
     group = {
-        "_key": key_of(revisions, plan.primary_key, options),
+        "_key": F.expr(key_of(revisions, plan.primary_key, options)),
         "_stray": F.when(keyless, F.col("revision_id")),
     }
     relevant = revisions.where(keyless | ~F.col("deleted")).withColumns(group)
@@ -86,7 +86,7 @@ def start_memory_stream(
             changed = materialize(changed)
             strays = changed.where(keyless)
             if not strays.isEmpty():
-                quarantine(change, source, strays, "revision without key", F.col("revision_id"))
+                quarantine(change, source, strays, "revision without key", "revision_id")
             table = Table(plan, changed.where(~keyless), carried=REVISION_COLUMNS)
             memories = table_memories(table, options).drop("changed_at", "deleted")
             change.upsert(MEMORIES, source, memories, merge_every=STREAM_MERGES)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecontext.functions.times import utc_hour
@@ -55,7 +54,7 @@ def start_ingest_count_stream(
     replies: DataFrame, store: ContextStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `HOURLY_INGESTS` current, counting each reply once in the hour it was logged."""
-    hourly = replies.withColumn("hour_start", utc_hour(F.col("logged_at")))
+    hourly = replies.selectExpr("*", f"{utc_hour('logged_at')} AS hour_start")
 
     def store_delivery(changed: DataFrame, delivery_no: int) -> None:
         with store.change() as change:
