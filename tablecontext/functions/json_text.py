@@ -6,9 +6,9 @@ import json
 
 from pyspark.sql import types as T
 
-from tablecontext.functions.numbers import FLOATING_TYPES, is_finite, number_text
-from tablecontext.functions.sql import identifier, literal
-from tablecontext.functions.times import TEMPORAL_TYPES, iso_time
+from tablecontext.functions.numbers import FLOATING_TYPES, is_finite, number_steps
+from tablecontext.functions.sql import identifier, literal, nested
+from tablecontext.functions.times import TEMPORAL_TYPES, iso_steps
 
 INTERVAL_TYPES = (T.DayTimeIntervalType, T.YearMonthIntervalType)
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
@@ -51,13 +51,13 @@ def json_text(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.VariantType):
         return to_json(value)
     if isinstance(data_type, FLOATING_TYPES):
-        return f"CASE WHEN {is_finite(value)} THEN {number_text(value, data_type)} END"
+        return f"CASE WHEN {is_finite(value)} THEN {nested(value, number_steps(data_type))} END"
     if isinstance(data_type, T.NumericType):
-        return number_text(value, data_type)
+        return nested(value, number_steps(data_type))
     if isinstance(data_type, T.BooleanType):
         return f"CAST({value} AS string)"
     if isinstance(data_type, TEMPORAL_TYPES):
-        return f"""concat('"', {iso_time(value, data_type)}, '"')"""
+        return f"""concat('"', {nested(value, iso_steps(data_type))}, '"')"""
     if isinstance(data_type, INTERVAL_TYPES):
         return _interval_json(value, data_type)
     if isinstance(data_type, (T.BinaryType, T.NullType)):

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 
 def record_key(values: Iterable[str]) -> str:
     """Printed key values joined by hyphens, with the word `null` for a value without text."""
-    return "(" + " || '-' || ".join(f"coalesce({value}, 'null')" for value in values) + ")"
+    parts = [f"coalesce({value}, 'null')" for value in values]
+    return parts[0] if len(parts) == 1 else "concat(" + ", '-', ".join(parts) + ")"
 
 
 def definition_id(qualified_name: str) -> str:

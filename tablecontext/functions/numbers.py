@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from tablecontext.functions.sql import Step, as_string
+
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
 
 
-def number_text(value: str, data_type: T.NumericType) -> str:
-    """Integers print as digits, decimals keep their scale, floats use the fewest digits."""
+def number_steps(data_type: T.NumericType) -> list[Step]:
+    """Integers print as digits, decimals keep their scale, floats use the fewest digits.
+
+    Floats follow ECMAScript, which uses an exponent only below 1e-6 and from 1e21 on.
+    """
     if isinstance(data_type, T.DoubleType):
-        return _double_text(value)
+        return [_double_text, _without_small_exponent]
     if isinstance(data_type, T.FloatType):
         # Widening directly would turn 0.1 into 0.10000000149011612.
-        return _double_text(f"CAST(CAST({value} AS string) AS double)")
+        return ["CAST(CAST({} AS string) AS double)".format, *number_steps(T.DoubleType())]
     if isinstance(data_type, T.DecimalType) and data_type.scale > 6:
         # Without ANSI mode a cast prints small values of such a type with an exponent.
-        return f"format_number({value}, '0.{'0' * data_type.scale}')"
-    return f"CAST({value} AS string)"
+        return [lambda value: f"format_number({value}, '0.{'0' * data_type.scale}')"]
+    return [as_string]
 
 
 def is_finite(value: str) -> str:
@@ -26,15 +31,19 @@ def is_finite(value: str) -> str:
 
 
 def _double_text(value: str) -> str:
-    """ECMAScript's notation, which has an exponent only below 1e-6 and from 1e21 on."""
-    size, scientific = f"abs({value})", _shortest_scientific(value)
-    positional = f"""IF({size} < 1e15, format_string('%.22f', {value}),
-                        CAST(CAST({scientific} AS decimal(23, 2)) AS string))"""
+    size = f"abs({value})"
     return rf"""CASE
         WHEN {size} < 1e15 AND {value} = rint({value}) THEN CAST(CAST({value} AS bigint) AS string)
         WHEN {size} >= 1e-3 AND {size} < 1e7 OR NOT {is_finite(value)} THEN CAST({value} AS string)
-        WHEN {size} >= 1e-6 AND {size} < 1e21 THEN regexp_replace({positional}, r'\.?0*\z', '')
-        WHEN {value} IS NOT NULL THEN regexp_replace({scientific}, r'\.?0*e(.)0?', 'e$1') END"""
+        WHEN {size} >= 1e-6 AND {size} < 1e15
+            THEN trim(TRAILING '0' FROM format_string('%.22f', {value}))
+        WHEN {value} IS NOT NULL
+            THEN regexp_replace({_shortest_scientific(value)}, r'\.?0*e(.)0?', 'e$1') END"""
+
+
+def _without_small_exponent(text: str) -> str:
+    below_1e21 = rf"contains({text}, 'e+') AND {text} RLIKE r'\+(1\d|20)\z'"
+    return f"IF({below_1e21}, CAST(CAST({text} AS decimal(21, 0)) AS string), {text})"
 
 
 def _shortest_scientific(value: str) -> str:

@@ -1,10 +1,14 @@
-"""Quoting, so that no name or value from a catalog can change the meaning of an expression."""
+"""Building SQL so that no name or value from a catalog can change what an expression means."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+
+# One step of a computation: from the SQL of its operand to the SQL of its result.
+Step = Callable[[str], str]
 
 
 def identifier(name: str) -> str:
@@ -33,3 +37,12 @@ def is_among(value: str, texts: Iterable[str]) -> str:
     """Whether the value is exactly one of the texts; false if there are none."""
     listed = ", ".join(map(literal, texts))
     return f"({value} IN ({listed}))" if listed else "false"
+
+
+def nested(value: str, steps: Iterable[Step]) -> str:
+    """All steps as one expression. It repeats their operands, so keep it to simple values."""
+    return reduce(lambda operand, step: step(operand), steps, value)
+
+
+def as_string(value: str) -> str:
+    return f"CAST({value} AS string)"

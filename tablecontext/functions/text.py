@@ -44,11 +44,6 @@ def snippet(text: str) -> str:
     return f"substr({collapse_spaces(text)}, 1, {SNIPPET_CHARS})"
 
 
-def terms(text: str) -> str:
-    """The lower-cased runs of Unicode letters and numbers in a text, with repeats."""
-    return rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{N}}]+', 0)"
-
-
 def is_one_of(name: str, words: Iterable[str]) -> str:
     """Whether the whole name is one of the ASCII `words`, ignoring case."""
     pattern = rf"(?i)\A(?:{'|'.join(map(re.escape, words))})\z"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from tablecontext.functions.sql import Step, as_string
+
 TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
-_MILLIS_PER_DAY = 86_400_000
+_MICROS_PER_DAY = 86_400_000_000
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?"
 _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _TYPED_TIME = rf"\A(\d{{4}}-\d\d-\d\d)(?:[T ]({_CLOCK})({_ZONE})?)?\z"
@@ -23,34 +25,42 @@ def parse_time(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_TYPED_TIME}' THEN try_cast({spelled} AS timestamp_ltz) END"
 
 
-def iso_time(value: str, data_type: T.DataType) -> str:
+def iso_steps(data_type: T.DataType) -> list[Step]:
     """Print an instant like `2025-03-04T09:15:07.179Z`, cutting the fraction to milliseconds.
 
     Dates print as their midnight and zoneless timestamps count as UTC. `date_format` would pass
     through the session's zone and shift its daylight-saving gaps, so the clock is computed.
     """
     if isinstance(data_type, T.DateType):
-        return f"(CAST({value} AS string) || 'T00:00:00.000Z')"
+        return ["(CAST({} AS string) || 'T00:00:00.000Z')".format]
     if isinstance(data_type, T.TimestampNTZType):
-        day = f"CAST({value} AS date)"
-        millis = f"CAST(({value} - CAST({day} AS timestamp_ntz)) * 1000 AS bigint)"
+        micros = "(({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND)"
     else:
-        day = f"date_from_unix_date(CAST(floor(unix_millis({value}) / {_MILLIS_PER_DAY}) AS int))"
-        millis = f"pmod(unix_millis({value}), {_MILLIS_PER_DAY})"
-    return f"""concat(
-        CAST({day} AS string),
-        'T', lpad(CAST({millis} div 3600000 AS string), 2, '0'),
-        ':', lpad(CAST({millis} div 60000 % 60 AS string), 2, '0'),
-        ':', lpad(CAST({millis} div 1000 % 60 AS string), 2, '0'),
-        '.', lpad(CAST({millis} % 1000 AS string), 3, '0'),
-        'Z')"""
+        micros = "unix_micros({})"
+    return [micros.format, _day_and_digits, _punctuated]
 
 
 def readable_time(iso: str) -> str:
-    """Turn the result of `iso_time` into the form used in sentences: `2025-03-04 09:15:07Z`."""
+    """Turn the result of `iso_steps` into the form used in sentences: `2025-03-04 09:15:07Z`."""
     return f"(replace(substring_index({iso}, '.', 1), 'T', ' ') || 'Z')"
 
 
 def utc_hour(instant: str) -> str:
     """The start of the UTC hour that holds an instant."""
     return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), 3600))"
+
+
+def _day_and_digits(micros: str) -> str:
+    """The day followed by the clock as the number 1HHmmssSSS, whose leading 1 keeps the zeros."""
+    of_day = f"pmod({micros}, {_MICROS_PER_DAY})"
+    day = f"date_from_unix_date(CAST(({micros} - {of_day}) div {_MICROS_PER_DAY} AS int))"
+    clock = f"""(100 + {of_day} div 3600000000) * 10000000
+                + {of_day} div 60000000 % 60 * 100000
+                + {of_day} div 1000 % 60000"""
+    return f"({as_string(day)} || {as_string(clock)})"
+
+
+def _punctuated(text: str) -> str:
+    return f"""concat(substr({text}, 1, octet_length({text}) - 10),
+                      'T', substr({text}, -9, 2), ':', substr({text}, -7, 2),
+                      ':', substr({text}, -5, 2), '.', substr({text}, -3), 'Z')"""

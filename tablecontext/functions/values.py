@@ -6,20 +6,17 @@ in successive projections, as `operators.printing` does, computes every step onl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import types as T
 
 from tablecontext.functions.json_text import INTERVAL_TYPES, NESTED_TYPES, json_text, lower_escapes
-from tablecontext.functions.numbers import number_text
-from tablecontext.functions.sql import literal
+from tablecontext.functions.numbers import number_steps
+from tablecontext.functions.sql import Step, as_string, literal
 from tablecontext.functions.text import cap_length, normalise_spaces
-from tablecontext.functions.times import TEMPORAL_TYPES, iso_time, parse_time
+from tablecontext.functions.times import TEMPORAL_TYPES, iso_steps, parse_time
 from tablecontext.options import MAX_VALUE_CHARS
 
-Step = Callable[[str], str]
-
 _SHORT_TYPES = (T.NumericType, T.BooleanType, T.BinaryType, *TEMPORAL_TYPES)
 # The longest text of a short type: a decimal of 38 digits with sign, leading zero and point.
 _LONGEST_SHORT_TEXT = 41
@@ -30,14 +27,14 @@ def uncut_steps(data_type: T.DataType) -> list[Step]:
     if isinstance(data_type, T.BinaryType):
         return [lambda value: literal(None)]
     if isinstance(data_type, T.NumericType):
-        return [partial(number_text, data_type=data_type)]
+        return number_steps(data_type)
     if isinstance(data_type, T.BooleanType):
-        return [_as_string]
+        return [as_string]
     if isinstance(data_type, TEMPORAL_TYPES):
-        return [partial(iso_time, data_type=data_type)]
+        return iso_steps(data_type)
     if isinstance(data_type, NESTED_TYPES + INTERVAL_TYPES):
         return [partial(json_text, data_type=data_type), lower_escapes, normalise_spaces]
-    return [lambda value: normalise_spaces(_as_string(value))]
+    return [lambda value: normalise_spaces(as_string(value))]
 
 
 def value_steps(data_type: T.DataType, max_chars: int = MAX_VALUE_CHARS) -> list[Step]:
@@ -51,18 +48,9 @@ def time_steps(data_type: T.DataType) -> list[Step]:
     """From a date, a timestamp or a typed time to its ISO text; null for what is no time."""
     if isinstance(data_type, TEMPORAL_TYPES):
         return uncut_steps(data_type)
-    return [*uncut_steps(data_type), parse_time, *uncut_steps(T.TimestampType())]
+    return [*uncut_steps(data_type), parse_time, *iso_steps(T.TimestampType())]
 
 
 def always_fits(data_type: T.DataType, max_chars: int) -> bool:
     """Whether no value of the type is ever cut."""
     return isinstance(data_type, _SHORT_TYPES) and max_chars >= _LONGEST_SHORT_TEXT
-
-
-def in_one_expression(value: str, steps: Sequence[Step]) -> str:
-    """All steps nested into one expression. This suits simple values, such as keys."""
-    return reduce(lambda operand, step: step(operand), steps, value)
-
-
-def _as_string(value: str) -> str:
-    return f"CAST({value} AS string)"

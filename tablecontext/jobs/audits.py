@@ -23,6 +23,11 @@ CANDIDATE_KEYS = {
 }
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of rows in every table and view, in migration order."""
+    return shop_migration(spark, data_dir).row_counts()
+
+
 def validate_declared_keys(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

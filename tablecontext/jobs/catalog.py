@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecontext.functions.sql import is_among
 from tablecontext.jobs.outputs import save_output
 from tablecontext.jobs.shop import shop_source, shop_tables
 from tablecontext.operators.ordering import number_within_groups
@@ -13,6 +14,9 @@ from tablecontext.plans import catalog, relations, routing
 from tablecontext.sources.declared import column_inventory
 
 WITHOUT_WORKING_TABLES = Options(skip_tables=["scratch", "import_rows", "users"])
+BILLING_WITHOUT_PAYMENTS = Options(
+    tables=["invoices", "invoice_lines", "payments", "refunds"], skip_tables=["payments"]
+)
 HAND_ROUTED = Options(
     memory_tables=["users", "staff", "payments"],
     episode_tables=["payments", "visits", "regions", "audit_trail"],
@@ -85,6 +89,16 @@ def catalog_from_files(spark: SparkSession, data_dir: str, output: str | None =
     return save_output(column_inventory(tables), output, "file_catalog")
 
 
+def select_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each table whether an allow list and a skip list let it through, and if not why."""
+    options = BILLING_WITHOUT_PAYMENTS
+    verdict = f"""CASE WHEN {catalog.is_selected("table_name", options)} THEN 'selected'
+                       WHEN {is_among("table_name", options.skip_tables)} THEN 'skipped'
+                       ELSE 'not allowed' END AS verdict"""
+    tables = catalog.listed_tables(shop_source(spark, data_dir).catalog())
+    return tables.selectExpr("rel_id", "qualified_name", verdict)
+
+
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selected table's columns, keys and view text in one row."""
     selected = catalog.is_selected("table_name", WITHOUT_WORKING_TABLES)

@@ -9,6 +9,7 @@ from tablecontext.jobs.catalog import listed, warehouse_shapes
 from tablecontext.jobs.outputs import output_store
 from tablecontext.operators import definitions
 from tablecontext.operators.corpus import DEFINITIONS
+from tablecontext.operators.payloads import document_envelope
 from tablecontext.pipelines.storing import store_definitions
 from tablecontext.plans.catalog import with_table_order
 from tablecontext.plans.describe import describe_tables
@@ -39,24 +40,28 @@ def definition_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def definition_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a definition with structural metadata and relations for every table."""
-    shapes = with_table_order(warehouse_shapes(spark, data_dir))
-    described = describe_tables(shapes).withColumn("row_count", F.col("row_estimate"))
     store = output_store(spark, output)
-    store_definitions(store, definitions.table_definitions(described))
-    tables = shapes.selectExpr("rel_id", "schema_name AS pg_schema", "table_name AS pg_table")
-    return (
-        store.read(DOCUMENTS, DEFINITIONS)
-        .join(tables, ["pg_schema", "pg_table"])
-        .select(
-            "rel_id",
-            "id",
-            "filename",
-            "text",
-            "definition.rows_stored_as",
-            "definition.row_count",
-            F.array_join("definition.primary_key", ",").alias("primary_key"),
-            "definition.junction",
-            "definition.self_referencing",
-            listed("relations"),
-        )
+    store_definitions(store, _all_definitions(spark, data_dir))
+    return store.read(DOCUMENTS, DEFINITIONS).select(
+        "rel_id",
+        "id",
+        "filename",
+        "text",
+        "definition.rows_stored_as",
+        "definition.row_count",
+        F.array_join("definition.primary_key", ",").alias("primary_key"),
+        "definition.junction",
+        "definition.self_referencing",
+        listed("relations"),
     )
+
+
+def definition_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata sent with each definition: keys, columns, flags and related definitions."""
+    envelope = f"{document_envelope(declared=False)} AS envelope"
+    return _all_definitions(spark, data_dir).selectExpr("rel_id", "id", envelope)
+
+
+def _all_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    described = describe_tables(with_table_order(warehouse_shapes(spark, data_dir)))
+    return definitions.table_definitions(described.selectExpr("*", "row_estimate AS row_count"))

@@ -7,6 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecontext.concurrency import for_each
 from tablecontext.jobs import shop
 from tablecontext.jobs.outputs import output_path, output_store, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_source, shop_table
@@ -29,6 +30,13 @@ PARTIAL_AND_HAND_ROUTED = Options(
     memory_tables=["products"],
     episode_tables=["categories", "customers", "products"],
 )
+DECLARED_LINKS = {
+    "region": [],
+    "nation": [ForeignKey(["n_regionkey"], "region")],
+    "customer": [ForeignKey(["c_nationkey"], "nation")],
+    "orders": [ForeignKey(["o_custkey"], "customer")],
+    "documents": [],
+}
 LINE_ITEMS = TablePlan(
     "lineitem",
     foreign_keys=[
@@ -56,18 +64,11 @@ def migrate_with_options(spark: SparkSession, data_dir: str, output: str | None
 def migrate_declared_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Migrate plain Parquet tables that have no catalog, from keys declared here."""
-    rows = shop_source(spark, data_dir).table
+    """Migrate plain Parquet tables that have no catalog, each keyed by its first column."""
+    files = for_each(spark, shop_source(spark, data_dir).table, DECLARED_LINKS)
     tables = {
-        "region": Declared(rows("region"), ["r_regionkey"]),
-        "nation": Declared(
-            rows("nation"), ["n_nationkey"], [ForeignKey(["n_regionkey"], "region")]
-        ),
-        "customer": Declared(
-            rows("customer"), ["c_custkey"], [ForeignKey(["c_nationkey"], "nation")]
-        ),
-        "orders": Declared(rows("orders"), ["o_orderkey"], [ForeignKey(["o_custkey"], "customer")]),
-        "documents": Declared(rows("documents"), ["doc_id"]),
+        name: Declared(rows, primary_key=rows.columns[:1], foreign_keys=links)
+        for (name, links), rows in zip(DECLARED_LINKS.items(), files, strict=True)
     }
     target = output_path(spark, output, "store")
     items = migrate(DeclaredSource(spark, tables), "public", target, PLAIN_FILES).corpus().items()

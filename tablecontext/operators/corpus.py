@@ -36,6 +36,8 @@ DOCUMENT_COLUMNS = {
     "row_count": "bigint",
     "event_start": "string",
     "event_end": "string",
+    "line_times": "array<string>",
+    "rel_id": "bigint",
     "definition": (
         "struct<primary_key:array<string>,composite_key:boolean,unique_keys:array<string>,"
         "column_names:array<string>,junction:boolean,self_referencing:boolean,"

@@ -111,6 +111,7 @@ def table_definitions(described: DataFrame, options: Options = DEFAULT_OPTIONS)
         relations=f"transform(related_tables, name -> {definition_id('name')})",
         doc_index="table_order - 1L",
         place_in_batch="table_order - 1",
+        rel_id="rel_id",
         definition=_STRUCTURE,
     )
 

@@ -19,6 +19,7 @@ _CONTENTS = (
     r"array_join(lines.line, '\n') AS body",
     "array_min(lines.event_time) AS event_start",
     "array_max(lines.event_time) AS event_end",
+    "IF(array_max(lines.event_time) IS NULL, NULL, lines.event_time) AS line_times",
 )
 
 
@@ -70,13 +71,14 @@ def first_document(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFram
 
 
 def document_lines(documents: DataFrame, *keep: str) -> DataFrame:
-    """Unpack record documents: the columns `keep`, then `line_no` from 1, `row_no` and `line`."""
+    """Unpack record documents: the columns `keep`, `line_no`, `row_no`, `event_time` and `line`."""
     # No line holds a newline and the text ends in one, so the lines are counted from the end.
     lines = r"slice(split(text, '\n'), -CAST(row_count AS int) - 1, CAST(row_count AS int))"
+    details = ["_at + 1 AS line_no", "row_from + _at AS row_no", "line_times[_at] AS event_time"]
     return (
         documents.where(f"source_layer != '{DEFINITION_LAYER}'")
-        .selectExpr(*keep, "row_from AS _first", f"posexplode({lines}) AS (_at, line)")
-        .selectExpr(*keep, "_at + 1 AS line_no", "_first + _at AS row_no", "line")
+        .selectExpr("*", f"posexplode({lines}) AS (_at, line)")
+        .selectExpr(*keep, *details, "line")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +35,14 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by a key for work that is far larger than their bytes suggest.
+
+    Naming the number of partitions keeps adaptive execution from merging them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:
@@ -54,6 +62,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: Sequence[str])
     return rows.groupBy(*key).agg(latest.alias("_latest")).select(*key, "_latest.*")[rows.columns]
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """`distinct`, with copies merged before the shuffle. On a stream Spark would not do that."""
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(merge_copies, rows.schema) if rows.isStreaming else rows).distinct()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows of metadata, held in the query plan itself."""
     fields = to_arrow_schema(T.DataType.fromDDL(schema))

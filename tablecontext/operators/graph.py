@@ -6,10 +6,11 @@ short and a lost executor costs one pass at most.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.operators.frames import lookup_join, union_all
+from tablecontext.operators.frames import lookup_join, spread_by, union_all
+from tablecontext.operators.local_graph import lowest_connected
 from tablecontext.scratch import materialize
 
 _JUMPS_PER_PASS = 3
@@ -60,13 +61,14 @@ def paths_to_root(nodes: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each node, identified by `id`, a `component` shared by all that edges connect.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour of lowest hash, which shrinks any graph by a constant factor per pass.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): merging each node into
+    its neighbour of lowest hash shrinks any graph by a constant factor per pass. Tasks look as
+    far as their own edges reach, not just one step, which saves most of the passes.
     """
     merges = []
     edges = materialize(_simple_edges(edges))
     while not edges.isEmpty():
-        merge = _lowest_neighbours(edges, seed=len(merges))
+        merge = materialize(_merges(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("src", "dst"):
             edges = _relabel(edges, end, merge)
@@ -77,7 +79,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Composing from the last and smallest merge backwards keeps the total work linear.
     final = merges.pop()
     while merges:
-        final = _relabel(merges.pop(), "into", final)
+        final = _relabel(merges.pop(), "lowest", final)
     return _relabel(labelled, "component", final)
 
 
@@ -135,10 +137,7 @@ def _fan_out(paths: DataFrame, onward: DataFrame, edges_per_salt: int = 256) ->
     )
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     salted_paths = lookup_join(paths, salts, "dst").withColumn("salt", every_salt)
-    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return salted_paths.repartition(tasks, "dst", "salt").join(
-        salted_edges.hint("shuffle_hash"), ["dst", "salt"]
-    )
+    return spread_by(salted_paths, "dst", "salt").join(salted_edges.hint("merge"), ["dst", "salt"])
 
 
 def _jump(walks: DataFrame, ancestors: DataFrame) -> DataFrame:
@@ -160,19 +159,17 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node` with an edge, the one of lowest hash among it and its neighbours."""
-
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-
-    lower_end = F.least(ranked("src"), ranked("dst")).alias("lower_end")
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower_end)
-    return ends.groupBy("node").agg(F.min("lower_end")["id"].alias("into"))
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node` with an edge, the node of lowest hash that any task can connect it to."""
+    draws = [f"xxhash64({seed}, {end}) AS {end}_draw" for end in ("src", "dst")]
+    drawn = edges.selectExpr("src", "dst", *draws)
+    schema = drawn.selectExpr("src AS node", "src_draw AS draw", "dst AS lowest").schema
+    lowest = _least(drawn.mapInArrow(lowest_connected, schema), ["node"], ["draw", "lowest"])
+    return lowest.select("node", "lowest")
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    merged = lookup_join(rows, merge.select("node", "into").toDF(column, "_into"), column, "left")
+    merged = lookup_join(rows, merge.toDF(column, "_into"), column, "left")
     return merged.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
 
 

@@ -77,6 +77,9 @@ def pack(
             `event_time` and the columns of `keep`.
     """
     keep = keep or {}
+    if not table.key_columns:
+        # A table may have no columns at all, and then its rows say nothing.
+        table = table.with_rows(table.rows.limit(0))
     single_run = table.row_count <= SINGLE_RUN_ROWS
     lines = (_lines_in_one_run if single_run else _lines_in_runs)(table, options, keep)
     member = ", ".join([ORDINAL, "line", "event_time", *keep])
@@ -129,7 +132,8 @@ def _count_up(rows: DataFrame) -> DataFrame:
 
 def _lines_in_one_run(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
     order = {f"_order_{at}": identifier(name) for at, name in enumerate(table.order_columns)}
-    lines = render(table.with_rows(table.rows.repartition(1)), options, {**keep, **order, "_run": "0"})
+    together = table.with_rows(table.rows.repartition(1))
+    lines = render(together, options, {**keep, **order, "_run": "0"})
     return _count_up(lines.sortWithinPartitions(*ascending([*order, "line"])))
 
 
@@ -156,10 +160,8 @@ def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, str
     shuffle. If one value is frequent, the text and a counter join the range key, which lets
     even identical rows be divided among tasks.
     """
-    lead = identifier(table.key_columns[0])
-    keep = {**keep, "_lead": lead}
-    ties = table.rows.groupBy(F.expr(f"{lead} AS _lead")).count()
-    if ties.where(f"count > {MAX_TIES_PER_TASK}").isEmpty():
+    keep = {**keep, "_lead": identifier(table.key_columns[0])}
+    if table.most_rows_per_key <= MAX_TIES_PER_TASK:
         ranged = table.with_rows(table.rows.repartitionByRange(*ascending(table.key_columns)))
         lines = render(ranged, options, keep).sortWithinPartitions(*ascending(["_lead", "line"]))
     else:

@@ -14,7 +14,11 @@ _RECORD_FIELDS = (
     "source_layer, doc_index AS batch_index, row_from, row_to, row_count, related_tables, "
     "event_start, event_end"
 )
-_DEFINITION_FIELDS = "source_layer, definition.*, related_tables"
+_DEFINITION_FIELDS = (
+    "source_layer, definition.primary_key, definition.composite_key, definition.unique_keys, "
+    "definition.column_names, related_tables, definition.junction, definition.self_referencing, "
+    "definition.row_count, definition.rows_stored_as"
+)
 _MEMORY_FIELDS = "source_layer, entity, related_tables"
 
 

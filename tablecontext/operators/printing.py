@@ -7,13 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tablecontext.functions.naming import record_key
-from tablecontext.functions.sql import identifier
-from tablecontext.functions.values import Step, in_one_expression, value_steps
+from tablecontext.functions.sql import Step, identifier, nested
+from tablecontext.functions.values import value_steps
 from tablecontext.options import DEFAULT_OPTIONS, Options
 
 # An expression over a row, and the steps that turn it into a result column.
 Recipe = tuple[str, Sequence[Step]]
 
+_SHORT_EXPRESSION = 100
+
 
 def printed(rows: DataFrame, name: str, options: Options = DEFAULT_OPTIONS) -> Recipe:
     """The recipe for the text of one column."""
@@ -26,10 +28,12 @@ def select_stepwise(
     """The columns `keep` and one column per recipe, taking each step in a projection of its own."""
     operands = {name: operand for name, (operand, _) in recipes.items()}
     for place in range(max(len(steps) for _, steps in recipes.values()) or 1):
-        results = [
-            f"{in_one_expression(operands[name], steps[place : place + 1])} AS {identifier(name)}"
-            for name, (_, steps) in recipes.items()
-        ]
+        results = []
+        for name, (_, steps) in recipes.items():
+            value = operands[name]
+            if place < len(steps):
+                value = _compiled_apart(steps[place](value))
+            results.append(f"{value} AS {identifier(name)}")
         rows = rows.selectExpr(*map(identifier, keep), *results)
         operands = {name: identifier(name) for name in recipes}
     return rows
@@ -37,4 +41,15 @@ def select_stepwise(
 
 def key_of(rows: DataFrame, names: Sequence[str], options: Options = DEFAULT_OPTIONS) -> str:
     """The expression for the record key that the named columns would give each row."""
-    return record_key(in_one_expression(*printed(rows, name, options)) for name in names)
+    return record_key(nested(*printed(rows, name, options)) for name in names)
+
+
+def _compiled_apart(expression: str) -> str:
+    """The same value, in a form for which Spark generates a Java method of its own.
+
+    Spark does that for expressions that occur twice. Otherwise it inlines all columns into one
+    method, which soon passes the 8,000 bytes beyond which the JVM only interprets it.
+    """
+    if len(expression) < _SHORT_EXPRESSION:
+        return expression
+    return f"least({expression}, {expression})"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecontext.functions.sql import is_among
 from tablecontext.functions.text import has_text
-from tablecontext.operators.frames import lookup_join
+from tablecontext.operators.frames import lookup_join, without_copies
 
 DOCUMENT_CALL = "document"
 MEMORY_CALL = "memory"
@@ -55,7 +55,7 @@ def tally_ingests(replies: DataFrame, by: Sequence[str]) -> DataFrame:
         f"{_HAS_RELATION_ERROR} AS relation_error",
     )
     return (
-        facts.distinct()
+        without_copies(facts)
         .groupBy(*by)
         .agg(
             F.count("*").alias("replies"),

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.functions.sql import identifier
-from tablecontext.operators.documents import document_lines
 from tablecontext.operators.frames import top_per_group
 from tablecontext.operators.memories import table_memories
 from tablecontext.operators.render import render
@@ -61,21 +60,19 @@ def documents_by_day(documents: DataFrame) -> DataFrame:
 
     `events` counts its lines of that day, and `first_line` is the place of the first of them.
     """
-    timed = documents.where(F.col("event_start").isNotNull())
-    span = F.sequence(_day_of(F.col("event_start"), "T"), _day_of(F.col("event_end"), "T"))
-    days = timed.select(F.explode(span).alias("event_day"), "id")
-    dated = F.regexp_extract("line", r"\AOn (\S+ \S+)Z, ", 1)
-    counts = (
-        document_lines(timed, "id")
-        .groupBy(_day_of(dated, " ").alias("event_day"), "id")
-        .agg(F.count("*").cast("int").alias("events"), F.min("line_no").alias("first_line"))
+    day = "CAST(substring_index({}, 'T', 1) AS date)".format
+    timed = documents.where("event_start IS NOT NULL").selectExpr(
+        "id",
+        f"transform(line_times, moment -> {day('moment')}) AS line_days",
+        f"sequence({day('event_start')}, {day('event_end')}) AS span",
+    )
+    return timed.selectExpr("*", "explode_outer(span) AS event_day").selectExpr(
+        "event_day",
+        "id",
+        "size(line_days) - size(array_remove(line_days, event_day)) AS events",
+        "CAST(nullif(array_position(line_days, event_day), 0) AS int) AS first_line",
     )
-    return days.join(counts, ["event_day", "id"], "left").fillna({"events": 0})
 
 
 def _owner_columns(names: Sequence[str]) -> dict[str, str]:
     return {f"_owner_{at}": identifier(name) for at, name in enumerate(names)}
-
-
-def _day_of(time: Column, separator: str) -> Column:
-    return F.substring_index(time, separator, 1).try_cast("date")

@@ -92,7 +92,7 @@ class Migration:
         """All definitions and record documents, without storing them."""
         packed = [table for table in self.tables if not yields_memories(table.plan, self.options)]
         packing = partial(table_documents, options=self.options)
-        return union_all([self.definitions(), *for_each(self.spark, packing, packed)])
+        return union_all([*for_each(self.spark, packing, packed), self.definitions()])
 
     def memories(self) -> DataFrame:
         """All memories, without storing them."""
@@ -123,36 +123,45 @@ class Migration:
             prune: Drop stored items of the selected tables that their rows no longer yield.
             resume: If the previous run of this schema stopped midway, skip what it finished.
         """
-        state = self._begin(store, resume)
-        run_id = state["run_id"]
-        if not state["defined"]:
-            store_definitions(store, self.definitions(), run_id)
-        self._record(store, {**state, "defined": True})
+        progress = self._begin(store, resume)
+        if not progress.defined:
+            store_definitions(store, self.definitions(), progress.run_id)
+        progress.defined = True
+        self._record(store, progress)
 
         def store_one(table: Table) -> None:
-            store_table(store, table, self.options, run_id, prune)
-            log.info("stored %s as %s", table.plan.qualified_name, table.plan.layer)
-
-        unfinished = [
-            table
-            for table in self.tables
-            if (last_run_of(store, table.plan.qualified_name) or 0) < state["first_run_id"]
-        ]
-        for_each(self.spark, store_one, unfinished, tables_at_once)
-        self._record(store, {**state, "defined": True, "complete": True})
-        return run_id
-
-    def _begin(self, store: ContextStore, resume: bool) -> dict:
-        settings = json.dumps(dataclasses.asdict(self.options))
-        previous = store.mark(f"migration {self.schema}") or {"run_id": 0, "complete": True}
-        run_id = previous["run_id"] + 1
-        if not resume or previous["complete"]:
-            fresh = {"first_run_id": run_id, "options": settings, "defined": False}
-            return {**fresh, "run_id": run_id, "complete": False}
-        if previous["options"] != settings:
+            name = table.plan.qualified_name
+            if last_run_of(store, name) not in range(progress.first_run_id, progress.run_id):
+                store_table(store, table, self.options, progress.run_id, prune)
+                log.info("stored %s as %s", name, table.plan.layer)
+
+        for_each(self.spark, store_one, self.tables, tables_at_once)
+        progress.complete = True
+        self._record(store, progress)
+        return progress.run_id
+
+    def _begin(self, store: ContextStore, resume: bool) -> _Progress:
+        options = json.dumps(dataclasses.asdict(self.options))
+        recorded = store.mark(f"migration {self.schema}")
+        previous = _Progress(**recorded) if recorded else _Progress(0, 0, options, complete=True)
+        run_id = previous.run_id + 1
+        if previous.complete or not resume:
+            return _Progress(run_id, run_id, options)
+        if previous.options != options:
             raise ValueError("cannot resume with other options than those of the stopped run")
-        return {**previous, "run_id": run_id}
+        return dataclasses.replace(previous, run_id=run_id)
 
-    def _record(self, store: ContextStore, state: dict) -> None:
+    def _record(self, store: ContextStore, progress: _Progress) -> None:
         with store.change() as change:
-            change.mark(f"migration {self.schema}", state)
+            change.mark(f"migration {self.schema}", dataclasses.asdict(progress))
+
+
+@dataclasses.dataclass
+class _Progress:
+    """How far the runs from `first_run_id` to `run_id` have brought one migration."""
+
+    first_run_id: int
+    run_id: int
+    options: str
+    defined: bool = False
+    complete: bool = False

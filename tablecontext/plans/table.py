@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tablecontext.functions.sql import identifier
+
 KNOWLEDGE = "knowledge"
 EPISODE = "episode"
 MEMORY = "memory"
@@ -89,9 +91,22 @@ class Table:
         """The same table with other rows, which may bring further carried columns."""
         return Table(self.plan, rows, [*self.carried, *carried])
 
-    @cached_property
+    @property
     def row_count(self) -> int:
-        return self.rows.count()
+        return self._measures[0]
+
+    @property
+    def most_rows_per_key(self) -> int:
+        """The size of the largest group of rows that agree in `key_columns`."""
+        return self._measures[1]
+
+    @cached_property
+    def _measures(self) -> tuple[int, int]:
+        if self.plan.primary_key or not self.key_columns:
+            return self.rows.count(), 1
+        groups = self.rows.select(identifier(self.key_columns[0])).toDF("key").groupBy("key").count()
+        total, largest = groups.selectExpr("sum(count)", "max(count)").first()
+        return total or 0, largest or 0
 
     @property
     def key_columns(self) -> list[str]:

@@ -78,11 +78,14 @@ def closest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.
     return np.concatenate(chosen)
 
 
-def sparse_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row's `indices` and its `values` scaled to length one."""
-    for indices, values in zip(batch["indices"], batch["values"], strict=True):
-        weights = values.values.to_numpy()
-        yield indices.values.to_numpy(), weights / (np.linalg.norm(weights) or 1.0)
+def weighted_words(
+    batch: pa.RecordBatch, rarity: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's `words` and their weights: log of `counts` times rarity, scaled to length one."""
+    for words, counts in zip(batch["words"], batch["counts"], strict=True):
+        words = words.values.to_numpy()
+        weights = np.log1p(counts.values.to_numpy()) * rarity[words]
+        yield words, weights / (np.linalg.norm(weights) or 1.0)
 
 
 def _improvements(

@@ -8,20 +8,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablecontext.functions.text import terms
-from tablecontext.operators.frames import lookup_join, top_per_group
+from tablecontext.operators.frames import lookup_join, spread_by, top_per_group
 from tablecontext.retrieval.ranking import HITS, best_hits
+from tablecontext.retrieval.tokens import index_entries
 from tablecontext.scratch import materialize, save_table
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# Up to these sizes the questions are broadcast and every match is scored.
+MAX_BROADCAST_BYTES = 16 << 20
+MAX_QUESTIONS_PER_TERM = 1000
+
 _TERM = ["corpus", "term"]
-_MAX_BROADCAST_BYTES = 16 << 20
-_MAX_QUESTIONS_PER_TERM = 500
+_LONG_QUESTION_TERMS = 64
 _TIERS = 12
 _ROUNDING_MARGIN = 2e-6
 
@@ -38,9 +43,8 @@ class KeywordIndex:
 
     @classmethod
     def build(cls, documents: DataFrame, path: str) -> KeywordIndex:
-        """Index whole texts and store the index, sorted so that readers can skip by term."""
-        entries = _count_terms(_term_occurrences(documents))
-        return cls(save_table(entries.sortWithinPartitions("term"), path))
+        """Index whole texts and store the index. This is one pass without a shuffle."""
+        return cls(save_table(_entries(documents, "id", "text"), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KeywordIndex:
@@ -67,20 +71,22 @@ class KeywordIndex:
 
     def search(self, questions: DataFrame, hits: int = HITS) -> DataFrame:
         """The best documents per question: `question_id`, `id`, `score` and `hit_rank`."""
-        return _search(self, _Asked.of(questions), hits)
+        asked = _Asked.of(questions)
+        wanted = asked.terms.select(*_TERM).distinct()
+        if asked.fits_broadcast:
+            postings = self.postings().join(F.broadcast(wanted), _TERM, "left_semi")
+        else:
+            postings = lookup_join(self.postings(), wanted, _TERM, "left_semi")
+        return _rank(postings, self.lengths(), asked, hits)
 
 
 def keyword_search(documents: DataFrame, questions: DataFrame, hits: int = HITS) -> DataFrame:
-    """`KeywordIndex.search` for one set of questions, indexing only the terms that they hold."""
-    asked = _Asked.of(questions)
-    length_rows = questions.sparkSession.range(1).select(F.lit("").alias("term"))
-    wanted = asked.terms.select("term").distinct().union(length_rows)
-    occurrences = _term_occurrences(documents)
+    """`KeywordIndex.search` for one set of questions, indexing only their terms if they are few."""
+    asked, wanted = _Asked.of(questions), None
     if asked.fits_broadcast:
-        entries = _count_terms(occurrences.join(F.broadcast(wanted), "term", "left_semi"))
-    else:
-        entries = _count_terms(occurrences)
-    return _search(KeywordIndex(materialize(entries)), asked, hits)
+        wanted = asked.terms.select("term").toArrow()["term"].unique()
+    index = KeywordIndex(materialize(_entries(documents, "id", "text", wanted)))
+    return _rank(index.postings(), index.lengths(), asked, hits)
 
 
 @dataclass(frozen=True)
@@ -93,42 +99,26 @@ class _Asked:
 
     @classmethod
     def of(cls, questions: DataFrame) -> _Asked:
-        distinct = F.expr(f"explode(array_distinct({terms('question')})) AS term")
-        asked = questions.select("question_id", _corpus_of(questions), distinct)
-        row_bytes = F.octet_length("term") + F.octet_length(F.col("corpus").cast("string")) + 64
-        size, most = (
-            asked.groupBy(*_TERM)
-            .count()
-            .agg(F.sum(row_bytes * F.col("count")), F.max("count"))
-            .first()
-        )
-        return cls(asked, (size or 0) <= _MAX_BROADCAST_BYTES, most or 0)
-
-
-def _corpus_of(rows: DataFrame) -> Column:
-    return (F.col("corpus") if "corpus" in rows.columns else F.lit(0)).alias("corpus")
-
-
-def _term_occurrences(documents: DataFrame) -> DataFrame:
-    split = documents.select(_corpus_of(documents), "id", F.expr(terms("text")).alias("terms"))
-    measured = split.withColumn("length", F.size("terms"))
-    term = F.explode(F.array_append("terms", "")).alias("term")
-    return measured.select("corpus", "id", "length", term)
-
-
-def _count_terms(occurrences: DataFrame) -> DataFrame:
-    grouped = occurrences.groupBy("corpus", "id", "length", "term")
-    return grouped.agg(F.count("*").alias("occurrences"))
-
-
-def _search(index: KeywordIndex, asked: _Asked, hits: int) -> DataFrame:
-    wanted = asked.terms.select(*_TERM).distinct()
-    if asked.fits_broadcast:
-        postings = index.postings().join(F.broadcast(wanted), _TERM, "left_semi")
-    else:
-        postings = lookup_join(index.postings(), wanted, _TERM, "left_semi")
-    statistics = _term_statistics(postings, index.lengths())
-    if asked.fits_broadcast and asked.most_questions_per_term <= _MAX_QUESTIONS_PER_TERM:
+        entries = _entries(questions, "question_id", "question").where("term != ''")
+        asked = materialize(entries.select("question_id", *_TERM))
+        row_bytes = "octet_length(term) + octet_length(CAST(corpus AS string)) + 64"
+        per_term = asked.groupBy(*_TERM).count()
+        size, most = per_term.selectExpr(f"sum(count * ({row_bytes}))", "max(count)").first()
+        return cls(asked, (size or 0) <= MAX_BROADCAST_BYTES, most or 0)
+
+
+def _entries(rows: DataFrame, key: str, text: str, wanted: pa.Array | None = None) -> DataFrame:
+    corpus = "corpus" if "corpus" in rows.columns else "0 AS corpus"
+    texts = rows.selectExpr(corpus, key, f"{text} AS text")
+    added = T.DataType.fromDDL("length bigint, term string, occurrences bigint")
+    schema = T.StructType([*texts.schema.fields[:2], *added.fields]).toNullable()
+    shared = rows.sparkSession.sparkContext.broadcast(wanted)
+    return texts.mapInArrow(lambda batches: index_entries(batches, shared.value), schema)
+
+
+def _rank(postings: DataFrame, lengths: DataFrame, asked: _Asked, hits: int) -> DataFrame:
+    statistics = _term_statistics(postings, lengths)
+    if asked.fits_broadcast and asked.most_questions_per_term <= MAX_QUESTIONS_PER_TERM:
         scored = _score_all_matches(postings, statistics, asked.terms)
     else:
         scored = _score_contenders(postings, statistics, asked.terms, hits)
@@ -158,8 +148,8 @@ def _weight() -> Column:
 def _score_all_matches(postings: DataFrame, statistics: DataFrame, asked: DataFrame) -> DataFrame:
     """For few questions: bring them to the postings, so that no match is ever shuffled."""
     probes = F.broadcast(asked.join(statistics, _TERM))
-    matches = postings.repartition("id").join(probes, _TERM)
-    return matches.groupBy("id", "question_id").agg(F.sum(_weight()).alias("score"))
+    matches = spread_by(postings, "id").join(probes, _TERM)
+    return _summed(matches.withColumn("weight", _weight()))
 
 
 def _score_contenders(
@@ -167,58 +157,58 @@ def _score_contenders(
 ) -> DataFrame:
     """For many questions: score only the documents that can still be among the best.
 
-    A word that all questions and all documents hold would otherwise pair each with each. This
-    is MaxScore (Turtle and Flood, 1995), and it is exact. The best documents for each single
-    term give a question a score to beat. A document can beat it only if its rarest matching
-    term weighs at least that score minus all that the commoner terms could add.
+    A word that all questions and all documents hold would otherwise pair each with each. A
+    contender costs one lookup per term of the question, so a very long question is cheaper to
+    score against all its matches.
     """
-    weighted = materialize(
-        lookup_join(postings, statistics, _TERM).select(
-            *_TERM, "id", "holders", _weight().alias("weight")
-        )
-    )
-    heaviest_first = [F.col("weight").desc(), F.col("id")]
+    weights = lookup_join(postings, statistics, _TERM).withColumn("weight", _weight())
+    weights = materialize(weights.select(*_TERM, "id", "holders", "weight"))
     leaders = (
-        top_per_group(weighted, _TERM, heaviest_first, hits, "place")
+        top_per_group(weights, _TERM, [F.desc("weight"), F.asc("id")], hits, "place")
         .groupBy(*_TERM, "holders")
         .agg(F.max("weight").alias("ceiling"), F.collect_list("id").alias("leaders"))
     )
-    probes = materialize(lookup_join(asked, leaders, _TERM))
+    is_long = F.count("*").over(Window.partitionBy("question_id")) > _LONG_QUESTION_TERMS
+    probes = materialize(lookup_join(asked, leaders, _TERM).withColumn("is_long", is_long))
+    short = probes.where("NOT is_long")
 
     def scores(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.distinct()
-            .join(probes.select("question_id", *_TERM), "question_id")
-            .join(weighted, [*_TERM, "id"])
-            .groupBy("question_id", "id")
-            .agg(F.sum("weight").alias("score"))
-        )
+        wanted = pairs.select("question_id", "id").distinct().join(short, "question_id")
+        return _summed(wanted.join(weights, [*_TERM, "id"]))
+
+    seeds = scores(short.withColumn("id", F.explode("leaders")))
+    to_beat = best_hits(seeds, hits).where(f"hit_rank = {hits}").select("question_id", "score")
+    of_long = _summed(probes.where("is_long").join(weights, _TERM))
+    return scores(_contenders(short, to_beat, weights)).unionByName(of_long)
+
+
+def _summed(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("question_id", "id").agg(F.sum("weight").alias("score"))
 
-    seeds = scores(probes.select("question_id", F.explode("leaders").alias("id")))
-    to_beat = best_hits(seeds, hits).where(F.col("hit_rank") == hits).select("question_id", "score")
-    commonest_first = Window.partitionBy("question_id").orderBy(F.col("holders").desc(), "term")
+
+def _contenders(probes: DataFrame, to_beat: DataFrame, weights: DataFrame) -> DataFrame:
+    """The pairs of question and document that might reach the question's `score` to beat.
+
+    This is MaxScore (Turtle and Flood, 1995), and it loses no hit: a document can reach a score
+    only if its rarest matching term weighs at least that score minus the ceilings of all the
+    commoner terms.
+    """
+    commonest_first = Window.partitionBy("question_id").orderBy(F.desc("holders"), "term")
     from_commoner = F.sum("ceiling").over(commonest_first) - F.col("ceiling")
     needed = F.coalesce("score", F.lit(0.0)) - from_commoner - _ROUNDING_MARGIN
+    tiers = F.explode(F.sequence(_tier("needed"), F.lit(_TIERS))).alias("tier")
     demands = (
         probes.join(to_beat, "question_id", "left")
         .withColumn("needed", needed)
-        .where(F.col("needed") <= F.col("ceiling"))
-        .select("question_id", *_TERM, "needed", F.explode(_tiers_from("needed")).alias("tier"))
+        .where("needed <= ceiling")
+        .select("question_id", *_TERM, "needed", tiers)
     )
-    tiered = lookup_join(weighted, leaders.select(*_TERM, "ceiling"), _TERM)
-    contenders = (
-        tiered.withColumn("tier", _tier("weight"))
-        .join(demands, [*_TERM, "tier"])
-        .where(F.col("weight") >= F.col("needed"))
-    )
-    return scores(contenders.select("question_id", "id"))
+    ceilings = probes.select(*_TERM, "ceiling").distinct()
+    tiered = lookup_join(weights, ceilings, _TERM).withColumn("tier", _tier("weight"))
+    return tiered.join(demands, [*_TERM, "tier"]).where("weight >= needed")
 
 
 def _tier(weight: str) -> Column:
     """A join key for "at least this heavy": each tier halves the gap to the term's ceiling."""
     gap = F.greatest(1 - F.col(weight) / F.col("ceiling"), F.lit(2.0**-_TIERS))
     return F.greatest(F.floor(-F.log2(gap)), F.lit(0)).cast("int")
-
-
-def _tiers_from(weight: str) -> Column:
-    return F.sequence(_tier(weight), F.lit(_TIERS))

@@ -17,8 +17,9 @@ def best_hits(scored: DataFrame, hits: int = HITS, decimals: int = SCORE_DECIMAL
 
     Scores are rounded for the comparison, so the order of a floating-point sum decides nothing.
     """
-    order = [F.round("score", decimals).desc(), F.col("id")]
-    return top_per_group(scored, ["question_id"], order, hits, "hit_rank")
+    rounded = scored.selectExpr("*", f"CAST(rint(score * 1e{decimals}) AS bigint) AS _merit")
+    order = [F.desc("_merit"), F.asc("id")]
+    return top_per_group(rounded, ["question_id"], order, hits, "hit_rank").drop("_merit")
 
 
 def fuse(keyword_hits: DataFrame, vector_hits: DataFrame) -> DataFrame:
