@@ -8,6 +8,9 @@ from tablecontext.functions.sql import Step, as_string
 
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
 
+# Below this size a whole double needs all its digits, and from it on no double has a fraction.
+_EXACT_INTEGERS = f"{2**53}D"
+
 
 def number_steps(data_type: T.NumericType) -> list[Step]:
     """Integers print as digits, decimals keep their scale, floats use the fewest digits.
@@ -33,9 +36,10 @@ def is_finite(value: str) -> str:
 def _double_text(value: str) -> str:
     size = f"abs({value})"
     return rf"""CASE
-        WHEN {size} < 1e15 AND {value} = rint({value}) THEN CAST(CAST({value} AS bigint) AS string)
+        WHEN {size} < {_EXACT_INTEGERS} AND {value} = rint({value})
+            THEN CAST(CAST({value} AS bigint) AS string)
         WHEN {size} >= 1e-3 AND {size} < 1e7 OR NOT {is_finite(value)} THEN CAST({value} AS string)
-        WHEN {size} >= 1e-6 AND {size} < 1e15
+        WHEN {size} >= 1e-6 AND {size} < {_EXACT_INTEGERS}
             THEN trim(TRAILING '0' FROM format_string('%.22f', {value}))
         WHEN {value} IS NOT NULL
             THEN regexp_replace({_shortest_scientific(value)}, r'\.?0*e(.)0?', 'e$1') END"""

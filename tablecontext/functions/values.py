@@ -17,7 +17,7 @@ from tablecontext.functions.text import cap_length, normalise_spaces
 from tablecontext.functions.times import TEMPORAL_TYPES, iso_steps, parse_time
 from tablecontext.options import MAX_VALUE_CHARS
 
-_SHORT_TYPES = (T.NumericType, T.BooleanType, T.BinaryType, *TEMPORAL_TYPES)
+_SHORT_TYPES = (T.NumericType, T.BooleanType, *TEMPORAL_TYPES)
 # The longest text of a short type: a decimal of 38 digits with sign, leading zero and point.
 _LONGEST_SHORT_TEXT = 41
 
@@ -53,4 +53,5 @@ def time_steps(data_type: T.DataType) -> list[Step]:
 
 def always_fits(data_type: T.DataType, max_chars: int) -> bool:
     """Whether no value of the type is ever cut."""
-    return isinstance(data_type, _SHORT_TYPES) and max_chars >= _LONGEST_SHORT_TEXT
+    is_short = isinstance(data_type, _SHORT_TYPES) and max_chars >= _LONGEST_SHORT_TEXT
+    return is_short or isinstance(data_type, T.BinaryType)

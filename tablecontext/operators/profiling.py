@@ -102,7 +102,7 @@ def size_forecast(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame
             draw = F.xxhash64(*map(identifier, table.plan.primary_key)) / 2.0**64 + 0.5
             rows = rows.where(draw < share)
         else:
-            rows = rows.sample(share, seed=0)
+            rows = rows.sample(fraction=share, seed=0)
     sample = render(table.with_rows(rows), options).selectExpr(f"{line_bytes('line')} AS size")
     moments = sample.agg(
         F.count("*").alias("sampled_rows"),

@@ -16,8 +16,8 @@ from tablecontext.operators.frames import lookup_join
 from tablecontext.retrieval.kernels import nearest_records
 from tablecontext.retrieval.ranking import HITS, SCORE_DECIMALS, best_hits
 
-_MAX_BROADCAST_VALUES = 4_000_000
-_VALUES_PER_TILE = 4_000_000
+MAX_BROADCAST_VALUES = 4_000_000
+VALUES_PER_TILE = 4_000_000
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def search_cells(records: DataFrame, probes: DataFrame, hits: int) -> DataFrame:
     ids = [probes.schema["question_id"], records.schema["id"]]
     schema = T.StructType([*ids, score]).toNullable()
     values = probes.agg(F.sum(F.size("vector") + hits)).first()[0] or 0
-    compare = _compare_broadcast if values <= _MAX_BROADCAST_VALUES else _compare_tiles
+    compare = _compare_broadcast if values <= MAX_BROADCAST_VALUES else _compare_tiles
     return best_hits(compare(records, probes, hits, schema), hits)
 
 
@@ -66,7 +66,7 @@ def _compare_tiles(
     records: DataFrame, probes: DataFrame, hits: int, schema: T.StructType
 ) -> DataFrame:
     def strips(rows: DataFrame, name: str) -> DataFrame:
-        needed = F.ceil(F.sum(F.size("vector") + hits) / _VALUES_PER_TILE)
+        needed = F.ceil(F.sum(F.size("vector") + hits) / VALUES_PER_TILE)
         return rows.groupBy("cell").agg(needed.alias(f"{name}s"))
 
     grid = strips(records, "record_strip").join(strips(probes, "probe_strip"), "cell")
