@@ -67,9 +67,7 @@ def link_resolution_audit(
     """Count the links in rendered lines that lead to no record, and store them."""
     tables = shop_tables(spark, data_dir)
     targets = materialize(audits.link_targets(tables))
-    missing = targets.where(~F.col("exists"))
-    dangling = audits.all_links(tables).join(missing, "target_label", "left_semi")
-    save_output(dangling, output, "dangling_links")
+    save_output(audits.dangling_links(tables, targets), output, "dangling_links")
     return audits.count_dangling(targets)
 
 

@@ -12,7 +12,7 @@ from tablecontext.functions.naming import definition_id
 from tablecontext.functions.sql import identifier, literal
 from tablecontext.functions.values import always_fits, uncut_steps
 from tablecontext.operators.documents import document_lines
-from tablecontext.operators.frames import lookup_join, union_all
+from tablecontext.operators.frames import broadcast_if_small, lookup_join, union_all
 from tablecontext.operators.printing import key_of, select_stepwise
 from tablecontext.operators.render import record_links, row_label
 from tablecontext.operators.replies import ACCEPTS_DOCUMENT
@@ -72,6 +72,14 @@ def link_targets(tables: Sequence[Table], options: Options = DEFAULT_OPTIONS) ->
     )
 
 
+def dangling_links(
+    tables: Sequence[Table], targets: DataFrame, options: Options = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The links to those `link_targets` that do not exist."""
+    missing = broadcast_if_small(targets.where(~F.col("exists")).select("target_label"))
+    return all_links(tables, options).join(missing, "target_label", "left_semi")
+
+
 def count_dangling(targets: DataFrame) -> DataFrame:
     """`link_targets` summed up per foreign key."""
     exists, links = F.col("exists"), F.col("links")

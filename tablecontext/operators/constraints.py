@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tablecontext.concurrency import for_each
 from tablecontext.functions.sql import identifier, literal
-from tablecontext.operators.frames import lookup_join, small_frame, union_all
+from tablecontext.operators.frames import broadcast_if_small, small_frame, union_all
 from tablecontext.operators.printing import key_of
 from tablecontext.plans.table import Table
 
@@ -59,16 +59,16 @@ def offending_rows(rules: Sequence[Rule], tables: Mapping[str, Table]) -> DataFr
     spark = next(iter(tables.values())).rows.sparkSession
     found = [small_frame(spark, [], f"{_RULE_SCHEMA}, record_key string")]
     for name, table in tables.items():
-        own = [rule for rule in rules if rule.table == name and rule.can_be_checked(tables)]
-        key = key_of(table.rows, table.key_columns)
-        required = [rule.name for rule in own if rule.kind == "required"]
+        required = [rule.name for rule in rules if (rule.table, rule.kind) == (name, "required")]
         if required:
-            found.append(_labelled(_null_values(table, required), name, "required", key))
-        for rule in own:
-            if rule.kind != "required":
-                rows = _breaking(rule, tables).withColumn("_rule", F.lit(rule.name))
-                found.append(_labelled(rows, name, rule.kind, key))
-    return union_all(found)
+            found.append(_labelled(_null_values(table, required), table, "required"))
+
+    def breaking(rule: Rule) -> DataFrame:
+        rows = _breaking_key(rule, tables).selectExpr("*", f"{literal(rule.name)} AS _rule")
+        return _labelled(rows, tables[rule.table], rule.kind)
+
+    keys = [rule for rule in rules if rule.kind != "required" and rule.can_be_checked(tables)]
+    return union_all([*found, *for_each(spark, breaking, keys)])
 
 
 def count_violations(
@@ -76,16 +76,16 @@ def count_violations(
 ) -> DataFrame:
     """One row per rule with its number of `violations`, null if it could not be checked."""
     listed = [(rule.table, rule.kind, rule.name, rule.can_be_checked(tables)) for rule in rules]
-    violations = F.when(F.col("checked"), F.coalesce("count", F.lit(0)))
     return (
         small_frame(offenders.sparkSession, listed, f"{_RULE_SCHEMA}, checked boolean")
         .join(offenders.groupBy(*_RULE_COLUMNS).count(), _RULE_COLUMNS, "left")
-        .select(*_RULE_COLUMNS, violations.alias("violations"))
+        .selectExpr(*_RULE_COLUMNS, "IF(checked, coalesce(count, 0), NULL) AS violations")
     )
 
 
-def _labelled(rows: DataFrame, table: str, kind: str, key: str) -> DataFrame:
-    origin = [f"{literal(table)} AS table_name", f"{literal(kind)} AS rule_kind"]
+def _labelled(rows: DataFrame, table: Table, kind: str) -> DataFrame:
+    origin = [f"{literal(table.plan.name)} AS table_name", f"{literal(kind)} AS rule_kind"]
+    key = key_of(table.rows, table.key_columns)
     return rows.selectExpr(*origin, "_rule AS rule_name", f"{key} AS record_key")
 
 
@@ -96,17 +96,22 @@ def _null_values(table: Table, required: Sequence[str]) -> DataFrame:
     return incomplete.selectExpr("*", f"explode(array_compact(array({names}))) AS _rule")
 
 
-def _breaking(rule: Rule, tables: Mapping[str, Table]) -> DataFrame:
-    """The source rows that break a key. Raw values are compared, not their cleaned text."""
+def _breaking_key(rule: Rule, tables: Mapping[str, Table]) -> DataFrame:
+    """The source rows that break a key. Raw values are compared, not their cleaned text.
+
+    The offending values are found among the distinct ones. They are usually few, and then the
+    rows themselves need no shuffle.
+    """
     parts = [f"_part_{at}" for at in range(len(rule.columns))]
     values = [f"{identifier(name)} AS _part_{at}" for at, name in enumerate(rule.columns)]
     rows = tables[rule.table].rows.selectExpr("*", *values)
-    complete = rows.dropna(subset=parts)
+    counts = rows.dropna(subset=parts).groupBy(*parts).count()
     if rule.kind == "foreign":
         targets = tables[rule.target].rows.select(*map(identifier, rule.target_columns))
-        return lookup_join(complete, targets.toDF(*parts).distinct(), parts, "left_anti")
-    repeated = complete.groupBy(*parts).count().where("count > 1")
-    doubled = lookup_join(complete, repeated, parts, "left_semi")
-    if rule.kind == "unique":
-        return doubled
-    return doubled.unionByName(rows.where(" OR ".join(f"{part} IS NULL" for part in parts)))
+        offending = counts.join(targets.toDF(*parts).distinct(), parts, "left_anti")
+    else:
+        offending = counts.where("count > 1")
+    found = rows.join(broadcast_if_small(offending), parts, "left_semi")
+    if rule.kind == "primary":
+        return found.unionByName(rows.where(" OR ".join(f"{part} IS NULL" for part in parts)))
+    return found

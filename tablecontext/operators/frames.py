@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tablecontext.scratch import materialize
+
+MAX_BROADCAST_ROWS = 200_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matching columns by name; missing ones are null."""
@@ -35,6 +39,12 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute rows once, and have a join broadcast them only if they turn out to be few."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by a key for work that is far larger than their bytes suggest.
 

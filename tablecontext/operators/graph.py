@@ -18,44 +18,31 @@ _HOPS_PER_PASS = 3
 
 
 def paths_to_root(nodes: DataFrame) -> DataFrame:
-    """Follow `parent` from every `id` to the top, joining the `label`s on the way.
+    """Follow `parent` from every `id` to the top, joining the distinct `label`s on the way.
 
     `outcome` is rooted, orphaned (an ancestor is missing) or looping. Only rooted nodes have a
     `root_id`, a `depth` and a `path`. Each node repeatedly adopts the walk of the ancestor it
     has reached, so the number of passes is logarithmic in the depth.
     """
-    is_root = F.col("parent").isNull()
-    known = nodes.select(
+    walks = nodes.selectExpr(
         "id",
-        F.coalesce("parent", "id").alias("reached"),
-        F.when(is_root, "rooted").alias("outcome"),
-        (~is_root).cast("int").alias("depth"),
-        F.col("label").alias("path"),
+        "coalesce(parent, id) AS reached",
+        "CASE WHEN parent IS NULL THEN 'rooted' END AS outcome",
+        "array(label) AS path",
     )
-    ended = F.col("outcome").isNotNull()
-    finished, walking = [known.where(ended)], known.where(~ended)
-    still_walking = None
+    finished = []
     while True:
-        ancestors = union_all([*finished, walking]).select(
-            F.col("id").alias("reached"), F.struct("*").alias("ancestor")
-        )
-        for _ in range(_JUMPS_PER_PASS):
-            walking = _jump(walking, ancestors)
-        advanced = materialize(walking)
-        finished.append(advanced.where(ended))
-        walking = advanced.where(~ended)
-        before, still_walking = still_walking, walking.count()
-        # A pass ends at least one walk unless all the remaining ones lead into loops.
-        if still_walking in (0, before):
+        finished.append(walks.where("outcome IS NOT NULL"))
+        walks = walks.where("outcome IS NULL")
+        if walks.isEmpty():
             break
-    rooted = F.col("outcome") == "rooted"
-    return union_all([*finished, walking]).select(
-        "id",
-        F.coalesce("outcome", F.lit("looping")).alias("outcome"),
-        F.when(rooted, F.col("reached")).alias("root_id"),
-        F.when(rooted, F.col("depth")).alias("depth"),
-        F.when(rooted, F.col("path")).alias("path"),
-    )
+        ancestors = union_all([*finished, walks]).selectExpr("id AS reached", "struct(*) AS above")
+        for _ in range(_JUMPS_PER_PASS):
+            walks = _jump(walks, ancestors)
+        walks = materialize(walks)
+    found = "struct(reached AS root_id, size(path) - 1 AS depth, array_join(path, ' > ') AS path)"
+    ended = union_all(finished).selectExpr("*", f"IF(outcome = 'rooted', {found}, NULL) AS found")
+    return ended.select("id", "outcome", "found.*")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -141,16 +128,15 @@ def _fan_out(paths: DataFrame, onward: DataFrame, edges_per_salt: int = 256) ->
 
 
 def _jump(walks: DataFrame, ancestors: DataFrame) -> DataFrame:
-    ancestor, ended = F.col("ancestor"), F.col("outcome").isNotNull()
-    extended = {
-        "reached": F.coalesce(ancestor["reached"], "id"),
-        "outcome": F.when(ancestor.isNull(), "orphaned").otherwise(ancestor["outcome"]),
-        "depth": ancestor["depth"] + F.col("depth"),
-        "path": F.concat(ancestor["path"], F.lit(" > "), "path"),
-    }
-    return walks.join(ancestors, "reached", "left").select(
+    """Extend each unfinished walk by that of the node it has reached."""
+    outcome = """coalesce(outcome, CASE WHEN above IS NULL THEN 'orphaned'
+                                        WHEN arrays_overlap(above.path, path) THEN 'looping'
+                                        ELSE above.outcome END)"""
+    return walks.join(ancestors, "reached", "left").selectExpr(
         "id",
-        *[F.when(ended, F.col(name)).otherwise(new).alias(name) for name, new in extended.items()],
+        "IF(outcome IS NULL, coalesce(above.reached, id), reached) AS reached",
+        f"{outcome} AS outcome",
+        "IF(outcome IS NULL, above.path || path, path) AS path",
     )
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from tablecontext.functions.naming import entity_collection, memory_id
 from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import MEMORY_COLUMNS, in_layout, origin_of
+from tablecontext.operators.frames import broadcast_if_small
 from tablecontext.operators.printing import key_of
 from tablecontext.operators.render import render
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import MEMORY, Table
-from tablecontext.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def screen_collisions(table: Table, options: Options = DEFAULT_OPTIONS) -> Scree
     shared = keyed.groupBy("_memory_id").count().where("count > 1")
     if shared.isEmpty():
         return Screened(table, None)
-    shared = materialize(shared)
+    shared = broadcast_if_small(shared)
     accepted, refused = (
         keyed.join(shared, "_memory_id", how).drop("_memory_id") for how in ("anti", "semi")
     )

@@ -10,10 +10,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# BM25's k1 and b.
+SATURATION = 1.2
+LENGTH_WEIGHT = 0.75
+
+_HIT_COLUMNS = ["question_id", "id", "score"]
 _MAX_SCORES_AT_ONCE = 2_000_000
 
 
@@ -64,7 +70,39 @@ def nearest_records(
                 scores = asked[start : start + step] @ matrix.T
                 rows, columns = _improvements(scores, best[cell][start : start + step], decimals)
                 found = [question_ids.take(rows + start), record_ids.take(columns)]
-                yield pa.record_batch([*found, scores[rows, columns]], ["question_id", "id", "score"])
+                yield pa.record_batch([*found, scores[rows, columns]], _HIT_COLUMNS)
+
+
+def best_matches(
+    postings: pa.Table, probes: pa.Table, hits: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """Each question's best documents by BM25, from postings and the question's weighed terms."""
+    terms, ids = probes["term"].unique(), postings["id"].unique().sort()
+    postings = postings.append_column("code", pc.index_in(postings["term"], terms))
+    postings = postings.drop_null().sort_by("code")
+    starts = np.searchsorted(postings["code"].to_numpy(), np.arange(len(terms) + 1))
+    documents = pc.index_in(postings["id"], ids).to_numpy()
+
+    statistics = probes.take(pc.index_in(terms, probes["term"])).take(postings["code"])
+    relative_length = postings["length"].to_numpy() / statistics["mean_length"].to_numpy()
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+    frequency = postings["occurrences"].to_numpy()
+    weights = statistics["rarity"].to_numpy() * (SATURATION + 1) * frequency / (frequency + damping)
+
+    coded = probes.append_column("code", pc.index_in(probes["term"], terms)).sort_by("term")
+    questions = coded.group_by("question_id", use_threads=False).aggregate([("code", "list")])
+    found = []
+    for question, codes in enumerate(questions["code_list"].to_pylist()):
+        scores = np.zeros(len(ids))
+        for code in codes:
+            holders = slice(starts[code], starts[code + 1])
+            scores[documents[holders]] += weights[holders]
+        matching = np.flatnonzero(scores)
+        best = matching[_best_columns(np.rint(scores[matching] * 10**decimals), hits)]
+        found.append((np.full(len(best), question), best, scores[best]))
+    askers, best, scores = map(np.concatenate, zip(*found, strict=True))
+    hit_columns = [questions["question_id"].take(askers), ids.take(best), scores]
+    yield from pa.table(hit_columns, _HIT_COLUMNS).to_batches()
 
 
 def closest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
@@ -92,13 +130,17 @@ def _improvements(
     scores: np.ndarray, best: np.ndarray, decimals: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions in `scores` that enter a question's hits; `best` is updated in place."""
-    width, hits = scores.shape[1], best.shape[1]
+    hits = best.shape[1]
     rounded = np.rint(scores * 10**decimals)
-    # Columns are in id order, so subtracting the column number breaks ties by id.
-    merit = rounded * width - np.arange(width)
-    kept = min(hits, width)
-    columns = np.argpartition(-merit, kept - 1, axis=1)[:, :kept]
+    columns = _best_columns(rounded, hits)
     top = np.take_along_axis(rounded, columns, axis=1)
     best[:] = np.sort(np.hstack([best, top]), axis=1)[:, -hits:]
     rows, places = np.nonzero(top >= best[:, :1])
     return rows, columns[rows, places]
+
+
+def _best_columns(rounded: np.ndarray, hits: int) -> np.ndarray:
+    """Where the highest whole-numbered scores are along the last axis; the first win a tie."""
+    width = rounded.shape[-1]
+    demerit = np.arange(width) - rounded * width
+    return np.argsort(demerit) if width <= hits else np.argpartition(demerit, hits)[..., :hits]

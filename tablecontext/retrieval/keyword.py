@@ -7,28 +7,24 @@ also have a column `corpus`, each of its values is searched on its own with its
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecontext.operators.frames import lookup_join, spread_by, top_per_group
-from tablecontext.retrieval.ranking import HITS, best_hits
+from tablecontext.operators.frames import broadcast_if_small, lookup_join
+from tablecontext.retrieval.kernels import best_matches
+from tablecontext.retrieval.ranking import HITS, SCORE_DECIMALS, best_hits
+from tablecontext.retrieval.tiles import score_in_tiles
 from tablecontext.retrieval.tokens import index_entries
 from tablecontext.scratch import materialize, save_table
 
-SATURATION = 1.2
-LENGTH_WEIGHT = 0.75
-
-# Up to these sizes the questions are broadcast and every match is scored.
-MAX_BROADCAST_BYTES = 16 << 20
-MAX_QUESTIONS_PER_TERM = 1000
+# Questions with up to this much text have their terms sent to the tasks that read the documents.
+MAX_BROADCAST_BYTES = 4 << 20
 
 _TERM = ["corpus", "term"]
-_LONG_QUESTION_TERMS = 64
-_TIERS = 12
-_ROUNDING_MARGIN = 2e-6
 
 
 @dataclass(frozen=True)
@@ -52,10 +48,10 @@ class KeywordIndex:
 
     def lengths(self) -> DataFrame:
         """Each document's number of terms, repeats included."""
-        return self.entries.where(F.col("term") == "").select("corpus", "id", "length")
+        return self.entries.where("term = ''").select("corpus", "id", "length")
 
     def postings(self) -> DataFrame:
-        return self.entries.where(F.col("term") != "")
+        return self.entries.where("term != ''")
 
     def vocabulary(self) -> DataFrame:
         """Per term its `document_count`, its `occurrences` and the most in one document."""
@@ -71,40 +67,24 @@ class KeywordIndex:
 
     def search(self, questions: DataFrame, hits: int = HITS) -> DataFrame:
         """The best documents per question: `question_id`, `id`, `score` and `hit_rank`."""
-        asked = _Asked.of(questions)
-        wanted = asked.terms.select(*_TERM).distinct()
-        if asked.fits_broadcast:
-            postings = self.postings().join(F.broadcast(wanted), _TERM, "left_semi")
-        else:
-            postings = lookup_join(self.postings(), wanted, _TERM, "left_semi")
+        asked = _asked_terms(questions)
+        wanted = broadcast_if_small(asked.select(*_TERM).distinct())
+        postings = materialize(self.entries.join(wanted, _TERM, "left_semi"))
         return _rank(postings, self.lengths(), asked, hits)
 
 
 def keyword_search(documents: DataFrame, questions: DataFrame, hits: int = HITS) -> DataFrame:
     """`KeywordIndex.search` for one set of questions, indexing only their terms if they are few."""
-    asked, wanted = _Asked.of(questions), None
-    if asked.fits_broadcast:
-        wanted = asked.terms.select("term").toArrow()["term"].unique()
+    asked, wanted = _asked_terms(questions), None
+    if asked.selectExpr("coalesce(sum(octet_length(term)), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+        wanted = asked.select("term").toArrow()["term"].unique()
     index = KeywordIndex(materialize(_entries(documents, "id", "text", wanted)))
     return _rank(index.postings(), index.lengths(), asked, hits)
 
 
-@dataclass(frozen=True)
-class _Asked:
-    """The distinct terms of each question, and the measurements that choose the plan."""
-
-    terms: DataFrame
-    fits_broadcast: bool
-    most_questions_per_term: int
-
-    @classmethod
-    def of(cls, questions: DataFrame) -> _Asked:
-        entries = _entries(questions, "question_id", "question").where("term != ''")
-        asked = materialize(entries.select("question_id", *_TERM))
-        row_bytes = "octet_length(term) + octet_length(CAST(corpus AS string)) + 64"
-        per_term = asked.groupBy(*_TERM).count()
-        size, most = per_term.selectExpr(f"sum(count * ({row_bytes}))", "max(count)").first()
-        return cls(asked, (size or 0) <= MAX_BROADCAST_BYTES, most or 0)
+def _asked_terms(questions: DataFrame) -> DataFrame:
+    entries = _entries(questions, "question_id", "question")
+    return materialize(entries.where("term != ''").select("question_id", *_TERM))
 
 
 def _entries(rows: DataFrame, key: str, text: str, wanted: pa.Array | None = None) -> DataFrame:
@@ -116,99 +96,14 @@ def _entries(rows: DataFrame, key: str, text: str, wanted: pa.Array | None = Non
     return texts.mapInArrow(lambda batches: index_entries(batches, shared.value), schema)
 
 
-def _rank(postings: DataFrame, lengths: DataFrame, asked: _Asked, hits: int) -> DataFrame:
-    statistics = _term_statistics(postings, lengths)
-    if asked.fits_broadcast and asked.most_questions_per_term <= MAX_QUESTIONS_PER_TERM:
-        scored = _score_all_matches(postings, statistics, asked.terms)
-    else:
-        scored = _score_contenders(postings, statistics, asked.terms, hits)
-    return best_hits(scored, hits)
-
-
-def _term_statistics(postings: DataFrame, lengths: DataFrame) -> DataFrame:
+def _rank(postings: DataFrame, lengths: DataFrame, asked: DataFrame, hits: int) -> DataFrame:
+    """The statistics travel with the questions' terms, so the postings are never joined by term."""
     totals = lengths.groupBy("corpus").agg(
         F.count("*").alias("documents"), F.avg("length").alias("mean_length")
     )
-    holders = F.col("holders")
-    rarity = F.log(1 + (F.col("documents") - holders + 0.5) / (holders + 0.5))
-    counts = postings.groupBy(*_TERM).agg(F.count("*").alias("holders"))
-    return lookup_join(counts, totals, "corpus").select(
-        *_TERM, "holders", "mean_length", rarity.alias("rarity")
-    )
-
-
-def _weight() -> Column:
-    """What one term adds to a document's score."""
-    frequency = F.col("occurrences")
-    relative_length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.col("mean_length")
-    saturated = (SATURATION + 1) * frequency / (frequency + SATURATION * relative_length)
-    return F.col("rarity") * saturated
-
-
-def _score_all_matches(postings: DataFrame, statistics: DataFrame, asked: DataFrame) -> DataFrame:
-    """For few questions: bring them to the postings, so that no match is ever shuffled."""
-    probes = F.broadcast(asked.join(statistics, _TERM))
-    matches = spread_by(postings, "id").join(probes, _TERM)
-    return _summed(matches.withColumn("weight", _weight()))
-
-
-def _score_contenders(
-    postings: DataFrame, statistics: DataFrame, asked: DataFrame, hits: int
-) -> DataFrame:
-    """For many questions: score only the documents that can still be among the best.
-
-    A word that all questions and all documents hold would otherwise pair each with each. A
-    contender costs one lookup per term of the question, so a very long question is cheaper to
-    score against all its matches.
-    """
-    weights = lookup_join(postings, statistics, _TERM).withColumn("weight", _weight())
-    weights = materialize(weights.select(*_TERM, "id", "holders", "weight"))
-    leaders = (
-        top_per_group(weights, _TERM, [F.desc("weight"), F.asc("id")], hits, "place")
-        .groupBy(*_TERM, "holders")
-        .agg(F.max("weight").alias("ceiling"), F.collect_list("id").alias("leaders"))
-    )
-    is_long = F.count("*").over(Window.partitionBy("question_id")) > _LONG_QUESTION_TERMS
-    probes = materialize(lookup_join(asked, leaders, _TERM).withColumn("is_long", is_long))
-    short = probes.where("NOT is_long")
-
-    def scores(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select("question_id", "id").distinct().join(short, "question_id")
-        return _summed(wanted.join(weights, [*_TERM, "id"]))
-
-    seeds = scores(short.withColumn("id", F.explode("leaders")))
-    to_beat = best_hits(seeds, hits).where(f"hit_rank = {hits}").select("question_id", "score")
-    of_long = _summed(probes.where("is_long").join(weights, _TERM))
-    return scores(_contenders(short, to_beat, weights)).unionByName(of_long)
-
-
-def _summed(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("question_id", "id").agg(F.sum("weight").alias("score"))
-
-
-def _contenders(probes: DataFrame, to_beat: DataFrame, weights: DataFrame) -> DataFrame:
-    """The pairs of question and document that might reach the question's `score` to beat.
-
-    This is MaxScore (Turtle and Flood, 1995), and it loses no hit: a document can reach a score
-    only if its rarest matching term weighs at least that score minus the ceilings of all the
-    commoner terms.
-    """
-    commonest_first = Window.partitionBy("question_id").orderBy(F.desc("holders"), "term")
-    from_commoner = F.sum("ceiling").over(commonest_first) - F.col("ceiling")
-    needed = F.coalesce("score", F.lit(0.0)) - from_commoner - _ROUNDING_MARGIN
-    tiers = F.explode(F.sequence(_tier("needed"), F.lit(_TIERS))).alias("tier")
-    demands = (
-        probes.join(to_beat, "question_id", "left")
-        .withColumn("needed", needed)
-        .where("needed <= ceiling")
-        .select("question_id", *_TERM, "needed", tiers)
-    )
-    ceilings = probes.select(*_TERM, "ceiling").distinct()
-    tiered = lookup_join(weights, ceilings, _TERM).withColumn("tier", _tier("weight"))
-    return tiered.join(demands, [*_TERM, "tier"]).where("weight >= needed")
-
-
-def _tier(weight: str) -> Column:
-    """A join key for "at least this heavy": each tier halves the gap to the term's ceiling."""
-    gap = F.greatest(1 - F.col(weight) / F.col("ceiling"), F.lit(2.0**-_TIERS))
-    return F.greatest(F.floor(-F.log2(gap)), F.lit(0)).cast("int")
+    holders = postings.groupBy(*_TERM).agg(F.count("*").alias("holders"))
+    rarity = "ln(1 + (documents - holders + 0.5D) / (holders + 0.5D)) AS rarity"
+    weighed = lookup_join(lookup_join(asked, holders, _TERM), totals, "corpus")
+    probes = materialize(weighed.selectExpr("question_id", *_TERM, rarity, "mean_length"))
+    score = partial(best_matches, hits=hits, decimals=SCORE_DECIMALS)
+    return best_hits(score_in_tiles(postings, probes, "corpus", "1", score), hits)

@@ -6,25 +6,26 @@ scored as matrix products inside tasks, and only each task's best pairs ever bec
 
 from __future__ import annotations
 
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablecontext.operators.frames import lookup_join
+from tablecontext.functions.numbers import is_finite
 from tablecontext.retrieval.kernels import nearest_records
 from tablecontext.retrieval.ranking import HITS, SCORE_DECIMALS, best_hits
+from tablecontext.retrieval.tiles import hit_schema, score_in_tiles
 
 MAX_BROADCAST_VALUES = 4_000_000
-VALUES_PER_TILE = 4_000_000
+
+_VALUES_PER_COST = 16
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The rows whose `vector` has a direction: no null, all finite, and not all zero."""
-    largest = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))
-    complete = F.size(F.array_compact("vector")) == F.size("vector")
-    return rows.where((largest > 0) & (largest < float("inf")) & complete)
+    largest = "greatest(CAST(array_max(vector) AS double), -CAST(array_min(vector) AS double))"
+    has_no_null = "forall(vector, value -> value IS NOT NULL)"
+    return rows.where(f"{largest} > 0 AND {is_finite(largest)} AND {has_no_null}")
 
 
 def vector_search(records: DataFrame, questions: DataFrame, hits: int = HITS) -> DataFrame:
@@ -43,48 +44,20 @@ def search_cells(records: DataFrame, probes: DataFrame, hits: int) -> DataFrame:
     Probes that are measured to be small are broadcast, and the records are then only scanned.
     Otherwise both sides are cut into tiles of bounded size.
     """
-    score = T.StructField("score", T.DoubleType())
-    ids = [probes.schema["question_id"], records.schema["id"]]
-    schema = T.StructType([*ids, score]).toNullable()
+    nearest = partial(nearest_records, hits=hits, decimals=SCORE_DECIMALS)
     values = probes.agg(F.sum(F.size("vector") + hits)).first()[0] or 0
-    compare = _compare_broadcast if values <= MAX_BROADCAST_VALUES else _compare_tiles
-    return best_hits(compare(records, probes, hits, schema), hits)
-
-
-def _compare_broadcast(
-    records: DataFrame, probes: DataFrame, hits: int, schema: T.StructType
-) -> DataFrame:
-    asked = probes.toArrow()
-    shared = records.sparkSession.sparkContext.broadcast(asked)
-    probed = records.where(F.col("cell").isin(asked["cell"].unique().to_pylist()))
-    return probed.mapInArrow(
-        lambda batches: nearest_records(batches, shared.value, hits, SCORE_DECIMALS), schema
-    )
-
-
-def _compare_tiles(
-    records: DataFrame, probes: DataFrame, hits: int, schema: T.StructType
-) -> DataFrame:
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        needed = F.ceil(F.sum(F.size("vector") + hits) / VALUES_PER_TILE)
-        return rows.groupBy("cell").agg(needed.alias(f"{name}s"))
-
-    grid = strips(records, "record_strip").join(strips(probes, "probe_strip"), "cell")
-
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
-        placed = lookup_join(rows, grid, "cell").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(key), f"{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+    if values <= MAX_BROADCAST_VALUES:
+        asked = probes.toArrow()
+        shared = records.sparkSession.sparkContext.broadcast(asked)
+        probed = records.where(F.col("cell").isin(asked["cell"].unique().to_pylist()))
+        schema = hit_schema(records, probes)
+        scored = probed.mapInArrow(lambda batches: nearest(batches, shared.value), schema)
+    else:
+        scored = score_in_tiles(
+            records,
+            probes,
+            group="cell",
+            cost=f"size(vector) / {_VALUES_PER_COST}",
+            score=lambda tile, asking: nearest(tile.to_batches(), asking),
         )
-        return placed.groupBy("cell", "record_strip", "probe_strip")
-
-    arrow_schema = to_arrow_schema(schema)
-
-    def compare(tile_records: pa.Table, tile_probes: pa.Table) -> pa.Table:
-        found = nearest_records(tile_records.to_batches(), tile_probes, hits, SCORE_DECIMALS)
-        return pa.Table.from_batches(found, arrow_schema)
-
-    record_tiles = tiled(records, "id", "record_strip", "probe_strip")
-    probe_tiles = tiled(probes, "question_id", "probe_strip", "record_strip")
-    return record_tiles.cogroup(probe_tiles).applyInArrow(compare, schema)
+    return best_hits(scored, hits)

@@ -13,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablecontext import ForeignKey, Table, TablePlan
+from tablecontext.operators import frames
 from tablecontext.operators.frames import small_frame
 from tablecontext.operators.timelines import entity_timelines
 from tablecontext.plans.table import EPISODE, MEMORY
-from tablecontext.retrieval import keyword, learning, vectors
+from tablecontext.retrieval import keyword, learning, tiles, vectors
 from tablecontext.retrieval.context import entity_answers
 from tablecontext.retrieval.latent import latent_search
 from tablecontext.retrieval.ranking import best_hits, fuse
@@ -58,10 +59,20 @@ def test_terms_are_runs_of_letters_and_numbers(texts):
     assert dict(zip(zip(rows, terms.to_pylist()), counts)) == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 30, -1], ids=["few questions", "many questions"])
+@pytest.fixture(params=[False, True], ids=["few questions", "many questions"])
+def either_size(request, monkeypatch):
+    """With the limits lowered, nothing is broadcast and both sides are cut into strips."""
+    if request.param:
+        monkeypatch.setattr(keyword, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(vectors, "MAX_BROADCAST_VALUES", -1)
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(tiles, "RECORD_COST_PER_STRIP", 50)
+        monkeypatch.setattr(tiles, "PROBE_COST_PER_STRIP", 10)
+
+
+@pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("stored", [False, True], ids=["direct", "stored index"])
-def test_keyword_search_equals_brute_force(spark, tmp_path, monkeypatch, broadcast_bytes, stored):
-    monkeypatch.setattr(keyword, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_keyword_search_equals_brute_force(spark, tmp_path, stored):
     draw, words = random.Random(3), [f"Wört{n}" for n in range(150)]
 
     def prose(length):
@@ -101,12 +112,9 @@ def vector_frames(spark, records, questions):
     )
 
 
-@pytest.mark.parametrize("tiled", [False, True], ids=["broadcast", "tiles"])
-def test_vector_search_equals_brute_force(spark, configure, monkeypatch, tiled):
+@pytest.mark.usefixtures("either_size")
+def test_vector_search_equals_brute_force(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
-    if tiled:
-        monkeypatch.setattr(vectors, "MAX_BROADCAST_VALUES", 0)
-        monkeypatch.setattr(vectors, "VALUES_PER_TILE", 300)
     draw = np.random.default_rng(0)
     unusable = [None, [], [0, 0, 0, 0], [1, None, 1, 1], [1, math.nan, 1, 1], [-math.inf, 1, 1, 1]]
     sound = [*draw.integers(1, 9, (300, 4)).tolist(), *[[1, 2, 3, 4]] * 150, [1, 1], [-1, -2]]
