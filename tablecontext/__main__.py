@@ -27,7 +27,8 @@ _ROWS_SHOWN = 1000
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
-    options = Options(**{name: getattr(given, name) for name in (*_LISTS, *_VALUES, "emit_memories")})
+    names = (*_LISTS, *_VALUES, "emit_memories")
+    options = Options(**{name: getattr(given, name) for name in names})
     spark = build_session()
     if given.parquet:
         source = ParquetSource(spark, given.parquet)

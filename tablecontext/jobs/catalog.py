@@ -43,7 +43,9 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's columns, numbered without gaps, with nullability and a readable default."""
-    columns = warehouse_shapes(spark, data_dir).selectExpr("rel_id", "posexplode(columns) AS (at, c)")
+    columns = warehouse_shapes(spark, data_dir).selectExpr(
+        "rel_id", "posexplode(columns) AS (at, c)"
+    )
     return columns.selectExpr(
         "rel_id",
         "at + 1 AS column_no",
@@ -148,7 +150,9 @@ def classify_tables(spark: SparkSession, data_dir: str, output: str | None = Non
 def classify_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route tables by explicit lists, and show where that departs from automatic routing."""
     routed = routing.with_routing(warehouse_shapes(spark, data_dir), HAND_ROUTED)
-    both = routed.selectExpr("rel_id", "layer", "time_column", f"{routing.layer()} AS automatic_layer")
+    both = routed.selectExpr(
+        "rel_id", "layer", "time_column", f"{routing.layer()} AS automatic_layer"
+    )
     return both.selectExpr("*", "layer != automatic_layer AS differs")
 
 

@@ -38,7 +38,9 @@ def definition_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_tables(warehouse_shapes(spark, data_dir)).select("rel_id", text.alias("text"))
 
 
-def definition_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def definition_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a definition with structural metadata and relations for every table."""
     store = output_store(spark, output)
     store_definitions(store, _all_definitions(spark, data_dir))

@@ -55,7 +55,9 @@ def context_corpus(spark: SparkSession, data_dir: str, output: str | None = None
     return stored_items(migrate(shop_source(spark, data_dir), shop.SCHEMA, target))
 
 
-def migrate_with_options(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def migrate_with_options(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Migrate part of the shop, chosen by allow and skip lists and routed by hand."""
     source, target = shop_source(spark, data_dir), output_path(spark, output, "store")
     return stored_items(migrate(source, shop.SCHEMA, target, PARTIAL_AND_HAND_ROUTED))
@@ -79,7 +81,10 @@ def migrate_declared_tables(
 
 
 def migrate_knowledge_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, options: Options = DEFAULT_OPTIONS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: Options = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Store the order items as record documents of bounded size with stable ids."""
     items = shop_table(spark, data_dir, shop.ORDER_ITEMS)
@@ -94,7 +99,9 @@ def migrate_episode_table(
     return stored.select(*_PLACEMENT, "event_start", "event_end", "text")
 
 
-def migrate_memory_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def migrate_memory_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one memory per customer, each in its own collection."""
     stored = _store_and_read(shop_table(spark, data_dir, shop.CUSTOMERS), MEMORIES, output)
     return stored.select("id", "collection", "entity", "text")

@@ -22,7 +22,15 @@ from tablecontext.plans.table import ForeignKey, TablePlan
 
 FREE_TEXT_COLUMNS = {"customers": "notes", "products": "description", "shop_orders": "note"}
 TYPED_COLUMNS = {
-    "products": ["sku", "price_cents", "weight_kg", "tax_rate", "in_stock", "keywords", "thumbnail"],
+    "products": [
+        "sku",
+        "price_cents",
+        "weight_kg",
+        "tax_rate",
+        "in_stock",
+        "keywords",
+        "thumbnail",
+    ],
     "customers": ["created_at", "born_on", "newsletter"],
 }
 REPLY_LOG = TablePlan(
@@ -39,8 +47,10 @@ def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's free-text columns with white space normalised and length capped."""
 
     def cleaned(table: str, column: str) -> DataFrame:
-        texts = _printed_columns(spark, data_dir, table, [column]).toDF("table_name", "id", "cleaned")
-        return texts.selectExpr("*", f"(length(cleaned) > {MAX_VALUE_CHARS}) IS TRUE AS truncated")
+        was_cut = f"(length({column}) > {MAX_VALUE_CHARS}) IS TRUE"
+        return _printed_columns(spark, data_dir, table, [column]).selectExpr(
+            "table_name", "id", f"{column} AS cleaned", f"{was_cut} AS truncated"
+        )
 
     return union_all(cleaned(table, column) for table, column in FREE_TEXT_COLUMNS.items())
 

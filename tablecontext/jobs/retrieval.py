@@ -95,7 +95,9 @@ def retrieve_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _product_hits(hits, "keyword_rank", "vector_rank", "score")
 
 
-def learn_hybrid_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_hybrid_ranking(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rank the fused candidates by weights learned from what other askers went on to open.
 
     Stores the models, and their held-out hit rate beside that of plain fusion.

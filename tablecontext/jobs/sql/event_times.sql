@@ -1,7 +1,8 @@
 WITH matched AS (
     SELECT id, regexp_extract(
         {{normalised_text}},
-        '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,9}))?)?(?:Z|([+-])(\d\d):(\d\d))?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,9}))?)?'
+        || '(?:Z|([+-])(\d\d):(\d\d))?)?$',
         ['day', 'h', 'm', 's', 'fraction', 'sign', 'zone_h', 'zone_m']) AS p
     FROM (SELECT id, promised_for AS raw FROM shop_orders)
 ), counted AS (

@@ -147,8 +147,11 @@ def value_losses(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
             count_if({length} > {cap}) AS cut_values,
             count_if({length} > 0 AND {length} <= {cap}) AS whole_values,
             coalesce(sum(greatest({length} - {cap}, 0)), 0) AS lost_chars)""")
-    totals = select_stepwise(table.rows, lengths).selectExpr(f"array({', '.join(classes)}) AS parts")
-    return totals.selectExpr(f"{literal(table.plan.name)} AS table_name", "inline_outer(parts)")
+    return (
+        select_stepwise(table.rows, lengths)
+        .selectExpr(f"array({', '.join(classes)}) AS per_column")
+        .selectExpr(f"{literal(table.plan.name)} AS table_name", "inline_outer(per_column)")
+    )
 
 
 def own_label(line: Column) -> Column:

@@ -116,7 +116,8 @@ def line_assignments(
     """For each row, the columns of `keep` and its `doc_index`, `line_no` and `line_bytes`."""
     kept = [f"member.{name} AS {name}" for name in keep]
     sized = ", ".join([*kept, f"{line_bytes('member.line')} AS line_bytes"])
-    documents = pack(table, options, [f"transform(lines, member -> struct({sized})) AS sized"], keep)
+    summary = f"transform(lines, member -> struct({sized})) AS sized"
+    documents = pack(table, options, [summary], keep)
     members = documents.selectExpr("doc_index", "posexplode_outer(sized) AS (at, member)")
     return members.selectExpr(*kept, "doc_index", "at + 1 AS line_no", "member.line_bytes")
 

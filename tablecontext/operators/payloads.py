@@ -79,7 +79,8 @@ def memory_requests(memories: DataFrame, options: Options = DEFAULT_OPTIONS) ->
         *_addressing("memory", "collection", options),
         *[f"{lower_escapes(to_json(value))} AS {name}" for name, value in encoded.items()],
     )
-    return requests.selectExpr("*", _payload(["type", "database", "collection", "upsert", *encoded]))
+    fields = ["type", "database", "collection", "upsert", *encoded]
+    return requests.selectExpr("*", _payload(fields))
 
 
 def _metadata(additional: str, declared: bool) -> dict[str, str]:

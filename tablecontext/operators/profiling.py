@@ -113,7 +113,8 @@ def size_forecast(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame
         items = F.lit(row_count)
     else:
         batches, rest = divmod(row_count, options.batch_size)
-        items = batches * _documents_for(options.batch_size, options) + _documents_for(rest, options)
+        per_batch = _documents_for(options.batch_size, options)
+        items = batches * per_batch + _documents_for(rest, options)
     return moments.select(
         F.lit(table.plan.name).alias("table_name"),
         F.lit(table.plan.layer).alias("layer"),

@@ -99,7 +99,8 @@ def _print_values(
     if time_column is None:
         recipes["event_time"] = literal(None), []
     else:
-        recipes["event_time"] = identifier(time_column), time_steps(rows.schema[time_column].dataType)
+        time_type = rows.schema[time_column].dataType
+        recipes["event_time"] = identifier(time_column), time_steps(time_type)
     return select_stepwise(rows, recipes), slots
 
 

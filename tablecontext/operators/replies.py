@@ -82,7 +82,7 @@ def index_states(replies: DataFrame) -> DataFrame:
     failure = is_among("indexing_status", FAILED_STATUSES)
     poll = f"""struct(
         logged_at, reply_id, IF({failure}, 'failed', 'settled') AS state,
-        CASE WHEN {failure} THEN coalesce(nullif(error_text, ''), 'unknown error') END AS message)"""
+        IF({failure}, coalesce(nullif(error_text, ''), 'unknown error'), NULL) AS message)"""
 
     def decides(require_graph: bool) -> str:
         is_final = is_among("indexing_status", final_statuses(require_graph))

@@ -109,12 +109,14 @@ def with_relations(
     as a definition does; otherwise use them flat.
     """
     fields = ", ".join(dict.fromkeys([*END_ORDER, *ends.columns]))
-    gathered = ends.groupBy("rel_id").agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS ends"))
+    in_order = F.expr(f"sort_array(collect_list(struct({fields}))) AS ends")
+    gathered = ends.groupBy("rel_id").agg(in_order)
 
     def ends_where(condition: str) -> str:
         return f"filter(coalesce(ends, array()), e -> {condition})"
 
     related = ends_where(_leads_to_neighbour("e", options))
+    key_is_all_links = "size(array_except(primary_key, flatten(outgoing.key_columns))) = 0"
     return (
         shapes.join(gathered, "rel_id", "left")
         .selectExpr(
@@ -125,8 +127,7 @@ def with_relations(
         )
         .selectExpr(
             "*",
-            """size(primary_key) > 1 AND size(outgoing) > 1
-               AND size(array_except(primary_key, flatten(outgoing.key_columns))) = 0 AS junction""",
+            f"size(primary_key) > 1 AND size(outgoing) > 1 AND {key_is_all_links} AS junction",
             "array_contains(outgoing.to_itself, true) AS self_referencing",
         )
     )

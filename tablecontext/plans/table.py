@@ -104,8 +104,8 @@ class Table:
     def _measures(self) -> tuple[int, int]:
         if self.plan.primary_key or not self.key_columns:
             return self.rows.count(), 1
-        groups = self.rows.select(identifier(self.key_columns[0])).toDF("key").groupBy("key").count()
-        total, largest = groups.selectExpr("sum(count)", "max(count)").first()
+        keys = self.rows.select(identifier(self.key_columns[0])).toDF("key")
+        total, largest = keys.groupBy("key").count().selectExpr("sum(count)", "max(count)").first()
         return total or 0, largest or 0
 
     @property

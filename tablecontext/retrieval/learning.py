@@ -75,7 +75,7 @@ def rank_held_out(featured: DataFrame, weights: np.ndarray, hits: int = HITS) ->
 def weights_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
     """The models as rows of `held_out_fold`, `feature` and `weight`."""
     rows = [(fold, FEATURES[at], float(weight)) for (fold, at), weight in np.ndenumerate(weights)]
-    return small_frame(spark, rows, "held_out_fold int, feature string, weight double").coalesce(1)
+    return small_frame(spark, rows, "held_out_fold int, feature string, weight double")
 
 
 def hit_rate(hits: DataFrame, opened: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def index_entries(
 
 
 def hashed_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by the hash buckets of its `words` and their `counts`. Numbers are left out."""
+    """Replace `text` by the hash buckets of its `words` and their `counts`, without numbers."""
     for batch in small_slices(batches):
         rows, terms, counts = count_terms(batch["text"])
         is_word = np.flatnonzero(pc.utf8_is_alpha(terms.dictionary))

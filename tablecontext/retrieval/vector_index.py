@@ -55,8 +55,8 @@ class VectorIndex:
         filed = _with_cells(records, centres, hits=None)
         # The id in the range key divides a cell that holds many copies of one vector.
         filed = filed.repartitionByRange("cell", "id").sortWithinPartitions("cell")
-        stored_centres = small_frame(records.sparkSession, centres, _CENTRES_SCHEMA).coalesce(1)
-        return cls(save_table(filed, f"{path}/records"), save_table(stored_centres, f"{path}/centres"))
+        cells = small_frame(records.sparkSession, centres, _CENTRES_SCHEMA)
+        return cls(save_table(filed, f"{path}/records"), save_table(cells, f"{path}/centres"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
@@ -100,8 +100,10 @@ def _train(length: int, sample: np.ndarray, recall: float) -> list[tuple]:
     needed = np.take_along_axis(probe_order, home[closest_centres(held_out, known, HITS)], axis=1)
     probes = max(math.ceil(np.quantile(needed, recall)) + 1, math.isqrt(count), _MIN_PROBES)
     sampled = np.bincount(home, minlength=count)
-    first_cell = length * _MAX_CENTRES
-    return [(first_cell + at, centres[at].tolist(), int(sampled[at]), probes) for at in range(count)]
+    return [
+        (length * _MAX_CENTRES + at, centres[at].tolist(), int(sampled[at]), probes)
+        for at in range(count)
+    ]
 
 
 def _with_cells(rows: DataFrame, centres: list[tuple], hits: int | None) -> DataFrame:
@@ -131,8 +133,9 @@ def _with_cells(rows: DataFrame, centres: list[tuple], hits: int | None) -> Data
         for batch in batches:
             for length, alike in by_cell(batch):
                 which, cells = chosen(length, unit_rows(alike["vector"]))
-                placed = alike.drop_columns("cell").take(which)
-                yield from placed.append_column("cell", [cells + length * _MAX_CENTRES]).to_batches()
+                repeated = alike.drop_columns("cell").take(which)
+                placed = repeated.append_column("cell", [length * _MAX_CENTRES + cells])
+                yield from placed.to_batches()
 
     sized = rows.withColumn("cell", F.size("vector").cast("bigint"))
     return sized.mapInArrow(assign, sized.schema)

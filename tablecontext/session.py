@@ -15,7 +15,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "tablecontext", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tablecontext", settings: dict[str, str] | None = None
+) -> SparkSession:
     """The active session, or a new one on whichever master `spark-submit` or `settings` name."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

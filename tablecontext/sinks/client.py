@@ -140,7 +140,7 @@ def poll_until_decided(
             for ids in batched(sorted(waiting), policy.ids_per_poll):
                 for answer in _with_retries(client.statuses, ids, policy):
                     item, status = answer.get("id"), answer.get("indexing_status")
-                    yield {**_logged(sources.get(item), "status", answer), "indexing_status": status}
+                    yield _logged(sources.get(item), "status", answer) | {"indexing_status": status}
                     if status in final_statuses:
                         waiting.discard(item)
             if not waiting or time.monotonic() >= deadline:
@@ -158,7 +158,8 @@ def _with_retries(call: Callable, argument: object, policy: DeliveryPolicy) -> l
             if status is not None and status < 500 and status not in PASSING_STATUSES:
                 raise
         # Tasks that failed together should not all come back at the same moment.
-        time.sleep(min(policy.first_pause * 2**retry, policy.longest_pause) * random.uniform(1, 1.5))
+        jitter = random.uniform(1, 1.5)
+        time.sleep(min(policy.first_pause * 2**retry, policy.longest_pause) * jitter)
     return call(argument)
 
 

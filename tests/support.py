@@ -87,7 +87,9 @@ def lending_tables(spark):
     members = [(1, "ada@example.org", "Ada  Quill"), (2, "bo@example.org", " ")]
     shelves = [(1, "Hall", None), (2, "Alcove", 1)]
     books = [(10, "Tides.", 2, 12.0), (9, "Moss", None, None)]
-    loans = [(1, 2, 10, utc(2025, 3, 4, 9, 15, 7, 179999)), (2, 1, 9, None), (3, 1, 9, utc(2024, 1, 1))]
+    loans = [
+        (1, 2, 10, utc(2025, 3, 4, 9, 15, 7, 179999)), (2, 1, 9, None), (3, 1, 9, utc(2024, 1, 1))
+    ]
     of_member, of_book = ForeignKey(["member_id"], "members"), ForeignKey(["book_id"], "books")
     return {
         "members": Declared(

@@ -17,7 +17,9 @@ def test_dirty_markers_are_literal(spark):
     # Made-up texts, spoiled on purpose.
     texts = ['html_base64 and \\"', '{"tenant_id": 1}', "tenant_id HTML_BASE64 \\ \""]
     items = spark.createDataFrame(enumerate(texts), "id int, text string")
-    flags = audits.dirty_flags(items.selectExpr("*", "'t' AS table_name", "'memory' AS source_layer"))
+    flags = audits.dirty_flags(
+        items.selectExpr("*", "'t' AS table_name", "'memory' AS source_layer")
+    )
     assert rows_of(audits.count_dirty(flags)) == [("t", "memory", 3, 2, 1, 1, 1)]
 
 
@@ -32,7 +34,9 @@ def test_dangling_links(spark):
 
 def test_keys_that_print_alike_collide(spark):
     rows = [(1, "a-b", "c"), (2, "a", "b-c\n"), (3, "A", "b-c"), (4, None, "null"), (5, " ", None)]
-    found = audits.key_collisions(spark.createDataFrame(rows, "id int, x string, y string"), "xy", "id")
+    found = audits.key_collisions(
+        spark.createDataFrame(rows, "id int, x string, y string"), "xy", "id"
+    )
     assert rows_of(found) == [("a-b-c", 2, 1, 2), ("null-null", 2, 4, 5)]
 
 
@@ -53,7 +57,9 @@ def test_coverage_counts_only_the_own_label_of_a_line(spark):
     rows = [(1, "see t/3 was recorded"), (2, "twice"), (2, "twice"), (4, "purged")]
     documents = table_documents(Table(plan, spark.createDataFrame(rows, "id int, v string")))
     wanted = [("t/1", 1), ("t/2", 1), ("t/3", 1), ("t/4", 0), ("t/5", 0)]
-    coverage = audits.row_coverage(spark.createDataFrame(wanted, "label string, expected int"), documents)
+    coverage = audits.row_coverage(
+        spark.createDataFrame(wanted, "label string, expected int"), documents
+    )
     verdicts = [verdict for _, verdict in rows_of(coverage, "label", "verdict")]
     assert verdicts == ["ok", "duplicated", "missing", "stale", "ok"]
 
@@ -105,8 +111,12 @@ def test_line_size_percentiles(spark):
 
 
 def test_fanout_sketches_with_and_without_a_much_linked_record(spark):
-    rows = spark.range(300_000).withColumns({"part_of": F.expr("IF(id % 3 = 0, 0, id)"), "tag": F.col("id")})
+    rows = spark.range(300_000).withColumns(
+        {"part_of": F.expr("IF(id % 3 = 0, 0, id)"), "tag": F.col("id")}
+    )
     skewed, even = rows_of(profiling.link_fanout(audits.all_links([Table(ITEMS, rows)])))
-    assert skewed[2:] == (300_000, pytest.approx(200_001, 0.05), "items/0", pytest.approx(100_000, 0.01))
+    assert skewed[2:] == (
+        300_000, pytest.approx(200_001, 0.05), "items/0", pytest.approx(100_000, 0.01)
+    )
     assert even[2:4] == (300_000, pytest.approx(300_000, 0.05))
     assert even[4].startswith("tags/") and 1 <= even[5] <= 3000

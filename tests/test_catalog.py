@@ -110,7 +110,9 @@ def test_automatic_routing(shapes):
 def test_any_routing_list_turns_automatic_routing_off(shapes):
     options = Options(memory_tables=["seats", "bare"], episode_tables=["seats", "Users"])
     layers = mapping_of(routing.with_routing(shapes, options), "rel_id", "layer")
-    assert [layers[each] for each in (1, 2, 4, 7)] == ["episode", "memory", "knowledge", "knowledge"]
+    assert [layers[each] for each in (1, 2, 4, 7)] == [
+        "episode", "memory", "knowledge", "knowledge"
+    ]
 
 
 def test_unselected_tables_stay_in_links_but_are_not_related(untidy):

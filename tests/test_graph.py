@@ -68,7 +68,8 @@ def test_connected_components(spark):
 
 
 def test_nearest_seeds(spark):
-    edges, seeds = random_edges(80, 110) + [(3, 100), *((n, n + 1) for n in range(100, 109))], [3, 9, 40]
+    edges = random_edges(80, 110) + [(3, 100), *((n, n + 1) for n in range(100, 109))]
+    seeds = [3, 9, 40]
     reached = defaultdict(list)
     for seed in seeds:
         for node, distance in distances(seed, edges).items():

@@ -55,7 +55,8 @@ def test_the_side_table_lists_each_dangling_link(spark, tiny_dir, tmp_path):
 
 
 def test_the_size_forecast_is_within_a_tenth(spark, small_dir, small_db):
-    sizes = f"SELECT table_name, sum(strlen(line) + 1) FROM ({plain_sql('render_all_tables')}) GROUP BY 1"
+    lines = plain_sql("render_all_tables")
+    sizes = f"SELECT table_name, sum(strlen(line) + 1) FROM ({lines}) GROUP BY 1"
     items = f"SELECT table_name, items FROM ({plain_sql('corpus_stats')}) WHERE source_rows > 0"
     true_bytes, true_items = (dict(small_db.sql(query).fetchall()) for query in (sizes, items))
     forecasts = audits.estimate_migration_size(spark, small_dir).collect()
@@ -63,7 +64,8 @@ def test_the_size_forecast_is_within_a_tenth(spark, small_dir, small_db):
     for name, _, row_count, sampled_rows, est_bytes, est_items in forecasts:
         assert sampled_rows <= max(row_count / 10, 5000)
         assert est_bytes == pytest.approx(true_bytes[name], rel=0.1)
-        assert abs(est_items - true_items[name]) <= true_items[name] / 10 + math.ceil(row_count / 1000)
+        slack = true_items[name] / 10 + math.ceil(row_count / 1000)
+        assert est_items == pytest.approx(true_items[name], abs=slack)
 
 
 def test_link_sketches_are_within_their_bounds(spark, small_dir, small_db):
@@ -80,15 +82,22 @@ def test_link_sketches_are_within_their_bounds(spark, small_dir, small_db):
 
 
 def test_approximate_vector_hits_are_nearly_all_true_ones(spark, small_dir, small_db):
-    exact = {(row[0], row[2]): row[3] for row in small_db.sql(plain_sql("retrieve_by_vector")).fetchall()}
+    exact = {
+        (row[0], row[2]): row[3] for row in small_db.sql(plain_sql("retrieve_by_vector")).fetchall()
+    }
     found = rows_of(retrieval.retrieve_by_vector_approx(spark, small_dir))
-    good = [exact.get((question, product)) == pytest.approx(score) for question, _, product, score in found]
+    good = [
+        exact.get((question, product)) == pytest.approx(score)
+        for question, _, product, score in found
+    ]
     assert len(good) == len(exact) and sum(good) >= 0.9 * len(exact)
 
 
 def test_the_learned_ranking_keeps_up_with_fusion_and_is_repeatable(spark, small_dir, tmp_path):
     hits = rows_of(retrieval.learn_hybrid_ranking(spark, small_dir, str(tmp_path)))
-    rates = mapping_of(spark.read.parquet(str(tmp_path / "ranking_hit_rates")), "ranking", "hit_rate")
+    rates = mapping_of(
+        spark.read.parquet(str(tmp_path / "ranking_hit_rates")), "ranking", "hit_rate"
+    )
     assert rates["learned"] >= rates["fusion"] - 0.05
     assert spark.read.parquet(str(tmp_path / "ranking_models")).count() == 20
     assert hits == rows_of(retrieval.learn_hybrid_ranking(spark, small_dir))

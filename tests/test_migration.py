@@ -40,6 +40,11 @@ def migrated(spark, lending, tmp_path_factory):
     return store
 
 
+def assert_same_corpus(one, other):
+    assert rows_of(one.items(), "id", "text") == rows_of(other.items(), "id", "text")
+    assert rows_of(one.edges) == rows_of(other.edges)
+
+
 def test_each_table_is_stored_in_its_layer(lending, migrated):
     assert rows_of(run_summary(lending.described, migrated.corpus())) == [
         ("public.books", "knowledge", None, 2, 1, 1, 0, 7),
@@ -50,7 +55,9 @@ def test_each_table_is_stored_in_its_layer(lending, migrated):
         ("public.wishes", "knowledge", None, 1, 1, 1, 0, 5),
         ("total", None, None, 10, 6, 4, 2, 22),
     ]
-    assert rows_of(stored_totals(migrated.corpus())) == [("documents", 10), ("edges", 22), ("memories", 2)]
+    assert rows_of(stored_totals(migrated.corpus())) == [
+        ("documents", 10), ("edges", 22), ("memories", 2)
+    ]
     sizes = corpus_sizes(migrated.corpus()).where("table_name = 'members'")
     assert rows_of(sizes, "source_layer", "items", "source_rows", "collections") == [
         ("memory", 2, 2, 2),
@@ -64,7 +71,8 @@ def test_items_carry_their_origin(migrated):
         "books/9 - title: Moss.\n"
         "books/10 - title: Tides.; shelf_id: 2; price: 12. Belongs to shelves/2.\n"
     )
-    assert (document.pg_table, document.pg_part, document.pg_database) == ("books", "rows", "context")
+    origin = (document.pg_table, document.pg_part, document.pg_database)
+    assert origin == ("books", "rows", "context")
     assert document.related_tables == ["public.shelves", "public.loans", "public.wishes"]
     assert rows_of(migrated.read(MEMORIES), "collection", "entity", "pg_part") == [
         ("members:1", "members/1", "memory"),
@@ -79,12 +87,12 @@ def test_every_edge_leads_to_a_stored_definition(migrated):
 
 def test_a_rerun_changes_nothing_and_equals_the_unstored_corpus(lending, migrated):
     assert lending.run(migrated) == 2
-    stored, computed = migrated.corpus(), lending.corpus()
-    assert rows_of(stored.items(), "id", "text") == rows_of(computed.items(), "id", "text")
-    assert rows_of(stored.edges) == rows_of(computed.edges)
+    assert_same_corpus(migrated.corpus(), lending.corpus())
 
 
-def test_a_stopped_run_resumes_after_its_finished_tables(spark, lending, migrated, store, monkeypatch):
+def test_a_stopped_run_resumes_after_its_finished_tables(
+    spark, lending, migrated, store, monkeypatch
+):
     def stop_at_shelves(store, table, *rest):
         if table.plan.name == "shelves":
             raise InterruptedError
@@ -100,8 +108,7 @@ def test_a_stopped_run_resumes_after_its_finished_tables(spark, lending, migrate
     resumed = store.corpus()
     later = rows_of(resumed.items().where("run_id = 2"), "source_name")
     assert later == [("public.shelves",), ("public.wishes",)]
-    assert rows_of(resumed.items(), "id", "text") == rows_of(migrated.corpus().items(), "id", "text")
-    assert rows_of(resumed.edges) == rows_of(migrated.read(EDGES))
+    assert_same_corpus(resumed, migrated.corpus())
 
 
 def test_selecting_nothing_fails(spark):
@@ -144,7 +151,8 @@ def test_surplus_documents_stay_unless_pruned(spark, store):
     store_table(store, Table(TablePlan("other", ["id"]), spark.range(1)))
     store_table(store, Table(plan, spark.range(3)), single, run_id=1)
     store_table(store, Table(plan, spark.range(2)), single, run_id=2)
-    assert mapping_of(store.read(DOCUMENTS, "public.n"), "doc_index", "run_id") == {0: 2, 1: 2, 2: 1}
+    stored = store.read(DOCUMENTS, "public.n")
+    assert mapping_of(stored, "doc_index", "run_id") == {0: 2, 1: 2, 2: 1}
 
     store_table(store, Table(plan, spark.range(2)), single, run_id=3, prune=True)
     assert (store.read(DOCUMENTS).count(), store.read(EDGES).count()) == (3, 3)
@@ -154,7 +162,9 @@ def test_surplus_documents_stay_unless_pruned(spark, store):
 def test_pruning_clears_what_a_table_left_in_its_former_layer(spark, store):
     store_table(store, Table(PEOPLE, spark.range(2)), Options(emit_memories=False))
     store_table(store, Table(PEOPLE, spark.range(2)), prune=True)
-    assert rows_of(stored_totals(store.corpus())) == [("documents", 0), ("edges", 0), ("memories", 2)]
+    assert rows_of(stored_totals(store.corpus())) == [
+        ("documents", 0), ("edges", 0), ("memories", 2)
+    ]
 
 
 def test_rows_with_colliding_memory_ids_are_all_quarantined_once(spark, store):
@@ -172,15 +182,23 @@ def test_revisions_update_add_and_leave_memories(spark, store, tmp_path):
     cities = [(1, "Oslo"), (2, "Rome"), (3, "Bern"), (4, "Le Mans")]
     exported = Table(PEOPLE, spark.createDataFrame(cities, "id long, city string"))
     early, late = utc(2026, 1, 1), utc(2026, 1, 2)
-    log = [(11, late, False, 1, "Kyiv"), (11, late, False, 1, "Kyiv"), (12, early, False, 1, "Riga")]
-    log += [(13, late, False, 2, "Pisa"), (14, late, True, 2, None), (15, late, False, 4, "Le  Mans")]
-    log += [(16, late, False, 5, "Graz"), (17, late, False, None, "Nowhere")]
+    log = [
+        (11, late, False, 1, "Kyiv"),
+        (11, late, False, 1, "Kyiv"),
+        (12, early, False, 1, "Riga"),
+        (13, late, False, 2, "Pisa"),
+        (14, late, True, 2, None),
+        (15, late, False, 4, "Le  Mans"),
+        (16, late, False, 5, "Graz"),
+        (17, late, False, None, "Nowhere"),
+    ]
     revisions = spark.createDataFrame(log, REVISIONS)
 
     changes = plan_rerun([exported], [revised_table(exported, revisions)], str(tmp_path / "send"))
     kinds = [change for _, change in rows_of(changes, "id", "change")]
     assert kinds == ["changed", "stale", "unchanged", "unchanged", "added"]
-    assert rows_of(spark.read.parquet(str(tmp_path / "send")), "entity") == [("users/1",), ("users/5",)]
+    to_send = spark.read.parquet(str(tmp_path / "send"))
+    assert rows_of(to_send, "entity") == [("users/1",), ("users/5",)]
 
     store_table(store, exported)
     store_revised(store, exported, revisions, run_id=2)

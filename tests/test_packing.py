@@ -52,7 +52,9 @@ def bodies(documents):
 @pytest.mark.parametrize(("batch_size", "target_bytes"), [(1000, 24000), (7, 100), (4001, 300)])
 def test_documents_equal_sequential_packing(spark, batch_size, target_bytes):
     draw = random.Random(batch_size)
-    rows = [(key, "é" * draw.choice([1, 5, 20, 200])) for key in draw.sample(range(-9000, 9000), 9000)]
+    rows = [
+        (key, "é" * draw.choice([1, 5, 20, 200])) for key in draw.sample(range(-9000, 9000), 9000)
+    ]
     options = Options(batch_size=batch_size, target_bytes=target_bytes)
     table = Table(NOTES, spark.createDataFrame(rows, "id long, v string"))
     expected = greedy([f"notes/{key} - v: {text}." for key, text in sorted(rows)], options)

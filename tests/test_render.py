@@ -66,8 +66,12 @@ def test_any_name_is_printed_as_it_is(spark):
 
 def test_links_are_numbered_without_gaps(spark):
     plan = TablePlan("t", ["id"], [ForeignKey([name], name * 2) for name in "abc"])
-    rows = spark.createDataFrame([(1, 5, " ", 7), (2, None, None, None)], "id int, a int, b string, c int")
-    assert rows_of(record_links(Table(plan, rows))) == [("t/1", "a", 1, "aa/5"), ("t/1", "c", 2, "cc/7")]
+    rows = spark.createDataFrame(
+        [(1, 5, " ", 7), (2, None, None, None)], "id int, a int, b string, c int"
+    )
+    assert rows_of(record_links(Table(plan, rows))) == [
+        ("t/1", "a", 1, "aa/5"), ("t/1", "c", 2, "cc/7")
+    ]
     assert record_links(Table(TablePlan("t", ["id"]), rows)).isEmpty()
 
 
@@ -82,7 +86,9 @@ def test_rendering_is_one_projection_that_reads_no_binary_column(spark, tmp_path
 
 def test_generated_methods_stay_small_enough_to_be_compiled(spark):
     kinds = ["double", "string", "timestamp"] * 5
-    rows = spark.range(1).selectExpr(*[f"CAST(id + {at} AS {k}) AS c{at}" for at, k in enumerate(kinds)])
+    rows = spark.range(1).selectExpr(
+        *[f"CAST(id + {at} AS {k}) AS c{at}" for at, k in enumerate(kinds)]
+    )
     execution = render(Table(TablePlan("t"), rows))._jdf.queryExecution()
     code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

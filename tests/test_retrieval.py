@@ -35,7 +35,9 @@ def plain_terms(text):
 
 def ranked(question_id, scores, hits=5):
     best = sorted(scores, key=lambda key: (-round(scores[key], 6), key))[:hits]
-    return [(question_id, rank, key, pytest.approx(scores[key])) for rank, key in enumerate(best, 1)]
+    return [
+        (question_id, rank, key, pytest.approx(scores[key])) for rank, key in enumerate(best, 1)
+    ]
 
 
 def plain_bm25(texts, question):
@@ -78,7 +80,8 @@ def test_keyword_search_equals_brute_force(spark, tmp_path, stored):
     def prose(length):
         return " ".join(draw.choices(words, [1 / (n + 1) for n in range(150)], k=length))
 
-    texts = [prose(draw.randint(1, 40)) for _ in range(300)] + ["wört0 wört1"] * 100 + ["", "?!", None]
+    texts = [prose(draw.randint(1, 40)) for _ in range(300)]
+    texts += ["wört0 wört1"] * 100 + ["", "?!", None]
     asked = [prose(draw.randint(1, 8)) for _ in range(120)] + [" ".join(words), "unknown", "", None]
     documents, questions = (
         small_frame(spark, [(f"c{at % 2}", at, text) for at, text in enumerate(values)], schema)
@@ -132,12 +135,16 @@ def test_vector_search_equals_brute_force(spark, configure):
     assert rows_of(hits, *HIT, "score") == expected
 
 
-@pytest.mark.parametrize(("spread", "most_probed"), [(0.4, 0.3), (100, 1)], ids=["clustered", "noise"])
+@pytest.mark.parametrize(
+    ("spread", "most_probed"), [(0.4, 0.3), (100, 1)], ids=["clustered", "noise"]
+)
 def test_the_vector_index_finds_nearly_all_true_hits(spark, tmp_path, spread, most_probed):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(40, 16))
     points = (centres[draw.integers(40, size=6100)] + draw.normal(0, spread, (6100, 16))).tolist()
-    records, questions = vector_frames(spark, [*points[100:], [1, 2], None], [*points[:100], [2, 1]])
+    records, questions = vector_frames(
+        spark, [*points[100:], [1, 2], None], [*points[:100], [2, 1]]
+    )
     VectorIndex.build(records, str(tmp_path))
     index = VectorIndex.load(spark, str(tmp_path))
 
@@ -178,7 +185,9 @@ def test_a_model_never_sees_the_labels_of_its_own_fold(misleading_vectors):
 
 def test_learned_vectors_find_the_topic_of_held_out_questions(spark):
     draw = random.Random(5)
-    topics = [[topic + a + b for a in "abcdef" for b in "abcdef"] for topic in ("sea", "sky", "ore")]
+    topics = [
+        [topic + a + b for a in "abcdef" for b in "abcdef"] for topic in ("sea", "sky", "ore")
+    ]
     texts = [(at, " ".join(["the", str(at), *draw.sample(topics[at % 3], 8)])) for at in range(300)]
     asked = [(at, f"The {draw.choice(topics[at % 3])}?") for at in range(30)]
     hits = latent_search(
@@ -194,17 +203,25 @@ def test_learned_vectors_find_the_topic_of_held_out_questions(spark):
 
 
 def test_a_question_sees_only_its_own_collection(spark):
-    memories = small_frame(spark, [("m1", "u:1", "é" * 150)], "id string, collection string, text string")
+    memories = small_frame(
+        spark, [("m1", "u:1", "é" * 150)], "id string, collection string, text string"
+    )
     asked = enumerate(["u:1", "U:1", "u:1 ", "", None])
-    answers = entity_answers(memories, small_frame(spark, asked, "question_id long, collection string"))
+    answers = entity_answers(
+        memories, small_frame(spark, asked, "question_id long, collection string")
+    )
     assert mapping_of(answers, "question_id", "snippet") == {0: "é" * 140, 1: None, 2: None}
 
 
 def test_an_entity_gets_its_latest_dated_episodes(spark):
     people = Table(TablePlan("users", ["id"], layer=MEMORY), spark.range(1, 3))
     plan = TablePlan("calls", ["id"], [ForeignKey(["who"], "users")], EPISODE, "at")
-    calls = [(1, 1, utc(2025, 1, 2)), (2, 1, utc(2025, 1, 1)), (3, 1, utc(2025, 1, 1)), (4, 1, None)]
-    rows = spark.createDataFrame([*calls, (5, 9, utc(2025, 1, 1))], "id long, who long, at timestamp")
+    calls = [
+        (1, 1, utc(2025, 1, 2)), (2, 1, utc(2025, 1, 1)), (3, 1, utc(2025, 1, 1)), (4, 1, None)
+    ]
+    rows = spark.createDataFrame(
+        [*calls, (5, 9, utc(2025, 1, 1))], "id long, who long, at timestamp"
+    )
     busy, quiet = rows_of(entity_timelines(people, Table(plan, rows), latest=2))
     assert busy[:3] == ("users:1", 4, "2025-01-02T00:00:00.000Z")
     assert [line.split()[3] for line in busy[3].split("\n")[1:]] == ["calls/3", "calls/1"]

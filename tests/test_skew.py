@@ -52,7 +52,9 @@ def test_the_order_summary_splits_a_customer_with_many_orders(spark, orders, tmp
     tables = {
         "shop_orders": orders,
         "customers": spark.range(5000).selectExpr("id", "'someone' AS full_name"),
-        "order_items": spark.range(10).selectExpr("id AS order_id", "1 AS quantity", "2 AS unit_cents"),
+        "order_items": spark.range(10).selectExpr(
+            "id AS order_id", "1 AS quantity", "2 AS unit_cents"
+        ),
     }
     for name, rows in tables.items():
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -71,7 +73,9 @@ def test_identical_keyless_rows_are_divided_among_tasks(orders, monkeypatch):
     block_sizes, number_sorted = [], packing.number_sorted
 
     def measured(rows, *block):
-        block_sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        block_sizes.extend(
+            size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()
+        )
         return number_sorted(rows, *block)
 
     monkeypatch.setattr(packing, "number_sorted", measured)

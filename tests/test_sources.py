@@ -32,7 +32,9 @@ def partial_export(spark, tmp_path_factory):
 
 def test_the_catalog_decides_columns_and_unselected_tables_need_no_file(partial_export):
     lines = Migration(partial_export, "public", Options(tables=["shelves"])).lines()
-    assert rows_of(lines, "line")[1] == ("shelves/2 - name: Alcove; within: 1. Belongs to shelves/1.",)
+    assert rows_of(lines, "line")[1] == (
+        "shelves/2 - name: Alcove; within: 1. Belongs to shelves/1.",
+    )
 
 
 def test_a_missing_file_or_column_fails_the_planning(partial_export):
@@ -74,7 +76,9 @@ def test_an_export_is_read_with_the_declared_schema(partial_export):
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_exports_round_trip_and_damaged_records_are_set_aside(spark, tmp_path, file_format):
-    texts = [None, "", " ", '"', '""', "a,b", " pad\t", "x\r\ny\r", "\n", "\\", '\\"', "\\N", "null"]
+    texts = [
+        None, "", " ", '"', '""', "a,b", " pad\t", "x\r\ny\r", "\n", "\\", '\\"', "\\N", "null"
+    ]
     texts += ["#note", "\ufeff😀\u2028\x85", "y" * 100_000]
     moment = utc(1999, 12, 31, 23, 59, 59, 123456)
     schema = T.DataType.fromDDL("id bigint, note string, at timestamp, day date, last string")
@@ -114,7 +118,8 @@ class OneTableDialect(PostgresDialect):
 def test_a_database_is_read_once_in_parallel_with_quoted_names(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-    statement = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
+    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
+    statement = connection.createStatement()
     table = quoted('odd"s', "Rate Cards")
     statement.execute(f'CREATE TABLE {table} ("Id" bigint, "select" varchar(20))')
     statement.execute(f"""CREATE VIEW {quoted('odd"s', "all")} AS SELECT "Id" FROM {table}""")

@@ -59,7 +59,8 @@ def test_ordered_deliveries_equal_a_batch_run_despite_a_replay(spark, store, arr
 
 
 def test_late_episodes_follow_a_batch_migration_with_their_true_times(spark, store, arrive):
-    plan, schema = TablePlan("calls", ["id"], layer=EPISODE, time_column="at"), "id long, at timestamp"
+    plan = TablePlan("calls", ["id"], layer=EPISODE, time_column="at")
+    schema = "id long, at timestamp"
     store_table(store, Table(plan, small_frame(spark, [(1, utc(2025, 6, 1))], schema)))
     late = small_frame(spark, [(2, None), (3, utc(2020, 1, 1))], schema)
     arrive(late, partial(start_document_stream, plan=plan))
@@ -103,4 +104,6 @@ def test_replies_count_once_in_the_utc_hour_they_were_logged(spark, store, arriv
     counts = store.read(progress.HOURLY_INGESTS).selectExpr(
         "unix_seconds(hour_start) % 86400 / 3600", "call_kind", "replies", "failed", "edges"
     )
-    assert rows_of(counts) == [(9, "document", 6, 1, 5), (9, "memory", 1, 0, 0), (11, "document", 1, 0, 0)]
+    assert rows_of(counts) == [
+        (9, "document", 6, 1, 5), (9, "memory", 1, 0, 0), (11, "document", 1, 0, 0)
+    ]

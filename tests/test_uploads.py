@@ -153,7 +153,8 @@ REQUEST = {"source_name": "s", "call_kind": "document", "ids": ["a", "b"], "payl
 def test_only_passing_failures_are_retried(status, calls):
     store = FailingStore(status)
     logged = list(send_requests(store, [REQUEST], IMPATIENT))
-    assert [(each["sent_id"], each["error_text"]) for each in logged] == [("a", "refused"), ("b", "refused")]
+    errors = {each["sent_id"]: each["error_text"] for each in logged}
+    assert errors == {"a": "refused", "b": "refused"}
     assert store.calls == calls
 
 
@@ -184,7 +185,5 @@ def test_the_http_client_posts_a_multipart_form():
 
     head = f"Content-Type: {sent[0].get_header('Content-type')}\r\n\r\n".encode()
     form = email.parser.BytesParser(policy=email.policy.HTTP).parsebytes(head + sent[0].data)
-    assert [(part.get_filename(), part.get_payload(decode=True).decode()) for part in form.iter_parts()] == [
-        (None, "true"),
-        ("odd%22name.md", "# é\n"),
-    ]
+    parts = {part.get_filename(): part.get_payload(decode=True) for part in form.iter_parts()}
+    assert parts == {None: b"true", "odd%22name.md": "# é\n".encode()}

@@ -148,7 +148,9 @@ def test_the_length_cap_is_an_option_and_applies_to_every_type(spark):
 
 
 def test_json_that_arrives_as_text_is_made_compact(spark):
-    cases = {'{"z": [1, 2], "a": "x \\" y"}': '{"z":[1,2],"a":"x \\" y"}', '"a\\"b"': 'a"b', "null": None}
+    cases = {
+        '{"z": [1, 2], "a": "x \\" y"}': '{"z":[1,2],"a":"x \\" y"}', '"a\\"b"': 'a"b', "null": None
+    }
     rows = spark.createDataFrame([(text,) for text in cases], "v string")
     assert dict(rows.selectExpr("v", minified_json("v")).collect()) == cases
 
