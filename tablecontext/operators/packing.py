@@ -59,7 +59,7 @@ def row_places(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     order = list(dict.fromkeys(table.order_columns))
     keys = table.rows.select(*map(identifier, order))
     if not table.plan.primary_key:
-        keys, order = keys.withColumn("_copy", F.monotonically_increasing_id()), [*order, "_copy"]
+        keys, order = _told_apart(keys), [*order, "_copy"]
     return number_rows(keys, order).rows.selectExpr(
         f"{key_of(keys, table.key_columns, options)} AS record_key",
         f"{ORDINAL} AS ordinal",
@@ -166,6 +166,11 @@ def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, str
         ranged = table.with_rows(table.rows.repartitionByRange(*ascending(table.key_columns)))
         lines = render(ranged, options, keep).sortWithinPartitions(*ascending(["_lead", "line"]))
     else:
-        copies = render(table, options, keep).withColumn("_copy", F.monotonically_increasing_id())
+        copies = _told_apart(render(table, options, keep).drop("record_key", "label"))
         lines = range_sort(copies, ascending(["_lead", "line", "_copy"]))
     return lines.drop("_lead", "_copy", "record_key", "label")
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Give each row a distinct `_copy`. It is written, or a retried task could number anew."""
+    return materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))

@@ -9,8 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression doubles the time to build a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every table brings generated classes of its own, more than the default cache can keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The library ships no jars, so compiling need not look for classes among a session's own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
