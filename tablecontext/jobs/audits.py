@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.concurrency import side_by_side
+from tablecontext.concurrency import for_each, side_by_side
 from tablecontext.jobs.outputs import save_output
 from tablecontext.jobs.shop import shop_migration, shop_source, shop_tables
 from tablecontext.operators import audits, constraints, profiling
 from tablecontext.operators.frames import union_all
+from tablecontext.operators.render import all_links
 from tablecontext.plans.catalog import listed_tables, table_shapes
 from tablecontext.plans.relations import foreign_keys, key_ends, neighbours
 from tablecontext.scratch import materialize
@@ -94,8 +93,7 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_migration_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each table's text volume and item count from a sample, before the full run."""
     tables = [each for each in shop_migration(spark, data_dir).tables if each.plan.kind == "table"]
-    forecasts = [partial(profiling.size_forecast, table) for table in tables]
-    return union_all(side_by_side(spark, forecasts))
+    return union_all(for_each(spark, profiling.size_forecast, tables))
 
 
 def line_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +103,4 @@ def line_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_link_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many records each foreign key points at, and find the most linked one."""
-    return profiling.link_fanout(audits.all_links(shop_tables(spark, data_dir)))
+    return profiling.link_fanout(all_links(shop_tables(spark, data_dir)))

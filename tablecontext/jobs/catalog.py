@@ -11,6 +11,7 @@ from tablecontext.jobs.shop import shop_source, shop_tables
 from tablecontext.operators.ordering import number_within_groups
 from tablecontext.options import Options
 from tablecontext.plans import catalog, relations, routing
+from tablecontext.plans.discovery import suggest_keys
 from tablecontext.sources.declared import column_inventory
 
 WITHOUT_WORKING_TABLES = Options(skip_tables=["scratch", "import_rows", "users"])
@@ -87,8 +88,12 @@ def catalog_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive a catalog of columns, with exact row and null counts, from the files alone."""
-    tables = {table.plan.name: table.rows for table in shop_tables(spark, data_dir)}
-    return save_output(column_inventory(tables), output, "file_catalog")
+    return save_output(column_inventory(_bare_tables(spark, data_dir)), output, "file_catalog")
+
+
+def suggest_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest from the values alone which keys to declare for files that have no catalog."""
+    return suggest_keys(_bare_tables(spark, data_dir))
 
 
 def select_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +209,10 @@ def related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _bare_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {table.plan.name: table.rows for table in shop_tables(spark, data_dir)}
+
+
 def _with_own_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = warehouse_shapes(spark, data_dir)
     ends = relations.key_ends(relations.foreign_keys(shapes))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.jobs import shop
-from tablecontext.jobs.shop import shop_source, shop_table
+from tablecontext.jobs.outputs import save_output
+from tablecontext.jobs.shop import shop_migration, shop_source, shop_table
 from tablecontext.operators import graph
 from tablecontext.operators.frames import lookup_join
-from tablecontext.operators.render import row_label
+from tablecontext.operators.navigation import links_between_items
+from tablecontext.operators.render import all_links, row_label
 from tablecontext.plans.catalog import Catalog, listed_tables, table_shapes
 from tablecontext.plans.relations import foreign_keys, key_ends, neighbours
 from tablecontext.scratch import materialize
@@ -25,6 +27,13 @@ def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.paths_to_root(categories.rows.selectExpr(*nodes))
 
 
+def item_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store for each document and memory the items that hold the records its lines point at."""
+    migration = shop_migration(spark, data_dir)
+    links = links_between_items(migration.corpus(), all_links(migration.tables))
+    return save_output(links, output, "item_links")
+
+
 def linked_table_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the warehouse into groups of tables that can be migrated without breaking a link."""
     catalog = shop_source(spark, data_dir).catalog()

@@ -12,11 +12,10 @@ from tablecontext.functions.times import readable_time
 from tablecontext.functions.values import time_steps
 from tablecontext.jobs import shop
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_table, shop_tables
-from tablecontext.operators.audits import all_links
 from tablecontext.operators.frames import union_all
 from tablecontext.operators.packing import line_assignments, row_places
 from tablecontext.operators.printing import printed, select_stepwise
-from tablecontext.operators.render import render
+from tablecontext.operators.render import all_links, render
 from tablecontext.options import DEFAULT_OPTIONS, MAX_VALUE_CHARS, Options
 from tablecontext.plans.table import ForeignKey, TablePlan
 

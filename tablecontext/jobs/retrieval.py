@@ -14,7 +14,6 @@ from tablecontext.jobs.outputs import output_path, output_store, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_table, shop_tables
 from tablecontext.operators.definitions import definition_markdown
 from tablecontext.operators.documents import table_documents
-from tablecontext.operators.frames import union_all
 from tablecontext.operators.memories import table_memories
 from tablecontext.operators.render import render
 from tablecontext.operators.timelines import documents_by_day, entity_timelines
@@ -23,7 +22,7 @@ from tablecontext.plans.describe import describe_tables
 from tablecontext.retrieval import context, learning
 from tablecontext.retrieval.keyword import KeywordIndex, keyword_search
 from tablecontext.retrieval.latent import latent_search
-from tablecontext.retrieval.ranking import best_hits, fuse
+from tablecontext.retrieval.ranking import best_hits, fuse, ranking_quality
 from tablecontext.retrieval.vector_index import VectorIndex
 from tablecontext.retrieval.vectors import vector_search
 from tablecontext.scratch import materialize
@@ -95,6 +94,17 @@ def retrieve_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _product_hits(hits, "keyword_rank", "vector_rank", "score")
 
 
+def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how high keywords, vectors and their fusion rank the products that askers opened."""
+    candidates = materialize(_fused_candidates(spark, data_dir))
+    rankings = {
+        "keyword": candidates.withColumnRenamed("keyword_rank", "hit_rank"),
+        "vector": candidates.withColumnRenamed("vector_rank", "hit_rank"),
+        "fusion": best_hits(candidates, 2 * HITS_TO_FUSE, FUSED_DECIMALS),
+    }
+    return ranking_quality(rankings, _opened_products(spark, data_dir))
+
+
 def learn_hybrid_ranking(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -103,17 +113,13 @@ def learn_hybrid_ranking(
     Stores the models, and their held-out hit rate beside that of plain fusion.
     """
     candidates = materialize(_fused_candidates(spark, data_dir))
-    opened = _questions(spark, data_dir).selectExpr("question_id", "opened_product_id AS opened_id")
+    opened = _opened_products(spark, data_dir)
     featured = materialize(learning.with_features(candidates))
     weights = learning.train_held_out(featured, opened)
     learned = learning.rank_held_out(featured, weights)
     rankings = {"learned": learned, "fusion": best_hits(candidates, decimals=FUSED_DECIMALS)}
-    rates = union_all(
-        learning.hit_rate(hits, opened).withColumn("ranking", F.lit(name))
-        for name, hits in rankings.items()
-    )
     save_output(learning.weights_table(spark, weights), output, "ranking_models")
-    save_output(rates, output, "ranking_hit_rates")
+    save_output(ranking_quality(rankings, opened), output, "ranking_hit_rates")
     return learned.selectExpr("question_id", "hit_rank", "fold", "id AS product_id", "score")
 
 
@@ -171,6 +177,10 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.withColumnRenamed("embedding", "vector")
 
 
+def _opened_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _questions(spark, data_dir).selectExpr("question_id", "opened_product_id AS opened_id")
+
+
 def _document_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     documents = shop_migration(spark, data_dir).documents()
     return documents, keyword_search(documents, _questions(spark, data_dir))

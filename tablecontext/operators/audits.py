@@ -14,7 +14,7 @@ from tablecontext.functions.values import always_fits, uncut_steps
 from tablecontext.operators.documents import document_lines
 from tablecontext.operators.frames import broadcast_if_small, lookup_join, union_all
 from tablecontext.operators.printing import key_of, select_stepwise
-from tablecontext.operators.render import record_links, row_label
+from tablecontext.operators.render import all_links, own_label, row_label
 from tablecontext.operators.replies import ACCEPTS_DOCUMENT
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import Table
@@ -22,12 +22,6 @@ from tablecontext.plans.table import Table
 # Literal signs that a transport envelope or escaped JSON has leaked into prose.
 DIRTY_MARKERS = {"base64": "html_base64", "tenant": '"tenant_id"', "escaped": '\\"'}
 
-# A line opens with its own label, after the date if it is an episode.
-_OWN_LABEL = (
-    r"(?s)\A(?:On \S+ \S+Z, )?(.*?)"
-    r"(?: was recorded| is a | - | links | has no additional fields\.)"
-)
-
 
 def is_dirty(text: Column) -> Column:
     return F.greatest(*[text.contains(marker) for marker in DIRTY_MARKERS.values()])
@@ -46,14 +40,6 @@ def count_dirty(flags: DataFrame) -> DataFrame:
     return flags.groupBy("table_name", "source_layer").agg(F.count("*").alias("items"), *counts)
 
 
-def all_links(tables: Sequence[Table], options: Options = DEFAULT_OPTIONS) -> DataFrame:
-    """The `record_links` of several tables, with the `table_name` of the referring one."""
-    return union_all(
-        record_links(table, options).withColumn("table_name", F.lit(table.plan.name))
-        for table in tables
-    )
-
-
 def link_targets(tables: Sequence[Table], options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """Per foreign key and `target_label`, its number of `links` and whether a row has that label.
 
@@ -154,11 +140,6 @@ def value_losses(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     )
 
 
-def own_label(line: Column) -> Column:
-    """The label of the row that a line records, as opposed to any that it mentions."""
-    return F.regexp_extract(line, _OWN_LABEL, 1)
-
-
 def row_coverage(expectations: DataFrame, documents: DataFrame) -> DataFrame:
     """Compare the lines in stored documents with the `expected` number for each `label`.
 
@@ -166,7 +147,7 @@ def row_coverage(expectations: DataFrame, documents: DataFrame) -> DataFrame:
     """
     stored = (
         document_lines(documents, "doc_index")
-        .groupBy(own_label(F.col("line")).alias("label"))
+        .groupBy(F.expr(own_label("line")).alias("label"))
         .agg(F.count("*").cast("int").alias("copies"), F.max("doc_index").alias("last_doc_index"))
     )
     copies, expected = F.col("copies"), F.col("expected")

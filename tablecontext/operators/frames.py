@@ -39,10 +39,15 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def is_small(keys: DataFrame) -> bool:
+    """Whether these rows are few enough for their keys to be broadcast."""
+    return keys.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute rows once, and have a join broadcast them only if they turn out to be few."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.operators.frames import lookup_join, spread_by, union_all
-from tablecontext.operators.local_graph import lowest_connected
+from tablecontext.operators.local_graph import lowest_connected, shortest_ways
 from tablecontext.scratch import materialize
 
 _JUMPS_PER_PASS = 3
-_HOPS_PER_PASS = 3
 
 
 def paths_to_root(nodes: DataFrame) -> DataFrame:
@@ -71,25 +70,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every `id` reachable from a seed, with its `distance` and the least `seed` that near."""
-    steps = materialize(edges.select(F.col("src").alias("id"), "dst").distinct())
-    frontier = seeds.select("id", F.lit(0).alias("distance"), F.col("id").alias("seed"))
-    found, distance = [frontier], 0
-    while not frontier.isEmpty():
-        levels = []
-        for _ in range(_HOPS_PER_PASS):
-            distance += 1
-            frontier = (
-                frontier.join(steps, "id")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.lit(distance).alias("distance"), F.min("seed").alias("seed"))
-            )
-            levels.append(frontier)
-        nearest = _least(union_all(levels), ["id"], ["distance", "seed"])
-        fresh = materialize(nearest.join(union_all(found), "id", "left_anti"))
-        found.append(fresh)
-        frontier = fresh.where(F.col("distance") == distance)
-    return union_all(found)
+    """Every `id` reachable from a seed, with its `distance` and the least `seed` that near.
+
+    In each pass a task follows its own edges as far as they go. So the number of passes is that
+    of the crossings between tasks on a path, not the length of the path.
+    """
+    edges = materialize(edges.select("src", "dst").distinct())
+    labels = seeds.selectExpr("id", "0 AS distance", "id AS seed")
+    schema = labels.schema.toNullable()
+    while True:
+        starts = edges.join(labels.withColumnRenamed("id", "src"), "src", "left")
+        offers = starts.repartitionByRange("src", "dst").mapInArrow(shortest_ways, schema)
+        both = labels.selectExpr("*", "false AS is_new").union(offers.selectExpr("*", "true"))
+        best = materialize(_least(both, ["id"], ["distance", "seed", "is_new"]))
+        labels = best.drop("is_new")
+        if best.where("is_new").isEmpty():
+            return labels
 
 
 def within_hops(edges: DataFrame, max_hops: int) -> DataFrame:

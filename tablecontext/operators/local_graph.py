@@ -1,4 +1,4 @@
-"""Merging the nodes that one task's share of the edges already connects.
+"""What a task can tell from its own share of the edges, which saves passes over all of them.
 
 The module is pickled by value, so executors need NumPy and PyArrow but not this package.
 """
@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_AT_ONCE = 100
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def lowest_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,6 +37,33 @@ def lowest_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch([nodes, draws[roots], nodes[roots]], ["node", "draw", "lowest"])
 
 
+def shortest_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least `distance` and `seed` that these edges can offer each `id`.
+
+    An edge has `src` and `dst`, and the `distance` and `seed` of its source if they are known.
+    """
+    for group in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(group)
+        known = edges.drop_null()
+        ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+        nodes, places = np.unique(ends, return_inverse=True)
+        sources, targets = np.split(places, 2)
+        seeds, seed_places = np.unique(known["seed"].to_numpy(), return_inverse=True)
+        # One number orders by distance and then by seed, and a step adds `len(seeds)` to it.
+        labels = np.full(len(nodes), _UNREACHED)
+        distances = known["distance"].to_numpy().astype(np.int64)
+        labels[np.searchsorted(nodes, known["src"])] = distances * len(seeds) + seed_places
+        improved = labels < _UNREACHED
+        while improved.any():
+            before, active = labels.copy(), improved[sources]
+            np.minimum.at(labels, targets[active], before[sources[active]] + len(seeds))
+            improved = labels < before
+        reached = labels < _UNREACHED
+        distances, seed_places = np.divmod(labels[reached], len(seeds))
+        found = [nodes[reached], distances.astype(np.int32), seeds[seed_places]]
+        yield pa.record_batch(found, ["id", "distance", "seed"])
+
+
 def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The least number connected to each of 0 to `count` - 1."""
     roots = np.arange(count)

@@ -18,6 +18,7 @@ from tablecontext.functions.sql import identifier, literal, string_array
 from tablecontext.functions.text import optional
 from tablecontext.functions.times import readable_time
 from tablecontext.functions.values import time_steps
+from tablecontext.operators.frames import union_all
 from tablecontext.operators.printing import key_of, printed, select_stepwise
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import EPISODE, MEMORY, ForeignKey, Table, TablePlan
@@ -81,11 +82,25 @@ def record_links(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     )
 
 
+def all_links(tables: Sequence[Table], options: Options = DEFAULT_OPTIONS) -> DataFrame:
+    """The `record_links` of several tables, with the `table_name` of the referring one."""
+    return union_all(
+        record_links(table, options).selectExpr("*", f"{literal(table.plan.name)} AS table_name")
+        for table in tables
+    )
+
+
 def row_label(table: Table, options: Options = DEFAULT_OPTIONS) -> str:
     """The expression for each source row's label, `{table}/{key}`."""
     return _label(table.plan.name, key_of(table.rows, table.key_columns, options))
 
 
+def own_label(line: str) -> str:
+    """The expression for the label of the row that a line records, not of any that it mentions."""
+    verbs = r" was recorded| is a | - | links | has no additional fields\."
+    return rf"regexp_extract({line}, r'(?s)\A(?:On \S+ \S+Z, )?([^/]*/.*?)(?:{verbs})', 1)"
+
+
 def _print_values(
     table: Table, field_names: Sequence[str], options: Options, keep: Mapping[str, str]
 ) -> tuple[DataFrame, dict[str, str]]:

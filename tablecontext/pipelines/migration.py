@@ -26,7 +26,7 @@ from tablecontext.pipelines.storing import (
 )
 from tablecontext.plans.describe import collect_plans, describe_schema
 from tablecontext.plans.table import Table
-from tablecontext.scratch import checkpoint
+from tablecontext.scratch import checkpoint, materialize, scratch_scope
 from tablecontext.sinks.store import ContextStore
 from tablecontext.sources.base import Source, open_table
 
@@ -62,6 +62,7 @@ class Migration:
         self.spark = source.spark
         self.schema = schema
         self.options = options
+        self._is_live = source.is_live
         self.described = checkpoint(describe_schema(source.catalog(), schema, options))
         plans = collect_plans(self.described)
         if not plans:
@@ -90,17 +91,22 @@ class Migration:
 
     def documents(self) -> DataFrame:
         """All definitions and record documents, without storing them."""
+
+        def documents_of(table: Table) -> DataFrame:
+            return table_documents(self._at_rest(table), self.options)
+
         packed = [table for table in self.tables if not yields_memories(table.plan, self.options)]
-        packing = partial(table_documents, options=self.options)
-        return union_all([*for_each(self.spark, packing, packed), self.definitions()])
+        return union_all([*for_each(self.spark, documents_of, packed), self.definitions()])
 
     def memories(self) -> DataFrame:
         """All memories, without storing them."""
-        memories = [
-            table_memories(screen_collisions(table, self.options).accepted, self.options)
-            for table in self.tables
-            if yields_memories(table.plan, self.options)
-        ]
+
+        def memories_of(table: Table) -> DataFrame:
+            screened = screen_collisions(self._at_rest(table), self.options)
+            return table_memories(screened.accepted, self.options)
+
+        people = [table for table in self.tables if yields_memories(table.plan, self.options)]
+        memories = for_each(self.spark, memories_of, people)
         return union_all(memories or [small_frame(self.spark, [], schema_of(MEMORY_COLUMNS))])
 
     def corpus(self) -> Corpus:
@@ -132,7 +138,8 @@ class Migration:
         def store_one(table: Table) -> None:
             name = table.plan.qualified_name
             if last_run_of(store, name) not in range(progress.first_run_id, progress.run_id):
-                store_table(store, table, self.options, progress.run_id, prune)
+                with scratch_scope():
+                    store_table(store, self._at_rest(table), self.options, progress.run_id, prune)
                 log.info("stored %s as %s", name, table.plan.layer)
 
         for_each(self.spark, store_one, self.tables, tables_at_once)
@@ -140,6 +147,10 @@ class Migration:
         self._record(store, progress)
         return progress.run_id
 
+    def _at_rest(self, table: Table) -> Table:
+        """Packing reads a table more than once, so one that may change is copied first."""
+        return table.with_rows(materialize(table.rows)) if self._is_live else table
+
     def _begin(self, store: ContextStore, resume: bool) -> _Progress:
         options = json.dumps(dataclasses.asdict(self.options))
         recorded = store.mark(f"migration {self.schema}")

@@ -78,16 +78,6 @@ def weights_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
     return small_frame(spark, rows, "held_out_fold int, feature string, weight double")
 
 
-def hit_rate(hits: DataFrame, opened: DataFrame) -> DataFrame:
-    """One row: the labelled `questions` with hits, and the share that got the opened record."""
-    found = (
-        hits.join(opened.dropna(subset="opened_id"), "question_id")
-        .groupBy("question_id")
-        .agg(F.max(F.col("id") == F.col("opened_id")).cast("int").alias("found"))
-    )
-    return found.agg(F.count("*").alias("questions"), F.avg("found").alias("hit_rate"))
-
-
 def _linear_score(weights: np.ndarray) -> Column:
     products = [
         f"{number_array(per_fold, 'double')}[fold] * features[{at}]"

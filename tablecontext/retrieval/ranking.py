@@ -1,11 +1,13 @@
-"""Turning scores into ranked hits, and merging rankings."""
+"""Turning scores into ranked hits, merging rankings, and judging them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.operators.frames import top_per_group
+from tablecontext.operators.frames import top_per_group, union_all
 
 HITS = 5
 FUSION_OFFSET = 60
@@ -42,3 +44,22 @@ def fuse(keyword_hits: DataFrame, vector_hits: DataFrame) -> DataFrame:
 def reciprocal_rank(rank: Column) -> Column:
     """What a place in one ranking adds to the fused score; nothing for an absent record."""
     return F.coalesce(1.0 / (rank + FUSION_OFFSET), F.lit(0.0))
+
+
+def ranking_quality(rankings: Mapping[str, DataFrame], opened: DataFrame) -> DataFrame:
+    """Per named `ranking`, how high it places the `opened_id` of the questions that have one.
+
+    `first_rate` is the share of questions with that record first, and `hit_rate` the share with
+    it among the usual five hits. A record that is not ranked at all counts as a miss.
+    """
+    wanted = opened.selectExpr("question_id", "opened_id AS id").dropna()
+    places = union_all(
+        wanted.join(hits, ["question_id", "id"], "left").withColumn("ranking", F.lit(name))
+        for name, hits in rankings.items()
+    )
+    return places.groupBy("ranking").agg(
+        F.count("*").alias("questions"),
+        F.expr("count_if(hit_rank = 1) / count(*) AS first_rate"),
+        F.expr(f"count_if(hit_rank <= {HITS}) / count(*) AS hit_rate"),
+        F.expr("avg(coalesce(1 / hit_rank, 0)) AS mean_reciprocal_rank"),
+    )

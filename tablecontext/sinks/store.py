@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecontext.files import Folder
 from tablecontext.operators.corpus import (
@@ -30,7 +31,7 @@ from tablecontext.operators.corpus import (
     Corpus,
     schema_of,
 )
-from tablecontext.operators.frames import small_frame, union_all
+from tablecontext.operators.frames import broadcast_if_small, is_small, small_frame, union_all
 
 
 @dataclass(frozen=True)
@@ -138,18 +139,14 @@ class ContextStore:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _current_rows(self, table: StoredTable, sources: Sequence[Generations]) -> DataFrame:
+        """The newest generations, and of older ones the rows whose key no later one holds."""
         newest = [folder for generations in sources for folder in _flatten(generations[-1:])]
-        older = [rows for generations in sources for rows in self._unreplaced(table, generations)]
-        return union_all([self._scan(table, newest), *older])
-
-    def _unreplaced(self, table: StoredTable, generations: Generations) -> list[DataFrame]:
-        """For each generation but the newest, the rows whose key no later one holds."""
-        return [
-            self._scan(table, folders).join(
-                self._scan(table, _flatten(generations[age + 1 :])), list(table.key), "left_anti"
-            )
-            for age, folders in enumerate(generations[:-1])
-        ]
+        parts = [self._scan(table, newest)]
+        for generations in sources:
+            for age, folders in enumerate(generations[:-1]):
+                later = self._scan(table, _flatten(generations[age + 1 :]))
+                parts.append(self._scan(table, folders).join(later, list(table.key), "left_anti"))
+        return union_all(parts)
 
 
 class Change:
@@ -190,12 +187,13 @@ class Change:
         updates need not rewrite a large table each time.
         """
         folder = self._write(table, rows)
+        written = self._store._scan(table, [folder])
         generations = [*self._generations(table, source), [folder]]
         if len(generations) > merge_every:
-            survivors = union_all(self._store._unreplaced(table, generations))
+            survivors = _without_keys_of(written, self.read(table, source), list(table.key))
             generations = [[self._write(table, survivors), folder]]
         self._pending[table.name, source] = generations
-        return self._store._scan(table, [folder])
+        return written
 
     def mark(self, name: str, value: Any) -> None:
         """Record a small JSON value, such as how far a job has come, along with the rows."""
@@ -222,6 +220,14 @@ class Change:
         return folder
 
 
+def _without_keys_of(newer: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """An anti-join that shuffles no text if few rows are replaced, or if few are not."""
+    if is_small(newer):
+        return rows.join(F.broadcast(newer.select(*key)), key, "left_anti")
+    surviving = rows.select(*key).join(newer, key, "left_anti")
+    return rows.join(broadcast_if_small(surviving), key, "left_semi")
+
+
 def _flatten(generations: Generations) -> list[str]:
     return [folder for folders in generations for folder in folders]
 

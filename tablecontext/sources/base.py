@@ -14,15 +14,20 @@ from tablecontext.plans.table import Table, TablePlan, require_columns
 
 
 class Source(Protocol):
-    """A catalog, and the rows of the tables it lists."""
+    """A catalog, and the rows of the tables it lists.
+
+    Attributes:
+        is_live: Whether reading a table twice may give different rows.
+    """
 
     spark: SparkSession
+    is_live: bool
 
     def catalog(self) -> Catalog:
         """The tables, columns and constraints that the source declares."""
 
     def rows(self, plan: TablePlan) -> DataFrame:
-        """The rows of one table or view. Reading them twice must give the same rows."""
+        """The rows of one table or view."""
 
 
 def open_table(source: Source, plan: TablePlan) -> Table:

@@ -28,6 +28,8 @@ class Declared:
 class DeclaredSource:
     """A schema made of DataFrames. Fails at once if a key names an unknown table or column."""
 
+    is_live = False
+
     def __init__(
         self, spark: SparkSession, tables: Mapping[str, Declared], schema: str = "public"
     ) -> None:

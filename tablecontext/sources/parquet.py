@@ -18,6 +18,8 @@ class ParquetSource:
     is computed by the function that `views` gives for its name.
     """
 
+    is_live = False
+
     def __init__(
         self,
         spark: SparkSession,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablecontext import Declared, DeclaredSource, ForeignKey, Migration, Options, Table, TablePlan
 from tablecontext.operators import audits, constraints, profiling
 from tablecontext.operators.documents import table_documents
-from tablecontext.operators.render import render
+from tablecontext.operators.render import all_links, render
 from tablecontext.plans.table import EPISODE, MEMORY
 from tests.support import mapping_of, rows_of
 
@@ -114,7 +114,7 @@ def test_fanout_sketches_with_and_without_a_much_linked_record(spark):
     rows = spark.range(300_000).withColumns(
         {"part_of": F.expr("IF(id % 3 = 0, 0, id)"), "tag": F.col("id")}
     )
-    skewed, even = rows_of(profiling.link_fanout(audits.all_links([Table(ITEMS, rows)])))
+    skewed, even = rows_of(profiling.link_fanout(all_links([Table(ITEMS, rows)])))
     assert skewed[2:] == (
         300_000, pytest.approx(200_001, 0.05), "items/0", pytest.approx(100_000, 0.01)
     )

@@ -7,7 +7,9 @@ import pytest
 
 from tablecontext import Declared, Migration, Options, Table, TablePlan, migrate
 from tablecontext.__main__ import main
+from tablecontext.operators.navigation import links_between_items
 from tablecontext.operators.profiling import corpus_sizes, run_summary
+from tablecontext.operators.render import all_links
 from tablecontext.pipelines import migration as migration_module
 from tablecontext.pipelines.preview import preview
 from tablecontext.pipelines.revising import plan_rerun, revised_table, store_revised
@@ -85,6 +87,15 @@ def test_every_edge_leads_to_a_stored_definition(migrated):
     assert migrated.read(EDGES).join(ids, "dst", "left_anti").isEmpty()
 
 
+def test_links_lead_to_the_items_that_hold_their_targets(lending, migrated):
+    links = links_between_items(migrated.corpus(), all_links(lending.tables))
+    assert rows_of(links.where("src LIKE '%loans%'"), "dst", "links") == [
+        ("pg::public.books::rows::00000", 3),
+        ("pg::public.members::memory::1", 2),
+        ("pg::public.members::memory::2", 1),
+    ]
+
+
 def test_a_rerun_changes_nothing_and_equals_the_unstored_corpus(lending, migrated):
     assert lending.run(migrated) == 2
     assert_same_corpus(migrated.corpus(), lending.corpus())

@@ -20,7 +20,7 @@ from tablecontext.plans.table import EPISODE, MEMORY
 from tablecontext.retrieval import keyword, learning, tiles, vectors
 from tablecontext.retrieval.context import entity_answers
 from tablecontext.retrieval.latent import latent_search
-from tablecontext.retrieval.ranking import best_hits, fuse
+from tablecontext.retrieval.ranking import best_hits, fuse, ranking_quality
 from tablecontext.retrieval.tokens import count_terms
 from tablecontext.retrieval.vector_index import VectorIndex
 from tests.support import mapping_of, rows_of, utc
@@ -169,8 +169,11 @@ def test_a_learned_ranking_beats_fusion_on_held_out_questions(misleading_vectors
     candidates, opened = misleading_vectors
     featured = learning.with_features(candidates)
     learned = learning.rank_held_out(featured, learning.train_held_out(featured, opened))
-    assert rows_of(learning.hit_rate(best_hits(candidates), opened)) == [(100, 0.0)]
-    assert rows_of(learning.hit_rate(learned, opened)) == [(100, 1.0)]
+    quality = ranking_quality({"fusion": best_hits(candidates), "learned": learned}, opened)
+    assert rows_of(quality, "questions", "ranking", "hit_rate") == [
+        (100, "fusion", 0.0),
+        (100, "learned", 1.0),
+    ]
 
 
 def test_a_model_never_sees_the_labels_of_its_own_fold(misleading_vectors):

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import types as T
 
 from tablecontext import Declared, DeclaredSource, ForeignKey, Migration, Options, ParquetSource
+from tablecontext.operators.documents import document_lines
+from tablecontext.plans.discovery import suggest_keys
 from tablecontext.sources.declared import column_inventory
 from tablecontext.sources.exports import declared_schema, read_export, write_export
 from tablecontext.sources.jdbc import JdbcSource, PostgresDialect, quoted
@@ -67,6 +69,20 @@ def test_an_inventory_counts_only_true_nulls_and_lists_empty_tables(spark):
     ]
 
 
+def test_foreign_keys_are_suggested_from_values(spark):
+    tables = {
+        "owners": spark.range(10).selectExpr("id", "CAST(id AS string) AS code"),
+        "pets": spark.range(100).selectExpr("id", "nullif(id % 11, 10) AS owner", "-id AS other"),
+        "patchy": spark.range(11).selectExpr("nullif(id, 10) AS id"),
+        "readings": spark.range(3).selectExpr("id / 2 AS level"),
+    }
+    suggested = suggest_keys(tables).where("table_name = 'pets'")
+    assert rows_of(suggested) == [
+        ("pets", "owner", 1, "owners", "id", 1.0, 1.0),
+        ("pets", "owner", 2, "pets", "id", 1.0, 0.1),
+    ]
+
+
 def test_an_export_is_read_with_the_declared_schema(partial_export):
     schema = declared_schema(partial_export.catalog(), "public", "shelves")
     assert schema.simpleString() == "struct<id:bigint,name:string,within:bigint>"
@@ -115,7 +131,7 @@ class OneTableDialect(PostgresDialect):
         return f"abs(mod({quoted(fields[0].name)}, {buckets}))"
 
 
-def test_a_database_is_read_once_in_parallel_with_quoted_names(spark):
+def test_a_database_is_copied_in_parallel_with_quoted_names(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
@@ -127,9 +143,10 @@ def test_a_database_is_read_once_in_parallel_with_quoted_names(spark):
     statement.execute(f"INSERT INTO {table} VALUES {values}")
 
     migration = Migration(JdbcSource(spark, url, connections=3, dialect=OneTableDialect()), 'odd"s')
+    assert [each.rows.rdd.getNumPartitions() for each in migration.tables] == [3, 3]
+    documents = migration.documents()
     statement.execute(f"DELETE FROM {table}")
-    assert [len(table.rows.inputFiles()) for table in migration.tables] == [3, 3]
-    assert {line for (line,) in rows_of(migration.lines(), "line")} == {
+    assert {line for (line,) in rows_of(document_lines(documents), "line")} == {
         line
         for key in range(-20, 21)
         for line in (f'Rate Cards/{key} - select: {{"n":{key}}}.', f"all/{key} - Id: {key}.")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tablecontext.operators import frames
 from tablecontext.sinks.store import ConcurrentWriteError, ContextStore, StoredTable
 from tests.support import mapping_of, rows_of
 
@@ -15,8 +16,9 @@ def upsert(store, values, source="s", merge_every=1):
         change.upsert(PAIRS, source, rows, merge_every)
 
 
-@pytest.mark.parametrize("merge_every", [1, 2, 10])
-def test_later_rows_replace_earlier_ones(spark, store, merge_every):
+@pytest.mark.parametrize(("merge_every", "few_rows"), [(1, 1000), (1, 0), (2, 1), (10, 1000)])
+def test_later_rows_replace_earlier_ones(spark, store, monkeypatch, merge_every, few_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", few_rows)
     expected = {}
     for values in [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {}, {1: "c", 3: "c"}, {1: "c", 3: "c"}]:
         upsert(store, values, merge_every=merge_every)
