@@ -14,6 +14,7 @@ from tablecontext.jobs.outputs import output_path, output_store, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_table, shop_tables
 from tablecontext.operators.definitions import definition_markdown
 from tablecontext.operators.documents import table_documents
+from tablecontext.operators.frames import broadcast_if_small
 from tablecontext.operators.memories import table_memories
 from tablecontext.operators.render import render
 from tablecontext.operators.timelines import documents_by_day, entity_timelines
@@ -69,7 +70,7 @@ def retrieve_learned_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieve_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each question with the five product lines that match best, not whole documents."""
     lines = materialize(_product_lines(spark, data_dir))
-    hits = keyword_search(lines, _questions(spark, data_dir))
+    hits = broadcast_if_small(keyword_search(lines, _questions(spark, data_dir)))
     return _product_hits(hits.join(lines, "id"), "score", "text AS line")
 
 

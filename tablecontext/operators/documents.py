@@ -7,11 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tablecontext.functions.naming import definition_id, document_id
-from tablecontext.functions.sql import identifier, literal
+from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import DEFINITION_LAYER, DOCUMENT_COLUMNS, in_layout, origin_of
-from tablecontext.operators.ordering import ascending
-from tablecontext.operators.packing import pack, split_batches
-from tablecontext.operators.render import render
+from tablecontext.operators.packing import pack, pack_first_batch
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import EPISODE, Table, TablePlan
 
@@ -52,21 +50,7 @@ def table_documents(
 
 def first_document(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """The document of index 0, found from the first batch alone without sorting the table."""
-    order = {f"_order_{at}": identifier(name) for at, name in enumerate(table.order_columns)}
-    if table.plan.primary_key:
-        first = table.rows.orderBy(*ascending(table.order_columns)).limit(options.batch_size)
-        lines = render(table.with_rows(first), options, order)
-    else:
-        lines = render(table, options, order)
-        lines = lines.orderBy(*ascending([*order, "line"])).limit(options.batch_size)
-    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in order)
-    batch = f"sort_array(collect_list(struct({nulls_last}, line, event_time))) AS batch"
-    place = ["0L AS doc_index", "1L AS row_from", "CAST(size(lines) AS bigint) AS row_count"]
-    packed = (
-        split_batches(lines.selectExpr(batch), options)
-        .where("place_in_batch = 0")
-        .selectExpr("place_in_batch", *place, *_CONTENTS)
-    )
+    packed = pack_first_batch(table, options, _CONTENTS).where("doc_index = 0")
     return _with_header(packed, table.plan, options)
 
 

@@ -28,9 +28,6 @@ from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import Table
 from tablecontext.scratch import materialize
 
-# Most tables of a schema are small. Up to this size one run holds all rows, which then need
-# no offsets and hence no scratch tables.
-SINGLE_RUN_ROWS = 15_000
 # So many rows of a keyless table may share a first value before their text must divide them.
 MAX_TIES_PER_TASK = 50_000
 
@@ -47,7 +44,9 @@ _CUTS = """aggregate(
         struct(so_far.seen + 1 AS seen, so_far.used + size AS used, so_far.cuts AS cuts)),
     done -> done.cuts || array(done.seen))"""
 _PIECES = """transform(
-    slice(cuts, 2, size(cuts)), (upto, at) -> slice(batch, cuts[at] + 1, upto - cuts[at]))"""
+    slice(cuts, 2, size(cuts)),
+    (upto, at) -> struct(at AS place_in_batch, cuts[at] AS skipped,
+                         slice(batch, cuts[at] + 1, upto - cuts[at]) AS lines))"""
 
 
 def line_bytes(line: str) -> str:
@@ -78,37 +77,35 @@ def pack(
             `event_time` and the columns of `keep`.
     """
     keep = keep or {}
-    if not table.key_columns:
-        # A table may have no columns at all, and then its rows say nothing.
-        table = table.with_rows(table.rows.limit(0))
-    single_run = table.row_count <= SINGLE_RUN_ROWS
-    lines = (_lines_in_one_run if single_run else _lines_in_runs)(table, options, keep)
-    member = ", ".join([ORDINAL, "line", "event_time", *keep])
+    if table.row_count <= options.batch_size or not table.key_columns:
+        return pack_first_batch(table, options, summary, keep)
     batches = (
-        lines.groupBy("_run", F.expr(f"{_batch_no(options)} AS _batch"))
-        .agg(F.expr(f"sort_array(collect_list(struct({member}))) AS batch"))
+        _lines_in_runs(table, options, keep)
+        .groupBy("_run", F.expr(f"{_batch_no(options)} AS _batch"))
+        .agg(F.expr(_gathered([ORDINAL], keep)))
         .sortWithinPartitions("_batch")
     )
-    documents = split_batches(batches, options).selectExpr(
-        "_run",
-        "place_in_batch",
-        f"lines[0].{ORDINAL} AS row_from",
-        "CAST(size(lines) AS bigint) AS row_count",
-        *summary,
-    )
-    numbered = _count_up(documents) if single_run else number_sorted(documents, "_run").rows
-    return numbered.selectExpr(f"* EXCEPT (_run, {ORDINAL})", f"{ORDINAL} - 1 AS doc_index")
-
+    numbered = number_sorted(_split(batches, options, ["_run", *summary]), block="_run")
+    return numbered.rows.selectExpr(f"* EXCEPT (_run, {ORDINAL})", f"{ORDINAL} - 1 AS doc_index")
 
-def split_batches(batches: DataFrame, options: Options) -> DataFrame:
-    """Cut each `batch`, an ordered array of structs with a `line`, into rows of `lines`.
 
-    A line starts a new document if it would take the current one over the budget. So an exact
-    fit joins, and a line that exceeds the budget by itself sits alone.
-    """
-    cut = batches.selectExpr("*", f"{_CUTS.format(budget=options.target_bytes)} AS cuts")
-    pieces = f"posexplode({_PIECES}) AS (place_in_batch, lines)"
-    return cut.selectExpr("* EXCEPT (batch, cuts)", pieces)
+def pack_first_batch(
+    table: Table, options: Options, summary: Sequence[str], keep: Mapping[str, str] | None = None
+) -> DataFrame:
+    """`pack` for batch 0 alone, which is a top-k query and needs neither sort nor offsets."""
+    keep = keep or {}
+    order = {f"_order_{at}": identifier(name) for at, name in enumerate(table.order_columns)}
+    if table.plan.primary_key:
+        first = table.rows.orderBy(*ascending(table.order_columns)).limit(options.batch_size)
+        lines = render(table.with_rows(first), options, {**keep, **order})
+    else:
+        # A table may have no columns at all, and then its rows say nothing.
+        size = options.batch_size if order else 0
+        lines = render(table, options, {**keep, **order})
+        lines = lines.orderBy(*ascending([*order, "line"])).limit(size)
+    nulls_last = [part for name in order for part in (f"{name} IS NULL", name)]
+    batch = lines.selectExpr("0L AS _batch", _gathered(nulls_last, keep))
+    return _split(batch, options, [*summary, "CAST(place_in_batch AS bigint) AS doc_index"])
 
 
 def line_assignments(
@@ -127,16 +124,27 @@ def _batch_no(options: Options) -> str:
     return f"({ORDINAL} - 1) div {options.batch_size}"
 
 
-def _count_up(rows: DataFrame) -> DataFrame:
-    """Number the rows of a single sorted partition."""
-    return rows.selectExpr("*", f"monotonically_increasing_id() + 1 AS {ORDINAL}")
+def _gathered(order: Sequence[str], keep: Mapping[str, str]) -> str:
+    member = ", ".join([*order, "line", "event_time", *keep])
+    return f"sort_array(collect_list(struct({member}))) AS batch"
 
 
-def _lines_in_one_run(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
-    order = {f"_order_{at}": identifier(name) for at, name in enumerate(table.order_columns)}
-    together = table.with_rows(table.rows.repartition(1))
-    lines = render(together, options, {**keep, **order, "_run": "0"})
-    return _count_up(lines.sortWithinPartitions(*ascending([*order, "line"])))
+def _split(batches: DataFrame, options: Options, summary: Sequence[str]) -> DataFrame:
+    """Cut each batch into documents.
+
+    A line starts a new document if it would take the current one over the budget. So an exact
+    fit joins, and a line that exceeds the budget by itself sits alone.
+    """
+    return (
+        batches.selectExpr("*", f"{_CUTS.format(budget=options.target_bytes)} AS cuts")
+        .selectExpr("*", f"inline({_PIECES})")
+        .selectExpr(
+            "place_in_batch",
+            f"_batch * {options.batch_size} + skipped + 1 AS row_from",
+            "CAST(size(lines) AS bigint) AS row_count",
+            *summary,
+        )
+    )
 
 
 def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecontext.functions.text import SNIPPET_CHARS, has_text, snippet
 from tablecontext.operators.audits import is_dirty
 from tablecontext.operators.corpus import DEFINITION_LAYER
-from tablecontext.operators.frames import lookup_join
+from tablecontext.operators.frames import is_small, lookup_join
 from tablecontext.scratch import materialize
 
 
@@ -28,9 +28,9 @@ def entity_answers(memories: DataFrame, questions: DataFrame) -> DataFrame:
 
 def with_snippets(hits: DataFrame, items: DataFrame) -> DataFrame:
     """Add to each hit the `title` and `snippet` of the item `id`, and whether it is `dirty`."""
-    # Once written, the hits have a known size, so few of them filter the corpus as it is read.
     hits = materialize(hits)
-    shown = items.join(hits.select("id").distinct(), "id").select(
+    wanted = hits.select("id").distinct()
+    shown = items.join(F.broadcast(wanted) if is_small(hits) else wanted, "id").select(
         "id",
         F.coalesce("filename", "id").alias("title"),
         F.expr(snippet("text")).alias("snippet"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecontext.functions.times import utc_hour
+from tablecontext.operators.frames import lookup_join
 from tablecontext.operators.replies import index_states, indexing_progress, tally_ingests
 from tablecontext.sinks.store import STREAM_MERGES, ContextStore, StoredTable
 from tablecontext.streaming.deliveries import for_each_delivery
@@ -44,7 +45,7 @@ def start_index_progress_stream(
         with store.change() as change:
             written = change.upsert(INDEX_STATES, _REPLY_LOG, changed, merge_every=STREAM_MERGES)
             runs = written.select("run_id").distinct()
-            touched = change.read(INDEX_STATES, _REPLY_LOG).join(runs, "run_id")
+            touched = lookup_join(change.read(INDEX_STATES, _REPLY_LOG), runs, "run_id")
             change.upsert(INDEX_PROGRESS, _REPLY_LOG, indexing_progress(touched), STREAM_MERGES)
 
     return for_each_delivery(index_states(replies), store_delivery, checkpoint, every)

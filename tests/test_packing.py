@@ -24,11 +24,6 @@ NOTES = TablePlan("notes", ["id"])
 VISITS = TablePlan("visits", ["id"], layer=EPISODE, time_column="at")
 
 
-@pytest.fixture(params=[0, 10**6], ids=["many runs", "one run"])
-def either_layout(request, monkeypatch):
-    monkeypatch.setattr(packing, "SINGLE_RUN_ROWS", request.param)
-
-
 def greedy(lines, options):
     documents, used = [], 0
     for number, line in enumerate(lines):
@@ -48,8 +43,9 @@ def bodies(documents):
     return [row.text.split("\n")[4:-1] for row in rows]
 
 
-@pytest.mark.usefixtures("either_layout")
-@pytest.mark.parametrize(("batch_size", "target_bytes"), [(1000, 24000), (7, 100), (4001, 300)])
+@pytest.mark.parametrize(
+    ("batch_size", "target_bytes"), [(1000, 24000), (7, 100), (4001, 300), (9000, 24000)]
+)
 def test_documents_equal_sequential_packing(spark, batch_size, target_bytes):
     draw = random.Random(batch_size)
     rows = [
@@ -74,9 +70,9 @@ def test_exact_fits_join_and_oversized_lines_sit_alone(spark, sizes, expected):
     assert list(map(len, bodies(table_documents(table, Options(target_bytes=40))))) == expected
 
 
-@pytest.mark.usefixtures("either_layout")
-@pytest.mark.parametrize("ties_per_task", [10, 10**6])
-def test_keyless_rows_are_all_kept_in_a_total_order(spark, monkeypatch, ties_per_task):
+@pytest.mark.parametrize(("ties_per_task", "batch_size"), [(10, 1000), (10**6, 1000), (10, 7000)])
+def test_keyless_rows_are_all_kept_in_a_total_order(spark, monkeypatch, ties_per_task, batch_size):
+    options = Options(batch_size=batch_size)
     monkeypatch.setattr(packing, "MAX_TIES_PER_TASK", ties_per_task)
     rows = [(7, "same")] * 3000 + [(n % 40, f"v{n % 13}") for n in range(3000)] + [(None, "z")] * 3
     random.Random(0).shuffle(rows)
@@ -85,19 +81,19 @@ def test_keyless_rows_are_all_kept_in_a_total_order(spark, monkeypatch, ties_per
         (n is None, n, "log/null - v: z." if n is None else f"log/{n} - n: {n}; v: {text}.")
         for n, text in rows
     )
-    expected = greedy([line for *_, line in ordered], Options())
-    assert bodies(table_documents(table)) == expected
-    assert bodies(first_document(table)) == expected[:1]
+    expected = greedy([line for *_, line in ordered], options)
+    assert bodies(table_documents(table, options)) == expected
+    assert bodies(first_document(table, options)) == expected[:1]
     assert rows_of(packing.row_places(table), "ordinal") == [(n + 1,) for n in range(len(rows))]
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_episodes_are_ordered_at_full_precision_with_undated_ones_last(spark):
     rows = [(1, None), (2, utc(2025, 1, 3)), (3, utc(2025, 1, 1, 0, 0, 0, 2))]
     rows += [(4, utc(2025, 1, 1, 0, 0, 0, 1)), (0, None)]
     table = Table(VISITS, spark.createDataFrame(rows, "id int, at timestamp"))
     documents = table_documents(table, Options(batch_size=4))
     first, second = documents.orderBy("doc_index").collect()
+    assert first_document(table, Options(batch_size=4)).collect() == [first]
     assert first.text == (
         "# public.visits - episodes 1-4\n\n"
         "Time-ordered events from public.visits, a PostgreSQL table. "

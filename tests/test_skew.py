@@ -72,11 +72,11 @@ def test_identical_keyless_rows_are_divided_among_tasks(orders, monkeypatch):
     monkeypatch.setattr(packing, "MAX_TIES_PER_TASK", 1000)
     block_sizes, number_sorted = [], packing.number_sorted
 
-    def measured(rows, *block):
+    def measured(rows, **named):
         block_sizes.extend(
             size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()
         )
-        return number_sorted(rows, *block)
+        return number_sorted(rows, **named)
 
     monkeypatch.setattr(packing, "number_sorted", measured)
     packing.pack(Table(TablePlan("log"), orders.select("customer_id")), DEFAULT_OPTIONS, [])
