@@ -41,6 +41,7 @@ def _double_text(value: str) -> str:
         WHEN {size} >= 1e-3 AND {size} < 1e7 OR NOT {is_finite(value)} THEN CAST({value} AS string)
         WHEN {size} >= 1e-6 AND {size} < {_EXACT_INTEGERS}
             THEN trim(TRAILING '0' FROM format_string('%.22f', {value}))
+        WHEN {size} >= {_EXACT_INTEGERS} AND {size} < 9.2233e18 THEN {_shortest_whole(value)}
         WHEN {value} IS NOT NULL
             THEN regexp_replace({_shortest_scientific(value)}, r'\.?0*e(.)0?', 'e$1') END"""
 
@@ -50,6 +51,16 @@ def _without_small_exponent(text: str) -> str:
     return f"IF({below_1e21}, CAST(CAST({text} AS decimal(21, 0)) AS string), {text})"
 
 
+def _shortest_whole(value: str) -> str:
+    """The nearest round number that reads back as a value which a `bigint` can hold."""
+    whole = f"CAST({value} AS bigint)"
+    fitting = " ".join(
+        f"WHEN CAST(bround({whole}, -{zeros}) AS double) THEN bround({whole}, -{zeros})"
+        for zeros in (4, 3, 2, 1)
+    )
+    return as_string(f"CASE {value} {fitting} ELSE {whole} END")
+
+
 def _shortest_scientific(value: str) -> str:
     """Scientific notation with 1, 15, 16 or 17 digits, whichever first reads back as the value.
 

@@ -73,6 +73,11 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summarise_orders(source: ParquetSource) -> DataFrame:
+    """Items are summed before they are joined, so a huge order is one row.
+
+    The guest customer holds a large share of all orders. Both sides of that join are plain
+    scans, which is the shape in which adaptive execution splits a hot key.
+    """
     orders = source.table("shop_orders").selectExpr("id AS order_id", "customer_id", "status")
     buyers = source.table("customers").selectExpr("id AS customer_id", "full_name AS customer")
     cents = F.col("quantity").cast("bigint") * F.col("unit_cents")

@@ -69,6 +69,10 @@ class Migration:
             raise ValueError(f"no table is selected in schema {schema!r}")
         self.tables = for_each(self.spark, partial(open_table, source), plans)
 
+    def table(self, name: str) -> Table:
+        """The selected table of this unqualified name."""
+        return {table.plan.name: table for table in self.tables}[name]
+
     def row_counts(self) -> DataFrame:
         """Each table's `table_name`, `table_order` and exact `row_count`."""
         counts = for_each(self.spark, lambda table: table.row_count, self.tables)

@@ -1,7 +1,8 @@
 """Tables, columns and keys from a database catalog, for any number of schemas at once.
 
-A table's own columns and constraints are gathered into one row, because a database limits
-them. What has no limit, the tables of a schema and the keys pointing at a table, stays flat.
+A table's own columns and constraints are gathered into one row: they are one table's DDL, and
+PostgreSQL allows it 1,600 columns. What grows with the warehouse, the tables of a schema and the
+keys pointing at a table, stays flat.
 """
 
 from __future__ import annotations

@@ -89,7 +89,7 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: T.Stru
         spark.read.format(file_format)
         .schema(T.StructType([*schema.fields, T.StructField(_RAW_TEXT, T.StringType())]))
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW_TEXT, timeZone="UTC")
-        .options(**_READ_OPTIONS[file_format])
+        .options(recursiveFileLookup=True, **_READ_OPTIONS[file_format])
         .load(path)
     )
     is_damaged = F.col(_RAW_TEXT).isNotNull()

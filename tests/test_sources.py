@@ -106,7 +106,7 @@ def test_exports_round_trip_and_damaged_records_are_set_aside(spark, tmp_path, f
     damaged = rows.where("id = 5").selectExpr("'oops' AS id", "* EXCEPT (id)")
     write_export(damaged, str(tmp_path / "damaged"), file_format)
 
-    export = read_export(spark, str(tmp_path / "*"), file_format, schema)
+    export = read_export(spark, str(tmp_path), file_format, schema)
     assert rows_of(export.rows) == rows_of(rows)
     (found,) = export.damaged.collect()
     assert "oops" in found.raw_text and "a,b" in found.raw_text and "/damaged/" in found.file

@@ -91,7 +91,7 @@ def test_special_doubles(spark):
 
 def test_doubles_use_the_fewest_digits(spark):
     draw = random.Random(1)
-    values = [draw.uniform(-1, 1) * 10 ** draw.randint(-9, 16) for _ in range(5000)]
+    values = [draw.uniform(-1, 1) * 10 ** draw.randint(-9, 23) for _ in range(5000)]
     values += [float(f"{draw.randint(1, 9999)}e{draw.randint(-40, 40)}") for _ in range(5000)]
     expected = [
         format(Decimal(repr(value)).normalize(), "f" if 1e-6 <= abs(value) < 1e21 else "e")
