@@ -22,6 +22,8 @@ from tablecontext.plans.table import Table
 # Literal signs that a transport envelope or escaped JSON has leaked into prose.
 DIRTY_MARKERS = {"base64": "html_base64", "tenant": '"tenant_id"', "escaped": '\\"'}
 
+_TARGET = ["table_name", "column_name", "target_label"]
+
 
 def is_dirty(text: Column) -> Column:
     return F.greatest(*[text.contains(marker) for marker in DIRTY_MARKERS.values()])
@@ -50,7 +52,7 @@ def link_targets(tables: Sequence[Table], options: Options = DEFAULT_OPTIONS) ->
     labels = union_all(
         table.rows.selectExpr(f"{row_label(table, options)} AS target_label") for table in linked
     )
-    targets = all_links(tables, options).groupBy("table_name", "column_name", "target_label")
+    targets = all_links(tables, options).groupBy(*_TARGET)
     return (
         targets.agg(F.count("*").alias("links"))
         .join(labels.distinct().withColumn("exists", F.lit(True)), "target_label", "left")
@@ -62,8 +64,8 @@ def dangling_links(
     tables: Sequence[Table], targets: DataFrame, options: Options = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The links to those `link_targets` that do not exist."""
-    missing = broadcast_if_small(targets.where(~F.col("exists")).select("target_label"))
-    return all_links(tables, options).join(missing, "target_label", "left_semi")
+    missing = broadcast_if_small(targets.where(~F.col("exists")).select(*_TARGET))
+    return all_links(tables, options).join(missing, _TARGET, "left_semi")
 
 
 def count_dangling(targets: DataFrame) -> DataFrame:

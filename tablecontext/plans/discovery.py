@@ -18,7 +18,8 @@ def suggest_keys(tables: Mapping[str, DataFrame], min_contained: float = 0.95) -
 
     A key column is never null and never repeats. `contained` is the share of a column's distinct
     values that the key has, and `covered` the share of the key's values that the column uses.
-    Small numbers are contained in every id column, so `choice` ranks by their product.
+    Small numbers are contained in every id column, so `choice` ranks by their product. A column
+    that `is_key` itself is either a one-to-one link or, more often, just another serial id.
 
     As in SINDY (Kruse, Papenbrock and Naumann, 2015), one shuffle by value finds all inclusions:
     each value yields the set of columns that hold it, and only those sets are counted.
@@ -52,6 +53,7 @@ def suggest_keys(tables: Mapping[str, DataFrame], min_contained: float = 0.95) -
         .where(F.col("contained") >= min_contained)
         .select(
             "holder.*",
+            "is_key",
             F.row_number().over(likeliest).alias("choice"),
             F.col("target.table_name").alias("target_table"),
             F.col("target.column_name").alias("target_column"),

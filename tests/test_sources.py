@@ -78,8 +78,8 @@ def test_foreign_keys_are_suggested_from_values(spark):
     }
     suggested = suggest_keys(tables).where("table_name = 'pets'")
     assert rows_of(suggested) == [
-        ("pets", "owner", 1, "owners", "id", 1.0, 1.0),
-        ("pets", "owner", 2, "pets", "id", 1.0, 0.1),
+        ("pets", "owner", False, 1, "owners", "id", 1.0, 1.0),
+        ("pets", "owner", False, 2, "pets", "id", 1.0, 0.1),
     ]
 
 
