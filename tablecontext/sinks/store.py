@@ -92,7 +92,10 @@ class ContextStore:
         return self._latest()["marks"].get(name)
 
     def unlisted_folders(self) -> list[str]:
-        """Data folders that the latest manifest does not use, for a retention job to remove."""
+        """Data folders that the latest manifest does not use, for a retention job to remove.
+
+        Writes in progress are among them, so that job should spare recent folders.
+        """
         tables = self._latest()["tables"]
         listed = {
             folder
@@ -122,12 +125,13 @@ class ContextStore:
 
     def _latest(self) -> dict[str, Any]:
         with self._lock:
-            version, stride = self._manifest["version"], 1
-            while stride:
-                if self._manifests.holds(_file_name(version + stride)):
-                    version, stride = version + stride, stride * 2
-                else:
-                    stride //= 2
+            version = self._manifest["version"]
+            if not self._manifests.holds(_file_name(version)):
+                names = self._manifests.names()
+                found = [name.removesuffix(".json") for name in names if name.endswith(".json")]
+                version = max(map(int, found), default=0)
+            while self._manifests.holds(_file_name(version + 1)):
+                version += 1
             if version != self._manifest["version"]:
                 self._manifest = json.loads(self._manifests.read_text(_file_name(version)))
             return self._manifest

@@ -1,5 +1,7 @@
 """Upserts are atomic, repeatable and confined to their source."""
 
+import shutil
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -41,6 +43,13 @@ def test_a_reader_keeps_the_state_it_opened(store):
     assert rows_of(opened) == [(1, "old")]
 
 
+def test_a_store_needs_only_its_latest_manifest(spark, store, tmp_path):
+    upsert(store, {1: "a"})
+    upsert(store, {2: "b"})
+    shutil.copytree(store.path, tmp_path / "copy", ignore=shutil.ignore_patterns("*01.json*"))
+    assert rows_of(ContextStore(spark, str(tmp_path / "copy")).read(PAIRS)) == [(1, "a"), (2, "b")]
+
+
 def test_a_failed_write_publishes_nothing(spark, store):
     upsert(store, {1: "kept"})
     failing = spark.range(4).selectExpr("id", "IF(id = 3, raise_error('lost'), 'x') AS v")
