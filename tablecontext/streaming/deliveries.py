@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablecontext.files import Folder
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder."""
@@ -29,3 +32,8 @@ def for_each_delivery(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of a started stream. Deliveries are numbered anew exactly when it changes."""
+    return json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]

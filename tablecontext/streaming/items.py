@@ -19,7 +19,7 @@ from tablecontext.pipelines.storing import quarantine
 from tablecontext.plans.table import Table, TablePlan
 from tablecontext.scratch import materialize, scratch_scope
 from tablecontext.sinks.store import DOCUMENTS, EDGES, MEMORIES, STREAM_MERGES, ContextStore
-from tablecontext.streaming.deliveries import for_each_delivery
+from tablecontext.streaming.deliveries import for_each_delivery, stream_id
 
 
 def start_document_stream(
@@ -39,7 +39,7 @@ def start_document_stream(
     source = plan.qualified_name
 
     def store_delivery(delivery: DataFrame, delivery_no: int) -> None:
-        this_delivery = [checkpoint, delivery_no]
+        this_delivery = [stream_id(store.spark, checkpoint), delivery_no]
         last = store.mark(f"stream {source}")
         with scratch_scope(), store.change() as change:
             stored = change.read(DOCUMENTS, source)
