@@ -6,11 +6,12 @@ optimiser its true size. That is why lineage is cut here and not by caching.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +21,20 @@ _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without one."""
+    """The folder that all executors can reach.
+
+    Only a session that runs in a single process may go without one. It gets a temporary folder,
+    which is removed when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablecontext-"))
+    folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "tablecontext")
+    context.setCheckpointDir(folder.path)
+    folder.remove_on_exit()
     return context.getCheckpointDir()
 
 
@@ -67,12 +74,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove on leaving the block whatever was materialized inside it."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on leaving the block whatever was materialized inside it.
+
+    The block is given a function that materializes a result which outlasts it.
+    """
+    outside = copy_context()
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
