@@ -16,6 +16,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that programs other than Spark find the same folder."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self._fs.exists(self._root):

@@ -33,7 +33,7 @@ def lowest_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
         order = np.argsort(draws[first], kind="stable")
         nodes, draws = nodes[order], draws[first][order]
-        roots = _roots(len(nodes), *np.split(np.argsort(order)[places], 2))
+        roots = least_connected(len(nodes), *np.split(np.argsort(order)[places], 2))
         yield pa.record_batch([nodes, draws[roots], nodes[roots]], ["node", "draw", "lowest"])
 
 
@@ -64,7 +64,7 @@ def shortest_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(found, ["id", "distance", "seed"])
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The least number connected to each of 0 to `count` - 1."""
     roots = np.arange(count)
     while (roots[left] != roots[right]).any():
