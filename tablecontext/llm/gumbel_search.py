@@ -36,16 +36,17 @@ class Sample(NamedTuple):
 
 @dataclass(order=True)
 class _Region:
-    """The paths that start with `prefix`, except for one that was `taken` already.
+    """A set of paths not yet drawn. `cost` is minus the best perturbed score in it.
 
-    `cost` is minus their best perturbed score, and `tails[i]` the log probability of the taken
-    path from step `i` on.
+    They follow `path` and leave it at one of the `steps`, by `edge` if that is given. `tails[i]`
+    is the log probability of `path` from step `i` on.
     """
 
     cost: float
-    prefix: np.ndarray = field(compare=False)
-    taken: np.ndarray | None = field(compare=False, default=None)
-    tails: np.ndarray | None = field(compare=False, default=None)
+    path: np.ndarray = field(compare=False)
+    tails: np.ndarray = field(compare=False)
+    steps: range = field(compare=False)
+    edge: int | None = field(compare=False, default=None)
 
 
 def distinct_paths(lattice: Lattice, dives: Iterable[Dive], random: Random) -> list[Sample]:
@@ -54,28 +55,67 @@ def distinct_paths(lattice: Lattice, dives: Iterable[Dive], random: Random) -> l
     `log_inclusion` is the log probability that a path beats the best one left out. Dividing by
     it makes a sum over the samples an unbiased estimate of the sum over all paths.
     """
-    frontier, found = [_Region(-_gumbel(random), np.empty(0, np.int64))], []
+    frontier, found = _Frontier(lattice, random), []
+    cost, prefix = -_gumbel(random), []
     for dive in dives:
-        while frontier and frontier[0].taken is not None:
-            for part in _split(lattice, heapq.heappop(frontier), random):
-                heapq.heappush(frontier, part)
-        if not frontier:
-            break
-        region = heapq.heappop(frontier)
-        path, depth = _best_path(lattice, region.prefix, dive, random), len(region.prefix)
+        if found:
+            if frontier.least_cost == math.inf:
+                break
+            cost, prefix = frontier.pop()
+        path = _best_path(lattice, prefix, dive, random)
         tails = np.zeros(len(path) + 1)
         np.cumsum(lattice.log_probs[path][::-1], out=tails[:-1][::-1])
         found.append((path, float(tails[0])))
-        if tails[depth] < 0:
-            cost = _cost_above(region.cost, _mass_without(tails, depth), random)
-            heapq.heappush(frontier, _Region(cost, region.prefix, path, tails))
-    next_cost = frontier[0].cost if frontier else math.inf
+        frontier.push(_Region(cost, path, tails, range(len(prefix), len(path))))
+    next_cost = frontier.least_cost
     return [Sample(path, score, _log_inclusion(score + next_cost)) for path, score in found]
 
 
-def _best_path(lattice: Lattice, prefix: np.ndarray, dive: Dive, random: Random) -> np.ndarray:
+class _Frontier:
+    """Disjoint regions that together hold all paths not yet drawn, the best one first."""
+
+    def __init__(self, lattice: Lattice, random: Random) -> None:
+        self._lattice, self._random, self._regions = lattice, random, []
+
+    @property
+    def least_cost(self) -> float:
+        return self._regions[0].cost if self._regions else math.inf
+
+    def push(self, part: _Region) -> None:
+        """Add a part of a region without that region's best path, so with a worse score."""
+        tails, steps = part.tails, part.steps
+        if part.edge is not None:
+            leaving = self._lattice.log_probs[part.edge]
+        elif tails[steps.start] < tails[steps.stop]:
+            leaving = math.log(-math.expm1(tails[steps.start] - tails[steps.stop]))
+        else:
+            return
+        free = tails[steps.start] - tails[0] - leaving - _gumbel(self._random)
+        part.cost = float(np.logaddexp(free, part.cost))
+        heapq.heappush(self._regions, part)
+
+    def pop(self) -> tuple[float, list[int]]:
+        """The best cost, and the prefix of its path up to where that leaves all earlier ones."""
+        region = heapq.heappop(self._regions)
+        cost, path, tails, steps = region.cost, region.path, region.tails, region.steps
+        if region.edge is not None:
+            return cost, [*path[: steps.start].tolist(), region.edge]
+        low, high = tails[steps.start], tails[steps.stop]
+        level = low - math.log1p(self._random.random() * math.expm1(low - high))
+        step = int(tails.searchsorted(min(level, math.nextafter(high, low)), "right")) - 1
+        others = [edge for edge in self._lattice.siblings(path[step]) if edge != path[step]]
+        heir = max(others, key=lambda edge: self._lattice.log_probs[edge] + _gumbel(self._random))
+        for rest in (range(steps.start, step), range(step + 1, steps.stop)):
+            self.push(_Region(cost, path, tails, rest))
+        for edge in others:
+            if edge != heir:
+                self.push(_Region(cost, path, tails, range(step, step + 1), edge))
+        return cost, [*path[:step].tolist(), heir]
+
+
+def _best_path(lattice: Lattice, prefix: list[int], dive: Dive, random: Random) -> np.ndarray:
     """The path with a region's best score, which is just a random continuation of its prefix."""
-    edges = prefix.tolist()
+    edges = list(prefix)
     while edges and (node := lattice.targets[edges[-1]]) >= lattice.ends:
         edges.append(lattice.step(node, random.random()))
     head = np.array(edges, np.int64)
@@ -83,38 +123,6 @@ def _best_path(lattice: Lattice, prefix: np.ndarray, dive: Dive, random: Random)
     return np.concatenate([head, dive.edges[dive.offsets[chunks_done] : dive.offsets[-1]]])
 
 
-def _split(lattice: Lattice, region: _Region, random: Random) -> list[_Region]:
-    """Divide a region by the next edge. One part inherits its score; the others stay below it."""
-    depth, taken, tails = len(region.prefix), region.taken, region.tails
-    parts, masses = [], []
-    for edge in lattice.siblings(int(taken[depth])):
-        if edge != taken[depth]:
-            parts.append(_Region(region.cost, np.concatenate([region.prefix, [edge]])))
-            masses.append(tails[0] - tails[depth] + lattice.log_probs[edge])
-        elif tails[depth + 1] < 0:
-            choice = depth + 1
-            while lattice.log_probs[taken[choice]] == 0:
-                choice += 1
-            parts.append(_Region(region.cost, taken[:choice], taken, tails))
-            masses.append(_mass_without(tails, choice))
-    heir = max(range(len(parts)), key=lambda index: masses[index] + _gumbel(random))
-    for index, part in enumerate(parts):
-        if index != heir:
-            part.cost = _cost_above(region.cost, masses[index], random)
-    return parts
-
-
-def _mass_without(tails: np.ndarray, depth: int) -> float:
-    """The log probability of sharing the first `depth` steps with a path, but not all."""
-    return tails[0] - tails[depth] + math.log(-math.expm1(tails[depth]))
-
-
-def _cost_above(floor: float, log_mass: float, random: Random) -> float:
-    """Minus a Gumbel variable around `log_mass`, given that the result exceeds `floor`."""
-    cost = -log_mass - _gumbel(random)
-    return max(cost, floor) + math.log1p(math.exp(-abs(cost - floor)))
-
-
 def _gumbel(random: Random) -> float:
     return -math.log(-math.log((random.getrandbits(52) + 0.5) / (1 << 52)))
 
