@@ -35,6 +35,35 @@ END_ID = 1
 SOURCE_WEIGHTS = (1, 2, 3)
 NEIGHBOURS = 20
 
+# What `substring_dedup` returns, restated in DuckDB's SQL so that tests can compare the two.
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+    FROM placed
+), judged AS (
+    SELECT doc_id, place, word,
+           place + 49 <= n_words AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
+    FROM windows
+), marked AS (
+    SELECT *, bool_or(repeats) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
