@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tablecontext.functions.sql import identifier
 from tablecontext.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,9 +41,11 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
-def is_small(keys: DataFrame) -> bool:
-    """Whether these rows are few enough for their keys to be broadcast."""
-    return keys.count() <= MAX_BROADCAST_ROWS
+def is_small(rows: DataFrame) -> bool:
+    """Whether these rows are few enough, and short enough as text, to be broadcast."""
+    values = ", ".join(f"CAST({identifier(name)} AS string)" for name in rows.columns)
+    count, size = rows.selectExpr("count(*)", f"sum(octet_length(concat_ws('', {values})))").first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

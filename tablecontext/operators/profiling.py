@@ -15,7 +15,6 @@ from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import MEMORY, Table
 
 _SMALLEST_SAMPLE = 5_000
-_LARGEST_SAMPLE = 200_000
 
 
 def corpus_sizes(corpus: Corpus, options: Options = DEFAULT_OPTIONS) -> DataFrame:
@@ -93,7 +92,7 @@ def size_forecast(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame
     is the same in every run.
     """
     row_count = table.row_count
-    allowed = min(max(row_count // 10, _SMALLEST_SAMPLE), _LARGEST_SAMPLE)
+    allowed = max(row_count // 10, _SMALLEST_SAMPLE)
     rows = table.rows
     if row_count > allowed:
         # Aiming a tenth below the allowance leaves more than seven standard deviations of room.
