@@ -64,13 +64,13 @@ def suggest_keys(tables: Mapping[str, DataFrame], min_contained: float = 0.95) -
 
 
 def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """Every integer or text `value` with the column that is its `holder`."""
+    """The 128-bit digest of every integer or text `value`, and the column that is its `holder`."""
     cells = [
         f"""struct(struct({literal(table)} AS table_name, {literal(field.name)} AS column_name),
-                   '{tag}' || CAST({identifier(field.name)} AS string))"""
+                   unhex(md5('{tag}' || CAST({identifier(field.name)} AS string))))"""
         for field in rows.schema
         for tag, kind in (("i", T.IntegralType), ("s", T.StringType))
         if isinstance(field.dataType, kind)
     ]
-    cell_type = "struct<holder:struct<table_name:string,column_name:string>,value:string>"
+    cell_type = "struct<holder:struct<table_name:string,column_name:string>,value:binary>"
     return rows.selectExpr(f"inline(CAST(array({', '.join(cells)}) AS array<{cell_type}>))")
