@@ -6,6 +6,9 @@ short and a lost executor costs one pass at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from tablecontext.operators.local_graph import lowest_connected, shortest_ways
 from tablecontext.scratch import materialize
 
 _JUMPS_PER_PASS = 3
+# After so many passes a walk holds 64 labels at most.
+_SHALLOW_PASSES = 3
 
 
 def paths_to_root(nodes: DataFrame) -> DataFrame:
@@ -21,7 +26,8 @@ def paths_to_root(nodes: DataFrame) -> DataFrame:
 
     `outcome` is rooted, orphaned (an ancestor is missing) or looping. Only rooted nodes have a
     `root_id`, a `depth` and a `path`. Each node repeatedly adopts the walk of the ancestor it
-    has reached, so the number of passes is logarithmic in the depth.
+    has reached, so the number of passes is logarithmic in the depth. Walks that go on for long
+    are first followed on ids alone, and only those that prove rooted go on gathering labels.
     """
     walks = nodes.selectExpr(
         "id",
@@ -29,16 +35,16 @@ def paths_to_root(nodes: DataFrame) -> DataFrame:
         "CASE WHEN parent IS NULL THEN 'rooted' END AS outcome",
         "array(label) AS path",
     )
-    finished = []
-    while True:
-        finished.append(walks.where("outcome IS NOT NULL"))
-        walks = walks.where("outcome IS NULL")
-        if walks.isEmpty():
-            break
-        ancestors = union_all([*finished, walks]).selectExpr("id AS reached", "struct(*) AS above")
-        for _ in range(_JUMPS_PER_PASS):
-            walks = _jump(walks, ancestors)
-        walks = materialize(walks)
+    finished, walks, may_end = _climb(walks, [], range(_SHALLOW_PASSES))
+    if may_end:
+        no_path = F.slice("path", 1, 0)
+        bare = [each.withColumn("path", no_path) for each in finished]
+        traced, looping, _ = _climb(walks.withColumn("path", no_path), bare, count())
+        traced = union_all(traced[len(bare) :])
+        rooted = walks.join(traced.where("outcome = 'rooted'"), "id", "left_semi")
+        finished, _, _ = _climb(materialize(rooted), finished, count())
+        finished, walks = [*finished, traced.where("outcome != 'rooted'")], looping
+    finished.append(walks.withColumn("outcome", F.lit("looping")))
     found = "struct(reached AS root_id, size(path) - 1 AS depth, array_join(path, ' > ') AS path)"
     ended = union_all(finished).selectExpr("*", f"IF(outcome = 'rooted', {found}, NULL) AS found")
     return ended.select("id", "outcome", "found.*")
@@ -123,6 +129,28 @@ def _fan_out(paths: DataFrame, onward: DataFrame, edges_per_salt: int = 256) ->
     return spread_by(salted_paths, "dst", "salt").join(salted_edges.hint("merge"), ["dst", "salt"])
 
 
+def _climb(
+    walks: DataFrame, finished: list[DataFrame], passes: Iterable[int]
+) -> tuple[list[DataFrame], DataFrame, bool]:
+    """All finished walks, the open ones, and whether any of those may yet end.
+
+    The open walk nearest to an end finishes in every pass. So if none does, all are looping.
+    """
+    finished = [*finished, walks.where("outcome IS NOT NULL")]
+    walks = walks.where("outcome IS NULL")
+    for _ in passes:
+        ancestors = union_all([*finished, walks]).selectExpr("id AS reached", "struct(*) AS above")
+        for _ in range(_JUMPS_PER_PASS):
+            walks = _jump(walks, ancestors)
+        walks = materialize(walks)
+        ended, total = walks.selectExpr("count(outcome)", "count(*)").first()
+        finished.append(walks.where("outcome IS NOT NULL"))
+        walks = walks.where("outcome IS NULL")
+        if ended in (0, total):
+            return finished, walks, False
+    return finished, walks, True
+
+
 def _jump(walks: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Extend each unfinished walk by that of the node it has reached."""
     outcome = """coalesce(outcome, CASE WHEN above IS NULL THEN 'orphaned'

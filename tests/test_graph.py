@@ -39,9 +39,10 @@ def distances(start, edges):
 
 
 def test_paths_to_root(spark):
-    parents = {0: None, **{n: n - 1 for n in range(1, 70)}}
-    parents |= {100: 100, 101: 102, 102: 103, 103: 101, 104: 103, 200: 999, 2**40: 3}
-    parents |= {n: n - 1 for n in range(201, 230)}
+    parents = {0: None, **{n: n - 1 for n in range(1, 300)}}
+    parents |= {400: 400, 401: 402, 402: 403, 403: 401, 404: 403, 500: 999, 2**40: 3}
+    parents |= {n: n - 1 for n in range(501, 700)}
+    parents |= {n: 1000 + (n + 1) % 200 for n in range(1000, 1200)}
 
     def walk(node):
         path = [node]
@@ -57,6 +58,11 @@ def test_paths_to_root(spark):
     assert rows_of(found) == [walk(node) for node in sorted(parents)]
 
 
+def test_a_long_ring_is_recognised_without_walking_it(spark):
+    ring = spark.range(100_000).selectExpr("id", "(id + 1) % 100000 AS parent", "hex(id) AS label")
+    assert rows_of(graph.paths_to_root(ring).groupBy("outcome").count()) == [("looping", 100_000)]
+
+
 def test_connected_components(spark):
     edges = random_edges(300, 170) + [(n, n + 1) for n in range(300, 500)] + [(7, 7), (300, 301)]
     labelled = graph.connected_components(spark.range(510), edge_frame(spark, edges))
