@@ -14,7 +14,7 @@ from tablecontext.functions.values import always_fits, uncut_steps
 from tablecontext.operators.documents import document_lines
 from tablecontext.operators.frames import broadcast_if_small, lookup_join, union_all
 from tablecontext.operators.printing import key_of, select_stepwise
-from tablecontext.operators.render import all_links, own_label, row_label
+from tablecontext.operators.render import all_links, row_label
 from tablecontext.operators.replies import ACCEPTS_DOCUMENT
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import Table
@@ -149,7 +149,7 @@ def row_coverage(expectations: DataFrame, documents: DataFrame) -> DataFrame:
     """
     stored = (
         document_lines(documents, "doc_index")
-        .groupBy(F.expr(own_label("line")).alias("label"))
+        .groupBy("label")
         .agg(F.count("*").cast("int").alias("copies"), F.max("doc_index").alias("last_doc_index"))
     )
     copies, expected = F.col("copies"), F.col("expected")

@@ -37,6 +37,7 @@ DOCUMENT_COLUMNS = {
     "event_start": "string",
     "event_end": "string",
     "line_times": "array<string>",
+    "label_sizes": "array<int>",
     "rel_id": "bigint",
     "definition": (
         "struct<primary_key:array<string>,composite_key:boolean,unique_keys:array<string>,"

@@ -18,6 +18,7 @@ _CONTENTS = (
     "array_min(lines.event_time) AS event_start",
     "array_max(lines.event_time) AS event_end",
     "IF(array_max(lines.event_time) IS NULL, NULL, lines.event_time) AS line_times",
+    "lines.label_size AS label_sizes",
 )
 
 
@@ -55,10 +56,15 @@ def first_document(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFram
 
 
 def document_lines(documents: DataFrame, *keep: str) -> DataFrame:
-    """Unpack record documents: the columns `keep`, `line_no`, `row_no`, `event_time` and `line`."""
+    """Unpack record documents: `keep`, `line_no`, `row_no`, `event_time`, `label` and `line`.
+
+    A key may hold any words, so the label is cut from the line by its stored length.
+    """
     # No line holds a newline and the text ends in one, so the lines are counted from the end.
     lines = r"slice(split(text, '\n'), -CAST(row_count AS int) - 1, CAST(row_count AS int))"
     details = ["_at + 1 AS line_no", "row_from + _at AS row_no", "line_times[_at] AS event_time"]
+    after_date = "IF(line_times[_at] IS NULL, 1, instr(line, ', ') + 2)"
+    details.append(f"substr(line, {after_date}, label_sizes[_at]) AS label")
     return (
         documents.where(f"source_layer != '{DEFINITION_LAYER}'")
         .selectExpr("*", f"posexplode({lines}) AS (_at, line)")

@@ -32,6 +32,7 @@ from tablecontext.scratch import materialize
 MAX_TIES_PER_TASK = 50_000
 
 _MIN_ROWS_PER_RUN = 2_000
+_SAMPLED_TIES = 100
 
 # Folds the sizes of a batch's lines into the positions at which its documents begin and end.
 # `used` starts out full, so that the first line opens a document like any that does not fit.
@@ -74,7 +75,7 @@ def pack(
 
     Args:
         summary: Named expressions over `lines`, the document's array of structs with `line`,
-            `event_time` and the columns of `keep`.
+            `event_time`, `label_size` and the columns of `keep`.
     """
     keep = keep or {}
     if table.row_count <= options.batch_size or not table.key_columns:
@@ -97,11 +98,11 @@ def pack_first_batch(
     order = {f"_order_{at}": identifier(name) for at, name in enumerate(table.order_columns)}
     if table.plan.primary_key:
         first = table.rows.orderBy(*ascending(table.order_columns)).limit(options.batch_size)
-        lines = render(table.with_rows(first), options, {**keep, **order})
+        lines = _lines(table.with_rows(first), options, {**keep, **order})
     else:
         # A table may have no columns at all, and then its rows say nothing.
         size = options.batch_size if order else 0
-        lines = render(table, options, {**keep, **order})
+        lines = _lines(table, options, {**keep, **order})
         lines = lines.orderBy(*ascending([*order, "line"])).limit(size)
     nulls_last = [part for name in order for part in (f"{name} IS NULL", name)]
     batch = lines.selectExpr("0L AS _batch", _gathered(nulls_last, keep))
@@ -120,12 +121,18 @@ def line_assignments(
     return members.selectExpr(*kept, "doc_index", "at + 1 AS line_no", "member.line_bytes")
 
 
+def _lines(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
+    """Rendered rows. A line holds its label, so only the label's length is carried beside it."""
+    rendered = render(table, options, keep)
+    return rendered.selectExpr("* EXCEPT (record_key, label)", "length(label) AS label_size")
+
+
 def _batch_no(options: Options) -> str:
     return f"({ORDINAL} - 1) div {options.batch_size}"
 
 
 def _gathered(order: Sequence[str], keep: Mapping[str, str]) -> str:
-    member = ", ".join([*order, "line", "event_time", *keep])
+    member = ", ".join([*order, "line", "event_time", "label_size", *keep])
     return f"sort_array(collect_list(struct({member}))) AS batch"
 
 
@@ -152,7 +159,7 @@ def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> D
     if not table.plan.primary_key:
         return _into_runs(number_sorted(_sorted_keyless_lines(table, options, keep)), options)
     rows = _into_runs(number_rows(table.rows, table.order_columns), options)
-    return render(table.with_rows(rows, ORDINAL, "_run"), options, keep)
+    return _lines(table.with_rows(rows, ORDINAL, "_run"), options, keep)
 
 
 def _into_runs(numbered: Numbered, options: Options) -> DataFrame:
@@ -171,13 +178,22 @@ def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, str
     even identical rows be divided among tasks.
     """
     keep = {**keep, "_lead": identifier(table.key_columns[0])}
-    if table.most_rows_per_key <= MAX_TIES_PER_TASK:
+    if not _has_frequent_lead(table):
         ranged = table.with_rows(table.rows.repartitionByRange(*ascending(table.key_columns)))
-        lines = render(ranged, options, keep).sortWithinPartitions(*ascending(["_lead", "line"]))
+        lines = _lines(ranged, options, keep).sortWithinPartitions(*ascending(["_lead", "line"]))
     else:
-        copies = _told_apart(render(table, options, keep).drop("record_key", "label"))
+        copies = _told_apart(_lines(table, options, keep))
         lines = range_sort(copies, ascending(["_lead", "line", "_copy"]))
-    return lines.drop("_lead", "_copy", "record_key", "label")
+    return lines.drop("_lead", "_copy")
+
+
+def _has_frequent_lead(table: Table) -> bool:
+    """Whether about `MAX_TIES_PER_TASK` rows share a first value. Only the plan depends on it."""
+    if table.row_count <= MAX_TIES_PER_TASK:
+        return False
+    share = _SAMPLED_TIES / max(MAX_TIES_PER_TASK, _SAMPLED_TIES)
+    leads = table.rows.select(identifier(table.key_columns[0])).toDF("lead").sample(share, seed=0)
+    return not leads.groupBy("lead").count().where(f"count > {share * MAX_TIES_PER_TASK}").isEmpty()
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:

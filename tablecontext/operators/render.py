@@ -95,12 +95,6 @@ def row_label(table: Table, options: Options = DEFAULT_OPTIONS) -> str:
     return _label(table.plan.name, key_of(table.rows, table.key_columns, options))
 
 
-def own_label(line: str) -> str:
-    """The expression for the label of the row that a line records, not of any that it mentions."""
-    verbs = r" was recorded| is a | - | links | has no additional fields\."
-    return rf"regexp_extract({line}, r'(?s)\A(?:On \S+ \S+Z, )?([^/]*/.*?)(?:{verbs})', 1)"
-
-
 def _print_values(
     table: Table, field_names: Sequence[str], options: Options, keep: Mapping[str, str]
 ) -> tuple[DataFrame, dict[str, str]]:

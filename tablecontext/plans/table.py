@@ -74,11 +74,13 @@ class Table:
 
     Attributes:
         carried: Columns of `rows` that are not printed but passed on beside each line.
+        damaged: The `file` and `raw_text` of source records that could not be read as rows.
     """
 
     plan: TablePlan
     rows: DataFrame
     carried: Sequence[str] = ()
+    damaged: DataFrame | None = None
 
     def __post_init__(self) -> None:
         plan = self.plan
@@ -89,24 +91,11 @@ class Table:
 
     def with_rows(self, rows: DataFrame, *carried: str) -> Table:
         """The same table with other rows, which may bring further carried columns."""
-        return Table(self.plan, rows, [*self.carried, *carried])
-
-    @property
-    def row_count(self) -> int:
-        return self._measures[0]
-
-    @property
-    def most_rows_per_key(self) -> int:
-        """The size of the largest group of rows that agree in `key_columns`."""
-        return self._measures[1]
+        return Table(self.plan, rows, [*self.carried, *carried], self.damaged)
 
     @cached_property
-    def _measures(self) -> tuple[int, int]:
-        if self.plan.primary_key or not self.key_columns:
-            return self.rows.count(), 1
-        keys = self.rows.select(identifier(self.key_columns[0])).toDF("key")
-        total, largest = keys.groupBy("key").count().selectExpr("sum(count)", "max(count)").first()
-        return total or 0, largest or 0
+    def row_count(self) -> int:
+        return self.rows.count()
 
     @property
     def key_columns(self) -> list[str]:
