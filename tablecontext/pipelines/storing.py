@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from tablecontext.sinks.store import (
 )
 from tablecontext.sources.exports import EXACT_TIME_FORMATS
 
+ID_COLLISION = "memory id collision"
+DAMAGED_RECORD = "damaged record"
+
 
 def yields_memories(plan: TablePlan, options: Options) -> bool:
     return plan.layer == MEMORY and options.emit_memories
@@ -36,6 +41,11 @@ def last_run_of(store: ContextStore, source: str) -> int | None:
     return store.mark(f"finished {source}")
 
 
+def stream_mark(source: str) -> str:
+    """The mark under which a table's stream records its last delivery."""
+    return f"stream {source}"
+
+
 def store_definitions(store: ContextStore, definitions: DataFrame, run_id: int = 1) -> None:
     """Upsert definitions by id, together with their edges."""
     with store.change() as change:
@@ -49,24 +59,32 @@ def store_table(
     options: Options = DEFAULT_OPTIONS,
     run_id: int = 1,
     prune: bool = False,
+    before_publishing: Callable[[], object] = lambda: None,
 ) -> None:
     """Upsert a table's documents or memories, and record the table as finished.
 
-    Rows whose memory ids collide go to `QUARANTINE` instead. A failure leaves the store as it
-    was.
+    Damaged records and rows whose memory ids collide go to `QUARANTINE` instead, in place of
+    those that earlier runs put there. A failure leaves the store as it was.
 
     Args:
         run_id: Stamped on every item written.
         prune: Also drop the table's stored items that this run does not produce, and list
             their ids in `PRUNED_ITEMS`. Otherwise they stay.
+        before_publishing: Called when all is written. It may wait for something, or fail.
     """
     source = table.plan.qualified_name
     with scratch_scope(), store.change() as change:
+        if change.holds(QUARANTINE, source):
+            is_judged_anew = F.col("reason").isin(ID_COLLISION, DAMAGED_RECORD)
+            others = change.read(QUARANTINE, source).where(~is_judged_anew)
+            change.replace(QUARANTINE, source, others)
+        if table.damaged is not None:
+            quarantine(change, source, table.damaged, DAMAGED_RECORD, "file")
         if yields_memories(table.plan, options):
             screened = screen_collisions(table, options)
             if screened.refused is not None:
                 shared_id = row_memory_id(table, options)
-                quarantine(change, source, screened.refused, "memory id collision", shared_id)
+                quarantine(change, source, screened.refused, ID_COLLISION, shared_id)
             target, items = MEMORIES, table_memories(screened.accepted, options)
         else:
             target, items = DOCUMENTS, table_documents(table, options)
@@ -78,6 +96,10 @@ def store_table(
         if target is DOCUMENTS or change.holds(EDGES, source):
             _refresh_edges(change, source)
         change.mark(f"finished {source}", run_id)
+        if streamed := change.marked(stream_mark(source)):
+            # The documents are numbered afresh, so the numbers that the stream reached are void.
+            change.mark(stream_mark(source), {"delivery": streamed["delivery"]})
+        before_publishing()
 
 
 def quarantine(change: Change, source: str, rows: DataFrame, reason: str, item_id: str) -> None:
@@ -85,14 +107,19 @@ def quarantine(change: Change, source: str, rows: DataFrame, reason: str, item_i
 
     They replace earlier entries for the same reason and `item_id`, an expression over the row.
     """
+    entries = quarantine_entries(source, rows, reason, item_id)
+    change.upsert(QUARANTINE, source, entries, merge_every=STREAM_MERGES)
+
+
+def quarantine_entries(source: str, rows: DataFrame, reason: str, item_id: str) -> DataFrame:
+    """Rows in the layout of `QUARANTINE`."""
     whole_row = F.struct(*map(identifier, rows.columns))
-    entries = rows.select(
+    return rows.select(
         F.lit(source).alias("source_name"),
         F.lit(reason).alias("reason"),
         F.expr(item_id).cast("string").alias("item_id"),
         F.to_json(whole_row, EXACT_TIME_FORMATS).alias("source_row"),
     )
-    change.upsert(QUARANTINE, source, entries, merge_every=STREAM_MERGES)
 
 
 def _replace_items(

@@ -3,11 +3,14 @@
 Parquet has no MERGE, and overwriting a folder would expose readers to half-written data. So
 every write goes to a new folder, and a numbered JSON manifest lists the folders that count::
 
-    <store>/documents/<unique name>/part-*.parquet
+    <store>/documents/<unique name>-<tier>/part-*.parquet
     <store>/manifests/0000000007.json
 
 Rows are filed under their source table, so a rerun of one table touches no other. Nothing is
 ever deleted: folders that the latest manifest does not list are just no longer read.
+
+Small writes are merged in tiers: a few folders of one tier become one folder of the next. After
+n writes a source has about log n folders, and each row has been rewritten about log n times.
 """
 
 from __future__ import annotations
@@ -49,14 +52,15 @@ MEMORIES = StoredTable(
 )
 EDGES = StoredTable("edges", ["src", "dst"], schema_of(EDGE_COLUMNS))
 PRUNED_ITEMS = StoredTable("pruned_items", [], "id string, source_name string, run_id int")
+SKIPPED_VIEWS = StoredTable("skipped_views", ["source_name"], "source_name string, reason string")
 QUARANTINE = StoredTable(
     "quarantine",
     ["reason", "item_id"],
     "source_name string, reason string, item_id string, source_row string",
 )
 
-# How many small upserts a stream makes before the stored rows are rewritten.
-STREAM_MERGES = 16
+# How many folders of one tier a stream leaves before they are merged.
+STREAM_MERGES = 4
 
 # The folders of one source, oldest generation first. A row in a later generation replaces the
 # row of the same key in an earlier one; within a generation no key repeats.
@@ -178,7 +182,11 @@ class Change:
         """Add rows whose keys are new, and return them as written."""
         *older, newest = self._generations(table, source) or [[]]
         folder = self._write(table, rows)
-        self._pending[table.name, source] = [*older, [*newest, folder]]
+        newest = [*newest, folder]
+        while tier := _next_tier(newest, STREAM_MERGES):
+            merged = self._store._scan(table, newest[-STREAM_MERGES:])
+            newest[-STREAM_MERGES:] = [self._write(table, merged, tier)]
+        self._pending[table.name, source] = [*older, newest]
         return self._store._scan(table, [folder])
 
     def upsert(
@@ -186,19 +194,26 @@ class Change:
     ) -> DataFrame:
         """Add rows, one per key, replacing stored rows of the same key; return them as written.
 
-        The new rows are never shuffled. Stored rows that survive are rewritten on every
-        `merge_every`-th upsert and filtered on reading until then, so a stream of small
-        updates need not rewrite a large table each time.
+        The new rows are never shuffled. By default the stored rows that survive are rewritten
+        at once. With a larger `merge_every` they are filtered on reading instead, and merged
+        whenever that many generations are of one tier.
         """
         folder = self._write(table, rows)
         written = self._store._scan(table, [folder])
         generations = [*self._generations(table, source), [folder]]
-        if len(generations) > merge_every:
+        if merge_every == 1 and len(generations) > 1:
             survivors = _without_keys_of(written, self.read(table, source), list(table.key))
             generations = [[self._write(table, survivors), folder]]
+        while merge_every > 1 and (tier := _next_tier([g[0] for g in generations], merge_every)):
+            merged = self._store._current_rows(table, [generations[-merge_every:]])
+            generations[-merge_every:] = [[self._write(table, merged, tier)]]
         self._pending[table.name, source] = generations
         return written
 
+    def marked(self, name: str) -> Any:
+        """The value that was recorded under this name when the change began, or None."""
+        return self._base["marks"].get(name)
+
     def mark(self, name: str, value: Any) -> None:
         """Record a small JSON value, such as how far a job has come, along with the rows."""
         self._marks[name] = value
@@ -218,20 +233,26 @@ class Change:
         stored = self._base["tables"].get(table.name, {}).get(source, [])
         return self._pending.get((table.name, source), stored)
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+    def _write(self, table: StoredTable, rows: DataFrame, tier: int = 0) -> str:
+        folder = f"{table.name}/{uuid.uuid4().hex}-{tier}"
         rows.write.parquet(f"{self._store.path}/{folder}")
         return folder
 
 
 def _without_keys_of(newer: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """An anti-join that shuffles no text if few rows are replaced, or if few are not."""
-    if is_small(newer):
+    if is_small(newer.select(*key)):
         return rows.join(F.broadcast(newer.select(*key)), key, "left_anti")
     surviving = rows.select(*key).join(newer, key, "left_anti")
     return rows.join(broadcast_if_small(surviving), key, "left_semi")
 
 
+def _next_tier(folders: list[str], count: int) -> int | None:
+    """The tier to merge the last `count` folders into, if there are so many of one tier."""
+    tiers = [int(folder.partition("-")[2] or 0) for folder in folders[-count:]]
+    return tiers[0] + 1 if tiers == tiers[:1] * count else None
+
+
 def _flatten(generations: Generations) -> list[str]:
     return [folder for folders in generations for folder in folders]
 

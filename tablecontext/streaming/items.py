@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablecontext.functions.sql import identifier
 from tablecontext.operators.corpus import edges_of
 from tablecontext.operators.documents import START, Progress, table_documents
-from tablecontext.operators.frames import latest_per_key
-from tablecontext.operators.memories import table_memories
-from tablecontext.operators.printing import key_of
+from tablecontext.operators.frames import broadcast_if_small, union_all
+from tablecontext.operators.memories import row_memory_id, table_memories
 from tablecontext.operators.revisions import REVISION_COLUMNS, REVISION_ORDER, lacks_key
 from tablecontext.options import DEFAULT_OPTIONS, Options
-from tablecontext.pipelines.storing import quarantine
+from tablecontext.pipelines.storing import ID_COLLISION, quarantine, quarantine_entries, stream_mark
 from tablecontext.plans.table import Table, TablePlan
 from tablecontext.scratch import materialize, scratch_scope
-from tablecontext.sinks.store import DOCUMENTS, EDGES, MEMORIES, STREAM_MERGES, ContextStore
+from tablecontext.sinks.store import (
+    DOCUMENTS,
+    EDGES,
+    MEMORIES,
+    QUARANTINE,
+    STREAM_MERGES,
+    Change,
+    ContextStore,
+)
 from tablecontext.streaming.deliveries import for_each_delivery, stream_id
 
 
@@ -33,28 +42,31 @@ def start_document_stream(
     """Sort, pack and store each delivery of a table, carrying row and document numbers on.
 
     A late row goes into a later document, whose time range says so. The numbers reached are
-    published together with the documents, so a replayed delivery rewrites the same ids. If the
-    table was migrated in batch before, the stream continues after its documents.
+    published together with the documents, so a replayed delivery rewrites the same ids and any
+    other reads nothing that is stored. Whenever the table has been migrated in batch since the
+    last delivery, the stream continues after the documents of that run.
     """
     source = plan.qualified_name
 
     def store_delivery(delivery: DataFrame, delivery_no: int) -> None:
         this_delivery = [stream_id(store.spark, checkpoint), delivery_no]
-        last = store.mark(f"stream {source}")
         with scratch_scope(), store.change() as change:
-            stored = change.read(DOCUMENTS, source)
-            if last is None:
-                start = _reached(stored, START)
+            last = change.marked(stream_mark(source)) or {}
+            is_replay = last.get("delivery") == this_delivery
+            if "end" in last:
+                start = Progress(*last["start" if is_replay else "end"])
+            elif is_replay:
+                # It was stored, and a batch run has since given its ids to other rows.
+                return
             else:
-                start = Progress(*last["start" if last["delivery"] == this_delivery else "end"])
+                start = _reached(change.read(DOCUMENTS, source), START)
             documents = table_documents(Table(plan, delivery), options, after=start)
-            all_new = stored.where(F.col("doc_index") >= start.documents).isEmpty()
-            upsert = change.append if all_new else change.upsert
+            upsert = change.upsert if is_replay else change.append
             written = upsert(DOCUMENTS, source, documents)
             upsert(EDGES, source, edges_of(written))
             span = {"start": start, "end": _reached(written, start)}
             numbers = {name: dataclasses.astuple(progress) for name, progress in span.items()}
-            change.mark(f"stream {source}", {"delivery": this_delivery, **numbers})
+            change.mark(stream_mark(source), {"delivery": this_delivery, **numbers})
 
     return for_each_delivery(rows, store_delivery, checkpoint, every)
 
@@ -69,29 +81,66 @@ def start_memory_stream(
 ) -> StreamingQuery:
     """Keep one memory per entity that shows its latest revision, however late older ones come.
 
-    Spark's state holds the latest revision of each memory, so a delivery costs only its own
-    rows. Deletions are ignored, and revisions without a key go to the quarantine.
+    Spark's state holds the latest revision of each key, so a delivery costs only its own rows.
+    Deletions are ignored, and revisions without a key go to the quarantine. So do all entities
+    whose keys print alike, as in a batch run: a memory that one of them has already is withdrawn.
     """
     source, keyless = plan.qualified_name, lacks_key(plan.primary_key)
-    # A revision without a key is a group of its own, so it passes through the aggregation.
-    group = {
-        "_key": F.expr(key_of(revisions, plan.primary_key, options)),
-        "_stray": F.when(keyless, F.col("revision_id")),
-    }
-    relevant = revisions.where(keyless | ~F.col("deleted")).withColumns(group)
-    latest = latest_per_key(relevant, list(group), REVISION_ORDER).drop(*group)
-
-    def store_delivery(changed: DataFrame, delivery_no: int) -> None:
+    memory_id = row_memory_id(Table(plan, revisions), options)
+
+    def store_delivery(states: DataFrame, delivery_no: int) -> None:
         with scratch_scope(), store.change() as change:
-            changed = materialize(changed)
-            strays = changed.where(keyless)
-            if not strays.isEmpty():
+            states = materialize(states)
+            changed = states.where("_key IS NOT NULL").select("_row.*", "_id")
+            shared_ids = states.where("_is_shared").select("_id")
+            has_strays, has_clashes = states.selectExpr("count(_stray)", "any(_is_shared)").first()
+            if has_strays:
+                strays = changed.where(keyless).drop("_id")
                 quarantine(change, source, strays, "revision without key", "revision_id")
-            table = Table(plan, changed.where(~keyless), carried=REVISION_COLUMNS)
+            if has_clashes:
+                _withdraw(change, source, changed, broadcast_if_small(shared_ids))
+                changed = changed.join(shared_ids, "_id", "left_anti")
+            table = Table(plan, changed.where(~keyless).drop("_id"), carried=REVISION_COLUMNS)
             memories = table_memories(table, options).drop("changed_at", "deleted")
             change.upsert(MEMORIES, source, memories, merge_every=STREAM_MERGES)
 
-    return for_each_delivery(latest, store_delivery, checkpoint, every)
+    states = _entity_states(revisions, plan.primary_key, memory_id)
+    return for_each_delivery(states, store_delivery, checkpoint, every)
+
+
+def _entity_states(revisions: DataFrame, key: Sequence[str], memory_id: str) -> DataFrame:
+    """Per raw `_key` its latest `_row`, and per memory `_id` whether it `_is_shared` by keys.
+
+    A stream in update mode allows one aggregation, so each revision enters both kinds of group.
+    A revision without a key is a group of its own, and so passes through as a `_stray`.
+    """
+    keyless, own = lacks_key(key), F.struct(*map(identifier, key))
+    doubled = revisions.where(keyless | ~F.col("deleted")).select(
+        F.when(~keyless, F.expr(memory_id)).alias("_id"),
+        F.when(keyless, F.col("revision_id")).alias("_stray"),
+        F.explode(F.array(own, F.lit(None))).alias("_key"),
+        own.alias("_own"),
+        F.struct(*REVISION_ORDER).alias("_order"),
+        F.struct(*map(identifier, revisions.columns)).alias("_row"),
+    )
+    return doubled.groupBy("_id", "_stray", "_key").agg(
+        F.expr("max_by(IF(_key IS NULL, NULL, _row), _order) AS _row"),
+        F.expr("min(_own) != max(_own) AS _is_shared"),
+    )
+
+
+def _withdraw(change: Change, source: str, changed: DataFrame, shared_ids: DataFrame) -> None:
+    """Add to the quarantine the revisions that want one of these ids, and any memory with one."""
+    stored, is_shared = change.read(MEMORIES, source), F.expr("id = _id")
+    withdrawn = materialize(stored.join(shared_ids, is_shared, "left_semi"))
+    if not withdrawn.isEmpty():
+        change.replace(MEMORIES, source, stored.join(shared_ids, is_shared, "left_anti"))
+    entries = [
+        change.read(QUARANTINE, source).join(shared_ids, F.expr("item_id = _id"), "left_semi"),
+        quarantine_entries(source, withdrawn["id", "revision_id", "text"], ID_COLLISION, "id"),
+        quarantine_entries(source, changed.join(shared_ids, "_id"), ID_COLLISION, "_id"),
+    ]
+    change.upsert(QUARANTINE, source, union_all(entries).distinct(), merge_every=STREAM_MERGES)
 
 
 def _reached(documents: DataFrame, without_any: Progress) -> Progress:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecontext.functions.times import utc_hour
@@ -31,6 +32,7 @@ HOURLY_INGESTS = StoredTable(
 )
 
 _REPLY_LOG = "replies"
+_MAX_RUNS_IN_FILTER = 1000
 
 
 def start_index_progress_stream(
@@ -39,13 +41,14 @@ def start_index_progress_stream(
     """Keep `INDEX_STATES` and, for the runs that a delivery touches, `INDEX_PROGRESS` current.
 
     The state of a document is a minimum over logged times, so arrival order cannot matter.
+    States are written in run order, so a delivery skips the row groups of all other runs.
     """
 
     def store_delivery(changed: DataFrame, delivery_no: int) -> None:
         with store.change() as change:
-            written = change.upsert(INDEX_STATES, _REPLY_LOG, changed, merge_every=STREAM_MERGES)
-            runs = written.select("run_id").distinct()
-            touched = lookup_join(change.read(INDEX_STATES, _REPLY_LOG), runs, "run_id")
+            by_run = changed.sortWithinPartitions("run_id")
+            written = change.upsert(INDEX_STATES, _REPLY_LOG, by_run, merge_every=STREAM_MERGES)
+            touched = _of_same_runs(change.read(INDEX_STATES, _REPLY_LOG), written)
             change.upsert(INDEX_PROGRESS, _REPLY_LOG, indexing_progress(touched), STREAM_MERGES)
 
     return for_each_delivery(index_states(replies), store_delivery, checkpoint, every)
@@ -63,3 +66,12 @@ def start_ingest_count_stream(
 
     counts = tally_ingests(hourly, HOURLY_INGESTS.key)
     return for_each_delivery(counts, store_delivery, checkpoint, every)
+
+
+def _of_same_runs(states: DataFrame, changed: DataFrame) -> DataFrame:
+    """A few runs become a filter that reaches the scan; more than that are joined."""
+    runs = changed.select("run_id").distinct()
+    named = [run_id for (run_id,) in runs.take(_MAX_RUNS_IN_FILTER + 1)]
+    if len(named) > _MAX_RUNS_IN_FILTER:
+        return lookup_join(states, runs, "run_id")
+    return states.where(F.col("run_id").isin(named))

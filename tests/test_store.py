@@ -1,12 +1,13 @@
 """Upserts are atomic, repeatable and confined to their source."""
 
+import json
 import shutil
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tablecontext.operators import frames
-from tablecontext.sinks.store import ConcurrentWriteError, ContextStore, StoredTable
+from tablecontext.sinks.store import STREAM_MERGES, ConcurrentWriteError, ContextStore, StoredTable
 from tests.support import mapping_of, rows_of
 
 PAIRS = StoredTable("pairs", ["id"], "id bigint, v string")
@@ -72,3 +73,15 @@ def test_two_writers_may_not_change_the_same_source(spark, store):
         change.upsert(PAIRS, "s", mine)
         upsert(rival, {1: "theirs"})
     assert mapping_of(store.read(PAIRS), "id", "v") == {1: "theirs", 2: "elsewhere"}
+
+
+def test_many_small_writes_leave_few_folders(spark, store, tmp_path):
+    for number in range(17):
+        with store.change() as change:
+            row = spark.range(number, number + 1, 1, 1).selectExpr("id", "string(id) AS v")
+            change.append(PAIRS, "appended", row)
+            change.upsert(PAIRS, "upserted", row.selectExpr("id % 6 AS id", "v"), STREAM_MERGES)
+    listed = json.loads(max((tmp_path / "store" / "manifests").glob("*.json")).read_text())
+    assert [sum(map(len, folders)) for folders in listed["tables"]["pairs"].values()] == [2, 2]
+    assert rows_of(store.read(PAIRS, "appended"), "id") == [(number,) for number in range(17)]
+    assert rows_of(store.read(PAIRS, "upserted")) == sorted((n % 6, str(n)) for n in range(11, 17))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablecontext import ContextStore, Options, Table, TablePlan
 from tablecontext.operators import replies
-from tablecontext.operators.documents import table_documents
+from tablecontext.operators.documents import document_lines, table_documents
 from tablecontext.operators.frames import small_frame
 from tablecontext.pipelines.storing import store_table
 from tablecontext.plans.table import EPISODE, MEMORY
@@ -58,6 +58,30 @@ def test_ordered_deliveries_equal_a_batch_run_despite_a_replay(spark, store, arr
     assert rows_of(store.read(EDGES), "src") == rows_of(expected, "id")
 
 
+def stored_numbers(store):
+    labels = rows_of(document_lines(store.read(DOCUMENTS)), "row_no", "label")
+    return [int(label.removeprefix("numbers/")) for _, label in labels]
+
+
+def test_a_batch_run_between_deliveries_loses_and_repeats_no_row(spark, store, arrive):
+    start = partial(start_document_stream, plan=NUMBERS, options=SMALL)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        arrive(spark.range(0, 10), start, CrashingStore)
+    store_table(store, Table(NUMBERS, spark.range(30)), SMALL)
+    arrive(spark.range(30, 40), start)
+    assert stored_numbers(store) == list(range(40))
+
+
+def test_a_delivery_opens_few_folders_however_many_came_before(spark, store, tmp_path, monkeypatch):
+    opened, scan, inbox = [], store._scan, str(tmp_path / "inbox")
+    monkeypatch.setattr(store, "_scan", lambda *given: opened.append(len(given[1])) or scan(*given))
+    spark.range(0, 9, 1, 9).write.parquet(inbox)
+    rows = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(inbox)
+    start_document_stream(rows, NUMBERS, store, str(tmp_path / "state")).awaitTermination()
+    assert sorted(opened) == [0, *[1] * 18, *[4] * 4]
+    assert sorted(stored_numbers(store)) == list(range(9)) and opened[-1] == 3
+
+
 def test_late_episodes_follow_a_batch_migration_with_their_true_times(spark, store, arrive):
     plan = TablePlan("calls", ["id"], layer=EPISODE, time_column="at")
     schema = "id long, at timestamp"
@@ -89,6 +113,17 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, store, arrive):
     assert rows_of(store.read(QUARANTINE), "item_id") == [("9",)]
 
 
+def test_keys_that_print_alike_are_quarantined_across_deliveries(spark, store, arrive):
+    schema = "revision_id long, changed_at timestamp, deleted boolean, a string, b string"
+    start = partial(start_memory_stream, plan=TablePlan("users", ["a", "b"], layer=MEMORY))
+    for delivery in ([(1, "a-b", "c"), (2, "x", "y")], [(3, "a", "b-c")], [(4, "a ", "b-c")]):
+        rows = [(number, utc(2026, 1, 1), False, *key) for number, *key in delivery]
+        arrive(small_frame(spark, rows, schema), start)
+    assert rows_of(store.read(MEMORIES), "entity") == [("users/x-y",)]
+    refused = store.read(QUARANTINE).selectExpr("item_id", "json_tuple(source_row, 'revision_id')")
+    assert rows_of(refused) == [("pg::public.users::memory::a-b-c", n) for n in "134"]
+
+
 def test_polls_may_arrive_before_their_ingest_reply(spark, store, arrive):
     log = small_frame(spark, REPLIES, REPLY_SCHEMA)
     for part in ("reply_id >= 10", "reply_id < 4", "reply_id < 12"):
