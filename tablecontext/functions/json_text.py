@@ -32,18 +32,6 @@ def lower_escapes(text: str) -> str:
     return rf"IF(contains({text}, r'\u00'), {lowered}, {text})"
 
 
-def minified_json(text: str) -> str:
-    """JSON that arrives as text, without the white space between its tokens.
-
-    A top-level string gives its plain value and a top-level `null` gives null. Members keep
-    their order, which parsing into a variant would not.
-    """
-    return rf"""CASE
-        WHEN {text} RLIKE r'\A\s*"' THEN get_json_object({text}, '$')
-        WHEN {text} NOT RLIKE r'\A\s*null'
-        THEN regexp_replace({text}, r'("(?:[^"\\]++|\\.)*+")|\s++', '$1') END"""
-
-
 def json_text(value: str, data_type: T.DataType) -> str:
     """A value of any type as JSON; null for nulls, binary values, NaN and infinities."""
     if isinstance(data_type, NESTED_TYPES):

@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 from tablecontext.functions.sql import Step, as_string
 
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
+# A number of any precision that sorts by its value and prints as it was written.
+WRITTEN_NUMBER = "struct<_rough:double,_exact:decimal(38,9),_written:string>"
 
 # Below this size a whole double needs all its digits, and from it on no double has a fraction.
 _EXACT_INTEGERS = f"{2**53}D"
@@ -18,7 +20,7 @@ def number_steps(data_type: T.NumericType) -> list[Step]:
     Floats follow ECMAScript, which uses an exponent only below 1e-6 and from 1e21 on.
     """
     if isinstance(data_type, T.DoubleType):
-        return [_double_text, _without_small_exponent]
+        return [_double_text, _rounded_outwards, _without_small_exponent]
     if isinstance(data_type, T.FloatType):
         # Widening directly would turn 0.1 into 0.10000000149011612.
         return ["CAST(CAST({} AS string) AS double)".format, *number_steps(T.DoubleType())]
@@ -28,6 +30,13 @@ def number_steps(data_type: T.NumericType) -> list[Step]:
     return [as_string]
 
 
+def written_number(text: str) -> str:
+    """A `WRITTEN_NUMBER` from its text, or null if that is no number."""
+    is_number = rf"{text} RLIKE r'\A(?:NaN|-?Infinity|[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\z'"
+    value = f"try_cast({text} AS double), try_cast({text} AS decimal(38, 9)), {text}"
+    return f"IF({is_number}, CAST(struct({value}) AS {WRITTEN_NUMBER}), NULL)"
+
+
 def is_finite(value: str) -> str:
     """False for infinities and for NaN, which Spark orders above them."""
     return f"(abs({value}) < CAST('Infinity' AS double))"
@@ -62,12 +71,26 @@ def _shortest_whole(value: str) -> str:
 
 
 def _shortest_scientific(value: str) -> str:
-    """Scientific notation with 1, 15, 16 or 17 digits, whichever first reads back as the value.
+    """Scientific notation with 15, 16 or 17 digits, whichever first reads back as the value.
 
     Before Java 19 a cast may print more digits than needed: 2e23 as 1.9999999999999998E23.
+    The smallest doubles lie 5e-324 apart, so they start from fewer digits.
     """
+    fewest = f"least(floor(log10(abs({value}))) + 323, 14)"
+    short, longer = (f"'%.' || greatest({fewest} + {more}, 0) || 'e'" for more in (0, 1))
     fitting = " ".join(
-        f"WHEN CAST(format_string('{pattern}', {value}) AS double) THEN '{pattern}'"
-        for pattern in ("%.0e", "%.14e", "%.15e")
+        f"WHEN CAST(format_string({pattern}, {value}) AS double) THEN {pattern}"
+        for pattern in (short, longer)
     )
     return f"format_string(CASE {value} {fitting} ELSE '%.16e' END, {value})"
+
+
+def _rounded_outwards(text: str) -> str:
+    """Seventeen digits rounded away from zero to sixteen, if those still read back the same.
+
+    That happens at powers of two, where the next double above is twice as far as the one below.
+    """
+    last = f"translate(substr(ltrim('-', {text}), 17, 1), '012345678', '123456789')"
+    shorter = rf"regexp_replace({text}, r'(?<=\.\d{{14}})\d\d(?=e)', {last})"
+    is_same = f"CAST({shorter} AS double) = CAST({text} AS double)"
+    return f"IF(octet_length({text}) > 20 AND {is_same}, {shorter}, {text})"

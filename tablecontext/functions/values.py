@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import types as T
 
 from tablecontext.functions.json_text import INTERVAL_TYPES, NESTED_TYPES, json_text, lower_escapes
-from tablecontext.functions.numbers import number_steps
+from tablecontext.functions.numbers import WRITTEN_NUMBER, number_steps
 from tablecontext.functions.sql import Step, as_string, literal
 from tablecontext.functions.text import cap_length, normalise_spaces
 from tablecontext.functions.times import TEMPORAL_TYPES, iso_steps, parse_time
@@ -28,6 +28,8 @@ def uncut_steps(data_type: T.DataType) -> list[Step]:
         return [lambda value: literal(None)]
     if isinstance(data_type, T.NumericType):
         return number_steps(data_type)
+    if data_type.simpleString() == WRITTEN_NUMBER:
+        return [lambda value: f"{value}._written"]
     if isinstance(data_type, T.BooleanType):
         return [as_string]
     if isinstance(data_type, TEMPORAL_TYPES):

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.functions.json_text import minified_json
+from tablecontext.functions.parsed_json import parsed_json
 from tablecontext.functions.sql import identifier
 from tablecontext.plans.catalog import Catalog
 from tablecontext.plans.table import Table, TablePlan, require_columns
@@ -27,7 +27,11 @@ class Source(Protocol):
         """The tables, columns and constraints that the source declares."""
 
     def rows(self, plan: TablePlan) -> DataFrame:
-        """The rows of one table or view."""
+        """The rows of one table or view. A view that cannot be computed is a `ViewError`."""
+
+    def damaged(self, plan: TablePlan) -> DataFrame | None:
+        """The `file` and `raw_text` of the records that `rows` left out, if it can leave any."""
+        return None
 
 
 def open_table(source: Source, plan: TablePlan) -> Table:
@@ -40,5 +44,5 @@ def open_table(source: Source, plan: TablePlan) -> Table:
         rows = rows.select(*map(identifier, plan.columns))
     for name, held_as in rows.dtypes:
         if held_as == "string" and plan.columns[name].lower() in ("json", "jsonb"):
-            rows = rows.withColumn(name, F.expr(minified_json(identifier(name))))
-    return Table(plan, rows)
+            rows = rows.withColumn(name, parsed_json(F.col(identifier(name))))
+    return Table(plan, rows, damaged=source.damaged(plan))

@@ -11,6 +11,7 @@ from tablecontext.functions.sql import identifier, literal, string_array
 from tablecontext.operators.frames import small_frame, union_all
 from tablecontext.plans.catalog import COLUMNS_SCHEMA, CONSTRAINTS_SCHEMA, RELATIONS_SCHEMA, Catalog
 from tablecontext.plans.table import ForeignKey, TablePlan, require_columns
+from tablecontext.sources.base import Source
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,10 @@ class Declared:
     unique_keys: Sequence[Sequence[str]] = ()
     comment: str | None = None
     view_sql: str | None = None
+    types: Mapping[str, str] | None = None
 
 
-class DeclaredSource:
+class DeclaredSource(Source):
     """A schema made of DataFrames. Fails at once if a key names an unknown table or column."""
 
     is_live = False
@@ -47,7 +49,8 @@ class DeclaredSource:
                 (rel_id, self._schema, name, relkind, False, table.comment, table.view_sql, None)
             )
             for ordinal, field in enumerate(table.rows.schema, 1):
-                kind, nullable = field.dataType.simpleString(), "YES" if field.nullable else "NO"
+                kind = (table.types or {}).get(field.name, field.dataType.simpleString())
+                nullable = "YES" if field.nullable else "NO"
                 columns.append((rel_id, ordinal, field.name, kind, nullable, None))
         constraints = [(number, *row) for number, row in enumerate(self._constraints, 1)]
         return Catalog(

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecontext.functions.json_text import minified_json
+from tablecontext.functions.parsed_json import parsed_json, reprint
 from tablecontext.functions.sql import literal
 from tablecontext.functions.values import time_steps
 from tablecontext.operators.printing import printed, select_stepwise
@@ -93,6 +93,7 @@ def test_doubles_use_the_fewest_digits(spark):
     draw = random.Random(1)
     values = [draw.uniform(-1, 1) * 10 ** draw.randint(-9, 23) for _ in range(5000)]
     values += [float(f"{draw.randint(1, 9999)}e{draw.randint(-40, 40)}") for _ in range(5000)]
+    values += [sign * 2.0**power for power in range(-1074, 1024) for sign in (1, -1)]
     expected = [
         format(Decimal(repr(value)).normalize(), "f" if 1e-6 <= abs(value) < 1e21 else "e")
         for value in values
@@ -147,12 +148,30 @@ def test_the_length_cap_is_an_option_and_applies_to_every_type(spark):
     assert texts(spark, [[1, 2, 3]], "array<int>", short) == ["[1,2..."]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("[1.50, -0, 1e2, 1E21, 12e-8, 1e999]", "[1.5,0,100,1e+21,1.2e-7,null]"),
+        ("9007199254740993", "9007199254740992"),
+        (r'{"b": 0, "10": 1, "a": 2, "2": {}, "\u0062": 3}', '{"2":{},"10":1,"b":3,"a":2}'),
+        ('{"4294967295": 0, "01": 0, "4294967294": 0}', '{"4294967294":0,"4294967295":0,"01":0}'),
+        (r'["\u00e9\/\ud83d\ude00\u001F\ud800 ]"]', r'["é/😀\u001f\ud800 ]"]'),
+        ('"null"', "null"),
+        ("[ " * 20_000 + "]" * 20_000, "[" * 20_000 + "]" * 20_000),
+        ('{"cut": [1', '{"cut": [1'),
+    ],
+    ids=lambda text: text[:12],
+)
+def test_json_text_prints_as_its_parsed_value(text, expected):
+    assert reprint(text) == expected
+
+
 def test_json_that_arrives_as_text_is_made_compact(spark):
     cases = {
         '{"z": [1, 2], "a": "x \\" y"}': '{"z":[1,2],"a":"x \\" y"}', '"a\\"b"': 'a"b', "null": None
     }
     rows = spark.createDataFrame([(text,) for text in cases], "v string")
-    assert dict(rows.selectExpr("v", minified_json("v")).collect()) == cases
+    assert dict(rows.select("v", parsed_json(rows.v)).collect()) == cases
 
 
 @pytest.mark.usefixtures("either_mode")
