@@ -8,6 +8,7 @@ from tablecontext.sinks.store import ContextStore
 from tablecontext.sources.declared import Declared, DeclaredSource
 from tablecontext.sources.jdbc import JdbcSource
 from tablecontext.sources.parquet import ParquetSource
+from tablecontext.sources.text import TextExportSource
 
 __all__ = [
     "ContextStore",
@@ -21,5 +22,6 @@ __all__ = [
     "ParquetSource",
     "Table",
     "TablePlan",
+    "TextExportSource",
     "migrate",
 ]

@@ -5,12 +5,13 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tablecontext.concurrency import JOBS_AT_ONCE, for_each, side_by_side
-from tablecontext.functions.sql import literal
+from tablecontext.functions.sql import is_among, literal
 from tablecontext.operators.corpus import MEMORY_COLUMNS, Corpus, edges_of, schema_of
 from tablecontext.operators.definitions import table_definitions
 from tablecontext.operators.documents import table_documents
@@ -25,10 +26,11 @@ from tablecontext.pipelines.storing import (
     yields_memories,
 )
 from tablecontext.plans.describe import collect_plans, describe_schema
-from tablecontext.plans.table import Table
+from tablecontext.plans.table import Table, TablePlan
 from tablecontext.scratch import checkpoint, materialize, scratch_scope
-from tablecontext.sinks.store import ContextStore
+from tablecontext.sinks.store import SKIPPED_VIEWS, ContextStore
 from tablecontext.sources.base import Source, open_table
+from tablecontext.sources.views import ViewError, computed
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +53,13 @@ class Migration:
     """The planned migration of one schema.
 
     Planning fails before anything is written if no table is selected, or if a selected table
-    is missing or lacks a declared column. Unselected tables are never opened.
+    is missing or lacks a declared column. Unselected tables are never opened. A view that
+    cannot be computed is left out, and `run` lists it in `SKIPPED_VIEWS`.
 
     Attributes:
         described: One row per selected table, as from `describe_tables`.
         tables: The selected tables with their rows, in migration order.
+        skipped_views: Why each view that is left out cannot be computed, by its name.
     """
 
     def __init__(self, source: Source, schema: str, options: Options = DEFAULT_OPTIONS) -> None:
@@ -67,7 +71,9 @@ class Migration:
         plans = collect_plans(self.described)
         if not plans:
             raise ValueError(f"no table is selected in schema {schema!r}")
-        self.tables = for_each(self.spark, partial(open_table, source), plans)
+        self.skipped_views: dict[str, str] = {}
+        self.tables = list(filter(None, for_each(self.spark, partial(self._open, source), plans)))
+        self.described = self.described.where(f"NOT {is_among('table_name', self.skipped_views)}")
 
     def table(self, name: str) -> Table:
         """The selected table of this unqualified name."""
@@ -127,30 +133,59 @@ class Migration:
     ) -> int:
         """Store the definitions and then each table's items; return the number of this run.
 
-        Definitions go first so that every edge has its target from the moment it is visible.
+        Definitions are published first, so that every edge has its target from the moment it
+        is visible. The tables are packed and written meanwhile.
 
         Args:
             prune: Drop stored items of the selected tables that their rows no longer yield.
             resume: If the previous run of this schema stopped midway, skip what it finished.
         """
         progress = self._begin(store, resume)
-        if not progress.defined:
-            store_definitions(store, self.definitions(), progress.run_id)
-        progress.defined = True
-        self._record(store, progress)
+        defined: Future[None] = Future()
+
+        def define() -> None:
+            try:
+                if not progress.defined:
+                    store_definitions(store, self.definitions(), progress.run_id)
+                progress.defined = True
+                self._record(store, progress)
+                defined.set_result(None)
+            finally:
+                defined.cancel()
 
         def store_one(table: Table) -> None:
             name = table.plan.qualified_name
             if last_run_of(store, name) not in range(progress.first_run_id, progress.run_id):
                 with scratch_scope():
-                    store_table(store, self._at_rest(table), self.options, progress.run_id, prune)
+                    rows = self._at_rest(table)
+                    store_table(store, rows, self.options, progress.run_id, prune, defined.result)
                 log.info("stored %s as %s", name, table.plan.layer)
 
-        for_each(self.spark, store_one, self.tables, tables_at_once)
+        steps = [define, partial(for_each, self.spark, store_one, self.tables, tables_at_once)]
+        side_by_side(self.spark, steps)
+        self._list_skipped_views(store)
         progress.complete = True
         self._record(store, progress)
         return progress.run_id
 
+    def _open(self, source: Source, plan: TablePlan) -> Table | None:
+        """A view is computed once here, since it is counted, sampled and sorted afterwards."""
+        try:
+            table = open_table(source, plan)
+            if plan.kind == "view" and not self._is_live:
+                return table.with_rows(computed(table.rows))
+            return table
+        except ViewError as error:
+            log.warning("skipping view %s: %s", plan.qualified_name, error)
+            self.skipped_views[plan.name] = str(error)
+            return None
+
+    def _list_skipped_views(self, store: ContextStore) -> None:
+        rows = [(f"{self.schema}.{name}", reason) for name, reason in self.skipped_views.items()]
+        listed = small_frame(self.spark, rows, SKIPPED_VIEWS.schema) if rows else None
+        with store.change() as change:
+            change.replace(SKIPPED_VIEWS, self.schema, listed)
+
     def _at_rest(self, table: Table) -> Table:
         """Packing reads a table more than once, so one that may change is copied first."""
         return table.with_rows(materialize(table.rows)) if self._is_live else table

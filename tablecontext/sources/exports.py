@@ -35,21 +35,21 @@ EXACT_TIME_FORMATS = {
 }
 
 # PostgreSQL's CSV dialect: quotes are doubled, a bare empty field is null and "" is empty text.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, **EXACT_TIME_FORMATS}, "json": EXACT_TIME_FORMATS}
+_WRITE_OPTIONS = {"csv": {**CSV_DIALECT, **EXACT_TIME_FORMATS}, "json": EXACT_TIME_FORMATS}
 # Spark reads a bare empty field as `nullValue`, and then every field equal to that as null.
 # So it must be a text that no value can be, and PostgreSQL's text cannot hold NUL.
 _READ_OPTIONS = {
-    "csv": {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": "\0null\0"},
+    "csv": {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": "\0null\0"},
     "json": {"lineSep": "\n"},
 }
-_RAW_TEXT = "_damaged_record"
+RAW_TEXT = "_damaged_record"
 
 
 @dataclass(frozen=True)
@@ -60,17 +60,22 @@ class Export:
     damaged: DataFrame
 
 
-def declared_schema(catalog: Catalog, schema: str, table: str) -> T.StructType:
-    """The Spark schema of one table, in the catalog's column order."""
+def declared_types(catalog: Catalog, schema: str, table: str) -> dict[str, str]:
+    """One table's columns in the catalog's order, with their lower-case PostgreSQL types."""
     named = (F.col("schema_name") == schema) & (F.col("table_name") == table)
     columns = catalog.columns.join(catalog.relations.where(named), "rel_id", "left_semi")
     declared = sorted(columns.select("ordinal", "column_name", "data_type").collect())
     if not declared:
         raise ValueError(f"the catalog declares no columns for {schema}.{table}")
+    return {name: data_type.lower() for _, name, data_type in declared}
+
+
+def declared_schema(catalog: Catalog, schema: str, table: str) -> T.StructType:
+    """The Spark schema of one table, in the catalog's column order."""
     return T.StructType(
         [
-            T.StructField(name, SPARK_TYPES.get(data_type.lower(), T.StringType()))
-            for _, name, data_type in declared
+            T.StructField(name, SPARK_TYPES.get(data_type, T.StringType()))
+            for name, data_type in declared_types(catalog, schema, table).items()
         ]
     )
 
@@ -85,18 +90,25 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: T.Stru
 
     CSV values may span lines, so each CSV file is read by one task: export many files.
     """
-    parsed = (
-        spark.read.format(file_format)
-        .schema(T.StructType([*schema.fields, T.StructField(_RAW_TEXT, T.StringType())]))
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW_TEXT, timeZone="UTC")
-        .options(recursiveFileLookup=True, **_READ_OPTIONS[file_format])
-        .load(path)
-    )
-    is_damaged = F.col(_RAW_TEXT).isNotNull()
+    parsed = parse_records(spark, path, file_format, schema)
+    is_damaged = F.col(RAW_TEXT).isNotNull()
     # Spark parses only the columns a query uses, so unwritten rows would be damaged for one
     # reader and sound for the next.
     records = materialize(parsed.withColumn("_file", F.when(is_damaged, F.input_file_name())))
     return Export(
-        rows=records.where(~is_damaged).drop(_RAW_TEXT, "_file"),
-        damaged=records.where(is_damaged).select("_file", _RAW_TEXT).toDF("file", "raw_text"),
+        rows=records.where(~is_damaged).drop(RAW_TEXT, "_file"),
+        damaged=records.where(is_damaged).select("_file", RAW_TEXT).toDF("file", "raw_text"),
+    )
+
+
+def parse_records(
+    spark: SparkSession, path: str, file_format: str, schema: T.StructType
+) -> DataFrame:
+    """Every record of an export. One that does not fit the schema has its text in `RAW_TEXT`."""
+    return (
+        spark.read.format(file_format)
+        .schema(T.StructType([*schema.fields, T.StructField(RAW_TEXT, T.StringType())]))
+        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT, timeZone="UTC")
+        .options(recursiveFileLookup=True, **_READ_OPTIONS[file_format])
+        .load(path)
     )

@@ -2,56 +2,91 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecontext.files import Folder
 from tablecontext.plans.catalog import COLUMNS_SCHEMA, CONSTRAINTS_SCHEMA, RELATIONS_SCHEMA, Catalog
 from tablecontext.plans.table import TablePlan
+from tablecontext.sources.base import Source
+from tablecontext.sources.views import ViewError, run_view
 
 
-class ParquetSource:
+class ParquetSource(Source):
     """A folder of `<table>.parquet`, each a file or a folder of files.
 
-    The catalog is in `db_relations`, `db_columns` and `db_constraints`. A view has no file: it
-    is computed by the function that `views` gives for its name.
+    The catalog is in `db_relations`, `db_columns` and `db_constraints`, unless one is given. A
+    view without a file is computed from its SQL in the catalog, or by the function that `views`
+    gives for its name.
     """
 
     is_live = False
+    _suffix = "parquet"
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         views: Mapping[str, Callable[[ParquetSource], DataFrame]] | None = None,
+        catalog: Catalog | None = None,
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._views = views or {}
+        self._catalog = catalog
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, threading.RLock] = {}
 
     def table(self, name: str) -> DataFrame:
-        """The rows of a table or view."""
-        if name not in self._opened:
-            view = self._views.get(name)
-            self._opened[name] = view(self) if view else self.spark.read.parquet(self._path(name))
+        """The rows of a file, or of a view that is given as a function."""
+        with self._opening.setdefault(name, threading.RLock()):
+            if name not in self._opened:
+                view = self._views.get(name)
+                self._opened[name] = view(self) if view else self._read(name)
         return self._opened[name]
 
     def catalog(self) -> Catalog:
         def read(name: str, schema: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(self._path(name))
+            return self.spark.read.schema(schema).parquet(self._path(name, "parquet"))
 
-        return Catalog(
+        return self._catalog or Catalog(
             read("db_relations", RELATIONS_SCHEMA),
             read("db_columns", COLUMNS_SCHEMA),
             read("db_constraints", CONSTRAINTS_SCHEMA),
         )
 
     def rows(self, plan: TablePlan) -> DataFrame:
+        if plan.kind == "view":
+            return self._relation(plan.schema, plan.name, ())
         return self.table(plan.name)
 
-    def _path(self, name: str) -> str:
-        if "/" in name or not self._folder.holds(f"{name}.parquet"):
+    def _relation(self, schema: str, name: str, readers: tuple[str, ...]) -> DataFrame:
+        """A table or view, as read by the chain of views `readers`."""
+        if name in self._views or self._holds(name, self._suffix):
+            return self._for_queries(self.table(name)) if readers else self.table(name)
+        if name in readers:
+            raise ViewError(f"{schema}.{name} reads itself")
+        is_named = (F.col("schema_name") == schema) & (F.col("table_name") == name)
+        view = self.catalog().relations.where(is_named & (F.col("relkind") == "v")).first()
+        if view is None:
+            return self.table(name)
+        read = partial(self._relation, schema, readers=(*readers, name))
+        return run_view(self.spark, view.view_sql, schema, read)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name, self._suffix))
+
+    def _for_queries(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _holds(self, name: str, suffix: str) -> bool:
+        return "/" not in name and self._folder.holds(f"{name}.{suffix}")
+
+    def _path(self, name: str, suffix: str) -> str:
+        if not self._holds(name, suffix):
             raise FileNotFoundError(f"table {name!r} has no file in {self._folder.path}")
-        return f"{self._folder.path}/{name}.parquet"
+        return f"{self._folder.path}/{name}.{suffix}"
