@@ -30,7 +30,7 @@ def with_snippets(hits: DataFrame, items: DataFrame) -> DataFrame:
     """Add to each hit the `title` and `snippet` of the item `id`, and whether it is `dirty`."""
     hits = materialize(hits)
     wanted = hits.select("id").distinct()
-    shown = items.join(F.broadcast(wanted) if is_small(hits) else wanted, "id").select(
+    shown = items.join(F.broadcast(wanted) if is_small(hits.select("id")) else wanted, "id").select(
         "id",
         F.coalesce("filename", "id").alias("title"),
         F.expr(snippet("text")).alias("snippet"),
@@ -39,6 +39,14 @@ def with_snippets(hits: DataFrame, items: DataFrame) -> DataFrame:
     return lookup_join(hits, shown, "id")
 
 
+def with_context_ids(hits: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to each hit the `context_ids` that its edges lead to, in their order."""
+    targets = F.sort_array(F.collect_list(F.struct("edge_no", "dst"))).getField("dst")
+    leaving = edges.groupBy(F.col("src").alias("id")).agg(targets.alias("context_ids"))
+    found = lookup_join(hits, leaving, "id", "left")
+    return found.withColumn("context_ids", F.coalesce("context_ids", F.array()))
+
+
 def linked_definitions(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Per question, the definitions one edge away from its hits, with their `text`.
 

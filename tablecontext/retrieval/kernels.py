@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
 _HIT_COLUMNS = ["question_id", "id", "score"]
-_MAX_SCORES_AT_ONCE = 2_000_000
+MAX_SCORES_AT_ONCE = 2_000_000
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,7 +66,7 @@ def nearest_records(
                 continue
             question_ids, asked = questions[cell]
             record_ids, matrix = records["id"].combine_chunks(), unit_rows(records["vector"])
-            step = max(1, _MAX_SCORES_AT_ONCE // len(matrix))
+            step = max(1, MAX_SCORES_AT_ONCE // len(matrix))
             for start in range(0, len(asked), step):
                 scores = asked[start : start + step] @ matrix.T
                 rows, columns = _improvements(scores, best[cell][start : start + step], decimals)
@@ -89,41 +90,30 @@ def best_matches(
     frequency = postings["occurrences"].to_numpy()
     weights = statistics["rarity"].to_numpy() * (SATURATION + 1) * frequency / (frequency + damping)
 
-    coded = probes.append_column("code", pc.index_in(probes["term"], terms)).sort_by("term")
-    questions = coded.group_by("question_id", use_threads=False).aggregate([("code", "list")])
-    found = []
-    for question, codes in enumerate(questions["code_list"].to_pylist()):
-        scores = np.zeros(len(ids))
-        for code in codes:
-            holders = slice(starts[code], starts[code + 1])
-            scores[documents[holders]] += weights[holders]
-        matching = np.flatnonzero(scores)
-        best = matching[_best_columns(np.rint(scores[matching] * 10**decimals), hits)]
-        found.append((np.full(len(best), question), best, scores[best]))
-    askers, best, scores = map(np.concatenate, zip(*found, strict=True))
-    hit_columns = [questions["question_id"].take(askers), ids.take(best), scores]
-    yield from pa.table(hit_columns, _HIT_COLUMNS).to_batches()
-
-
-def closest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each unit vector, the indexes of its `count` most similar centres, best first."""
-    step = max(1, _MAX_SCORES_AT_ONCE // len(centres))
-    chosen = []
-    for start in range(0, len(vectors), step):
-        scores = np.round(vectors[start : start + step] @ centres.T, 9)
-        ranked = scores.argmax(1)[:, None] if count == 1 else np.argsort(-scores, kind="stable")
-        chosen.append(ranked[:, :count])
-    return np.concatenate(chosen)
-
-
-def weighted_words(
-    batch: pa.RecordBatch, rarity: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row's `words` and their weights: log of `counts` times rarity, scaled to length one."""
-    for words, counts in zip(batch["words"], batch["counts"], strict=True):
-        words = words.values.to_numpy()
-        weights = np.log1p(counts.values.to_numpy()) * rarity[words]
-        yield words, weights / (np.linalg.norm(weights) or 1.0)
+    probes = probes.sort_by([("question_id", "ascending"), ("term", "ascending")])
+    askers = probes["question_id"].combine_chunks().dictionary_encode()
+    rows, codes = askers.indices.to_numpy(), pc.index_in(probes["term"], terms).to_numpy()
+    # A block of questions is bounded both in its scores and in the postings that feed them.
+    work = np.cumsum(len(ids) + np.bincount(rows, np.diff(starts)[codes]))
+    firsts = np.unique(work // MAX_SCORES_AT_ONCE, return_index=True)[1]
+    for first, end in pairwise([*firsts, len(work)]):
+        own = slice(*np.searchsorted(rows, [first, end]))
+        which, held = spans(starts[codes[own]], starts[codes[own] + 1])
+        cells = (rows[own][which] - first) * len(ids) + documents[held]
+        scores = np.bincount(cells, weights[held], (end - first) * len(ids)).astype(float)
+        scores = scores.reshape(-1, len(ids))
+        best = best_columns(np.where(scores > 0, np.rint(scores * 10**decimals), -1), hits)
+        asking, places = np.nonzero(np.take_along_axis(scores, best, axis=1))
+        best = best[asking, places]
+        found = [askers.dictionary.take(first + asking), ids.take(best), scores[asking, best]]
+        yield pa.record_batch(found, _HIT_COLUMNS)
+
+
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number of several ranges, the index of its range and the number itself."""
+    sizes = ends - starts
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) + (ends - np.cumsum(sizes))[which]
 
 
 def _improvements(
@@ -132,14 +122,14 @@ def _improvements(
     """The positions in `scores` that enter a question's hits; `best` is updated in place."""
     hits = best.shape[1]
     rounded = np.rint(scores * 10**decimals)
-    columns = _best_columns(rounded, hits)
+    columns = best_columns(rounded, hits)
     top = np.take_along_axis(rounded, columns, axis=1)
     best[:] = np.sort(np.hstack([best, top]), axis=1)[:, -hits:]
     rows, places = np.nonzero(top >= best[:, :1])
     return rows, columns[rows, places]
 
 
-def _best_columns(rounded: np.ndarray, hits: int) -> np.ndarray:
+def best_columns(rounded: np.ndarray, hits: int) -> np.ndarray:
     """Where the highest whole-numbered scores are along the last axis; the first win a tie."""
     width = rounded.shape[-1]
     demerit = np.arange(width) - rounded * width

@@ -40,7 +40,7 @@ class KeywordIndex:
     @classmethod
     def build(cls, documents: DataFrame, path: str) -> KeywordIndex:
         """Index whole texts and store the index. This is one pass without a shuffle."""
-        return cls(save_table(_entries(documents, "id", "text"), path))
+        return cls(save_table(term_entries(documents, "id", "text"), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KeywordIndex:
@@ -78,16 +78,17 @@ def keyword_search(documents: DataFrame, questions: DataFrame, hits: int = HITS)
     asked, wanted = _asked_terms(questions), None
     if asked.selectExpr("coalesce(sum(octet_length(term)), 0)").first()[0] <= MAX_BROADCAST_BYTES:
         wanted = asked.select("term").toArrow()["term"].unique()
-    index = KeywordIndex(materialize(_entries(documents, "id", "text", wanted)))
+    index = KeywordIndex(materialize(term_entries(documents, "id", "text", wanted)))
     return _rank(index.postings(), index.lengths(), asked, hits)
 
 
 def _asked_terms(questions: DataFrame) -> DataFrame:
-    entries = _entries(questions, "question_id", "question")
+    entries = term_entries(questions, "question_id", "question")
     return materialize(entries.where("term != ''").select("question_id", *_TERM))
 
 
-def _entries(rows: DataFrame, key: str, text: str, wanted: pa.Array | None = None) -> DataFrame:
+def term_entries(rows: DataFrame, key: str, text: str, wanted: pa.Array | None = None) -> DataFrame:
+    """The rows of a `KeywordIndex` for the column `text`, or only those of the `wanted` terms."""
     corpus = "corpus" if "corpus" in rows.columns else "0 AS corpus"
     texts = rows.selectExpr(corpus, key, f"{text} AS text")
     added = T.DataType.fromDDL("length bigint, term string, occurrences bigint")
@@ -97,7 +98,7 @@ def _entries(rows: DataFrame, key: str, text: str, wanted: pa.Array | None = Non
 
 
 def _rank(postings: DataFrame, lengths: DataFrame, asked: DataFrame, hits: int) -> DataFrame:
-    """The statistics travel with the questions' terms, so the postings are never joined by term."""
+    """The statistics travel with the questions' terms, which are far fewer than the postings."""
     totals = lengths.groupBy("corpus").agg(
         F.count("*").alias("documents"), F.avg("length").alias("mean_length")
     )
@@ -106,4 +107,4 @@ def _rank(postings: DataFrame, lengths: DataFrame, asked: DataFrame, hits: int)
     weighed = lookup_join(lookup_join(asked, holders, _TERM), totals, "corpus")
     probes = materialize(weighed.selectExpr("question_id", *_TERM, rarity, "mean_length"))
     score = partial(best_matches, hits=hits, decimals=SCORE_DECIMALS)
-    return best_hits(score_in_tiles(postings, probes, "corpus", "1", score), hits)
+    return best_hits(score_in_tiles(postings, probes, "corpus", "1", score, meet_on="term"), hits)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tablecontext.operators.frames import top_per_group, union_all
 
 HITS = 5
+HITS_TO_FUSE = 100
 FUSION_OFFSET = 60
 SCORE_DECIMALS = 6
+FUSED_DECIMALS = 9
 
 
 def best_hits(scored: DataFrame, hits: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:

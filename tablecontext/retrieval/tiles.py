@@ -35,6 +35,7 @@ def score_in_tiles(
     group: str,
     cost: str,
     score: Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]],
+    meet_on: str | None = None,
 ) -> DataFrame:
     """Let every strip of a group's records meet every strip of its probes once.
 
@@ -43,6 +44,8 @@ def score_in_tiles(
     Args:
         cost: An expression for how much of a strip a row takes up.
         score: Yields the best pairs of one tile, as in `hit_schema`.
+        meet_on: A column of both sides. A record then goes only to the strips of probes that
+            have its value.
     """
     shares = [
         records.selectExpr(group, f"{cost} / {RECORD_COST_PER_STRIP} AS record_strip"),
@@ -52,12 +55,15 @@ def score_in_tiles(
     grid = union_all(shares).groupBy(group).agg(*needed)
     divided = broadcast_if_small(grid.where("record_strips > 1 OR probe_strips > 1"))
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        placed = rows.join(divided, group, "left").selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64({key}), coalesce({own}s, 1)) AS {own}",
-            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
-        )
+    def in_strips(rows: DataFrame, key: str, own: str) -> DataFrame:
+        strip = f"pmod(xxhash64({key}), coalesce({own}s, 1)) AS {own}"
+        return rows.join(divided, group, "left").selectExpr("*", strip)
+
+    def in_every(rows: DataFrame, other: str) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}")
+
+    def tiled(rows: DataFrame) -> GroupedData:
+        placed = rows.drop("record_strips", "probe_strips")
         return spread_by(placed, group, *_STRIPS).groupBy(group, *_STRIPS)
 
     schema = hit_schema(records, probes)
@@ -67,6 +73,12 @@ def score_in_tiles(
         found = score(tile_records, tile_probes) if tile_records and tile_probes else []
         return pa.Table.from_batches(found, arrow_schema)
 
-    record_tiles = tiled(records, "id", *_STRIPS)
-    probe_tiles = tiled(probes, "question_id", *reversed(_STRIPS))
-    return record_tiles.cogroup(probe_tiles).applyInArrow(score_tile, schema)
+    records = in_strips(records, "id", "record_strip")
+    probes = in_strips(probes, "question_id", "probe_strip")
+    if meet_on and not divided.where("probe_strips > 1").isEmpty():
+        wanted = materialize(probes.select(group, meet_on, "probe_strip").distinct())
+        records = records.join(wanted, [group, meet_on])
+    else:
+        records = in_every(records, "probe_strip")
+    probes = in_every(probes, "record_strip")
+    return tiled(records).cogroup(tiled(probes)).applyInArrow(score_tile, schema)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import string
 import sys
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -73,24 +72,5 @@ def index_entries(
         yield _with_terms(texts.take(rows), terms.dictionary_decode(), counts)
 
 
-def hashed_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by the hash buckets of its `words` and their `counts`, without numbers."""
-    for batch in small_slices(batches):
-        rows, terms, counts = count_terms(batch["text"])
-        is_word = np.flatnonzero(pc.utf8_is_alpha(terms.dictionary))
-        bucket_of = np.full(len(terms.dictionary), -1)
-        words = terms.dictionary.take(is_word).to_pylist()
-        bucket_of[is_word] = [zlib.crc32(word.encode()) % buckets for word in words]
-        bucket = bucket_of[terms.indices.to_numpy()]
-        pairs, merged = np.unique((rows * buckets + bucket)[bucket >= 0], return_inverse=True)
-        totals = np.bincount(merged, counts[bucket >= 0])
-        offsets = np.searchsorted(pairs // buckets, np.arange(len(batch) + 1)).astype(np.int32)
-        result = batch.drop_columns("text")
-        for name, values in (("words", pairs % buckets), ("counts", totals)):
-            lists = pa.ListArray.from_arrays(offsets, values.astype(np.int32))
-            result = result.append_column(name, lists)
-        yield result
-
-
 def _with_terms(texts: pa.RecordBatch, terms: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return texts.append_column("term", terms).append_column("occurrences", pa.array(counts))

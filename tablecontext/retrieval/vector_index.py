@@ -2,140 +2,118 @@
 
 Records are filed under the nearest of some centres, and a question is compared only with the
 records under the few centres nearest to it. How many those must be is measured, not assumed.
+The centres are a table like any other, so their number can grow with the records.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.operators.frames import small_frame
-from tablecontext.retrieval.kernels import by_cell, closest_centres, unit_rows
+from tablecontext.operators.frames import lookup_join
 from tablecontext.retrieval.ranking import HITS
-from tablecontext.retrieval.vectors import search_cells, usable_vectors
-from tablecontext.scratch import save_table
-
-_CENTRES_SCHEMA = "cell bigint, centre array<double>, sampled int, probes int"
-_MAX_CENTRES = 4096
-_SAMPLES_PER_CENTRE = 32
-_MAX_SAMPLE_VALUES = 16_000_000
-_TRAINING_STEPS = 10
+from tablecontext.retrieval.vectors import search_cells, search_tiles, usable_vectors, vector_search
+from tablecontext.scratch import materialize, save_table, scratch_scope
+
+_TRAINING_STEPS = 4
 _MIN_PROBES = 8
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Records with their `cell`, and the bounded table of the cells' centres.
+    """Records with their `cell`, and each cell's centre `vector` and number of `probes`.
 
-    Vectors of each length have cells of their own. A length too rare to train on has one cell.
+    The n vectors of one length get about the square root of n cells of their own, none empty.
     """
 
     records: DataFrame
     centres: DataFrame
 
     @classmethod
-    def build(cls, records: DataFrame, path: str, recall: float = 0.99) -> VectorIndex:
-        """Train centres on a sample of bounded size, file every record, and store both tables.
+    def build(
+        cls, records: DataFrame, path: str, recall: float = 0.99, trials: int = 300
+    ) -> VectorIndex:
+        """Train centres on all records by spherical k-means, file them, and store both tables.
 
         Args:
-            recall: The share of true neighbours that held-out sample vectors must find.
+            recall: The share of true neighbours that a search should find.
+            trials: So many records serve as questions to measure how many probes that takes.
         """
-        records = usable_vectors(records).select("id", "vector")
-        centres = [
-            centre
-            for length, rows in by_cell(_training_sample(records), "draw")
-            for centre in _train(length, unit_rows(rows["vector"]), recall)
-        ]
-        filed = _with_cells(records, centres, hits=None)
-        # The id in the range key divides a cell that holds many copies of one vector.
-        filed = filed.repartitionByRange("cell", "id").sortWithinPartitions("cell")
-        cells = small_frame(records.sparkSession, centres, _CENTRES_SCHEMA)
-        return cls(save_table(filed, f"{path}/records"), save_table(cells, f"{path}/centres"))
+        with scratch_scope():
+            records = materialize(usable_vectors(records).select("id", "vector"))
+            centres = materialize(_first_centres(records))
+            for _ in range(_TRAINING_STEPS):
+                centres = materialize(_mean_directions(_filed(records, centres)))
+            # The id in the range key divides a cell that holds many copies of one vector.
+            filed = materialize(_filed(records, centres)).repartitionByRange("cell", "id")
+            filed = save_table(filed.sortWithinPartitions("cell"), f"{path}/records")
+            centres = materialize(centres.join(filed.select("cell").distinct(), "cell"))
+            probes = F.lit(_probes_needed(filed, centres, recall, trials))
+            return cls(filed, save_table(centres.withColumn("probes", probes), f"{path}/centres"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
         return cls(spark.read.parquet(f"{path}/records"), spark.read.parquet(f"{path}/centres"))
 
     def probes(self, questions: DataFrame, hits: int = HITS) -> DataFrame:
-        """One row per question and `cell` that is searched for it."""
-        asking = usable_vectors(questions).select("question_id", "vector")
-        return _with_cells(asking, sorted(self.centres.collect()), hits)
+        """One row per question and `cell` that is searched for it; enough cells for all hits."""
+        count = max(self.centres.agg(F.max("probes")).first()[0] or 0, hits)
+        asking = usable_vectors(questions).selectExpr("question_id AS id", "vector")
+        return _filed(asking, self.centres, count).withColumnRenamed("id", "question_id")
 
     def search(self, questions: DataFrame, hits: int = HITS) -> DataFrame:
         """Like `vector_search`, with true scores, but a few of the true hits may be missed."""
-        return search_cells(self.records, self.probes(questions, hits), hits)
-
-
-def _training_sample(records: DataFrame) -> pa.Table:
-    """The records of lowest hash, so the sample does not depend on the input's layout."""
-    count, longest = records.agg(F.count("*"), F.max(F.size("vector"))).first()
-    wanted = min(math.isqrt(count), _MAX_CENTRES) * _SAMPLES_PER_CENTRE
-    wanted = min(wanted, _MAX_SAMPLE_VALUES // (longest or 1))
-    draw = F.xxhash64("id") / 2.0**64 + 0.5
-    drawn = records.select("vector", F.size("vector").alias("cell"), draw.alias("draw"))
-    likely = drawn.where(F.col("draw") < 2 * wanted / max(count, 1))
-    return likely.orderBy("draw").limit(wanted).toArrow()
-
-
-def _train(length: int, sample: np.ndarray, recall: float) -> list[tuple]:
-    """Spherical k-means on most of a sample; the rest tells how many cells to probe."""
-    count = len(sample) // _SAMPLES_PER_CENTRE
-    if count < 2:
-        return []
-    held_out, known = np.split(sample, [min(len(sample) // 5, 1000)])
-    centres = known[:count]
-    for _ in range(_TRAINING_STEPS):
-        sums = centres * 1e-6
-        np.add.at(sums, closest_centres(known, centres, 1)[:, 0], known)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-
-    home = closest_centres(known, centres, 1)[:, 0]
-    probe_order = np.argsort(closest_centres(held_out, centres, count))
-    needed = np.take_along_axis(probe_order, home[closest_centres(held_out, known, HITS)], axis=1)
-    probes = max(math.ceil(np.quantile(needed, recall)) + 1, math.isqrt(count), _MIN_PROBES)
-    sampled = np.bincount(home, minlength=count)
-    return [
-        (length * _MAX_CENTRES + at, centres[at].tolist(), int(sampled[at]), probes)
-        for at in range(count)
-    ]
-
-
-def _with_cells(rows: DataFrame, centres: list[tuple], hits: int | None) -> DataFrame:
-    """Add each row's own `cell`, or with `hits` repeat the row for every cell it should probe.
-
-    Probing goes on until the cells are known to hold `hits` records, or there are no more.
-    """
-    by_length: dict[int, list[tuple]] = {}
-    for cell, *details in centres:
-        by_length.setdefault(cell // _MAX_CENTRES, []).append(details)
-    trained = rows.sparkSession.sparkContext.broadcast(
-        {length: [np.array(part) for part in zip(*found)] for length, found in by_length.items()}
+        return search_cells(self.records, materialize(self.probes(questions, hits)), hits)
+
+
+def _first_centres(records: DataFrame) -> DataFrame:
+    """Deal each length's records to its cells by hash, and start from one record of each."""
+    sized = records.withColumn("length", F.size("vector"))
+    counts = sized.groupBy("length").agg(F.expr("floor(sqrt(count(*))) AS cells"))
+    cell = F.expr("shiftleft(bigint(length), 32) + pmod(xxhash64(id), cells) AS cell")
+    first = F.min_by("vector", F.xxhash64("id")).alias("vector")
+    return lookup_join(sized, counts, "length").groupBy(cell).agg(first)
+
+
+def _nearest_cells(rows: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    ranked = search_tiles(
+        centres.selectExpr("cell AS id", "vector", "size(vector) AS cell"),
+        rows.selectExpr("id AS question_id", "vector", "size(vector) AS cell"),
+        count,
     )
+    return ranked.selectExpr("question_id AS id", "id AS cell", "hit_rank AS nearness")
+
 
-    def chosen(length: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if length not in trained.value:
-            return np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        matrix, sampled, probes = trained.value[length]
-        if hits is None:
-            return np.arange(len(vectors)), closest_centres(vectors, matrix, 1)[:, 0]
-        order = closest_centres(vectors, matrix, len(matrix))
-        found_before = np.cumsum(sampled[order], axis=1) - sampled[order]
-        which, places = np.nonzero((np.arange(len(matrix)) < probes) | (found_before < hits))
-        return which, order[which, places]
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, alike in by_cell(batch):
-                which, cells = chosen(length, unit_rows(alike["vector"]))
-                repeated = alike.drop_columns("cell").take(which)
-                placed = repeated.append_column("cell", [length * _MAX_CENTRES + cells])
-                yield from placed.to_batches()
-
-    sized = rows.withColumn("cell", F.size("vector").cast("bigint"))
-    return sized.mapInArrow(assign, sized.schema)
+def _filed(rows: DataFrame, centres: DataFrame, count: int = 1) -> DataFrame:
+    """Each row of `id` and `vector`, once with each `cell` of its nearest centres."""
+    return rows.join(_nearest_cells(rows, centres, count), "id").drop("nearness")
+
+
+def _mean_directions(filed: DataFrame) -> DataFrame:
+    """Directions are summed as whole numbers, so that the order of the rows decides nothing."""
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm"
+    scaled = F.expr("transform(vector, x -> coalesce(rint(try_divide(x, norm) * 65536), 0))")
+    cells = filed.selectExpr("*", norm).groupBy("cell")
+    sums = cells.agg(
+        vector_to_array(Summarizer.sum(array_to_vector(scaled))).alias("total"),
+        F.min_by(F.col("vector").cast("array<double>"), "id").alias("member"),
+    )
+    return sums.selectExpr("cell", "IF(exists(total, x -> x != 0), total, member) AS vector")
+
+
+def _probes_needed(filed: DataFrame, centres: DataFrame, recall: float, trials: int) -> int:
+    """How many of its nearest cells hold that share of a record's true neighbours."""
+    asking = materialize(filed.orderBy(F.xxhash64("id").desc()).limit(trials)["id", "vector"])
+    found = vector_search(filed, asking.withColumnRenamed("id", "question_id"), HITS + 1)
+    homes = found.where("id != question_id").join(filed["id", "cell"], "id")
+    cells = max(centres.count(), 1)
+    places = homes.selectExpr("question_id AS id", "cell").join(
+        _nearest_cells(asking, centres, cells), ["id", "cell"]
+    )
+    needed = places.agg(F.percentile("nearness", recall)).first()[0] or 0
+    return max(math.ceil(needed), math.isqrt(cells), _MIN_PROBES)

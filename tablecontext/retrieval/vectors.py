@@ -44,20 +44,24 @@ def search_cells(records: DataFrame, probes: DataFrame, hits: int) -> DataFrame:
     Probes that are measured to be small are broadcast, and the records are then only scanned.
     Otherwise both sides are cut into tiles of bounded size.
     """
+    if (probes.agg(F.sum(F.size("vector") + hits)).first()[0] or 0) > MAX_BROADCAST_VALUES:
+        return search_tiles(records, probes, hits)
     nearest = partial(nearest_records, hits=hits, decimals=SCORE_DECIMALS)
-    values = probes.agg(F.sum(F.size("vector") + hits)).first()[0] or 0
-    if values <= MAX_BROADCAST_VALUES:
-        asked = probes.toArrow()
-        shared = records.sparkSession.sparkContext.broadcast(asked)
-        probed = records.where(F.col("cell").isin(asked["cell"].unique().to_pylist()))
-        schema = hit_schema(records, probes)
-        scored = probed.mapInArrow(lambda batches: nearest(batches, shared.value), schema)
-    else:
-        scored = score_in_tiles(
-            records,
-            probes,
-            group="cell",
-            cost=f"size(vector) / {_VALUES_PER_COST}",
-            score=lambda tile, asking: nearest(tile.to_batches(), asking),
-        )
+    asked = probes.toArrow()
+    shared = records.sparkSession.sparkContext.broadcast(asked)
+    probed = records.where(F.col("cell").isin(asked["cell"].unique().to_pylist()))
+    schema = hit_schema(records, probes)
+    return best_hits(probed.mapInArrow(lambda rows: nearest(rows, shared.value), schema), hits)
+
+
+def search_tiles(records: DataFrame, probes: DataFrame, hits: int) -> DataFrame:
+    """`search_cells` for any number of probes."""
+    nearest = partial(nearest_records, hits=hits, decimals=SCORE_DECIMALS)
+    scored = score_in_tiles(
+        records,
+        probes,
+        group="cell",
+        cost=f"size(vector) / {_VALUES_PER_COST}",
+        score=lambda tile, asking: nearest(tile.to_batches(), asking),
+    )
     return best_hits(scored, hits)

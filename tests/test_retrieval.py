@@ -155,6 +155,16 @@ def test_the_vector_index_finds_nearly_all_true_hits(spark, tmp_path, spread, mo
     assert index.probes(questions).count() < most_probed * 100 * index.centres.count()
 
 
+def test_each_vector_length_gets_cells_by_its_count_whatever_the_layout(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    points = [*draw.normal(size=(900, 8)).tolist(), *draw.normal(size=(36, 5)).tolist()]
+    records, questions = vector_frames(spark, points, points[::20])
+    first = VectorIndex.build(records, str(tmp_path / "first"))
+    second = VectorIndex.build(records.repartition(5, "id"), str(tmp_path / "second"))
+    assert Counter(len(row.vector) for row in first.centres.collect()) == {8: 30, 5: 6}
+    assert rows_of(first.search(questions), *HIT) == rows_of(second.search(questions), *HIT)
+
+
 @pytest.fixture(scope="module")
 def misleading_vectors(spark):
     """Candidates of which askers open the best by keyword, while the vector ranking is reversed."""
@@ -193,18 +203,28 @@ def test_learned_vectors_find_the_topic_of_held_out_questions(spark):
     ]
     texts = [(at, " ".join(["the", str(at), *draw.sample(topics[at % 3], 8)])) for at in range(300)]
     asked = [(at, f"The {draw.choice(topics[at % 3])}?") for at in range(30)]
-    hits = latent_search(
-        small_frame(spark, [*texts, (300, None), (301, "12 34")], "id long, text string"),
-        small_frame(spark, [*asked, (30, None), (31, "77")], "question_id long, question string"),
-        dimensions=3,
-    )
-    pairs = rows_of(hits, "question_id", "id")
+    documents = small_frame(spark, [*texts, (300, None), (301, "12 34")], "id long, text string")
+    questions = small_frame(spark, [*asked, (30, None)], "question_id long, question string")
+    pairs = rows_of(latent_search(documents, questions, topics=3, term_share=0), "question_id", "id")
     assert len(pairs) == 150
     assert all(question % 3 == document % 3 for question, document in pairs)
     without_the_word = [asked[question][1][4:-1] not in texts[key][1] for question, key in pairs]
     assert any(without_the_word)
 
 
+def test_learned_vectors_keep_every_term_and_score_a_document_by_its_best_line(spark):
+    lines = [f"part {n} - code: x{n * 7}; colour: {'red' if n % 2 else 'blue'}" for n in range(400)]
+    texts = [(at, "\n".join(lines[at * 20 : at * 20 + 20])) for at in range(20)]
+    asked = enumerate(["x700", "Where is 399?", lines[45], "unheard of", ""])
+    hits = latent_search(
+        small_frame(spark, texts, "id long, text string"),
+        small_frame(spark, asked, "question_id long, question string"),
+    )
+    found = rows_of(hits, *HIT, "score")
+    assert [hit[:3] for hit in found[::5]] == [(0, 1, 5), (1, 1, 19), (2, 1, 2)]
+    assert len(found) == 15 and found[10][3] == pytest.approx(1)
+
+
 def test_a_question_sees_only_its_own_collection(spark):
     memories = small_frame(
         spark, [("m1", "u:1", "é" * 150)], "id string, collection string, text string"
