@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.pipelines.migration import Migration
 from tablecontext.pipelines.preview import preview
 from tablecontext.pipelines.verification import answer_probes, schema_probes
+from tablecontext.retrieval.stored import hybrid_search, index_store
 from tablecontext.session import build_session
 from tablecontext.sinks.store import ContextStore
 from tablecontext.sources.jdbc import JdbcSource
 from tablecontext.sources.parquet import ParquetSource
+from tablecontext.sources.text import TextExportSource
 
 _LISTS = ("tables", "skip_tables", "memory_tables", "episode_tables")
 _VALUES = ("batch_size", "target_bytes", "database", "collection", "source_system")
@@ -32,6 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if given.parquet:
         source = ParquetSource(spark, given.parquet)
+    elif given.csv or given.json:
+        file_format, elements = "csv" if given.csv else "json", dict(given.element_type)
+        folder = given.csv or given.json
+        source = TextExportSource(spark, folder, file_format, given.schema, elements)
     else:
         properties = json.loads(given.properties.read_text()) if given.properties else {}
         source = JdbcSource(spark, given.jdbc, properties)
@@ -43,8 +50,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     store = ContextStore(spark, given.target)
     migration.run(store, prune=given.prune, resume=given.resume)
     _show(run_summary(migration.described, store.corpus()))
+    if given.index:
+        index_store(store)
     if given.verify:
-        answers = answer_probes(store.corpus(), schema_probes(migration.described))
+        search = partial(hybrid_search, store) if given.index else None
+        answers = answer_probes(store.corpus(), schema_probes(migration.described, options), search)
         _show(answers.select("question", "hit_rank", "dirty_hits", "title", "snippet"))
 
 
@@ -57,12 +67,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("target", help="the folder of the store, or of the preview")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--parquet", metavar="FOLDER", help="exported tables with their catalog")
+    source.add_argument("--csv", metavar="FOLDER", help="the same, with the tables as CSV")
+    source.add_argument("--json", metavar="FOLDER", help="the same, with the tables as JSON lines")
     source.add_argument("--jdbc", metavar="URL", help="a PostgreSQL database")
     parser.add_argument("--properties", type=Path, help="a JSON file with the JDBC login")
+    parser.add_argument(
+        "--element-type",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE.COLUMN", "TYPE"),
+        help="the type of an array's elements in a text export",
+    )
     parser.add_argument("--schema", default="public")
     parser.add_argument("--preview", action="store_true", help="write samples and store nothing")
     parser.add_argument("--prune", action="store_true", help="drop the items of removed rows")
     parser.add_argument("--resume", action="store_true", help="continue a run that stopped")
+    parser.add_argument("--index", action="store_true", help="index the store for hybrid search")
     parser.add_argument("--verify", action="store_true", help="ask probe questions afterwards")
     options = parser.add_argument_group("options of the migration, see tablecontext.Options")
     options.add_argument("--no-memories", dest="emit_memories", action="store_false")

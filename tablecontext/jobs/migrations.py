@@ -51,7 +51,7 @@ _PLACEMENT = ["id", "doc_index", "filename", "row_from", "row_to", "row_count"]
 
 def context_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Migrate the whole shop, from catalog and rows to definitions, documents and memories."""
-    target = output_path(spark, output, "store")
+    target = output_store(spark, output).path
     return stored_items(migrate(shop_source(spark, data_dir), shop.SCHEMA, target))
 
 
@@ -59,7 +59,7 @@ def migrate_with_options(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Migrate part of the shop, chosen by allow and skip lists and routed by hand."""
-    source, target = shop_source(spark, data_dir), output_path(spark, output, "store")
+    source, target = shop_source(spark, data_dir), output_store(spark, output).path
     return stored_items(migrate(source, shop.SCHEMA, target, PARTIAL_AND_HAND_ROUTED))
 
 
@@ -72,7 +72,7 @@ def migrate_declared_tables(
         name: Declared(rows, primary_key=rows.columns[:1], foreign_keys=links)
         for (name, links), rows in zip(DECLARED_LINKS.items(), files, strict=True)
     }
-    target = output_path(spark, output, "store")
+    target = output_store(spark, output).path
     items = migrate(DeclaredSource(spark, tables), "public", target, PLAIN_FILES).corpus().items()
     source_rows = F.coalesce("row_count", F.lit(1)).alias("row_count")
     return items.where(F.col("source_layer") != DEFINITION_LAYER).select(

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecontext.files import Folder
 from tablecontext.scratch import new_folder, save_table
 from tablecontext.sinks.store import ContextStore
 
 
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:
-    """`name` within the caller's output folder, or else a new folder in the shared one."""
-    return new_folder(spark, name) if output is None else f"{output.rstrip('/')}/{name}"
+    """An unused path in the caller's output folder, or else in the shared one.
+
+    The first run into a folder gets `name` itself, and later ones `name-2`, `name-3` and so on.
+    """
+    if output is None:
+        return new_folder(spark, name)
+    folder, names = Folder(spark, output), chain([name], (f"{name}-{run}" for run in count(2)))
+    return f"{folder.path}/{next(free for free in names if not folder.holds(free))}"
 
 
 def save_output(rows: DataFrame, output: str | None, name: str) -> DataFrame:
@@ -19,4 +28,6 @@ def save_output(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 
 def output_store(spark: SparkSession, output: str | None) -> ContextStore:
-    return ContextStore(spark, output_path(spark, output, "store"))
+    """The store in the caller's output folder, which every run into that folder updates."""
+    path = new_folder(spark, "store") if output is None else f"{output.rstrip('/')}/store"
+    return ContextStore(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tablecontext.operators.definitions import definition_markdown
 from tablecontext.operators.documents import table_documents
 from tablecontext.operators.frames import broadcast_if_small
 from tablecontext.operators.memories import table_memories
+from tablecontext.operators.navigation import record_homes
 from tablecontext.operators.render import render
 from tablecontext.operators.timelines import documents_by_day, entity_timelines
 from tablecontext.pipelines import verification
@@ -23,14 +25,18 @@ from tablecontext.plans.describe import describe_tables
 from tablecontext.retrieval import context, learning
 from tablecontext.retrieval.keyword import KeywordIndex, keyword_search
 from tablecontext.retrieval.latent import latent_search
-from tablecontext.retrieval.ranking import best_hits, fuse, ranking_quality
+from tablecontext.retrieval.ranking import (
+    FUSED_DECIMALS,
+    HITS_TO_FUSE,
+    best_hits,
+    fuse,
+    ranking_quality,
+)
+from tablecontext.retrieval.stored import hybrid_candidates, index_store
 from tablecontext.retrieval.vector_index import VectorIndex
 from tablecontext.retrieval.vectors import vector_search
 from tablecontext.scratch import materialize
 
-HITS_TO_FUSE = 100
-FUSED_DECIMALS = 9
-
 
 def term_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the keyword index of all documents, and return each term's statistics."""
@@ -67,6 +73,28 @@ def retrieve_learned_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("question_id", "hit_rank", "id", "score")
 
 
+def retrieve_hybrid_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store and index the shop, then answer each question from its text with five documents.
+
+    Keyword and vector rankings are fused, and each hit names the definitions that it links to.
+    Also stores how often each ranking finds the document of the product that the asker opened.
+    """
+    store = output_store(spark, output)
+    shop_migration(spark, data_dir).run(store)
+    index_store(store)
+    candidates = materialize(hybrid_candidates(store, _questions(spark, data_dir)))
+    corpus = store.corpus()
+    products = replace(corpus, documents=corpus.documents.where("pg_table = 'products'"))
+    opened = _opened_products(spark, data_dir).selectExpr("*", "'products/' || opened_id AS label")
+    opened = opened.join(record_homes(products), "label").withColumn("opened_id", F.col("id"))
+    save_output(ranking_quality(_rankings(candidates), opened), output, "document_hit_rates")
+    hits = context.with_context_ids(best_hits(candidates, decimals=FUSED_DECIMALS), corpus.edges)
+    ranks = ["hit_rank", "id", "keyword_rank", "vector_rank", "score"]
+    return hits.selectExpr("question_id", *ranks, "array_join(context_ids, ',') AS context_ids")
+
+
 def retrieve_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each question with the five product lines that match best, not whole documents."""
     lines = materialize(_product_lines(spark, data_dir))
@@ -98,12 +126,7 @@ def retrieve_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how high keywords, vectors and their fusion rank the products that askers opened."""
     candidates = materialize(_fused_candidates(spark, data_dir))
-    rankings = {
-        "keyword": candidates.withColumnRenamed("keyword_rank", "hit_rank"),
-        "vector": candidates.withColumnRenamed("vector_rank", "hit_rank"),
-        "fusion": best_hits(candidates, 2 * HITS_TO_FUSE, FUSED_DECIMALS),
-    }
-    return ranking_quality(rankings, _opened_products(spark, data_dir))
+    return ranking_quality(_rankings(candidates), _opened_products(spark, data_dir))
 
 
 def learn_hybrid_ranking(
@@ -205,5 +228,13 @@ def _fused_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse(*side_by_side(spark, searches))
 
 
+def _rankings(candidates: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "keyword": candidates.withColumnRenamed("keyword_rank", "hit_rank"),
+        "vector": candidates.withColumnRenamed("vector_rank", "hit_rank"),
+        "fusion": best_hits(candidates, 2 * HITS_TO_FUSE, FUSED_DECIMALS),
+    }
+
+
 def _product_hits(hits: DataFrame, *details: str) -> DataFrame:
     return hits.selectExpr("question_id", "hit_rank", "id AS product_id", *details)

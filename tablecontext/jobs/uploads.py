@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.concurrency import for_each
+from tablecontext.files import Folder
 from tablecontext.jobs import shop
 from tablecontext.jobs.outputs import output_path, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_source, shop_table
@@ -18,6 +20,8 @@ from tablecontext.operators.memories import table_memories
 from tablecontext.operators.ordering import number_within_groups
 from tablecontext.plans.describe import collect_plans, describe_schema
 from tablecontext.plans.table import TablePlan
+from tablecontext.sinks.delivery import deliver
+from tablecontext.sinks.folder_client import FolderStoreClient
 from tablecontext.sources.base import open_table
 
 
@@ -69,6 +73,16 @@ def metadata_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.selectExpr("id", f"inline(array({forms}))")
 
 
+def deliver_to_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the shop's corpus to a folder of items, and report per source what arrived there.
+
+    A remote store takes the same call with another client, such as `HttpStoreClient`.
+    """
+    connect = partial(FolderStoreClient, Folder(spark, output_path(spark, output, "items")).uri)
+    corpus, log = shop_migration(spark, data_dir).corpus(), output_path(spark, output, "replies")
+    return replies.delivery_report(deliver(corpus, connect, log))
+
+
 def ingest_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tally ingest replies per run and table, and store those that report a problem."""
     log = shop_rows(spark, data_dir, "store_replies")

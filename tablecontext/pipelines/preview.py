@@ -34,7 +34,7 @@ def preview(migration: Migration, folder: str) -> DataFrame:
     )
     files = Folder(migration.spark, folder)
     # Spark cannot choose the names of its files, and there are two at most for each table.
-    for sample in samples.collect():
+    for sample in samples.toLocalIterator(prefetchPartitions=True):
         files.publish_text(_safe_file_name(sample.filename), sample.text)
     return samples
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tablecontext.functions.naming import entity_collection
 from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import Corpus
 from tablecontext.operators.frames import union_all
+from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.catalog import MIGRATION_ORDER
 from tablecontext.plans.table import MEMORY
 from tablecontext.retrieval.context import general_questions, with_snippets
@@ -23,11 +27,14 @@ RELATION_QUESTION = """concat(
     IF(size(related_tables) > 0, array_join(related_tables, ' and '), 'other tables'), '?')"""
 
 
-def schema_probes(described: DataFrame, entity_key: str = "1") -> DataFrame:
+def schema_probes(
+    described: DataFrame, options: Options = DEFAULT_OPTIONS, entity_key: str = "1"
+) -> DataFrame:
     """Up to two questions per schema: `schema_name`, `probe`, `rel_id`, `question`, `collection`.
 
     The relation probe asks about the first table with a foreign key, or else the first table.
-    The memory probe asks about the entity `entity_key` of the first memory table.
+    The memory probe asks about the entity `entity_key` of the first memory table, unless the
+    options turn memories off.
     """
     key, order = literal(entity_key), ", ".join(MIGRATION_ORDER)
     relation = f"""struct('relation' AS probe, rel_id, {RELATION_QUESTION} AS question,
@@ -39,16 +46,24 @@ def schema_probes(described: DataFrame, entity_key: str = "1") -> DataFrame:
         F.expr(f"min_by({relation}, struct(size(outgoing) = 0, {order})) AS relation"),
         F.expr(f"min_by({memory}, IF(layer = '{MEMORY}', struct({order}), NULL)) AS memory"),
     )
-    return chosen.selectExpr("schema_name", "inline(array_compact(array(relation, memory)))")
+    asked = "relation, memory" if options.emit_memories else "relation"
+    return chosen.selectExpr("schema_name", f"inline(array_compact(array({asked})))")
 
 
-def answer_probes(corpus: Corpus, probes: DataFrame) -> DataFrame:
+def answer_probes(
+    corpus: Corpus, probes: DataFrame, search: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each probe with its leading hits, its number of `hits` and how many of them are dirty.
 
     A probe that finds nothing keeps one row, with `hit_rank` 0.
+
+    Args:
+        search: Ranks documents for questions, as `hybrid_search` does for an indexed store. By
+            default the corpus is searched by keywords, which needs no index.
     """
+    search = search or partial(keyword_search, corpus.documents)
     asked = materialize(probes.withColumn("question_id", F.concat_ws(" ", "probe", "schema_name")))
-    in_documents = keyword_search(corpus.documents, general_questions(asked)).drop("score")
+    in_documents = search(general_questions(asked)).select("question_id", "id", "hit_rank")
     in_memories = asked.join(corpus.memories, "collection").select(
         "question_id", "id", F.lit(1).alias("hit_rank")
     )

@@ -49,7 +49,8 @@ class DeliveryPolicy:
     """How hard to press a store and how long to wait for it. Times are in seconds.
 
     Attributes:
-        connections: Tasks that call the store at the same time.
+        connections: Tasks that call the store, and so the most calls at one time. By default
+            there is a task per shuffle partition, which keeps the cost of a lost one small.
         attempts: Per request. The pause between them doubles, starting at `first_pause`.
         request_pause: Before every request, for stores that limit the rate.
         give_up_after: So many requests in a row without any answer fail the job.
@@ -57,7 +58,7 @@ class DeliveryPolicy:
         require_graph: Whether to wait for a document's graph too.
     """
 
-    connections: int = 2
+    connections: int | None = None
     attempts: int = 6
     first_pause: float = 0.5
     longest_pause: float = 30.0

@@ -115,8 +115,9 @@ class _Run:
                 yield pa.RecordBatch.from_pylist(list(rows), schema)
 
         reply_id = F.monotonically_increasing_id() * len(_STEPS) + _STEPS.index(step)
+        partitions = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         log = (
-            work.repartition(self.policy.connections)
+            work.repartition(self.policy.connections or partitions)
             .mapInArrow(call, _REPLY_SCHEMA)
             .withColumns({"reply_id": reply_id, "run_id": F.lit(self.run_id).cast("bigint")})
         )

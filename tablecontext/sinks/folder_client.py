@@ -1,0 +1,75 @@
+"""A delivery target that is a folder or bucket, for agents that read their context from files.
+
+The module is pickled by value, so executors do not need this package.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import sys
+import uuid
+from collections.abc import Sequence
+
+from pyarrow import fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class FolderStoreClient:
+    """A `StoreClient` that keeps each item as a JSON file, named by the SHA-256 of its id.
+
+    A file is replaced in one step, so sending an item again does no harm. A document's relation
+    counts only if its target is there, and a document is indexed once its own file is.
+    """
+
+    def __init__(self, uri: str) -> None:
+        self._files, self._root = fs.FileSystem.from_uri(uri)
+
+    def ingest(self, payload: dict) -> list[dict]:
+        address = {name: payload.get(name) for name in ("type", "database", "collection")}
+        if "memories" in payload:
+            names = payload.keys() & {"metadata", "additional_metadata"}
+            metadata = {name: json.loads(payload[name]) for name in sorted(names)}
+            items = [memory | metadata for memory in json.loads(payload["memories"])]
+        else:
+            described = zip(payload["documents"], json.loads(payload["document_metadata"]))
+            items = [document | envelope for document, envelope in described]
+        return [self._put(address | item) for item in items]
+
+    def statuses(self, ids: Sequence[str]) -> list[dict]:
+        absent = self._absent(ids)
+        return [
+            {"id": item, "indexing_status": "failed" if item in absent else "completed"}
+            for item in ids
+        ]
+
+    def fetch(self, item_id: str) -> dict:
+        """One stored item."""
+        with self._files.open_input_stream(self._path(item_id)) as file:
+            return json.loads(file.read())
+
+    def _put(self, item: dict) -> dict:
+        path = self._path(item["id"])
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        self._files.create_dir(folder)
+        with self._files.open_output_stream(draft) as file:
+            file.write(json.dumps(item, ensure_ascii=False).encode())
+        self._files.move(draft, path)
+        targets = item.get("relations", {}).get("ids", [])
+        absent = self._absent(targets)
+        return {
+            "id": item["id"],
+            "relations_created": len(targets) - len(absent),
+            "relations_error": f"no such target: {', '.join(absent)}" if absent else None,
+        }
+
+    def _absent(self, ids: Sequence[str]) -> list[str]:
+        found = self._files.get_file_info([self._path(item) for item in ids])
+        return [item for item, file in zip(ids, found) if not file.is_file]
+
+    def _path(self, item_id: str) -> str:
+        name = hashlib.sha256(item_id.encode()).hexdigest()
+        return f"{self._root}/{name[:2]}/{name}.json"

@@ -3,6 +3,7 @@
 import inspect
 import json
 import math
+from collections import Counter
 
 import pytest
 
@@ -18,7 +19,9 @@ from tablecontext.jobs import (
     uploads,
 )
 from tablecontext.jobs.plain_sql import jobs_with_sql, plain_sql
-from tests.support import assert_same_result, mapping_of, rows_of
+from tablecontext.sinks.folder_client import FolderStoreClient
+from tablecontext.sinks.store import DOCUMENTS, ContextStore
+from tests.support import assert_same_result, duckdb_over, mapping_of, rows_of
 
 MODULES = (audits, catalog, definitions, graphs, migrations, rendering, retrieval, shop, uploads)
 
@@ -81,11 +84,10 @@ def test_link_sketches_are_within_their_bounds(spark, small_dir, small_db):
     assert not exact
 
 
-def test_approximate_vector_hits_are_nearly_all_true_ones(spark, small_dir, small_db):
-    exact = {
-        (row[0], row[2]): row[3] for row in small_db.sql(plain_sql("retrieve_by_vector")).fetchall()
-    }
-    found = rows_of(retrieval.retrieve_by_vector_approx(spark, small_dir))
+def test_approximate_vector_hits_are_nearly_all_true_ones(spark, medium_dir):
+    true_hits = duckdb_over(medium_dir).sql(plain_sql("retrieve_by_vector")).fetchall()
+    exact = {(row[0], row[2]): row[3] for row in true_hits}
+    found = rows_of(retrieval.retrieve_by_vector_approx(spark, medium_dir))
     good = [
         exact.get((question, product)) == pytest.approx(score)
         for question, _, product, score in found
@@ -111,3 +113,32 @@ def test_learned_vectors_lead_to_the_product_that_the_asker_opened(spark, small_
     wanted = set(small_db.sql(holding).fetchall())
     found = set(rows_of(retrieval.retrieve_learned_vectors(spark, small_dir), "question_id", "id"))
     assert len(wanted & found) >= 0.6 * len(wanted)
+
+
+def test_vectors_and_fusion_keep_up_with_keywords_in_a_large_corpus(spark, medium_dir, tmp_path):
+    hits = retrieval.retrieve_hybrid_documents(spark, medium_dir, str(tmp_path)).collect()
+    rates = mapping_of(spark.read.parquet(f"{tmp_path}/document_hit_rates"), "ranking", "hit_rate")
+    assert min(rates["vector"], rates["fusion"]) >= 0.75 * rates["keyword"] > 0.3
+    stored = ContextStore(spark, str(tmp_path / "store")).read(DOCUMENTS)
+    relations = mapping_of(stored, "id", "relations")
+    assert set(Counter(hit.question_id for hit in hits).values()) == {5}
+    for hit in hits:
+        places = filter(None, [hit.keyword_rank, hit.vector_rank])
+        assert hit.score == sum(1 / (60 + place) for place in places)
+        assert hit.context_ids == ",".join(relations[hit.id])
+
+
+def test_a_delivery_leaves_every_item_in_the_folder(spark, tiny_dir, tiny_db, tmp_path):
+    report = uploads.deliver_to_store(spark, tiny_dir, str(tmp_path))
+    items = tiny_db.sql(f"SELECT id, text, edge_count FROM ({plain_sql('context_corpus')})")
+    ids, texts, edges = zip(*items.fetchall())
+    folder = FolderStoreClient((tmp_path / "items").as_uri())
+    assert tuple(folder.fetch(item)["text"] for item in ids) == texts
+    totals = report.groupBy().sum("accepted", "edges", "relation_errors", "index_settled").first()
+    assert totals == (len(ids), sum(edges), 0, sum("::memory::" not in item for item in ids))
+    assert folder.statuses(["never sent"])[0]["indexing_status"] == "failed"
+
+
+def test_a_job_runs_twice_into_one_folder(spark, tiny_dir, tmp_path):
+    first, second = (catalog.classify_tables(spark, tiny_dir, str(tmp_path)) for _ in range(2))
+    assert rows_of(first) == rows_of(second) and len(list(tmp_path.iterdir())) == 2

@@ -5,8 +5,18 @@ import json
 
 import pytest
 
-from tablecontext import Declared, Migration, Options, Table, TablePlan, migrate
+from tablecontext import (
+    Declared,
+    DeclaredSource,
+    ForeignKey,
+    Migration,
+    Options,
+    Table,
+    TablePlan,
+    migrate,
+)
 from tablecontext.__main__ import main
+from tablecontext.operators.audits import row_coverage
 from tablecontext.operators.navigation import links_between_items
 from tablecontext.operators.profiling import corpus_sizes, run_summary
 from tablecontext.operators.render import all_links
@@ -188,6 +198,32 @@ def test_rows_with_colliding_memory_ids_are_all_quarantined_once(spark, store):
     assert {row.item_id for row in refused} == {"pg::public.users::memory::x-y-z"}
     assert sorted(json.loads(row.source_row)["a"] for row in refused) == ["x", "x-y"]
 
+    store_table(store, Table(plan, rows.where("a != 'x'")))
+    assert store.read(MEMORIES).count() == 2 and store.read(QUARANTINE).isEmpty()
+
+
+def test_keys_that_read_like_sentences_keep_their_links_and_coverage(spark):
+    keys = ["A - 1", "B2", "c is a d", "e links f", "g was recorded, too"]
+    parts = spark.createDataFrame(zip(keys), "code string")
+    uses = parts.selectExpr("code AS own", "code", "DATE '2025-01-01' AS created_at")
+    tables = {
+        "parts": Declared(parts, ["code"]),
+        "uses": Declared(uses, ["own"], [ForeignKey(["code"], "parts")]),
+    }
+    migration = Migration(DeclaredSource(spark, tables), "public")
+    corpus = migration.corpus()
+    assert rows_of(links_between_items(corpus, all_links(migration.tables))) == [
+        ("pg::public.uses::episodes::00000", "pg::public.parts::rows::00000", 5)
+    ]
+    labels = [(f"{table}/{key}", 1) for table in tables for key in keys]
+    coverage = row_coverage(spark.createDataFrame(labels, ["label", "expected"]), corpus.documents)
+    assert rows_of(coverage, "verdict") == [("ok",)] * 10
+
+
+def test_no_memory_is_asked_for_when_memories_are_off(lending):
+    probes = schema_probes(lending.described, Options(emit_memories=False))
+    assert rows_of(probes, "probe") == [("relation",)]
+
 
 def test_revisions_update_add_and_leave_memories(spark, store, tmp_path):
     cities = [(1, "Oslo"), (2, "Rome"), (3, "Bern"), (4, "Le Mans")]
@@ -219,7 +255,7 @@ def test_revisions_update_add_and_leave_memories(spark, store, tmp_path):
 
 
 def test_the_command_line_migrates_and_verifies(spark, tiny_dir, tmp_path, capsys):
-    tables = ["--tables", "customers", "categories"]
+    tables = ["--index", "--tables", "customers", "categories"]
     main([str(tmp_path), "--parquet", tiny_dir, "--batch-size", "10", "--verify", *tables])
     assert "What do we know about customer 1?" in capsys.readouterr().out
     documents = ContextStore(spark, str(tmp_path)).read(DOCUMENTS, "public.categories")
