@@ -8,8 +8,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tablecontext.functions.sql import identifier
-
 KNOWLEDGE = "knowledge"
 EPISODE = "episode"
 MEMORY = "memory"

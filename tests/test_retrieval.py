@@ -205,7 +205,8 @@ def test_learned_vectors_find_the_topic_of_held_out_questions(spark):
     asked = [(at, f"The {draw.choice(topics[at % 3])}?") for at in range(30)]
     documents = small_frame(spark, [*texts, (300, None), (301, "12 34")], "id long, text string")
     questions = small_frame(spark, [*asked, (30, None)], "question_id long, question string")
-    pairs = rows_of(latent_search(documents, questions, topics=3, term_share=0), "question_id", "id")
+    hits = latent_search(documents, questions, topics=3, term_share=0)
+    pairs = rows_of(hits, "question_id", "id")
     assert len(pairs) == 150
     assert all(question % 3 == document % 3 for question, document in pairs)
     without_the_word = [asked[question][1][4:-1] not in texts[key][1] for question, key in pairs]

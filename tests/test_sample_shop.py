@@ -69,7 +69,7 @@ def migration(spark):
             product_id="products",
         ),
     }
-    summary = Declared(tables["orders"].rows["id", "status"], view_sql="SELECT id, status FROM orders")
+    summary = Declared(tables["orders"].rows.select("id"), view_sql="SELECT id FROM orders")
     return Migration(DeclaredSource(spark, {**tables, "order_summary": summary}), "public")
 
 
@@ -90,7 +90,7 @@ def test_a_record_an_episode_and_a_link_read_as_sentences(corpus):
 
 
 def test_the_totals(corpus):
-    kinds = corpus.documents.selectExpr("source_layer = 'ontology' AS defines", "size(relations) AS n")
+    kinds = corpus.documents.selectExpr("pg_part = 'ontology' AS defines", "size(relations) AS n")
     assert rows_of(kinds.groupBy("defines").count()) == [(False, 8), (True, 8)]
     assert rows_of(kinds.groupBy("defines").sum("n")) == [(False, 21), (True, 12)]
     assert (corpus.memories.count(), corpus.edges.count()) == (40, 33)
@@ -134,16 +134,18 @@ def test_an_edge_dangles_if_the_store_refused_its_definition(spark):
 
 
 def test_lines_are_numbered_anew_in_each_document(spark):
-    table, options = Table(TablePlan("t", ["id"]), spark.range(5)), Options(batch_size=3, target_bytes=60)
+    table = Table(TablePlan("t", ["id"]), spark.range(5))
+    options = Options(batch_size=3, target_bytes=60)
     assert rows_of(line_assignments(table, {"id": "id"}, options)) == [
         (0, 0, 1, 30), (1, 0, 2, 30), (2, 1, 1, 30), (3, 2, 1, 30), (4, 2, 2, 30)
     ]
 
 
 def test_orders_are_summed_without_overflow_and_need_a_known_customer(spark, tmp_path):
+    orders = [(1, 1, "a"), (2, 1, "b"), (3, 9, "c")]
     tables = {
         "customers": ([(1, "Ada")], "id int, full_name string"),
-        "shop_orders": ([(1, 1, "a"), (2, 1, "b"), (3, 9, "c")], "id int, customer_id int, status string"),
+        "shop_orders": (orders, "id int, customer_id int, status string"),
         "order_items": ([(1, 1, 3, 2 * 10**9), (1, 2, -1, 5), (3, 1, 1, 1)], ITEM_COLUMNS),
     }
     for name, (rows, columns) in tables.items():

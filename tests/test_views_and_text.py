@@ -76,7 +76,8 @@ def test_views_read_views_and_those_that_fail_are_listed(spark, store, tmp_path)
     source = ParquetSource(spark, str(tmp_path), catalog=DeclaredSource(spark, declared).catalog())
     Migration(source, "public").run(store)
     stored = store.read(DOCUMENTS)
-    assert rows_of(document_lines(stored.where("pg_table = 'a'")), "line") == [("a/1 - id: 1.",)] * 2
+    lines = document_lines(stored.where("pg_table = 'a'"))
+    assert rows_of(lines, "line") == [("a/1 - id: 1.",)] * 2
     defined = stored.where("definition IS NOT NULL")
     assert mapping_of(defined, "pg_table", "definition.row_count") == {"a": 2, "b": 4}
     reasons = mapping_of(store.read(SKIPPED_VIEWS), "source_name", "reason")
@@ -97,7 +98,8 @@ EXPORTS = {
 4,,,{x},
 5,t
 ''',
-    "json": r"""{"n":10,"ok":true,"tags":["a","b \"c",null,"NULL",""],"sizes":[1,null],"facts":{"x":1.50}}
+    "json": r"""
+{"n":10,"ok":true,"tags":["a","b \"c",null,"NULL",""],"sizes":[1,null],"facts":{"x":1.50}}
 {"n": 7.50, "ok": false, "tags": []}
 {"n": 2, "ok": null}
 {"n": 100000000000000000001}
