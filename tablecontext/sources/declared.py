@@ -16,7 +16,10 @@ from tablecontext.sources.base import Source
 
 @dataclass(frozen=True)
 class Declared:
-    """Any DataFrame with the keys that it is said to have. With `view_sql` it counts as a view."""
+    """Any DataFrame with the keys that it is said to have. With `view_sql` it counts as a view.
+
+    `types` overrides the type names of columns, for example to say that a text is `jsonb`.
+    """
 
     rows: DataFrame
     primary_key: Sequence[str] = ()
