@@ -36,7 +36,9 @@ class FolderStoreClient:
         else:
             described = zip(payload["documents"], json.loads(payload["document_metadata"]))
             items = [document | envelope for document, envelope in described]
-        return [self._put(address | item) for item in items]
+        for item in items:
+            self._put(address | item)
+        return list(map(self._receipt, items))
 
     def statuses(self, ids: Sequence[str]) -> list[dict]:
         absent = self._absent(ids)
@@ -50,7 +52,7 @@ class FolderStoreClient:
         with self._files.open_input_stream(self._path(item_id)) as file:
             return json.loads(file.read())
 
-    def _put(self, item: dict) -> dict:
+    def _put(self, item: dict) -> None:
         path = self._path(item["id"])
         folder = path.rpartition("/")[0]
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
@@ -58,6 +60,8 @@ class FolderStoreClient:
         with self._files.open_output_stream(draft) as file:
             file.write(json.dumps(item, ensure_ascii=False).encode())
         self._files.move(draft, path)
+
+    def _receipt(self, item: dict) -> dict:
         targets = item.get("relations", {}).get("ids", [])
         absent = self._absent(targets)
         return {
