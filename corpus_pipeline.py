@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.llm.jobs import SOURCE_WEIGHTS, learned_rules, piece_vocabulary, read_table
-from tablecontext.llm.mixing import apply_mix, cycling_weights, plan_mix
+from tablecontext.llm.mixing import MAX_EPOCHS, apply_mix, cycling_weights, plan_mix
 from tablecontext.llm.quality_rules import drop_low_quality
 from tablecontext.llm.segmentation import sample_segmentations
 from tablecontext.llm.simhash import drop_near_duplicates
@@ -48,12 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One sequence of ids per row. The copies of a document get different segmentations.
+    """One sequence of ids per row. The copies that mixing made get different segmentations.
 
-    A text so short that it has fewer segmentations than copies gives each of them once.
+    Any further copies of a row repeat those. A text so short that it has fewer segmentations
+    than copies gives fewer rows.
     """
     copies = docs.groupBy("doc_id", "text").count()
-    return sample_segmentations(copies, piece_vocabulary(), samples=F.col("count"))
+    rounds = copies.selectExpr("*", f"explode(sequence(count, 1, -{MAX_EPOCHS})) AS remaining")
+    return sample_segmentations(rounds, piece_vocabulary(), F.least("remaining", F.lit(MAX_EPOCHS)))
 
 
 STAGES = [
