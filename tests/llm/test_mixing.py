@@ -31,7 +31,8 @@ def assert_on_target(plan):
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in targets_of(sizes).items():
         rows = by_source[source]
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in rows)
+        stated = {(row.source_size, row.target) for row in rows}
+        assert list(stated) == [(sizes[source], pytest.approx(target))]
         assert abs(sum(r.taken for r in rows) - target) <= max(r.size for r in rows) / 2 + 0.01
         assert all(abs(r.copies - target / sizes[source]) < 1 for r in rows if r.size)
 

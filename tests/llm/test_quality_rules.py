@@ -104,9 +104,11 @@ def test_a_trained_model_sorts_unseen_documents(spark, small_dir):
     model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
     unseen = judge_quality(docs, Rules(model)).join(labels.where("doc_id % 2 = 1"), "doc_id")
     outcomes = Counter(rows_of(unseen.where("NOT base_failed"), "quality", "kept"))
-    assert outcomes[1, True] > 50 * outcomes[1, False] and outcomes[0, False] > 5 * outcomes[0, True]
+    assert outcomes[1, True] > 50 * outcomes[1, False]
+    assert outcomes[0, False] > 5 * outcomes[0, True]
 
 
 def test_the_job_measures_every_document(spark, tiny_dir):
-    expected = [(row["doc_id"], *measures(row["text"])) for row in table_rows(tiny_dir, "documents")]
+    rows = table_rows(tiny_dir, "documents")
+    expected = [(row["doc_id"], *measures(row["text"])) for row in rows]
     assert [row[:7] for row in rows_of(jobs.quality_rules(spark, tiny_dir))] == sorted(expected)

@@ -22,7 +22,8 @@ def test_the_variances_of_each_level_are_recovered(spark):
     paths = rng.integers(0, 2000, 20_000)
     effects = rng.normal(0, 0.06, 400)[paths // 5] + rng.normal(0, 0.03, 2000)[paths]
     chances = 0.5 + effects + rng.normal(0, 0.05, len(paths))
-    rows = zip((paths // 5).tolist(), (paths % 5).tolist(), np.log(chances / (1 - chances)).tolist())
+    odds = np.log(chances / (1 - chances))
+    rows = zip((paths // 5).tolist(), (paths % 5).tolist(), odds.tolist())
     spread, _ = site_statistics(spark.createDataFrame(rows, ["host", "path", "odds"]), "odds")
     assert spread == pytest.approx((0.5, 0.06**2, 0.03**2, 0.05**2), rel=0.15)
 
@@ -42,8 +43,8 @@ def test_a_site_sways_a_doubtful_document_as_far_as_its_evidence_goes(spark, und
     evidence = judged.selectExpr("host", "path", "ln(quality_text / (1 - quality_text)) AS odds")
     (spread, _), found = site_statistics(evidence, "odds"), judged.orderBy("doc_id").collect()
 
-    same_host, same_path = (np.array([[a[:n] == b[:n] for a in rows] for b in rows]) for n in (1, 2))
-    shared = spread.hosts * same_host + spread.paths * same_path
+    by_host, by_path = np.array([[[a[:n] == b[:n] for a in rows] for b in rows] for n in (1, 2)])
+    shared = spread.hosts * by_host + spread.paths * by_path
     noisy = shared + spread.documents * np.eye(len(rows))
     deviations = np.array([row.quality_text for row in found]) - spread.mean
     for at, row in enumerate(found):
@@ -51,7 +52,7 @@ def test_a_site_sways_a_doubtful_document_as_far_as_its_evidence_goes(spark, und
         shift = shared[at, others] @ np.linalg.solve(noisy[others][:, others], deviations[others])
         assert row.quality_path == pytest.approx(spread.mean + shift)
     doubtful = {(r.host, r.path): r.quality for r in found if r.quality_text == 0.5}
-    assert doubtful["spam", "a"] < doubtful[None, "b"] < doubtful["new", "a"] < doubtful["fine", "a"]
+    assert doubtful["spam", "a"] < doubtful[None, "b"] < 0.5 < doubtful["fine", "a"]
     assert doubtful["new", "a"] == pytest.approx(0.5)
 
 
