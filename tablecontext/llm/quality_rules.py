@@ -28,22 +28,26 @@ REPEAT_WINDOW = 5
 MAX_TRAINING_DOCUMENTS = 2_000
 MAX_TRAINING_LINES = 50_000
 
-# How much each feature of a line speaks for content, before any training. Shares are of bytes.
+# How much each feature of a line speaks for content, before any training. All are of the order
+# of 1 where they matter, so that training is free to move each weight alike.
 PRIOR_WEIGHTS = {
     "constant": -1.5,
     "log_words": 1.2,
-    "ends_sentence": 1.0,
-    "symbol_share": -50.0,
-    "exclamation_share": -20.0,
+    "share_of_longest": 2.0,
+    "is_fragment": -1.0,
+    "stutter_share": -16.0,
+    "symbols_per_word": -12.0,
+    "exclamations_per_word": -4.0,
     "capital_share": -8.0,
     "digit_share": -6.0,
-    "is_repeat": -4.0,
+    "is_repeat": -6.0,
     "is_first": -0.3,
     "is_last": -0.3,
 }
 PRIOR_MODEL = ChainModel(np.array([*PRIOR_WEIGHTS.values()]), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
 _LONG_LINE_WORDS = 40
+_FRAGMENT_WORDS = 5
 _TEMPLATE_TEXTS = 3
 _REPORT = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -122,11 +126,12 @@ def fit_line_model(
 
 def _judge(texts: pa.Array, rules: Rules) -> dict:
     words = split_words(texts)
-    lines = split_lines(words)
+    hashes, lines = words.hashes(), split_lines(words)
     symbols, repeats = lines.tally(SYMBOLS), lines.repeats()
-    is_content = rules.model.decode(_features(words, lines, symbols, repeats), lines.offsets) > 0
+    features = _features(words, hashes, lines, symbols, repeats)
+    is_content = rules.model.decode(features, lines.offsets) > 0
     share = lines.per_text(lines.word_counts * is_content) / np.maximum(words.counts, 1)
-    repeated = _repeated_words(words)
+    repeated = _repeated_words(words, hashes)
     too_repetitive = 100 * repeated > rules.max_repeat_percent * words.counts
     failed = (words.counts < rules.min_words) | too_repetitive
     trailing_bytes = lines.per_text(lines.tally(bytes(range(0x80, 0xC0))))
@@ -144,9 +149,9 @@ def _judge(texts: pa.Array, rules: Rules) -> dict:
     }
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(words.remaining() >= REPEAT_WINDOW)
-    keys = combine(window_hashes(words.hashes(), REPEAT_WINDOW), owners(words.offsets))[starts]
+    keys = combine(window_hashes(hashes, REPEAT_WINDOW), owners(words.offsets))[starts]
     order = np.argsort(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
     covered = np.zeros(len(words.starts), bool)
@@ -154,16 +159,24 @@ def _repeated_words(words: Words) -> np.ndarray:
     return row_sums(covered, words.offsets)
 
 
-def _features(words: Words, lines: Lines, symbols: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+def _features(
+    words: Words, hashes: np.ndarray, lines: Lines, symbols: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
     sizes, texts, rows = lines.ends - lines.starts, owners(lines.offsets), np.arange(len(repeats))
-    last_bytes = words.data[words.ends[np.cumsum(lines.word_counts) - 1] - 1]
+    word_offsets, stutters = offsets_of(lines.word_counts), hashes == np.roll(hashes, 1)
+    stutters[word_offsets[:-1]] = False
+    last_bytes = words.data[words.ends[word_offsets[1:] - 1] - 1]
     is_first, is_last = rows == lines.offsets[texts], rows + 1 == lines.offsets[texts + 1]
+    longest = np.zeros(len(words.counts), np.int64)
+    np.maximum.at(longest, texts, lines.word_counts)
     features = {
         "constant": np.ones(len(rows)),
         "log_words": np.log(np.minimum(lines.word_counts, _LONG_LINE_WORDS)),
-        "ends_sentence": np.isin(last_bytes, list(b'.?!"')),
-        "symbol_share": symbols / sizes,
-        "exclamation_share": lines.tally(b"!") / sizes,
+        "share_of_longest": lines.word_counts / longest[texts],
+        "is_fragment": (lines.word_counts <= _FRAGMENT_WORDS) & ~np.isin(last_bytes, list(b'.?!"')),
+        "stutter_share": row_sums(stutters, word_offsets) / lines.word_counts,
+        "symbols_per_word": symbols / lines.word_counts,
+        "exclamations_per_word": lines.tally(b"!") / lines.word_counts,
         "capital_share": lines.tally(string.ascii_uppercase.encode()) / sizes,
         "digit_share": lines.tally(string.digits.encode()) / sizes,
         "is_repeat": repeats,
@@ -177,7 +190,7 @@ def _describe_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in text_portions(batches):
         words = split_words(batch["text"])
         lines = split_lines(words)
-        features = _features(words, lines, lines.tally(SYMBOLS), lines.repeats())
+        features = _features(words, words.hashes(), lines, lines.tally(SYMBOLS), lines.repeats())
         rows = np.arange(len(features) + 1) * features.shape[1]
         yield pa.record_batch(
             {

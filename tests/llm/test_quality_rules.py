@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import pairwise, product
+from textwrap import fill
 
 import numpy as np
 import pytest
@@ -108,6 +109,13 @@ def test_a_trained_model_sorts_unseen_documents(spark, small_dir):
     assert outcomes[0, False] > 5 * outcomes[0, True]
 
 
+def test_a_trained_model_keeps_prose_of_any_layout(spark, small_dir):
+    bare = prose(0, 200).lower().replace(".", "")
+    texts = [prose(1, 12), prose(2).replace(". ", ".\n"), " ".join(bare.split()), fill(bare, 45)]
+    kept = drop_low_quality(documents(spark, texts), jobs.learned_rules(spark, small_dir))
+    assert kept.count() == len(texts)
+
+
 def test_the_job_measures_every_document(spark, tiny_dir):
     rows = table_rows(tiny_dir, "documents")
     expected = [(row["doc_id"], *measures(row["text"])) for row in rows]
