@@ -2,13 +2,16 @@
 
 Greedy packing is sequential, but it restarts with every batch of rows, so batches are
 independent. The job numbers the rows, hands each task a run of whole batches, and renders and
-packs there. For a table with a primary key only source rows are shuffled, never their text.
+packs there. Only source rows are shuffled, not their text, unless a keyless table has a great
+many rows that nothing but their text can order.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,36 +158,71 @@ def _split(batches: DataFrame, options: Options, summary: Sequence[str]) -> Data
 
 
 def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
-    """The table's numbered lines, partitioned into runs of whole batches."""
-    if not table.plan.primary_key:
-        return _into_runs(number_sorted(_sorted_keyless_lines(table, options, keep)), options)
-    rows = _into_runs(number_rows(table.rows, table.order_columns), options)
-    return _lines(table.with_rows(rows, ORDINAL, "_run"), options, keep)
+    """The table's numbered lines, partitioned into runs of whole batches.
+
+    A keyless table is ordered by its first column and then by text, so that the order is total.
+    """
+    if table.plan.primary_key:
+        rows = _into_runs(number_rows(table.rows, table.order_columns), options)
+        return _lines(table.with_rows(rows, ORDINAL, "_run"), options, keep)
+    # Zero and negative zero sort as equal but need not fall into one window partition.
+    has_floats = re.search("float|double", table.rows.dtypes[0][1])
+    if has_floats or _has_frequent_lead(table):
+        return _into_runs(_number_by_text(table, options, keep), options)
+    return _order_ties_in_runs(table, options, keep)
+
+
+class _Runs(NamedTuple):
+    """How many runs a numbered table has, and the `size` of each but the last."""
+
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, numbered: Numbered, options: Options) -> _Runs:
+        tasks = max(numbered.blocks, numbered.rows.sparkSession.sparkContext.defaultParallelism)
+        share = max(numbered.count / tasks, _MIN_ROWS_PER_RUN)
+        size = math.ceil(share / options.batch_size) * options.batch_size
+        return cls(max(1, math.ceil(numbered.count / size)), size)
+
+    def holding(self, place: str) -> str:
+        return f"CAST(({place} - 1) div {self.size} AS int)"
 
 
 def _into_runs(numbered: Numbered, options: Options) -> DataFrame:
-    tasks = max(numbered.blocks, numbered.rows.sparkSession.sparkContext.defaultParallelism)
-    share = max(numbered.count / tasks, _MIN_ROWS_PER_RUN)
-    run_rows = math.ceil(share / options.batch_size) * options.batch_size
-    placed = numbered.rows.selectExpr("*", f"CAST(({ORDINAL} - 1) div {run_rows} AS int) AS _run")
-    return placed.repartitionById(max(1, math.ceil(numbered.count / run_rows)), "_run")
+    runs = _Runs.of(numbered, options)
+    placed = numbered.rows.selectExpr("*", f"{runs.holding(ORDINAL)} AS _run")
+    return placed.repartitionById(runs.count, "_run")
 
 
-def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
-    """Lines ordered by the first column and then by their text, so that the order is total.
+def _order_ties_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
+    """Number source rows by their first value, and order ties by text only inside the runs.
 
-    Usually the first column alone spreads the rows well and they are rendered after the
-    shuffle. If one value is frequent, the text and a counter join the range key, which lets
-    even identical rows be divided among tasks.
+    Rows that tie across the end of a run go to both runs, and each keeps those that fall to it.
     """
+    order, lead = ascending(table.key_columns), identifier(table.key_columns[0])
+    among_ties = f"OVER (PARTITION BY {lead} ORDER BY {lead})"
+    tied = table.rows.repartitionByRange(*order).selectExpr(
+        "*", f"row_number() {among_ties} AS _tie", f"count(*) {among_ties} AS _ties"
+    )
+    numbered = number_sorted(tied.sortWithinPartitions(*order))
+    runs, before = _Runs.of(numbered, options), f"{ORDINAL} - _tie"
+    touched = f"sequence({runs.holding(f'{before} + 1')}, {runs.holding(f'{before} + _ties')})"
+    rows = numbered.rows.selectExpr(
+        f"* EXCEPT ({ORDINAL}, _tie, _ties)", f"{before} AS _before", f"explode({touched}) AS _run"
+    )
+    placed = table.with_rows(rows.repartitionById(runs.count, "_run"), "_before", "_run")
+    place = f"_before + row_number() OVER (PARTITION BY _run, _before ORDER BY line) AS {ORDINAL}"
+    lines = _lines(placed, options, keep).selectExpr("*", place)
+    return lines.where(f"_run = {runs.holding(ORDINAL)}")
+
+
+def _number_by_text(table: Table, options: Options, keep: Mapping[str, str]) -> Numbered:
+    """With the text and a counter in the range key, even identical rows are divided among tasks."""
     keep = {**keep, "_lead": identifier(table.key_columns[0])}
-    if not _has_frequent_lead(table):
-        ranged = table.with_rows(table.rows.repartitionByRange(*ascending(table.key_columns)))
-        lines = _lines(ranged, options, keep).sortWithinPartitions(*ascending(["_lead", "line"]))
-    else:
-        copies = _told_apart(_lines(table, options, keep))
-        lines = range_sort(copies, ascending(["_lead", "line", "_copy"]))
-    return lines.drop("_lead", "_copy")
+    copies = _told_apart(_lines(table, options, keep))
+    lines = range_sort(copies, ascending(["_lead", "line", "_copy"]))
+    return number_sorted(lines.drop("_lead", "_copy"))
 
 
 def _has_frequent_lead(table: Table) -> bool:

@@ -137,3 +137,13 @@ def test_a_large_group_is_numbered_across_partitions(spark):
     numbered = number_within_groups(rows, ["team"], ["score"], "place")
     window = "row_number() OVER (PARTITION BY team ORDER BY score)"
     assert rows_of(numbered) == rows_of(rows.selectExpr("*", window))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("kind", ["bigint", "double"])
+def test_keyless_ties_that_span_several_runs_are_ordered_by_text(spark, kind):
+    lead = f"CAST(CASE id % 4 WHEN 0 THEN id % 50 WHEN 1 THEN NULL ELSE 7 END AS {kind}) AS n"
+    rows = spark.range(11_000).selectExpr(lead, "md5(string(id % 9000)) AS v")
+    lines = document_lines(table_documents(Table(TablePlan("log"), rows)))
+    found = [line[-33:-1] for _, line in rows_of(lines, "row_no", "line")]
+    assert found == [value for _, value in rows_of(rows)]
