@@ -51,9 +51,11 @@ def write_token_files(
     if folder.holds(MANIFEST):
         raise FileExistsError(f"{path} already holds a data set")
     bounds = _shard_bounds(texts, documents_per_shard)
+    # A Python worker keeps its copy of a broadcast value from task to task, and then drops it.
+    memo = spark.sparkContext.broadcast({})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in encoder.encode(batches):
+        for batch in encoder.encode(batches, memo.value):
             shards = np.searchsorted(bounds, batch["doc_id"].fill_null(np.iinfo(np.int64).max))
             yield batch.append_column("shard", shards.astype(np.int32))
 

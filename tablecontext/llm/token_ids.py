@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 from tablecontext.llm.arrays import binary_array, byte_rows, list_offsets, offsets_of
 from tablecontext.llm.words import text_portions
 
+MAX_REMEMBERED_BYTES = 48 << 20
+
 _WORDS_PER_CALL = 256
 _WORDWISE_PROBE = "It's  two\twords,\nor 12"
 
@@ -19,8 +21,8 @@ _WORDWISE_PROBE = "It's  two\twords,\nor 12"
 class IdEncoder:
     """Turns whole texts into ids of type `dtype`, without special tokens, followed by `end_id`.
 
-    `by_word` encodes each distinct word of a batch only once. That is several times faster, and
-    gives the same ids for tokenizers that drop white space; others are refused.
+    `by_word` encodes each distinct word only once. That is several times faster, and gives the
+    same ids for tokenizers that drop white space; others are refused.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
@@ -34,12 +36,15 @@ class IdEncoder:
         if by_word and not np.array_equal(wordwise, self._ids(_WORDWISE_PROBE)):
             raise ValueError("this tokenizer's ids depend on the white space between words")
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The same rows with `text` replaced by the bytes of its `ids`. Null counts as empty."""
+    def encode(self, batches: Iterable[pa.RecordBatch], memo: dict) -> Iterator[pa.RecordBatch]:
+        """The same rows with `text` replaced by the bytes of its `ids`. Null counts as empty.
+
+        `memo` keeps the ids of the words met first, up to `MAX_REMEMBERED_BYTES`, for later calls.
+        """
         for batch in batches:
             parts = list(text_portions([batch]))
             texts = (part["text"].fill_null("") for part in parts)
-            encoded = self._encode_words(texts) if self._by_word else map(self._encode_whole, texts)
+            encoded = self._wordwise(texts, memo) if self._by_word else map(self._whole, texts)
             for part, (ids, offsets) in zip(parts, encoded):
                 ended = np.insert(ids, offsets[1:], self.end_id)
                 rows = binary_array(offsets + np.arange(len(offsets)), ended)
@@ -48,21 +53,33 @@ class IdEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows = [self._ids(text) for text in texts.to_pylist()]
         return np.concatenate(rows), offsets_of(list(map(len, rows)))
 
-    def _encode_words(self, parts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _wordwise(self, parts: Iterable[pa.Array], memo: dict) -> Iterator[tuple[np.ndarray, ...]]:
         split = [pc.ascii_split_whitespace(texts) for texts in parts]
         firsts = [list_offsets(words) for words in split]
         coded = pa.chunked_array([words.flatten() for words in split]).dictionary_encode()
         del split
-        spelled = self._spell(coded.chunks[-1].dictionary)
+        spelled = self._recall(coded.chunks[-1].dictionary, memo)
         for words, first_words in zip(coded.chunks, firsts, strict=True):
             data, offsets = byte_rows(spelled.take(words.indices))
             ids = data.view(self.dtype)
             yield ids, offsets[first_words] // ids.itemsize
 
+    def _recall(self, words: pa.Array, memo: dict) -> pa.BinaryArray:
+        known, spelled = memo.get("words", (words[:0], pa.array([], pa.binary())))
+        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(known) + np.arange(len(new))
+            known = pa.concat_arrays([known, words.take(new)])
+            spelled = pa.concat_arrays([spelled, self._spell(words.take(new))])
+            if known.nbytes + spelled.nbytes <= MAX_REMEMBERED_BYTES:
+                memo["words"] = known, spelled
+        return spelled.take(places)
+
     def _spell(self, words: pa.Array) -> pa.BinaryArray:
         ids, sizes = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
