@@ -6,8 +6,8 @@ path does not branch it is compacted into one unitig, and from there on a passag
 per occurrence and not one per word.
 
 1. Minimizers rule out, without any loss, the windows that cannot occur in a second document.
-2. The other windows are grouped into edges, and a self-join of the repeated edges finds where
-   their paths branch or end.
+2. The other windows are grouped into edges, equal runs of them first, and a self-join of the
+   repeated edges finds where their paths branch or end.
 3. The unitigs are located in the documents, and the words at those coordinates are compared.
 """
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecontext.llm.arrays import list_offsets, owners, ranges
+from tablecontext.llm.arrays import list_array, list_offsets, offsets_of, owners, ranges
 from tablecontext.llm.hashing import window_hashes
 from tablecontext.llm.steps import attach, spare_name, texts_of, working_tables
 from tablecontext.llm.words import split_words, text_portions, words_sql
@@ -48,13 +48,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     with working_tables(docs.sparkSession) as keep:
         suspects = _suspects(texts, window)
-        walks = suspects.mapInArrow(
-            partial(_walk, window=window), "serial long, start int, edge long, next long"
-        )
-        places = walks.join(materialize(unitigs(walks)), "edge").selectExpr(
-            "serial", "start", f"start + edges + {window - 1} AS end"
-        )
-        return keep(verified_spans(suspects, places))
+        return keep(verified_spans(suspects, _unitig_places(suspects, window)))
 
 
 def remove_repeated_spans(
@@ -81,17 +75,19 @@ def remove_repeated_spans(
     return marked.withColumns(changed).drop(cut, words, kept)
 
 
-def unitigs(walks: DataFrame) -> DataFrame:
+def unitigs(steps: DataFrame) -> DataFrame:
     """The maximal nonbranching paths of repeated edges, by first `edge` and number of `edges`.
 
-    `walks` has a row per step: the document's `serial`, the `start`, the `edge` and the `next`.
+    A row of `steps` says that so many `walks` take an `edge` and then the `next`, the earliest
+    of them in the document `serial` at `start`.
+
     The node between two edges does not branch if all walks that take the first go on to the
     second, and no other walk takes the second. A walk therefore takes a unitig whole or not at
     all, and the earliest coordinates of its edges are consecutive. They pair each path's first
     edge with its last, so one join is enough for paths of any length.
     """
-    edges = walks.groupBy("edge").agg(
-        F.count("*").alias("walks"),
+    edges = steps.groupBy("edge").agg(
+        F.sum("walks").alias("walks"),
         F.min(F.struct("serial", "start")).alias("source"),
         F.expr(f"IF(min(next) = max(next), min(next), {_NO_EDGE})").alias("next"),
     )
@@ -142,11 +138,33 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
         runs = materialize(texts.mapInArrow(partial(_minimizer_runs, window=window), schema))
         spread = runs.groupBy("minimizer").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared"))
         shared = lookup_join(runs, spread.where("is_shared"), "minimizer")
-        listed = shared.groupBy("doc_id").agg(F.expr("collect_set(struct(start, size)) AS runs"))
-        suspects = texts.join(materialize(listed), "doc_id")
+        listed = F.sort_array(F.collect_set(F.struct("start", "size"))).alias("runs")
+        suspects = texts.join(materialize(shared.groupBy("doc_id").agg(listed)), "doc_id")
         return keep(suspects.withColumn("serial", F.monotonically_increasing_id()))
 
 
+def _unitig_places(suspects: DataFrame, window: int) -> DataFrame:
+    """The `serial`, `start` and `end` of every occurrence of a unitig.
+
+    Runs with the same edges have one `shape`, and only distinct shapes are taken apart. So the
+    graph costs the same however many copies of a passage there are.
+    """
+    schema = "serial long, start int, path array<long>"
+    runs = suspects.mapInArrow(partial(_walk, window=window), schema)
+    runs = materialize(runs.withColumn("shape", F.xxhash64("path")))
+    earliest = F.min(F.struct("serial", "start", "path")).alias("earliest")
+    shapes = materialize(runs.groupBy("shape").agg(F.count("*").alias("walks"), earliest))
+    steps = (
+        shapes.select("shape", "walks", "earliest.*")
+        .selectExpr("*", "posexplode(slice(path, 2, size(path))) AS (step, next)")
+        .withColumns({"edge": F.expr("path[step]"), "start": F.expr("start + step")})
+    )
+    heads = materialize(steps.join(materialize(unitigs(steps)), "edge")["shape", "step", "edges"])
+    return runs.join(heads, "shape").selectExpr(
+        "serial", "start + step AS start", f"start + step + edges + {window - 1} AS end"
+    )
+
+
 def _minimizer_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """One row per run of windows with the same minimizer: the least hash of a phrase in them."""
     phrase = (window + 2) // 3
@@ -171,26 +189,24 @@ def _minimizer_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[
 
 
 def _walk(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The edge of each window in a suspect run, and the edge that follows it in its text."""
+    """The `path` of each suspect run: its edges, and then the one that follows in the text."""
     for batch in text_portions(batches):
         words, runs = split_words(batch["text"]), batch["runs"].flatten()
-        texts = owners(list_offsets(batch["runs"]))
-        starts = runs.field("start").to_numpy()
-        room = np.maximum(words.counts[texts] - window + 1 - starts, 0)
-        suspect = np.zeros(len(words.starts), bool)
-        suspect[ranges(words.offsets[texts] + starts, np.minimum(runs.field("size"), room))] = True
-        places = np.flatnonzero(suspect)
-        texts = owners(words.offsets)[places]
-        edges = np.append(window_hashes(words.hashes(), window).view(np.int64), _NO_EDGE)
-        goes_on = places + window < words.offsets[texts + 1]
-        yield pa.record_batch(
-            {
-                "serial": batch["serial"].take(texts),
-                "start": (places - words.offsets[texts]).astype(np.int32),
-                "edge": edges[places],
-                "next": np.where(goes_on, edges[places + 1], _NO_EDGE),
-            }
+        texts, starts = owners(list_offsets(batch["runs"])), runs.field("start").to_numpy()
+        firsts, limits = words.offsets[texts] + starts, words.offsets[texts + 1] - window + 1
+        # Rows that share an id have pooled their runs, which may lie past the end or overlap.
+        texts, firsts, ends = (
+            values[firsts < limits]
+            for values in (texts, firsts, np.minimum(firsts + runs.field("size"), limits))
         )
+        ends = np.minimum(np.maximum.accumulate(ends), np.append(firsts, len(words.starts))[1:])
+        texts, firsts, sizes = (values[firsts < ends] for values in (texts, firsts, ends - firsts))
+        edges = window_hashes(words.hashes(), window).view(np.int64)
+        paths, offsets = edges.take(ranges(firsts, sizes + 1), mode="clip"), offsets_of(sizes + 1)
+        paths[offsets[1:][firsts + sizes + window > words.offsets[texts + 1]] - 1] = _NO_EDGE
+        starts = (firsts - words.offsets[texts]).astype(np.int32)
+        columns = [batch["serial"].take(texts), starts, list_array(offsets, paths)]
+        yield pa.record_batch(columns, ["serial", "start", "path"])
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -65,7 +65,7 @@ def test_paths_are_compacted_up_to_where_they_branch(spark):
         for start, edge in enumerate(path)
     ]
     walks = spark.createDataFrame(steps, "serial long, start int, edge long, next long")
-    assert rows_of(unitigs(walks)) == [(2, 2), (4, 2)]
+    assert rows_of(unitigs(walks.selectExpr("*", "1 AS walks"))) == [(2, 2), (4, 2)]
 
 
 def test_places_whose_words_differ_are_not_verified(spark):
