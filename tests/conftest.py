@@ -8,13 +8,14 @@ from tests.support import duckdb_over
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose zone is not UTC, so that anything depending on the zone shows."""
     session = build_session(
         "tablecontext-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.enabled": "false",

@@ -1,6 +1,7 @@
 """Helpers shared by the tests, and a small made-up lending library to migrate."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -52,6 +53,17 @@ def assert_same_result(frame, relation):
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
 
 
+def outcomes_by_name(request, check):
+    """Run `check` for the `name` of each selected test that uses this fixture, several at once.
+
+    A job on tiny tables mostly waits for planning, so running them in turn leaves cores idle.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _reply(number, run, second, kind, sent, item, error=None, edges=None, flaw=None, status=None):
     logged_at = utc(2026, 1, 5, 9, 20) + timedelta(seconds=second)
     return number, run, logged_at, kind, sent, item, error, edges, flaw, status

@@ -21,22 +21,33 @@ from tablecontext.jobs import (
 from tablecontext.jobs.plain_sql import jobs_with_sql, plain_sql
 from tablecontext.sinks.folder_client import FolderStoreClient
 from tablecontext.sinks.store import DOCUMENTS, ContextStore
-from tests.support import assert_same_result, duckdb_over, mapping_of, rows_of
+from tests.support import assert_same_result, duckdb_over, mapping_of, outcomes_by_name, rows_of
 
 MODULES = (audits, catalog, definitions, graphs, migrations, rendering, retrieval, shop, uploads)
 
 
+@pytest.fixture(scope="module")
+def compared_jobs(request, spark, tiny_dir, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in jobs_with_sql()}
+
+    def compare(name):
+        (job,) = [
+            function
+            for module in MODULES
+            if (function := getattr(module, name, None)) and function.__module__ == module.__name__
+        ]
+        stores = "output" in inspect.signature(job).parameters
+        result = job(spark, tiny_dir, str(folders[name])) if stores else job(spark, tiny_dir)
+        database = duckdb_over(tiny_dir)
+        assert_same_result(result, database.sql(plain_sql(name)))
+        assert any(folders[name].iterdir()) == stores
+
+    return outcomes_by_name(request, compare)
+
+
 @pytest.mark.parametrize("name", jobs_with_sql())
-def test_a_job_returns_what_its_sql_states(spark, tiny_dir, tiny_db, tmp_path, name):
-    (job,) = [
-        function
-        for module in MODULES
-        if (function := getattr(module, name, None)) and function.__module__ == module.__name__
-    ]
-    stores = "output" in inspect.signature(job).parameters
-    result = job(spark, tiny_dir, str(tmp_path)) if stores else job(spark, tiny_dir)
-    assert_same_result(result, tiny_db.sql(plain_sql(name)))
-    assert any(tmp_path.iterdir()) == stores
+def test_a_job_returns_what_its_sql_states(compared_jobs, name):
+    compared_jobs[name].result()
 
 
 def test_written_requests_hold_every_document_once(spark, tiny_dir, tiny_db, tmp_path):
@@ -85,7 +96,8 @@ def test_link_sketches_are_within_their_bounds(spark, small_dir, small_db):
 
 
 def test_approximate_vector_hits_are_nearly_all_true_ones(spark, medium_dir):
-    true_hits = duckdb_over(medium_dir).sql(plain_sql("retrieve_by_vector")).fetchall()
+    database = duckdb_over(medium_dir)
+    true_hits = database.sql(plain_sql("retrieve_by_vector")).fetchall()
     exact = {(row[0], row[2]): row[3] for row in true_hits}
     found = rows_of(retrieval.retrieve_by_vector_approx(spark, medium_dir))
     good = [
