@@ -20,7 +20,7 @@ def number_steps(data_type: T.NumericType) -> list[Step]:
     Floats follow ECMAScript, which uses an exponent only below 1e-6 and from 1e21 on.
     """
     if isinstance(data_type, T.DoubleType):
-        return [_double_text, _rounded_outwards, _without_small_exponent]
+        return [_double_text, _without_small_exponent]
     if isinstance(data_type, T.FloatType):
         # Widening directly would turn 0.1 into 0.10000000149011612.
         return ["CAST(CAST({} AS string) AS double)".format, *number_steps(T.DoubleType())]
@@ -74,23 +74,17 @@ def _shortest_scientific(value: str) -> str:
     """Scientific notation with 15, 16 or 17 digits, whichever first reads back as the value.
 
     Before Java 19 a cast may print more digits than needed: 2e23 as 1.9999999999999998E23.
-    The smallest doubles lie 5e-324 apart, so they start from fewer digits.
+    The smallest doubles lie 5e-324 apart, so they start from fewer digits. At a power of two the
+    next double above is twice as far as the one below, so 16 digits may fit only if rounded up.
     """
     fewest = f"least(floor(log10(abs({value}))) + 323, 14)"
-    short, longer = (f"'%.' || greatest({fewest} + {more}, 0) || 'e'" for more in (0, 1))
+    short, longer = (
+        f"format_string('%.' || greatest({fewest} + {more}, 0) || 'e', {value})" for more in (0, 1)
+    )
+    sixteen = f"format_string('%.15e', {value})"
+    next_digit = f"translate(substr(ltrim('-', {sixteen}), 17, 1), '012345678', '123456789')"
+    rounded_up = rf"regexp_replace({sixteen}, r'(?<=\d{{14}})\d(?=e)', {next_digit})"
     fitting = " ".join(
-        f"WHEN CAST(format_string({pattern}, {value}) AS double) THEN {pattern}"
-        for pattern in (short, longer)
+        f"WHEN CAST({text} AS double) THEN {text}" for text in (short, longer, rounded_up)
     )
-    return f"format_string(CASE {value} {fitting} ELSE '%.16e' END, {value})"
-
-
-def _rounded_outwards(text: str) -> str:
-    """Seventeen digits rounded away from zero to sixteen, if those still read back the same.
-
-    That happens at powers of two, where the next double above is twice as far as the one below.
-    """
-    last = f"translate(substr(ltrim('-', {text}), 17, 1), '012345678', '123456789')"
-    shorter = rf"regexp_replace({text}, r'(?<=\.\d{{14}})\d\d(?=e)', {last})"
-    is_same = f"CAST({shorter} AS double) = CAST({text} AS double)"
-    return f"IF(octet_length({text}) > 20 AND {is_same}, {shorter}, {text})"
+    return f"CASE {value} {fitting} ELSE format_string('%.16e', {value}) END"
