@@ -30,7 +30,7 @@ from tablecontext.plans.table import Table, TablePlan
 from tablecontext.scratch import checkpoint, materialize, scratch_scope
 from tablecontext.sinks.store import SKIPPED_VIEWS, ContextStore
 from tablecontext.sources.base import Source, open_table
-from tablecontext.sources.views import ViewError, computed
+from tablecontext.sources.views import ViewError
 
 log = logging.getLogger(__name__)
 
@@ -141,12 +141,13 @@ class Migration:
             resume: If the previous run of this schema stopped midway, skip what it finished.
         """
         progress = self._begin(store, resume)
+        definitions = None if progress.defined else self.definitions()
         defined: Future[None] = Future()
 
         def define() -> None:
             try:
-                if not progress.defined:
-                    store_definitions(store, self.definitions(), progress.run_id)
+                if definitions is not None:
+                    store_definitions(store, definitions, progress.run_id)
                 progress.defined = True
                 self._record(store, progress)
                 defined.set_result(None)
@@ -169,12 +170,8 @@ class Migration:
         return progress.run_id
 
     def _open(self, source: Source, plan: TablePlan) -> Table | None:
-        """A view is computed once here, since it is counted, sampled and sorted afterwards."""
         try:
-            table = open_table(source, plan)
-            if plan.kind == "view" and not self._is_live:
-                return table.with_rows(computed(table.rows))
-            return table
+            return open_table(source, plan)
         except ViewError as error:
             log.warning("skipping view %s: %s", plan.qualified_name, error)
             self.skipped_views[plan.name] = str(error)

@@ -8,11 +8,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tablecontext.functions.sql import identifier
+
 KNOWLEDGE = "knowledge"
 EPISODE = "episode"
 MEMORY = "memory"
 LAYERS = (KNOWLEDGE, EPISODE, MEMORY)
 
+_ROWS_PER_SAMPLED_KEY = 200
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -91,9 +95,25 @@ class Table:
         """The same table with other rows, which may bring further carried columns."""
         return Table(self.plan, rows, [*self.carried, *carried], self.damaged)
 
-    @cached_property
+    @property
     def row_count(self) -> int:
-        return self.rows.count()
+        return self._measures[0]
+
+    @property
+    def most_rows_per_key(self) -> int:
+        """An estimate, for choosing a plan, of the most rows that agree in `key_columns`."""
+        return self._measures[1]
+
+    @cached_property
+    def _measures(self) -> tuple[int, int]:
+        """One pass counts all rows, and only a few of them are grouped by their key."""
+        if self.plan.primary_key or not self.key_columns:
+            return self.rows.count(), 1
+        is_sampled = f"rand(0) * {_ROWS_PER_SAMPLED_KEY} < 1"
+        key = f"IF({is_sampled}, xxhash64({identifier(self.key_columns[0])}), NULL) AS key"
+        counts = self.rows.selectExpr(key).groupBy("key").count()
+        total, most = counts.selectExpr("sum(count)", "max(IF(key IS NULL, 0, count))").first()
+        return total or 0, (most or 0) * _ROWS_PER_SAMPLED_KEY
 
     @property
     def key_columns(self) -> list[str]:

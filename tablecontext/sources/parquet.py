@@ -13,15 +13,15 @@ from tablecontext.files import Folder
 from tablecontext.plans.catalog import COLUMNS_SCHEMA, CONSTRAINTS_SCHEMA, RELATIONS_SCHEMA, Catalog
 from tablecontext.plans.table import TablePlan
 from tablecontext.sources.base import Source
-from tablecontext.sources.views import ViewError, run_view
+from tablecontext.sources.views import ViewError, computed, run_view
 
 
 class ParquetSource(Source):
     """A folder of `<table>.parquet`, each a file or a folder of files.
 
     The catalog is in `db_relations`, `db_columns` and `db_constraints`, unless one is given. A
-    view without a file is computed from its SQL in the catalog, or by the function that `views`
-    gives for its name.
+    view without a file is computed once from its SQL in the catalog, or by the function that
+    `views` gives for its name.
     """
 
     is_live = False
@@ -75,7 +75,8 @@ class ParquetSource(Source):
         if view is None:
             return self.table(name)
         read = partial(self._relation, schema, readers=(*readers, name))
-        return run_view(self.spark, view.view_sql, schema, read)
+        rows = run_view(self.spark, view.view_sql, schema, read)
+        return rows if readers else computed(rows)
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name, self._suffix))
