@@ -23,7 +23,7 @@ from tablecontext.llm.pigeonhole import (
     partition_count,
     project,
 )
-from tablecontext.llm.steps import attach, in_slices, spare_name, texts_of, working_tables
+from tablecontext.llm.steps import in_slices, spare_name, texts_of, working_tables
 from tablecontext.llm.words import split_words, text_portions
 from tablecontext.operators.frames import lookup_join, top_per_group
 from tablecontext.operators.graph import connected_components
@@ -84,10 +84,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, the first, of each of the `near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select("doc_id", "text_hash").distinct()
-    marked, first = attach(docs, firsts, {"doc_id": "doc_id", "text_hash": "xxhash64(text)"})
-    kept, copy = marked.where(f"{first} IS NOT NULL"), spare_name(marked, "copy")
-    return top_per_group(kept, [first], [F.col(first)], 1, copy).drop(first, copy)
+    key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
+    firsts = groups.where("is_first").selectExpr(f"struct(doc_id, text_hash) AS {key}")
+    # With one key of one type on both sides, the window reuses the join's partitions.
+    own = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
+    keyed = docs.withColumn(key, own.cast(firsts.schema[key].dataType))
+    kept = keyed.join(firsts, key, "left_semi")
+    return top_per_group(kept, [key], [F.col(key)], 1, copy).drop(key, copy)
 
 
 def hamming_links(

@@ -31,7 +31,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import mapping_of, rows_of
+from tests.support import mapping_of, plan_of, rows_of
 
 QUARTERS = [list(range(first, first + 16)) for first in range(0, 64, 16)]
 
@@ -106,13 +106,14 @@ def test_links_connect_exactly_the_near_fingerprints(spark, as_on_a_cluster, par
     assert least_reachable(values, links) == least_reachable(values, pairs)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_on_a_cluster):
     text = prose(0, 3000)
     texts = [text, text.upper(), f"{text} more", prose(1), prose(1), prose(2), prose(3), None, " "]
     docs = with_clashing_columns(documents(spark, texts, [None, 9, 8, 4, 4, 4, None, 6, 7]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "facts") == [(at, "mine") for at in (4, 4, 6, 8, None)]
+    assert plan_of(kept).count("Exchange") == 2
 
 
 def test_an_empty_table_has_no_groups(spark):
