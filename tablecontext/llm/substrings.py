@@ -67,8 +67,9 @@ def remove_repeated_spans(
     gaps = f"""zip_with(array(0) || {cut}.spans.end, {cut}.spans.start || array(size({words})),
                         (low, high) -> slice({words}, low + 1, greatest(high - low, 0)))"""
     spaced_words = rf"IF({cut} IS NULL, NULL, regexp_extract_all(text, r'\s*\S+\s*', 0))"
-    marked = marked.withColumn(words, F.expr(spaced_words))
-    marked = marked.withColumn(kept, F.expr(f"flatten({gaps})"))
+    # A generator keeps a caller's filter from inlining these, and so splitting the text per span.
+    for name, value in ((words, spaced_words), (kept, f"flatten({gaps})")):
+        marked = marked.withColumn(name, F.expr(f"explode_outer(array({value}))"))
     changed = {"text": F.expr(f"coalesce(array_join({kept}, ''), text)")}
     if count_as:
         changed[count_as] = F.expr(f"coalesce(array_size({words}) - array_size({kept}), 0L)")
