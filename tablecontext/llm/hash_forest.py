@@ -31,6 +31,7 @@ RECALL = 0.9
 _PAGE = ["size", "tree", "prefix"]
 _HASHED = "id long, size int, vector binary, hashes array<long>"
 _MATCHES_PER_RESULT = 3
+_PAGE_BYTES_AT_ONCE = 4 << 20
 
 
 class Forest(NamedTuple):
@@ -80,7 +81,7 @@ def nearest_neighbours(
     if count < 1 or not 0 < recall < 1:
         raise ValueError("count must be positive and recall between 0 and 1")
     wanted = count + 1
-    with working_tables(queries.sparkSession) as keep:
+    with working_tables(queries.sparkSession, _PAGE_BYTES_AT_ONCE) as keep:
         asked = materialize(_usable(queries))
         distinct = asked.selectExpr("vector", "norm AS scale").distinct()
         distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))

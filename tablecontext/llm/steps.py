@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +11,25 @@ from pyspark.sql import functions as F
 from tablecontext.operators.frames import broadcast_if_small
 from tablecontext.scratch import scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(
+    spark: SparkSession, batch_bytes: int | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` in which a step's shuffle files go as soon as its table is written.
 
-    Spark would keep them until the driver collects garbage, so the disk needed would be that of
-    all steps together and not that of the largest.
+    Spark would keep them until its next garbage collection, so the disk needed would be that of
+    all steps together and not that of the largest. `batch_bytes` limits the Arrow batches that
+    tasks are handed meanwhile. The session's settings are restored afterwards.
     """
-    previous = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        with scratch_scope() as keep:
-            yield keep
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, previous)
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    if batch_bytes:
+        settings["spark.sql.execution.arrow.maxBytesPerBatch"] = str(batch_bytes)
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield stack.enter_context(scratch_scope())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
