@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablecontext.llm.arrays import row_sums
@@ -27,7 +27,7 @@ from tablecontext.llm.ngram_counts import (
 )
 from tablecontext.llm.steps import shuffle_partitions, texts_of, working_tables
 from tablecontext.llm.words import TEXT_BYTES_AT_ONCE
-from tablecontext.operators.frames import spread_by, union_all
+from tablecontext.operators.frames import union_all
 
 MAX_ORDER = 5
 TOKENS_PER_SHARD = 1_500_000
@@ -82,7 +82,7 @@ def score_documents(
     is_deleted = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < deleted_share * (1 << 20)
     part = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
     with working_tables(spark) as keep:
-        blocks = store_blocks(texts_of(docs, part.alias("part")), block_bytes)
+        blocks, tasks = store_blocks(texts_of(docs, part.alias("part")), block_bytes)
         sizes = _part_sizes(blocks)
         shards = max(shuffle_partitions(spark), int(sizes[:, 1].sum()) // TOKENS_PER_SHARD)
         counts = [exchange_counts(blocks, n, shards) for n in range(1, order + 1)]
@@ -90,9 +90,10 @@ def score_documents(
         retained = Totals(*sizes[RETAINED].tolist(), types)
         training = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist(), types)
         rows = union_all([blocks.withColumn("order", F.lit(0)), *counts])
-        weights = _learn_weights(rows.where(F.col("part") == DELETED), retained, order)
-        by_block = spread_by(rows.drop("retained"), "block").groupBy("block")
-        scores = by_block.applyInArrow(lambda own: _score(own, training, weights), _SCORES)
+        deleted = rows.where(F.col("part") == DELETED).drop("totals")
+        weights = _learn_weights(_by_block(deleted, tasks), retained, order)
+        counted = _by_block(rows.drop("retained"), tasks)
+        scores = counted.applyInArrow(lambda own: _score(own, training, weights), _SCORES)
         return ScoredCorpus(keep(scores), training, weights)
 
 
@@ -110,6 +111,11 @@ def mixture_weights(estimates: np.ndarray, counts: np.ndarray, start: np.ndarray
     return weights
 
 
+def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
+    """One task per block. Hashing would give some tasks several blocks and others none."""
+    return rows.repartitionById(max(blocks, 1), "block").groupBy("block")
+
+
 def _part_sizes(blocks: DataFrame) -> np.ndarray:
     sizes = np.zeros((3, 2), np.int64)
     measures = F.sum(F.size("doc_ids")), F.sum("tokens")
@@ -118,13 +124,12 @@ def _part_sizes(blocks: DataFrame) -> np.ndarray:
     return sizes
 
 
-def _learn_weights(deleted: DataFrame, retained: Totals, order: int) -> np.ndarray:
+def _learn_weights(deleted: GroupedData, retained: Totals, order: int) -> np.ndarray:
     """Tally all deleted tokens, and fit each bucket's weights to its own bounded tally.
 
     A bucket that no deleted token falls into borrows from that of the next rarer contexts.
     """
-    by_block = spread_by(deleted.drop("totals"), "block").groupBy("block")
-    cells = by_block.applyInArrow(
+    cells = deleted.applyInArrow(
         lambda own: _tally(own, retained), "bucket long, cell long, tokens long"
     )
     cells = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablecontext.llm.arrays import list_array, offsets_of, pack, unpack
 from tablecontext.llm.hashing import combine
 from tablecontext.llm.words import split_words, text_portions
+from tablecontext.operators.ordering import ORDINAL, number_sorted
 from tablecontext.scratch import materialize
 
 # The parts of a corpus. Both of the first two are counted, but the second can be taken out again.
@@ -30,8 +31,8 @@ RETAINED, DELETED, UNSEEN = 0, 1, 2
 
 _END = np.uint64(0x2545F4914F6CDD1D)
 _BLOCKS = "part int, tokens long, doc_ids array<long>, sizes binary, hashes binary, words binary"
-_REQUESTS = "shard int, block long, part int, gaps binary, counts binary"
-_TOTALS = "shard int, block long, part int, totals binary, retained binary, types long"
+_REQUESTS = "shard int, block int, part int, gaps binary, counts binary"
+_TOTALS = "shard int, block int, part int, totals binary, retained binary, types long"
 
 
 class CountedBlock(NamedTuple):
@@ -43,10 +44,12 @@ class CountedBlock(NamedTuple):
     counts: list[np.ndarray]
 
 
-def store_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Rows of `doc_id`, `text` and `part` as a table of numbered blocks, each of one part."""
+def store_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Rows of `doc_id`, `text` and `part` in numbered blocks of one part each, and how many."""
     blocks = texts.mapInArrow(partial(_gather_blocks, block_bytes=block_bytes), _BLOCKS)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    numbered = number_sorted(blocks)
+    number = F.col(ORDINAL).cast("int") - 1
+    return numbered.rows.withColumn("block", number).drop(ORDINAL), numbered.count
 
 
 def exchange_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -134,7 +137,7 @@ def _request_counts(
         yield pa.record_batch(
             {
                 "shard": asked.astype(np.int32),
-                "block": np.full(len(asked), block["block"]),
+                "block": np.full(len(asked), block["block"], np.int32),
                 "part": np.full(len(asked), block["part"], np.int32),
                 "gaps": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
                 "counts": [pack(counts[span] * (block["part"] != UNSEEN)) for span in spans],
