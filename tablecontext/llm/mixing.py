@@ -26,6 +26,8 @@ FAN_IN = 128
 
 # Probabilities are whole multiples of 1 / _UNIT, so that no move loses anything to rounding.
 _UNIT = 1 << 30
+# An id alone may be null or shared, so the text helps to tell documents apart.
+_IDENTITY = {"doc_id": "doc_id", "source": "source", "text_hash": "xxhash64(text)"}
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -47,24 +49,26 @@ def plan_mix(
 
     The sources share `budget` times all words. None gives more than `max_epochs` times its own;
     the excess goes to the others by weight. Per row of `docs` the result has `doc_id`, `source`,
-    `size`, `source_size`, the source's `target`, `copies`, and the words `taken`. A source misses
-    its target by at most half its largest document. The same input and seed give the same plan.
+    `text_hash`, `size`, `source_size`, the source's `target`, `copies`, and the words `taken`. A
+    source misses its target by at most half its largest document. The same input and seed give
+    the same plan.
 
     Null is a source, and an id, like any other. A source without a weight gives nothing, and
-    neither does a null or blank text. Rows with the same id and source are decided together.
+    neither does a null or blank text. Rows with the same id, source and text are decided together,
+    as one document of their joint size.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     with working_tables(docs.sparkSession) as keep:
         size = f"bigint(size({words_sql('text')})) AS size"
-        sized = materialize(docs.selectExpr("doc_id", "source", size))
+        identity = (f"{value} AS {name}" for name, value in _IDENTITY.items())
+        sized = materialize(docs.selectExpr(*identity, size))
         targets = _targets(sized, weights, budget, max_epochs)
         most = targets.agg(F.max("documents")).first()[0] or 0
         rows, own = attach(sized, targets, {"source": "source"})
         rows = rows.select(*sized.columns, *(f"{own}.{name}" for name in targets.columns[1:]))
-        marked, won = attach(
-            rows, _rounded_up(rows, most, seed, fan_in), {"source": "source", "doc_id": "doc_id"}
-        )
+        winners = _rounded_up(rows, most, seed, fan_in)
+        marked, won = attach(rows, winners, {name: name for name in _IDENTITY})
         copies = f"int(IF(size = 0, 0, rate div {_UNIT} + int({won} IS NOT NULL))) AS copies"
         planned = marked.selectExpr(*sized.columns, "source_size", "target", copies)
         return keep(planned.selectExpr("*", "size * copies AS taken"))
@@ -72,10 +76,10 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, with all its columns, as often as `plan_mix` says."""
-    counts = plan.groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
-    marked, own = attach(docs, counts, {"doc_id": "doc_id", "source": "source"})
+    counts = plan.groupBy(*_IDENTITY).agg(F.max("copies").alias("copies"))
+    marked, own = attach(docs, counts, _IDENTITY)
     copy = spare_name(marked, "copy")
-    repeats = F.expr(rf"explode(array_repeat(0, IF(text RLIKE r'\S', {own}.copies, 0)))")
+    repeats = F.expr(f"explode(array_repeat(0, {own}.copies))")
     return marked.withColumn(copy, repeats).drop(own, copy)
 
 
@@ -114,26 +118,27 @@ def _words_per_weight(sources: DataFrame, cap, budget: float) -> float:
 
 
 def _rounded_up(rows: DataFrame, most: int, seed: int, fan_in: int) -> DataFrame:
-    """The `source` and `doc_id` of the documents whose fraction of a copy becomes a whole one.
+    """The `_IDENTITY` of the documents whose fraction of a copy becomes a whole one.
 
     A source's documents are dealt by hash to the leaves of a tree. Each node decides all but one
     of its about `fan_in` members and hands that one to its parent, so no task sees more.
     """
-    draw = f"xxhash64({seed}L, doc_id, source)"
+    draw = f"xxhash64({seed}L, document, source)"
     leaf = f"pmod({draw}, ceil(documents / {fan_in})) AS node"
-    member = f"""struct({draw} AS draw, doc_id, sum(size) * {_UNIT} AS room,
+    member = f"""struct({draw} AS draw, document, sum(size) * {_UNIT} AS room,
                         sum(size * (rate % {_UNIT})) AS mass) AS member"""
     undecided = rows.where(f"size > 0 AND rate % {_UNIT} > 0")
-    members = undecided.groupBy("source", F.expr(leaf), "doc_id").agg(F.expr(member))
+    undecided = undecided.withColumn("document", F.struct("doc_id", "text_hash"))
+    members = undecided.groupBy("source", F.expr(leaf), "document").agg(F.expr(member))
     winners = []
     while not winners or fan_in ** len(winners) < most:
         listed = F.sort_array(F.collect_list("member")).alias("members")
         nodes = members.groupBy("source", "node").agg(listed)
         nodes = materialize(nodes.selectExpr("source", "node", f"{_contest()} AS contest"))
-        winners.append(nodes.selectExpr("source", "explode(contest.won) AS doc_id"))
+        winners.append(nodes.selectExpr("source", "explode(contest.won) AS document"))
         members = nodes.selectExpr("source", f"node div {fan_in} AS node", "contest.held AS member")
-    nearest = members.where("member.mass >= member.room div 2").select("source", "member.doc_id")
-    return union_all([*winners, nearest])
+    nearest = members.where("member.mass >= member.room div 2").select("source", "member.document")
+    return union_all([*winners, nearest]).select("source", "document.*")
 
 
 def _contest() -> str:
@@ -148,9 +153,9 @@ def _contest() -> str:
 
     def state(held: str, mass: str, decided: str, decided_mass: str) -> str:
         return f"""struct(
-            struct({held}.draw AS draw, {held}.doc_id AS doc_id, {held}.room AS room,
+            struct({held}.draw AS draw, {held}.document AS document, {held}.room AS room,
                    {mass} AS mass) AS held,
-            IF({decided_mass} > 0, array_append(s.won, {decided}.doc_id), s.won) AS won)"""
+            IF({decided_mass} > 0, array_append(s.won, {decided}.document), s.won) AS won)"""
 
     joint = "(s.held.mass + rival.mass)"
     most, least = f"least({joint}, s.held.room)", f"greatest({joint} - rival.room, 0)"
@@ -159,6 +164,6 @@ def _contest() -> str:
     outcome = f"""IF(own = 0 OR own = s.held.room,
                      {state("rival", f"{joint} - own", "s.held", "own")},
                      {state("s.held", "own", "rival", f"{joint} - own")})"""
-    start = "struct(members[0] AS held, slice(members.doc_id, 1, 0) AS won)"
+    start = "struct(members[0] AS held, slice(members.document, 1, 0) AS won)"
     rivals = "slice(members, 2, size(members))"
     return f"aggregate({rivals}, {start}, (s, rival) -> {given('own', own, outcome)})"

@@ -69,6 +69,14 @@ def test_applying_a_plan_repeats_whole_rows(spark):
     assert Counter(mixed.collect()) == Counter(docs.collect()[:3] * 3)
 
 
+def test_texts_under_a_null_or_shared_id_still_meet_the_targets(spark, as_on_a_cluster):
+    texts = [f"text number {number}" for number in range(300)]
+    docs = documents(spark, texts, [None, 7] * 150, ["a", "b"] * 150)
+    plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3)))
+    assert_on_target(plan.collect())
+    assert Counter(row.source for row in apply_mix(docs, plan).collect()) == {"a": 100, "b": 200}
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cycling_weights(docs, [1])).isEmpty()
