@@ -1,4 +1,4 @@
-"""Wordings by which common licences are recognised: short notices and the published texts."""
+"""Wordings by which common licences are recognised: notices, SPDX tags and the published texts."""
 
 from __future__ import annotations
 
@@ -88,6 +88,10 @@ TEMPLATES = (
         for identifier, category, name in _NAMES
         for opening in _NOTICE_OPENINGS
     ),
+    *(
+        Template(identifier, category, f"SPDX-License-Identifier: {identifier}")
+        for identifier, category, _ in _NAMES
+    ),
     Template("MIT", PERMISSIVE, _MIT_GRANT),
     Template("MIT", PERMISSIVE, f"{_MIT_GRANT}\n\n{_MIT_TERMS}"),
     Template("ISC", PERMISSIVE, _ISC_GRANT),

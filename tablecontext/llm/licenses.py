@@ -19,6 +19,8 @@ MIN_DICE = 0.8
 _WORD = r"[\p{L}\p{N}]+"
 # Lines without a word, such as a comment's lone asterisk, part paragraphs.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+# A bar parts the items of a page's footer as a full stop does sentences.
+_SENTENCE_BREAK = r"[.!?|]\s"
 # Years and holders differ between copies of one licence.
 _COPYRIGHT_CLAIM = r"copyright [(c)© ]{0,5}\d{4}[^.\n]*"
 _INDEXED = "license string, category string, fewest int, most int, bigrams array<long>"
@@ -28,7 +30,7 @@ _SLACK = 1e-9
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """Compare each text's lines, its paragraphs and the whole of it with the templates.
+    """Compare each text's sentences, lines and paragraphs, and all of it, with the templates.
 
     Case, punctuation, wrapping and copyright claims are ignored. A passage matches its closest
     template if twice their shared bigrams reach `min_dice` of the sum of their distinct bigrams.
@@ -45,11 +47,13 @@ def scan_licenses(
     indexed = _index(docs.sparkSession, templates, ratio)
     known = ", ".join(f"{bigram}L" for bigram in sorted({b for t in indexed for b in t["bigrams"]}))
     table = f"from_json({literal(json.dumps(indexed))}, 'array<struct<{_INDEXED}>>')"
-    lines = rf"transform(split(paragraph, '\n'), line -> {_words('line')})"
+    sentences = f"transform(split(line, {literal(_SENTENCE_BREAK)}), part -> {_words('part')})"
+    lines = rf"transform(split(paragraph, '\n'), line -> {sentences})"
     parted = f"split({_normalised('text')}, {literal(_PARAGRAPH_BREAK)})"
-    passages = """flatten(paragraphs)
-        || transform(filter(paragraphs, lines -> size(lines) > 1), lines -> flatten(lines))
-        || IF(size(paragraphs) > 1, array(flatten(flatten(paragraphs))), array())"""
+    passages = """flatten(flatten(paragraphs))
+        || transform(filter(flatten(paragraphs), line -> size(line) > 1), line -> flatten(line))
+        || transform(filter(paragraphs, lines -> size(lines) > 1), lines -> flatten(flatten(lines)))
+        || IF(size(paragraphs) > 1, array(flatten(flatten(flatten(paragraphs)))), array())"""
     # The same ratio bounds how few of a passage's bigrams may occur in any template at all.
     is_hopeful = f"""size(own) BETWEEN 1 AND {max(template["most"] for template in indexed)}
         AND size(filter(own, bigram -> bigram IN ({known}))) >= {ratio}D * size(own)"""

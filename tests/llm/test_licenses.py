@@ -20,7 +20,8 @@ def bigrams(text):
 
 def best_dice(text, least):
     known = [bigrams(template.text) for template in TEMPLATES]
-    passages = map(bigrams, {*text.split("\n"), *text.split("\n\n"), text})
+    sentences = re.split(r"[.!?|]\s|\n", text)
+    passages = map(bigrams, {*sentences, *text.split("\n"), *text.split("\n\n"), text})
     best = max(2 * len(a & b) / (len(a) + len(b)) for a in passages for b in known)
     return best if best >= least else None
 
@@ -58,6 +59,17 @@ def test_wrapped_commented_and_multiple_statements(spark):
     ]
 
 
+def test_notices_inside_a_line_and_spdx_tags(spark):
+    texts = [
+        f"{prose(0, 30)} Released under the MIT License. {prose(1, 30)}",
+        "Home | About this made-up site | Licensed under CC BY-SA 4.0 | Write to us",
+        f"// SPDX-License-Identifier: GPL-2.0-only\n{prose(2)}",
+        f"// SPDX-License-Identifier: Made-Up-1.0\n{prose(3)}",
+    ]
+    found = mapping_of(scan_licenses(documents(spark, texts)), "doc_id", "licenses")
+    assert found == {0: ["MIT"], 1: ["CC-BY-SA-4.0"], 2: ["GPL-2.0"], 3: []}
+
+
 def test_odd_and_repeated_rows_match_nothing(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS, [None] * len(ODD_TEXTS)))
     assert rows_of(scan_licenses(docs)) == [(None, None, None, [], None)] * len(ODD_TEXTS)
