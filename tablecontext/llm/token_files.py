@@ -36,6 +36,8 @@ MANIFEST = "manifest.json"
 DOCUMENTS_PER_SHARD = 100_000
 
 _IDS_AT_ONCE = 1 << 21
+_LAST_ID = (1 << 63) - 1
+_TIE_RANKS = 1 << 31
 
 
 def write_token_files(
@@ -44,7 +46,8 @@ def write_token_files(
     """Encode each whole `text` and write the ids as a new data set. Other columns are ignored.
 
     A null text is empty and so has only the end id. Null ids come last. Rows that share an id
-    are all written, ordered by their bytes. An empty table gives a manifest without shards.
+    are all written, ordered by a hash of their text, and fill several shards if they are many.
+    An empty table gives a manifest without shards.
     """
     spark, texts, dtype = docs.sparkSession, texts_of(docs), encoder.dtype
     folder = Folder(spark, path)
@@ -56,12 +59,14 @@ def write_token_files(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in encoder.encode(batches, memo.value):
-            shards = np.searchsorted(bounds, batch["doc_id"].fill_null(np.iinfo(np.int64).max))
-            yield batch.append_column("shard", shards.astype(np.int32))
+            yield batch.append_column("shard", _shards_of(batch, bounds))
 
-    encoded = texts.mapInArrow(encode, "doc_id long, ids binary, shard int")
+    # Nulls are placed like the last possible id, whose own rows must stay ahead of them.
+    tie_rank = F.expr(f"IF(doc_id = {_LAST_ID}, 0, pmod(xxhash64(text), {_TIE_RANKS}))")
+    ranked = texts.withColumn("tie_rank", tie_rank)
+    encoded = ranked.mapInArrow(encode, "doc_id long, tie_rank long, ids binary, shard int")
     ordered = encoded.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions(
-        F.asc_nulls_last("doc_id"), "ids"
+        F.asc_nulls_last("doc_id"), "tie_rank", "ids"
     )
     receipts = ordered.mapInArrow(
         partial(_write_shard, uri=folder.uri, dtype=dtype),
@@ -124,8 +129,16 @@ def _shard_bounds(texts: DataFrame, documents_per_shard: int) -> np.ndarray:
     """
     shards = max(shuffle_partitions(texts.sparkSession), texts.count() // documents_per_shard, 2)
     shares = F.expr(number_array([shard / shards for shard in range(1, shards)], "double"))
-    (bounds,) = texts.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * shards))).first()
-    return np.unique(np.array(bounds or [], np.int64))
+    ids = F.coalesce("doc_id", F.lit(_LAST_ID))
+    (bounds,) = texts.agg(F.percentile_approx(ids, shares, max(10_000, 10 * shards))).first()
+    return np.array(bounds or [], np.int64)
+
+
+def _shards_of(rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """Each row's shard. An id that ends several shards is divided among them by `tie_rank`."""
+    ids = rows["doc_id"].fill_null(_LAST_ID).to_numpy()
+    first, end = np.searchsorted(bounds, ids), np.searchsorted(bounds, ids, "right")
+    return (first + (end - first) * rows["tie_rank"].to_numpy() // _TIE_RANKS).astype(np.int32)
 
 
 def _write_shard(

@@ -56,6 +56,22 @@ def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, by_wor
         assert shard.ids(0, 1).tolist() == expected[0]
 
 
+def test_a_crowded_id_is_divided_among_shards_in_a_fixed_order(spark, tmp_path):
+    texts = [f"text {number}" for number in range(900)]
+    ids = [*range(298), *[298] * 300, *[2**63 - 1] * 2, *[None] * 300]
+    docs, encoder = documents(spark, texts, ids), IdEncoder(tokenizer_file(jobs.WORD_TOKENIZER), 1)
+    write_token_files(docs, str(tmp_path / "few"), encoder)
+    write_token_files(docs.repartition(3), str(tmp_path / "many"), encoder, documents_per_shard=60)
+    few, many = (
+        read_token_files(spark, str(tmp_path / name)).orderBy("start").collect()
+        for name in ("few", "many")
+    )
+    assert few == many and [row.doc_id for row in many] == ids
+    assert sorted(row.ids for row in many) == sorted(encoded(jobs.WORD_TOKENIZER, texts, 1))
+    shards = json.loads((tmp_path / "many" / "manifest.json").read_text())["shards"]
+    assert max(shard["documents"] for shard in shards) < 150
+
+
 def test_an_empty_table_gives_an_empty_data_set_that_is_not_overwritten(spark, tmp_path):
     encoder = IdEncoder(tokenizer_file(jobs.WORD_TOKENIZER), 1)
     write_token_files(documents(spark, []), str(tmp_path), encoder)
