@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.sql import number_array
+from tablecontext.functions.sql import identifier, number_array
 from tablecontext.llm.steps import attach, spare_name, working_tables
 from tablecontext.llm.words import words_sql
 from tablecontext.operators.frames import broadcast_if_small, union_all
-from tablecontext.operators.ordering import ORDINAL, number_rows
+from tablecontext.operators.ordering import ORDINAL, number_rows, number_within_groups
 from tablecontext.scratch import materialize
 
 MAX_EPOCHS = 3
@@ -54,8 +54,8 @@ def plan_mix(
     the same plan.
 
     Null is a source, and an id, like any other. A source without a weight gives nothing, and
-    neither does a null or blank text. Rows with the same id, source and text are decided together,
-    as one document of their joint size.
+    neither does a null or blank text. Each of several rows with the same id, source and text is
+    a document of its own, so a source meets its target however many rows it repeats.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -65,22 +65,55 @@ def plan_mix(
         sized = materialize(docs.selectExpr(*identity, size))
         targets = _targets(sized, weights, budget, max_epochs)
         most = targets.agg(F.max("documents")).first()[0] or 0
-        rows, own = attach(sized, targets, {"source": "source"})
-        rows = rows.select(*sized.columns, *(f"{own}.{name}" for name in targets.columns[1:]))
+        placed = _with_places(sized)
+        rows, own = attach(placed, targets, {"source": "source"})
+        rows = rows.select(*placed.columns, *(f"{own}.{name}" for name in targets.columns[1:]))
         winners = _rounded_up(rows, most, seed, fan_in)
-        marked, won = attach(rows, winners, {name: name for name in _IDENTITY})
+        marked, won = attach(rows, winners, {name: name for name in winners.columns})
         copies = f"int(IF(size = 0, 0, rate div {_UNIT} + int({won} IS NOT NULL))) AS copies"
         planned = marked.selectExpr(*sized.columns, "source_size", "target", copies)
         return keep(planned.selectExpr("*", "size * copies AS taken"))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs`, with all its columns, as often as `plan_mix` says."""
-    counts = plan.groupBy(*_IDENTITY).agg(F.max("copies").alias("copies"))
+    """Each row of `docs`, with all its columns, as often as `plan_mix` says.
+
+    If only some rows of one id, source and text get a further copy, a hash of their other
+    columns says which.
+    """
+    counts = plan.groupBy(*_IDENTITY).agg(
+        F.expr("min(copies) AS least"), F.expr("sum(copies) - count(*) * min(copies) AS further")
+    )
+    counts = materialize(counts)
     marked, own = attach(docs, counts, _IDENTITY)
     copy = spare_name(marked, "copy")
-    repeats = F.expr(f"explode(array_repeat(0, {own}.copies))")
-    return marked.withColumn(copy, repeats).drop(own, copy)
+    repeats = F.expr(f"explode(array_repeat(0, {own}.least))")
+    mixed, uneven = marked.withColumn(copy, repeats).drop(own, copy), counts.where("further > 0")
+    if uneven.isEmpty():
+        return mixed
+    numbered = _number_repeats(*attach(docs, uneven, _IDENTITY))
+    return mixed.union(numbered.where("place <= facts.further").select("original.*"))
+
+
+def _with_places(sized: DataFrame) -> DataFrame:
+    """Add each row's `place` from 1 among those of its `_IDENTITY`. Only repeats are sorted."""
+    repeated = materialize(sized.groupBy(*_IDENTITY).count().where("count > 1"))
+    if repeated.isEmpty():
+        return sized.selectExpr("*", "1L AS place")
+    marked, own = attach(sized, repeated, {name: name for name in _IDENTITY})
+    single = marked.where(f"{own} IS NULL").selectExpr(*sized.columns, "1L AS place")
+    return materialize(single.union(_number_repeats(marked, own).select("original.*", "place")))
+
+
+def _number_repeats(marked: DataFrame, own: str) -> DataFrame:
+    """Each `original` row that `attach` found `facts` for, with its `place` among those alike.
+
+    A written serial number tells even identical rows apart, so many tasks can share a group.
+    """
+    original = F.struct(*map(identifier, marked.drop(own).columns)).alias("original")
+    found = marked.where(f"{own} IS NOT NULL").select(F.col(own).alias("facts"), original)
+    order = {"hash": F.xxhash64(F.to_json("original")), "serial": F.monotonically_increasing_id()}
+    return number_within_groups(materialize(found.withColumns(order)), ["facts"], [*order], "place")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -118,18 +151,18 @@ def _words_per_weight(sources: DataFrame, cap, budget: float) -> float:
 
 
 def _rounded_up(rows: DataFrame, most: int, seed: int, fan_in: int) -> DataFrame:
-    """The `_IDENTITY` of the documents whose fraction of a copy becomes a whole one.
+    """The `_IDENTITY` and `place` of the rows whose fraction of a copy becomes a whole one.
 
     A source's documents are dealt by hash to the leaves of a tree. Each node decides all but one
     of its about `fan_in` members and hands that one to its parent, so no task sees more.
     """
     draw = f"xxhash64({seed}L, document, source)"
     leaf = f"pmod({draw}, ceil(documents / {fan_in})) AS node"
-    member = f"""struct({draw} AS draw, document, sum(size) * {_UNIT} AS room,
-                        sum(size * (rate % {_UNIT})) AS mass) AS member"""
+    member = f"""struct({draw} AS draw, document, size * {_UNIT} AS room,
+                        size * (rate % {_UNIT}) AS mass) AS member"""
     undecided = rows.where(f"size > 0 AND rate % {_UNIT} > 0")
-    undecided = undecided.withColumn("document", F.struct("doc_id", "text_hash"))
-    members = undecided.groupBy("source", F.expr(leaf), "document").agg(F.expr(member))
+    undecided = undecided.withColumn("document", F.struct("doc_id", "text_hash", "place"))
+    members = undecided.selectExpr("source", leaf, member)
     winners = []
     while not winners or fan_in ** len(winners) < most:
         listed = F.sort_array(F.collect_list("member")).alias("members")

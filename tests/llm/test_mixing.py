@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecontext.llm import jobs
 from tablecontext.llm.mixing import apply_mix, cycling_weights, plan_mix
+from tablecontext.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns, words_of
 from tests.support import rows_of
 
@@ -77,6 +79,20 @@ def test_texts_under_a_null_or_shared_id_still_meet_the_targets(spark, as_on_a_c
     assert Counter(row.source for row in apply_mix(docs, plan).collect()) == {"a": 100, "b": 200}
 
 
+def test_sources_full_of_repeated_rows_still_meet_the_targets(spark, as_on_a_cluster):
+    texts, ids = ["the same words"] * 300, [*[None, 7] * 140, *range(100, 120)]
+    docs = with_clashing_columns(documents(spark, texts, ids, ["a", "b"] * 150))
+    docs = docs.withColumns({name: F.lit(0) for name in ("place", "original", "_block")})
+    docs = materialize(docs.withColumn("tags", F.expr("map('n', monotonically_increasing_id())")))
+    plan = plan_mix(docs, cycling_weights(docs, (1, 2, 3)))
+    assert_on_target(plan.collect())
+    mixed, again = (apply_mix(rows, plan) for rows in (docs, docs.repartition(3)))
+    assert mixed.columns == docs.columns
+    taken, retaken = (Counter(rows.select("source", "tags.n").collect()) for rows in (mixed, again))
+    assert Counter(source for source, _ in taken.elements()) == {"a": 100, "b": 200}
+    assert max(taken.values()) == 2 and taken == retaken
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cycling_weights(docs, [1])).isEmpty()
