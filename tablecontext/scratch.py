@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablecontext.files import TemporaryFolder
 
@@ -43,13 +44,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tablecontext/{label}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return that table. Fails if the path exists."""
+def save_table(rows: DataFrame, path: str, read_as: StructType | None = None) -> DataFrame:
+    """Write rows as a new Parquet table and return that table. Fails if the path exists.
+
+    `read_as` is another schema for the same files, such as one with user-defined types.
+    """
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute rows once and return them as a table with no lineage.
 
     The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
@@ -59,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    table = save_table(rows, folder.path)
+    table = save_table(rows, folder.path, read_as)
     if scoped is None:
         folder.remove_on_exit()
     return table
