@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablecontext.files import Folder
 from tablecontext.llm.classifier import fit_classifiers
 from tablecontext.llm.hash_forest import build_forest, nearest_neighbours
+from tablecontext.llm.language_id import fit_identifier, identify_languages
 from tablecontext.llm.language_model import score_documents
 from tablecontext.llm.licenses import scan_licenses
 from tablecontext.llm.mixing import cycling_weights, plan_mix
@@ -162,5 +163,12 @@ def token_files(
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, told from its text by a model of three quarters of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), "crc32(string(doc_id)) % 4 <=> 2"
+    found = identify_languages(docs, fit_identifier(docs.where(f"NOT ({held_out})")))
+    return found.selectExpr("doc_id", f"{held_out} AS held_out", "* EXCEPT (doc_id)")
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
