@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
@@ -56,12 +57,19 @@ class Folder:
 class TemporaryFolder(Folder):
     """A folder with a new, unique name below `parent`. Only such folders are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str = "", suffix: str = "") -> None:
+        self.name = "-".join(filter(None, [label, uuid.uuid4().hex, suffix]))
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._fs.delete(self._root, True)
 
+    def remove_files(self, names: Container[str]) -> None:
+        """Remove those of the folder's own files that have one of the names."""
+        for name in self.names():
+            if name in names:
+                self._fs.delete(self._child(name), False)
+
     def remove_on_exit(self) -> None:
         """Have the folder, which must exist by now, removed when the application ends."""
         self._fs.deleteOnExit(self._root)

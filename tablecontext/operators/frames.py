@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablecontext.functions.sql import identifier
+from tablecontext.functions.sql import identifier, literal
 from tablecontext.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_VALUES_IN_FILTER = 2000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,6 +55,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def restrict_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have a value of the one column of `wanted`, which holds text or integers.
+
+    A few values become a filter that reaches the scan and lets it skip most of a sorted table.
+    More than that are joined.
+    """
+    (name,) = wanted.columns
+    wanted = wanted.dropna().distinct()
+    values = [value for (value,) in wanted.take(MAX_VALUES_IN_FILTER + 1)]
+    if len(values) > MAX_VALUES_IN_FILTER:
+        return rows.join(broadcast_if_small(wanted), name, "left_semi")
+    listed = ", ".join(literal(v) if isinstance(v, str) else str(v) for v in sorted(values))
+    return rows.where(f"{identifier(name)} IN ({listed})" if values else "false")
+
+
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by a key for work that is far larger than their bytes suggest.
 

@@ -6,8 +6,9 @@ every write goes to a new folder, and a numbered JSON manifest lists the folders
     <store>/documents/<unique name>-<tier>/part-*.parquet
     <store>/manifests/0000000007.json
 
-Rows are filed under their source table, so a rerun of one table touches no other. Nothing is
-ever deleted: folders that the latest manifest does not list are just no longer read.
+Rows are filed under their source table, so a rerun of one table touches no other. A small edit
+rewrites only the files that hold its rows, and the manifest then lists their folder as
+`<folder> without <file>,<file>`. What the latest manifest does not list is just no longer read.
 
 Small writes are merged in tiers: a few folders of one tier become one folder of the next. After
 n writes a source has about log n folders, and each row has been rewritten about log n times.
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 import json
 import threading
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,7 +26,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.files import Folder
+from tablecontext.files import Folder, TemporaryFolder
+from tablecontext.functions.sql import is_among
 from tablecontext.operators.corpus import (
     DOCUMENT_COLUMNS,
     EDGE_COLUMNS,
@@ -39,14 +40,18 @@ from tablecontext.operators.frames import broadcast_if_small, is_small, small_fr
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of the store. Columns of `schema` that a write leaves out read as null."""
+    """A table of the store. Columns of `schema` that a write leaves out read as null.
+
+    `rows_per_file`, unless 0, bounds what `Change.patch` has to rewrite for one row.
+    """
 
     name: str
     key: Sequence[str]
     schema: str
+    rows_per_file: int = 0
 
 
-DOCUMENTS = StoredTable("documents", ["id"], f"{schema_of(DOCUMENT_COLUMNS)}, run_id int")
+DOCUMENTS = StoredTable("documents", ["id"], f"{schema_of(DOCUMENT_COLUMNS)}, run_id int", 20_000)
 MEMORIES = StoredTable(
     "memories", ["collection", "id"], f"{schema_of(MEMORY_COLUMNS)}, run_id int, revision_id bigint"
 )
@@ -66,6 +71,9 @@ STREAM_MERGES = 4
 # row of the same key in an earlier one; within a generation no key repeats.
 Generations = list[list[str]]
 
+_WITHOUT = " without "
+_FILE_NAME = "_metadata.file_name"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same rows first. Nothing of this change was published."""
@@ -80,6 +88,7 @@ class ContextStore:
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._lock = threading.RLock()
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
+        self._own_folders: dict[str, TemporaryFolder] = {}
 
     def read(self, table: StoredTable, source: str | None = None) -> DataFrame:
         """The table as of now, or only the rows of one source. Later writes do not affect it."""
@@ -95,24 +104,41 @@ class ContextStore:
         """The value that a change recorded under this name, or None."""
         return self._latest()["marks"].get(name)
 
+    def new_folder(self, kind: str, tier: int = 0) -> str:
+        """An unused path within the store. It counts once a table lists it or a mark names it."""
+        folder = TemporaryFolder(self.spark, f"{self.path}/{kind}", suffix=str(tier))
+        self._own_folders[f"{kind}/{folder.name}"] = folder
+        return f"{kind}/{folder.name}"
+
     def unlisted_folders(self) -> list[str]:
-        """Data folders that the latest manifest does not use, for a retention job to remove.
+        """Folders and files that the latest manifest does not use, for a retention job to remove.
 
         Writes in progress are among them, so that job should spare recent folders.
         """
-        tables = self._latest()["tables"]
-        listed = {
-            folder
-            for sources in tables.values()
-            for generations in sources.values()
-            for folder in _flatten(generations)
-        }
+        listed, root = self._listed(), Folder(self.spark, self.path)
+        kinds = {*self._latest()["tables"], *(folder.partition("/")[0] for folder in listed)}
         present = [
-            f"{table}/{name}"
-            for table in tables
-            for name in Folder(self.spark, f"{self.path}/{table}").names()
+            f"{kind}/{name}"
+            for kind in sorted(kinds)
+            for name in Folder(self.spark, f"{self.path}/{kind}").names()
         ]
-        return [f"{self.path}/{folder}" for folder in present if folder not in listed]
+        retired = [f"{folder}/{name}" for folder, names in listed.items() for name in sorted(names)]
+        unused = [*(folder for folder in present if folder not in listed), *filter(root.holds, retired)]
+        return [f"{self.path}/{path}" for path in unused]
+
+    def discard_replaced(self) -> list[str]:
+        """Remove what this very object wrote and no longer needs; return all else that is unused.
+
+        Frames that were read before the last change may fail afterwards, and no other change may
+        be in progress.
+        """
+        listed = self._listed()
+        for name, folder in list(self._own_folders.items()):
+            if name not in listed:
+                self._own_folders.pop(name).remove()
+            elif listed[name]:
+                folder.remove_files(listed[name])
+        return self.unlisted_folders()
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -140,11 +166,21 @@ class ContextStore:
                 self._manifest = json.loads(self._manifests.read_text(_file_name(version)))
             return self._manifest
 
+    def _listed(self) -> dict[str, set[str]]:
+        """The folders in use, each with its retired files."""
+        manifest = self._latest()
+        sources = [source for table in manifest["tables"].values() for source in table.values()]
+        marked = [value for value in manifest["marks"].values() if isinstance(value, str)]
+        return dict(map(_parsed, [*marked, *(f for source in sources for f in _flatten(source))]))
+
     def _scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], table.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        listed = dict(map(_parsed, folders))
+        paths = [f"{self.path}/{folder}" for folder in listed]
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        retired = [name for names in listed.values() for name in names]
+        return rows.where(f"NOT {is_among(_FILE_NAME, retired)}") if retired else rows
 
     def _current_rows(self, table: StoredTable, sources: Sequence[Generations]) -> DataFrame:
         """The newest generations, and of older ones the rows whose key no later one holds."""
@@ -210,6 +246,29 @@ class Change:
         self._pending[table.name, source] = generations
         return written
 
+    def patch(
+        self, table: StoredTable, source: str, stale: DataFrame, fresh: DataFrame | None = None
+    ) -> None:
+        """Delete the rows that equal a row of `stale` in its columns, then add the `fresh` ones.
+
+        Only those columns of the stored rows are searched, and only files with a match are
+        rewritten. So the cost in writing follows the size of the edit and not that of the table.
+        """
+        key, generations = stale.columns, []
+        stale = broadcast_if_small(stale) if self.holds(table, source) else stale
+        for folders in self._generations(table, source):
+            stored = self._store._scan(table, folders)
+            holding = stored.select(*key, "_metadata.file_path").join(stale, key, "left_semi")
+            files = holding.selectExpr("substring_index(file_path, '/', -3)").distinct().collect()
+            if files := [file for (file,) in files]:
+                survivors = self._store._scan(table, files).join(stale, key, "left_anti")
+                folders = [*self._without_files(folders, files), self._write(table, survivors)]
+            generations.append(folders)
+        if fresh is not None:
+            *generations, newest = generations or [[]]
+            generations.append([*newest, self._write(table, fresh)])
+        self._pending[table.name, source] = generations
+
     def marked(self, name: str) -> Any:
         """The value that was recorded under this name when the change began, or None."""
         return self._base["marks"].get(name)
@@ -234,10 +293,24 @@ class Change:
         return self._pending.get((table.name, source), stored)
 
     def _write(self, table: StoredTable, rows: DataFrame, tier: int = 0) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}-{tier}"
-        rows.write.parquet(f"{self._store.path}/{folder}")
+        folder = self._store.new_folder(table.name, tier)
+        limit = {"maxRecordsPerFile": table.rows_per_file} if table.rows_per_file else {}
+        rows.write.options(**limit).parquet(f"{self._store.path}/{folder}")
         return folder
 
+    def _without_files(self, folders: list[str], files: list[str]) -> Iterator[str]:
+        """The folders' entries with these files retired. One that has none left is dropped."""
+        listed = dict(map(_parsed, folders))
+        for folder, _, name in (file.rpartition("/") for file in files):
+            listed[folder].add(name)
+        for folder, retired in listed.items():
+            if not retired:
+                yield folder
+                continue
+            names = Folder(self._store.spark, f"{self._store.path}/{folder}").names()
+            if any(name.endswith(".parquet") and name not in retired for name in names):
+                yield f"{folder}{_WITHOUT}{','.join(sorted(retired))}"
+
 
 def _without_keys_of(newer: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """An anti-join that shuffles no text if few rows are replaced, or if few are not."""
@@ -249,10 +322,16 @@ def _without_keys_of(newer: DataFrame, rows: DataFrame, key: list[str]) -> DataF
 
 def _next_tier(folders: list[str], count: int) -> int | None:
     """The tier to merge the last `count` folders into, if there are so many of one tier."""
-    tiers = [int(folder.partition("-")[2] or 0) for folder in folders[-count:]]
+    tiers = [int(_parsed(folder)[0].partition("-")[2] or 0) for folder in folders[-count:]]
     return tiers[0] + 1 if tiers == tiers[:1] * count else None
 
 
+def _parsed(entry: str) -> tuple[str, set[str]]:
+    """A folder as the manifest lists it, and those of its files that no longer count."""
+    folder, _, retired = entry.partition(_WITHOUT)
+    return folder, set(retired.split(",")) - {""}
+
+
 def _flatten(generations: Generations) -> list[str]:
     return [folder for folders in generations for folder in folders]
 
