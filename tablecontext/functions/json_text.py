@@ -12,6 +12,9 @@ from tablecontext.functions.times import TEMPORAL_TYPES, iso_steps
 
 INTERVAL_TYPES = (T.DayTimeIntervalType, T.YearMonthIntervalType)
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+# Values that no type of Spark's can hold, with the JSON that they print as.
+WRITTEN_ARRAY = "struct<_json:string>"
+WRITTEN_INTERVAL = "struct<_seconds:decimal(30,6),_json:string>"
 
 # The control characters whose six-character escape holds a letter.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
@@ -34,6 +37,8 @@ def lower_escapes(text: str) -> str:
 
 def json_text(value: str, data_type: T.DataType) -> str:
     """A value of any type as JSON; null for nulls, binary values, NaN and infinities."""
+    if data_type.simpleString() in (WRITTEN_ARRAY, WRITTEN_INTERVAL):
+        return f"{value}._json"
     if isinstance(data_type, NESTED_TYPES):
         return to_json(value) if _is_plain(data_type) else _nested_json(value, data_type)
     if isinstance(data_type, T.VariantType):

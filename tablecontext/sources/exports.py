@@ -102,13 +102,13 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: T.Stru
 
 
 def parse_records(
-    spark: SparkSession, path: str, file_format: str, schema: T.StructType
+    spark: SparkSession, path: str, file_format: str, schema: T.StructType, **options: str
 ) -> DataFrame:
     """Every record of an export. One that does not fit the schema has its text in `RAW_TEXT`."""
     return (
         spark.read.format(file_format)
         .schema(T.StructType([*schema.fields, T.StructField(RAW_TEXT, T.StringType())]))
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT, timeZone="UTC")
-        .options(recursiveFileLookup=True, **_READ_OPTIONS[file_format])
+        .options(recursiveFileLookup=True, **_READ_OPTIONS[file_format] | options)
         .load(path)
     )
