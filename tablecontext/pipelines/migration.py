@@ -30,7 +30,7 @@ from tablecontext.plans.table import Table, TablePlan
 from tablecontext.scratch import checkpoint, materialize, scratch_scope
 from tablecontext.sinks.store import SKIPPED_VIEWS, ContextStore
 from tablecontext.sources.base import Source, open_table
-from tablecontext.sources.views import ViewError
+from tablecontext.sources.dialect import ViewError
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,8 @@ from tablecontext.files import Folder
 from tablecontext.plans.catalog import COLUMNS_SCHEMA, CONSTRAINTS_SCHEMA, RELATIONS_SCHEMA, Catalog
 from tablecontext.plans.table import TablePlan
 from tablecontext.sources.base import Source
-from tablecontext.sources.views import ViewError, computed, run_view
+from tablecontext.sources.dialect import ViewError
+from tablecontext.sources.views import computed, run_view
 
 
 class ParquetSource(Source):
@@ -67,7 +68,7 @@ class ParquetSource(Source):
     def _relation(self, schema: str, name: str, readers: tuple[str, ...]) -> DataFrame:
         """A table or view, as read by the chain of views `readers`."""
         if name in self._views or self._holds(name, self._suffix):
-            return self._for_queries(self.table(name)) if readers else self.table(name)
+            return self.table(name)
         if name in readers:
             raise ViewError(f"{schema}.{name} reads itself")
         is_named = (F.col("schema_name") == schema) & (F.col("table_name") == name)
@@ -81,9 +82,6 @@ class ParquetSource(Source):
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name, self._suffix))
 
-    def _for_queries(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def _holds(self, name: str, suffix: str) -> bool:
         return "/" not in name and self._folder.holds(f"{name}.{suffix}")
 

@@ -1,114 +1,147 @@
 """Computing a view that was not exported, by running its PostgreSQL text on Spark.
 
-Only spellings that differ between the two dialects are changed; Spark does the parsing. The text
-comes from a catalog and not from the caller, so it must be one query over the export's tables.
+The text comes from a catalog and not from the caller, so it must be one query over the export's
+tables, made only of what `dialect` lists. Times are UTC and text compares by code point. A
+numeric that a view computes has one scale for its whole column.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
-from pyspark.errors import (
-    AnalysisException,
-    ArithmeticException,
-    DateTimeException,
-    NumberFormatException,
-)
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablecontext.functions.sql import identifier, literal
+from tablecontext.functions.numbers import WRITTEN_NUMBER
+from tablecontext.functions.sql import identifier
 from tablecontext.scratch import materialize
-
-# PostgreSQL's names for the types that Spark calls otherwise.
-_CAST_TYPES = {
-    "text": "string",
-    "bpchar": "string",
-    "character varying": "string",
-    "double precision": "double",
-    "timestamp with time zone": "timestamp",
-    "timestamp without time zone": "timestamp_ntz",
+from tablecontext.sources.dialect import ViewError
+from tablecontext.sources.translation import Edit, Node, Query
+
+# A view is analysed in a session of its own, so that the caller's settings cannot change it.
+_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.decimalOperations.allowPrecisionLoss": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variable.substitute": "false",
 }
-_SPELLINGS = re.compile(
-    r"""'(?P<text>(?:[^']|'')*)'|"(?P<name>(?:[^"]|"")*)"|--[^\n]*|;\s*\Z"""
-    rf"|::(?P<type>{'|'.join(_CAST_TYPES)}|numeric)\b(?![(\[])",
-    re.IGNORECASE,
-)
-# What runs code, or names a table indirectly.
-_UNSAFE = re.compile(
-    r"ScriptTransformation|UnresolvedIdentifier|'(?:reflect|try_reflect|java_method)\(", re.I
-)
-# Spark divides whole numbers as doubles, where PostgreSQL drops the remainder.
-_WHOLE_DIVISION = "as double) / cast("
-
-
-class ViewError(ValueError):
-    """A view cannot be computed from the export. The message says why."""
+# The classes of SQLSTATE that blame a query or its data, and not the cluster or its files.
+_OWN_FAULTS = ("0A", "21", "22", "42", "P0")
+_AS_WRITTEN = " as written"
+_AROUND_SELECT = ("UnresolvedWith", "GlobalLimit", "LocalLimit", "Offset", "Sort")
 
 
 def run_view(
     spark: SparkSession, text: str | None, schema: str, table: Callable[[str], DataFrame]
 ) -> DataFrame:
     """The rows of a view of `schema`. `table` gives those of the relations that it names."""
-    query = _SPELLINGS.sub(_respell, text or "")
+    session = spark.newSession()
+    for name, value in _SETTINGS.items():
+        session.conf.set(name, value)
     try:
-        parsed = spark._jsparkSession.sessionState().sqlParser().parseQuery(query).treeString()
-        if _UNSAFE.search(parsed):
-            raise ViewError("it is not a plain query")
-        local = set(re.findall(r"SubqueryAlias (.*)", parsed)) if "CTE [" in parsed else set()
-        inputs = {}
-        for parts in re.findall(r"'UnresolvedRelation \[(.*)\], \[", parsed):
-            name = parts.removeprefix(f"{schema}, ")
-            if ", " in name:
-                raise ViewError(f"{name.replace(', ', '.')} is not in the export")
-            try:
-                inputs[name] = table(name)
-            except FileNotFoundError as missing:
-                if name not in local or spark.catalog.tableExists(identifier(name)):
-                    raise ViewError(f"{schema}.{name} is not in the export") from missing
-        rows = _run(spark, _without_schema(query, schema), inputs)
+        query = Query(session, _without_schema(text or "", schema))
+        inputs = {name: _computable(rows) for name, rows in _inputs(query, schema, table).items()}
+        if passed_on := _passed_on(query, inputs):
+            # This fails if a name turns out to mean a column of a subquery.
+            with suppress(AnalysisException):
+                return _handed_to(spark, _run(query, inputs, passed_on))
+        return _handed_to(spark, _run(query, inputs, None))
     except AnalysisException as error:
-        raise _refusal(error) from error
-    if _WHOLE_DIVISION in rows._jdf.queryExecution().analyzed().treeString():
-        raise ViewError("it divides whole numbers, which Spark does differently")
-    return rows
+        raise refusal(error) from error
 
 
 def computed(view: DataFrame) -> DataFrame:
     """A view's rows as a table. A value that its SQL cannot handle is a `ViewError`."""
     try:
         return materialize(view)
-    except (ArithmeticException, DateTimeException, NumberFormatException) as error:
-        raise _refusal(error) from error
+    except (PySparkException, Py4JJavaError) as error:
+        for line in str(error).splitlines():
+            if any(f"SQLSTATE: {state}" in line for state in _OWN_FAULTS):
+                raise ViewError(line[max(line.find("["), 0) :]) from error
+        raise
 
 
-def _refusal(error: Exception) -> ViewError:
+def refusal(error: AnalysisException) -> ViewError:
     return ViewError(str(error).strip().partition("\n")[0])
 
 
-def _respell(found: re.Match) -> str:
-    if found["text"] is not None:
-        return literal(found["text"].replace("''", "'"))
-    if found["name"] is not None:
-        return identifier(found["name"].replace('""', '"'))
-    if found["type"] and found["type"].lower() not in _CAST_TYPES:
-        raise ViewError("it casts to a numeric of no fixed scale, which Spark lacks")
-    return f"::{_CAST_TYPES[found['type'].lower()]}" if found["type"] else ""
+def _without_schema(text: str, schema: str) -> str:
+    quoted = re.escape('"' + schema.replace('"', '""') + '"')
+    prefix = rf"(?:{quoted}|(?<![\w.]){re.escape(schema)})\."
+    return re.sub(rf"""{prefix}|('[^']*'|"[^"]*")""", lambda found: found[1] or "", text)
+
+
+def _inputs(query: Query, schema: str, table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    nodes, inputs = list(query.root.walk()), {}
+    local = {name for node in nodes if node.name == "UnresolvedWith" for name in node.detail}
+    for *outer, name in (node.detail for node in nodes if node.name == "UnresolvedRelation"):
+        if outer:
+            raise ViewError(f"{'.'.join(outer)}.{name} is not in the export")
+        try:
+            inputs[name] = inputs.get(name) or table(name)
+        except FileNotFoundError as missing:
+            if name not in local or query.spark.catalog.tableExists(identifier(name)):
+                raise ViewError(f"{schema}.{name} is not in the export") from missing
+    return inputs
+
+
+def _computable(rows: DataFrame) -> DataFrame:
+    """Written numbers as decimals at each column's largest scale, with the originals beside them."""
+    for field in rows.schema:
+        if field.dataType.simpleString() == WRITTEN_NUMBER:
+            column = identifier(field.name)
+            (scale,) = rows.selectExpr(f"max(length(split_part({column}._written, '.', 2)))").first()
+            exact = F.expr(f"CAST({column}._written AS decimal(38, {scale or 0}))")
+            rows = rows.withColumns({field.name + _AS_WRITTEN: F.col(column), field.name: exact})
+    return rows
+
+
+def _passed_on(query: Query, inputs: dict[str, DataFrame]) -> Edit | None:
+    """An edit that also selects the originals of the written numbers which a query just lists."""
+    written = {name for rows in inputs.values() for name in _originals(rows)}
+    select = query.root
+    while select.name in _AROUND_SELECT:
+        select = select.children[0 if select.name == "UnresolvedWith" else -1]
+    listed = _listed(select)
+    inner = [child for node in query.root.walk() if node is not select for child in _listed(node)]
+    if not written or not listed or any(item.name == "UnresolvedStar" for item in inner):
+        return None
+    added = ""
+    for item in listed:
+        column = item.children[0] if item.name == "Alias" else item
+        if column.name == "UnresolvedAttribute" and column.detail[-1] + _AS_WRITTEN in written:
+            parts = map(identifier, [*column.detail[:-1], column.detail[-1] + _AS_WRITTEN])
+            added += f", {'.'.join(parts)} AS {identifier(item.detail[-1] + _AS_WRITTEN)}"
+    return listed[-1].stop, listed[-1].stop, added
+
 
+def _listed(node: Node) -> list[Node]:
+    return node.children[:-1] if node.name == "Project" else []
 
-def _without_schema(query: str, schema: str) -> str:
-    prefix = rf"(?:{re.escape(identifier(schema))}|(?<![\w.]){re.escape(schema)})\."
-    return re.sub(rf"{prefix}|('[^']*'|`[^`]*`)", lambda found: found[1] or "", query)
 
+def _originals(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.endswith(_AS_WRITTEN)]
 
-def _run(spark: SparkSession, query: str, inputs: dict[str, DataFrame]) -> DataFrame:
-    """Bind the inputs to their names for this one query, not in the session."""
 
-    def verbatim(text: str) -> str:
-        return text.replace("{", "{{").replace("}", "}}")
+def _run(query: Query, inputs: dict[str, DataFrame], passed_on: Edit | None) -> DataFrame:
+    for name, rows in inputs.items():
+        rows = rows if passed_on else rows.drop(*_originals(rows))
+        _handed_to(query.spark, rows).createOrReplaceTempView(identifier(name))
+    rows = query.run(passed_on) if passed_on else query.run()
+    restored = {name.removesuffix(_AS_WRITTEN): F.col(identifier(name)) for name in _originals(rows)}
+    return rows.withColumns(restored).drop(*_originals(rows))
 
-    slots = {f"input_{number}": rows for number, rows in enumerate(inputs.values())}
-    bound = [f"{verbatim(identifier(n))} AS (TABLE {{{slot}}})" for n, slot in zip(inputs, slots)]
-    if not bound:
-        return spark.sql(query)
-    return spark.sql(f"WITH {', '.join(bound)} SELECT * FROM ({verbatim(query)})", **slots)
+
+def _handed_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in another session. They keep the meaning that their own has given them."""
+    name = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -1,6 +1,8 @@
 """Views computed from their SQL, and typed migration of CSV and JSON exports."""
 
 import json
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -14,9 +16,12 @@ from tablecontext import (
 )
 from tablecontext.operators.documents import document_lines
 from tablecontext.operators.frames import small_frame
+from tablecontext.operators.render import render
 from tablecontext.sinks.store import DOCUMENTS, QUARANTINE, SKIPPED_VIEWS
-from tablecontext.sources.views import ViewError, run_view
-from tests.support import mapping_of, rows_of
+from tablecontext.sources.base import open_table
+from tablecontext.sources.dialect import ViewError
+from tablecontext.sources.views import computed, run_view
+from tests.support import mapping_of, rows_of, utc
 
 NOTES = [(1, "it's {a}"), (2, "public.\\n::text;"), (3, "OPEN")]
 
@@ -55,7 +60,17 @@ def test_postgres_spellings_are_understood(spark, text, expected):
         "SELECT * FROM text.`/etc/hostname`",
         "SELECT * FROM IDENTIFIER('te' || 'xt.`/etc/hostname`')",
         "SELECT reflect('java.lang.System', 'getenv', 'HOME')",
-        'SELECT id / 2 FROM "My Notes"',
+        'SELECT (id)::numeric / 3 FROM "My Notes"',
+        'SELECT avg(id) FROM "My Notes"',
+        'SELECT 2 * id ^ 2 FROM "My Notes"',
+        'SELECT DISTINCT ON (id) id FROM "My Notes"',
+        'SELECT (note)::character varying(2) FROM "My Notes"',
+        'SELECT ((id)::double precision)::text FROM "My Notes"',
+        'SELECT initcap(note) FROM "My Notes"',
+        'SELECT 1 WHERE EXISTS (SELECT array_agg(id) FROM "My Notes")',
+        "SELECT regexp_replace('ab', 'a|ab', 'x')",
+        "SELECT 'a' ~ '[[:alpha:]]'",
+        "SELECT to_char(now(), 'Month')",
         'SELECT unheard_of(id) FROM "My Notes"',
     ],
 )
@@ -64,6 +79,73 @@ def test_anything_but_one_portable_query_over_the_export_is_refused(spark, text)
         view_rows(spark, text)
 
 
+SAMPLE_SCHEMA = "k int, n decimal(5,2), x double, s string, a array<int>, d date, t timestamp"
+SAMPLES = [
+    (-7, Decimal("2.50"), 2.5, "aaa\n", [5, None], date(2024, 1, 7), utc(2024, 3, 10, 0, 30, 5)),
+    (None, Decimal("-2.70"), None, None, [], None, None),
+]
+# What PostgreSQL's manual says that each expression gives for those two rows.
+MEANINGS = {
+    "((k / 2) / 2)": (-1, None),
+    "(k / (2)::double precision)": (-3.5, None),
+    "(n)::integer": (3, -3),
+    "x::bigint": (2, None),
+    "round(x) + floor(x) / 4 + ceil(x)": (5.5, None),
+    "(round(n, 3))::text": ("2.500", "-2.700"),
+    "(n > (1)::numeric) AND n <> '-1.5'::numeric": (True, False),
+    "concat(s, 'x'::text, k, k < 0)": ("aaa\nx-7t", "x"),
+    "s || k || '!'": ("aaa\n-7!", None),
+    "a[1]": (5, None),
+    "coalesce(a[0], a[3], a[(-2)], 0)": (0, 0),
+    "array_length(a, 1)": (2, None),
+    "EXTRACT(dow FROM d) + EXTRACT(isodow FROM t)": (7, None),
+    "to_char(t, 'YYYY-MM-DD\"T\"HH24:MI'::text)": ("2024-03-10T00:30", None),
+    "(date_trunc('day'::text, t) + '1 day 02:00:00'::interval)::text": ("2024-03-11 02:00:00+00", None),
+    "((t)::date - d) / 7": (9, None),
+    "(3 ^ 2) + log((100)::double precision)": (11, 11),
+    r"regexp_replace(s, '(a)'::text, '$\11'::text)": ("$a1aa\n", None),
+    "regexp_replace(s, 'A', 'b', 'gi')": ("bbb\n", None),
+    "(s ~~ 'a%'::text) AND s !~~* 'B_' AND s ~* '^A+.$' AND s !~ 'a$'": (True, None),
+    "((s)::text ~~ 'b%')::integer": (0, None),
+    "k = ANY (ARRAY[1, '-7'::integer])": (True, None),
+    "(s)::text <> ALL ((ARRAY['b'::character varying])::text[])": (True, None),
+    "6 = ANY (a)": (None, False),
+    "substr(s, -1, 4) || \"left\"(s, -3) || ltrim('xyx', 'x') || SUBSTRING(s FROM 4)": ("aaayx\n", None),
+    "CASE k / 2 WHEN 1 THEN 'one' WHEN -3 THEN 'three' END": ("three", None),
+    "'ab  ' = 'ab'::bpchar": (True, True),
+    "row_number() OVER (ORDER BY k / 2)": (1, 2),
+    "sum(1) OVER (ORDER BY k DESC ROWS UNBOUNDED PRECEDING) / 2": (1, 0),
+    "(SELECT max(k) FROM (SELECT k FROM samples ORDER BY k LIMIT 1) least)": (-7, -7),
+    "(SELECT sum(k) / 2 FROM samples HAVING sum(k) / 7 < 0)": (-3, -3),
+}
+
+
+def sample_view(spark, text):
+    return run_view(spark, text, "public", lambda name: small_frame(spark, SAMPLES, SAMPLE_SCHEMA))
+
+
+def test_expressions_have_their_postgres_meaning_whatever_the_session(spark, configure):
+    configure({"spark.sql.ansi.enabled": "false"})
+    listed = ", ".join(f"{expression} AS c{at}" for at, expression in enumerate(MEANINGS))
+    rows = computed(sample_view(spark, f"SELECT n, {listed} FROM samples")).collect()
+    assert dict(zip(MEANINGS, zip(*(row[1:] for row in sorted(rows, reverse=True))))) == MEANINGS
+
+
+@pytest.mark.parametrize("value", ["k / 0", "sqrt(k)", "(SELECT n FROM samples)", "(s)::date"])
+def test_a_view_that_fails_on_its_data_is_refused(spark, value):
+    view = sample_view(spark, f"SELECT {value} AS v FROM samples")
+    with pytest.raises(ViewError, match="SQLSTATE"):
+        computed(view)
+
+
+def test_an_unreadable_file_is_not_blamed_on_the_view(spark, tmp_path):
+    (tmp_path / "t.parquet").write_text("Made up for the test: this is no Parquet file.")
+    unreadable = spark.read.schema("k int").parquet(str(tmp_path / "t.parquet"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE") as raised:
+        computed(run_view(spark, "SELECT k FROM t", "public", lambda name: unreadable))
+    assert not isinstance(raised.value, ViewError)
+
+
 def test_views_read_views_and_those_that_fail_are_listed(spark, store, tmp_path):
     spark.range(4).write.parquet(str(tmp_path / "t.parquet"))
     texts = {
@@ -94,7 +176,7 @@ EXPORTS = {
 2,,,,
 100000000000000000001,,,,
 99999999999999999999,,,,
-3,maybe,,,
+"3",maybe,"{}",,
 4,,,{x},
 5,t
 ''',
@@ -118,6 +200,7 @@ def test_text_exports_sort_and_print_by_declared_type(spark, store, tmp_path, fi
     declared = {
         "t": Declared(shape, ["n"], types=TYPES),
         "v": Declared(shape.select("n"), view_sql="SELECT sum(n) AS n FROM t WHERE n < 11"),
+        "w": Declared(shape.select("n"), view_sql="SELECT t.n FROM t WHERE n < 11 ORDER BY 1"),
     }
     catalog, elements = DeclaredSource(spark, declared).catalog(), {"t.sizes": "smallint"}
     source = TextExportSource(spark, str(tmp_path), file_format, "public", elements, catalog)
@@ -131,5 +214,48 @@ def test_text_exports_sort_and_print_by_declared_type(spark, store, tmp_path, fi
         "t/100000000000000000001 has no additional fields.",
     ]
     assert str(source.rows(TablePlan("v", kind="view")).first().n) == "19.50"
+    passed_on = rows_of(document_lines(store.read(DOCUMENTS, "public.w")), "row_no", "label")
+    assert [label for _, label in passed_on] == ["w/2", "w/7.50", "w/10"]
     refused = [json.loads(row.source_row)["raw_text"] for row in store.read(QUARANTINE).collect()]
     assert sorted(refused) == EXPORTS[file_format].splitlines()[-3:]
+
+
+# Made-up exports whose last three records are ragged, mistyped and out of range on purpose.
+NESTED_EXPORTS = {
+    "csv": [
+        "id,grid,words,age",
+        r'1,"{{1,NULL},{3,4}}","{{{""a,}\\"",NULL}},{{""NULL"",e}}}",1 year -2 mons 3 days -104:00:06.5',
+        '2,"[0:1]={7,8}",{x},00:00:00',
+        "3,{},,",
+        '4,"{{1,2},{3}}","{""two\r\nlines""}",',
+        '5,"{{x}}",,',
+        '"6",,,1 day 00:61:00',
+    ],
+    "json": [
+        r'{"id": 1, "grid": [[1, null], [3, 4]], "words": [[["a,}\\", null]], [["NULL", "e"]]], '
+        '"age": "1 year -2 mons 3 days -104:00:06.5"}',
+        '{"id": 2, "grid": [7, 8], "words": ["x"], "age": "00:00:00"}',
+        '{"id": 3, "grid": []}',
+        '{"id": 4, "grid": [[1, 2], 3]}',
+        '{"id": 5, "grid": [["x"]]}',
+        '{"id": 6, "age": "1 day 00:61:00"}',
+    ],
+}
+
+
+@pytest.mark.parametrize("file_format", NESTED_EXPORTS)
+def test_arrays_of_any_dimensions_and_intervals(spark, tmp_path, file_format):
+    records = NESTED_EXPORTS[file_format]
+    (tmp_path / f"t.{file_format}").write_bytes("\n".join([*records, ""]).encode())
+    types = {"id": "integer", "grid": "ARRAY", "words": "ARRAY", "age": "interval"}
+    shape = spark.range(0).selectExpr(*(f"'' AS {name}" for name in types))
+    catalog = DeclaredSource(spark, {"t": Declared(shape, ["id"], types=types)}).catalog()
+    source = TextExportSource(spark, str(tmp_path), file_format, "public", {"t.grid": "integer"}, catalog)
+    table = open_table(source, TablePlan("t", ["id"], columns=types))
+    assert [line for (line,) in rows_of(render(table), "line")] == [
+        r't/1 - grid: [[1,null],[3,4]]; words: [[["a,}\\",null]],[["NULL","e"]]]; age: {"years":1,'
+        '"months":-2,"days":3,"hours":-104,"seconds":-6,"milliseconds":-500}.',
+        't/2 - grid: [7,8]; words: ["x"]; age: {}.',
+        "t/3 - grid: [].",
+    ]
+    assert [raw for (raw,) in rows_of(table.damaged, "raw_text")] == sorted(records[-3:])
