@@ -1,15 +1,18 @@
 """JSON that arrives as text, printed as its parsed value and not as it happens to be spelled.
 
 Spark's own parsers need a declared structure or reorder members, so this runs in Python, on
-JSON columns only. The module is pickled by value, so executors do not need this package.
+JSON columns only. The standard library's C code parses and prints each distinct value, and
+regular expressions respell the result. The module is pickled by value, so executors do not need
+this package.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import re
 import sys
+from bisect import bisect_left
+from collections.abc import Callable
 from decimal import Decimal
 
 import pyarrow as pa
@@ -19,10 +22,19 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[^][{}\s,:"]+|[][{}"]')
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_OR_BRACKET = re.compile(rf"({_STRING}|[][{{}}])")
+_STRING_OR_REFERENCE = re.compile(rf"{_STRING}|\[(\d+)\]")
+# Each skips all that needs no change in one step, up to a needless `.0` or to a rare number.
+_BEFORE_EMPTY_FRACTION = re.compile(
+    rf'((?:{_STRING}|[^".-]++|\.(?!0\b)|-(?!0\.0\b))*+)(?:-(0))?(?:\.0)?'
+)
+_BEFORE_RARE_NUMBER = re.compile(
+    rf'((?:{_STRING}|[^"\dI-]++|-?[\d.]++(?!e))*+)(-?(?:Infinity|[\d.]+e[+-]\d+))?'
+)
 _SURROGATE = re.compile("[\ud800-\udfff]")
 # ECMAScript lists the names that are array indexes first, in ascending order.
-_INDEX = re.compile(r'"(0|[1-9][0-9]{0,9})"')
+_INDEX = re.compile("0|[1-9][0-9]{0,9}")
 _INDEX_LIMIT = 2**32 - 1
 
 
@@ -30,52 +42,78 @@ def parsed_json(text: Column) -> Column:
     """`reprint` for a column."""
 
     def reprint_all(texts: pa.Array) -> pa.Array:
-        return pa.array([text and reprint(text) for text in texts.to_pylist()], pa.string())
+        encoded, codec = texts.dictionary_encode(), _codec()
+        printed = [reprint(text, codec) for text in encoded.dictionary.to_pylist()]
+        return pa.array(printed, pa.string()).take(encoded.indices)
 
     return F.arrow_udf(reprint_all, "string")(text)
 
 
-def reprint(text: str) -> str | None:
+def reprint(text: str, codec: Callable[[str], str] | None = None) -> str | None:
     """Compact JSON with every number as a double and the fewest escapes, at any depth.
 
     A repeated name keeps its first place and its last value. A top-level string gives its plain
-    value and a top-level `null` gives None. Text that cannot be parsed stays as it is.
+    value and a top-level `null` gives None. Text that is not strictly JSON stays as it is.
     """
-    open_values: list[list[str]] = [[]]
+    codec = codec or _codec()
     try:
-        for token in _TOKEN.findall(text):
-            if token in ("[", "{"):
-                open_values.append([])
-            elif token in ("]", "}"):
-                parts = open_values.pop()
-                open_values[-1].append(_object(parts) if token == "}" else f"[{','.join(parts)}]")
-            else:
-                open_values[-1].append(_scalar(token))
-        ((whole,),) = open_values
-    except (ValueError, IndexError):
+        try:
+            whole = codec(text)
+        except RecursionError:
+            whole = _level_by_level(text, codec)
+    except ValueError:
         return text
     if whole.startswith('"'):
         return _SURROGATE.sub("�", json.loads(whole))
-    return None if whole == "null" else whole
+    return None if whole == "null" else _SURROGATE.sub(lambda lone: f"\\u{ord(lone[0]):04x}", whole)
 
 
-def _object(parts: list[str]) -> str:
-    def place(name: str) -> int:
-        index = _INDEX.fullmatch(name)
-        return min(int(index[1]), _INDEX_LIMIT) if index else _INDEX_LIMIT
+def _codec() -> Callable[[str], str]:
+    """A function that parses a text and prints it again."""
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject, object_hook=_indexes_first)
+    encoder = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
 
-    members = dict(zip(parts[::2], parts[1::2], strict=True))
-    return "{" + ",".join(f"{name}:{members[name]}" for name in sorted(members, key=place)) + "}"
+    def codec(text: str) -> str:
+        printed = _BEFORE_EMPTY_FRACTION.sub(r"\1\2", encoder.encode(decoder.decode(text)))
+        is_plain = "e+" not in printed and "e-" not in printed and "Infinity" not in printed
+        return printed if is_plain else _BEFORE_RARE_NUMBER.sub(_with_number_respelled, printed)
 
+    return codec
 
-def _scalar(token: str) -> str:
-    if token.startswith('"'):
-        literal = json.dumps(json.loads(token), ensure_ascii=False)
-        return _SURROGATE.sub(lambda lone: f"\\u{ord(lone[0]):04x}", literal)
-    if token in ("true", "false", "null"):
-        return token
-    number = float(token) + 0.0
-    if not math.isfinite(number):
-        return "null"
-    is_plain = number == 0 or 1e-6 <= abs(number) < 1e21
-    return format(Decimal(repr(number)).normalize(), "f" if is_plain else "e")
+
+def _reject(word: str) -> None:
+    raise ValueError(f"{word} is not JSON")
+
+
+def _indexes_first(members: dict) -> dict:
+    if not any(map(str.isdigit, members)):
+        return members
+    indexes = sorted(filter(_INDEX.fullmatch, members), key=int)
+    return dict.fromkeys(indexes[: bisect_left(indexes, _INDEX_LIMIT, key=int)]) | members
+
+
+def _with_number_respelled(found: re.Match) -> str:
+    if found[2] is None or found[2].endswith("Infinity"):
+        return found[1] + "null" * bool(found[2])
+    return found[1] + format(Decimal(found[2]), "f" if 1e-6 <= abs(float(found[2])) < 1e21 else "e")
+
+
+def _level_by_level(text: str, codec: Callable[[str], str]) -> str:
+    """Print each container as it closes. In its parent, `[n]` stands for the nth one inside."""
+    levels: list[tuple[list[str], list[str]]] = [([], [])]
+
+    def printed(pieces: list[str], inner: list[str], skip: int) -> str:
+        own = codec("".join(pieces))
+        filled = _STRING_OR_REFERENCE.sub(lambda m: inner[int(m[1])] if m[1] else m[0], own[skip:])
+        return own[:skip] + filled
+
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            closed, (pieces, inner) = printed(*levels.pop(), skip=1), levels[-1]
+            pieces.append(f"[{len(inner)}]")
+            inner.append(closed)
+    (outermost,) = levels
+    return printed(*outermost, skip=0)
