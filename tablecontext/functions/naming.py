@@ -20,6 +20,10 @@ def document_id(qualified_name: str, part: str, index: str) -> str:
     return f"concat('pg::', {qualified_name}, '::', {part}, format_string('::%05d', {index}))"
 
 
+def stable_document_id(qualified_name: str, part: str, first_key: str) -> str:
+    return f"concat('pg::', {qualified_name}, '::', {part}, '::key::', {first_key})"
+
+
 def memory_id(qualified_name: str, key: str) -> str:
     return f"concat('pg::', {qualified_name}, '::memory::', {key})"
 

@@ -6,12 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablecontext.functions.naming import definition_id, document_id
+from tablecontext.functions.naming import definition_id, document_id, stable_document_id
 from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import DEFINITION_LAYER, DOCUMENT_COLUMNS, in_layout, origin_of
+from tablecontext.operators.frames import broadcast_if_small
+from tablecontext.operators.ordering import ascending, number_within_groups
 from tablecontext.operators.packing import pack, pack_first_batch
+from tablecontext.operators.stable_packing import pack_stably
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import EPISODE, Table, TablePlan
+from tablecontext.scratch import materialize
 
 _CONTENTS = (
     r"array_join(lines.line, '\n') AS body",
@@ -20,6 +24,8 @@ _CONTENTS = (
     "IF(array_max(lines.event_time) IS NULL, NULL, lines.event_time) AS line_times",
     "lines.label_size AS label_sizes",
 )
+# No line is shorter than `t/1 - a: b.` with its newline.
+_SHORTEST_LINE = 12
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,11 @@ class Progress:
 START = Progress()
 
 
+def packs_stably(plan: TablePlan, options: Options) -> bool:
+    """Whether the table's documents are cut and named by keys, and so have no positions."""
+    return options.stable_documents and bool(plan.primary_key)
+
+
 def table_documents(
     table: Table, options: Options = DEFAULT_OPTIONS, after: Progress = START
 ) -> DataFrame:
@@ -41,6 +52,9 @@ def table_documents(
     Every row is in exactly one document, and the result does not depend on the order or the
     partitioning of the input.
     """
+    if packs_stably(table.plan, options):
+        packed = _with_distinct_keys(materialize(pack_stably(table, options, _CONTENTS)))
+        return _with_header(packed, table.plan, options)
     packed = pack(table, options, _CONTENTS).selectExpr(
         "* EXCEPT (doc_index, row_from)",
         f"doc_index + {after.documents} AS doc_index",
@@ -50,8 +64,14 @@ def table_documents(
 
 
 def first_document(table: Table, options: Options = DEFAULT_OPTIONS) -> DataFrame:
-    """The document of index 0, found from the first batch alone without sorting the table."""
-    packed = pack_first_batch(table, options, _CONTENTS).where("doc_index = 0")
+    """The table's first document, found from its first rows alone without sorting them all."""
+    if packs_stably(table.plan, options):
+        # It ends within one budget, and one more budget of lines decides where.
+        enough = 2 * options.target_bytes // _SHORTEST_LINE + 2
+        first = table.with_rows(table.rows.orderBy(*ascending(table.order_columns)).limit(enough))
+        packed = pack_stably(first, options, _CONTENTS).where("first_row = 1")
+    else:
+        packed = pack_first_batch(table, options, _CONTENTS).where("doc_index = 0")
     return _with_header(packed, table.plan, options)
 
 
@@ -72,6 +92,44 @@ def document_lines(documents: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def without_lines(documents: DataFrame, line_numbers: str) -> DataFrame:
+    """Take from each document the lines listed in a column. Its header stays as it is."""
+
+    def kept(values: str, skipped: str = "0") -> str:
+        is_listed = f"array_contains({line_numbers}, at + 1 - {skipped})"
+        return f"filter({values}, (value, at) -> NOT {is_listed})"
+
+    header_lines = "int(size(_parts) - 1 - row_count)"
+    edits = {
+        "text": rf"array_join({kept('_parts', header_lines)}, '\n')",
+        "row_count": f"row_count - size({line_numbers})",
+        "event_start": f"array_min({kept('line_times')})",
+        "event_end": f"array_max({kept('line_times')})",
+        "line_times": kept("line_times"),
+        "label_sizes": kept("label_sizes"),
+    }
+    split = documents.selectExpr("*", r"split(text, '\n') AS _parts")
+    return split.selectExpr(*(f"{edits.get(name, name)} AS {name}" for name in documents.columns))
+
+
+def _with_distinct_keys(packed: DataFrame) -> DataFrame:
+    """Distinct keys can print alike, so a shared `first_key` is extended by the key's hash.
+
+    A number follows that, for the sake of tables that break their primary key.
+    """
+    shared = packed.groupBy("first_key").count().where("count > 1")
+    if shared.isEmpty():
+        return packed
+    heads = packed.select("first_key", "first_rank", "first_row")
+    heads = heads.join(broadcast_if_small(shared), "first_key", "left_semi")
+    suffixes = number_within_groups(heads, ["first_rank"], ["first_row"], "copy").selectExpr(
+        "first_row", "format_string('::%016x-%d', first_rank, copy) AS suffix"
+    )
+    return packed.join(broadcast_if_small(suffixes), "first_row", "left").selectExpr(
+        "* EXCEPT (first_key, suffix)", "first_key || coalesce(suffix, '') AS first_key"
+    )
+
+
 def _with_header(packed: DataFrame, plan: TablePlan, options: Options) -> DataFrame:
     episodic = plan.layer == EPISODE
     introduction = literal(
@@ -80,18 +138,22 @@ def _with_header(packed: DataFrame, plan: TablePlan, options: Options) -> DataFr
         f"Each line is one row identified by {' and '.join(plan.primary_key) or 'position'}."
     )
     name, part = literal(plan.qualified_name), literal("episodes" if episodic else "rows")
-    row_to = "row_from + row_count - 1"
-    span = f"{part}, ' ', row_from, '-', {row_to}"
+    if packs_stably(plan, options):
+        place = {"id": stable_document_id(name, part, "first_key")}
+        span = f"{part}, ' from key ', first_key"
+        title = f"{span}, coalesce(', ' || event_start || ' to ' || event_end, '')"
+    else:
+        place = {"id": document_id(name, part, "doc_index"), "row_to": "row_from + row_count - 1"}
+        title = span = f"{part}, ' ', row_from, '-', {place['row_to']}"
     definitions = [definition_id(each) for each in (name, *map(literal, plan.related_tables))]
     return in_layout(
         packed,
         DOCUMENT_COLUMNS,
-        id=document_id(name, part, "doc_index"),
         filename=f"concat({name}, ' (', {span}, ').md')",
         collection=literal(options.collection),
-        text=rf"concat('# ', {name}, ' - ', {span}, '\n\n', {introduction}, '\n\n', body, '\n')",
+        text=rf"concat('# ', {name}, ' - ', {title}, '\n\n', {introduction}, '\n\n', body, '\n')",
         relations=f"array({', '.join(definitions)})",
-        row_to=row_to,
+        **place,
         **origin_of(plan, "episode" if episodic else "rows", options),
         **{column: column for column in packed.columns},
     )

@@ -120,6 +120,13 @@ def line_assignments(
     return members.selectExpr(*kept, "doc_index", "at + 1 AS line_no", "member.line_bytes")
 
 
+def rows_per_run(numbered: Numbered, options: Options) -> int:
+    """How many consecutive rows one task should pack. It is a multiple of the batch size."""
+    tasks = max(numbered.blocks, numbered.rows.sparkSession.sparkContext.defaultParallelism)
+    share = max(numbered.count / tasks, _MIN_ROWS_PER_RUN)
+    return math.ceil(share / options.batch_size) * options.batch_size
+
+
 def _lines(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
     """Rendered rows. A line holds its label, so only the label's length is carried beside it."""
     rendered = render(table, options, keep)
@@ -162,9 +169,7 @@ def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> D
 
 
 def _into_runs(numbered: Numbered, options: Options) -> DataFrame:
-    tasks = max(numbered.blocks, numbered.rows.sparkSession.sparkContext.defaultParallelism)
-    share = max(numbered.count / tasks, _MIN_ROWS_PER_RUN)
-    run_rows = math.ceil(share / options.batch_size) * options.batch_size
+    run_rows = rows_per_run(numbered, options)
     placed = numbered.rows.selectExpr("*", f"CAST(({ORDINAL} - 1) div {run_rows} AS int) AS _run")
     return placed.repartitionById(max(1, math.ceil(numbered.count / run_rows)), "_run")
 

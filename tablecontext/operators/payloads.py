@@ -22,8 +22,8 @@ _DEFINITION_FIELDS = (
 _MEMORY_FIELDS = "source_layer, entity, related_tables"
 
 
-def document_envelope(declared: bool) -> str:
-    """The expression for a document's id, metadata and relations as JSON.
+def document_envelope(declared: bool, *contents: str) -> str:
+    """The expression for a document's id, any `contents`, its metadata and relations as JSON.
 
     A store with a `declared` metadata schema takes the match fields apart from the additional
     ones; any other store takes them all as additional metadata.
@@ -31,7 +31,7 @@ def document_envelope(declared: bool) -> str:
 
     def envelope(additional: str, keep_nulls: bool) -> str:
         metadata = [f"{part} AS {name}" for name, part in _metadata(additional, declared).items()]
-        members = ", ".join(["id", *metadata, "struct(relations AS ids) AS relations"])
+        members = ", ".join(["id", *contents, *metadata, "struct(relations AS ids) AS relations"])
         return to_json(f"struct({members})", keep_nulls)
 
     return f"""IF(source_layer = '{DEFINITION_LAYER}',
@@ -43,15 +43,17 @@ def document_requests(documents: DataFrame, options: Options = DEFAULT_OPTIONS)
     """One row per ingest request: consecutive documents of one batch, `request_size` at most.
 
     Returns `source_name`, `pg_schema`, `first_index`, the ordered `ids`, `text_bytes` and the
-    JSON `payload`. The definitions of a schema count as one batch.
+    JSON `payload`. The definitions of a schema count as one batch. A stable document has no place
+    in a batch, and travels alone.
     """
     members = documents.selectExpr(
         "*",
         f"doc_index - place_in_batch % {options.request_size} AS first_index",
+        "IF(doc_index IS NULL, id, NULL) AS alone",
         "struct(id, filename, text) AS file",
         f"{document_envelope(options.declare_metadata)} AS envelope",
     )
-    requests = members.groupBy("source_name", "pg_schema", "first_index").agg(
+    requests = members.groupBy("source_name", "pg_schema", "first_index", "alone").agg(
         F.expr("sort_array(collect_list(struct(doc_index, id))).id AS ids"),
         F.expr("sum(octet_length(text)) AS text_bytes"),
         F.expr("sort_array(collect_list(struct(doc_index, file, envelope))) AS members"),
@@ -61,7 +63,7 @@ def document_requests(documents: DataFrame, options: Options = DEFAULT_OPTIONS)
         "members.file AS documents",
         "concat('[', array_join(members.envelope, ','), ']') AS document_metadata",
     ]
-    return requests.selectExpr("* EXCEPT (members)", _payload(fields))
+    return requests.selectExpr("* EXCEPT (members, alone)", _payload(fields))
 
 
 def memory_requests(memories: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
@@ -83,6 +85,20 @@ def memory_requests(memories: DataFrame, options: Options = DEFAULT_OPTIONS) ->
     return requests.selectExpr("*", _payload(fields))
 
 
+def document_items(documents: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
+    """Each document as one JSON `item` that holds all that a request says about it."""
+    contents = [*_addressing("knowledge", "collection", options), "filename", "text"]
+    return documents.selectExpr(f"{document_envelope(options.declare_metadata, *contents)} AS item")
+
+
+def memory_items(memories: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
+    """Each memory as one JSON `item` that holds all that its request says."""
+    metadata = _metadata(_MEMORY_FIELDS, options.declare_metadata)
+    members = ["id", *_addressing("memory", "collection", options), "text"]
+    members += [f"{part} AS {name}" for name, part in metadata.items()]
+    return memories.selectExpr(f"{to_json(f'struct({", ".join(members)})')} AS item")
+
+
 def _metadata(additional: str, declared: bool) -> dict[str, str]:
     matching = ", ".join(MATCH_FIELDS)
     if declared:

@@ -23,6 +23,9 @@ class Options:
         emit_memories: If false, the sentences of memory tables are packed into documents.
         batch_size: Rows per batch. No document spans two batches, so this shapes document ids.
         target_bytes: UTF-8 budget for a document's lines. The header does not count.
+        stable_documents: Cut and name the documents of tables with a primary key by their rows'
+            keys instead of their positions. There are about twice as many, but a rerun rewrites
+            only those near an edit. `batch_size` is then the mean size of a batch.
         max_value_chars: Longer values are cut to this many code points.
         request_size: Most documents in one ingest request.
         database: Name of the target database in the context store.
@@ -39,6 +42,7 @@ class Options:
     emit_memories: bool = True
     batch_size: int = 1000
     target_bytes: int = 24000
+    stable_documents: bool = False
     max_value_chars: int = MAX_VALUE_CHARS
     request_size: int = 20
     database: str = "context"

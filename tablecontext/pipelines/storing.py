@@ -7,14 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecontext.functions.json_text import to_json
 from tablecontext.functions.sql import identifier
-from tablecontext.operators.corpus import DEFINITIONS, edges_of
-from tablecontext.operators.documents import table_documents
-from tablecontext.operators.frames import union_all
+from tablecontext.operators.corpus import DEFINITIONS, DOCUMENT_COLUMNS, edges_of
+from tablecontext.operators.documents import packs_stably, table_documents
+from tablecontext.operators.frames import broadcast_if_small, union_all
 from tablecontext.operators.memories import row_memory_id, screen_collisions, table_memories
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import MEMORY, Table, TablePlan
-from tablecontext.scratch import scratch_scope
+from tablecontext.scratch import materialize, scratch_scope
 from tablecontext.sinks.store import (
     DOCUMENTS,
     EDGES,
@@ -66,6 +67,9 @@ def store_table(
     Damaged records and rows whose memory ids collide go to `QUARANTINE` instead, in place of
     those that earlier runs put there. A failure leaves the store as it was.
 
+    Of stable documents only the new and changed ones are written, so the others keep their
+    `run_id`. They are always pruned, since the rows of a stale one are in another by then.
+
     Args:
         run_id: Stamped on every item written.
         prune: Also drop the table's stored items that this run does not produce, and list
@@ -89,12 +93,15 @@ def store_table(
         else:
             target, items = DOCUMENTS, table_documents(table, options)
         items = items.withColumn("run_id", F.lit(run_id))
-        if prune:
-            _replace_items(change, source, target, items, run_id)
+        if target is DOCUMENTS and packs_stably(table.plan, options) and change.holds(target, source):
+            _patch_documents(change, source, items, run_id)
         else:
-            change.upsert(target, source, items)
-        if target is DOCUMENTS or change.holds(EDGES, source):
-            _refresh_edges(change, source)
+            if prune:
+                _replace_items(change, source, target, items, run_id)
+            else:
+                change.upsert(target, source, items)
+            if target is DOCUMENTS or change.holds(EDGES, source):
+                _refresh_edges(change, source)
         change.mark(f"finished {source}", run_id)
         if streamed := change.marked(stream_mark(source)):
             # The documents are numbered afresh, so the numbers that the stream reached are void.
@@ -130,7 +137,24 @@ def _replace_items(
     before = union_all(change.read(kind, source).select("id") for kind in kinds)
     for kind in kinds:
         change.replace(kind, source, items if kind is target else None)
-    dropped = before.join(change.read(target, source), "id", "left_anti")
+    _list_pruned(change, source, before.join(change.read(target, source), "id", "anti"), run_id)
+
+
+def _patch_documents(change: Change, source: str, documents: DataFrame, run_id: int) -> None:
+    """Make the stored documents equal these. Digests find the difference, so no text is shuffled."""
+    digest = f"unhex(sha2({to_json(f'struct({", ".join(DOCUMENT_COLUMNS)})')}, 256))"
+    old = change.read(DOCUMENTS, source).selectExpr("id", f"{digest} AS old")
+    paired = old.join(documents.selectExpr("id", f"{digest} AS new"), "id", "full")
+    differing = materialize(paired.where("NOT old <=> new"))
+    if differing.isEmpty():
+        return
+    fresh = documents.join(broadcast_if_small(differing.select("id")), "id", "left_semi")
+    change.patch(DOCUMENTS, source, differing.select("id"), fresh)
+    change.patch(EDGES, source, differing.selectExpr("id AS src"), edges_of(fresh))
+    _list_pruned(change, source, differing.where("new IS NULL").select("id"), run_id)
+
+
+def _list_pruned(change: Change, source: str, dropped: DataFrame, run_id: int) -> None:
     stamp = {"source_name": F.lit(source), "run_id": F.lit(run_id)}
     change.append(PRUNED_ITEMS, source, dropped.withColumns(stamp))
 

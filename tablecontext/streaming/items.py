@@ -46,6 +46,8 @@ def start_document_stream(
     other reads nothing that is stored. Whenever the table has been migrated in batch since the
     last delivery, the stream continues after the documents of that run.
     """
+    if options.stable_documents:
+        raise ValueError("stable documents need the whole table, which a stream does not have")
     source = plan.qualified_name
 
     def store_delivery(delivery: DataFrame, delivery_no: int) -> None:
