@@ -8,6 +8,7 @@ from tablecontext.sinks.store import ContextStore
 from tablecontext.sources.declared import Declared, DeclaredSource
 from tablecontext.sources.jdbc import JdbcSource
 from tablecontext.sources.parquet import ParquetSource
+from tablecontext.sources.spark_catalog import Key, SparkCatalogSource
 from tablecontext.sources.text import TextExportSource
 
 __all__ = [
@@ -17,9 +18,11 @@ __all__ = [
     "DeclaredSource",
     "ForeignKey",
     "JdbcSource",
+    "Key",
     "Migration",
     "Options",
     "ParquetSource",
+    "SparkCatalogSource",
     "Table",
     "TablePlan",
     "TextExportSource",

@@ -21,6 +21,7 @@ from tablecontext.session import build_session
 from tablecontext.sinks.store import ContextStore
 from tablecontext.sources.jdbc import JdbcSource
 from tablecontext.sources.parquet import ParquetSource
+from tablecontext.sources.spark_catalog import Key, SparkCatalogSource
 from tablecontext.sources.text import TextExportSource
 
 _LISTS = ("tables", "skip_tables", "memory_tables", "episode_tables")
@@ -30,7 +31,7 @@ _ROWS_SHOWN = 1000
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
-    names = (*_LISTS, *_VALUES, "emit_memories")
+    names = (*_LISTS, *_VALUES, "emit_memories", "stable_documents")
     options = Options(**{name: getattr(given, name) for name in names})
     spark = build_session()
     if given.parquet:
@@ -39,6 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         file_format, elements = "csv" if given.csv else "json", dict(given.element_type)
         folder = given.csv or given.json
         source = TextExportSource(spark, folder, file_format, given.schema, elements)
+    elif given.spark_database:
+        keys = [Key(**key) for key in json.loads(given.keys.read_text())] if given.keys else []
+        source = SparkCatalogSource(spark, given.spark_database, keys, given.schema)
     else:
         properties = json.loads(given.properties.read_text()) if given.properties else {}
         source = JdbcSource(spark, given.jdbc, properties)
@@ -70,6 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv", metavar="FOLDER", help="the same, with the tables as CSV")
     source.add_argument("--json", metavar="FOLDER", help="the same, with the tables as JSON lines")
     source.add_argument("--jdbc", metavar="URL", help="a PostgreSQL database")
+    source.add_argument("--spark-database", metavar="NAME", help="a database of a Spark catalog")
+    parser.add_argument("--keys", type=Path, help="a JSON list of its keys, see tablecontext.Key")
     parser.add_argument("--properties", type=Path, help="a JSON file with the JDBC login")
     parser.add_argument(
         "--element-type",
@@ -87,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--verify", action="store_true", help="ask probe questions afterwards")
     options = parser.add_argument_group("options of the migration, see tablecontext.Options")
     options.add_argument("--no-memories", dest="emit_memories", action="store_false")
+    options.add_argument("--stable-documents", action="store_true")
     for name in _LISTS:
         options.add_argument(f"--{name.replace('_', '-')}", nargs="+", default=[], metavar="TABLE")
     for name in _VALUES:
