@@ -22,6 +22,8 @@ STATUS_CALL = "status"
 
 FAILED_STATUSES = ("failed", "errored")
 INDEX_STATES = ("settled", "failed", "pending")
+# How long a store may take to index a document.
+INDEXING_SECONDS = 300
 
 _IS_DOCUMENT = f"call_kind = '{DOCUMENT_CALL}'"
 _HAS_RELATION_ERROR = f"({_IS_DOCUMENT} AND {has_text('relations_error')})"
@@ -33,6 +35,7 @@ _OUTCOME = f"""CASE WHEN {has_text("error_text")} THEN 'failed'
 
 # Whether a reply says that the store took the document `item_id`.
 ACCEPTS_DOCUMENT = f"({_IS_DOCUMENT} AND {_OUTCOME} = 'accepted')"
+REPORTS_FAILURE = is_among("indexing_status", FAILED_STATUSES)
 
 
 def final_statuses(require_graph: bool) -> tuple[str, ...]:
@@ -40,6 +43,12 @@ def final_statuses(require_graph: bool) -> tuple[str, ...]:
     return (*FAILED_STATUSES, "completed", *(() if require_graph else ("graph_creation",)))
 
 
+def decides_indexing(require_graph: bool) -> str:
+    """The expression for whether a reply is a poll with one of the `final_statuses`."""
+    is_final = is_among("indexing_status", final_statuses(require_graph))
+    return f"(call_kind = '{STATUS_CALL}' AND {is_final})"
+
+
 def judged_ingests(replies: DataFrame) -> DataFrame:
     """The ingest replies with their `outcome`: accepted, failed or unacknowledged."""
     ingests = replies.where(is_among("call_kind", [DOCUMENT_CALL, MEMORY_CALL]))
@@ -79,22 +88,17 @@ def index_states(replies: DataFrame) -> DataFrame:
     until then it is pending. `graph_state` is the same with the graph required. `message`
     explains a failure, and `accepted_at` is the time of the earliest acceptance.
     """
-    failure = is_among("indexing_status", FAILED_STATUSES)
     poll = f"""struct(
-        logged_at, reply_id, IF({failure}, 'failed', 'settled') AS state,
-        IF({failure}, coalesce(nullif(error_text, ''), 'unknown error'), NULL) AS message)"""
-
-    def decides(require_graph: bool) -> str:
-        is_final = is_among("indexing_status", final_statuses(require_graph))
-        return f"(call_kind = '{STATUS_CALL}' AND {is_final})"
-
+        logged_at, reply_id, IF({REPORTS_FAILURE}, 'failed', 'settled') AS state,
+        IF({REPORTS_FAILURE}, coalesce(nullif(error_text, ''), 'unknown error'), NULL) AS message)"""
+    decides, decides_graph = decides_indexing(False), decides_indexing(True)
     return (
-        replies.where(f"item_id != '' AND ({ACCEPTS_DOCUMENT} OR {decides(False)})")
+        replies.where(f"item_id != '' AND ({ACCEPTS_DOCUMENT} OR {decides})")
         .groupBy("run_id", "item_id")
         .agg(
             F.expr(f"min(IF({ACCEPTS_DOCUMENT}, logged_at, NULL)) AS accepted_at"),
-            F.expr(f"min(IF({decides(False)}, {poll}, NULL)) AS deciding"),
-            F.expr(f"min(IF({decides(True)}, {poll}, NULL)) AS deciding_graph"),
+            F.expr(f"min(IF({decides}, {poll}, NULL)) AS deciding"),
+            F.expr(f"min(IF({decides_graph}, {poll}, NULL)) AS deciding_graph"),
         )
         .where("accepted_at IS NOT NULL")
         .selectExpr(
@@ -109,7 +113,22 @@ def index_states(replies: DataFrame) -> DataFrame:
     )
 
 
-def indexing_progress(states: DataFrame, slow_seconds: int = 300) -> DataFrame:
+def overdue_documents(replies: DataFrame, allowed_seconds: float = INDEXING_SECONDS) -> DataFrame:
+    """The documents that were undecided at their `deadline`, with their `state` and `decided_at`.
+
+    A deadline has passed if any reply of the log is later. `streaming.deadlines` keeps the same
+    result current while the log grows.
+    """
+    (clock,) = replies.selectExpr("max(unix_micros(logged_at))").first()
+    deadline = F.unix_micros("accepted_at") + round(allowed_seconds * 1_000_000)
+    waited_until = F.coalesce(F.unix_micros("decided_at"), F.lit(clock))
+    overdue = index_states(replies).where(waited_until > deadline)
+    return overdue.select(
+        "run_id", "item_id", F.timestamp_micros(deadline).alias("deadline"), "state", "decided_at"
+    )
+
+
+def indexing_progress(states: DataFrame, slow_seconds: int = INDEXING_SECONDS) -> DataFrame:
     """Per run, its documents counted by `index_states`, and how many took long to be decided."""
     waited = F.unix_micros("decided_at") - F.unix_micros("accepted_at")
     counts = states.groupBy("run_id").agg(
