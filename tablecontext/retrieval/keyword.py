@@ -67,7 +67,7 @@ class KeywordIndex:
 
     def search(self, questions: DataFrame, hits: int = HITS) -> DataFrame:
         """The best documents per question: `question_id`, `id`, `score` and `hit_rank`."""
-        asked = _asked_terms(questions)
+        asked = asked_terms(questions)
         wanted = broadcast_if_small(asked.select(*_TERM).distinct())
         postings = materialize(self.entries.join(wanted, _TERM, "left_semi"))
         return _rank(postings, self.lengths(), asked, hits)
@@ -75,14 +75,15 @@ class KeywordIndex:
 
 def keyword_search(documents: DataFrame, questions: DataFrame, hits: int = HITS) -> DataFrame:
     """`KeywordIndex.search` for one set of questions, indexing only their terms if they are few."""
-    asked, wanted = _asked_terms(questions), None
+    asked, wanted = asked_terms(questions), None
     if asked.selectExpr("coalesce(sum(octet_length(term)), 0)").first()[0] <= MAX_BROADCAST_BYTES:
         wanted = asked.select("term").toArrow()["term"].unique()
     index = KeywordIndex(materialize(term_entries(documents, "id", "text", wanted)))
     return _rank(index.postings(), index.lengths(), asked, hits)
 
 
-def _asked_terms(questions: DataFrame) -> DataFrame:
+def asked_terms(questions: DataFrame) -> DataFrame:
+    """The distinct terms of each question, as a table of `question_id`, `corpus` and `term`."""
     entries = term_entries(questions, "question_id", "question")
     return materialize(entries.where("term != ''").select("question_id", *_TERM))
 

@@ -31,8 +31,8 @@ def small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, step)
 
 
-def count_terms(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
-    """For each text and each distinct term in it: its row, the term and its count, by row.
+def split_terms(texts: pa.Array) -> pa.Array:
+    """Each text's terms in order, and an empty piece where it begins or ends with a separator.
 
     A term is a longest run of Unicode letters and numbers after lower-casing.
     """
@@ -41,15 +41,19 @@ def count_terms(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.nda
     spaced = pc.replace_substring_regex(lowered, r"[^\x00-\x7F\p{L}\p{N}]", " ")
     _, offsets, data = spaced.buffers()
     data = pa.py_buffer(data.to_pybytes().translate(_TO_SPACES))
-    pieces = pc.ascii_split_whitespace(
+    return pc.ascii_split_whitespace(
         pa.Array.from_buffers(spaced.type, len(spaced), [None, offsets, data])
     )
+
+
+def count_terms(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """For each text and each distinct term in it: its row, the term and its count, by row."""
+    pieces = split_terms(texts)
     encoded = pieces.flatten().dictionary_encode()
     width = max(len(encoded.dictionary), 1)
     pairs = pc.list_parent_indices(pieces).to_numpy() * width + encoded.indices.to_numpy()
     pairs, counts = np.unique(pairs, return_counts=True)
     rows, codes = np.divmod(pairs, width)
-    # Splitting leaves an empty piece where a text begins or ends with a separator.
     real = codes != pc.index(encoded.dictionary, "").as_py()
     return rows[real], pa.DictionaryArray.from_arrays(codes[real], encoded.dictionary), counts[real]
 
