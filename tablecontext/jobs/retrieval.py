@@ -8,21 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.concurrency import side_by_side
+from tablecontext.concurrency import for_each, side_by_side
 from tablecontext.jobs import shop
 from tablecontext.jobs.catalog import warehouse_shapes
 from tablecontext.jobs.outputs import output_path, output_store, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_table, shop_tables
+from tablecontext.operators.corpus import Corpus
 from tablecontext.operators.definitions import definition_markdown
 from tablecontext.operators.documents import table_documents
-from tablecontext.operators.frames import broadcast_if_small
+from tablecontext.operators.frames import broadcast_if_small, union_all
 from tablecontext.operators.memories import table_memories
 from tablecontext.operators.navigation import record_homes
-from tablecontext.operators.render import render
+from tablecontext.operators.render import all_links, render, row_label
 from tablecontext.operators.timelines import documents_by_day, entity_timelines
 from tablecontext.pipelines import verification
 from tablecontext.plans.describe import describe_tables
-from tablecontext.retrieval import context, learning
+from tablecontext.retrieval import context, learning, pagerank
 from tablecontext.retrieval.keyword import KeywordIndex, keyword_search
 from tablecontext.retrieval.latent import latent_search
 from tablecontext.retrieval.ranking import (
@@ -32,10 +33,18 @@ from tablecontext.retrieval.ranking import (
     fuse,
     ranking_quality,
 )
-from tablecontext.retrieval.stored import hybrid_candidates, index_store
+from tablecontext.retrieval.stored import (
+    hybrid_candidates,
+    index_blocks,
+    index_spellings,
+    index_store,
+    refresh_keyword_index,
+    stored_keyword_index,
+)
 from tablecontext.retrieval.vector_index import VectorIndex
 from tablecontext.retrieval.vectors import vector_search
 from tablecontext.scratch import materialize
+from tablecontext.sinks.store import ContextStore
 
 
 def term_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,6 +60,43 @@ def retrieve_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("question_id", "hit_rank", "id", "score")
 
 
+def retrieve_top_k_pruned(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Find the hits of `retrieve_top_k` in a stored index, scoring only a part of its postings.
+
+    Also stores how many blocks and postings the questions' terms have, and how many were scored.
+    """
+    store = _indexed_shop(spark, data_dir, output)
+    found = index_blocks(store).search(_questions(spark, data_dir))
+    save_output(found.effort, output, "search_effort")
+    return found.hits.select("question_id", "hit_rank", "id", "score")
+
+
+def retrieve_corrected_questions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Correct the questions' typing errors by the stored corpus's own terms, then answer them.
+
+    Also stores the replacements, and how often the hits hold the product that the asker opened,
+    with and without correction.
+    """
+    store, questions = _indexed_shop(spark, data_dir, output), _questions(spark, data_dir)
+    corrected, index = index_spellings(store).correct(questions), stored_keyword_index(store)
+    save_output(corrected.replacements, output, "replaced_terms")
+    asked = materialize(corrected.questions)
+    changed = asked.where("corrections > 0").select("question_id")
+    mistyped = questions.join(changed, "question_id", "left_semi")
+    hits, before = for_each(spark, lambda some: materialize(index.search(some)), [asked, mistyped])
+    as_typed = hits.join(changed, "question_id", "left_anti").unionByName(before)
+    opened = _opened_documents(spark, data_dir, store.corpus())
+    rates = ranking_quality({"corrected": hits, "as typed": as_typed}, opened)
+    save_output(rates, output, "correction_hit_rates")
+    return hits.join(asked, "question_id").selectExpr(
+        "question_id", "hit_rank", "id", "score", "question AS corrected", "corrections"
+    )
+
+
 def hit_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each question's leading hits as short titled snippets."""
     documents, hits = _document_hits(spark, data_dir)
@@ -86,9 +132,7 @@ def retrieve_hybrid_documents(
     index_store(store)
     candidates = materialize(hybrid_candidates(store, _questions(spark, data_dir)))
     corpus = store.corpus()
-    products = replace(corpus, documents=corpus.documents.where("pg_table = 'products'"))
-    opened = _opened_products(spark, data_dir).selectExpr("*", "'products/' || opened_id AS label")
-    opened = opened.join(record_homes(products), "label").withColumn("opened_id", F.col("id"))
+    opened = _opened_documents(spark, data_dir, corpus)
     save_output(ranking_quality(_rankings(candidates), opened), output, "document_hit_rates")
     hits = context.with_context_ids(best_hits(candidates, decimals=FUSED_DECIMALS), corpus.edges)
     ranks = ["hit_rank", "id", "keyword_rank", "vector_rank", "score"]
@@ -102,6 +146,25 @@ def retrieve_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _product_hits(hits.join(lines, "id"), "score", "text AS line")
 
 
+def rank_graph_context(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = pagerank.CONTEXT_RECORDS,
+    jump: float = pagerank.JUMP,
+    error: float = pagerank.ERROR_PER_NEIGHBOUR,
+) -> DataFrame:
+    """Rank the records that are most closely linked to each question's five best products."""
+    tables = shop_tables(spark, data_dir)
+    labels = union_all(table.rows.selectExpr(f"{row_label(table)} AS label") for table in tables)
+    steps = [
+        partial(pagerank.RecordGraph.build, labels, all_links(tables)),
+        partial(keyword_search, _product_lines(spark, data_dir), _questions(spark, data_dir)),
+    ]
+    graph, hits = side_by_side(spark, steps)
+    seeds = hits.selectExpr("question_id", "'products/' || id AS label")
+    return graph.closest_records(seeds, count, jump, error)
+
+
 def retrieve_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each question with the five products whose embeddings are nearest to its own."""
     hits = vector_search(_product_vectors(spark, data_dir), _questions(spark, data_dir))
@@ -205,6 +268,19 @@ def _opened_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _questions(spark, data_dir).selectExpr("question_id", "opened_product_id AS opened_id")
 
 
+def _opened_documents(spark: SparkSession, data_dir: str, corpus: Corpus) -> DataFrame:
+    products = replace(corpus, documents=corpus.documents.where("pg_table = 'products'"))
+    opened = _opened_products(spark, data_dir).selectExpr("*", "'products/' || opened_id AS label")
+    return opened.join(record_homes(products), "label").withColumn("opened_id", F.col("id"))
+
+
+def _indexed_shop(spark: SparkSession, data_dir: str, output: str | None) -> ContextStore:
+    store = output_store(spark, output)
+    shop_migration(spark, data_dir).run(store)
+    refresh_keyword_index(store)
+    return store
+
+
 def _document_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     documents = shop_migration(spark, data_dir).documents()
     return documents, keyword_search(documents, _questions(spark, data_dir))
