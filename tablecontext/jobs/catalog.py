@@ -12,6 +12,7 @@ from tablecontext.operators.ordering import number_within_groups
 from tablecontext.options import Options
 from tablecontext.plans import catalog, relations, routing
 from tablecontext.plans.discovery import suggest_keys
+from tablecontext.plans.unique_columns import key_report
 from tablecontext.sources.declared import column_inventory
 
 WITHOUT_WORKING_TABLES = Options(skip_tables=["scratch", "import_rows", "users"])
@@ -96,6 +97,12 @@ def suggest_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_keys(_bare_tables(spark, data_dir))
 
 
+def discover_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every minimal set of columns that could be the primary key of files without a catalog."""
+    line_items = shop_source(spark, data_dir).table("lineitem")
+    return key_report(_bare_tables(spark, data_dir) | {"lineitem": line_items})
+
+
 def select_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each table whether an allow list and a skip list let it through, and if not why."""
     options = BILLING_WITHOUT_PAYMENTS
