@@ -12,9 +12,12 @@ from tablecontext.jobs import shop
 from tablecontext.jobs.outputs import output_path, output_store, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_source, shop_table
 from tablecontext.operators.corpus import DEFINITION_LAYER, edges_of
+from tablecontext.operators.frames import broadcast_if_small, latest_per_key, union_all
 from tablecontext.operators.memories import row_memory_id
 from tablecontext.operators.profiling import run_summary
+from tablecontext.operators.revisions import REVISION_COLUMNS, REVISION_ORDER
 from tablecontext.options import DEFAULT_OPTIONS, Options
+from tablecontext.pipelines.erasure import erase
 from tablecontext.pipelines.migration import migrate
 from tablecontext.pipelines.preview import preview
 from tablecontext.pipelines.revising import store_revised
@@ -152,6 +155,23 @@ def upsert_memories(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.read(MEMORIES).select("id", "collection", "revision_id", "text")
 
 
+def erase_people(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the shop, then erase the deleted customers with their orders and those orders' items.
+
+    Returns each former item with the number of lines it lost and its text now, null if it is gone.
+    """
+    migration, store = shop_migration(spark, data_dir), output_store(spark, output)
+    migration.run(store)
+    revisions = shop_rows(spark, data_dir, "customer_revisions").select("id", *REVISION_COLUMNS)
+    deleted = latest_per_key(revisions, ["id"], REVISION_ORDER).where("deleted")
+    of_order = {shop.ORDER_SUMMARY.name: ForeignKey(["order_id"], shop.SHOP_ORDERS.name)}
+    changes = erase(store, migration, shop.CUSTOMERS.name, deleted, of_order).changes
+    remaining = store.corpus().items().where(F.col("source_layer") != DEFINITION_LAYER)
+    edited = remaining.join(broadcast_if_small(changes.select("id", "removed")), "id", "left")
+    both = union_all([edited.fillna({"removed": 0}), changes.where("deleted")])
+    return both.select("id", "table_name", "removed", "text")
+
+
 def preview_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dry run: write each table's definition and first item as Markdown, and store nothing."""
     return preview(shop_migration(spark, data_dir), output_path(spark, output, "preview"))
