@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.concurrency import for_each
-from tablecontext.files import Folder
 from tablecontext.jobs import shop
 from tablecontext.jobs.outputs import output_path, save_output
 from tablecontext.jobs.shop import shop_migration, shop_rows, shop_source, shop_table
@@ -20,8 +18,7 @@ from tablecontext.operators.memories import table_memories
 from tablecontext.operators.ordering import number_within_groups
 from tablecontext.plans.describe import collect_plans, describe_schema
 from tablecontext.plans.table import TablePlan
-from tablecontext.sinks.delivery import deliver
-from tablecontext.sinks.folder_client import FolderStoreClient
+from tablecontext.sinks.item_folder import ItemFolder, deliver_to_folder, log_arrivals
 from tablecontext.sources.base import open_table
 
 
@@ -76,11 +73,21 @@ def metadata_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_to_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver the shop's corpus to a folder of items, and report per source what arrived there.
 
-    A remote store takes the same call with another client, such as `HttpStoreClient`.
+    For a remote store, `sinks.delivery.deliver` gives a reply log of the same form.
     """
-    connect = partial(FolderStoreClient, Folder(spark, output_path(spark, output, "items")).uri)
-    corpus, log = shop_migration(spark, data_dir).corpus(), output_path(spark, output, "replies")
-    return replies.delivery_report(deliver(corpus, connect, log))
+    corpus = shop_migration(spark, data_dir).corpus()
+    folder = ItemFolder(spark, output_path(spark, output, "items"))
+    deliver_to_folder(corpus, folder)
+    log = log_arrivals(corpus, folder, output_path(spark, output, "replies"))
+    return replies.delivery_report(log)
+
+
+def deliver_item_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Commit the shop's corpus to a few files of JSON lines, and return what a consumer reads."""
+    folder = ItemFolder(spark, output_path(spark, output, "items"))
+    deliver_to_folder(shop_migration(spark, data_dir).corpus(), folder)
+    edge_count = "bigint(coalesce(array_size(relations.ids), 0)) AS edge_count"
+    return folder.items().selectExpr("id", "delivery_no", "filename", "collection", "text", edge_count)
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,6 +103,11 @@ def index_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return states.select("run_id", "item_id", "state", "graph_state", "message")
 
 
+def overdue_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accepted documents that the store had not decided five minutes later."""
+    return replies.overdue_documents(shop_rows(spark, data_dir, "store_replies"))
+
+
 def resend_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the items whose latest upload did not end well, so a restart sends only those."""
     log = shop_rows(spark, data_dir, "store_replies")

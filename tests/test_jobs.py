@@ -19,7 +19,7 @@ from tablecontext.jobs import (
     uploads,
 )
 from tablecontext.jobs.plain_sql import jobs_with_sql, plain_sql
-from tablecontext.sinks.folder_client import FolderStoreClient
+from tablecontext.sinks.item_folder import ItemFolder
 from tablecontext.sinks.store import DOCUMENTS, ContextStore
 from tests.support import assert_same_result, duckdb_over, mapping_of, outcomes_by_name, rows_of
 
@@ -144,11 +144,11 @@ def test_a_delivery_leaves_every_item_in_the_folder(spark, tiny_dir, tiny_db, tm
     report = uploads.deliver_to_store(spark, tiny_dir, str(tmp_path))
     items = tiny_db.sql(f"SELECT id, text, edge_count FROM ({plain_sql('context_corpus')})")
     ids, texts, edges = zip(*items.fetchall())
-    folder = FolderStoreClient((tmp_path / "items").as_uri())
-    assert tuple(folder.fetch(item)["text"] for item in ids) == texts
+    delivered = ItemFolder(spark, str(tmp_path / "items")).items()
+    assert rows_of(delivered, "id", "text") == sorted(zip(ids, texts))
+    assert len(list(tmp_path.rglob("*.jsonl"))) < len(ids) / 10
     totals = report.groupBy().sum("accepted", "edges", "relation_errors", "index_settled").first()
     assert totals == (len(ids), sum(edges), 0, sum("::memory::" not in item for item in ids))
-    assert folder.statuses(["never sent"])[0]["indexing_status"] == "failed"
 
 
 def test_a_job_runs_twice_into_one_folder(spark, tiny_dir, tmp_path):
