@@ -17,8 +17,8 @@ from tablecontext.operators.memories import row_memory_id
 from tablecontext.operators.profiling import run_summary
 from tablecontext.operators.revisions import REVISION_COLUMNS, REVISION_ORDER
 from tablecontext.options import DEFAULT_OPTIONS, Options
-from tablecontext.pipelines.erasure import erase
-from tablecontext.pipelines.migration import migrate
+from tablecontext.pipelines.erasure import Link, erase
+from tablecontext.pipelines.migration import Migration, migrate
 from tablecontext.pipelines.preview import preview
 from tablecontext.pipelines.revising import store_revised
 from tablecontext.pipelines.storing import store_table
@@ -164,8 +164,9 @@ def erase_people(spark: SparkSession, data_dir: str, output: str | None = None)
     migration.run(store)
     revisions = shop_rows(spark, data_dir, "customer_revisions").select("id", *REVISION_COLUMNS)
     deleted = latest_per_key(revisions, ["id"], REVISION_ORDER).where("deleted")
-    of_order = {shop.ORDER_SUMMARY.name: ForeignKey(["order_id"], shop.SHOP_ORDERS.name)}
-    changes = erase(store, migration, shop.CUSTOMERS.name, deleted, of_order).changes
+    of_view = shop.ORDER_SUMMARY.name, ForeignKey(["order_id"], shop.SHOP_ORDERS.name)
+    links = [of_view, *_lost_links(migration)]
+    changes = erase(store, migration, shop.CUSTOMERS.name, deleted, links).changes
     remaining = store.corpus().items().where(F.col("source_layer") != DEFINITION_LAYER)
     edited = remaining.join(broadcast_if_small(changes.select("id", "removed")), "id", "left")
     both = union_all([edited.fillna({"removed": 0}), changes.where("deleted")])
@@ -188,6 +189,13 @@ def document_edges(spark: SparkSession, data_dir: str, output: str | None = None
     return save_output(edges_of(shop_migration(spark, data_dir).documents()), output, "edges")
 
 
+def _lost_links(migration: Migration) -> list[Link]:
+    """The shop's keys that a damaged catalog lacks, which must not leave anyone's orders behind."""
+    known = {(t.plan.name, *key.columns) for t in migration.tables for key in t.plan.foreign_keys}
+    expected = [(plan.name, key) for plan in shop.TABLES for key in plan.foreign_keys]
+    return [(name, key) for name, key in expected if (name, *key.columns) not in known]
+
+
 def _store_and_read(
     table: Table, kind: StoredTable, output: str | None, options: Options = DEFAULT_OPTIONS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ changes, and only the files that hold an affected item are rewritten.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +32,9 @@ ERASED_ITEMS = StoredTable(
 
 _ERASURES = "erasures"
 
+# The name of a table or view, and a key by which its rows depend on those of a table.
+Link = tuple[str, ForeignKey]
+
 
 @dataclass(frozen=True)
 class Erasure:
@@ -52,7 +55,7 @@ def erase(
     migration: Migration,
     table_name: str,
     people: DataFrame,
-    view_links: Mapping[str, ForeignKey] | None = None,
+    further_links: Sequence[Link] = (),
 ) -> Erasure:
     """Remove some rows of a table from the store, and all rows that refer to them at any distance.
 
@@ -65,10 +68,10 @@ def erase(
         migration: Gives the foreign keys and the source rows, which tell what depends on whom.
             So erase from the store before the dependent rows leave the source.
         people: The primary keys of those to erase. They need not be in the table any more.
-        view_links: How the rows of a view, by its name, depend on those of a table.
+        further_links: Dependences that the catalog does not state, such as those of views.
     """
     with scratch_scope(), store.change() as change:
-        doomed = dependent_rows(migration.tables, table_name, people, view_links or {})
+        doomed = dependent_rows(migration.tables, table_name, people, further_links)
 
         def erase_from(name: str) -> DataFrame:
             table = migration.table(name)
@@ -89,7 +92,7 @@ def erase(
 
 
 def dependent_rows(
-    tables: Sequence[Table], root: str, keys: DataFrame, view_links: Mapping[str, ForeignKey]
+    tables: Sequence[Table], root: str, keys: DataFrame, further_links: Sequence[Link]
 ) -> dict[str, DataFrame]:
     """By table, the rows of `root` with these keys and the rows that lead to them by foreign keys.
 
@@ -98,7 +101,7 @@ def dependent_rows(
     """
     by_name = {table.plan.name: table for table in tables}
     links = [(table, key) for table in tables for key in table.plan.foreign_keys]
-    links += [(by_name[name], key) for name, key in view_links.items()]
+    links += [(by_name[name], key) for name, key in further_links]
     links = [(t, key) for t, key in links if t.plan.layer != MEMORY and t.plan.name != root]
 
     primary_key = list(by_name[root].plan.primary_key)
