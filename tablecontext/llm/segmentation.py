@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import cycle, islice
 from random import Random
 
 import numpy as np
@@ -34,7 +35,11 @@ _SCHEMA = (
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, samples: int | Column = SAMPLES, seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    samples: int | Column = SAMPLES,
+    seed: int = 0,
+    fill: bool = False,
 ) -> DataFrame:
     """Up to `samples` different segmentations of each whole text, drawn without replacement.
 
@@ -42,12 +47,15 @@ def sample_segmentations(
     the `log_inclusion` probability, and whether the ids decode to the text (`round_trip`).
 
     The draws depend only on `seed`, the id and the text, so a retry or a repeated row gets the
-    same ones; null is an id like any other. A text with fewer segmentations gives them all. A
-    null or empty text has one, without ids. A row whose `samples` is null or 0 gives none.
+    same ones; null is an id like any other. A text with fewer segmentations gives them all, and
+    with `fill` repeats them in turn up to `samples`. A null or empty text has one, without ids. A
+    row whose `samples` is null or 0 gives none, as does an empty table. Extra columns are
+    ignored. Time grows with a text's length, and much faster within one unbroken word.
     """
     wanted = F.greatest(F.lit(samples).cast("int"), F.lit(0)).alias("samples")
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long")).alias("seed")
-    return texts_of(docs, wanted, key).mapInArrow(partial(_encode, vocabulary=vocabulary), _SCHEMA)
+    encode = partial(_encode, vocabulary=vocabulary, fill=fill)
+    return texts_of(docs, wanted, key).mapInArrow(encode, _SCHEMA)
 
 
 def decode_segmentations(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -65,16 +73,20 @@ def decode_segmentations(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
-def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, fill: bool
+) -> Iterator[pa.RecordBatch]:
     trie = vocabulary.trie()
     for batch in batches:
         most = max(pc.max(batch["samples"]).as_py() or 0, SAMPLES)
         for portion in text_portions([batch], _SAMPLED_BYTES_AT_ONCE // most + 1):
             if pc.max(portion["samples"]).as_py():
-                yield _segment(portion, vocabulary, trie)
+                yield _segment(portion, vocabulary, trie, fill)
 
 
-def _segment(batch: pa.RecordBatch, vocabulary: Vocabulary, trie: np.ndarray) -> pa.RecordBatch:
+def _segment(
+    batch: pa.RecordBatch, vocabulary: Vocabulary, trie: np.ndarray, fill: bool
+) -> pa.RecordBatch:
     """Build one lattice for the distinct chunks of all texts, and search it once per text."""
     texts, wanted = batch["text"].cast(pa.string()).fill_null(""), batch["samples"].to_numpy()
     seeds = batch["seed"].to_numpy().view(np.uint64)
@@ -94,7 +106,8 @@ def _segment(batch: pa.RecordBatch, vocabulary: Vocabulary, trie: np.ndarray) ->
             Dive(edges, starts[firsts[row] : firsts[row + 1] + 1])
             for edges, starts, firsts in rounds[: wanted[row]]
         )
-        for number, sample in enumerate(distinct_paths(lattice, dives, Random(seed)), 1):
+        paths = distinct_paths(lattice, dives, Random(seed))
+        for number, sample in enumerate(islice(cycle(paths), wanted[row]) if fill else paths, 1):
             rows.append(row)
             numbers.append(number)
             ids.append(lattice.pieces[sample.edges])
