@@ -50,12 +50,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One sequence of ids per row. The copies that mixing made get different segmentations.
 
-    Any further copies of a row repeat those. A text so short that it has fewer segmentations
-    than copies gives fewer rows.
+    Any further copies of a row repeat those, and so do copies of a text too short to have enough.
     """
     copies = docs.groupBy("doc_id", "text").count()
     rounds = copies.selectExpr("*", f"explode(sequence(count, 1, -{MAX_EPOCHS})) AS remaining")
-    return sample_segmentations(rounds, piece_vocabulary(), F.least("remaining", F.lit(MAX_EPOCHS)))
+    samples = F.least("remaining", F.lit(MAX_EPOCHS))
+    return sample_segmentations(rounds, piece_vocabulary(), samples, fill=True)
 
 
 STAGES = [
