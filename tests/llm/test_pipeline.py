@@ -39,6 +39,13 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tiny_dir):
     assert encoded.select("ids").distinct().count() == mixed.total()
 
 
+def test_every_copy_of_a_tiny_or_very_long_text_is_encoded(spark, tmp_path):
+    texts = ["x"] * 3 + [""] * 5 + [None] * 2 + [prose(0, 40_000)] * 3
+    encoded = corpus_pipeline.encode_pieces(spark, documents(spark, texts, [7] * 13), str(tmp_path))
+    decoded = decode_segmentations(encoded, piece_vocabulary()).select("text").collect()
+    assert Counter(row.text for row in decoded) == Counter(text or "" for text in texts)
+
+
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
