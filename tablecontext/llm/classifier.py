@@ -5,6 +5,8 @@ They are fitted on a bounded labelled sample and applied as SQL, so scoring is o
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,14 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.sql import identifier, is_among, number_array, string_array
+from tablecontext.functions.sql import identifier, is_among, literal
 from tablecontext.llm.arrays import list_offsets, owners
 from tablecontext.llm.learning import labelled_sample, minimize
 from tablecontext.llm.steps import working_tables
 from tablecontext.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 10_000
-MAX_MARKERS = 200
 
 _MEASURES = {
     "log_terms": "ln(1 + n_terms)",
@@ -51,12 +52,11 @@ def fit_classifiers(
     labels: DataFrame,
     targets: Sequence[str],
     max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_markers: int = MAX_MARKERS,
 ) -> dict[str, Classifier]:
     """One classifier per 0/1 column of `labels`, from at most `max_documents` labelled texts.
 
-    Its markers are the up to `max_markers` words whose presence depends most on the label. Null
-    labels are skipped, and without any label a classifier gives even odds.
+    Its markers are all words of those texts whose presence depends on the label beyond chance.
+    Null labels are skipped, and without any label a classifier gives even odds.
     """
     names = [f"label_{number}" for number in range(len(targets))]
     labels = labels.select("doc_id", *map(identifier, targets)).toDF("doc_id", *names)
@@ -68,7 +68,7 @@ def fit_classifiers(
         by_term = materialize(by_term.agg(*counts))
         classifiers = {}
         for target, name in zip(targets, names):
-            markers = _markers(by_term.select("term", f"{name}.*"), *totals[name], max_markers)
+            markers = _markers(by_term.select("term", f"{name}.*"), *totals[name])
             rows = sample.where(f"{name} IS NOT NULL").selectExpr(
                 f"{name} > 0 AS label", "key", "measures", f"{_found(markers)} AS markers"
             )
@@ -83,8 +83,7 @@ def log_odds(
     scores = []
     for name, (intercept, measures, markers) in classifiers.items():
         weighted = [f"{measures[m]!r}D * measures[{place}]" for place, m in enumerate(_MEASURES)]
-        weights = number_array(list(markers.values()), "double")
-        weight = f"map_from_arrays({string_array(markers)}, {weights})[term]"
+        weight = _weight_of("term", markers)
         marked = f"aggregate({_found(markers)}, {intercept!r}D, (odds, term) -> odds + {weight})"
         scores.append(f"{' + '.join([marked, *weighted])} AS {identifier(name)}")
     packed = docs.select(F.struct(*keep).alias("kept"), "text")
@@ -108,8 +107,17 @@ def _found(markers: Sequence[str]) -> str:
     return f"filter(terms, term -> {is_among('term', markers)})"
 
 
-def _markers(by_term: DataFrame, texts: int, positives: int, limit: int) -> list[str]:
-    """The terms of highest G statistic, given that `k` of the `n` texts with each are positive."""
+def _weight_of(term: str, markers: Mapping[str, float]) -> str:
+    """Spark searches a map entry by entry, so the weights are a hash table of tiny maps."""
+    slots: list[dict[str, float]] = [{} for _ in range(len(markers) + 1)]
+    for marker, weight in markers.items():
+        slots[zlib.crc32(marker.encode()) % len(slots)][marker] = weight
+    table = f"from_json({literal(json.dumps(slots))}, 'array<map<string,double>>')"
+    return f"{table}[int(crc32({term}) % {len(slots)})][{term}]"
+
+
+def _markers(by_term: DataFrame, texts: int, positives: int) -> list[str]:
+    """The terms of high G statistic, given that `k` of the `n` texts with each are positive."""
 
     def fit(k: str, n: str) -> str:
         return " + ".join(
@@ -119,7 +127,7 @@ def _markers(by_term: DataFrame, texts: int, positives: int, limit: int) -> list
     apart = f"{fit('k', 'n')} + {fit(f'({positives} - k)', f'({texts} - n)')}"
     evidence = F.expr(f"2 * ({apart} - ({fit(str(positives), str(texts))}))")
     telling = by_term.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term")
-    return [row.term for row in telling.limit(limit).collect()]
+    return [row.term for row in telling.collect()]
 
 
 def _fit(rows: pa.Table, markers: list[str]) -> Classifier:
@@ -129,19 +137,22 @@ def _fit(rows: pa.Table, markers: list[str]) -> Classifier:
     labels, found = rows["label"].to_numpy(), rows["markers"].combine_chunks()
     measures = rows["measures"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     mean, spread = measures.mean(axis=0), np.maximum(measures.std(axis=0), 0.01)
-    present = np.zeros((len(rows), len(markers)))
+    dense = np.column_stack([np.ones(len(rows)), (measures - mean) / spread])
+    # The markers are a sparse matrix, with a one in each of these rows and columns.
+    holders = owners(list_offsets(found))
     columns = pc.index_in(found.flatten(), pa.array(markers, pa.string())).to_numpy()
-    present[owners(list_offsets(found)), columns] = 1
-    features = np.column_stack([np.ones(len(rows)), (measures - mean) / spread, present])
     pull = np.repeat([0.1, 1.0, 0.1], [1, len(_MEASURES), len(markers)])
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = features @ weights
+        of_measures, of_markers = np.split(weights, [dense.shape[1]])
+        odds = dense @ of_measures + np.bincount(holders, of_markers[columns], len(rows))
         softened = np.logaddexp(0, odds)
         loss = softened.sum() - odds @ labels + pull @ weights**2 / 2
-        return loss, (np.exp(odds - softened) - labels) @ features + pull * weights
+        errors = np.exp(odds - softened) - labels
+        slopes = [errors @ dense, np.bincount(columns, errors[holders], len(markers))]
+        return loss, np.concatenate(slopes) + pull * weights
 
-    weights = minimize(objective, np.zeros(features.shape[1]))
+    weights = minimize(objective, np.zeros(len(pull)))
     (intercept,), scaled, marked = np.split(weights, [1, 1 + len(_MEASURES)])
     return Classifier(
         float(intercept - scaled @ (mean / spread)),

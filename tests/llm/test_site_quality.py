@@ -1,11 +1,13 @@
 """Site posteriors against the Gaussian model they stand for, and held-out accuracy."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablecontext.llm import jobs
-from tablecontext.llm.classifier import fit_classifiers
+from tablecontext.llm.classifier import fit_classifiers, log_odds
 from tablecontext.llm.site_quality import classify_quality, site_of, site_statistics
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -64,6 +66,17 @@ def test_odd_rows_get_even_odds_from_an_untrained_classifier(spark, undecided):
     assert classify_quality(documents(spark, []), *place).isEmpty()
 
 
+def test_every_telling_word_is_a_marker(spark):
+    words = ["".join(letters) for letters in product("abcdefgé", repeat=3)]
+    texts = [f"{at} {' '.join(words[at % 2 :: 2])} neutral" for at in range(40)]
+    docs = documents(spark, texts)
+    models = fit_classifiers(docs, docs.selectExpr("doc_id", "doc_id % 2 AS odd"), ["odd"])
+    assert set(models["odd"].markers) == set(words)
+    bare = models["odd"]._replace(intercept=0.0, measures=dict.fromkeys(models["odd"].measures, 0.0))
+    found = [odds for _, odds in rows_of(log_odds(documents(spark, words), {"odd": bare}))]
+    assert found == [bare.markers[word] for word in words] and found[0] < 0 < found[1]
+
+
 def test_urls_give_hosts_and_first_folders(spark):
     urls = ["https://WWW.Example.org/news/1?x=2", "http://example.org/1", "not a url", None]
     sites = spark.createDataFrame(zip(urls), "url string").select(*site_of(F.col("url")))
