@@ -2,48 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
 # From the least to the most limiting.
 CATEGORIES = (PERMISSIVE, COPYLEFT, RESTRICTED)
+ALL_RIGHTS_RESERVED = "All-Rights-Reserved"
 
 
 class Template(NamedTuple):
+    """`naming` is the part of the text that tells this licence and version from all others."""
+
     license: str
     category: str
     text: str
+    naming: tuple[str, ...] = ()
 
 
+_VERBS = ("licensed", "released", "distributed", "available")
 # How a one-line notice leads up to a licence's name.
 _NOTICE_OPENINGS = (
-    "Licensed under",
-    "Released under",
-    "Distributed under",
+    *(f"{verb} under" for verb in _VERBS),
+    *(f"is {verb} under" for verb in _VERBS),
+    *(f"is {verb} under the terms of" for verb in _VERBS),
     "This work is licensed under",
 )
+# Pairs of words by which a notice denies a licence. The `t` is that of `isn't`.
+DENIALS = tuple(f"{no} {verb}" for no in ("not", "never", "longer", "t") for verb in (*_VERBS, "be"))
 
-# The SPDX identifier, category and customary name of each licence.
+# The SPDX identifier, category and customary names of each licence.
 _NAMES = (
     ("MIT", PERMISSIVE, "the MIT License"),
     ("ISC", PERMISSIVE, "the ISC License"),
     ("BSD-2-Clause", PERMISSIVE, "the BSD 2-Clause License"),
     ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License"),
-    ("Apache-2.0", PERMISSIVE, "the Apache License, Version 2.0"),
+    ("Apache-2.0", PERMISSIVE, "the Apache License, Version 2.0", "the Apache License 2.0"),
     ("BSL-1.0", PERMISSIVE, "the Boost Software License, Version 1.0"),
     ("Unlicense", PERMISSIVE, "the Unlicense"),
     ("CC0-1.0", PERMISSIVE, "CC0 1.0"),
     ("CC-BY-4.0", PERMISSIVE, "CC BY 4.0"),
     ("CC-BY-SA-4.0", COPYLEFT, "CC BY-SA 4.0"),
     ("MPL-2.0", COPYLEFT, "the Mozilla Public License 2.0"),
-    ("GPL-2.0", COPYLEFT, "the GNU General Public License, version 2"),
-    ("GPL-3.0", COPYLEFT, "the GNU General Public License, version 3"),
+    ("GPL", COPYLEFT, "the GNU General Public License", "the GPL"),
+    ("GPL-2.0", COPYLEFT, "the GNU General Public License, version 2", "the GPLv2"),
+    ("GPL-3.0", COPYLEFT, "the GNU General Public License, version 3", "the GPLv3"),
+    ("LGPL-2.1", COPYLEFT, "the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", COPYLEFT, "the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", COPYLEFT, "the GNU Affero General Public License, version 3"),
     ("CC-BY-NC-4.0", RESTRICTED, "CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", RESTRICTED, "CC BY-ND 4.0"),
     ("CC-BY-NC-SA-4.0", RESTRICTED, "CC BY-NC-SA 4.0"),
     ("CC-BY-NC-ND-4.0", RESTRICTED, "CC BY-NC-ND 4.0"),
+    ("SSPL-1.0", RESTRICTED, "the Server Side Public License", "the SSPL"),
+)
+# The conditions of the Creative Commons licences, as they are spelled out.
+_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+# The headings of licences whose full texts are long.
+_TITLES = (
+    ("Apache-2.0", PERMISSIVE, "Apache License, Version 2.0, January 2004"),
+    ("CC0-1.0", PERMISSIVE, "CC0 1.0 Universal"),
+    ("MPL-2.0", COPYLEFT, "Mozilla Public License Version 2.0"),
+    ("GPL-2.0", COPYLEFT, "GNU General Public License, Version 2, June 1991"),
+    ("GPL-3.0", COPYLEFT, "GNU General Public License, Version 3, 29 June 2007"),
+    ("LGPL-2.1", COPYLEFT, "GNU Lesser General Public License, Version 2.1, February 1999"),
+    ("LGPL-3.0", COPYLEFT, "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    ("AGPL-3.0", COPYLEFT, "GNU Affero General Public License, Version 3, 19 November 2007"),
 )
 
 # Paragraphs of the licences' own texts and of the file headers that they prescribe.
@@ -82,16 +107,28 @@ terms of the GNU {}General Public License as published by the Free Software Foun
 version {} of the License, or (at your option) any later version."""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+
+def _notices(identifier: str, category: str, *names: str) -> Iterator[Template]:
+    if identifier.startswith("CC-"):
+        *conditions, version = identifier.split("-")[1:]
+        spelled = f"Creative Commons {'-'.join(map(_CONDITIONS.get, conditions))} {version}"
+        for opening in _NOTICE_OPENINGS:
+            notice = f"{opening} a {spelled} International License."
+            yield Template(identifier, category, notice, (spelled,))
+    for name, opening in product(names, _NOTICE_OPENINGS):
+        yield Template(identifier, category, f"{opening} {name}.", (name,))
+    tag = f"SPDX-License-Identifier: {identifier}"
+    yield Template(identifier, category, tag, (tag,))
+
+
+def _gnu_header(identifier: str, family: str, version: str) -> Template:
+    naming = f"GNU {family}General", f"version {version} of"
+    return Template(identifier, COPYLEFT, _GNU_HEADER.format(family, version), naming)
+
+
 TEMPLATES = (
-    *(
-        Template(identifier, category, f"{opening} {name}.")
-        for identifier, category, name in _NAMES
-        for opening in _NOTICE_OPENINGS
-    ),
-    *(
-        Template(identifier, category, f"SPDX-License-Identifier: {identifier}")
-        for identifier, category, _ in _NAMES
-    ),
+    *(template for named in _NAMES for template in _notices(*named)),
+    *(Template(identifier, category, title, (title,)) for identifier, category, title in _TITLES),
     Template("MIT", PERMISSIVE, _MIT_GRANT),
     Template("MIT", PERMISSIVE, f"{_MIT_GRANT}\n\n{_MIT_TERMS}"),
     Template("ISC", PERMISSIVE, _ISC_GRANT),
@@ -99,12 +136,13 @@ TEMPLATES = (
     Template("BSD-2-Clause", PERMISSIVE, f"{_BSD_GRANT}\n{_BSD_TWO_CLAUSES}"),
     Template("BSD-3-Clause", PERMISSIVE, _BSD_THIRD_CLAUSE),
     Template("BSD-3-Clause", PERMISSIVE, f"{_BSD_GRANT}\n{_BSD_TWO_CLAUSES}\n{_BSD_THIRD_CLAUSE}"),
-    Template("Apache-2.0", PERMISSIVE, _APACHE_HEADER),
-    Template("Unlicense", PERMISSIVE, _UNLICENSE),
-    Template("MPL-2.0", COPYLEFT, _MOZILLA_HEADER),
-    Template("GPL-2.0", COPYLEFT, _GNU_HEADER.format("", 2)),
-    Template("GPL-3.0", COPYLEFT, _GNU_HEADER.format("", 3)),
-    Template("LGPL-3.0", COPYLEFT, _GNU_HEADER.format("Lesser ", 3)),
-    Template("AGPL-3.0", COPYLEFT, _GNU_HEADER.format("Affero ", 3)),
-    Template("All-Rights-Reserved", RESTRICTED, "All rights reserved."),
+    Template("Apache-2.0", PERMISSIVE, _APACHE_HEADER, ("Apache License, Version 2.0",)),
+    Template("Unlicense", PERMISSIVE, _UNLICENSE, ("is free",)),
+    Template("MPL-2.0", COPYLEFT, _MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",)),
+    _gnu_header("GPL-2.0", "", "2"),
+    _gnu_header("GPL-3.0", "", "3"),
+    _gnu_header("LGPL-2.1", "Lesser ", "2.1"),
+    _gnu_header("LGPL-3.0", "Lesser ", "3"),
+    _gnu_header("AGPL-3.0", "Affero ", "3"),
+    Template(ALL_RIGHTS_RESERVED, RESTRICTED, "All rights reserved."),
 )

@@ -12,7 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecontext.functions.sql import literal, string_array
-from tablecontext.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from tablecontext.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    DENIALS,
+    TEMPLATES,
+    Template,
+)
 
 MIN_DICE = 0.8
 
@@ -21,9 +27,17 @@ _WORD = r"[\p{L}\p{N}]+"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 # A bar parts the items of a page's footer as a full stop does sentences.
 _SENTENCE_BREAK = r"[.!?|]\s"
-# Years and holders differ between copies of one licence.
-_COPYRIGHT_CLAIM = r"copyright [(c)© ]{0,5}\d{4}[^.\n]*"
-_INDEXED = "license string, category string, fewest int, most int, bigrams array<long>"
+# A year and a holder, where a notice follows them within the sentence.
+_COPYRIGHT_CLAIM = (
+    r"(?:copyright|©) [(c)© ]{0,5}\d{4}[^.|\n]{0,200}?"
+    r"(?=all rights reserved|(?:licensed|released|distributed|available) under)"
+)
+# An SPDX tag, or what is left of it, up to its next `OR` or `AND`.
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A))[ (]*[\w.+-]+(?: with [\w.-]+)?\)*) (?:or|and) "
+_INDEXED = (
+    "license string, category string, fewest int, most int, bigrams array<long>, naming array<long>"
+)
 _SLACK = 1e-9
 
 
@@ -32,20 +46,24 @@ def scan_licenses(
 ) -> DataFrame:
     """Compare each text's sentences, lines and paragraphs, and all of it, with the templates.
 
-    Case, punctuation, wrapping and copyright claims are ignored. A passage matches its closest
-    template if twice their shared bigrams reach `min_dice` of the sum of their distinct bigrams.
-    That bounds the ratio of their sizes, and templates outside the bounds are not compared.
+    Case, punctuation and wrapping are ignored, and a copyright claim is a sentence of its own. A
+    passage matches its closest template if twice their shared bigrams reach `min_dice` of the sum
+    of their distinct bigrams. That bounds the ratio of their sizes, and templates outside the
+    bounds are not compared. Nor are those whose name and version the passage lacks, or which it
+    denies with words such as "not licensed". A grant overrides "All rights reserved".
 
     Each row of `docs`, repeated or not, gives `doc_id`, the best `license` and its `dice`, all
     `licenses` matched, and the most limiting `category` among them. A tie goes to the longer
     template, then to the later name. Without a match, as for a null or empty text, `licenses`
-    is empty and the rest is null.
+    is empty and the rest is null. Extra columns are ignored, an empty table gives no rows, and a
+    text of any length is scanned whole, in linear time.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     ratio = min_dice / (2 - min_dice) - _SLACK
     indexed = _index(docs.sparkSession, templates, ratio)
     known = ", ".join(f"{bigram}L" for bigram in sorted({b for t in indexed for b in t["bigrams"]}))
+    denials = ", ".join(f"{bigram}L" for (bigram,) in _bigram_sets(docs.sparkSession, DENIALS))
     table = f"from_json({literal(json.dumps(indexed))}, 'array<struct<{_INDEXED}>>')"
     sentences = f"transform(split(line, {literal(_SENTENCE_BREAK)}), part -> {_words('part')})"
     lines = rf"transform(split(paragraph, '\n'), line -> {sentences})"
@@ -58,16 +76,20 @@ def scan_licenses(
     is_hopeful = f"""size(own) BETWEEN 1 AND {max(template["most"] for template in indexed)}
         AND size(filter(own, bigram -> bigram IN ({known}))) >= {ratio}D * size(own)"""
     closest = f"""array_max(transform(
-        filter({table}, t -> size(own) BETWEEN t.fewest AND t.most),
+        filter({table}, t -> size(own) BETWEEN t.fewest AND t.most
+            AND forall(t.naming, bigram -> array_contains(own, bigram))
+            AND forall(own, bigram -> bigram NOT IN ({denials}) OR array_contains(t.bigrams, bigram))),
         t -> struct(
             2 * size(array_intersect(own, t.bigrams)) / (size(own) + size(t.bigrams)) AS dice,
             size(t.bigrams) AS length, t.license AS license, t.category AS category)))"""
     sets = f"filter(transform({passages}, words -> {_bigrams('words')}), own -> {is_hopeful})"
     matches = f"filter(transform({sets}, own -> {closest}), best -> best.dice >= {min_dice}D)"
+    grants = f"filter(matches, found -> found.license != '{ALL_RIGHTS_RESERVED}')"
     categories = f"array_intersect({string_array(CATEGORIES)}, matches.category)"
     return (
         docs.selectExpr("doc_id", f"transform({parted}, paragraph -> {lines}) AS paragraphs")
         .selectExpr("doc_id", f"{matches} AS matches")
+        .selectExpr("doc_id", f"IF(size({grants}) > 0, {grants}, matches) AS matches")
         .selectExpr(
             "doc_id",
             "array_max(matches).license AS license",
@@ -79,10 +101,10 @@ def scan_licenses(
 
 
 def _index(spark: SparkSession, templates: Sequence[Template], ratio: float) -> list[dict]:
-    """Each template's bigrams, by the SQL that documents go through, and its size bounds."""
-    texts = string_array(template.text for template in templates)
-    worded = f"transform({texts}, text -> {_words(_normalised('text'))})"
-    (sets,) = spark.sql(f"SELECT transform({worded}, words -> {_bigrams('words')})").first()
+    """Each template's bigrams, those that name it, and its size bounds."""
+    names = list({name for template in templates for name in template.naming})
+    of_name = dict(zip(names, _bigram_sets(spark, names)))
+    sets = _bigram_sets(spark, [template.text for template in templates])
     if not sets or not all(sets):
         raise ValueError("there must be templates, and each needs at least two words")
     return [
@@ -92,14 +114,23 @@ def _index(spark: SparkSession, templates: Sequence[Template], ratio: float) ->
             "fewest": math.ceil(len(bigrams) * ratio),
             "most": math.floor(len(bigrams) / ratio),
             "bigrams": bigrams,
+            "naming": [bigram for name in template.naming for bigram in of_name[name]],
         }
         for template, bigrams in zip(templates, sets)
     ]
 
 
+def _bigram_sets(spark: SparkSession, texts: Sequence[str]) -> list[list[int]]:
+    """The bigrams of some texts, by the SQL that documents go through."""
+    worded = f"transform({string_array(texts)}, text -> {_words(_normalised('text'))})"
+    return spark.sql(f"SELECT transform({worded}, words -> {_bigrams('words')})").first()[0]
+
+
 def _normalised(text: str) -> str:
     lowered = f"replace(lower(coalesce({text}, '')), 'licence', 'license')"
-    return f"regexp_replace({lowered}, {literal(_COPYRIGHT_CLAIM)}, '')"
+    tags = f"regexp_replace(low, {literal(_SPDX_OPERAND)}, '$1 | {_SPDX_TAG} ')"
+    tagged = f"transform(array({lowered}), low -> IF(contains(low, '{_SPDX_TAG}'), {tags}, low))[0]"
+    return f"regexp_replace({tagged}, {literal(_COPYRIGHT_CLAIM)}, '$0| ')"
 
 
 def _words(text: str) -> str:

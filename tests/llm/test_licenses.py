@@ -18,11 +18,14 @@ def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
+KNOWN = [(bigrams(t.text), set().union(*map(bigrams, t.naming))) for t in TEMPLATES]
+
+
 def best_dice(text, least):
-    known = [bigrams(template.text) for template in TEMPLATES]
     sentences = re.split(r"[.!?|]\s|\n", text)
     passages = map(bigrams, {*sentences, *text.split("\n"), *text.split("\n\n"), text})
-    best = max(2 * len(a & b) / (len(a) + len(b)) for a in passages for b in known)
+    pairs = ((a, b) for a in passages for b, naming in KNOWN if naming <= a)
+    best = max(2 * len(a & b) / (len(a) + len(b)) for a, b in pairs)
     return best if best >= least else None
 
 
@@ -70,6 +73,35 @@ def test_notices_inside_a_line_and_spdx_tags(spark):
     assert found == {0: ["MIT"], 1: ["CC-BY-SA-4.0"], 2: ["GPL-2.0"], 3: []}
 
 
+# Made-up notices and openings of licence files, and the licences that a reader would see in them.
+NOTICES = {
+    "This work is licensed under the GPL.": ["GPL"],
+    "This work is licensed under the SSPL.": ["SSPL-1.0"],
+    "This work is licensed under the Beerware.": [],
+    "Licensed under the Apache License, Version 1.1.": [],
+    "This work is not licensed under the MIT License.": [],
+    "This work isn't licensed under the Apache License, Version 2.0.": [],
+    "This project is licensed under the MIT License.": ["MIT"],
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+    "International License.": ["CC-BY-NC-4.0"],
+    "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC": ["Apache-2.0", "ISC", "MIT"],
+    "Copyright 2020 Acme Ltd, all rights reserved.": ["All-Rights-Reserved"],
+    "Copyright 2020 Acme | Licensed under CC BY-NC 4.0 | Contact": ["CC-BY-NC-4.0"],
+    "© 2020 Acme, released under the MIT License": ["MIT"],
+    "Copyright (c) Acme.\nAll rights reserved.\n\nRedistribution and use in source and binary "
+    "forms, with or without\nmodification, are permitted provided that the following conditions\n"
+    "are met:": ["BSD-2-Clause"],
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\n\nPreamble": ["LGPL-2.1"],
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nPreamble": ["LGPL-3.0"],
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": ["CC0-1.0"],
+}
+
+
+def test_a_notice_needs_its_own_name_and_version_and_no_denial(spark):
+    found = rows_of(scan_licenses(documents(spark, list(NOTICES))), "doc_id", "licenses")
+    assert {text: licenses for text, (_, licenses) in zip(NOTICES, found)} == NOTICES
+
+
 def test_odd_and_repeated_rows_match_nothing(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS, [None] * len(ODD_TEXTS)))
     assert rows_of(scan_licenses(docs)) == [(None, None, None, [], None)] * len(ODD_TEXTS)
