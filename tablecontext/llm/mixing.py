@@ -5,6 +5,9 @@ probability 0.4. Independent coin flips would miss the target by a random margin
 method (Deville and Tillé, 1998) instead pairs undecided documents and moves probability from one
 to the other, at random and without bias, until one is decided. Moves are weighted by size, so
 the expected number of words never changes, and only one document per source is left to round.
+
+That one tends to be large. So a source's few large documents are decided first, and the chances
+of its small ones then make up for the difference.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from tablecontext.scratch import materialize
 
 MAX_EPOCHS = 3
 FAN_IN = 128
+# A document is large if it holds more than this share of its source's target.
+LARGE_SHARE = 0.03
 
 # Probabilities are whole multiples of 1 / _UNIT, so that no move loses anything to rounding.
 _UNIT = 1 << 30
@@ -50,12 +55,14 @@ def plan_mix(
     The sources share `budget` times all words. None gives more than `max_epochs` times its own;
     the excess goes to the others by weight. Per row of `docs` the result has `doc_id`, `source`,
     `text_hash`, `size`, `source_size`, the source's `target`, `copies`, and the words `taken`. A
-    source misses its target by at most half its largest document. The same input and seed give
-    the same plan.
+    source misses its target by at most half its largest document, and by at most half of
+    `LARGE_SHARE` if it has enough small ones. Sources of a single document cannot come close, so
+    they meet their targets jointly. The same input and seed give the same plan.
 
     Null is a source, and an id, like any other. A source without a weight gives nothing, and
     neither does a null or blank text. Each of several rows with the same id, source and text is
-    a document of its own, so a source meets its target however many rows it repeats.
+    a document of its own, so a source meets its target however many rows it repeats. Texts of any
+    length are counted whole, extra columns are ignored, and an empty table gives an empty plan.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -64,7 +71,7 @@ def plan_mix(
         identity = (f"{value} AS {name}" for name, value in _IDENTITY.items())
         sized = materialize(docs.selectExpr(*identity, size))
         targets = _targets(sized, weights, budget, max_epochs)
-        most = targets.agg(F.max("documents")).first()[0] or 0
+        (most,) = targets.selectExpr("greatest(max(documents), count_if(documents = 1))").first()
         placed = _with_places(sized)
         rows, own = attach(placed, targets, {"source": "source"})
         rows = rows.select(*placed.columns, *(f"{own}.{name}" for name in targets.columns[1:]))
@@ -151,27 +158,59 @@ def _words_per_weight(sources: DataFrame, cap, budget: float) -> float:
 
 
 def _rounded_up(rows: DataFrame, most: int, seed: int, fan_in: int) -> DataFrame:
-    """The `_IDENTITY` and `place` of the rows whose fraction of a copy becomes a whole one.
+    """The `_IDENTITY` and `place` of the rows whose fraction of a copy becomes a whole one."""
+    undecided = rows.where(f"size > 0 AND rate % {_UNIT} > 0").selectExpr(
+        "IF(documents = 1, array(), array(source)) AS pool",
+        f"IF(documents = 1, {most}, documents) AS rivals",
+        f"struct({', '.join(_IDENTITY)}, place) AS document",
+        f"size > target * {LARGE_SHARE} AS is_large",
+        f"size * {_UNIT} AS room",
+        f"size * (rate % {_UNIT}) AS mass",
+    )
+    large, small = undecided.where("is_large"), undecided.where("NOT is_large")
+    first_winners, residuals = _tournament(large, most, seed, fan_in)
+    verdicts = broadcast_if_small(_settled(residuals, small))
+    adjusted = small.join(verdicts.select("pool", "chance"), "pool").withColumn(
+        "mass", F.expr("least(bigint(room * chance), room)")
+    )
+    later_winners, residuals = _tournament(adjusted, most, seed, fan_in)
+    nearest = residuals.where("mass >= room div 2")
+    winners = [first_winners, verdicts.where("is_taken"), later_winners, nearest]
+    return union_all(each.select("document.*") for each in winners)
+
+
+def _tournament(members: DataFrame, most: int, seed: int, fan_in: int) -> tuple[DataFrame, DataFrame]:
+    """Each `document` that wins a further copy, and for each `pool` the one left undecided.
 
-    A source's documents are dealt by hash to the leaves of a tree. Each node decides all but one
+    A pool's documents are dealt by hash to the leaves of a tree. Each node decides all but one
     of its about `fan_in` members and hands that one to its parent, so no task sees more.
     """
-    draw = f"xxhash64({seed}L, document, source)"
-    leaf = f"pmod({draw}, ceil(documents / {fan_in})) AS node"
-    member = f"""struct({draw} AS draw, document, size * {_UNIT} AS room,
-                        size * (rate % {_UNIT}) AS mass) AS member"""
-    undecided = rows.where(f"size > 0 AND rate % {_UNIT} > 0")
-    undecided = undecided.withColumn("document", F.struct("doc_id", "text_hash", "place"))
-    members = undecided.selectExpr("source", leaf, member)
+    draw = f"xxhash64({seed}L, document)"
+    leaf = f"pmod({draw}, ceil(rivals / {fan_in})) AS node"
+    members = members.selectExpr("pool", leaf, f"struct({draw} AS draw, document, room, mass) member")
     winners = []
     while not winners or fan_in ** len(winners) < most:
         listed = F.sort_array(F.collect_list("member")).alias("members")
-        nodes = members.groupBy("source", "node").agg(listed)
-        nodes = materialize(nodes.selectExpr("source", "node", f"{_contest()} AS contest"))
-        winners.append(nodes.selectExpr("source", "explode(contest.won) AS document"))
-        members = nodes.selectExpr("source", f"node div {fan_in} AS node", "contest.held AS member")
-    nearest = members.where("member.mass >= member.room div 2").select("source", "member.document")
-    return union_all([*winners, nearest]).select("source", "document.*")
+        nodes = members.groupBy("pool", "node").agg(listed)
+        nodes = materialize(nodes.selectExpr("pool", "node", f"{_contest()} AS contest"))
+        winners.append(nodes.selectExpr("explode(contest.won) AS document"))
+        members = nodes.selectExpr("pool", f"node div {fan_in} AS node", "contest.held AS member")
+    return union_all(winners), members.select("pool", "member.*")
+
+
+def _settled(residuals: DataFrame, small: DataFrame) -> DataFrame:
+    """Per pool, whether its last large `document` `is_taken`, and the small ones' new `chance`.
+
+    It is rounded to the side that the small ones can better make up for, or else to the nearer.
+    """
+    amounts = [F.expr(f"sum(CAST({n} AS decimal(38))) AS small_{n}") for n in ("room", "mass")]
+    paired = residuals.join(small.groupBy("pool").agg(*amounts), "pool", "full").fillna(0)
+    without, beside = "(small_mass + mass)", "(small_mass + mass - room)"
+    shortfall, excess = f"greatest({without} - small_room, 0)", f"greatest(-{beside}, 0)"
+    is_taken = f"room > 0 AND IF({excess} = {shortfall}, mass >= room div 2, {excess} < {shortfall})"
+    chance = f"greatest(try_divide(double(IF(is_taken, {beside}, {without})), small_room), 0)"
+    judged = paired.selectExpr("*", f"{is_taken} AS is_taken")
+    return judged.selectExpr("pool", "document", "is_taken", f"{chance} AS chance")
 
 
 def _contest() -> str:

@@ -93,10 +93,19 @@ def test_sources_full_of_repeated_rows_still_meet_the_targets(spark, as_on_a_clu
     assert max(taken.values()) == 2 and taken == retaken
 
 
+def test_sources_of_one_document_meet_their_targets_jointly(spark):
+    docs = documents(spark, ["w " * 10] * 200, sources=list(map(str, range(200))))
+    plan = plan_mix(docs, cycling_weights(docs, [1]), budget=0.4)
+    assert plan.selectExpr("sum(taken)").first()[0] == 800
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cycling_weights(docs, [1])).isEmpty()
 
 
 def test_the_job_meets_every_target(spark, small_dir):
-    assert_on_target(jobs.source_mix(spark, small_dir).collect())
+    plan = jobs.source_mix(spark, small_dir)
+    assert_on_target(plan.collect())
+    misses = plan.groupBy("source").agg(F.expr("abs(sum(taken) / max(target) - 1) AS miss"))
+    assert max(row.miss for row in misses.collect()) < 0.02
