@@ -91,12 +91,15 @@ def sampled_segmentations(
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a trigram model of four fifths of them."""
+    """Every document's log10 probability under a trigram model of four fifths of them.
+
+    `perplexity` leaves a document's own counts out, so it means the same for all documents.
+    """
     is_training = F.expr("crc32(string(doc_id)) % 5 != 1")
     scored = score_documents(read_table(spark, data_dir, "documents"), is_training)
     train_tokens = F.lit(scored.training.tokens).cast("long").alias("train_tokens")
     counts = ["n_tokens", "n_known", train_tokens]
-    perplexity = F.expr("pow(10, -score / n_tokens) AS perplexity")
+    perplexity = F.expr("pow(10, -left_out_score / n_tokens) AS perplexity")
     return scored.scores.select("doc_id", "held_out", *counts, "base_score", "score", perplexity)
 
 

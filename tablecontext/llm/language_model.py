@@ -39,7 +39,8 @@ _LEVELS = 128
 _EM_STEPS = 200
 _EM_TOLERANCE = 1e-5
 _SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+    "score double, left_out_score double"
 )
 
 
@@ -73,8 +74,12 @@ def score_documents(
     training), `score` (the log10 probability) and, to compare it with, `base_score` (the same
     under unigram counts plus one half). All unknown words together count as one more type.
 
+    A training text scores high merely because it was counted. `left_out_score` is what it gets
+    from the counts of all other texts, so that is the one to filter by.
+
     A repeated row is counted and scored each time. Where `is_training` is null the row is held
-    out. Without any training rows every score is 0. `block_bytes` affects only memory.
+    out. Without any training rows every score is 0. An empty table gives no rows, and extra
+    columns are ignored. `block_bytes` affects only memory; a longer text is a block of its own.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
@@ -154,8 +159,8 @@ def _even_weights(order: int) -> np.ndarray:
 def _estimates(block: CountedBlock, totals: Totals) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each token's bucket, and its maximum-likelihood estimate of every order."""
     buckets = np.zeros(block.offsets[-1], np.int64)
-    uniform = np.full(len(buckets), 1 / (totals.types + 1))
-    estimates = [block.counts[0] / totals.tokens if totals.tokens else uniform]
+    unigrams = block.counts[0] / np.maximum(totals.tokens, 1)
+    estimates = [np.where(totals.tokens > 0, unigrams, 1 / (totals.types + 1))]
     for shorter, counts in zip(block.counts, block.counts[1:]):
         contexts = np.roll(shorter, 1)
         contexts[block.offsets[:-1]] = totals.documents
@@ -183,12 +188,21 @@ def _fit_bucket(cells: pa.Table, even: np.ndarray) -> pa.Table:
     return pa.table({"bucket": [bucket], "weights": [weights]})
 
 
-def _score(rows: pa.Table, training: Totals, weights: np.ndarray) -> pa.Table:
-    block = counted_block(rows, "totals")
-    buckets, estimates = _estimates(block, training)
+def _log_probabilities(block: CountedBlock, totals: Totals, weights: np.ndarray) -> np.ndarray:
+    buckets, estimates = _estimates(block, totals)
     shares = weights.reshape(-1, weights.shape[-1]).T
-    estimates = [1 / (training.types + 1), *estimates]
+    estimates = [1 / (totals.types + 1), *estimates]
     mixed = sum(share[buckets] * estimate for share, estimate in zip(shares, estimates))
+    return row_sums(np.log10(mixed), block.offsets)
+
+
+def _score(rows: pa.Table, training: Totals, weights: np.ndarray) -> pa.Table:
+    block = counted_block(rows, "totals")
+    score = left_out = _log_probabilities(block, training, weights)
+    if block.part != UNSEEN:
+        sizes = np.diff(block.offsets)
+        others = Totals(training.documents - 1, training.tokens - sizes.repeat(sizes), training.types)
+        left_out = _log_probabilities(block.without_own(), others, weights)
     base = (block.counts[0] + 0.5) / (training.tokens + 0.5 * (training.types + 1))
     return pa.table(
         {
@@ -197,6 +211,7 @@ def _score(rows: pa.Table, training: Totals, weights: np.ndarray) -> pa.Table:
             "n_tokens": np.diff(block.offsets),
             "n_known": row_sums(block.counts[0] > 0, block.offsets),
             "base_score": row_sums(np.log10(base), block.offsets),
-            "score": row_sums(np.log10(mixed), block.offsets),
+            "score": score,
+            "left_out_score": left_out,
         }
     )

@@ -4,10 +4,16 @@ A row per n-gram would shuffle many times the corpus. So documents are stored in
 numbers. For each order, a block sends the hashes of its distinct n-grams, sorted and packed, to
 shards that each own a range of hashes, and gets back the totals in the same order. However
 frequent an n-gram is, its shard hears of it once per block.
+
+Blocks and shards both grow with the corpus, so a row from each to each would be quadratic. No
+sender addresses more than `FAN_OUT` ranges. If there are more shards than that, a relay merges
+the requests of several senders for one range, asks for them as one sender, and hands the answers
+back. Every level of relays carries the same number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -20,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.llm.arrays import list_array, offsets_of, pack, unpack
+from tablecontext.llm.arrays import list_array, offsets_of, owners, pack, unpack
 from tablecontext.llm.hashing import combine
 from tablecontext.llm.words import split_words, text_portions
 from tablecontext.operators.ordering import ORDINAL, number_sorted
@@ -28,6 +34,7 @@ from tablecontext.scratch import materialize
 
 # The parts of a corpus. Both of the first two are counted, but the second can be taken out again.
 RETAINED, DELETED, UNSEEN = 0, 1, 2
+FAN_OUT = 256
 
 _END = np.uint64(0x2545F4914F6CDD1D)
 _BLOCKS = "part int, tokens long, doc_ids array<long>, sizes binary, hashes binary, words binary"
@@ -36,13 +43,23 @@ _TOTALS = "shard int, block int, part int, totals binary, retained binary, types
 
 
 class CountedBlock(NamedTuple):
-    """For each order, the count of the n-gram that ends at each token of some documents."""
+    """For each order, the hash and the count of the n-gram that ends at each token of some texts."""
 
     part: int
     doc_ids: pa.Array
     offsets: np.ndarray
+    hashes: list[np.ndarray]
     counts: list[np.ndarray]
 
+    def without_own(self) -> CountedBlock:
+        """The counts that each document would see if it had not been counted itself."""
+        documents, counts = owners(self.offsets), []
+        for hashes, totals in zip(self.hashes, self.counts):
+            pairs = combine(hashes, documents)
+            _, places, own = np.unique(pairs, return_inverse=True, return_counts=True)
+            counts.append(totals - own[places])
+        return self._replace(counts=counts)
+
 
 def store_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Rows of `doc_id`, `text` and `part` in numbered blocks of one part each, and how many."""
@@ -58,10 +75,13 @@ def exchange_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     Deleted blocks also get the counts in the `retained` part alone. `types` adds up to the
     number of distinct n-grams counted.
     """
+    levels = max(1, math.ceil(math.log(shards, FAN_OUT)))
+    fan = math.ceil(shards ** (1 / levels))
+    split = _Split(fan, (2**64 - 1) // fan**levels * fan ** (levels - 1))
     requests = blocks.drop("doc_ids").mapInArrow(
-        partial(_request_counts, order=order, shards=shards), _REQUESTS
+        partial(_request_counts, order=order, split=split), _REQUESTS
     )
-    totals = requests.repartitionById(shards, "shard").mapInArrow(_sum_shard, _TOTALS)
+    totals = _answered(requests, split, levels - 1, fan**levels)
     return materialize(totals.withColumn("order", F.lit(order)))
 
 
@@ -72,13 +92,12 @@ def counted_block(rows: pa.Table, column: str) -> CountedBlock:
     """
     rows = rows.sort_by([("order", "ascending"), ("shard", "ascending")])
     (block,) = rows.slice(0, 1).to_pylist()
-    counts = []
-    for order, keys in zip(range(1, pc.max(rows["order"]).as_py() + 1), _ngram_hashes(block)):
-        answers = rows[column].filter(pc.equal(rows["order"], order)).to_pylist()
-        totals = np.concatenate([unpack(answer) for answer in answers])
+    hashes, counts = list(islice(_ngram_hashes(block), pc.max(rows["order"]).as_py())), []
+    for order, keys in enumerate(hashes, 1):
+        totals = _unpacked(rows[column].filter(pc.equal(rows["order"], order)))
         counts.append(totals[np.unique(keys, return_inverse=True)[1]].astype(float))
     doc_ids = pa.array(block["doc_ids"], pa.int64())
-    return CountedBlock(block["part"], doc_ids, _offsets(block), counts)
+    return CountedBlock(block["part"], doc_ids, _offsets(block), hashes, counts)
 
 
 def _gather_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -124,42 +143,97 @@ def _ngram_hashes(block: dict) -> Iterator[np.ndarray]:
         keys = combine(contexts, tokens)
 
 
-def _request_counts(
-    batches: Iterable[pa.RecordBatch], order: int, shards: int
-) -> Iterator[pa.RecordBatch]:
-    lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        (keys,) = islice(_ngram_hashes(block), order - 1, order)
-        keys, counts = np.unique(keys, return_counts=True)
-        cuts = np.append(np.searchsorted(keys, lowest), len(keys))
-        asked = np.flatnonzero(np.diff(cuts))
+class _Split(NamedTuple):
+    """How a sender divides its range of hashes: into `fan` ranges of `width`."""
+
+    fan: int
+    width: int
+
+    def requests(
+        self, own_range: int, sender: int, part: int, keys: np.ndarray, counts: np.ndarray
+    ) -> pa.RecordBatch:
+        ranges = own_range * self.fan + np.arange(self.fan, dtype=np.uint64)
+        cuts = np.append(np.searchsorted(keys, ranges * np.uint64(self.width)), len(keys))
         spans = [slice(*span) for span in pairwise(np.unique(cuts))]
-        yield pa.record_batch(
+        return pa.record_batch(
             {
-                "shard": asked.astype(np.int32),
-                "block": np.full(len(asked), block["block"], np.int32),
-                "part": np.full(len(asked), block["part"], np.int32),
+                "shard": ranges[np.diff(cuts) > 0].astype(np.int32),
+                "block": np.full(len(spans), sender, np.int32),
+                "part": np.full(len(spans), part, np.int32),
                 "gaps": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
-                "counts": [pack(counts[span] * (block["part"] != UNSEEN)) for span in spans],
+                "counts": [pack(counts[span]) for span in spans],
             }
         )
 
 
+def _request_counts(
+    batches: Iterable[pa.RecordBatch], order: int, split: _Split
+) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        (keys,) = islice(_ngram_hashes(block), order - 1, order)
+        keys, counts = np.unique(keys, return_counts=True)
+        yield split.requests(0, block["block"], block["part"], keys, counts * (block["part"] != UNSEEN))
+
+
+def _answered(requests: DataFrame, split: _Split, relay_levels: int, shards: int) -> DataFrame:
+    """One row of totals for each request, from the shards or through further levels of relays."""
+    if not relay_levels:
+        return requests.repartitionById(shards, "shard").mapInArrow(_sum_shard, _TOTALS)
+    finer = _Split(split.fan, split.width // split.fan)
+
+    def relay(key: tuple, own: pa.Table) -> pa.Table:
+        keys, places, counts, _ = _merged(own)
+        sender = (value.as_py() for value in key)
+        return pa.table(finer.requests(*sender, keys, np.bincount(places, counts)))
+
+    relayed = materialize(requests).selectExpr("*", f"int(block div {split.fan}) AS relay")
+    relays = relayed.groupBy("shard", "relay", "part")
+    answers = _answered(relays.applyInArrow(relay, _REQUESTS), finer, relay_levels - 1, shards)
+    answers = materialize(answers).selectExpr("*", f"int(shard div {split.fan}) AS wider")
+    return relays.cogroup(answers.groupBy("wider", "block", "part")).applyInArrow(_hand_back, _TOTALS)
+
+
+def _merged(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The distinct keys, each asked key's place among them and its count, and the requests' sizes."""
+    asked = [np.cumsum(unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
+    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    return keys, places, _unpacked(requests["counts"]), list(map(len, asked))
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([unpack(packed) for packed in column.to_pylist()])
+
+
 def _sum_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    requests = pa.concat_batches(batches)
-    keys = [np.cumsum(unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
-    sizes, parts = list(map(len, keys)), requests["part"].to_numpy()
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([unpack(packed) for packed in requests["counts"].to_pylist()])
-    totals = np.bincount(places, counts)
-    retained = np.bincount(places, counts * np.repeat(parts == RETAINED, sizes))
-    asked = np.split(places, offsets_of(sizes)[1:-1])
+    if batches := list(batches):
+        requests = pa.Table.from_batches(batches)
+        _, places, counts, sizes = _merged(requests)
+        totals = np.bincount(places, counts)
+        is_retained = np.repeat(requests["part"].to_numpy() == RETAINED, sizes)
+        found = totals, np.bincount(places, counts * is_retained), np.count_nonzero(totals)
+        yield from _answers(requests, places, sizes, *found).to_batches()
+
+
+def _hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    answers = answers.sort_by("shard")
+    _, places, _, sizes = _merged(requests)
+    retained = _unpacked(answers["retained"]) if answers["part"][0].as_py() == DELETED else None
+    found = _unpacked(answers["totals"]), retained, pc.sum(answers["types"]).as_py()
+    return _answers(requests, places, sizes, *found)
+
+
+def _answers(
+    requests: pa.Table,
+    places: np.ndarray,
+    sizes: list[int],
+    totals: np.ndarray,
+    retained: np.ndarray | None,
+    types: int,
+) -> pa.Table:
+    asked, parts = np.split(places, offsets_of(sizes)[1:-1]), requests["part"].to_numpy()
     answers = {
         "totals": [pack(totals[own]) for own in asked],
         "retained": [pack(retained[own]) if p == DELETED else b"" for own, p in zip(asked, parts)],
-        "types": np.pad([np.count_nonzero(totals)], (0, len(asked) - 1)),
+        "types": np.pad([types], (0, len(asked) - 1)),
     }
-    yield pa.record_batch({name: requests[name] for name in ("shard", "block", "part")} | answers)
+    return pa.table({name: requests[name] for name in ("shard", "block", "part")} | answers)

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablecontext.llm import jobs
+from tablecontext.llm import jobs, ngram_counts
+from tablecontext.llm.arrays import unpack
 from tablecontext.llm.language_model import mixture_weights, score_documents
 from tests.llm.support import (
     ODD_TEXTS,
@@ -59,6 +60,28 @@ def test_scores_are_the_learned_mixture_of_plain_counts(spark, as_on_a_cluster):
     assert np.allclose(scored.weights.sum(axis=-1), 1)
     assert not scored.weights[0, 0, 2:].any() and not scored.weights[:, 0, 3].any()
     assert scored.weights[6, 1, 2:].sum() > 0.8
+    assert all(row.left_out_score == row.score for row in rows if row.held_out)
+    counts -= Counter(gram[cut:] for gram in trigrams(texts[2]) for cut in range(3))
+    contexts -= Counter(gram[cut:2] for gram in trigrams(texts[2]) for cut in range(3))
+    (left_out,) = [row.left_out_score for row in rows if row.doc_id == 2]
+    assert left_out == pytest.approx(sum(map(log_probability, trigrams(texts[2]))))
+
+
+def test_relays_bound_the_rows_of_a_block_and_change_no_count(spark, monkeypatch):
+    docs = documents(spark, [chain_text(seed, 60) for seed in range(60)])
+    texts = docs.selectExpr("doc_id", "text", "int(doc_id % 3) AS part")
+    blocks, _ = ngram_counts.store_blocks(texts, block_bytes=1000)
+
+    def exchanged():
+        rows = ngram_counts.exchange_counts(blocks, 2, shards=25).orderBy("block", "shard").collect()
+        totals = [count for row in rows for count in unpack(row.totals)]
+        retained = [count for row in rows if row.retained for count in unpack(row.retained)]
+        most_rows = max(Counter(row.block for row in rows).values())
+        return most_rows, totals, retained, sum(row.types for row in rows)
+
+    direct = exchanged()
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", 3)
+    assert direct[0] > 20 and exchanged() == (3, *direct[1:])
 
 
 def test_expectation_maximisation_recovers_a_known_mixture():
@@ -70,7 +93,7 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 
 def test_without_training_rows_every_text_is_certain(spark):
     scores = score_documents(documents(spark, ["a b", None]), F.lit(False), order=1).scores
-    assert rows_of(scores) == [(0, True, 3, 0, 0.0, 0.0), (1, True, 1, 0, 0.0, 0.0)]
+    assert rows_of(scores) == [(0, True, 3, 0, 0.0, 0.0, 0.0), (1, True, 1, 0, 0.0, 0.0, 0.0)]
 
 
 def test_an_empty_table_has_no_scores(spark):
