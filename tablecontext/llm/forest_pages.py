@@ -20,7 +20,7 @@ _ROUNDING = 1e-9
 def hash_vectors(
     batches: Iterable[pa.RecordBatch], trees: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """One string of random-hyperplane bits per tree for each `id`, `vector` and `scale`.
+    """One string of random-hyperplane bits per tree for each `id`, `band`, `vector` and `scale`.
 
     A vector is divided by its scale and padded to length 1 with one more component, so that a
     larger inner product means a smaller angle (Neyshabur and Srebro, 2015).
@@ -39,6 +39,7 @@ def hash_vectors(
                 yield pa.record_batch(
                     {
                         "id": rows["id"],
+                        "band": rows["band"],
                         "size": np.full(len(rows), size, np.int32),
                         "vector": binary_array(offsets * size, values),
                         "hashes": list_array(offsets * trees, (bits >> 1).view(np.int64)),

@@ -8,6 +8,11 @@ A search first descends each tree to the longest prefix that has a few matches.
 all trees together, to the depth at which anything nearer than its worst result so far would have
 been met with the wanted probability (Aumüller and others, 2019). Queries with close neighbours
 stay deep and are cheap; the others climb as far as they must.
+
+Hashing treats a vector relative to the longest one near it, and short ones would all look alike
+beside one that is very long. So vectors are divided into bands whose lengths differ by a factor
+of two at most (Yan and others, 2018). Each band has its own trees and its own depth, and one whose
+vectors are too short to improve a result is not climbed at all.
 """
 
 from __future__ import annotations
@@ -19,28 +24,33 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecontext.functions.sql import number_array
 from tablecontext.llm.forest_pages import HASH_BITS, hash_vectors, search_pages
 from tablecontext.llm.steps import in_slices, working_tables
-from tablecontext.operators.frames import top_per_group
+from tablecontext.operators.frames import small_frame, top_per_group
 from tablecontext.scratch import materialize
 
 TREES = 32
 PAGE_ENTRIES = 2048
 RECALL = 0.9
 
-_PAGE = ["size", "tree", "prefix"]
-_HASHED = "id long, size int, vector binary, hashes array<long>"
+_PAGE = ["size", "band", "tree", "prefix"]
+_HASHED = "id long, band int, size int, vector binary, hashes array<long>"
+_BANDS = "band int, page_bits int, max_norm double"
 _MATCHES_PER_RESULT = 3
 _PAGE_BYTES_AT_ONCE = 4 << 20
 
 
 class Forest(NamedTuple):
-    """`pages` has the sorted `entries` per vector `size`, `tree` and `prefix` of `page_bits`."""
+    """`pages` has the sorted `entries` per vector `size`, `band`, `tree` and `prefix`.
+
+    `bands` has each band's `max_norm` and the `page_bits` of its prefixes. The exponents of a
+    double allow for about a thousand bands, so that table is always small.
+    """
 
     pages: DataFrame
-    page_bits: int
+    bands: DataFrame
     page_entries: int
-    max_norm: float
     trees: int
     seed: int
 
@@ -55,17 +65,21 @@ def build_forest(
     """
     with working_tables(vectors.sparkSession) as keep:
         usable = materialize(_usable(vectors))
-        count, max_norm = usable.selectExpr("count(*)", "coalesce(max(norm), 1)").first()
-        page_bits = (2 * count // page_entries).bit_length()
-        hashed = _hash(usable.withColumn("scale", F.lit(max_norm)), trees, seed)
-        entries = hashed.selectExpr(
+        (longest,) = usable.selectExpr("coalesce(max(norm), 1)").first()
+        banded = usable.selectExpr("*", f"int(log2({longest!r}D) - log2(norm)) AS band")
+        measured = banded.groupBy("band").agg(F.count("*"), F.max("norm")).collect()
+        bands = [(band, (2 * n // page_entries).bit_length(), norm) for band, n, norm in measured]
+        bands = F.broadcast(small_frame(vectors.sparkSession, bands, _BANDS))
+        hashed = _hash(banded.join(bands, "band").withColumnRenamed("max_norm", "scale"), trees, seed)
+        entries = hashed.join(bands, "band").selectExpr(
             "size",
+            "band",
             "tree",
-            f"shiftright(hash, {HASH_BITS - page_bits}) AS prefix",
+            f"shiftright(hash, {HASH_BITS} - page_bits) AS prefix",
             "struct(hash, id, vector) AS entries",
         )
         pages = keep(in_slices(entries, _PAGE, "entries.id", "entries", page_entries))
-    return Forest(pages, page_bits, page_entries, max_norm, trees, seed)
+    return Forest(pages, bands, page_entries, trees, seed)
 
 
 def nearest_neighbours(
@@ -77,6 +91,7 @@ def nearest_neighbours(
     `query_id`, `rank` from 1, `vec_id` and the exact `score`; a tie goes to the smaller id. Only
     vectors of one length are compared, and a query with fewer candidates gets them all.
     Queries take part on the same terms as indexed rows, and those that share an id are merged.
+    Extra columns are ignored, and an empty table gives no rows.
     """
     if count < 1 or not 0 < recall < 1:
         raise ValueError("count must be positive and recall between 0 and 1")
@@ -85,16 +100,22 @@ def nearest_neighbours(
         asked = materialize(_usable(queries))
         distinct = asked.selectExpr("vector", "norm AS scale").distinct()
         distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-        hashed = _hash(distinct, forest.trees, forest.seed)
+        numbers = number_array([row.band for row in forest.bands.collect()], "int")
+        in_bands = distinct.selectExpr("*", f"explode({numbers}) AS band")
+        hashed = _hash(in_bands, forest.trees, forest.seed)
         deepest = hashed.selectExpr("*", f"{HASH_BITS} AS depth", "double('-inf') AS floor")
         first = _visit(forest, deepest, wanted, _MATCHES_PER_RESULT * wanted)
         first = materialize(_ranked(first, "query", wanted))
         floors = first.where(F.col("rank") == wanted).selectExpr("query AS id", "score AS floor")
-        depths = distinct.join(floors, "id", "left").selectExpr(
-            "id", f"{_depth(forest, recall)} AS depth", "coalesce(floor, double('-inf')) AS floor"
+        depths = (
+            in_bands.join(floors, "id", "left")
+            .join(forest.bands, "band")
+            .where("floor IS NULL OR floor / scale / max_norm < 1 + 1e-9")
+            .withColumn("depth", F.expr(_depth(forest, recall)))
+            .selectExpr("id", "band", "depth", "coalesce(floor, double('-inf')) AS floor")
         )
         # At the root all trees hold the same vectors.
-        climbed = hashed.join(materialize(depths), "id").where("depth > 0 OR tree = 0")
+        climbed = hashed.join(materialize(depths), ["id", "band"]).where("depth > 0 OR tree = 0")
         found = _visit(forest, climbed, wanted, 0).union(first.drop("rank"))
         askers = asked.withColumnRenamed("id", "query_id").join(distinct, "vector")
         hits = materialize(_ranked(found, "query", wanted)).join(
@@ -114,13 +135,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _hash(vectors: DataFrame, trees: int, seed: int) -> DataFrame:
     kernel = partial(hash_vectors, trees=trees, seed=seed)
-    hashed = materialize(vectors.select("id", "vector", "scale").mapInArrow(kernel, _HASHED))
-    return hashed.selectExpr("id", "size", "vector", "posexplode(hashes) AS (tree, hash)")
+    hashed = materialize(vectors.select("id", "band", "vector", "scale").mapInArrow(kernel, _HASHED))
+    return hashed.selectExpr("* EXCEPT (hashes)", "posexplode(hashes) AS (tree, hash)")
 
 
 def _depth(forest: Forest, recall: float) -> str:
     """SQL for the longest prefix that a vector scoring `floor` is likely enough to share."""
-    cosine = f"greatest(least(floor / scale / {forest.max_norm!r}D, 1), -1)"
+    cosine = "greatest(least(floor / scale / max_norm, 1), -1)"
     same_bit = f"least(greatest(1 - acos({cosine}) / pi(), 1e-9), 1 - 1e-9)"
     per_tree = 1 - (1 - recall) ** (1 / forest.trees)
     bits = f"floor({math.log(per_tree)!r}D / ln({same_bit}))"
@@ -129,10 +150,11 @@ def _depth(forest: Forest, recall: float) -> str:
 
 def _visit(forest: Forest, probes: DataFrame, count: int, min_matches: int) -> DataFrame:
     """Send each probe to the pages below its prefix of `depth` bits, and search them."""
-    spare = f"greatest({forest.page_bits} - depth, 0)"
-    first = f"shiftleft(shiftright(hash, {HASH_BITS - forest.page_bits} + {spare}), {spare})"
-    routed = probes.selectExpr(
+    spare = "greatest(page_bits - depth, 0)"
+    first = f"shiftleft(shiftright(hash, {HASH_BITS} - page_bits + {spare}), {spare})"
+    routed = probes.join(forest.bands, "band").selectExpr(
         "size",
+        "band",
         "tree",
         f"explode(sequence({first}, {first} + shiftleft(1L, {spare}) - 1)) AS prefix",
         "struct(hash, id, depth, floor, vector) AS probes",

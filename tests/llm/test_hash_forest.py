@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablecontext.llm import jobs
+from tablecontext.llm import hash_forest, jobs
 from tablecontext.llm.forest_pages import HASH_BITS, prefix_ranges
 from tablecontext.llm.hash_forest import build_forest, nearest_neighbours
 from tablecontext.operators.frames import small_frame
@@ -50,6 +50,28 @@ def test_uneven_lengths_and_a_third_of_copies_in_small_pages(spark, as_on_a_clus
     assert recall_of(result, vectors, range(0, 1500, 20), 10) >= 0.9
 
 
+def test_one_long_vector_does_not_end_the_pruning(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(100, 32))[rng.integers(0, 100, 6000)] + rng.normal(0, 0.2, (6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= 10
+    rows = small_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    forest, visit, products = build_forest(rows, trees=8, page_entries=20_000), hash_forest._visit, []
+    pages = {row[:2]: np.array(row[2]) for row in rows_of(forest.pages, "band", "tree", "entries.hash")}
+
+    def counted(forest, probes, count, min_matches):
+        for band, tree, own, depth in rows_of(probes, "band", "tree", "hash", "depth"):
+            probe = pa.array([{"hash": own, "depth": depth}])
+            low, high = prefix_ranges(pages[band, tree], probe, min_matches)
+            products.extend(high - low)
+        return visit(forest, probes, count, min_matches)
+
+    monkeypatch.setattr(hash_forest, "_visit", counted)
+    result = nearest_neighbours(forest, rows.where("vec_id % 100 = 0"), 5)
+    assert recall_of(result, vectors, range(0, 6000, 100), 5) >= 0.9
+    assert sum(products) < 60 * 6000 / 10
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0, 0.0])]
