@@ -70,7 +70,8 @@ def build_forest(
         measured = banded.groupBy("band").agg(F.count("*"), F.max("norm")).collect()
         bands = [(band, (2 * n // page_entries).bit_length(), norm) for band, n, norm in measured]
         bands = F.broadcast(small_frame(vectors.sparkSession, bands, _BANDS))
-        hashed = _hash(banded.join(bands, "band").withColumnRenamed("max_norm", "scale"), trees, seed)
+        scaled = banded.join(bands, "band").withColumnRenamed("max_norm", "scale")
+        hashed = _hash(scaled, trees, seed)
         entries = hashed.join(bands, "band").selectExpr(
             "size",
             "band",
@@ -135,7 +136,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _hash(vectors: DataFrame, trees: int, seed: int) -> DataFrame:
     kernel = partial(hash_vectors, trees=trees, seed=seed)
-    hashed = materialize(vectors.select("id", "band", "vector", "scale").mapInArrow(kernel, _HASHED))
+    needed = vectors.select("id", "band", "vector", "scale")
+    hashed = materialize(needed.mapInArrow(kernel, _HASHED))
     return hashed.selectExpr("* EXCEPT (hashes)", "posexplode(hashes) AS (tree, hash)")
 
 

@@ -201,7 +201,8 @@ def _score(rows: pa.Table, training: Totals, weights: np.ndarray) -> pa.Table:
     score = left_out = _log_probabilities(block, training, weights)
     if block.part != UNSEEN:
         sizes = np.diff(block.offsets)
-        others = Totals(training.documents - 1, training.tokens - sizes.repeat(sizes), training.types)
+        other_tokens = training.tokens - sizes.repeat(sizes)
+        others = Totals(training.documents - 1, other_tokens, training.types)
         left_out = _log_probabilities(block.without_own(), others, weights)
     base = (block.counts[0] + 0.5) / (training.tokens + 0.5 * (training.types + 1))
     return pa.table(

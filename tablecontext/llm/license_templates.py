@@ -30,7 +30,7 @@ _NOTICE_OPENINGS = (
     "This work is licensed under",
 )
 # Pairs of words by which a notice denies a licence. The `t` is that of `isn't`.
-DENIALS = tuple(f"{no} {verb}" for no in ("not", "never", "longer", "t") for verb in (*_VERBS, "be"))
+DENIALS = tuple(map(" ".join, product(("not", "never", "longer", "t"), (*_VERBS, "be"))))
 
 # The SPDX identifier, category and customary names of each licence.
 _NAMES = (
@@ -58,7 +58,12 @@ _NAMES = (
     ("SSPL-1.0", RESTRICTED, "the Server Side Public License", "the SSPL"),
 )
 # The conditions of the Creative Commons licences, as they are spelled out.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 # The headings of licences whose full texts are long.
 _TITLES = (
     ("Apache-2.0", PERMISSIVE, "Apache License, Version 2.0, January 2004"),

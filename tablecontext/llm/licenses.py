@@ -78,7 +78,7 @@ def scan_licenses(
     closest = f"""array_max(transform(
         filter({table}, t -> size(own) BETWEEN t.fewest AND t.most
             AND forall(t.naming, bigram -> array_contains(own, bigram))
-            AND forall(own, bigram -> bigram NOT IN ({denials}) OR array_contains(t.bigrams, bigram))),
+            AND forall(own, b -> b NOT IN ({denials}) OR array_contains(t.bigrams, b))),
         t -> struct(
             2 * size(array_intersect(own, t.bigrams)) / (size(own) + size(t.bigrams)) AS dice,
             size(t.bigrams) AS length, t.license AS license, t.category AS category)))"""

@@ -179,7 +179,9 @@ def _rounded_up(rows: DataFrame, most: int, seed: int, fan_in: int) -> DataFrame
     return union_all(each.select("document.*") for each in winners)
 
 
-def _tournament(members: DataFrame, most: int, seed: int, fan_in: int) -> tuple[DataFrame, DataFrame]:
+def _tournament(
+    members: DataFrame, most: int, seed: int, fan_in: int
+) -> tuple[DataFrame, DataFrame]:
     """Each `document` that wins a further copy, and for each `pool` the one left undecided.
 
     A pool's documents are dealt by hash to the leaves of a tree. Each node decides all but one
@@ -187,7 +189,8 @@ def _tournament(members: DataFrame, most: int, seed: int, fan_in: int) -> tuple[
     """
     draw = f"xxhash64({seed}L, document)"
     leaf = f"pmod({draw}, ceil(rivals / {fan_in})) AS node"
-    members = members.selectExpr("pool", leaf, f"struct({draw} AS draw, document, room, mass) member")
+    member = f"struct({draw} AS draw, document, room, mass) AS member"
+    members = members.selectExpr("pool", leaf, member)
     winners = []
     while not winners or fan_in ** len(winners) < most:
         listed = F.sort_array(F.collect_list("member")).alias("members")
@@ -207,7 +210,8 @@ def _settled(residuals: DataFrame, small: DataFrame) -> DataFrame:
     paired = residuals.join(small.groupBy("pool").agg(*amounts), "pool", "full").fillna(0)
     without, beside = "(small_mass + mass)", "(small_mass + mass - room)"
     shortfall, excess = f"greatest({without} - small_room, 0)", f"greatest(-{beside}, 0)"
-    is_taken = f"room > 0 AND IF({excess} = {shortfall}, mass >= room div 2, {excess} < {shortfall})"
+    is_better = f"IF({excess} = {shortfall}, mass >= room div 2, {excess} < {shortfall})"
+    is_taken = f"room > 0 AND {is_better}"
     chance = f"greatest(try_divide(double(IF(is_taken, {beside}, {without})), small_room), 0)"
     judged = paired.selectExpr("*", f"{is_taken} AS is_taken")
     return judged.selectExpr("pool", "document", "is_taken", f"{chance} AS chance")

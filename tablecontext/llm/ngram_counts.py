@@ -43,7 +43,7 @@ _TOTALS = "shard int, block int, part int, totals binary, retained binary, types
 
 
 class CountedBlock(NamedTuple):
-    """For each order, the hash and the count of the n-gram that ends at each token of some texts."""
+    """For each order, the hash and count of the n-gram that ends at each token of some texts."""
 
     part: int
     doc_ids: pa.Array
@@ -172,7 +172,8 @@ def _request_counts(
     for block in (block for batch in batches for block in batch.to_pylist()):
         (keys,) = islice(_ngram_hashes(block), order - 1, order)
         keys, counts = np.unique(keys, return_counts=True)
-        yield split.requests(0, block["block"], block["part"], keys, counts * (block["part"] != UNSEEN))
+        counted = counts * (block["part"] != UNSEEN)
+        yield split.requests(0, block["block"], block["part"], keys, counted)
 
 
 def _answered(requests: DataFrame, split: _Split, relay_levels: int, shards: int) -> DataFrame:
@@ -190,11 +191,12 @@ def _answered(requests: DataFrame, split: _Split, relay_levels: int, shards: int
     relays = relayed.groupBy("shard", "relay", "part")
     answers = _answered(relays.applyInArrow(relay, _REQUESTS), finer, relay_levels - 1, shards)
     answers = materialize(answers).selectExpr("*", f"int(shard div {split.fan}) AS wider")
-    return relays.cogroup(answers.groupBy("wider", "block", "part")).applyInArrow(_hand_back, _TOTALS)
+    paired = relays.cogroup(answers.groupBy("wider", "block", "part"))
+    return paired.applyInArrow(_hand_back, _TOTALS)
 
 
 def _merged(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """The distinct keys, each asked key's place among them and its count, and the requests' sizes."""
+    """The distinct keys, each asked key's place among them and its count, and request sizes."""
     asked = [np.cumsum(unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
     keys, places = np.unique(np.concatenate(asked), return_inverse=True)
     return keys, places, _unpacked(requests["counts"]), list(map(len, asked))

@@ -44,7 +44,7 @@ class Trie(NamedTuple):
 
 
 def conversation_trie(turns: DataFrame) -> Trie:
-    """The trie of a table of `conv_id`, `turn`, `role` and `text`. See the two steps for details."""
+    """The trie of a table of `conv_id`, `turn`, `role` and `text`. Its two steps give details."""
     return build_trie(turn_sequences(turns))
 
 
@@ -131,7 +131,7 @@ def _named_prefixes(sequences: DataFrame, height: int) -> DataFrame:
 
 
 def _halved(pieces: DataFrame, height: int) -> DataFrame:
-    """Cut pieces of at most `height` turns, which lead from `top` to `bottom`, into single turns."""
+    """Cut pieces of at most `height` turns, leading from `top` to `bottom`, into single turns."""
     if height == 1:
         turn = ["turns[0].depth AS depth", "turns[0].n_words AS n_words"]
         return pieces.selectExpr("conv_id", "top AS parent", "bottom AS node", *turn)

@@ -104,7 +104,8 @@ class Network(NamedTuple):
     def _step(self, buckets: np.ndarray, sizes: np.ndarray, labels: np.ndarray, rate: float):
         """Passages share few subwords but all of the output layer, so its gradient is a mean."""
         starts = offsets_of(sizes)[:-1]
-        hidden = np.array([np.add.reduceat(row[buckets], starts) for row in self.embeddings]) / sizes
+        sums = [np.add.reduceat(row[buckets], starts) for row in self.embeddings]
+        hidden = np.array(sums) / sizes
         errors = softmax(hidden.T @ self.output)
         errors[np.arange(len(labels)), labels] -= 1
         moves = (-rate * self.output @ errors.T / sizes).astype(np.float32)

@@ -52,12 +52,15 @@ def test_uneven_lengths_and_a_third_of_copies_in_small_pages(spark, as_on_a_clus
 
 def test_one_long_vector_does_not_end_the_pruning(spark, monkeypatch):
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(100, 32))[rng.integers(0, 100, 6000)] + rng.normal(0, 0.2, (6000, 32))
+    centres = rng.normal(size=(100, 32))
+    vectors = centres[rng.integers(0, 100, 6000)] + rng.normal(0, 0.2, (6000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[1] *= 10
     rows = small_frame(spark, enumerate(vectors.tolist()), SCHEMA)
-    forest, visit, products = build_forest(rows, trees=8, page_entries=20_000), hash_forest._visit, []
-    pages = {row[:2]: np.array(row[2]) for row in rows_of(forest.pages, "band", "tree", "entries.hash")}
+    forest = build_forest(rows, trees=8, page_entries=20_000)
+    visit, products = hash_forest._visit, []
+    stored = rows_of(forest.pages, "band", "tree", "entries.hash")
+    pages = {(band, tree): np.array(hashes) for band, tree, hashes in stored}
 
     def counted(forest, probes, count, min_matches):
         for band, tree, own, depth in rows_of(probes, "band", "tree", "hash", "depth"):

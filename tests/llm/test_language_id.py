@@ -46,7 +46,7 @@ def test_logits_average_the_embeddings_of_all_subwords():
     def subwords(text):
         runs = regex.findall(r"[\p{L}\p{M}]+", unicodedata.normalize("NFD", text or "").lower())
         framed = [f" {run} " for run in runs]
-        spans = [w[at : at + n] for w in framed for n in range(1, 5) for at in range(len(w) - n + 1)]
+        spans = [w[i : i + n] for w in framed for n in range(1, 5) for i in range(len(w) - n + 1)]
         return [span for span in spans if span != " "]
 
     texts = [*ODD_TEXTS, "l'été, l'été 2x4"]
@@ -90,7 +90,8 @@ def test_a_model_of_an_empty_table_determines_nothing(spark):
 
 def test_copies_and_partitioning_do_not_change_the_model(spark):
     docs, training = labelled(spark, {"north": 30, "south": 30}), Training(40, epochs=1)
-    one, other = (fit_identifier(rows, training) for rows in (docs, docs.union(docs).repartition(5)))
+    doubled = docs.union(docs).repartition(5)
+    one, other = fit_identifier(docs, training), fit_identifier(doubled, training)
     assert np.array_equal(np.hstack(one.network), np.hstack(other.network))
     assert one.calibration == other.calibration
 

@@ -73,7 +73,8 @@ def test_relays_bound_the_rows_of_a_block_and_change_no_count(spark, monkeypatch
     blocks, _ = ngram_counts.store_blocks(texts, block_bytes=1000)
 
     def exchanged():
-        rows = ngram_counts.exchange_counts(blocks, 2, shards=25).orderBy("block", "shard").collect()
+        answers = ngram_counts.exchange_counts(blocks, 2, shards=25)
+        rows = answers.orderBy("block", "shard").collect()
         totals = [count for row in rows for count in unpack(row.totals)]
         retained = [count for row in rows if row.retained for count in unpack(row.retained)]
         most_rows = max(Counter(row.block for row in rows).values())

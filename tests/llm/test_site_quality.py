@@ -72,7 +72,8 @@ def test_every_telling_word_is_a_marker(spark):
     docs = documents(spark, texts)
     models = fit_classifiers(docs, docs.selectExpr("doc_id", "doc_id % 2 AS odd"), ["odd"])
     assert set(models["odd"].markers) == set(words)
-    bare = models["odd"]._replace(intercept=0.0, measures=dict.fromkeys(models["odd"].measures, 0.0))
+    unmeasured = dict.fromkeys(models["odd"].measures, 0.0)
+    bare = models["odd"]._replace(intercept=0.0, measures=unmeasured)
     found = [odds for _, odds in rows_of(log_odds(documents(spark, words), {"odd": bare}))]
     assert found == [bare.markers[word] for word in words] and found[0] < 0 < found[1]
 
