@@ -98,7 +98,7 @@ def suggest_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every minimal set of columns that could be the primary key of files without a catalog."""
+    """Find every minimal set of columns that could be the primary key of a bare file."""
     line_items = shop_source(spark, data_dir).table("lineitem")
     return key_report(_bare_tables(spark, data_dir) | {"lineitem": line_items})
 

@@ -87,7 +87,8 @@ def deliver_item_files(spark: SparkSession, data_dir: str, output: str | None =
     folder = ItemFolder(spark, output_path(spark, output, "items"))
     deliver_to_folder(shop_migration(spark, data_dir).corpus(), folder)
     edge_count = "bigint(coalesce(array_size(relations.ids), 0)) AS edge_count"
-    return folder.items().selectExpr("id", "delivery_no", "filename", "collection", "text", edge_count)
+    columns = ["id", "delivery_no", "filename", "collection", "text", edge_count]
+    return folder.items().selectExpr(*columns)
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -90,7 +90,8 @@ def index_states(replies: DataFrame) -> DataFrame:
     """
     poll = f"""struct(
         logged_at, reply_id, IF({REPORTS_FAILURE}, 'failed', 'settled') AS state,
-        IF({REPORTS_FAILURE}, coalesce(nullif(error_text, ''), 'unknown error'), NULL) AS message)"""
+        IF({REPORTS_FAILURE}, coalesce(nullif(error_text, ''), 'unknown error'), NULL)
+            AS message)"""
     decides, decides_graph = decides_indexing(False), decides_indexing(True)
     return (
         replies.where(f"item_id != '' AND ({ACCEPTS_DOCUMENT} OR {decides})")

@@ -36,7 +36,8 @@ _CUTS = f"""aggregate(
         WHEN {_END} - {_START} = 1 OR upto[{_END} - 1] - before[{_START}] <= {{budget}}
             THEN struct(s.cuts || array({_END}) AS cuts, slice(s.ends, 2, size(s.ends)) AS ends)
         ELSE struct(s.cuts AS cuts, array_prepend(
-            s.ends, {_START} + int(array_position({_INNER_RANKS}, array_min({_INNER_RANKS})))) AS ends)
+            s.ends, {_START} + int(array_position({_INNER_RANKS}, array_min({_INNER_RANKS})))
+        ) AS ends)
         END,
     done -> done.cuts)"""
 _PIECES = """transform(

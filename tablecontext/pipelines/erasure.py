@@ -126,7 +126,8 @@ def _referring(
     """The rows that refer to these by one key and have not been `found` yet."""
     child, key = link
     targets = rows.select(*map(identifier, key.target_columns or parent.plan.primary_key))
-    referring = child.rows.join(broadcast_if_small(targets.toDF(*key.columns)), [*key.columns], "semi")
+    targets = broadcast_if_small(targets.toDF(*key.columns))
+    referring = child.rows.join(targets, list(key.columns), "left_semi")
     if child.plan.name in found:
         identity = F.struct(*map(identifier, child.key_columns))
         known = union_all(found[child.plan.name]).select(identity.alias("_known"))

@@ -29,8 +29,7 @@ from tablecontext.plans.describe import collect_plans, describe_schema
 from tablecontext.plans.table import Table, TablePlan
 from tablecontext.scratch import checkpoint, materialize, scratch_scope
 from tablecontext.sinks.store import SKIPPED_VIEWS, ContextStore
-from tablecontext.sources.base import Source, open_table
-from tablecontext.sources.dialect import ViewError
+from tablecontext.sources.base import Source, ViewError, open_table
 
 log = logging.getLogger(__name__)
 

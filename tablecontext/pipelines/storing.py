@@ -93,7 +93,8 @@ def store_table(
         else:
             target, items = DOCUMENTS, table_documents(table, options)
         items = items.withColumn("run_id", F.lit(run_id))
-        if target is DOCUMENTS and packs_stably(table.plan, options) and change.holds(target, source):
+        is_stable = target is DOCUMENTS and packs_stably(table.plan, options)
+        if is_stable and change.holds(DOCUMENTS, source):
             _patch_documents(change, source, items, run_id)
         else:
             if prune:
@@ -141,7 +142,7 @@ def _replace_items(
 
 
 def _patch_documents(change: Change, source: str, documents: DataFrame, run_id: int) -> None:
-    """Make the stored documents equal these. Digests find the difference, so no text is shuffled."""
+    """Make the stored documents equal these. They are compared by digest, not by their texts."""
     digest = f"unhex(sha2({to_json(f'struct({", ".join(DOCUMENT_COLUMNS)})')}, 256))"
     old = change.read(DOCUMENTS, source).selectExpr("id", f"{digest} AS old")
     paired = old.join(documents.selectExpr("id", f"{digest} AS new"), "id", "full")

@@ -44,7 +44,8 @@ def minimal_keys(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[list[s
         for field in rows.schema
         if isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, _UNFIT_TYPES)
     ]
-    count, *filled = rows.selectExpr("count(*)", *(f"count({identifier(n)})" for n in names)).first()
+    counts = (f"count({identifier(name)})" for name in names)
+    count, *filled = rows.selectExpr("count(*)", *counts).first()
     names = [name for name, values in zip(names, filled, strict=True) if values == count]
     if not names:
         return []
@@ -61,7 +62,7 @@ def minimal_keys(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[list[s
 
 
 def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `minimal_keys` of several tables, ranked from 1. A table without any has one blank row."""
+    """The `minimal_keys` of several tables, ranked from 1. A table without any has a blank row."""
     spark, report = next(iter(tables.values())).sparkSession, []
     for name, keys in zip(tables, for_each(spark, minimal_keys, tables.values()), strict=True):
         ranked = [(name, ",".join(key), len(key), rank) for rank, key in enumerate(keys, 1)]
@@ -90,7 +91,8 @@ def _confirmed(table: DataFrame, candidates: set[Columns], at_once: int) -> set[
             refuted = {candidate for candidate in candidates if candidate <= agreeing}
             standing = candidates - refuted
             grown = {candidate | {at} for candidate in refuted for at in everything - agreeing}
-            candidates = standing | {new for new in grown if not any(old <= new for old in standing)}
+            minimal = {new for new in grown if not any(old <= new for old in standing)}
+            candidates = standing | minimal
         held |= candidates.intersection(tested)
     return candidates
 

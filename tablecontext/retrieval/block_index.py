@@ -57,7 +57,9 @@ class BlockIndex:
     blocks: DataFrame
 
     @classmethod
-    def build(cls, index: KeywordIndex, path: str, zone_size: int = DOCUMENTS_PER_ZONE) -> BlockIndex:
+    def build(
+        cls, index: KeywordIndex, path: str, zone_size: int = DOCUMENTS_PER_ZONE
+    ) -> BlockIndex:
         """Store the keyword index of a single corpus as blocks, with one shuffle of its postings.
 
         Even the commonest term is spread over many tasks, since ranges are cut within terms too.
@@ -71,7 +73,8 @@ class BlockIndex:
         blocks = (
             index.postings()
             .join(broadcast_if_small(numbers), "id")
-            .select("term", F.expr(f"number div {zone_size} AS zone"), "number", impact.alias("impact"))
+            .withColumns({"zone": F.expr(f"number div {zone_size}"), "impact": impact})
+            .select("term", "zone", "number", "impact")
             .repartitionByRange("term", "zone")
             .groupBy("term", "zone")
             .agg(
@@ -81,7 +84,8 @@ class BlockIndex:
             )
             .sortWithinPartitions("term", "zone")
         )
-        blocks.withColumn("block_no", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks")
+        blocks = blocks.withColumn("block_no", F.monotonically_increasing_id())
+        blocks.write.parquet(f"{path}/blocks")
         return cls.load(numbers.sparkSession, path)
 
     @classmethod
@@ -121,13 +125,14 @@ def _weighed(asked: DataFrame, bounds: DataFrame, documents: int, hits: int) ->
     question, most = Window.partitionBy("question_id"), F.expr("rarity * best")
     floor = F.expr("max(coalesce(rarity * assured, 0))").over(question) - 2 * 10**-SCORE_DECIMALS
     is_essential = F.sum(most).over(question.orderBy(most, "term")) >= floor
-    totals = bounds.groupBy("term").agg(F.expr("count(*) AS blocks"), F.expr("sum(size) AS postings"))
+    totals = bounds.groupBy("term").agg(F.count("*"), F.sum("size"))
+    totals = totals.toDF("term", "blocks", "postings")
     weighed = probes.select("question_id", "term", "rarity", is_essential.alias("is_essential"))
     return lookup_join(weighed, totals, "term")
 
 
 def _candidate_zones(probes: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The zones with an essential term of a question, their `ceiling`, and the blocks it `needs`."""
+    """Each zone with an essential term of a question, its `ceiling` and the blocks it `needs`."""
     essential = broadcast_if_small(probes.where("is_essential").select("question_id", "term"))
     terms = broadcast_if_small(probes.select("question_id", "term", "rarity"))
     return (

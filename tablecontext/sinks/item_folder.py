@@ -55,7 +55,8 @@ class ItemFolder:
     def items(self) -> DataFrame:
         """The latest version of each item. Only ids are shuffled to find the replaced ones."""
         versions = self.versions()
-        latest = versions.groupBy("id").agg(F.expr("max(delivery_no) AS latest"), F.expr("count(*) n"))
+        measures = ["max(delivery_no) AS latest", "count(*) AS n"]
+        latest = versions.groupBy("id").agg(*map(F.expr, measures))
         replaced = broadcast_if_small(latest.where("n > 1").drop("n"))
         marked = versions.join(replaced, "id", "left")
         return marked.where("latest IS NULL OR latest = delivery_no").drop("latest")
@@ -85,7 +86,8 @@ def log_arrivals(corpus: Corpus, folder: ItemFolder, log_folder: str, run_id: in
         for items, kind in ((corpus.documents, DOCUMENT_CALL), (corpus.memories, MEMORY_CALL))
     )
     with scratch_scope():
-        arrived = materialize(folder.items().selectExpr("id AS item_id", "relations.ids AS targets"))
+        arrived = folder.items().selectExpr("id AS item_id", "relations.ids AS targets")
+        arrived = materialize(arrived)
         relations = arrived.selectExpr("item_id", "explode(targets) AS target")
         present = arrived.selectExpr("item_id AS target")
         absent = broadcast_if_small(relations.select("target").distinct().subtract(present))

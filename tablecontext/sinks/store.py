@@ -123,7 +123,8 @@ class ContextStore:
             for name in Folder(self.spark, f"{self.path}/{kind}").names()
         ]
         retired = [f"{folder}/{name}" for folder, names in listed.items() for name in sorted(names)]
-        unused = [*(folder for folder in present if folder not in listed), *filter(root.holds, retired)]
+        unused = [folder for folder in present if folder not in listed]
+        unused += filter(root.holds, retired)
         return [f"{self.path}/{path}" for path in unused]
 
     def discard_replaced(self) -> list[str]:

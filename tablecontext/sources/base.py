@@ -13,6 +13,10 @@ from tablecontext.plans.catalog import Catalog
 from tablecontext.plans.table import Table, TablePlan, require_columns
 
 
+class ViewError(ValueError):
+    """A view cannot be computed. The message says why."""
+
+
 class Source(Protocol):
     """A catalog, and the rows of the tables it lists.
 

@@ -1,4 +1,4 @@
-"""What PostgreSQL's SQL means in Spark's: the constructs that agree, and rules for those that differ.
+"""PostgreSQL's SQL in Spark's: the constructs that agree, and rules for those that differ.
 
 Anything that is not listed here is refused. Constructs go by the names of Spark's parser, and
 functions by their own in lower case. The rules assume a session in UTC and ANSI mode.
@@ -10,12 +10,9 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from tablecontext.functions.sql import identifier, literal
-from tablecontext.sources.text_forms import INTERVAL_FORM
-
-
-class ViewError(ValueError):
-    """A view cannot be computed from the export. The message says why."""
+from tablecontext.functions.sql import literal
+from tablecontext.sources.base import ViewError
+from tablecontext.sources.respelling import ANY_NUMERIC, PORTABLE_PIECE, java_pattern
 
 
 @dataclass(frozen=True)
@@ -66,107 +63,12 @@ AGREEING = frozenset(
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _TIMES = ("date", "timestamp", "timestamp_ntz")
-# Spark has no numeric without a fixed scale, so a type that PostgreSQL lacks stands in for it.
-ANY_NUMERIC = "variant"
-# PostgreSQL's names for the types that a view may cast to, and Spark's.
-_TYPES = {
-    "bigint": "bigint",
-    "boolean": "boolean",
-    "character varying": "string",
-    "date": "date",
-    "double precision": "double",
-    "integer": "int",
-    "int": "int",
-    "numeric": ANY_NUMERIC,
-    "real": "float",
-    "smallint": "smallint",
-    "text": "string",
-    "timestamp with time zone": "timestamp_ltz",
-    "timestamp without time zone": "timestamp_ntz",
-    "timestamp": "timestamp_ntz",
-    "timestamptz": "timestamp_ltz",
-    "varchar": "string",
-}
 # The fields of `to_char`, longer ones first, and those of Spark's `date_format`.
 _TIME_FIELDS = {
     "YYYY": "yyyy", "YY": "yy", "Q": "Q", "MM": "MM", "Mon": "MMM", "DDD": "DDD", "DD": "dd",
     "Dy": "EEE", "HH24": "HH", "HH12": "hh", "HH": "hh", "MI": "mm", "SS": "ss", "MS": "SSS",
     "US": "SSSSSS", "AM": "a", "PM": "a",
 }
-_SPELLINGS = re.compile(
-    rf"""(?P<like>!?~~\*?)
-       | (?:(?P<match>!?~\*?)\s*)?'(?P<text>(?:[^']|'')*)'
-         (?:::(?P<typed>bpchar|interval|numeric|text)\b(?![(\[]))?
-       | "(?P<name>(?:[^"]|"")*)"
-       | ::(?P<type>{"|".join(map(re.escape, _TYPES))}|\w+)\b(?P<size>\([\d, ]+\))?(?P<array>\[\])?
-       | (?P<bracket>(?:\bARRAY\s*)?\[|\])
-       | (?P<foreign>`|\b(?:TRY_)?CAST\s*\()
-       | --[^\n]* | /\*.*?\*/ | ;\s*\Z""",
-    re.IGNORECASE | re.VERBOSE | re.DOTALL,
-)
-# One piece of a regular expression that means the same to both, in any locale.
-_PORTABLE_PIECE = re.compile(
-    r"(?:\\[dD\W]|\[\^?[^][\\&]+\]|[^][\\{}*+?(|^$])(?:[*+?]|\{\d+,?\d*\})?|[(|^$]", re.ASCII
-)
-
-
-def respell(text: str) -> str:
-    """Change single tokens, so that Spark can parse the text."""
-    closers = []
-
-    def respelled(found: re.Match) -> str:
-        if operator := found["like"]:
-            return f" {'NOT ' * ('!' in operator)}{'I' * ('*' in operator)}LIKE "
-        if found["text"] is not None:
-            return _constant(found["text"].replace("''", "'"), found["typed"], found["match"])
-        if found["name"] is not None:
-            return identifier(found["name"].replace('""', '"'))
-        if found["type"]:
-            return _type_name(found["type"].lower(), found["size"], bool(found["array"]))
-        if found["foreign"]:
-            raise ViewError(f"PostgreSQL does not print {found['foreign']} in a view")
-        if found["bracket"] == "]":
-            return closers.pop() if closers else "]"
-        if found["bracket"]:
-            closers.append("]" if found["bracket"] == "[" else ")")
-            return "[" if found["bracket"] == "[" else "array("
-        return " "
-
-    return _SPELLINGS.sub(respelled, text)
-
-
-def _constant(text: str, typed: str | None, match: str | None) -> str:
-    if match:
-        return f" {'NOT ' * ('!' in match)}RLIKE {literal(_pattern(text, '*' in match))}"
-    kind = (typed or "text").lower()
-    if kind == "text":
-        return literal(text)
-    if kind == "bpchar":
-        return f"({literal(text)} COLLATE UTF8_BINARY_RTRIM)"
-    if kind == "numeric" and re.fullmatch(r"-?\d+(\.\d+)?", text):
-        return f"({text}BD)"
-    if kind == "interval" and (parts := re.fullmatch(INTERVAL_FORM, f"{text} ")):
-        years, months, days, sign, hours, minutes, seconds = parts.groups("0")
-        calendar = [f"{years} YEAR", f"{months} MONTH", f"{days} DAY"]
-        clock = [f"{sign}{hours} HOUR", f"{sign}{minutes} MINUTE", f"{sign}{seconds} SECOND"]
-        present = [part for part in calendar + clock if float(part.split()[0])]
-        return f"(INTERVAL {' '.join(present) or '0 SECOND'})"
-    raise ViewError(f"the {kind} {text!r} has no equal in Spark")
-
-
-def _type_name(name: str, size: str | None, is_array: bool) -> str:
-    if name not in _TYPES or size and name != "numeric":
-        raise ViewError(f"a cast to {name}{size or ''} has no equal in Spark")
-    element = f"decimal{size}" if size else _TYPES[name]
-    return f"::array<{element}> " if is_array else f"::{element}"
-
-
-def _pattern(text: str, ignore_case: bool) -> str:
-    pieces = _PORTABLE_PIECE.findall(text)
-    if "".join(pieces) != text:
-        raise ViewError(f"the regular expression {text!r} may match differently in Spark")
-    flags = "(?siu)" if ignore_case else "(?s)"
-    return flags + "".join(r"\z" if piece == "$" else piece for piece in pieces)
 
 
 def _by_kind(operand: Operand, action: str, **forms: str | None) -> str | None:
@@ -210,6 +112,13 @@ def cast(value: Operand, target: str) -> str | None:
     return None
 
 
+def quotient(dividend: str, divisor: str, target: str) -> str:
+    """A quotient as the decimal type `target`. It is cut one digit later, and so rounded once."""
+    digits = int(target.rpartition(",")[2].rstrip(")")) + 1
+    cut = f"({dividend}) * 1{'0' * digits}BD div ({divisor})"
+    return f"CAST(({cut}) * 0.{'1'.zfill(digits)}BD AS {target})"
+
+
 def _divide(left: Operand, right: Operand) -> str:
     """A quotient of numerics is refused, because its digits depend on the values."""
     if left.kind == right.kind == "integer":
@@ -232,7 +141,8 @@ def _sum_of_two(operator: str) -> Callable[[Operand, Operand], str | None]:
 def _round(value: Operand, digits: Operand | None = None) -> str:
     if digits is None:
         half_even = f"rint({value})"
-        return _by_kind(value, "rounding", decimal=f"round({value})", double=half_even, integer=half_even)
+        forms = {"decimal": f"round({value})", "double": half_even, "integer": half_even}
+        return _by_kind(value, "rounding", **forms)
     scale = int(_fixed(digits, "the scale of round"))
     rounded = f"CAST(round({value}, {scale}) AS decimal(38, {max(scale, 0)}))"
     return _by_kind(value, "rounding", decimal=rounded, integer=rounded)
@@ -289,7 +199,7 @@ def _regexp_replace(
     wanted, options = _fixed(pattern, "a pattern"), _fixed(flags, "flags") if flags else ""
     # PostgreSQL prefers the longest alternative and Java the first.
     if set(options) - set("gi") or any(
-        piece == "|" or len(piece) > 1 and piece[0] == ")" for piece in _PORTABLE_PIECE.findall(wanted)
+        re.match(r"\||\).", piece) for piece in PORTABLE_PIECE.findall(wanted)
     ):
         raise ViewError(f"replacing {wanted!r} may give another value in Spark")
 
@@ -299,7 +209,7 @@ def _regexp_replace(
 
     escaped = re.sub(r"\\([1-9&])|\\\\|[\\$\d]", reference, _fixed(replacement, "a replacement"))
     rest = "(?<rest>)" if "g" in options else "(?s)(?<rest>.*)"
-    java = literal(f"({_pattern(wanted, 'i' in options)}){rest}")
+    java = literal(f"({java_pattern(wanted, 'i' in options)}){rest}")
     return f"regexp_replace({text}, {java}, {literal(escaped + '${rest}')})"
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tablecontext.files import Folder
 from tablecontext.plans.catalog import COLUMNS_SCHEMA, CONSTRAINTS_SCHEMA, RELATIONS_SCHEMA, Catalog
 from tablecontext.plans.table import TablePlan
-from tablecontext.sources.base import Source
-from tablecontext.sources.dialect import ViewError
+from tablecontext.sources.base import Source, ViewError
 from tablecontext.sources.views import computed, run_view
 
 

@@ -157,16 +157,18 @@ class SparkCatalogSource(Source):
         referred: dict[tuple[str, str], set[str]] = {}
         for key in self._keys:
             if key.target_schema not in (None, self._schema):
-                referred.setdefault((key.target_schema, key.target), set()).update(key.target_columns)
+                columns = referred.setdefault((key.target_schema, key.target), set())
+                columns.update(key.target_columns)
         return {
-            names: _Relation(T.StructType([T.StructField(n, T.NullType()) for n in sorted(columns)]))
+            names: _Relation(T.StructType([T.StructField(n, T.NullType()) for n in columns]))
             for names, columns in referred.items()
         }
 
 
 def declared_keys(catalog: Catalog, schema: str) -> list[Key]:
     """The keys of a schema in another catalog, such as that of the database it was copied from."""
-    shapes, is_own = checkpoint(table_shapes(catalog.around(schema))), F.col("schema_name") == schema
+    shapes = checkpoint(table_shapes(catalog.around(schema)))
+    is_own = F.col("schema_name") == schema
     own = shapes.where(is_own).selectExpr("table_name", "inline(keys)")
     foreign = foreign_keys(shapes).where(is_own).withColumn("contype", F.lit(FOREIGN))
     common = ["table_name", "constraint_name", "contype", "key_columns"]

@@ -41,12 +41,14 @@ def array_value(text: str, kind: str, file_format: str) -> str:
     is_nested = "false" if holds_json else f"{text} RLIKE r'{opening}'"
     flat = f"IF({is_nested}, NULL, {_flat_array(text, kind, file_format)}) AS flat"
     nested = f"IF({is_nested}, {_nested_json(text, kind, file_format)}, NULL) AS nested"
-    return _given(f"struct({flat}, {nested})", "a", "IF(a.flat IS NULL AND a.nested IS NULL, NULL, a)")
+    both = f"struct({flat}, {nested})"
+    return _given(both, "a", "IF(a.flat IS NULL AND a.nested IS NULL, NULL, a)")
 
 
 def written_array(value: str, kind: str) -> str:
     """An `array_value` of any dimensions as a `WRITTEN_ARRAY`."""
-    text = f"coalesce({value}.nested, {json_text(f'{value}.flat', T.ArrayType(_scalar_type(kind)))})"
+    flat = json_text(f"{value}.flat", T.ArrayType(_scalar_type(kind)))
+    text = f"coalesce({value}.nested, {flat})"
     return f"IF({value} IS NULL, NULL, CAST(struct({text}) AS {WRITTEN_ARRAY}))"
 
 
@@ -93,13 +95,13 @@ def _nested_json(text: str, kind: str, file_format: str) -> str:
     shape = f"translate(regexp_replace(listed, r'{element}', 'e'), '{brackets}', '<>')"
     collapsed = "translate(replace(s, regexp_extract(s, '<e(?:,e)*+>', 0), 'x'), 'xe', 'e!')"
     levels = f"sequence(1, {MAX_DIMENSIONS})"
-    is_rectangular = f"aggregate({levels}, {shape}, (s, level) -> IF(s = 'e', s, {collapsed})) = 'e'"
+    is_rectangular = f"aggregate({levels}, {shape}, (s, n) -> IF(s = 'e', s, {collapsed})) = 'e'"
     printed = f"IF(v IS NULL, NULL, coalesce({json_text('v', _scalar_type(kind))}, 'null'))"
     typed = f"IF(e IS NULL, 'null', {_given(scalar_value('e', kind), 'v', printed)})"
     token = f"""IF(t IN ('{brackets[0]}', '{brackets[1]}', ','), translate(t, '{brackets}', '[]'),
                    {_given(_element_text("t", file_format), "e", typed)})"""
     tokens = f"transform(regexp_extract_all(listed, r'{element}|.', 0), t -> {token})"
-    joined = _given(tokens, "parts", "IF(exists(parts, p -> p IS NULL), NULL, array_join(parts, ''))")
+    joined = _given(tokens, "ps", "IF(exists(ps, p -> p IS NULL), NULL, array_join(ps, ''))")
     listed = f"regexp_replace({text}, r'{_BOUNDS}', '')"
     return _given(listed, "listed", f"IF({is_rectangular}, {joined}, NULL)")
 
@@ -118,7 +120,8 @@ def _interval(text: str) -> str:
     fields.append(f"coalesce(try_cast({sign} || {seconds} AS decimal(8, 6)), 0BD) AS seconds")
     members = {name: f"string(nullif(p.{name}, 0))" for name in whole}
     members["seconds"] = "string(nullif(int(p.seconds), 0))"
-    members["milliseconds"] = r"regexp_replace(string(nullif(p.seconds % 1 * 1000, 0)), r'\.?0*\z', '')"
+    milliseconds = "string(nullif(p.seconds % 1 * 1000, 0))"
+    members["milliseconds"] = rf"regexp_replace({milliseconds}, r'\.?0*\z', '')"
     pairs = ", ".join(f"""'"{name}":' || {value}""" for name, value in members.items())
     length = "((((p.years * 12 + p.months) * 30 + p.days) * 24 + p.hours) * 60 + p.minutes) * 60"
     value = f"struct({length} + p.seconds, '{{' || concat_ws(',', {pairs}) || '}}')"

@@ -10,14 +10,16 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecontext.sources import dialect
-from tablecontext.sources.dialect import Operand, ViewError
+from tablecontext.sources.base import ViewError
+from tablecontext.sources.dialect import Operand
+from tablecontext.sources.respelling import ANY_NUMERIC, respell
 
 # Spark's place for a predicate such as `LIKE` leaves out the operand in front of it.
 _PREDICATES = ("Not", "EqualNullSafe", "IsNull", "IsNotNull", "In", "InSubquery", "between")
@@ -56,7 +58,7 @@ class Query:
     """One PostgreSQL query, with Spark's `text` for it and the `root` of its parsed plan."""
 
     def __init__(self, spark: SparkSession, text: str) -> None:
-        self.spark, self.text = spark, dialect.respell(text)
+        self.spark, self.text = spark, respell(text)
         self.root = _read(spark._jsparkSession.sessionState().sqlParser().parseQuery(self.text))
         self._types: dict[tuple[int, int], str] = {}
 
@@ -64,7 +66,8 @@ class Query:
         """The rows that PostgreSQL would give, from the session's views of the tables."""
         while True:
             try:
-                return self.spark.sql(self._edited(0, len(self.text), [*self._edits(self.root), *more]))
+                edits = [*self._edits(self.root), *more]
+                return self.spark.sql(self._edited(0, len(self.text), edits))
             except AnalysisException as error:
                 complaint = (error.getMessageParameters() or {}).get("inputType", "")
                 if not (reported := _REPORTED_TYPE.fullmatch(complaint)):
@@ -86,8 +89,8 @@ class Query:
         return edits
 
     def _replacement(self, node: Node) -> str | None:
-        if quantified := self._quantified(node):
-            return quantified
+        if compound := self._quantified(node) or self._rounded_quotient(node):
+            return compound
         if node.name in {*dialect.CLAUSES, *dialect.AGREEING, *dialect.COMPARISONS, "SortOrder"}:
             return None
         if node.name == "Cast":
@@ -109,7 +112,8 @@ class Query:
     def _quantified(self, node: Node) -> str | None:
         """A comparison with `ANY` or `ALL` of an array, which Spark takes for function calls."""
         operator = dialect.COMPARISONS.get(node.name)
-        if node.name == "Not" and (node.children[0].name, node.start) == ("EqualTo", node.children[0].start):
+        negated = node.children[0] if node.name == "Not" else None
+        if negated and negated.name == "EqualTo" and negated.start == node.start:
             operator, node = "<>", node.children[0]
         if not operator or (quantifier := node.children[1]).name not in ("any", "some", "all"):
             return None
@@ -119,6 +123,26 @@ class Query:
         function = "forall" if quantifier.name == "all" else "exists"
         return f"{function}({self._operand(array)}, _element -> {value} {operator} _element)"
 
+    def _rounded_quotient(self, node: Node) -> str | None:
+        """A quotient or mean of numerics, which has known digits once it is rounded or cast."""
+        if node.name == "Cast" and node.type.startswith("decimal"):
+            target = node.type
+        elif node.name == "round" and [child.name for child in node.children[1:]] == ["Literal"]:
+            target = f"decimal(38,{node.children[1].detail[1]})"
+        else:
+            return None
+        inner = node.children[0]
+        if inner.name not in ("Divide", "avg"):
+            return None
+        operands = list(map(self._operand, inner.children))
+        kinds = {operand.kind for operand in operands}
+        if inner.name == "avg" and kinds & {"integer", "decimal"}:
+            arguments = self._operand(replace(inner, name="count")).sql[len("avg") :]
+            return dialect.quotient(f"sum{arguments}", f"nullif(count{arguments}, 0)", target)
+        if "decimal" in kinds and kinds <= {"integer", "decimal"}:
+            return dialect.quotient(*(operand.sql for operand in operands), target)
+        return None
+
     def _operand(self, node: Node) -> Operand:
         if node.name == "Literal":
             sql, value = node.detail
@@ -128,10 +152,11 @@ class Query:
         sql = "(" * (bare.count(")") - bare.count("(")) + sql
 
         def find_type() -> str:
-            if node.type not in (None, dialect.ANY_NUMERIC):
+            if node.type not in (None, ANY_NUMERIC):
                 return node.type
             if (node.start, node.stop) not in self._types:
-                raise _UnknownType(f"map_keys(named_struct('operand_{node.start}_{node.stop}', {sql}))")
+                marked = f"named_struct('operand_{node.start}_{node.stop}', {sql})"
+                raise _UnknownType(f"map_keys({marked})")
             return self._types[node.start, node.stop]
 
         return Operand(sql, None, find_type)
@@ -179,7 +204,8 @@ def _read(parsed) -> Node:
         if name == "Literal":
             detail = [parsed.sql(), None if data_type == "void" else parsed.toString()]
     children, origin = list(map(_read, parts)), parsed.origin()
-    start, stop = (at.get() if at.isDefined() else 0 for at in (origin.startIndex(), origin.stopIndex()))
+    ends = origin.startIndex(), origin.stopIndex()
+    start, stop = (end.get() if end.isDefined() else 0 for end in ends)
     if name in _PREDICATES + _PATTERN_MATCHES:
         start = min(start, children[0].start)
     return Node(name, start, stop + 1, children, detail, data_type)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablecontext.functions.numbers import WRITTEN_NUMBER
 from tablecontext.functions.sql import identifier
 from tablecontext.scratch import materialize
-from tablecontext.sources.dialect import ViewError
+from tablecontext.sources.base import ViewError
 from tablecontext.sources.translation import Edit, Node, Query
 
 # A view is analysed in a session of its own, so that the caller's settings cannot change it.
@@ -91,11 +91,12 @@ def _inputs(query: Query, schema: str, table: Callable[[str], DataFrame]) -> dic
 
 
 def _computable(rows: DataFrame) -> DataFrame:
-    """Written numbers as decimals at each column's largest scale, with the originals beside them."""
+    """Written numbers as decimals at each column's largest scale, beside the originals."""
     for field in rows.schema:
         if field.dataType.simpleString() == WRITTEN_NUMBER:
             column = identifier(field.name)
-            (scale,) = rows.selectExpr(f"max(length(split_part({column}._written, '.', 2)))").first()
+            decimals = f"length(split_part({column}._written, '.', 2))"
+            (scale,) = rows.selectExpr(f"max({decimals})").first()
             exact = F.expr(f"CAST({column}._written AS decimal(38, {scale or 0}))")
             rows = rows.withColumns({field.name + _AS_WRITTEN: F.col(column), field.name: exact})
     return rows
@@ -133,7 +134,7 @@ def _run(query: Query, inputs: dict[str, DataFrame], passed_on: Edit | None) ->
         rows = rows if passed_on else rows.drop(*_originals(rows))
         _handed_to(query.spark, rows).createOrReplaceTempView(identifier(name))
     rows = query.run(passed_on) if passed_on else query.run()
-    restored = {name.removesuffix(_AS_WRITTEN): F.col(identifier(name)) for name in _originals(rows)}
+    restored = {n.removesuffix(_AS_WRITTEN): F.col(identifier(n)) for n in _originals(rows)}
     return rows.withColumns(restored).drop(*_originals(rows))
 
 

@@ -22,7 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NEVER = 2**63 - 1
 REPORTED, CORRECTED, WITHDRAWN = "reported", "corrected", "withdrawn"
 
-WATCH_SCHEMA = "deadline long, decided_at long, poll_id long, failed boolean, notices int, due boolean"
+WATCH_SCHEMA = (
+    "deadline long, decided_at long, poll_id long, failed boolean, notices int, due boolean"
+)
 NOTICE_COLUMNS = {
     "run_id": "long",
     "item_id": "string",
@@ -88,4 +90,5 @@ def watch_document(
     if is_missed and not due:
         state.setTimeoutTimestamp(watch.deadline)
     if notice:
-        yield pd.DataFrame([(*key, watch.notices, notice, *watch.report())], columns=[*NOTICE_COLUMNS])
+        row = *key, watch.notices, notice, *watch.report()
+        yield pd.DataFrame([row], columns=list(NOTICE_COLUMNS))

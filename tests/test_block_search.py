@@ -23,7 +23,8 @@ def indexes(spark, tmp_path_factory):
     texts = [made_up_text(rng, rng.randrange(40)) for _ in range(600)] + ["same w0"] * 300 + [None]
     rng.shuffle(texts)
     documents = small_frame(spark, enumerate(texts), "id long, text string")
-    keywords = KeywordIndex.build(documents.selectExpr("string(id) id", "text"), f"{folder}/keywords")
+    named = documents.selectExpr("string(id) AS id", "text")
+    keywords = KeywordIndex.build(named, f"{folder}/keywords")
     BlockIndex.build(keywords, f"{folder}/blocks", zone_size=4)
     return keywords, BlockIndex.load(spark, f"{folder}/blocks")
 

@@ -1,4 +1,4 @@
-"""Indexing deadlines on a made-up reply stream that is restarted after every delivery, and replayed."""
+"""Indexing deadlines on a made-up reply stream that is restarted often, and replayed."""
 
 import shutil
 from datetime import timedelta
@@ -33,7 +33,8 @@ DELIVERIES = [
         [(item, 1, "reported", "pending") for item in ("silent", "slow", "vindicated")],
     ),
     (
-        [reply(99, "slow", "completed"), reply(98, "slow", "errored"), reply(80, "silent", "queued")]
+        [reply(99, "slow", "completed"), reply(98, "slow", "errored")]
+        + [reply(80, "silent", "queued")]
         + [reply(20, "vindicated", "graph_creation"), reply(0, "backdated"), reply(1, "ancient")],
         [
             ("slow", 2, "corrected", "failed"),

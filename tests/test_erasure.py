@@ -1,4 +1,4 @@
-"""Erasing members of the made-up lending library."""
+"""Erasing members of a made-up forum."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +16,7 @@ from tests.support import mapping_of, rows_of
 
 @pytest.fixture(scope="module")
 def migration(spark):
-    """All that must go says `hush`. Member 9 has left the source, but one of their posts has not."""
+    """All that must go says `hush`. Member 9 has left the source, but their post has not."""
     members = [(1, "hush", None), (2, "invited by one", 1)]
     posts = [(1, 1, None, "hush"), (2, 9, None, "hush"), (3, 2, None, "Belongs to members/1.")]
     posts += [(4, 2, 1, "hush"), (5, 2, 4, "hush"), (6, 2, 6, "posts/1 - "), (7, 2, 3, "fine")]

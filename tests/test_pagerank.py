@@ -50,7 +50,8 @@ def test_hubs_loops_dangling_links_and_lone_seeds(spark, monkeypatch):
     rows = [(question, label) for question, own in seeds.items() for label in own * 2]
     asked = small_frame(spark, rows, "question_id long, label string")
     settings = {"count": 20, "jump": 0.6, "error": 1e-4}
-    assert_within_allowance(graph.closest_records(asked, **settings), labels, links, seeds, **settings)
+    found = graph.closest_records(asked, **settings)
+    assert_within_allowance(found, labels, links, seeds, **settings)
     with pytest.raises(ValueError):
         graph.closest_records(asked, jump=0)
 
@@ -61,8 +62,10 @@ def test_the_job_ranks_the_shops_records(spark, tiny_dir, tiny_db):
 
     links = fetched("source_label, target_label", "row_links")
     tables = ("customers", "categories", "products", "shop_orders")
-    labels = {f"{t}/{key}" for t in tables for (key,) in tiny_db.sql(f"SELECT id FROM {t}").fetchall()}
+    keys = {table: tiny_db.sql(f"SELECT id FROM {table}").fetchall() for table in tables}
+    labels = {f"{table}/{key}" for table in tables for (key,) in keys[table]}
     labels = sorted(labels | {source for source, _ in links})
-    seeds = fetched("question_id, list('products/' || product_id)", "retrieve_record_lines", "GROUP BY 1")
+    hits = "question_id, list('products/' || product_id)"
+    seeds = fetched(hits, "retrieve_record_lines", "GROUP BY 1")
     found = retrieval.rank_graph_context(spark, tiny_dir)
     assert_within_allowance(found, labels, links, dict(seeds), 10, 0.15, 0.00002)

@@ -19,7 +19,7 @@ def keys(spark, tmp_path_factory):
     tables = {name: t.rows for name, t in lending_tables(spark).items() if t.view_sql is None}
     for_each(spark, lambda name: tables[name].write.saveAsTable(f"lending.{name}"), tables)
     spark.sql("COMMENT ON TABLE lending.shelves IS 'Where books stand.'")
-    spark.sql("CREATE TABLE lending.fines (cents int DEFAULT 50, desk string) PARTITIONED BY (desk)")
+    spark.sql("CREATE TABLE lending.fines (cents int DEFAULT 50) PARTITIONED BY (desk string)")
     spark.sql(f"CREATE VIEW lending.late AS {LATE_LOANS}")
     spark.sql("CREATE VIEW elsewhere.decoy AS SELECT 1 AS id")
     spark.sql("CREATE VIEW elsewhere.gone AS SELECT 1 AS id")
@@ -39,7 +39,7 @@ def test_a_database_migrates_like_the_same_tables_declared_by_hand(spark, store,
     assert rows_of(store.corpus().items().where(of_tables), *columns) == rows_of(expected, *columns)
 
     definitions = mapping_of(store.read(DOCUMENTS, "definitions"), "pg_table", "text")
-    assert sorted(definitions) == ["books", "fines", "late", "loans", "members", "shelves", "wishes"]
+    assert sorted(definitions) == "books fines late loans members shelves wishes".split()
     assert "\nWhere books stand.\n" in definitions["shelves"]
     assert "- Unique constraint on email." in definitions["members"]
     assert "- cents (int) - optional, defaults to 50.\n" in definitions["fines"]

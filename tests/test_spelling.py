@@ -33,7 +33,8 @@ def test_corrections_equal_brute_force_without_comparing_all_pairs(spark, tmp_pa
     index = SpellingIndex.load(spark, f"{tmp_path}/spellings")
     asked = [words(5) * 2 for _ in range(200)] + [["a" * 100_000]]
     typed = [*(f"¿{', '.join(terms).upper()}?" for terms in asked), "?!", None]
-    corrected = index.correct(small_frame(spark, enumerate(typed), "question_id long, question string"))
+    questions = small_frame(spark, enumerate(typed), "question_id long, question string")
+    corrected = index.correct(questions)
 
     counts = Counter(term for text in texts for term in set(text))
     fixed = {w: plain_correction(w, counts) if len(w) < 9 else w for terms in asked for w in terms}

@@ -68,7 +68,7 @@ def test_a_rerun_writes_only_the_documents_and_files_near_an_edit(spark, store):
     changed = {name for name in after if before.get(name) != after[name]}
     assert bodies_of(stored) == after and stored.count() == len(after) and 0 < len(changed) <= 6
     assert mapping_of(stored, "id", "run_id") == {name: 1 + (name in changed) for name in after}
-    assert rows_of(store.read(PRUNED_ITEMS), "id") == [(name,) for name in sorted({*before} - {*after})]
+    assert rows_of(store.read(PRUNED_ITEMS), "id") == sorted(zip(before.keys() - after.keys()))
     assert rows_of(store.read(EDGES)) == rows_of(edges_of(stored))
     touched = {files[name] for name in before if before[name] != after.get(name)}
     still_read = set(mapping_of(stored, "id", "_metadata.file_name").values()) & {*files.values()}

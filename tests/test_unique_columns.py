@@ -3,8 +3,6 @@
 import random
 from itertools import combinations
 
-import pytest
-
 from tablecontext.jobs import catalog
 from tablecontext.operators.frames import small_frame
 from tablecontext.plans.unique_columns import minimal_keys
@@ -48,7 +46,7 @@ def test_the_job_finds_the_composite_keys_of_the_shop(spark, tiny_dir, tiny_db):
         relation = tiny_db.sql(f"FROM {table}")
         columns = {
             name: values
-            for name, kind, values in zip(relation.columns, relation.types, zip(*relation.fetchall()))
+            for name, kind, *values in zip(relation.columns, relation.types, *relation.fetchall())
             if None not in values and kind.id not in ("double", "blob", "list", "struct")
         }
         keys = [(table, ",".join(k), len(k), rank) for rank, k in enumerate(plain_keys(columns), 1)]

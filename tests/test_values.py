@@ -159,9 +159,14 @@ def test_the_length_cap_is_an_option_and_applies_to_every_type(spark):
         ('"null"', "null"),
         ("[ " * 20_000 + "]" * 20_000, "[" * 20_000 + "]" * 20_000),
         ('{"cut": [1', '{"cut": [1'),
-        ('[-0.05, 10.0, 1.01, -1e-5, 1e16, "1.0 -0.0 1e-07"]', '[-0.05,10,1.01,-0.00001,10000000000000000,"1.0 -0.0 1e-07"]'),
-        ('{"b": [7], "1": ' * 20_000 + '"[0]"' + "}" * 20_000, '{"1":' * 20_000 + '"[0]"' + ',"b":[7]}' * 20_000),
-        *((text, text) for text in ["[1 2}", "1_000", "nan", "[NaN]", "[1,]", "", "[ " * 20_000 + "}"]),
+        ("[-0.05, 10.0, 1.01, -1e-5, 1e16]", "[-0.05,10,1.01,-0.00001,10000000000000000]"),
+        ('[1e-7, "1.0 -0.0 1e-07"]', '[1e-7,"1.0 -0.0 1e-07"]'),
+        (
+            '{"b": [7], "1": ' * 20_000 + '"[0]"' + "}" * 20_000,
+            '{"1":' * 20_000 + '"[0]"' + ',"b":[7]}' * 20_000,
+        ),
+        *((text, text) for text in ["[1 2}", "1_000", "nan", "[NaN]", "[1,]", ""]),
+        ("[ " * 20_000 + "}", "[ " * 20_000 + "}"),
     ],
     ids=lambda text: text[:12],
 )

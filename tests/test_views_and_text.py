@@ -18,8 +18,7 @@ from tablecontext.operators.documents import document_lines
 from tablecontext.operators.frames import small_frame
 from tablecontext.operators.render import render
 from tablecontext.sinks.store import DOCUMENTS, QUARANTINE, SKIPPED_VIEWS
-from tablecontext.sources.base import open_table
-from tablecontext.sources.dialect import ViewError
+from tablecontext.sources.base import ViewError, open_table
 from tablecontext.sources.views import computed, run_view
 from tests.support import mapping_of, rows_of, utc
 
@@ -100,7 +99,12 @@ MEANINGS = {
     "array_length(a, 1)": (2, None),
     "EXTRACT(dow FROM d) + EXTRACT(isodow FROM t)": (7, None),
     "to_char(t, 'YYYY-MM-DD\"T\"HH24:MI'::text)": ("2024-03-10T00:30", None),
-    "(date_trunc('day'::text, t) + '1 day 02:00:00'::interval)::text": ("2024-03-11 02:00:00+00", None),
+    "(date_trunc('day'::text, t) + '1 day 02:00:00'::interval)::text": (
+        "2024-03-11 02:00:00+00",
+        None,
+    ),
+    "(round((n / (3)::numeric), 2))::text": ("0.83", "-0.90"),
+    "(SELECT ((avg(n * 5))::numeric(4,0))::text FROM samples)": ("-1", "-1"),
     "((t)::date - d) / 7": (9, None),
     "(3 ^ 2) + log((100)::double precision)": (11, 11),
     r"regexp_replace(s, '(a)'::text, '$\11'::text)": ("$a1aa\n", None),
@@ -110,7 +114,8 @@ MEANINGS = {
     "k = ANY (ARRAY[1, '-7'::integer])": (True, None),
     "(s)::text <> ALL ((ARRAY['b'::character varying])::text[])": (True, None),
     "6 = ANY (a)": (None, False),
-    "substr(s, -1, 4) || \"left\"(s, -3) || ltrim('xyx', 'x') || SUBSTRING(s FROM 4)": ("aaayx\n", None),
+    "substr(s, -1, 4) || \"left\"(s, -3) || SUBSTRING(s FROM 4)": ("aaa\n", None),
+    "ltrim('xyx', 'x')": ("yx", "yx"),
     "CASE k / 2 WHEN 1 THEN 'one' WHEN -3 THEN 'three' END": ("three", None),
     "'ab  ' = 'ab'::bpchar": (True, True),
     "row_number() OVER (ORDER BY k / 2)": (1, 2),
@@ -224,7 +229,8 @@ def test_text_exports_sort_and_print_by_declared_type(spark, store, tmp_path, fi
 NESTED_EXPORTS = {
     "csv": [
         "id,grid,words,age",
-        r'1,"{{1,NULL},{3,4}}","{{{""a,}\\"",NULL}},{{""NULL"",e}}}",1 year -2 mons 3 days -104:00:06.5',
+        r'1,"{{1,NULL},{3,4}}","{{{""a,}\\"",NULL}},{{""NULL"",e}}}",'
+        "1 year -2 mons 3 days -104:00:06.5",
         '2,"[0:1]={7,8}",{x},00:00:00',
         "3,{},,",
         '4,"{{1,2},{3}}","{""two\r\nlines""}",',
@@ -250,7 +256,8 @@ def test_arrays_of_any_dimensions_and_intervals(spark, tmp_path, file_format):
     types = {"id": "integer", "grid": "ARRAY", "words": "ARRAY", "age": "interval"}
     shape = spark.range(0).selectExpr(*(f"'' AS {name}" for name in types))
     catalog = DeclaredSource(spark, {"t": Declared(shape, ["id"], types=types)}).catalog()
-    source = TextExportSource(spark, str(tmp_path), file_format, "public", {"t.grid": "integer"}, catalog)
+    elements = {"t.grid": "integer"}
+    source = TextExportSource(spark, str(tmp_path), file_format, "public", elements, catalog)
     table = open_table(source, TablePlan("t", ["id"], columns=types))
     assert [line for (line,) in rows_of(render(table), "line")] == [
         r't/1 - grid: [[1,null],[3,4]]; words: [[["a,}\\",null]],[["NULL","e"]]]; age: {"years":1,'
