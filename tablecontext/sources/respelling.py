@@ -34,9 +34,11 @@ _SPELLINGS = re.compile(
        | (?:(?P<match>!?~\*?)\s*)?'(?P<text>(?:[^']|'')*)'
          (?:::(?P<typed>bpchar|interval|numeric|text)\b(?![(\[]))?
        | "(?P<name>(?:[^"]|"")*)"
-       | ::(?P<type>{"|".join(map(re.escape, _TYPES))}|\w+)\b(?P<size>\([\d, ]+\))?(?P<array>\[\])?
+       | (?P<cast>::|\bAS\s+)
+         (?P<type>{"|".join(map(re.escape, _TYPES))}|\w+)\b(?P<size>\([\d, ]+\))?(?P<array>\[\])?
        | (?P<bracket>(?:\bARRAY\s*)?\[|\])
-       | (?P<foreign>`|\b(?:TRY_)?CAST\s*\()
+       | (?P<parenthesis>(?:\bCAST\s*)?\(|\))
+       | (?P<foreign>`|\bTRY_CAST\b)
        | --[^\n]* | /\*.*?\*/ | ;\s*\Z""",
     re.IGNORECASE | re.VERBOSE | re.DOTALL,
 )
@@ -48,7 +50,7 @@ PORTABLE_PIECE = re.compile(
 
 def respell(text: str) -> str:
     """Change single tokens, so that Spark can parse the text."""
-    closers = []
+    closers, in_cast = [], [False]
 
     def respelled(found: re.Match) -> str:
         if operator := found["like"]:
@@ -57,10 +59,16 @@ def respell(text: str) -> str:
             return _constant(found["text"].replace("''", "'"), found["typed"], found["match"])
         if found["name"] is not None:
             return identifier(found["name"].replace('""', '"'))
-        if found["type"]:
-            return _type_name(found["type"].lower(), found["size"], bool(found["array"]))
+        if found["cast"] == "::" or found["cast"] and in_cast[-1]:
+            return found["cast"] + _type_name(found["type"].lower(), found["size"], found["array"])
+        if found["parenthesis"] == ")":
+            in_cast[1:] = in_cast[1:-1]
+        elif found["parenthesis"]:
+            in_cast.append(found["parenthesis"] != "(")
+        if found["cast"] or found["parenthesis"]:
+            return found[0]
         if found["foreign"]:
-            raise ViewError(f"PostgreSQL does not print {found['foreign']} in a view")
+            raise ViewError(f"PostgreSQL has no {found['foreign']}")
         if found["bracket"] == "]":
             return closers.pop() if closers else "]"
         if found["bracket"]:
@@ -90,11 +98,11 @@ def _constant(text: str, typed: str | None, match: str | None) -> str:
     raise ViewError(f"the {kind} {text!r} has no equal in Spark")
 
 
-def _type_name(name: str, size: str | None, is_array: bool) -> str:
+def _type_name(name: str, size: str | None, brackets: str | None) -> str:
     if name not in _TYPES or size and name != "numeric":
         raise ViewError(f"a cast to {name}{size or ''} has no equal in Spark")
     element = f"decimal{size}" if size else _TYPES[name]
-    return f"::array<{element}> " if is_array else f"::{element}"
+    return f"array<{element}> " if brackets else element
 
 
 def java_pattern(text: str, ignore_case: bool) -> str:

@@ -89,6 +89,7 @@ MEANINGS = {
     "(k / (2)::double precision)": (-3.5, None),
     "(n)::integer": (3, -3),
     "x::bigint": (2, None),
+    "CAST(CAST((SELECT 0 AS text) + n AS integer) AS text)": ("3", "-3"),
     "round(x) + floor(x) / 4 + ceil(x)": (5.5, None),
     "(round(n, 3))::text": ("2.500", "-2.700"),
     "(n > (1)::numeric) AND n <> '-1.5'::numeric": (True, False),
