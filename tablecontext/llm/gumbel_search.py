@@ -115,10 +115,8 @@ class _Frontier:
 
 def _best_path(lattice: Lattice, prefix: list[int], dive: Dive, random: Random) -> np.ndarray:
     """The path with a region's best score, which is just a random continuation of its prefix."""
-    edges = list(prefix)
-    while edges and (node := lattice.targets[edges[-1]]) >= lattice.ends:
-        edges.append(lattice.step(node, random.random()))
-    head = np.array(edges, np.int64)
+    rest = lattice.finish(lattice.targets[prefix[-1]], random) if prefix else []
+    head = np.array(prefix + rest, np.int64)
     chunks_done = np.count_nonzero(lattice.targets[head] < lattice.ends)
     return np.concatenate([head, dive.edges[dive.offsets[chunks_done] : dive.offsets[-1]]])
 

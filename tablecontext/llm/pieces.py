@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tablecontext.llm.arrays import binary_array, byte_rows, list_offsets, offsets_of, owners
+from tablecontext.llm.arrays import (
+    binary_array,
+    byte_rows,
+    list_offsets,
+    offsets_of,
+    owners,
+    ranges,
+)
+from tablecontext.llm.long_chains import chain_sums, chain_walk
+
+# Chunks advance together, a byte at a time. The few that are longer than this go on alone.
+LONG_CHUNK_BYTES = 2048
+# The nodes of a long chunk whose sums are in memory at once.
+NODES_AT_ONCE = 1 << 15
 
 _SPACE_MARK = "▁"
 # No UTF-8 text holds this byte, so no piece reaches across it.
@@ -118,16 +132,27 @@ class Lattice:
         places = np.argsort(distances.astype(np.min_scalar_type(len(levels))), kind="stable")
         nodes = np.empty(len(data), np.int32)
         nodes[places] = np.arange(len(data))
-        self.ends, self.starts = len(chunks), nodes[offsets[:-1]]
+        self.ends, self.starts, self._levels = len(chunks), nodes[offsets[:-1]], levels
+        self._chains = {
+            chunk: nodes[offsets[chunk] : offsets[chunk + 1]][::-1]
+            for chunk in np.flatnonzero(np.diff(offsets) - 1 > LONG_CHUNK_BYTES).tolist()
+        }
         self._find_edges(data, places, nodes, vocabulary, trie)
-        self._sum_backwards(levels[1:].tolist(), vocabulary.weights)
+        self._sum_backwards(vocabulary.weights)
         self._shares = np.exp(self.log_probs).astype(np.float32)
         self._shares[self.first[self.ends + 1 :] - 1] = np.inf
 
     def sample(self, chunks: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path through each of the given chunks: all edges, and each path's offset."""
-        walkers, nodes = np.arange(len(chunks)), self.starts[chunks]
+        is_long = np.isin(chunks, list(self._chains))
+        alone = {
+            walker: self._walk(self._chains[chunks[walker]], int(seeds[walker]))
+            for walker in np.flatnonzero(is_long)
+        }
+        walkers = np.flatnonzero(~is_long)
+        nodes, seeds = self.starts[chunks[walkers]], seeds[walkers]
         lengths, steps = np.zeros(len(chunks), np.int64), []
+        lengths[is_long] = list(map(len, alone.values()))
         while len(walkers):
             seeds = seeds * _MULTIPLIER + _INCREMENT
             edges = self._choose(nodes, (seeds >> 40).astype(np.float32) / (1 << 24))
@@ -139,20 +164,38 @@ class Lattice:
         paths = np.empty(offsets[-1], np.int32)
         for step, (walkers, edges) in enumerate(steps):
             paths[offsets[walkers] + step] = edges
+        for walker, edges in alone.items():
+            paths[offsets[walker] : offsets[walker + 1]] = edges
         return paths, offsets
 
-    def step(self, node: int, draw: float) -> int:
-        """The edge that a uniform `draw` picks at one node."""
-        edge = int(self.first[node])
-        while (draw := draw - float(self._shares[edge])) >= 0:
-            edge += 1
-        return edge
+    def finish(self, node: int, random: Random) -> list[int]:
+        """The edges of one random path from a node to the end of its chunk."""
+        if self._chains and (distance := self._distances(node)) > LONG_CHUNK_BYTES:
+            chain = next(c for c in self._chains.values() if node in c[distance : distance + 1])
+            return self._walk(chain[: distance + 1], random.getrandbits(64)).tolist()
+        edges = []
+        while node >= self.ends:
+            edge, draw = int(self.first[node]), random.random()
+            while (draw := draw - float(self._shares[edge])) >= 0:
+                edge += 1
+            edges.append(edge)
+            node = self.targets[edge]
+        return edges
 
     def siblings(self, edge: int) -> range:
         """All edges that leave the same node as this one."""
         node = self.first.searchsorted(edge, "right")
         return range(self.first[node - 1], self.first[node])
 
+    def _distances(self, nodes: np.ndarray) -> np.ndarray:
+        return self._levels.searchsorted(nodes, "right") - 1
+
+    def _walk(self, chain: np.ndarray, seed: int) -> np.ndarray:
+        """A random path down a long chunk. Every node picks its edge, visited or not."""
+        draws = np.random.default_rng(seed).random(len(chain) - 1, np.float32)
+        edges = self._choose(chain[1:], draws)
+        return edges[chain_walk(np.append(0, self._distances(self.targets[edges]))) - 1]
+
     def _choose(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         edges = self.first[nodes]
         draws -= self._shares[edges]
@@ -187,13 +230,30 @@ class Lattice:
             free[origins] = edges = free[origins] - 1
             self.pieces[edges], self.targets[edges] = pieces, targets
 
-    def _sum_backwards(self, levels: list[int], weights: np.ndarray) -> None:
+    def _sum_backwards(self, weights: np.ndarray) -> None:
         self.log_probs = weights[self.pieces]
         onward = np.zeros(len(self.first) - 1)
-        for low, high in pairwise(levels):
+        for low, high in pairwise(self._levels[1 : LONG_CHUNK_BYTES + 2].tolist()):
             edges = slice(self.first[low], self.first[high])
             offsets = self.first[low : high + 1] - edges.start
             scores, origins = self.log_probs[edges] + onward[self.targets[edges]], owners(offsets)
             best = np.maximum.reduceat(scores, offsets[:-1])
             onward[low:high] = best + np.log(np.bincount(origins, np.exp(scores - best[origins])))
             self.log_probs[edges] = scores - onward[low:high][origins]
+        for chain in self._chains.values():
+            for low in range(LONG_CHUNK_BYTES + 1, len(chain), NODES_AT_ONCE):
+                self._sum_along(chain[: low + NODES_AT_ONCE], low, onward)
+
+    def _sum_along(self, chain: np.ndarray, low: int, onward: np.ndarray) -> None:
+        """Extend the `onward` sums of a long chunk from its first `low` nodes to all of these."""
+        nodes = chain[low:]
+        degrees = self.first[nodes + 1] - self.first[nodes]
+        edges, origins = ranges(self.first[nodes], degrees), owners(offsets_of(degrees))
+        lengths = low + origins - self._distances(self.targets[edges])
+        weights = np.full((len(nodes), width := lengths.max()), -np.inf)
+        weights[origins, width - lengths] = self.log_probs[edges]
+        known = onward[chain.take(range(low - width, low), mode="clip")]
+        onward[nodes] = chain_sums(weights, known)
+        scores = self.log_probs[edges] + onward[self.targets[edges]]
+        scores -= np.maximum.reduceat(scores, offsets_of(degrees)[:-1])[origins]
+        self.log_probs[edges] = scores - np.log(np.bincount(origins, np.exp(scores)))[origins]

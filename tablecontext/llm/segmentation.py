@@ -50,7 +50,7 @@ def sample_segmentations(
     same ones; null is an id like any other. A text with fewer segmentations gives them all, and
     with `fill` repeats them in turn up to `samples`. A null or empty text has one, without ids. A
     row whose `samples` is null or 0 gives none, as does an empty table. Extra columns are
-    ignored. Time grows with a text's length, and much faster within one unbroken word.
+    ignored. Time and memory are in proportion to a text's length, even within one unbroken word.
     """
     wanted = F.greatest(F.lit(samples).cast("int"), F.lit(0)).alias("samples")
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long")).alias("seed")

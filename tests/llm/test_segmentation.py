@@ -2,13 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tablecontext.llm import jobs
-from tablecontext.llm.pieces import build_vocabulary
+from tablecontext.llm import jobs, pieces
+from tablecontext.llm.pieces import Lattice, build_vocabulary
 from tablecontext.llm.segmentation import decode_segmentations, sample_segmentations
 from tests.llm.support import (
     ODD_TEXTS,
@@ -77,6 +80,36 @@ def test_odd_and_long_texts_decode_exactly(spark, vocabulary):
     assert Counter(row.doc_id for row in rows) == dict(enumerate([1, 1, 2, *[3] * 7, 1]))
 
 
+@pytest.mark.parametrize("long_from, at_once", [(1, 3), (5, 100), (40, 10_000)])
+def test_summing_by_blocks_equals_summing_by_bytes(vocabulary, monkeypatch, long_from, at_once):
+    texts = [" " * 700, "an" * 400, "x", "é𝔘" * 60, "".join(Random(0).choices("aeinrst", k=900))]
+    chunks, trie = pa.array(texts).cast(pa.binary()), vocabulary.trie()
+    by_bytes = Lattice(chunks, vocabulary, trie).log_probs
+    monkeypatch.setattr(pieces, "LONG_CHUNK_BYTES", long_from)
+    monkeypatch.setattr(pieces, "NODES_AT_ONCE", at_once)
+    assert Lattice(chunks, vocabulary, trie).log_probs == pytest.approx(by_bytes, abs=1e-9)
+
+
+def test_walks_through_long_chunks_follow_the_path_probabilities(monkeypatch):
+    monkeypatch.setattr(pieces, "LONG_CHUNK_BYTES", 2)
+    lattice, trials = Lattice(pa.array([b"bab", b"ababa", b"ab"]), TOY, TOY.trie()), 4000
+    seeds = np.random.default_rng(0).integers(1 << 63, size=2 * trials, dtype=np.uint64)
+    edges, offsets = lattice.sample(np.tile([1, 2], trials), seeds)
+    walks, random = np.split(edges, offsets[1:-1]), Random(0)
+    finished = [lattice.finish(lattice.starts[1], random) for _ in range(trials)]
+    for text, paths in [("ababa", walks[::2]), ("ab", walks[1::2]), ("ababa", finished)]:
+        seen = Counter(tuple(lattice.pieces[path].tolist()) for path in paths)
+        shares = {path: count / trials for path, count in seen.items()}
+        assert shares == pytest.approx(path_probabilities(text), abs=0.025)
+
+
+def test_very_long_unbroken_texts_give_distinct_exact_samples(spark, vocabulary):
+    docs = documents(spark, [" " * 200_000, "an" * 100_000, f"{prose(0)} {'-' * 9000} {prose(1)}"])
+    rows = sample_segmentations(docs, vocabulary).collect()
+    assert len({(row.doc_id, *row.ids) for row in rows}) == 9
+    assert all(row.round_trip and -math.inf < row.log_prob < 0 for row in rows)
+
+
 def test_decoding_tolerates_nulls_control_ids_and_stray_bytes(spark, vocabulary):
     stray = int(vocabulary.byte_ids[0xFF])
     rows = spark.createDataFrame([(None,), ([],), ([1, None, 2, stray],)], "ids array<int>")
