@@ -1,11 +1,12 @@
 """A linear-chain conditional random field with two labels, over many sequences at once.
 
 Sequences are the rows of one feature matrix, divided by `offsets`. Every recursion advances all
-of them together, one position at a time.
+of them together: training by one position at a time, and decoding by strides that double.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +22,24 @@ class ChainModel(NamedTuple):
     transition: np.ndarray
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The most probable labels, by Viterbi's algorithm. A tie goes to label 0."""
-        best, steps = self._scores(features), _later_positions(offsets)
-        before = np.zeros(best.shape, np.int8)
-        for rows in steps:
-            ways = best[rows - 1, :, None] + self.transition
-            before[rows] = ways.argmax(axis=1)
-            best[rows] += ways.max(axis=1)
-        labels = best.argmax(axis=1)
-        for rows in reversed(steps):
-            labels[rows - 1] = before[rows, labels[rows]]
-        return labels
+        """The most probable labels, by Viterbi's algorithm. A tie goes to label 0.
+
+        Both its passes are associative, so a sequence of n rows takes only log n array steps.
+        """
+        sizes = np.diff(offsets)
+        behind = _positions(offsets)
+        ahead = np.repeat(sizes, sizes) - 1 - behind
+        # At [a, b, row]: the best score of a run of rows that follows label a and ends here in b.
+        runs = self._scores(features).T + self.transition[..., None] * (behind > 0)
+        for stride, rows in _strides(behind):
+            ways = runs.take(rows - stride, axis=2)[:, :, None] + runs.take(rows, axis=2)
+            runs[..., rows] = ways.max(axis=1)
+        # At [b, row]: whether the row has label 1, given that the one a stride further has b.
+        zero, one = runs[0, :, None] + self.transition[..., None] * (ahead > 0)
+        given = one > zero
+        for stride, rows in _strides(ahead):
+            given[:, rows] = np.where(given[:, rows + stride], given[1, rows], given[0, rows])
+        return given[0].astype(np.int64)
 
     def loss(
         self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray
@@ -75,8 +83,21 @@ def _model(weights: np.ndarray) -> ChainModel:
     return ChainModel(weights[:-4], weights[-4:].reshape(2, 2))
 
 
+def _positions(offsets: np.ndarray) -> np.ndarray:
+    return ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
+
+
+def _strides(room: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The powers of two, each with the rows that have `room` for a stride of that length."""
+    stride, rows = 1, np.flatnonzero(room)
+    while len(rows):
+        yield stride, rows
+        stride *= 2
+        rows = rows[room[rows] >= stride]
+
+
 def _later_positions(offsets: np.ndarray) -> list[np.ndarray]:
     """The rows that stand second in their sequence, then those that stand third, and so on."""
-    positions = ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
+    positions = _positions(offsets)
     rows = np.argsort(positions, kind="stable")
     return np.split(rows, offsets_of(np.bincount(positions))[1:-1])[1:]

@@ -58,6 +58,30 @@ def test_viterbi_finds_the_best_labelling():
     assert MODEL.decode(FEATURES, OFFSETS).tolist() == best != list(FEATURES @ MODEL.emission > 0)
 
 
+@pytest.mark.parametrize("transition", [[[2, -1], [0, 3]], [[-2, 1], [2, -1]], [[0, 0], [0, 0]]])
+def test_long_sequences_with_ties_decode_as_they_would_row_by_row(transition):
+    model, offsets = ChainModel(np.ones(1), np.array(transition, float)), np.array([0, 3, 3, 9000])
+    features, expected = np.random.default_rng(1).integers(-4, 4, (9000, 1)), []
+    for scores in (features[:3, 0], features[3:, 0]):
+        best, before = np.array([0, scores[0]]), []
+        for score in scores[1:]:
+            ways = best[:, None] + model.transition
+            before.append(ways.argmax(axis=0))
+            best = ways.max(axis=0) + (0, score)
+        labels = [best.argmax()]
+        for choices in reversed(before):
+            labels.append(choices[labels[-1]])
+        expected += reversed(labels)
+    assert model.decode(features, offsets).tolist() == expected
+    assert model.decode(features[:0], offsets[:1]).tolist() == []
+
+
+def test_a_text_of_very_many_lines_is_judged_whole(spark):
+    text = "\n".join(f"w{number}" for number in range(200_000))
+    (row,) = judge_quality(documents(spark, [text])).collect()
+    assert (row.n_words, row.n_dup_lines, row.base_failed) == (200_000, 0, False)
+
+
 def test_the_likelihood_and_its_gradient():
     labels, expected = np.arange(12) % 3 // 2, 0
     for start, end in pairwise(OFFSETS):
