@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from tablecontext.operators.frames import broadcast_if_small
 from tablecontext.scratch import scratch_scope
 
+# Per session and setting: its own value, then that of each block that is overriding it.
+_overrides: dict[tuple[SparkSession, str], list[str]] = {}
+_overrides_lock = threading.Lock()
+
 
 @contextmanager
 def working_tables(
@@ -20,18 +25,35 @@ def working_tables(
 
     Spark would keep them until its next garbage collection, so the disk needed would be that of
     all steps together and not that of the largest. `batch_bytes` limits the Arrow batches that
-    tasks are handed meanwhile. The session's settings are restored afterwards.
+    tasks are handed meanwhile. The session's settings are restored when the last such block
+    ends, in whichever thread.
     """
     settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     if batch_bytes:
         settings["spark.sql.execution.arrow.maxBytesPerBatch"] = str(batch_bytes)
     with ExitStack() as stack:
         for name, value in settings.items():
-            stack.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+            stack.enter_context(_overridden(spark, name, value))
         yield stack.enter_context(scratch_scope())
 
 
+@contextmanager
+def _overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _overrides_lock:
+        own = spark.conf.get(name)
+        spark.conf.set(name, value)
+        values = _overrides.setdefault((spark, name), [own])
+        values.append(value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _overrides[spark, name]
+            spark.conf.set(name, values[-1])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
