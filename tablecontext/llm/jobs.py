@@ -1,8 +1,9 @@
 """Ready-made corpus jobs, each `job(spark, data_dir)`.
 
 `data_dir` holds the Parquet tables `documents` (doc_id, text, lang, source, n_chars), `labels`
-(doc_id, quality, toxic) for some of them, and `embeddings` (vec_id, embedding). Tokenizer files
-are looked up in `tokenizer_dir`, which defaults to the environment's `TOKENIZER_DIR`.
+(doc_id, quality, toxic) for some of them, `pages` (page_id, url, html) and `embeddings` (vec_id,
+embedding). Tokenizer files are looked up in `tokenizer_dir`, which defaults to the environment's
+`TOKENIZER_DIR`.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.files import Folder
-from tablecontext.llm.classifier import fit_classifiers
+from tablecontext.llm.classifier import Classifier, fit_classifiers
 from tablecontext.llm.hash_forest import build_forest, nearest_neighbours
 from tablecontext.llm.language_id import fit_identifier, identify_languages
 from tablecontext.llm.language_model import score_documents
@@ -23,7 +24,7 @@ from tablecontext.llm.pieces import Vocabulary, load_vocabulary
 from tablecontext.llm.quality_rules import Rules, fit_line_model, judge_quality
 from tablecontext.llm.segmentation import sample_segmentations
 from tablecontext.llm.simhash import near_duplicate_groups
-from tablecontext.llm.site_quality import classify_quality
+from tablecontext.llm.site_quality import classify_pages, classify_quality
 from tablecontext.llm.substrings import remove_repeated_spans
 from tablecontext.llm.token_files import read_token_files, write_token_files
 from tablecontext.llm.token_ids import IdEncoder
@@ -82,6 +83,12 @@ def learned_rules(spark: SparkSession, data_dir: str) -> Rules:
     return Rules(fit_line_model(docs, labels))
 
 
+def learned_classifiers(spark: SparkSession, data_dir: str) -> list[Classifier]:
+    """The classifiers of quality and of toxicity that the labelled documents give."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return list(fit_classifiers(docs, labels, ["quality", "toxic"]).values())
+
+
 def sampled_segmentations(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -137,9 +144,14 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The documents have no URL, so their source is the host and their language its section.
     """
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    quality, toxicity = fit_classifiers(docs, labels, ["quality", "toxic"]).values()
-    return classify_quality(docs, F.col("source"), F.col("lang"), quality, toxicity)
+    docs, site = read_table(spark, data_dir, "documents"), (F.col("source"), F.col("lang"))
+    return classify_quality(docs, *site, *learned_classifiers(spark, data_dir))
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each web page, in the light of the other pages of its URL's host and folder."""
+    pages = read_table(spark, data_dir, "pages")
+    return classify_pages(pages, *learned_classifiers(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ odds. This is Jewell's hierarchical credibility model (1975).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecontext.llm.classifier import Classifier, log_odds
@@ -23,6 +24,20 @@ from tablecontext.scratch import materialize
 _LEAST_PRIOR = 0.01
 _LEAST_VARIANCE = 1e-6
 
+# HTML's markup, and what a reader sees in its place. The ampersand has to come last.
+_MARKUP = [
+    (r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)", ""),
+    (r"(?i)(?:</?(?:br|div|h[1-6]|li|p|td|th|title|tr)\b[^<>]*>)++", "\n"),
+    (r"<[a-zA-Z/!][^<>]*>", ""),
+    (r"\n\s+", "\n"),
+    ("&nbsp;", " "),
+    ("&lt;", "<"),
+    ("&gt;", ">"),
+    ("&quot;", '"'),
+    ("&(?:apos|#39|#x27);", "'"),
+    ("&amp;", "&"),
+]
+
 
 class Spread(NamedTuple):
     """The corpus mean, and the variance that each level adds."""
@@ -49,46 +64,68 @@ def classify_quality(
     probability alone, and `_host` and `_path` are the site's posteriors from its other rows.
 
     A null host or path is a site of its own, a null text is judged as an empty one, and a
-    repeated row counts each time. Even odds keep a document. Other columns are ignored.
+    repeated row counts each time. Even odds keep a document. Other columns are ignored, an empty
+    table gives no rows, and a text of any length is measured whole, in linear time.
     """
     placed = docs.select("doc_id", "text", host.alias("host"), path.alias("path"))
     classifiers = {"quality": quality, "toxicity": toxicity}
     with working_tables(docs.sparkSession) as keep:
-        judged = evidence = materialize(log_odds(placed, classifiers, ["doc_id", "host", "path"]))
-        for name in classifiers:
-            judged = _with_posterior(judged, name, *site_statistics(evidence, name))
+        evidence = materialize(log_odds(placed, classifiers, ["doc_id", "host", "path"]))
+        spreads, sites = site_statistics(evidence, list(classifiers))
+        judged = evidence.withColumn("site", F.struct("host", "path")).join(sites, "site")
+        for name, spread in zip(classifiers, spreads):
+            judged = _with_posterior(judged, name, spread)
         kept = "quality >= 0.5 AND toxicity <= 0.5 AS kept"
-        return keep(judged.selectExpr("doc_id", kept, "* EXCEPT (doc_id)"))
+        return keep(judged.drop(*sites.columns).selectExpr("doc_id", kept, "* EXCEPT (doc_id)"))
 
 
-def site_statistics(evidence: DataFrame, odds: str) -> tuple[Spread, DataFrame]:
-    """The variances, and per `site` the sums from which its rows' posteriors follow.
+def classify_pages(pages: DataFrame, quality: Classifier, toxicity: Classifier) -> DataFrame:
+    """`classify_quality` per `page_id`, for the text that `html` shows at the site of its `url`.
 
-    `n` and `total` count and sum a path's probabilities. `precision` and `weighted` sum, over
-    the paths of its host, the precision of a path's mean and that mean times its precision.
+    Pages whose URL is null or cannot be parsed share one site. A comment or script that is never
+    closed runs to the end of its page, as it would in a browser.
     """
-    chance = F.expr(_probability(odds))
-    paths = materialize(
-        evidence.groupBy(F.struct("host").alias("owner"), "path").agg(
-            F.count("*").cast("double").alias("n"),
-            F.sum(chance).alias("total"),
-            F.sum(chance * chance).alias("squares"),
-        )
-    )
-    spread = _spread(paths)
-    noise = spread.documents + spread.paths * F.col("n")
-    hosts = paths.groupBy("owner").agg(
-        F.sum(F.col("n") / noise).alias("precision"),
-        F.sum(F.col("total") / noise).alias("weighted"),
-    )
-    sites = lookup_join(paths, hosts, "owner").selectExpr(
-        "struct(owner.host AS host, path) AS site", "n", "total", "precision", "weighted"
+    text = F.col("html")
+    for pattern, shown in _MARKUP:
+        text = F.regexp_replace(text, pattern, shown)
+    docs = pages.select("page_id", F.btrim(text, F.lit("\n")), "url").toDF("doc_id", "text", "url")
+    judged = classify_quality(docs, *site_of(F.col("url")), quality, toxicity)
+    return judged.withColumnRenamed("doc_id", "page_id")
+
+
+def site_statistics(evidence: DataFrame, scores: Sequence[str]) -> tuple[list[Spread], DataFrame]:
+    """The variances of each column of log odds, and per `site` the sums that give its posteriors.
+
+    `n` counts a path's rows, and each score's `_total` sums their probabilities. `_precision` and
+    `_weighted` sum, over the paths of its host, the precision of a path's mean and that mean
+    times its precision. All scores share one pass over the rows.
+    """
+    by_path, by_host = {"n": "1D"}, {}
+    for odds in scores:
+        chance = _probability(odds)
+        by_path |= {f"{odds}_total": chance, f"{odds}_squares": f"pow({chance}, 2)"}
+    owner = F.struct("host").alias("owner")
+    paths = materialize(evidence.groupBy(owner, "path").agg(*_sums(by_path)))
+    moments = _moments(paths, scores)
+    spreads = [_spread(moments.get(odds)) for odds in scores]
+    for odds, spread in zip(scores, spreads):
+        noise = f"({spread.documents!r}D + {spread.paths!r}D * n)"
+        by_host[f"{odds}_precision"] = f"n / {noise}"
+        by_host[f"{odds}_weighted"] = f"{odds}_total / {noise}"
+    sites = lookup_join(paths, paths.groupBy("owner").agg(*_sums(by_host)), "owner").selectExpr(
+        "struct(owner.host AS host, path) AS site", "* EXCEPT (owner, path)"
     )
-    return spread, broadcast_if_small(sites)
+    return spreads, broadcast_if_small(sites)
+
+
+def _sums(terms: dict[str, str]) -> list[Column]:
+    return [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
 
 
-def _spread(paths: DataFrame) -> Spread:
-    """Variance components of an unbalanced nested analysis of variance."""
+def _moments(paths: DataFrame, scores: Sequence[str]) -> dict[str, Row]:
+    """For each score, the corpus-wide sums that its variances are estimated from."""
+    each = ", ".join(f"'{odds}', {odds}_total, {odds}_squares" for odds in scores)
+    stacked = f"stack({len(scores)}, {each}) AS (score, total, squares)"
     by_host = {
         "n": "n",
         "total": "total",
@@ -97,15 +134,19 @@ def _spread(paths: DataFrame) -> Spread:
         "path_fit": "total * total / n",
         "path_pairs": "n * n",
     }
-    hosts = paths.groupBy("owner").agg(*(F.expr(f"sum({v}) AS {k}") for k, v in by_host.items()))
+    hosts = paths.selectExpr("owner", "n", stacked).groupBy("score", "owner").agg(*_sums(by_host))
     overall = {name: name for name in by_host} | {
         "hosts": "1",
         "host_fit": "total * total / n",
         "host_pairs": "n * n",
         "path_size": "path_pairs / n",
     }
-    s = hosts.agg(*(F.expr(f"sum({v}) AS {k}") for k, v in overall.items())).first()
-    if not s.n:
+    return {row.score: row for row in hosts.groupBy("score").agg(*_sums(overall)).collect()}
+
+
+def _spread(s: Row | None) -> Spread:
+    """Variance components of an unbalanced nested analysis of variance, from its `_moments`."""
+    if s is None:
         return Spread(0.5, 0.0, 0.0, _LEAST_VARIANCE)
 
     def variance(excess: float, freedom: float) -> float:
@@ -123,18 +164,17 @@ def _spread(paths: DataFrame) -> Spread:
     return Spread(s.total / s.n, among_hosts, among_paths, documents)
 
 
-def _with_posterior(rows: DataFrame, odds: str, spread: Spread, sites: DataFrame) -> DataFrame:
+def _with_posterior(rows: DataFrame, odds: str, spread: Spread) -> DataFrame:
     """Turn the column of log `odds` into a posterior. A row is left out of its own site's sums."""
-    own, n, total = F.expr(_probability(odds)), F.col("n"), F.col("total")
+    own, n, total = F.expr(_probability(odds)), F.col("n"), F.col(f"{odds}_total")
     noise, others_noise = (spread.documents + spread.paths * size for size in (n, n - 1))
-    precision = F.col("precision") - n / noise + (n - 1) / others_noise
-    weighted = F.col("weighted") - total / noise + (total - own) / others_noise
+    precision = F.col(f"{odds}_precision") - n / noise + (n - 1) / others_noise
+    weighted = F.col(f"{odds}_weighted") - total / noise + (total - own) / others_noise
     host = (spread.mean + spread.hosts * weighted) / (1 + spread.hosts * precision)
     path = host + spread.paths * (total - own - (n - 1) * host) / others_noise
     shifted = F.col(odds) + _log_odds(path) - _log_odds(F.lit(spread.mean))
     found = {f"{odds}_text": own, f"{odds}_host": host, f"{odds}_path": path, odds: shifted}
-    placed = rows.withColumn("site", F.struct("host", "path")).join(sites, "site")
-    return placed.withColumns(found).withColumn(odds, own).drop(*sites.columns)
+    return rows.withColumns(found).withColumn(odds, own)
 
 
 def _probability(odds: str) -> str:

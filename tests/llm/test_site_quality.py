@@ -1,6 +1,7 @@
 """Site posteriors against the Gaussian model they stand for, and held-out accuracy."""
 
 from itertools import product
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tablecontext.llm import jobs
 from tablecontext.llm.classifier import fit_classifiers, log_odds
-from tablecontext.llm.site_quality import classify_quality, site_of, site_statistics
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tablecontext.llm.site_quality import classify_pages, classify_quality, site_of, site_statistics
+from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -26,8 +27,10 @@ def test_the_variances_of_each_level_are_recovered(spark):
     chances = 0.5 + effects + rng.normal(0, 0.05, len(paths))
     odds = np.log(chances / (1 - chances))
     rows = zip((paths // 5).tolist(), (paths % 5).tolist(), odds.tolist())
-    spread, _ = site_statistics(spark.createDataFrame(rows, ["host", "path", "odds"]), "odds")
+    evidence = spark.createDataFrame(rows, ["host", "path", "odds"]).withColumn("even", F.lit(0.0))
+    (even, spread), _ = site_statistics(evidence, ["even", "odds"])
     assert spread == pytest.approx((0.5, 0.06**2, 0.03**2, 0.05**2), rel=0.15)
+    assert even[:3] == (0.5, 0, 0)
 
 
 def test_a_site_sways_a_doubtful_document_as_far_as_its_evidence_goes(spark, undecided):
@@ -43,7 +46,7 @@ def test_a_site_sways_a_doubtful_document_as_far_as_its_evidence_goes(spark, und
     classifier = undecided._replace(markers={"good": 2.0, "bad": -2.0})
     judged = classify_quality(docs, F.col("host"), F.col("path"), classifier, undecided)
     evidence = judged.selectExpr("host", "path", "ln(quality_text / (1 - quality_text)) AS odds")
-    (spread, _), found = site_statistics(evidence, "odds"), judged.orderBy("doc_id").collect()
+    ((spread,), _), found = site_statistics(evidence, ["odds"]), judged.orderBy("doc_id").collect()
 
     by_host, by_path = np.array([[[a[:n] == b[:n] for a in rows] for b in rows] for n in (1, 2)])
     shared = spread.hosts * by_host + spread.paths * by_path
@@ -84,6 +87,36 @@ def test_urls_give_hosts_and_first_folders(spark):
     assert rows_of(sites) == [("example.org", ""), ("example.org", "news"), *[(None, None)] * 2]
 
 
+def test_a_doubtful_page_shares_the_fate_of_its_folder(spark, undecided):
+    # Made-up pages, whose markup holds words that a reader never sees.
+    folders = {"a.example/news": "good", "a.example/ads": "bad", "www.b.example/news": "bad"}
+    pages = [
+        (f"https://{folder}/{at}", f"<script>'</p>good'</script><p class=bad>{word}<!-- bad")
+        for folder, usual in folders.items()
+        for at, word in enumerate(["doubt<b>ful</b>", *[usual] * 8])
+    ]
+    pages += [(None, None), ("not a url", "<" * 100_000 + "<p>" * 100_000 + "<style " * 50_000)]
+    rows = [(at, *page, "extra") for at, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    classifier = undecided._replace(markers={"good": 2.0, "bad": -2.0, "doubt": -9.0})
+    judged = classify_pages(table, classifier, undecided)
+    assert rows_of(judged.where("host IS NULL"), "quality_text") == [(0.5,)] * 2
+    assert rows_of(judged.where("quality_text = 0.5 AND host > ''"), "host", "path", "kept") == [
+        ("a.example", "ads", False),
+        ("a.example", "news", True),
+        ("b.example", "news", False),
+    ]
+
+
+def test_the_page_job_places_every_page_at_its_host(spark, small_dir):
+    hosts = {p["page_id"]: urlsplit(p["url"]).hostname for p in table_rows(small_dir, "pages")}
+    judged = jobs.page_quality(spark, small_dir).collect()
+    assert sorted((row.page_id, row.host) for row in judged) == [
+        (page_id, hosts[page_id].removeprefix("www.")) for page_id in sorted(hosts)
+    ]
+    assert 0.5 < np.mean([row.kept for row in judged]) < 1
+
+
 def test_classifiers_are_accurate_on_unseen_documents(spark, small_dir):
     docs, labels = (jobs.read_table(spark, small_dir, name) for name in ("documents", "labels"))
     models = fit_classifiers(docs, labels.where("doc_id % 4 > 0"), ["quality", "toxic"])
