@@ -74,7 +74,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     `kept` if it passes those limits and `content_share`, the share of its words on content
     lines, reaches the minimum. `boilerplate_lines` lists the other lines by number, from 1.
 
-    A null or blank text measures 0 throughout and is not kept. Other columns are ignored.
+    A null or blank text measures 0 throughout and is not kept. Other columns are ignored, and an
+    empty table gives no rows. A text of any length is judged whole, its n lines in n log n time.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,7 +59,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in `max_distance` bits or fewer, so all null and blank
     texts form one group. `is_first` marks a group's row of least id, and of least text hash
-    among equal ids; a repeated row is marked like its original. Null ids come last.
+    among equal ids; a repeated row is marked like its original. Null ids come last. Extra columns
+    are ignored, an empty table gives no rows, and a text of any length is hashed whole.
     """
     with working_tables(docs.sparkSession) as keep:
         printed = materialize(fingerprints(docs, shingle_words))

@@ -58,7 +58,8 @@ def remove_repeated_spans(
 
     A removed word takes the white space after it along, and the rest of the layout stays. A text
     may become empty, and null stays null. `count_as` names a column, new or replaced, for the
-    number of words removed.
+    number of words removed. Extra columns pass through whatever their names, an empty table stays
+    empty, and a text of any length is searched whole.
     """
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     cuts = repeated_spans(docs, window).groupBy("doc_id", "text_hash").agg(spans)
