@@ -1,10 +1,12 @@
 """The records most closely linked to a question's hits, by personalised PageRank.
 
-Power iteration would hold a score per question and record. Here probability is pushed out from
-the seeds only while a record has more of it than its neighbours could notice (Andersen, Chung and
-Lang, 2006). So a question sends at most 1 / (jump * error) messages, whatever the size of the
-graph, and a hub with more than 1 / error neighbours never sends any. All questions advance
-together, by one join and one aggregation per round.
+Power iteration would hold a score per question and record. Here a question looks only at the edges
+of records that get more probability than their neighbours could overlook (Andersen, Chung and
+Lang, 2006). Those are at most 2 / (jump * error) edges, whatever the size of the graph.
+
+All questions advance together. In each round one join fetches the edges that they newly need, and
+each solves its walk within the edges that it has. So there is a round per step of distance from
+the seeds and not per step of the walk, and a question that is answered drops out.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from tablecontext.operators.frames import (
     MAX_BROADCAST_ROWS,
     broadcast_if_small,
     spread_by,
-    top_per_group,
+    union_all,
 )
 from tablecontext.operators.ordering import ORDINAL, number_rows
+from tablecontext.retrieval.walks import QUESTION, START, solve_walks
 from tablecontext.scratch import materialize, scratch_scope
 
 JUMP = 0.15
@@ -29,6 +32,8 @@ CONTEXT_RECORDS = 10
 # A hub's edges are joined in slices of about this many, which different tasks can take.
 EDGES_PER_SLICE = 1000
 
+_SLICE = ["node", "slice"]
+
 
 @dataclass(frozen=True)
 class RecordGraph:
@@ -37,7 +42,7 @@ class RecordGraph:
     Attributes:
         nodes: The `label` of each record that has a neighbour, its `degree`, and a number `node`
             that sorts as the label does.
-        edges: From `node`, within one of its `slice`s, to `neighbour` with `neighbour_degree`.
+        edges: Per `node` and `slice` a list of `edges`, each to a `neighbour` of some `degree`.
     """
 
     nodes: DataFrame
@@ -60,8 +65,9 @@ class RecordGraph:
             sliced = pairs.join(hubs, "node", "left").selectExpr(
                 "node", "neighbour", f"pmod(xxhash64(neighbour), coalesce({_slices()}, 1)) AS slice"
             )
-            far_ends = nodes.selectExpr("node AS neighbour", "degree AS neighbour_degree")
-            return cls(nodes, keep(spread_by(sliced.join(far_ends, "neighbour"), "node", "slice")))
+            ends = sliced.join(nodes.selectExpr("node AS neighbour", "degree"), "neighbour")
+            lists = F.expr("collect_list(struct(node, neighbour, degree)) AS edges")
+            return cls(nodes, keep(spread_by(ends, *_SLICE).groupBy(*_SLICE).agg(lists)))
 
     def closest_records(
         self,
@@ -79,45 +85,28 @@ class RecordGraph:
         if not (0 < jump < 1 and error > 0):
             raise ValueError("jump must lie between 0 and 1, and error must be positive")
         share = 1 / F.count("*").over(Window.partitionBy("question_id"))
-        seeds = seeds.select("question_id", "label").distinct().withColumn("arrived", share)
-        # What still waits is counted as a visit too, so only its onward steps are missed.
-        is_due = f"waiting * {1 - jump}D > degree * {error}D"
+        seeds = seeds.select("question_id", "label").distinct().withColumn("share", share)
         with scratch_scope() as keep:
-            started = self.nodes.join(broadcast_if_small(seeds), "label")
-            reached = materialize(
-                started.selectExpr("* EXCEPT (label)", "arrived AS waiting", "true AS is_seed")
+            started = self.nodes.join(broadcast_if_small(seeds), "label").selectExpr(
+                *QUESTION, f"array(struct({START}L AS node, node AS neighbour, degree)) AS edges"
             )
-            while senders := reached.where(is_due).selectExpr(f"sum({_slices()})").first()[0]:
-                reached = materialize(self._push(reached, is_due, jump, senders))
-            # Rounding keeps the order of a floating-point sum from breaking ties.
-            score = f"rint({jump}D * arrived * 1e15) / 1e15 AS score"
-            scored = reached.where("NOT is_seed").selectExpr("question_id", "node", score)
-            order = [F.desc("score"), F.asc("node")]
-            best = top_per_group(scored, ["question_id"], order, count, "context_rank")
+            rounds = [materialize(solve_walks(started, count, jump, error))]
+            while (widened := self._widened(rounds[-1])) is not None:
+                rounds.append(materialize(solve_walks(widened, count, jump, error)))
+            best = union_all(rounds).selectExpr("question_id", "inline(best)")
             named = self.nodes.join(broadcast_if_small(best), "node")
             return keep(named.select("question_id", "context_rank", "label", "score"))
 
-    def _push(self, reached: DataFrame, is_due: str, jump: float, senders: int) -> DataFrame:
-        """Hand what is waiting at the due records to their neighbours, in equal shares."""
-        sent = reached.where(is_due).selectExpr(
-            "question_id",
-            "node",
-            f"explode(sequence(0, {_slices()} - 1)) AS slice",
-            f"waiting * {1 - jump}D / degree AS share",
-        )
-        sent = F.broadcast(sent) if senders <= MAX_BROADCAST_ROWS else sent
-        received = self.edges.join(sent, ["node", "slice"]).selectExpr(
-            "question_id",
-            "neighbour AS node",
-            "neighbour_degree AS degree",
-            "share AS arrived",
-            "share AS waiting",
-            "false AS is_seed",
+    def _widened(self, walks: DataFrame) -> DataFrame | None:
+        """The edges that the unanswered questions have or want; None if all are answered."""
+        wanted = walks.selectExpr(*QUESTION, "inline(wanted)").selectExpr(
+            *QUESTION, "node", f"explode(sequence(0, {_slices()} - 1)) AS slice"
         )
-        emptied = reached.withColumn("waiting", F.expr(f"IF({is_due}, 0, waiting)"))
-        sums = ["sum(arrived) AS arrived", "sum(waiting) AS waiting", "bool_or(is_seed) AS is_seed"]
-        places = emptied.unionByName(received).groupBy("question_id", "node", "degree")
-        return places.agg(*map(F.expr, sums))
+        if not (requests := wanted.count()):
+            return None
+        wanted = F.broadcast(wanted) if requests <= MAX_BROADCAST_ROWS else wanted
+        both = [walks.where("size(wanted) > 0"), self.edges.join(wanted, _SLICE)]
+        return union_all(part.select(*QUESTION, "edges") for part in both)
 
 
 def _slices() -> str:

@@ -1,7 +1,8 @@
-"""Pushed PageRank against power iteration over the whole graph."""
+"""Local PageRank against power iteration over the whole graph."""
 
 import random
 from collections import defaultdict
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tablecontext.jobs import retrieval
 from tablecontext.jobs.plain_sql import plain_sql
 from tablecontext.operators.frames import small_frame
 from tablecontext.retrieval import pagerank
+from tablecontext.retrieval.walks import solve_walks
 from tests.support import rows_of
 
 
@@ -46,7 +48,7 @@ def test_hubs_loops_dangling_links_and_lone_seeds(spark, monkeypatch):
         small_frame(spark, zip(labels * 2), "label string"),
         small_frame(spark, links, "source_label string, target_label string"),
     )
-    assert graph.edges.groupBy("node", "slice").count().where("count > 25").isEmpty()
+    assert graph.edges.where("size(edges) > 25").isEmpty()
     rows = [(question, label) for question, own in seeds.items() for label in own * 2]
     asked = small_frame(spark, rows, "question_id long, label string")
     settings = {"count": 20, "jump": 0.6, "error": 1e-4}
@@ -56,6 +58,30 @@ def test_hubs_loops_dangling_links_and_lone_seeds(spark, monkeypatch):
         graph.closest_records(asked, jump=0)
 
 
+def test_rounds_follow_distance_and_answered_questions_drop_out(spark, monkeypatch):
+    """A walk circles in a triangle for dozens of steps, and barely touches a distant hub."""
+    links = [("a", "b"), ("b", "c"), ("c", "a"), *pairwise(["p", "q", "r", "s", "hub"])]
+    links += [(f"leaf/{at}", "hub") for at in range(5000)]
+    labels, seeds, solved = sorted(set(chain(*links))), {1: ["a"], 2: ["p"]}, []
+
+    def observed(known, *settings):
+        sizes = known.selectExpr("question_id", "size(edges) AS size").groupBy("question_id")
+        solved.append(dict(sizes.sum("size").collect()))
+        return solve_walks(known, *settings)
+
+    monkeypatch.setattr(pagerank, "solve_walks", observed)
+    graph = pagerank.RecordGraph.build(
+        small_frame(spark, zip(labels), "label string"),
+        small_frame(spark, links, "source_label string, target_label string"),
+    )
+    asked = small_frame(spark, [(1, "a"), (2, "p")], "question_id long, label string")
+    settings = {"count": 10, "jump": 0.15, "error": 1e-4}
+    found = graph.closest_records(asked, **settings)
+    assert_within_allowance(found, labels, links, seeds, **settings)
+    assert solved == [{1: 1, 2: 1}, {1: 3, 2: 2}, {1: 7, 2: 4}, {2: 6}, {2: 8}]
+    assert graph.closest_records(asked.limit(0)).isEmpty()
+
+
 def test_the_job_ranks_the_shops_records(spark, tiny_dir, tiny_db):
     def fetched(columns, name, more=""):
         return tiny_db.sql(f"SELECT {columns} FROM ({plain_sql(name)}) {more}").fetchall()
