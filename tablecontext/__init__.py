@@ -3,12 +3,13 @@
 from tablecontext.operators.corpus import Corpus
 from tablecontext.options import Options
 from tablecontext.pipelines.migration import Migration, migrate
+from tablecontext.plans.keys import Key
 from tablecontext.plans.table import ForeignKey, Table, TablePlan
 from tablecontext.sinks.store import ContextStore
 from tablecontext.sources.declared import Declared, DeclaredSource
 from tablecontext.sources.jdbc import JdbcSource
 from tablecontext.sources.parquet import ParquetSource
-from tablecontext.sources.spark_catalog import Key, SparkCatalogSource
+from tablecontext.sources.spark_catalog import SparkCatalogSource
 from tablecontext.sources.text import TextExportSource
 
 __all__ = [

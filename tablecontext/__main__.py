@@ -16,12 +16,13 @@ from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.pipelines.migration import Migration
 from tablecontext.pipelines.preview import preview
 from tablecontext.pipelines.verification import answer_probes, schema_probes
+from tablecontext.plans.keys import Key
 from tablecontext.retrieval.stored import hybrid_search, index_store
 from tablecontext.session import build_session
 from tablecontext.sinks.store import ContextStore
 from tablecontext.sources.jdbc import JdbcSource
 from tablecontext.sources.parquet import ParquetSource
-from tablecontext.sources.spark_catalog import Key, SparkCatalogSource
+from tablecontext.sources.spark_catalog import SparkCatalogSource
 from tablecontext.sources.text import TextExportSource
 
 _LISTS = ("tables", "skip_tables", "memory_tables", "episode_tables")
@@ -42,7 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         source = TextExportSource(spark, folder, file_format, given.schema, elements)
     elif given.spark_database:
         keys = [Key(**key) for key in json.loads(given.keys.read_text())] if given.keys else []
-        source = SparkCatalogSource(spark, given.spark_database, keys, given.schema)
+        source = SparkCatalogSource(
+            spark, given.spark_database, keys, given.schema, infer_keys=given.infer_keys
+        )
     else:
         properties = json.loads(given.properties.read_text()) if given.properties else {}
         source = JdbcSource(spark, given.jdbc, properties)
@@ -76,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--jdbc", metavar="URL", help="a PostgreSQL database")
     source.add_argument("--spark-database", metavar="NAME", help="a database of a Spark catalog")
     parser.add_argument("--keys", type=Path, help="a JSON list of its keys, see tablecontext.Key")
+    parser.add_argument("--infer-keys", action="store_true", help="find its other keys as well")
     parser.add_argument("--properties", type=Path, help="a JSON file with the JDBC login")
     parser.add_argument(
         "--element-type",

@@ -24,7 +24,7 @@ from tablecontext.pipelines.revising import store_revised
 from tablecontext.pipelines.storing import store_table
 from tablecontext.plans.table import ForeignKey, Table, TablePlan
 from tablecontext.sinks.store import DOCUMENTS, MEMORIES, ContextStore, StoredTable
-from tablecontext.sources.declared import Declared, DeclaredSource
+from tablecontext.sources.declared import Declared, DeclaredSource, with_inferred_keys
 
 PLAIN_FILES = Options(source_system="Spark")
 PARTIAL_AND_HAND_ROUTED = Options(
@@ -83,6 +83,15 @@ def migrate_declared_tables(
     )
 
 
+def migrate_undeclared_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Migrate the shop's bare files, with keys and links inferred from their names and values."""
+    files = {table.plan.name: table.rows for table in shop.shop_tables(spark, data_dir)}
+    source, target = DeclaredSource(spark, with_inferred_keys(files)), output_store(spark, output)
+    return stored_items(migrate(source, shop.SCHEMA, target.path, PLAIN_FILES))
+
+
 def migrate_knowledge_table(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecontext.functions.sql import identifier, literal, string_array
 from tablecontext.operators.frames import small_frame, union_all
 from tablecontext.plans.catalog import COLUMNS_SCHEMA, CONSTRAINTS_SCHEMA, RELATIONS_SCHEMA, Catalog
+from tablecontext.plans.keys import PRIMARY, UNIQUE, complete_keys
 from tablecontext.plans.table import ForeignKey, TablePlan, require_columns
 from tablecontext.sources.base import Source
 
@@ -91,6 +92,19 @@ class DeclaredSource(Source):
         return [rows.columns.index(column) + 1 for column in columns]
 
 
+def with_inferred_keys(tables: Mapping[str, DataFrame]) -> dict[str, Declared]:
+    """Each table with the keys that `complete_keys` finds, to be amended or migrated as it is."""
+    keys = complete_keys(tables)
+
+    def declared(name: str) -> Declared:
+        own = [key for key in keys if key.table == name]
+        primary = next((key.columns for key in own if key.kind == PRIMARY), ())
+        links = [ForeignKey(k.columns, k.target, k.target_columns) for k in own if k.target]
+        return Declared(tables[name], primary, links, [k.columns for k in own if k.kind == UNIQUE])
+
+    return {name: declared(name) for name in tables}
+
+
 def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's columns and Spark types, with exact row and null counts from one scan."""
 

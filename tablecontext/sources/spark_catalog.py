@@ -23,40 +23,13 @@ from tablecontext.plans.catalog import (
     Catalog,
     table_shapes,
 )
+from tablecontext.plans.keys import FOREIGN, PRIMARY, Key, complete_keys
 from tablecontext.plans.relations import foreign_keys
 from tablecontext.plans.table import TablePlan
 from tablecontext.scratch import checkpoint
 from tablecontext.sources.base import Source
 from tablecontext.sources.views import computed, refusal
 
-PRIMARY, UNIQUE, FOREIGN = "p", "u", "f"
-
-
-@dataclass(frozen=True)
-class Key:
-    """A named constraint of a table, which Spark's catalogs do not keep.
-
-    Attributes:
-        name: Orders a table's unique keys, and its foreign keys and thereby its links.
-        kind: `PRIMARY`, `UNIQUE` or `FOREIGN`.
-        target_columns: Those of `target` that a foreign key refers to; by default its primary key.
-        target_schema: Needed only for a target outside the database, which is then never opened.
-    """
-
-    table: str
-    name: str
-    kind: str
-    columns: Sequence[str]
-    target: str | None = None
-    target_columns: Sequence[str] = ()
-    target_schema: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.kind not in (PRIMARY, UNIQUE, FOREIGN):
-            raise ValueError(f"key {self.name} is of the unknown kind {self.kind!r}")
-        if (self.kind == FOREIGN) != (self.target is not None):
-            raise ValueError(f"key {self.name} must have a target exactly if it is foreign")
-
 
 @dataclass(frozen=True)
 class _Relation:
@@ -80,6 +53,7 @@ class SparkCatalogSource(Source):
         keys: A table without a primary key among them is migrated as a keyless one.
         schema: The name under which it is migrated; by default `database`.
         is_live: Whether others may write to the tables meanwhile. Each is then copied first.
+        infer_keys: Whether to add the keys that the tables show, as `complete_keys` does.
     """
 
     def __init__(
@@ -89,9 +63,13 @@ class SparkCatalogSource(Source):
         keys: Iterable[Key] = (),
         schema: str | None = None,
         is_live: bool = False,
+        infer_keys: bool = False,
     ) -> None:
         self.spark, self.is_live = spark, is_live
         self._database, self._schema, self._keys = database, schema or database, list(keys)
+        if infer_keys:
+            tables = {name: r.rows for name, r in self._relations.items() if r.view_sql is None}
+            self._keys = complete_keys(tables, self._keys)
 
     def catalog(self) -> Catalog:
         """Fails if a key names a table or column that the database lacks."""

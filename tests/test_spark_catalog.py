@@ -4,8 +4,9 @@ import pytest
 
 from tablecontext import Key, Migration, SparkCatalogSource
 from tablecontext.concurrency import for_each
+from tablecontext.plans.keys import FOREIGN, PRIMARY
 from tablecontext.sinks.store import DOCUMENTS, SKIPPED_VIEWS
-from tablecontext.sources.spark_catalog import FOREIGN, PRIMARY, declared_keys
+from tablecontext.sources.spark_catalog import declared_keys
 from tests.support import lending_source, lending_tables, mapping_of, rows_of
 
 LATE_LOANS = "SELECT id AS loan_id\nFROM lending.loans WHERE created_at IS NULL"
@@ -63,3 +64,16 @@ def test_a_database_migrates_like_the_same_tables_declared_by_hand(spark, store,
 def test_a_key_must_fit_the_database(spark, key):
     with pytest.raises(ValueError, match="key wrong"):
         SparkCatalogSource(spark, "lending", [key]).catalog()
+
+
+def test_keys_can_be_left_to_inference(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE bare LOCATION '{tmp_path}'")
+    spark.sql("CREATE TABLE bare.boxes AS SELECT id FROM range(3)")
+    spark.sql("CREATE TABLE bare.slots AS SELECT id % 3 AS box_id, id div 3 AS no FROM range(6)")
+    spark.sql("CREATE VIEW bare.used AS SELECT DISTINCT box_id FROM bare.slots")
+    found = SparkCatalogSource(spark, "bare", infer_keys=True).catalog().constraints
+    assert mapping_of(found, "constraint_name", "key_ordinals") == {
+        "boxes_pkey": [1],
+        "slots_pkey": [1, 2],
+        "slots_box_id_fkey": [1],
+    }
