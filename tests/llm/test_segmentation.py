@@ -82,7 +82,8 @@ def test_odd_and_long_texts_decode_exactly(spark, vocabulary):
 
 @pytest.mark.parametrize("long_from, at_once", [(1, 3), (5, 100), (40, 10_000)])
 def test_summing_by_blocks_equals_summing_by_bytes(vocabulary, monkeypatch, long_from, at_once):
-    texts = [" " * 700, "an" * 400, "x", "é𝔘" * 60, "".join(Random(0).choices("aeinrst", k=900))]
+    letters = "".join(Random(0).choices("aeinrst", k=900))
+    texts = [" " * 700, "an" * 400, "x", "é𝔘" * 60, letters]
     chunks, trie = pa.array(texts).cast(pa.binary()), vocabulary.trie()
     by_bytes = Lattice(chunks, vocabulary, trie).log_probs
     monkeypatch.setattr(pieces, "LONG_CHUNK_BYTES", long_from)
