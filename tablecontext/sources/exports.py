@@ -88,9 +88,10 @@ def write_export(rows: DataFrame, path: str, file_format: str) -> None:
 def read_export(spark: SparkSession, path: str, file_format: str, schema: T.StructType) -> Export:
     """Parse an export once, guessing no types, and set aside the records that do not fit.
 
-    CSV values may span lines, so each CSV file is read by one task: export many files.
+    CSV values may span lines, so Spark's parser reads each file in one task. For large files use
+    `TextExportSource`, which divides them.
     """
-    parsed = parse_records(spark, path, file_format, schema)
+    parsed = _parse_records(spark, path, file_format, schema)
     is_damaged = F.col(RAW_TEXT).isNotNull()
     # Spark parses only the columns a query uses, so unwritten rows would be damaged for one
     # reader and sound for the next.
@@ -101,14 +102,14 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: T.Stru
     )
 
 
-def parse_records(
-    spark: SparkSession, path: str, file_format: str, schema: T.StructType, **options: str
+def _parse_records(
+    spark: SparkSession, path: str, file_format: str, schema: T.StructType
 ) -> DataFrame:
     """Every record of an export. One that does not fit the schema has its text in `RAW_TEXT`."""
     return (
         spark.read.format(file_format)
         .schema(T.StructType([*schema.fields, T.StructField(RAW_TEXT, T.StringType())]))
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT, timeZone="UTC")
-        .options(recursiveFileLookup=True, **_READ_OPTIONS[file_format] | options)
+        .options(recursiveFileLookup=True, **_READ_OPTIONS[file_format])
         .load(path)
     )
