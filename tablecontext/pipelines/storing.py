@@ -49,9 +49,8 @@ def stream_mark(source: str) -> str:
 
 def store_definitions(store: ContextStore, definitions: DataFrame, run_id: int = 1) -> None:
     """Upsert definitions by id, together with their edges."""
-    with store.change() as change:
-        change.upsert(DOCUMENTS, DEFINITIONS, definitions.withColumn("run_id", F.lit(run_id)))
-        _refresh_edges(change, DEFINITIONS)
+    with scratch_scope(), store.change() as change:
+        _upsert_documents(change, DEFINITIONS, definitions.withColumn("run_id", F.lit(run_id)))
 
 
 def store_table(
@@ -96,13 +95,12 @@ def store_table(
         is_stable = target is DOCUMENTS and packs_stably(table.plan, options)
         if is_stable and change.holds(DOCUMENTS, source):
             _patch_documents(change, source, items, run_id)
+        elif prune:
+            _replace_items(change, source, target, items, run_id)
+        elif target is DOCUMENTS:
+            _upsert_documents(change, source, items)
         else:
-            if prune:
-                _replace_items(change, source, target, items, run_id)
-            else:
-                change.upsert(target, source, items)
-            if target is DOCUMENTS or change.holds(EDGES, source):
-                _refresh_edges(change, source)
+            change.upsert(MEMORIES, source, items)
         change.mark(f"finished {source}", run_id)
         if streamed := change.marked(stream_mark(source)):
             # The documents are numbered afresh, so the numbers that the stream reached are void.
@@ -130,6 +128,20 @@ def quarantine_entries(source: str, rows: DataFrame, reason: str, item_id: str)
     )
 
 
+def _upsert_documents(change: Change, source: str, documents: DataFrame) -> None:
+    """Edges are written only for documents that are new or link elsewhere than they did."""
+    if not change.holds(DOCUMENTS, source):
+        change.replace(EDGES, source, edges_of(change.upsert(DOCUMENTS, source, documents)))
+        return
+    links = ["id", "relations"]
+    before = change.read(DOCUMENTS, source).select(links)
+    written = change.upsert(DOCUMENTS, source, documents).select(links)
+    relinked = written.join(before, links, "left_anti")
+    if not relinked.isEmpty():
+        relinked = materialize(relinked)
+        change.patch(EDGES, source, relinked.selectExpr("id AS src"), edges_of(relinked))
+
+
 def _replace_items(
     change: Change, source: str, target: StoredTable, items: DataFrame, run_id: int
 ) -> None:
@@ -138,6 +150,8 @@ def _replace_items(
     before = union_all(change.read(kind, source).select("id") for kind in kinds)
     for kind in kinds:
         change.replace(kind, source, items if kind is target else None)
+    if target is DOCUMENTS or change.holds(EDGES, source):
+        change.replace(EDGES, source, edges_of(change.read(DOCUMENTS, source)))
     _list_pruned(change, source, before.join(change.read(target, source), "id", "anti"), run_id)
 
 
@@ -158,7 +172,3 @@ def _patch_documents(change: Change, source: str, documents: DataFrame, run_id:
 def _list_pruned(change: Change, source: str, dropped: DataFrame, run_id: int) -> None:
     stamp = {"source_name": F.lit(source), "run_id": F.lit(run_id)}
     change.append(PRUNED_ITEMS, source, dropped.withColumns(stamp))
-
-
-def _refresh_edges(change: Change, source: str) -> None:
-    change.replace(EDGES, source, edges_of(change.read(DOCUMENTS, source)))
