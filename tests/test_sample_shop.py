@@ -15,9 +15,9 @@ from tablecontext.retrieval.context import linked_definitions
 from tests.support import mapping_of, rows_of, utc
 
 NOW = utc(2026, 8, 6, 14, 46, 1)
-BUYERS = ["Alice Chen", "Bruno Costa", "Divya Rao", "Erik Holm", "Farida Nasser"]
-GOODS = ["Aurora Laptop", "Nimbus Headphones", "Kettle Pro", "Studio Monitor", "Chef Knife"]
-STATUSES = ["pending", "paid", "shipped", "delivered", "cancelled"]
+BUYERS = ["Ada Quill", "Bo Marsh", "Ines Vale"]
+GOODS = ["Garden Hose", "Nimbus Headphones", "Wool Blanket"]
+STATUSES = ["pending", "packed", "received"]
 ITEM_COLUMNS = "order_id int, product_id int, quantity int, unit_cents int"
 
 
@@ -28,14 +28,14 @@ def migration(spark):
         return Declared(small_frame(spark, rows, columns), key, keys)
 
     items = {
-        (order, 1 + order * k % 30): (1 + k % 3, 9900 + order * k)
+        (order, 1 + order * k % 30): (k, 250 * order)
         for order in range(1, 121)
         for k in (3, 2, 1)
     }
     tables = {
         "customers": table(
             "id int, email string, full_name string",
-            [(n, f"user{n}@example.com", f"{BUYERS[n % 5]} {n}") for n in range(1, 41)],
+            [(n, f"b{n}@example.org", f"{BUYERS[n % 3]} {n}") for n in range(1, 41)],
         ),
         "categories": table(
             "id int, parent_id int", enumerate([None, None, 1, 1, 2], 1), parent_id="categories"
@@ -43,7 +43,7 @@ def migration(spark):
         "products": table(
             "id int, sku string, name string, price_cents int, category_id int",
             [
-                (n, f"SKU-{n:04d}", f"{GOODS[n % 5]} v{n}", 9900 + 137 * n, 3 + n % 3)
+                (n, f"SKU-{n:04d}", f"{GOODS[n % 3]} v{n}", 10_037 * n, 3 + n % 3)
                 for n in range(1, 31)
             ],
             category_id="categories",
@@ -58,7 +58,7 @@ def migration(spark):
         ),
         "orders": table(
             "id int, customer_id int, status string, placed_at timestamp",
-            [(n, 1 + n % 40, STATUSES[n % 5], NOW - timedelta(hours=n)) for n in range(1, 121)],
+            [(n, 1 + n % 40, STATUSES[n % 3], NOW - timedelta(hours=n)) for n in range(1, 121)],
             customer_id="customers",
         ),
         "order_items": table(
