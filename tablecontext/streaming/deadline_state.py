@@ -1,94 +1,71 @@
 """What is remembered about each document between deliveries, and when it is reported.
 
-Times are microseconds since 1970. The module is pickled by value, so executors do not need this
-package.
+A watch holds a document's earliest `deadline` and first deciding `poll` so far. Both are minima,
+so neither the order of replies nor their repetition matters. Times are microseconds since 1970.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState
+from tablecontext.operators.frames import is_small
+from tablecontext.operators.replies import ACCEPTS_DOCUMENT, REPORTS_FAILURE, decides_indexing
+from tablecontext.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The time of what has not happened. Unlike null, it passes through pandas as a whole number.
+# The time of what has not happened. Unlike null, it is later than any other.
 NEVER = 2**63 - 1
 REPORTED, CORRECTED, WITHDRAWN = "reported", "corrected", "withdrawn"
 
+# `run_key` is the run as text that is never null, so that joins also match replies without one.
+WATCH_KEY = ["run_key", "item_id"]
 WATCH_SCHEMA = (
-    "deadline long, decided_at long, poll_id long, failed boolean, notices int, due boolean"
+    "run_key string, item_id string, run_id bigint, deadline bigint, "
+    "poll struct<decided_at: bigint, poll_id: bigint, failed: boolean>, "
+    "due boolean, notice string, notice_no int"
 )
-NOTICE_COLUMNS = {
-    "run_id": "long",
-    "item_id": "string",
-    "notice_no": "int",
-    "notice": "string",
-    "deadline": "long",
-    "state": "string",
-    "decided_at": "long",
-}
-
-
-class Watch(NamedTuple):
-    """A document's earliest deadline and deciding poll so far, and whether a report is `due`."""
-
-    deadline: int = NEVER
-    decided_at: int = NEVER
-    poll_id: int = 0
-    failed: bool = False
-    notices: int = 0
-    due: bool = False
-
-    def after(self, deadline: int, *poll) -> Watch:
-        """Both are minima, so neither the order of replies nor their repetition matters."""
-        first_poll = min(poll, (self.decided_at, self.poll_id, self.failed))
-        return Watch(min(deadline, self.deadline), *first_poll, self.notices, self.due)
-
-    def report(self) -> tuple[int, str, int]:
-        state = "pending" if self.decided_at == NEVER else "failed" if self.failed else "settled"
-        return self.deadline, state, self.decided_at
-
-
-def condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch one row for each document, without a `clock`, and one for the latest `clock`."""
-    for batch in batches:
-        facts = pa.table(batch).filter(batch["item_id"].is_valid())
-        by_poll = facts.sort_by([("decided_at", "ascending"), ("poll_id", "ascending")])
-        firsts = [(name, "first") for name in ("decided_at", "poll_id", "failed")]
-        documents = by_poll.group_by(["run_id", "item_id"], use_threads=False)
-        merged = documents.aggregate([("deadline", "min"), *firsts])
-        untimed = pa.table([*merged.columns, pa.nulls(len(merged), pa.int64())], batch.schema.names)
-        yield from untimed.to_batches()
-        tick = {"clock": pc.max(batch["clock"]).as_py()}
-        yield pa.RecordBatch.from_pylist([tick], untimed.schema)
-
 
-def watch_document(
-    key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take in a document's replies, or its timeout, and yield a notice if its report changes."""
-    before = watch = Watch(*state.get) if state.exists else Watch()
-    for chunk in () if state.hasTimedOut else chunks:
-        for reply in zip(*(chunk[name].tolist() for name in Watch._fields[:4])):
-            watch = watch.after(*reply)
-    clock, is_missed = state.getCurrentWatermarkMs(), watch.decided_at > watch.deadline
-    # The watermark lags a delivery behind, but a late poll shows by itself that time is up.
-    due = is_missed and (clock > watch.deadline or watch.decided_at != NEVER)
-    if due != before.due:
-        notice = REPORTED if due else WITHDRAWN
-    else:
-        notice = CORRECTED if due and watch.report() != before.report() else None
-    watch = watch._replace(due=due, notices=watch.notices + bool(notice))
-    state.update(tuple(watch))
-    if is_missed and not due:
-        state.setTimeoutTimestamp(watch.deadline)
-    if notice:
-        row = *key, watch.notices, notice, *watch.report()
-        yield pd.DataFrame([row], columns=list(NOTICE_COLUMNS))
+_DOCUMENT = [*WATCH_KEY, "run_id"]
+_NO_POLL = f"struct({NEVER} AS decided_at, 0L AS poll_id, false AS failed)"
+_NOTICE = f"""CASE
+    WHEN due != coalesce(was.due, false) THEN IF(due, '{REPORTED}', '{WITHDRAWN}')
+    WHEN due AND (deadline != was.deadline OR poll.decided_at != was.poll.decided_at
+                  OR poll.failed != was.poll.failed) THEN '{CORRECTED}' END"""
+
+
+def reply_facts(replies: DataFrame, allowed_seconds: float) -> DataFrame:
+    """Each reply's `clock`, and what it adds to the watch of its `item_id`, unless that is null."""
+    logged, decides = "unix_micros(logged_at)", decides_indexing(require_graph=False)
+    deadline = f"{logged} + {round(allowed_seconds * 1_000_000)}"
+    failed = f"coalesce({REPORTS_FAILURE}, false)"
+    poll = f"struct({logged} AS decided_at, bigint(reply_id) AS poll_id, {failed} AS failed)"
+    return replies.where("logged_at IS NOT NULL").selectExpr(
+        "coalesce(string(run_id), '') AS run_key",
+        f"IF({ACCEPTS_DOCUMENT} OR {decides}, nullif(item_id, ''), NULL) AS item_id",
+        "bigint(run_id) AS run_id",
+        f"IF({ACCEPTS_DOCUMENT}, {deadline}, {NEVER}) AS deadline",
+        f"IF({decides}, {poll}, {_NO_POLL}) AS poll",
+        f"{logged} AS clock",
+    )
+
+
+def changed_watches(watches: DataFrame, facts: DataFrame, clock: int) -> DataFrame:
+    """The watches that new `reply_facts` or the clock change, each with its `notice` or null."""
+    is_due = f"least(poll.decided_at, {clock}L) > deadline"
+    columns = [*_DOCUMENT, "deadline", "poll"]
+    mentioned = facts.where("item_id IS NOT NULL").select(columns)
+    expired = watches.where(f"NOT due AND {is_due}").select(columns)
+    earliest = [F.min(name).alias(name) for name in ("deadline", "poll")]
+    touched = materialize(mentioned.union(expired).groupBy(_DOCUMENT).agg(*earliest))
+    if is_small(keys := touched.select(WATCH_KEY)):
+        watches = watches.join(F.broadcast(keys), WATCH_KEY, "left_semi")
+    before = watches.selectExpr(*WATCH_KEY, "struct(deadline, poll, due, notice_no) AS was")
+    return (
+        touched.join(before, WATCH_KEY, "left")
+        .withColumns({name: F.least(name, f"was.{name}") for name in ("deadline", "poll")})
+        .withColumn("due", F.expr(is_due))
+        .where("NOT (deadline <=> was.deadline AND poll <=> was.poll AND due <=> was.due)")
+        .withColumn("notice", F.expr(_NOTICE))
+        .withColumn("notice_no", F.expr("coalesce(was.notice_no, 0) + int(notice IS NOT NULL)"))
+        .drop("was")
+    )

@@ -1,35 +1,26 @@
 """Reporting documents that a context store has not indexed in time, as its replies stream in.
 
-Each accepted document sets an event-time timeout, so it is reported when the log's own clock
-passes its deadline, even if nothing more is ever said about it.
-
-Timeouts need a watermark, and a watermark drops late rows. Here no reply is too late to matter,
-so replies carry no event time at all and separate ticks move the clock. A watermark counts in
-milliseconds, so the ticks run a thousand times too fast, which makes deadlines exact to the
-microsecond.
+A few numbers per document are kept in a table of the store, beside the log's own clock. Each
+delivery looks again at the documents that it mentions and at those whose deadline its clock has
+passed, so a document is reported even if nothing more is ever said about it. There is no
+watermark, since no reply is too late to matter, and nothing stays in memory between deliveries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tablecontext.operators.corpus import schema_of
-from tablecontext.operators.replies import (
-    ACCEPTS_DOCUMENT,
-    INDEXING_SECONDS,
-    REPORTS_FAILURE,
-    decides_indexing,
-)
+
+from tablecontext.operators.replies import INDEXING_SECONDS
+from tablecontext.scratch import scratch_scope
 from tablecontext.sinks.store import STREAM_MERGES, ContextStore, StoredTable
 from tablecontext.streaming.deadline_state import (
     NEVER,
-    NOTICE_COLUMNS,
+    WATCH_KEY,
     WATCH_SCHEMA,
     WITHDRAWN,
-    condense,
-    watch_document,
+    changed_watches,
+    reply_facts,
 )
 from tablecontext.streaming.deliveries import for_each_delivery
 
@@ -40,46 +31,26 @@ _NOTICE = (
 # Every report, correction and withdrawal, numbered from 1 for each document.
 DEADLINE_NOTICES = StoredTable("deadline_notices", ["run_id", "item_id", "notice_no"], _NOTICE)
 LATEST_NOTICES = StoredTable("latest_deadline_notices", ["run_id", "item_id"], _NOTICE)
+DEADLINE_WATCHES = StoredTable("deadline_watches", WATCH_KEY, WATCH_SCHEMA)
 
 _REPLY_LOG = "replies"
+_CLOCK = "deadline clock"
 
 
-def deadline_notices(replies: DataFrame, allowed_seconds: float = INDEXING_SECONDS) -> DataFrame:
-    """From a stream of replies, the stream of changes to its `overdue_documents`.
+def deadline_notices(changed: DataFrame) -> DataFrame:
+    """The changes to the log's `overdue_documents` that a delivery's `changed_watches` make.
 
     A `notice` says that a document is reported, that its report is corrected, or that a poll
-    which was logged in time but arrived late has withdrawn it. A few numbers per document are
-    kept for good. Replies are merged before the shuffle, so a much-polled document is no burden.
+    which was logged in time but arrived late has withdrawn it.
     """
-    logged, decides = "unix_micros(logged_at)", decides_indexing(require_graph=False)
-    deadline = f"{logged} + {round(allowed_seconds * 1_000_000)}"
-    facts = replies.where("logged_at IS NOT NULL").selectExpr(
+    return changed.where("notice IS NOT NULL").selectExpr(
         "run_id",
-        f"IF({ACCEPTS_DOCUMENT} OR {decides}, nullif(item_id, ''), NULL) AS item_id",
-        f"IF({ACCEPTS_DOCUMENT}, {deadline}, {NEVER}) AS deadline",
-        f"IF({decides}, {logged}, {NEVER}) AS decided_at",
-        f"IF({decides}, reply_id, 0L) AS poll_id",
-        f"IF({decides}, {REPORTS_FAILURE}, false) AS failed",
-        f"least({logged}, {NEVER // 1000}) AS clock",
-    )
-    notices = (
-        facts.mapInArrow(condense, facts.schema.toNullable())
-        .selectExpr("* EXCEPT (clock)", "timestamp_millis(clock) AS clock")
-        .withWatermark("clock", "0 seconds")
-        .where("clock IS NULL")
-        .groupBy("run_id", "item_id")
-        .applyInPandasWithState(
-            watch_document,
-            schema_of(NOTICE_COLUMNS),
-            WATCH_SCHEMA,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return notices.selectExpr(
-        "* EXCEPT (deadline, decided_at)",
+        "item_id",
+        "notice_no",
+        "notice",
         "timestamp_micros(deadline) AS deadline",
-        f"timestamp_micros(nullif(decided_at, {NEVER})) AS decided_at",
+        f"IF(poll.decided_at = {NEVER}, 'pending', IF(poll.failed, 'failed', 'settled')) AS state",
+        f"timestamp_micros(nullif(poll.decided_at, {NEVER})) AS decided_at",
     )
 
 
@@ -90,20 +61,29 @@ def start_deadline_stream(
     allowed_seconds: float = INDEXING_SECONDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store the `deadline_notices` as they fall due. A replay overwrites them with themselves.
+    """Store the `deadline_notices` as they fall due. A replayed delivery changes nothing.
 
-    Open deadlines are part of the checkpoint. Another `allowed_seconds` applies to the replies
-    that are read from then on.
+    Open deadlines are published together with the notices, so they survive a restart. Another
+    `allowed_seconds` applies to the replies that are read from then on.
     """
 
-    def store_delivery(notices: DataFrame, delivery_no: int) -> None:
-        with store.change() as change:
-            written = change.upsert(DEADLINE_NOTICES, _REPLY_LOG, notices, STREAM_MERGES)
-            if not written.isEmpty():
-                change.upsert(LATEST_NOTICES, _REPLY_LOG, written, STREAM_MERGES)
-
-    notices = deadline_notices(replies, allowed_seconds)
-    return for_each_delivery(notices, store_delivery, checkpoint, every)
+    def store_delivery(facts: DataFrame, delivery_no: int) -> None:
+        (latest,) = facts.selectExpr("max(clock)").first()
+        if latest is None:
+            return
+        with scratch_scope(), store.change() as change:
+            earlier = change.marked(_CLOCK)
+            clock = latest if earlier is None else max(latest, earlier)
+            changed = changed_watches(change.read(DEADLINE_WATCHES, _REPLY_LOG), facts, clock)
+            changed = change.upsert(DEADLINE_WATCHES, _REPLY_LOG, changed, STREAM_MERGES)
+            notices = deadline_notices(changed)
+            if not notices.isEmpty():
+                for table in (DEADLINE_NOTICES, LATEST_NOTICES):
+                    change.upsert(table, _REPLY_LOG, notices, STREAM_MERGES)
+            change.mark(_CLOCK, clock)
+
+    facts = reply_facts(replies, allowed_seconds)
+    return for_each_delivery(facts, store_delivery, checkpoint, every)
 
 
 def standing_reports(store: ContextStore) -> DataFrame:

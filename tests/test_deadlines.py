@@ -7,6 +7,7 @@ from tablecontext.operators.frames import small_frame
 from tablecontext.operators.replies import overdue_documents
 from tablecontext.streaming.deadlines import (
     DEADLINE_NOTICES,
+    DEADLINE_WATCHES,
     standing_reports,
     start_deadline_stream,
 )
@@ -65,3 +66,17 @@ def test_reports_fall_due_once_and_late_replies_amend_them(spark, store, tmp_pat
         catch_up("checkpoint")
         shutil.copytree(tmp_path / "checkpoint", tmp_path / f"after-{number}")
     catch_up("after-1")
+
+
+def test_open_deadlines_are_kept_in_the_store_and_not_in_executors(spark, store, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    reply_id, _, *rest = reply(10, "runless")
+    for replies in ([reply(10, "silent"), (reply_id, None, *rest)], [reply(99, "fresh")]):
+        small_frame(spark, replies, REPLY_SCHEMA).write.parquet(landing, "append")
+        arrivals = arriving_files(spark, landing, REPLY_SCHEMA)
+        stream = start_deadline_stream(arrivals, store, checkpoint, ALLOWED_SECONDS)
+        stream.awaitTermination()
+        assert not stream.lastProgress.stateOperators
+    watched = rows_of(store.read(DEADLINE_WATCHES), "item_id", "due")
+    assert watched == [("fresh", False), ("runless", True), ("silent", True)]
+    assert rows_of(standing_reports(store), "item_id") == [("runless",), ("silent",)]
