@@ -4,12 +4,15 @@ The search climbs the lattice of column sets level by level, but it does not try
 rows that agree on a candidate refute all subsets of the columns on which they agree, so the next
 candidates are only the smallest sets that escape every such pair found so far (Papenbrock and
 Naumann, 2017). A sample supplies most of those pairs cheaply. It can only refute: a key counts
-once all rows have confirmed it.
+once all rows have confirmed it. For that only hashes are shuffled: rows with different hashes
+differ, and those with equal ones are compared by value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +25,13 @@ from tablecontext.scratch import materialize, scratch_scope
 
 SAMPLE_ROWS = 20_000
 
-# Each candidate of a pass sends every row through the shuffle once.
+# Each candidate of a pass sends one hash per row through the shuffle, at most.
 _CANDIDATES_PER_PASS = 8
 _CANDIDATES_PER_SAMPLE_PASS = 64
 _PAIRS_PER_CANDIDATE = 32
+_HASHES_PER_TASK = 1_000_000
+# Equal rows have equal hashes, so a small part of all hashes refutes most false candidates.
+_HASH_PARTS = (range(0, 1), range(1, 32))
 _UNFIT_TYPES = (T.FloatType, T.DoubleType, T.BinaryType, T.VariantType)
 
 # Columns by their position.
@@ -55,9 +61,11 @@ def minimal_keys(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[list[s
         candidates = {frozenset([at]) for at in range(len(names))}
         if count > 2 * sample_rows:
             sample = materialize(table.sample(sample_rows / count, seed=0))
-            candidates = _confirmed(sample, candidates, _CANDIDATES_PER_SAMPLE_PASS)
-        at_once = _CANDIDATES_PER_PASS if count > 2 * sample_rows else _CANDIDATES_PER_SAMPLE_PASS
-        keys = _confirmed(table, candidates, at_once)
+            candidates = _confirmed(sample, candidates, _CANDIDATES_PER_SAMPLE_PASS, _agreements)
+            by_hash = partial(_agreements_by_hash, count=count)
+            keys = _confirmed(table, candidates, _CANDIDATES_PER_PASS, by_hash)
+        else:
+            keys = _confirmed(table, candidates, _CANDIDATES_PER_SAMPLE_PASS, _agreements)
     return [[names[at] for at in sorted(key)] for key in _in_order(keys)]
 
 
@@ -83,11 +91,16 @@ def _in_order(sets: Iterable[Columns]) -> list[Columns]:
     return sorted(sets, key=lambda columns: (len(columns), sorted(columns)))
 
 
-def _confirmed(table: DataFrame, candidates: set[Columns], at_once: int) -> set[Columns]:
+def _confirmed(
+    table: DataFrame,
+    candidates: set[Columns],
+    at_once: int,
+    agreements: Callable[[DataFrame, list[Columns]], set[Columns]],
+) -> set[Columns]:
     """Test the smallest open candidates, and grow the refuted ones, until all of them hold."""
     everything, held = frozenset(range(len(table.columns) - 1)), set()
     while tested := _in_order(candidates - held)[:at_once]:
-        for agreeing in reversed(_in_order(_agreements(table, tested))):
+        for agreeing in reversed(_in_order(agreements(table, tested))):
             refuted = {candidate for candidate in candidates if candidate <= agreeing}
             standing = candidates - refuted
             grown = {candidate | {at} for candidate in refuted for at in everything - agreeing}
@@ -97,6 +110,43 @@ def _confirmed(table: DataFrame, candidates: set[Columns], at_once: int) -> set[
     return candidates
 
 
+def _hash_of(columns: Columns) -> str:
+    return f"xxhash64({', '.join(f'c{at}' for at in sorted(columns))})"
+
+
+def _agreements_by_hash(table: DataFrame, candidates: list[Columns], count: int) -> set[Columns]:
+    """`_agreements` for a large table, in which a sample has shown no value to be frequent."""
+    found, modulus = set(), _HASH_PARTS[-1].stop
+    cores = table.sparkSession.sparkContext.defaultParallelism
+
+    def standing(some: Iterable[Columns]) -> list[Columns]:
+        return [each for each in some if not any(each <= agreeing for agreeing in found)]
+
+    for part in _HASH_PARTS:
+        if not (candidates := standing(candidates)):
+            break
+        hashes = [_hash_of(candidate) for candidate in candidates]
+        tasks = math.ceil(count * len(hashes) * len(part) / modulus / _HASHES_PER_TASK)
+        repeated = (
+            table.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (tested, hash)")
+            .where(f"pmod(hash, {modulus}) BETWEEN {part[0]} AND {part[-1]}")
+            .repartition(max(cores, tasks), "hash")
+            .groupBy("tested", "hash")
+            .count()
+            .where("count > 1")
+        )
+        few = top_per_group(repeated, ["tested"], [F.col("hash")], _PAIRS_PER_CANDIDATE, "place")
+        if not (suspects := few.select("tested", "hash").collect()):
+            continue
+        listed = ", ".join(f"{value}L" for _, value in suspects)
+        doubted = [candidates[at] for at in sorted({tested for tested, _ in suspects})]
+        is_suspect = " OR ".join(f"{_hash_of(candidate)} IN ({listed})" for candidate in doubted)
+        found |= _agreements(materialize(table.where(is_suspect)), doubted)
+        if collided := standing(doubted):
+            found |= _agreements(table, collided)
+    return found
+
+
 def _agreements(table: DataFrame, candidates: list[Columns]) -> set[Columns]:
     """For each candidate that is no key, the columns on which a few of its equal pairs agree.
 

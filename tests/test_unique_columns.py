@@ -5,6 +5,7 @@ from itertools import combinations
 
 from tablecontext.jobs import catalog
 from tablecontext.operators.frames import small_frame
+from tablecontext.plans import unique_columns
 from tablecontext.plans.unique_columns import minimal_keys
 from tests.support import rows_of, utc
 
@@ -52,3 +53,17 @@ def test_the_job_finds_the_composite_keys_of_the_shop(spark, tiny_dir, tiny_db):
         keys = [(table, ",".join(k), len(k), rank) for rank, k in enumerate(plain_keys(columns), 1)]
         expected += keys or [(table, "", 0, None)]
     assert found == sorted(expected) and len({row[0] for row in found}) == 7
+
+
+def test_a_large_table_is_compared_by_value_only_where_hashes_repeat(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("id", "least(id, 1998) AS nearly", "id % 2 AS parity")
+    expected, compared, by_value = [["id"], ["nearly", "parity"]], [], unique_columns._agreements
+
+    def watched(table, candidates):
+        compared.append(table.count())
+        return by_value(table, candidates)
+
+    monkeypatch.setattr(unique_columns, "_agreements", watched)
+    assert minimal_keys(rows, sample_rows=20) == expected and max(compared) < 100
+    monkeypatch.setattr(unique_columns, "_hash_of", lambda columns: f"(c{min(columns)} div 2)")
+    assert minimal_keys(rows, sample_rows=20) == expected
