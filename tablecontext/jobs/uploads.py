@@ -25,9 +25,10 @@ from tablecontext.sources.base import open_table
 def document_ingest_batches(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the shop's documents as ingest requests, one JSON line each, and list them."""
+    """Write the shop's documents as ingest requests, in gzipped JSON lines, and list them."""
     requests = payloads.document_requests(shop_migration(spark, data_dir).documents())
-    requests.select("payload").write.text(output_path(spark, output, "document_requests"))
+    path = output_path(spark, output, "document_requests")
+    requests.select("payload").write.text(path, compression="gzip")
     listing = requests.drop("payload")
     return number_within_groups(listing, ["source_name"], ["first_index"], "place").select(
         "source_name",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablecontext.functions.json_text import lower_escapes, to_json
 from tablecontext.functions.sql import literal
 from tablecontext.operators.corpus import DEFINITION_LAYER, MATCH_FIELDS
+from tablecontext.operators.frames import spread_by
 from tablecontext.options import DEFAULT_OPTIONS, Options
 
 _RECORD_FIELDS = (
@@ -53,7 +54,10 @@ def document_requests(documents: DataFrame, options: Options = DEFAULT_OPTIONS)
         "struct(id, filename, text) AS file",
         f"{document_envelope(options.declare_metadata)} AS envelope",
     )
-    requests = members.groupBy("source_name", "pg_schema", "first_index", "alone").agg(
+    # Gathering before the shuffle would sort all texts once more and make nothing smaller.
+    request = ["source_name", "pg_schema", "first_index", "alone"]
+    grouped = spread_by(members, *request).groupBy(*request)
+    requests = grouped.agg(
         F.expr("sort_array(collect_list(struct(doc_index, id))).id AS ids"),
         F.expr("sum(octet_length(text)) AS text_bytes"),
         F.expr("sort_array(collect_list(struct(doc_index, file, envelope))) AS members"),

@@ -59,6 +59,7 @@ def test_written_requests_hold_every_document_once(spark, tiny_dir, tiny_db, tmp
     ]
     documents = f"SELECT id, text FROM ({plain_sql('context_corpus')}) WHERE collection IS NULL"
     assert sorted(written) == sorted(tiny_db.sql(documents).fetchall())
+    assert {path.suffix for path in tmp_path.glob("document_requests/part-*")} == {".gz"}
 
 
 def test_the_side_table_lists_each_dangling_link(spark, tiny_dir, tmp_path):
