@@ -21,7 +21,8 @@ SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
 _HIT_COLUMNS = ["question_id", "id", "score"]
-MAX_SCORES_AT_ONCE = 2_000_000
+# Ranking a block of scores takes about ten working arrays of its size.
+MAX_SCORES_AT_ONCE = 400_000
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -79,16 +80,7 @@ def best_matches(
 ) -> Iterator[pa.RecordBatch]:
     """Each question's best documents by BM25, from postings and the question's weighed terms."""
     terms, ids = probes["term"].unique(), postings["id"].unique().sort()
-    postings = postings.append_column("code", pc.index_in(postings["term"], terms))
-    postings = postings.drop_null().sort_by("code")
-    starts = np.searchsorted(postings["code"].to_numpy(), np.arange(len(terms) + 1))
-    documents = pc.index_in(postings["id"], ids).to_numpy()
-
-    statistics = probes.take(pc.index_in(terms, probes["term"])).take(postings["code"])
-    relative_length = postings["length"].to_numpy() / statistics["mean_length"].to_numpy()
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-    frequency = postings["occurrences"].to_numpy()
-    weights = statistics["rarity"].to_numpy() * (SATURATION + 1) * frequency / (frequency + damping)
+    starts, documents, weights = _weighed_postings(postings, probes, terms, ids)
 
     probes = probes.sort_by([("question_id", "ascending"), ("term", "ascending")])
     askers = probes["question_id"].combine_chunks().dictionary_encode()
@@ -109,6 +101,27 @@ def best_matches(
         yield pa.record_batch(found, _HIT_COLUMNS)
 
 
+def _weighed_postings(
+    postings: pa.Table, probes: pa.Table, terms: pa.Array, ids: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each term's postings start, and for each posting its place in `ids` and its score.
+
+    Only numbers are sorted, so the tile's ids and terms are never copied.
+    """
+    codes = pc.index_in(postings["term"], terms).fill_null(-1).to_numpy()
+    documents = pc.index_in(postings["id"], ids, skip_nulls=True).fill_null(-1).to_numpy()
+    codes = np.where(documents < 0, -1, codes)
+    statistics = probes.take(pc.index_in(terms, probes["term"]))
+    rarity, mean_length = (statistics[name].to_numpy() for name in ("rarity", "mean_length"))
+    relative_length = postings["length"].to_numpy() / mean_length[codes]
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+    frequency = postings["occurrences"].to_numpy()
+    weights = rarity[codes] * (SATURATION + 1) * frequency / (frequency + damping)
+    order = np.argsort(codes, kind="stable")
+    starts = np.searchsorted(codes[order], np.arange(len(terms) + 1))
+    return starts, documents[order], weights[order]
+
+
 def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every number of several ranges, the index of its range and the number itself."""
     sizes = ends - starts
