@@ -31,6 +31,10 @@ from tablecontext.scratch import materialize
 # So many rows of a keyless table may share a first value before their text must divide them.
 MAX_TIES_PER_TASK = 50_000
 
+# Lines are many times larger than the shuffled rows that they come from. So tasks that render are
+# sized by rows, and few enough that their lines are gathered or sorted without going to disk.
+MAX_LINES_PER_SORT = 500_000
+
 _MIN_ROWS_PER_RUN = 2_000
 
 # Folds the sizes of a batch's lines into the positions at which its documents begin and end.
@@ -183,8 +187,11 @@ def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, str
     """
     keep = {**keep, "_lead": identifier(table.key_columns[0])}
     if table.most_rows_per_key <= MAX_TIES_PER_TASK:
-        ranged = table.with_rows(table.rows.repartitionByRange(*ascending(table.key_columns)))
-        lines = _lines(ranged, options, keep).sortWithinPartitions(*ascending(["_lead", "line"]))
+        cores = table.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(table.row_count / MAX_LINES_PER_SORT))
+        ranged = table.rows.repartitionByRange(tasks, *ascending(table.key_columns))
+        lines = _lines(table.with_rows(ranged), options, keep)
+        lines = lines.sortWithinPartitions(*ascending(["_lead", "line"]))
     else:
         copies = _told_apart(_lines(table, options, keep))
         lines = range_sort(copies, ascending(["_lead", "line", "_copy"]))

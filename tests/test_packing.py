@@ -147,3 +147,10 @@ def test_keyless_ties_that_span_several_runs_are_ordered_by_text(spark, kind):
     lines = document_lines(table_documents(Table(TablePlan("log"), rows)))
     found = [line[-33:-1] for _, line in rows_of(lines, "row_no", "line")]
     assert found == [value for _, value in rows_of(rows)]
+
+
+def test_the_tasks_that_sort_keyless_lines_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_LINES_PER_SORT", 10)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    table = Table(TablePlan("heap"), spark.range(10 * tasks))
+    assert packing._sorted_keyless_lines(table, Options(), {}).rdd.getNumPartitions() == tasks
