@@ -33,6 +33,7 @@ MAX_TIES_PER_TASK = 50_000
 
 # Lines are many times larger than the shuffled rows that they come from. So tasks that render are
 # sized by rows, and few enough that their lines are gathered or sorted without going to disk.
+MAX_ROWS_PER_RUN = 120_000
 MAX_LINES_PER_SORT = 500_000
 
 _MIN_ROWS_PER_RUN = 2_000
@@ -173,7 +174,8 @@ def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> D
 
 
 def _into_runs(numbered: Numbered, options: Options) -> DataFrame:
-    run_rows = rows_per_run(numbered, options)
+    most_rows = math.ceil(MAX_ROWS_PER_RUN / options.batch_size) * options.batch_size
+    run_rows = min(rows_per_run(numbered, options), most_rows)
     placed = numbered.rows.selectExpr("*", f"CAST(({ORDINAL} - 1) div {run_rows} AS int) AS _run")
     return placed.repartitionById(max(1, math.ceil(numbered.count / run_rows)), "_run")
 

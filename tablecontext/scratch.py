@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from tablecontext.files import TemporaryFolder
 
+# Rendered lines repeat their column names, which Zstandard packs far better than the default.
+COMPRESSION = "zstd"
+
 # Parquet buffers 100 rows before it first looks at their size, and Spark reads up to 4,096 rows
 # of a row group at once. Rows of megabytes therefore need small groups, measured after every row.
 LARGE_ROWS = {
@@ -66,7 +69,7 @@ def save_table(
     `read_as` is another schema for the same files, such as one with user-defined types.
     `layout` holds options of the Parquet writer, such as `LARGE_ROWS`.
     """
-    rows.write.options(**(layout or {})).parquet(path)
+    rows.write.options(**(layout or {})).parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
 

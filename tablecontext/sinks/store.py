@@ -36,6 +36,7 @@ from tablecontext.operators.corpus import (
     schema_of,
 )
 from tablecontext.operators.frames import broadcast_if_small, is_small, small_frame, union_all
+from tablecontext.scratch import COMPRESSION
 
 
 @dataclass(frozen=True)
@@ -296,7 +297,7 @@ class Change:
     def _write(self, table: StoredTable, rows: DataFrame, tier: int = 0) -> str:
         folder = self._store.new_folder(table.name, tier)
         limit = {"maxRecordsPerFile": table.rows_per_file} if table.rows_per_file else {}
-        rows.write.options(**limit).parquet(f"{self._store.path}/{folder}")
+        rows.write.options(**limit).parquet(f"{self._store.path}/{folder}", compression=COMPRESSION)
         return folder
 
     def _without_files(self, folders: list[str], files: list[str]) -> Iterator[str]:

@@ -149,6 +149,15 @@ def test_keyless_ties_that_span_several_runs_are_ordered_by_text(spark, kind):
     assert found == [value for _, value in rows_of(rows)]
 
 
+def test_a_task_packs_a_bounded_number_of_rows(spark, monkeypatch):
+    table, options = Table(NOTES, spark.range(100)), Options(batch_size=10)
+    expected = rows_of(table_documents(table, options), "id", "text")
+    monkeypatch.setattr(packing, "MAX_ROWS_PER_RUN", 20)
+    runs = packing._lines_in_runs(table, options, {}).groupBy(F.spark_partition_id()).count()
+    assert rows_of(runs, "count") == [(20,)] * 5
+    assert rows_of(table_documents(table, options), "id", "text") == expected
+
+
 def test_the_tasks_that_sort_keyless_lines_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(packing, "MAX_LINES_PER_SORT", 10)
     tasks = 3 * spark.sparkContext.defaultParallelism

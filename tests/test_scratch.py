@@ -3,11 +3,13 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablecontext.concurrency import for_each
 from tablecontext.files import Folder
 from tablecontext.scratch import materialize, scratch_scope, shared_folder
+from tablecontext.sinks.store import StoredTable
 
 
 def folder_of(table):
@@ -45,3 +47,11 @@ def test_nothing_starts_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError):
         for_each(spark, work, [1, 0, 2], at_once=1)
     assert started == [1, 0]
+
+
+def test_scratch_and_stored_tables_are_packed_with_zstandard(spark, store):
+    rows = spark.range(10, numPartitions=1)
+    with store.change() as change:
+        stored = change.append(StoredTable("numbers", ["id"], "id bigint"), "range", rows)
+    for table in (materialize(rows), stored):
+        assert pq.read_metadata(table.inputFiles()[0]).row_group(0).column(0).compression == "ZSTD"
