@@ -22,17 +22,19 @@ from tablecontext.operators.frames import (
     spread_by,
     union_all,
 )
-from tablecontext.operators.ordering import ORDINAL, number_rows
+from tablecontext.operators.ordering import ORDINAL, number_sorted
 from tablecontext.retrieval.walks import QUESTION, START, solve_walks
 from tablecontext.scratch import materialize, scratch_scope
 
 JUMP = 0.15
 ERROR_PER_NEIGHBOUR = 0.00002
 CONTEXT_RECORDS = 10
-# A hub's edges are joined in slices of about this many, which different tasks can take.
+# A hub's edges are listed in slices of about this many, which different tasks can take.
 EDGES_PER_SLICE = 1000
 
 _SLICE = ["node", "slice"]
+_SAMPLED_PER_SLICE = 20
+_BITMAP_WORDS = 400_000
 
 
 @dataclass(frozen=True)
@@ -40,34 +42,36 @@ class RecordGraph:
     """Records that are neighbours, once and both ways, if a link joins them.
 
     Attributes:
-        nodes: The `label` of each record that has a neighbour, its `degree`, and a number `node`
-            that sorts as the label does.
-        edges: Per `node` and `slice` a list of `edges`, each to a `neighbour` of some `degree`.
+        nodes: The `label` of each record, and a number `node` that sorts as the label does.
+        edges: Per `node` and `slice` a list of `edges`, each the number of a neighbour.
+        hubs: The `degree` of each `node` that may have more than one slice.
     """
 
     nodes: DataFrame
     edges: DataFrame
+    hubs: DataFrame
 
     @classmethod
     def build(cls, labels: DataFrame, links: DataFrame) -> RecordGraph:
         """From each record's `label` and `record_links`. Dangling links and loops are ignored."""
+        ranged = labels.select("label").repartitionByRange("label").distinct()
+        records = number_sorted(ranged.sortWithinPartitions("label"))
+        nodes = records.rows.withColumnRenamed(ORDINAL, "node")
         with scratch_scope() as keep:
-            records = number_rows(labels.select("label").distinct(), ["label"]).rows
+            divided = nodes.join(broadcast_if_small(_hub_slices(links)), "label").drop("label")
+            divided = broadcast_if_small(divided)
             ends = links.select("source_label", "target_label")
             for end in ("source", "target"):
-                numbers = records.selectExpr(f"label AS {end}_label", f"{ORDINAL} AS {end}")
-                ends = ends.join(numbers, f"{end}_label")
+                ends = ends.join(nodes.toDF(f"{end}_label", end), f"{end}_label")
             both_ways = "stack(2, source, target, target, source) AS (node, neighbour)"
-            pairs = materialize(ends.where("source != target").selectExpr(both_ways).distinct())
-            degrees = pairs.groupBy("node").agg(F.count("*").alias("degree"))
-            nodes = keep(records.withColumnRenamed(ORDINAL, "node").join(degrees, "node"))
-            hubs = broadcast_if_small(nodes.where(f"degree > {EDGES_PER_SLICE}").drop("label"))
-            sliced = pairs.join(hubs, "node", "left").selectExpr(
-                "node", "neighbour", f"pmod(xxhash64(neighbour), coalesce({_slices()}, 1)) AS slice"
+            pairs = ends.where("source != target").selectExpr(both_ways)
+            sliced = pairs.join(divided, "node", "left").selectExpr(
+                "node", "neighbour", "pmod(xxhash64(neighbour), coalesce(slices, 1)) AS slice"
             )
-            ends = sliced.join(nodes.selectExpr("node AS neighbour", "degree"), "neighbour")
-            lists = F.expr("collect_list(struct(node, neighbour, degree)) AS edges")
-            return cls(nodes, keep(spread_by(ends, *_SLICE).groupBy(*_SLICE).agg(lists)))
+            lists = F.expr("sort_array(collect_set(neighbour)) AS edges")
+            edges = keep(spread_by(sliced, *_SLICE).groupBy(*_SLICE).agg(lists))
+            hubs = edges.join(divided, "node", "left_semi").groupBy("node")
+            return cls(nodes, edges, keep(hubs.agg(F.expr("sum(size(edges)) AS degree"))))
 
     def closest_records(
         self,
@@ -87,27 +91,55 @@ class RecordGraph:
         share = 1 / F.count("*").over(Window.partitionBy("question_id"))
         seeds = seeds.select("question_id", "label").distinct().withColumn("share", share)
         with scratch_scope() as keep:
-            started = self.nodes.join(broadcast_if_small(seeds), "label").selectExpr(
-                *QUESTION, f"array(struct({START}L AS node, node AS neighbour, degree)) AS edges"
+            listed = self.edges.join(broadcast_if_small(self.hubs), "node", "left").selectExpr(
+                "node AS neighbour", "coalesce(degree, size(edges)) AS degree", "edges"
             )
+            seeds = self.nodes.join(broadcast_if_small(seeds), "label")
+            seeds = broadcast_if_small(seeds.selectExpr(*QUESTION, "node AS neighbour"))
+            first = listed.drop("edges").join(seeds, "neighbour").distinct()
+            started = _as_lists(first.selectExpr("*", f"{START}L AS node"))
+            # An edge is read from the list of its far end, whose length is the degree there.
+            edges = listed.selectExpr("explode(edges) AS node", "neighbour", "degree")
             rounds = [materialize(solve_walks(started, count, jump, error))]
-            while (widened := self._widened(rounds[-1])) is not None:
+            while (widened := _widened(rounds[-1], edges)) is not None:
                 rounds.append(materialize(solve_walks(widened, count, jump, error)))
             best = union_all(rounds).selectExpr("question_id", "inline(best)")
             named = self.nodes.join(broadcast_if_small(best), "node")
             return keep(named.select("question_id", "context_rank", "label", "score"))
 
-    def _widened(self, walks: DataFrame) -> DataFrame | None:
-        """The edges that the unanswered questions have or want; None if all are answered."""
-        wanted = walks.selectExpr(*QUESTION, "inline(wanted)").selectExpr(
-            *QUESTION, "node", f"explode(sequence(0, {_slices()} - 1)) AS slice"
-        )
-        if not (requests := wanted.count()):
-            return None
-        wanted = F.broadcast(wanted) if requests <= MAX_BROADCAST_ROWS else wanted
-        both = [walks.where("size(wanted) > 0"), self.edges.join(wanted, _SLICE)]
-        return union_all(part.select(*QUESTION, "edges") for part in both)
 
-
-def _slices() -> str:
-    return f"ceil(degree / {EDGES_PER_SLICE})"
+def _hub_slices(links: DataFrame) -> DataFrame:
+    """The `slices` of each `label` that needs several. They only spread work, so a sample tells."""
+    step = max(1, EDGES_PER_SLICE // _SAMPLED_PER_SLICE)
+    return (
+        links.where(f"pmod(xxhash64(source_label, target_label), {step}) = 0")
+        .selectExpr("explode(array(source_label, target_label)) AS label")
+        .groupBy("label")
+        .agg(F.expr(f"ceil(count(*) * {step} / {EDGES_PER_SLICE}) AS slices"))
+        .where("slices > 1")
+    )
+
+
+def _widened(walks: DataFrame, edges: DataFrame) -> DataFrame | None:
+    """The edges that the unanswered questions have or want; None if all are answered."""
+    wanted = walks.selectExpr(*QUESTION, "explode(wanted.node) AS node")
+    if not (requests := wanted.count()):
+        return None
+    if requests <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    else:
+        edges = _possibly_wanted(edges, wanted)
+    known = walks.where("size(wanted) > 0").select(*QUESTION, "edges")
+    return known.union(_as_lists(edges.join(wanted, "node")))
+
+
+def _possibly_wanted(edges: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All edges of the wanted nodes and few others, by a bitmap of fixed size and no shuffle."""
+    word, bit = f"pmod(node div 64, {_BITMAP_WORDS})", "shiftleft(1L, int(node % 64))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    is_marked = F.expr(f"{word} = word AND (bits & {bit}) != 0")
+    return edges.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
+def _as_lists(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr(*QUESTION, "array(struct(node, neighbour, degree)) AS edges")

@@ -95,3 +95,16 @@ def test_the_job_ranks_the_shops_records(spark, tiny_dir, tiny_db):
     seeds = fetched(hits, "retrieve_record_lines", "GROUP BY 1")
     found = retrieval.rank_graph_context(spark, tiny_dir)
     assert_within_allowance(found, labels, links, dict(seeds), 10, 0.15, 0.00002)
+
+
+def test_the_graph_holds_one_number_per_edge_and_exact_degrees_of_hubs(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 100)
+    leaves = [f"leaf/{at}" for at in range(600)]
+    links = [(leaf, "hub") for leaf in leaves] + [("hub", leaf) for leaf in leaves[:50]]
+    graph = pagerank.RecordGraph.build(
+        small_frame(spark, zip(["hub", *leaves]), "label string"),
+        small_frame(spark, links, "source_label string, target_label string"),
+    )
+    edges = rows_of(graph.edges.selectExpr("node", "explode(edges) AS neighbour"))
+    assert edges == [(1, at) for at in range(2, 602)] + [(at, 1) for at in range(2, 602)]
+    assert rows_of(graph.hubs) == [(1, 600)]
