@@ -1,8 +1,8 @@
 """Greedy packing of a table's lines into documents of bounded size.
 
 Greedy packing is sequential, but it restarts with every batch of rows, so batches are
-independent. The job numbers the rows, hands each task a run of whole batches, and renders and
-packs there. For a table with a primary key only source rows are shuffled, never their text.
+independent. The job sorts and numbers the rows. A large table is then rendered and packed where
+its sorted rows lie, and a small one is dealt out again in runs of whole batches to use all cores.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.functions.sql import identifier
+from tablecontext.operators.frames import small_frame
+from tablecontext.operators.gathering import gather_batches
 from tablecontext.operators.ordering import (
     ORDINAL,
     Numbered,
@@ -36,7 +38,12 @@ MAX_TIES_PER_TASK = 50_000
 MAX_ROWS_PER_RUN = 120_000
 MAX_LINES_PER_SORT = 500_000
 
+# Up to this size a second shuffle costs less than starting Python workers and a further write.
+MAX_ROWS_TO_DEAL_OUT = 500_000
+
 _MIN_ROWS_PER_RUN = 2_000
+# Small row groups let many tasks read the documents that one has written.
+_DOCUMENT_GROUPS = {"parquet.block.row.count.limit": "1000"}
 
 # Folds the sizes of a batch's lines into the positions at which its documents begin and end.
 # `used` starts out full, so that the first line opens a document like any that does not fit.
@@ -84,6 +91,8 @@ def pack(
     keep = keep or {}
     if table.row_count <= options.batch_size or not table.key_columns:
         return pack_first_batch(table, options, summary, keep)
+    if table.row_count > MAX_ROWS_TO_DEAL_OUT:
+        return _pack_in_place(_numbered_lines(table, options, keep), options, summary)
     batches = (
         _lines_in_runs(table, options, keep)
         .groupBy("_run", F.expr(f"{_batch_no(options)} AS _batch"))
@@ -165,6 +174,51 @@ def _split(batches: DataFrame, options: Options, summary: Sequence[str]) -> Data
     )
 
 
+def _numbered_lines(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
+    """The table's numbered lines, read from files that each hold a stretch of them in order."""
+    if not table.plan.primary_key:
+        return number_sorted(_sorted_keyless_lines(table, options, keep)).rows
+    rows = number_rows(table.rows, table.order_columns).rows
+    return _lines(table.with_rows(rows, ORDINAL), options, keep)
+
+
+def _pack_in_place(lines: DataFrame, options: Options, summary: Sequence[str]) -> DataFrame:
+    """`pack` that shuffles only the few batches which do not lie whole in one task.
+
+    Their parts are written beside the documents of all other batches, and packed afterwards.
+    """
+    part = f"IF(size(batch) < {options.batch_size}, batch, NULL) AS _part"
+    lines = lines.withColumn("_batch", F.expr(_batch_no(options)))
+    batches = gather_batches(lines, options.batch_size)
+    split = _split(batches, options, ["_run", "_batch", part, *summary])
+    placed = split.where("place_in_batch = 0 OR _part IS NULL").selectExpr(
+        "*", "_part IS NULL AS _is_packed", "monotonically_increasing_id() AS _position"
+    )
+    staged = materialize(placed, layout=_DOCUMENT_GROUPS)
+    joined = (
+        staged.where("NOT _is_packed")
+        .selectExpr("_batch", f"struct(_part[0].{ORDINAL}, _part) AS part")
+        .groupBy("_batch")
+        .agg(F.expr("flatten(sort_array(collect_list(part))._part) AS batch"))
+    )
+    places = ["_batch AS _run", "bigint(place_in_batch) AS _position"]
+    rest = materialize(_split(joined, options, [*places, *summary]), layout=_DOCUMENT_GROUPS)
+    return _with_doc_index(staged.where("_is_packed").select(rest.columns).union(rest))
+
+
+def _with_doc_index(documents: DataFrame) -> DataFrame:
+    """Number documents by `_run`, and within it by their consecutive `_position`."""
+    shifts, count = [], 0
+    extents = documents.groupBy("_run").agg(F.min("_position"), F.count("*")).collect()
+    for run, first, size in sorted(extents):
+        shifts.append((run, count - first))
+        count += size
+    shifts = small_frame(documents.sparkSession, shifts, "_run bigint, _shift bigint")
+    return documents.join(F.broadcast(shifts), "_run").selectExpr(
+        "* EXCEPT (_run, _position, _shift)", "_position + _shift AS doc_index"
+    )
+
+
 def _lines_in_runs(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
     """The table's numbered lines, partitioned into runs of whole batches."""
     if not table.plan.primary_key:
