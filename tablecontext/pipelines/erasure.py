@@ -144,12 +144,19 @@ def _erase_memories(change: Change, source: str, labels: DataFrame) -> DataFrame
 
 def _erase_lines(change: Change, source: str, labels: DataFrame) -> DataFrame:
     documents = change.read(DOCUMENTS, source)
-    lines = document_lines(documents, "id").select("id", "line_no", "label")
-    gone = lines.join(labels, "label", "left_semi").groupBy("id")
-    gone = broadcast_if_small(gone.agg(F.collect_list("line_no").alias("gone")))
-    edited = materialize(without_lines(documents.join(gone, "id"), "gone"))
-    if not edited.isEmpty():
-        shortened, emptied = edited.where("row_count > 0"), edited.where("row_count = 0")
-        change.patch(DOCUMENTS, source, edited.select("id"), shortened.drop("gone"))
-        change.patch(EDGES, source, emptied.selectExpr("id AS src"))
-    return edited.selectExpr("id", "bigint(size(gone)) AS removed", "row_count = 0 AS deleted")
+    lines = document_lines(documents, "id", "row_count")
+    gone = lines.join(labels, "label", "left_semi").groupBy("id", "row_count")
+    gone = materialize(gone.agg(F.collect_list("line_no").alias("gone")))
+    erased = gone.selectExpr(
+        "id", "bigint(size(gone)) AS removed", "size(gone) = row_count AS deleted"
+    )
+    if not erased.isEmpty():
+        change.edit(DOCUMENTS, source, gone.select("id", "gone"), _shortened)
+        change.patch(EDGES, source, erased.where("deleted").selectExpr("id AS src"))
+    return erased
+
+
+def _shortened(documents: DataFrame) -> DataFrame:
+    """The documents without their lines that are `gone`, unless none is left."""
+    shortened = without_lines(documents.where("array_size(gone) < row_count"), "gone")
+    return documents.where("gone IS NULL").union(shortened).drop("gone")

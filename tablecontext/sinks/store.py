@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -35,8 +35,14 @@ from tablecontext.operators.corpus import (
     Corpus,
     schema_of,
 )
-from tablecontext.operators.frames import broadcast_if_small, is_small, small_frame, union_all
-from tablecontext.scratch import COMPRESSION
+from tablecontext.operators.frames import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    is_small,
+    small_frame,
+    union_all,
+)
+from tablecontext.scratch import COMPRESSION, materialize
 
 
 @dataclass(frozen=True)
@@ -271,6 +277,33 @@ class Change:
             generations.append([*newest, self._write(table, fresh)])
         self._pending[table.name, source] = generations
 
+    def edit(
+        self,
+        table: StoredTable,
+        source: str,
+        edits: DataFrame,
+        edited: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite, once, the files that hold a key of `edits`, which has one row per key.
+
+        `edited` gets all rows of such files with the further columns of `edits`, null where there
+        is no edit, and returns the rows to store. Files are taken in portions whose edits can be
+        broadcast, so that the stored rows need no shuffle however many of them change.
+        """
+        if len(self._generations(table, source)) > 1:
+            # Otherwise deleting a row would bring back the one that it had replaced.
+            self.replace(table, source, self.read(table, source))
+        if not (folders := _flatten(self._generations(table, source))):
+            return
+        key = list(table.key)
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+        located = materialize(self._store._scan(table, folders).select(*key, file).join(edits, key))
+        for files in _portions(located.groupBy("_file").count().collect()):
+            own = broadcast_if_small(located.where(is_among("_file", files)).drop("_file"))
+            rows = edited(self._store._scan(table, files).join(own, key, "left"))
+            folders = [*self._without_files(folders, files), self._write(table, rows)]
+        self._pending[table.name, source] = [folders]
+
     def marked(self, name: str) -> Any:
         """The value that was recorded under this name when the change began, or None."""
         return self._base["marks"].get(name)
@@ -322,6 +355,18 @@ def _without_keys_of(newer: DataFrame, rows: DataFrame, key: list[str]) -> DataF
     return rows.join(broadcast_if_small(surviving), key, "left_semi")
 
 
+def _portions(counts: Sequence[tuple[str, int]]) -> list[list[str]]:
+    """Files in groups whose counts add up to no more rows than can be broadcast."""
+    portions, used = [], MAX_BROADCAST_ROWS
+    for file, count in sorted(counts):
+        if used + count > MAX_BROADCAST_ROWS:
+            portions.append([])
+            used = 0
+        portions[-1].append(file)
+        used += count
+    return portions
+
+
 def _next_tier(folders: list[str], count: int) -> int | None:
     """The tier to merge the last `count` folders into, if there are so many of one tier."""
     tiers = [int(_parsed(folder)[0].partition("-")[2] or 0) for folder in folders[-count:]]
