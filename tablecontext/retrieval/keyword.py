@@ -25,6 +25,9 @@ from tablecontext.scratch import materialize, save_table
 MAX_BROADCAST_BYTES = 4 << 20
 
 _TERM = ["corpus", "term"]
+# A worker holds a posting's id and term, and about 100 bytes of numbers while it weighs it. At 32
+# bytes to a unit of cost, a tile takes about 16 MB however long the ids and terms are.
+_POSTING_COST = "(coalesce(octet_length(string(id)), 0) + octet_length(term) + 100) / 32"
 
 
 @dataclass(frozen=True)
@@ -108,4 +111,7 @@ def _rank(postings: DataFrame, lengths: DataFrame, asked: DataFrame, hits: int)
     weighed = lookup_join(lookup_join(asked, holders, _TERM), totals, "corpus")
     probes = materialize(weighed.selectExpr("question_id", *_TERM, rarity, "mean_length"))
     score = partial(best_matches, hits=hits, decimals=SCORE_DECIMALS)
-    return best_hits(score_in_tiles(postings, probes, "corpus", "1", score, meet_on="term"), hits)
+    scored = score_in_tiles(
+        postings, probes, "corpus", "1", score, meet_on="term", record_cost=_POSTING_COST
+    )
+    return best_hits(scored, hits)

@@ -37,6 +37,7 @@ def score_in_tiles(
     cost: str,
     score: Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]],
     meet_on: str | None = None,
+    record_cost: str | None = None,
 ) -> DataFrame:
     """Let every strip of a group's records meet every strip of its probes once.
 
@@ -47,9 +48,11 @@ def score_in_tiles(
         score: Yields the best pairs of one tile, as in `hit_schema`.
         meet_on: A column of both sides. A record then goes only to the strips of probes that
             have its value.
+        record_cost: Takes the place of `cost` for the records.
     """
+    record_cost = record_cost or cost
     shares = [
-        records.selectExpr(group, f"{cost} / {RECORD_COST_PER_STRIP} AS record_strip"),
+        records.selectExpr(group, f"{record_cost} / {RECORD_COST_PER_STRIP} AS record_strip"),
         probes.selectExpr(group, f"{cost} / {PROBE_COST_PER_STRIP} AS probe_strip"),
     ]
     needed = [F.expr(f"greatest(ceil(sum({strip})), 1) AS {strip}s") for strip in _STRIPS]

@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from tablecontext.retrieval import keyword
 from tablecontext.retrieval.kernels import best_matches
 
 
@@ -24,3 +25,15 @@ def test_scoring_copies_no_ids_and_holds_few_scores():
     tracemalloc.stop()
     assert in_arrow - before < postings.nbytes / 4
     assert in_numpy < 2 * postings.nbytes
+
+
+def test_a_tile_of_postings_is_bounded_in_bytes(spark, monkeypatch):
+    def tile_size(postings, probes, hits, decimals):
+        hit = {"question_id": probes["question_id"][:1], "id": postings["id"][:1]}
+        return pa.table({**hit, "score": [float(postings.nbytes)]}).to_batches()
+
+    monkeypatch.setattr(keyword, "best_matches", tile_size)
+    documents = spark.range(20_000).selectExpr("lpad(id, 2000, '0') AS id", "'oak' AS text")
+    question = spark.range(1).selectExpr("id AS question_id", "'oak' AS question")
+    sizes = [hit.score for hit in keyword.keyword_search(documents, question).collect()]
+    assert sum(sizes) > 40e6 and max(sizes) < 16e6
