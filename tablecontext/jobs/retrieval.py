@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.concurrency import for_each, side_by_side
+from tablecontext.concurrency import side_by_side
 from tablecontext.jobs import shop
 from tablecontext.jobs.catalog import warehouse_shapes
 from tablecontext.jobs.outputs import output_path, output_store, save_output
@@ -87,7 +87,7 @@ def retrieve_corrected_questions(
     asked = materialize(corrected.questions)
     changed = asked.where("corrections > 0").select("question_id")
     mistyped = questions.join(changed, "question_id", "left_semi")
-    hits, before = for_each(spark, lambda some: materialize(index.search(some)), [asked, mistyped])
+    hits, before = index.search_each([asked, mistyped])
     as_typed = hits.join(changed, "question_id", "left_anti").unionByName(before)
     opened = _opened_documents(spark, data_dir, store.corpus())
     rates = ranking_quality({"corrected": hits, "as typed": as_typed}, opened)

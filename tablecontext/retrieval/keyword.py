@@ -6,6 +6,7 @@ also have a column `corpus`, each of its values is searched on its own with its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecontext.operators.frames import broadcast_if_small, lookup_join
+from tablecontext.operators.frames import broadcast_if_small, lookup_join, union_all
 from tablecontext.retrieval.kernels import best_matches
 from tablecontext.retrieval.ranking import HITS, SCORE_DECIMALS, best_hits
 from tablecontext.retrieval.tiles import score_in_tiles
@@ -75,6 +76,23 @@ class KeywordIndex:
         postings = materialize(self.entries.join(wanted, _TERM, "left_semi"))
         return _rank(postings, self.lengths(), asked, hits)
 
+    def search_each(self, question_sets: Sequence[DataFrame], hits: int = HITS) -> list[DataFrame]:
+        """`search` for several sets of questions, reading and shuffling the postings only once.
+
+        A `question_id` is a text or an integer, and may stand for another question in each set.
+        """
+        tagged = union_all(
+            questions.withColumn("question_id", F.expr(f"'{at}:' || string(question_id)"))
+            for at, questions in enumerate(question_sets)
+        )
+        found = materialize(self.search(tagged, hits))
+        parts = F.split("question_id", ":", 2)
+        id_types = [questions.schema["question_id"].dataType for questions in question_sets]
+        return [
+            found.where(parts[0] == str(at)).withColumn("question_id", parts[1].try_cast(id_type))
+            for at, id_type in enumerate(id_types)
+        ]
+
 
 def keyword_search(documents: DataFrame, questions: DataFrame, hits: int = HITS) -> DataFrame:
     """`KeywordIndex.search` for one set of questions, indexing only their terms if they are few."""
