@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTES_AT_ONCE = 4 << 20
+# Index entries and the arrays that count them are many times larger than their text.
+_INDEXED_AT_ONCE = 1 << 20
 _ASCII_SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 
@@ -31,6 +34,15 @@ def small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, step)
 
 
+def _slices_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut by the size of each `text`, not by their mean, since long ones may lie side by side."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+        firsts = np.unique(ends // _INDEXED_AT_ONCE, return_index=True)[1]
+        for first, end in pairwise([*firsts, batch.num_rows]):
+            yield batch.slice(first, end - first)
+
+
 def split_terms(texts: pa.Array) -> pa.Array:
     """Each text's terms in order, and an empty piece where it begins or ends with a separator.
 
@@ -65,7 +77,7 @@ def index_entries(
 
     Terms outside `wanted` count for the length only. Every text gets a row for the empty term.
     """
-    for batch in small_slices(batches):
+    for batch in _slices_by_text(batches):
         rows, terms, counts = count_terms(batch["text"])
         lengths = np.bincount(rows, counts, batch.num_rows).astype(np.int64)
         texts = batch.drop_columns("text").append_column("length", pa.array(lengths))

@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from tablecontext.retrieval import keyword
 from tablecontext.retrieval.kernels import best_matches
+from tablecontext.retrieval.tokens import index_entries
 
 
 def test_scoring_copies_no_ids_and_holds_few_scores():
@@ -37,3 +38,20 @@ def test_a_tile_of_postings_is_bounded_in_bytes(spark, monkeypatch):
     question = spark.range(1).selectExpr("id AS question_id", "'oak' AS question")
     sizes = [hit.score for hit in keyword.keyword_search(documents, question).collect()]
     assert sum(sizes) > 40e6 and max(sizes) < 16e6
+
+
+def test_long_texts_among_short_ones_are_indexed_a_few_at_a_time():
+    texts = ["oak elm " * 30_000] * 40 + ["ash", None] * 500
+    batch = pa.record_batch({"id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    entries = pa.Table.from_batches(index_entries([batch, batch[:0]], None))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    totals = entries.group_by("term").aggregate([("id", "count"), ("occurrences", "sum")])
+    assert sorted(zip(*totals.to_pydict().values(), strict=True)) == [
+        ("", 1040, 2_400_500),
+        ("ash", 500, 500),
+        ("elm", 40, 1_200_000),
+        ("oak", 40, 1_200_000),
+    ]
+    assert peak < batch.nbytes
