@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tablecontext.concurrency import for_each
 from tablecontext.functions.sql import identifier
 from tablecontext.operators.frames import small_frame, top_per_group
-from tablecontext.scratch import materialize, scratch_scope
+from tablecontext.scratch import SORTED_ROWS, materialize, scratch_scope
 
 SAMPLE_ROWS = 20_000
 
@@ -57,7 +57,8 @@ def minimal_keys(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[list[s
         return []
     with scratch_scope():
         values = (f"{_comparable(rows.schema[name])} AS c{at}" for at, name in enumerate(names))
-        table = materialize(rows.selectExpr("monotonically_increasing_id() AS row", *values))
+        numbered = rows.selectExpr("monotonically_increasing_id() AS row", *values)
+        table = materialize(numbered, layout=SORTED_ROWS)
         candidates = {frozenset([at]) for at in range(len(names))}
         if count > 2 * sample_rows:
             sample = materialize(table.sample(sample_rows / count, seed=0))

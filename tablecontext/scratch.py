@@ -32,6 +32,10 @@ LARGE_ROWS = {
     "parquet.column.statistics.enabled": "false",
 }
 
+# Each value is stored as its difference from the one before, so row numbers and sorted keys take
+# next to no room.
+SORTED_ROWS = {"parquet.writer.version": "v2"}
+
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 
@@ -20,6 +21,10 @@ def mapping_of(frame, key, value):
     return dict(frame.select(key, value).collect())
 
 
+def stored_bytes(table):
+    return sum(Path(urlparse(file).path).stat().st_size for file in table.inputFiles())
+
+
 def plan_of(frame):
     """The physical plan, which is the final one after the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()

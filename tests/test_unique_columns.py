@@ -7,7 +7,7 @@ from tablecontext.jobs import catalog
 from tablecontext.operators.frames import small_frame
 from tablecontext.plans import unique_columns
 from tablecontext.plans.unique_columns import minimal_keys
-from tests.support import rows_of, utc
+from tests.support import rows_of, stored_bytes, utc
 
 
 def plain_keys(columns):
@@ -67,3 +67,16 @@ def test_a_large_table_is_compared_by_value_only_where_hashes_repeat(spark, monk
     assert minimal_keys(rows, sample_rows=20) == expected and max(compared) < 100
     monkeypatch.setattr(unique_columns, "_hash_of", lambda columns: f"(c{min(columns)} div 2)")
     assert minimal_keys(rows, sample_rows=20) == expected
+
+
+def test_row_numbers_and_serial_keys_take_next_to_no_room(spark, monkeypatch):
+    sizes, materialize = [], unique_columns.materialize
+
+    def measured(rows, **named):
+        table = materialize(rows, **named)
+        sizes.append(stored_bytes(table))
+        return table
+
+    monkeypatch.setattr(unique_columns, "materialize", measured)
+    assert minimal_keys(spark.range(0, 200_000, 1, 2)) == [["id"]]
+    assert sizes[0] < 20_000
