@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,8 +30,13 @@ def ascending(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(identifier(name)) for name in names]
 
 
-def range_sort(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort rows so that the partitions, taken in turn, hold them in the given order."""
+def range_sort(rows: DataFrame, order: Sequence[Column], tasks: int = 1) -> DataFrame:
+    """Sort rows so that the partitions, taken in turn, hold them in the given order.
+
+    `tasks` takes the place of the session's number of shuffle partitions where that is smaller.
+    """
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -40,14 +45,17 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     return number_sorted(range_sort(rows, ascending(order)))
 
 
-def number_sorted(rows: DataFrame, block: str = _PARTITION) -> Numbered:
+def number_sorted(
+    rows: DataFrame, block: str = _PARTITION, layout: Mapping[str, str] | None = None
+) -> Numbered:
     """Number rows that already lie in order, in consecutive blocks counted from 0.
 
     By default each partition is a block. Every row is written once with its position in its
     block; the block sizes, one number each, then give the offset to add. Writing is what makes
     this safe: range bounds are sampled, so a second evaluation could cut the blocks elsewhere.
+    `layout` is that of the written table, as in `materialize`.
     """
-    staged = _stage(rows, block)
+    staged = _stage(rows, block, layout)
     extents = _extents(staged).collect()
     shifts = [0] * (1 + max((extent["_block"] for extent in extents), default=0))
     count = 0
@@ -77,9 +85,11 @@ def number_within_groups(
     return staged.join(shifts, [*group, "_block"]).select(*rows.columns, place.alias(name))
 
 
-def _stage(rows: DataFrame, block: str = _PARTITION) -> DataFrame:
+def _stage(
+    rows: DataFrame, block: str = _PARTITION, layout: Mapping[str, str] | None = None
+) -> DataFrame:
     position = "monotonically_increasing_id() AS _position"
-    return materialize(rows.selectExpr("*", f"{block} AS _block", position))
+    return materialize(rows.selectExpr("*", f"{block} AS _block", position), layout=layout)
 
 
 def _extents(staged: DataFrame, group: Sequence[str] = ()) -> DataFrame:

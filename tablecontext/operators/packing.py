@@ -28,7 +28,7 @@ from tablecontext.operators.printing import key_of
 from tablecontext.operators.render import render
 from tablecontext.options import DEFAULT_OPTIONS, Options
 from tablecontext.plans.table import Table
-from tablecontext.scratch import materialize
+from tablecontext.scratch import SORTED_ROWS, materialize
 
 # So many rows of a keyless table may share a first value before their text must divide them.
 MAX_TIES_PER_TASK = 50_000
@@ -177,11 +177,16 @@ def _split(batches: DataFrame, options: Options, summary: Sequence[str]) -> Data
 def _numbered_lines(table: Table, options: Options, keep: Mapping[str, str]) -> DataFrame:
     """The table's numbered lines, read from files that each hold a stretch of them in order."""
     if not table.plan.primary_key:
-        return number_sorted(_sorted_keyless_lines(table, options, keep)).rows
-    rows = number_rows(table.rows, table.order_columns).rows
+        return number_sorted(_sorted_keyless_lines(table, options, keep), layout=SORTED_ROWS).rows
+    in_order = range_sort(table.rows, ascending(table.order_columns), _sorting_tasks(table))
+    rows = number_sorted(in_order, layout=SORTED_ROWS).rows
     return _lines(table.with_rows(rows, ORDINAL), options, keep)
 
 
+def _sorting_tasks(table: Table) -> int:
+    return math.ceil(table.row_count / MAX_LINES_PER_SORT)
+
+
 def _pack_in_place(lines: DataFrame, options: Options, summary: Sequence[str]) -> DataFrame:
     """`pack` that shuffles only the few batches which do not lie whole in one task.
 
@@ -244,13 +249,13 @@ def _sorted_keyless_lines(table: Table, options: Options, keep: Mapping[str, str
     keep = {**keep, "_lead": identifier(table.key_columns[0])}
     if table.most_rows_per_key <= MAX_TIES_PER_TASK:
         cores = table.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(table.row_count / MAX_LINES_PER_SORT))
+        tasks = max(cores, _sorting_tasks(table))
         ranged = table.rows.repartitionByRange(tasks, *ascending(table.key_columns))
         lines = _lines(table.with_rows(ranged), options, keep)
         lines = lines.sortWithinPartitions(*ascending(["_lead", "line"]))
     else:
         copies = _told_apart(_lines(table, options, keep))
-        lines = range_sort(copies, ascending(["_lead", "line", "_copy"]))
+        lines = range_sort(copies, ascending(["_lead", "line", "_copy"]), _sorting_tasks(table))
     return lines.drop("_lead", "_copy")
 
 

@@ -8,7 +8,7 @@ from tablecontext.operators.documents import table_documents
 from tablecontext.operators.frames import small_frame
 from tablecontext.operators.gathering import gather_batches
 from tablecontext.plans.table import EPISODE
-from tests.support import rows_of
+from tests.support import rows_of, stored_bytes
 
 VISITS = TablePlan("visits", ["id"], layer=EPISODE, time_column="at")
 
@@ -48,3 +48,31 @@ def test_kept_columns_stay_with_their_lines(spark, monkeypatch):
     placed = packing.line_assignments(table, {"key": "id"}, Options(batch_size=10))
     expected = [(key, key // 10, key % 10 + 1) for key in range(95)]
     assert rows_of(placed, "key", "doc_index", "line_no") == expected
+
+
+def test_sorting_tasks_grow_with_a_keyed_table_and_write_little(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_LINES_PER_SORT", 20_000)
+    table = Table(TablePlan("t", ["id"]), spark.range(400_000))
+    lines = packing._numbered_lines(table, Options(), {})
+    assert len(lines.inputFiles()) == 20 and stored_bytes(lines) < 100_000
+    assert lines.where("startswith(line, 't/' || (_ordinal - 1) || ' ')").count() == 400_000
+
+
+def test_values_of_every_kind_survive_the_sorted_table(spark, monkeypatch):
+    values = [
+        "IF(id % 2 = 0, 9223372036854775807 - id, -9223372036854775808 + id)",
+        "CAST(xxhash64(id) AS decimal(38, 6))",
+        "CAST(id / 7 AS decimal(8, 2))",
+        "smallint(id)",
+        "id % 3 = 0",
+        "date_add(DATE '1500-01-01', int(id) * 999)",
+        "timestamp_micros(id * 987654321987)",
+        "unhex(md5(string(id)))",
+        "array(repeat('é', id % 9) || id, NULL)",
+        "named_struct('a', id / 3, 'b', string(NULL))",
+    ]
+    columns = [f"IF(id % 11 = {at}, NULL, {value}) AS c{at}" for at, value in enumerate(values)]
+    table = Table(TablePlan("t", ["id"]), spark.range(300).selectExpr("id", *columns))
+    expected = rows_of(table_documents(table, Options(batch_size=50)), "id", "text")
+    monkeypatch.setattr(packing, "MAX_ROWS_TO_DEAL_OUT", 10)
+    assert rows_of(table_documents(table, Options(batch_size=50)), "id", "text") == expected
