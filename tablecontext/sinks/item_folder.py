@@ -27,10 +27,12 @@ class ItemFolder:
     """The deliveries below one folder. An item replaces those of its id in earlier deliveries.
 
     Tasks reach the folder through PyArrow, so they need its file system and credentials.
+    New files are gzipped unless `gzipped` is false. One folder may hold both kinds.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, gzipped: bool = True) -> None:
         self.spark, self.uri = spark, Folder(spark, path).uri
+        self._gzipped = gzipped
 
     def append(self, items: DataFrame, delivery: str | None = None) -> None:
         """Commit the JSON texts in the column `item` as one delivery, in a file per task."""
@@ -38,7 +40,7 @@ class ItemFolder:
         # Spark looks for it in the calling thread's active session, which a new thread lacks.
         self.spark._jvm.SparkSession.setActiveSession(self.spark._jsparkSession)
         writer = items.select("item").write.format(ItemFolderSource.name()).mode("append")
-        writer.option("delivery", delivery or uuid.uuid4().hex).save(self.uri)
+        writer.options(delivery=delivery or uuid.uuid4().hex, gzipped=self._gzipped).save(self.uri)
 
     def versions(self) -> DataFrame:
         """Every item of every committed delivery, with that one's `delivery_no`."""

@@ -1,6 +1,6 @@
 """A Spark data source that delivers items to a folder or bucket, all of them or none::
 
-    <folder>/items/<write>/<attempt>.jsonl
+    <folder>/items/<write>/<attempt>.jsonl[.gz]
     <folder>/deliveries/0000000003.<name>.json
 
 Every task attempt writes a file of its own. Spark reports one successful attempt per task, and a
@@ -12,11 +12,13 @@ The module is pickled by value, so executors do not need this package.
 
 from __future__ import annotations
 
+import gzip
 import json
 import re
 import sys
 import uuid
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import chain
 
@@ -30,12 +32,14 @@ from pyspark.sql.types import StringType, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_GZIP_LEVEL = 3
+
 
 class ItemFolderSource(DataSource):
     """Writes one column of JSON texts in mode `append`, to the URI in the option `path`.
 
     The option `delivery` names the write. A name that the folder already has is not delivered
-    again, so a replayed job or micro-batch does no harm.
+    again, so a replayed job or micro-batch does no harm. The option `gzipped` compresses the files.
     """
 
     @classmethod
@@ -45,7 +49,8 @@ class ItemFolderSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> ItemWriter:
         if overwrite or [field.dataType for field in schema] != [StringType()]:
             raise ValueError("items are appended, as one column of JSON texts")
-        return ItemWriter(self.options["path"], self.options.get("delivery"))
+        gzipped = self.options.get("gzipped", "false").lower() == "true"
+        return ItemWriter(self.options["path"], self.options.get("delivery"), gzipped)
 
 
 @dataclass
@@ -59,8 +64,9 @@ class WrittenFile(WriterCommitMessage):
 class ItemWriter(DataSourceArrowWriter):
     """One delivery. It only ever removes files below the folder that it has named itself."""
 
-    def __init__(self, uri: str, delivery: str | None = None) -> None:
+    def __init__(self, uri: str, delivery: str | None = None, gzipped: bool = False) -> None:
         write = uuid.uuid4().hex
+        self._gzipped = gzipped
         self._uri, self._folder, self._delivery = uri, f"items/{write}", delivery or write
         if not re.fullmatch(r"[\w-]+", self._delivery, re.ASCII):
             raise ValueError(f"a delivery's name takes letters, digits, _ and -, got {delivery!r}")
@@ -70,9 +76,14 @@ class ItemWriter(DataSourceArrowWriter):
         if (first := next(columns, None)) is None:
             return WrittenFile(None, 0)
         files, root = fs.FileSystem.from_uri(self._uri)
-        name, count = f"{self._folder}/{uuid.uuid4().hex}.jsonl", 0
+        suffix = "jsonl.gz" if self._gzipped else "jsonl"
+        name, count = f"{self._folder}/{uuid.uuid4().hex}.{suffix}", 0
         files.create_dir(f"{root}/{self._folder}")
-        with files.open_output_stream(f"{root}/{name}") as file:
+        # Arrow's own gzip stream offers only the slowest level.
+        with (
+            files.open_output_stream(f"{root}/{name}", compression=None) as raw,
+            gzip.open(raw, "wb", _GZIP_LEVEL) if self._gzipped else nullcontext(raw) as file,
+        ):
             for items in chain([first], columns):
                 lines = pc.binary_join_element_wise(items.cast(pa.string()), "", "\n")
                 _, offsets, data = lines.buffers()

@@ -1,5 +1,6 @@
 """Deliveries to a folder when tasks are retried, jobs fail and writes are replayed."""
 
+import gzip
 import json
 
 import pyarrow as pa
@@ -60,3 +61,16 @@ def test_the_log_shows_missing_items_and_dangling_relations(spark, folder, tmp_p
     log = log_arrivals(Corpus(sent, sent.limit(0), sent.limit(0)), folder, str(tmp_path / "log"))
     counts = ["accepted", "failed", "edges", "relation_errors", "index_settled"]
     assert rows_of(delivery_report(log), *counts) == [(2, 1, 2, 2, 2)]
+
+
+def test_deliveries_are_gzipped_and_read_together_with_plain_ones(spark, folder, tmp_path):
+    item = "to_json(struct(string(id) AS id, repeat('née ', 50) AS text)) AS item"
+    items = spark.range(0, 25_000, 1, 1).selectExpr(item)
+    folder.append(items)
+    (packed,) = tmp_path.rglob("*.jsonl.gz")
+    ItemFolder(spark, str(tmp_path / "my items"), gzipped=False).append(items)
+    (plain,) = tmp_path.rglob("*.jsonl")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert packed.stat().st_size < plain.stat().st_size / 10
+    counts = folder.versions().groupBy("delivery_no", "text").count()
+    assert rows_of(counts) == [(number, "née " * 50, 25_000) for number in (1, 2)]
