@@ -3,7 +3,7 @@
 from tablecontext.operators.frames import small_frame
 from tablecontext.retrieval import keyword
 from tablecontext.retrieval.keyword import KeywordIndex
-from tests.support import rows_of
+from tests.support import rows_of, stored_bytes
 
 
 def test_several_sets_of_questions_share_one_search(spark, tmp_path, monkeypatch):
@@ -22,3 +22,13 @@ def test_several_sets_of_questions_share_one_search(spark, tmp_path, monkeypatch
     monkeypatch.setattr(keyword, "_rank", lambda *given: searches.append(given) or rank(*given))
     assert [rows_of(hits) for hits in index.search_each(sets)] == expected
     assert list(map(len, expected)) == [4, 3, 0] and len(searches) == 1
+
+
+def test_terms_that_begin_alike_are_stored_in_under_a_byte_each(spark, tmp_path):
+    words = "transform(sequence(0, 4999), at -> struct(hash(id, at), id * 5000 + at AS word))"
+    text = f"array_join(sort_array({words}).word, ' ') AS text"
+    documents = spark.range(0, 40, 1, 1).selectExpr("id", text)
+    index = KeywordIndex.build(documents, f"{tmp_path}/index")
+    assert stored_bytes(index.entries) < 200_000
+    assert index.postings().where("try_cast(term AS int) div 5000 = id").count() == 200_000
+    assert index.vocabulary().count() == 200_000
